@@ -1,0 +1,53 @@
+"""A sales table divided by year, in which single years can be rebuilt."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelworks.operators.columns import conform
+from parcelworks.sources.workspace import materialize
+
+_SALES = (
+    "procedure_number bigint, property_id bigint, sale_date date, row_status_code string, "
+    "property_type_en string, property_sub_type_en string, area_name_en string, "
+    "actual_worth double, actual_area double, remarks string, worth_per_sqft double, year int"
+)
+
+
+class SalesByYear:
+    """The rows of ``sales.cleaning.dated_sales`` in ``<folder>/sales_by_year``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.path = f"{folder}/sales_by_year"
+
+    @staticmethod
+    def _by_year(sales: DataFrame) -> DataFrame:
+        # Rebalancing gives each year few files, yet spreads a large year over many tasks.
+        return conform(sales, _SALES).hint("rebalance", "year")
+
+    def create(self, sales: DataFrame) -> None:
+        """Write the table for the first time."""
+        self._by_year(sales).write.partitionBy("year").parquet(self.path)
+
+    def replace_years(self, sales: DataFrame, years: Collection[int]) -> None:
+        """Make each of ``years`` hold exactly its rows of ``sales``; other years' files stay."""
+        chosen = materialize(self._by_year(sales.where(F.col("year").isin(*years))))
+        writer = chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("year").parquet(self.path)
+        # A dynamic overwrite touches only the years that it has rows for.
+        filled = chosen.agg(F.collect_set("year")).first()[0]
+        for year in set(years).difference(filled):
+            chosen.drop("year").limit(0).write.mode("overwrite").parquet(f"{self.path}/year={year:d}")
+
+    def read(self) -> DataFrame:
+        """Read the whole table."""
+        return self.spark.read.schema(_SALES).parquet(self.path)
+
+    def summary(self) -> DataFrame:
+        """Count the stored sales and average their price by year and subtype."""
+        groups = self.read().groupBy("year", "property_sub_type_en")
+        return groups.agg(
+            F.count("*").alias("sales"), F.avg("actual_worth").alias("average_sales_price")
+        )

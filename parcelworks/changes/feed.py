@@ -1,0 +1,57 @@
+"""What a change means, and the status history that the changes add up to."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.text import strip
+from parcelworks.operators.ordering import in_order
+from parcelworks.sources.workspace import materialize
+
+# A procedure's changes take effect in this order, whenever they arrive.
+CHANGE_ORDER = ["changed_at", "change_id"]
+
+
+def is_upsert() -> Column:
+    """Test for a change that carries a whole new record."""
+    return F.col("change_type") == "upsert"
+
+
+def is_valid_change() -> Column:
+    """Test, never giving null, for an upsert or a delete that names its procedure."""
+    is_known_type = F.col("change_type").isin("upsert", "delete").eqNullSafe(True)
+    return is_known_type & F.col("procedure_number").isNotNull()
+
+
+def change_status() -> Column:
+    """Give the status that a valid change leaves its procedure in."""
+    return F.when(is_upsert(), F.upper(strip("row_status_code"))).otherwise("DELETED")
+
+
+def status_history(changes: DataFrame) -> DataFrame:
+    """Give one row per unbroken run of a procedure's status, with its period of validity."""
+    procedure = ["procedure_number"]
+    valid = changes.where(is_valid_change())
+    events = valid.select(*procedure, *CHANGE_ORDER, change_status().alias("status")).distinct()
+    is_start = F.col("previous").isNull() | ~F.col("status").eqNullSafe(F.col("previous.status"))
+    starts = (
+        in_order(materialize(events), procedure, CHANGE_ORDER, neighbours=["status"])
+        .where(is_start)
+        .select(
+            *procedure,
+            "status",
+            "changed_at",
+            F.col("position").alias("change_no"),
+            (F.col("group_size") + 1).alias("end_no"),
+        )
+    )
+    runs = in_order(
+        materialize(starts), procedure, ["change_no"], neighbours=["changed_at", "change_no"]
+    )
+    return runs.select(
+        *procedure,
+        F.col("position").cast("int").alias("version_no"),
+        "status",
+        F.col("changed_at").alias("valid_from"),
+        F.col("following.changed_at").alias("valid_to"),
+        (F.coalesce("following.change_no", "end_no") - F.col("change_no")).alias("changes"),
+    )

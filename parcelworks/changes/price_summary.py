@@ -1,0 +1,75 @@
+"""The yearly price summary, updated by what each batch of changes adds and withdraws.
+
+Floating-point sums cannot give back what was added to them: withdrawing one absurd worth would
+leave noise in place of the others. So each worth is booked as a decimal number of ``units`` of a
+power of a billion, its ``unit``, and withdrawing it cancels exactly.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelworks.changes.register import EXPORT_BATCH, ValuationRegister
+from parcelworks.functions.numbers import is_finite
+from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales
+from parcelworks.sales.prices import PEER_GROUP
+from parcelworks.sources.batch_tables import BatchLog
+
+_TOTALS = (
+    "year int, area_name_en string, property_sub_type_en string, "
+    "unit double, sales bigint, units decimal(38,16)"
+)
+
+
+class PriceSummary:
+    """Sales and average price by year, area and subtype, kept in ``folder`` with its register.
+
+    ``rules`` must name a date layout, so that every batch is read in the same one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
+        self.register = ValuationRegister(spark, folder)
+        self._rules = rules
+        self._versions = BatchLog(spark, f"{folder}/price_summary", _TOTALS)
+
+    def _bookings(self, valuations: DataFrame, sign: int) -> DataFrame:
+        worth = F.col("actual_worth")
+        power = F.greatest(F.floor(F.log10(F.abs(worth)) / 9), F.lit(-34))
+        unit = F.when(is_finite(worth), F.pow(1e9, power)).otherwise(worth)
+        units = F.when(is_finite(worth), worth / unit).otherwise(1)
+        return dated_sales(valuations, self._rules).select(
+            *PEER_GROUP,
+            unit.alias("unit"),
+            F.lit(sign).alias("sales"),
+            (sign * units).cast("decimal(38,16)").alias("units"),
+        )
+
+    def _store(self, batch_id: int, bookings: DataFrame) -> None:
+        totals = bookings.groupBy(*PEER_GROUP, "unit").agg(
+            F.sum("sales").alias("sales"), F.sum("units").alias("units")
+        )
+        self._versions.append(batch_id, totals.where(F.col("sales") > 0))
+
+    def load_export(self, valuations: DataFrame) -> None:
+        """Store the export and its summary, unless that has been done."""
+        self.register.load_export(valuations)
+        self._store(EXPORT_BATCH, self._bookings(self.register.current(upto=EXPORT_BATCH), 1))
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Take in a batch, cleaning only the procedures that it names; a repeat changes nothing."""
+        if self._versions.has(batch_id):
+            return
+        earlier = self._versions.batch_ids()
+        if not earlier:
+            raise RuntimeError("load the export before applying changes")
+        self.register.apply(batch_id, changes)
+        withdrawn = self._bookings(self.register.current(upto=earlier[-1], among=changes), -1)
+        added = self._bookings(self.register.current(upto=batch_id, among=changes), 1)
+        self._store(batch_id, self._versions.read(earlier[-1:]).union(withdrawn).union(added))
+
+    def read(self) -> DataFrame:
+        """Read the summary as of the last complete batch."""
+        totals = self._versions.read(self._versions.batch_ids()[-1:])
+        return totals.groupBy(*PEER_GROUP).agg(
+            F.sum("sales").alias("sales"),
+            (F.sum(F.col("unit") * F.col("units")) / F.sum("sales")).alias("average_sales_price"),
+        )

@@ -1,0 +1,62 @@
+"""The change-feed jobs, each run from nothing on the export and the feed of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelworks.changes.backfill import SalesByYear
+from parcelworks.changes.feed import status_history
+from parcelworks.changes.price_summary import PriceSummary
+from parcelworks.changes.register import ValuationRegister
+from parcelworks.operators.batches import split_into_batches
+from parcelworks.sales.cleaning import ISO_DATE_RULES, dated_sales
+from parcelworks.sales.queries import load_valuations
+from parcelworks.sources.catalog import replace_table
+from parcelworks.sources.tables import load_table
+from parcelworks.sources.workspace import new_folder
+
+FEED_BATCHES = 3
+BACKFILL_YEARS = (2024, 2025)
+
+
+def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's change feed since the export."""
+    return load_table(spark, data_dir, "valuation_changes")
+
+
+def _follow_feed(
+    follower: ValuationRegister | PriceSummary, spark: SparkSession, data_dir: str, batches: int
+) -> None:
+    follower.load_export(load_valuations(spark, data_dir))
+    feed = split_into_batches(load_changes(spark, data_dir), "change_id", batches)
+    for batch_id, changes in enumerate(feed, start=1):
+        follower.apply(batch_id, changes)
+
+
+def valuation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current valuations, after merging the feed into the export batch by batch."""
+    register = ValuationRegister(spark, new_folder(spark, "register"))
+    _follow_feed(register, spark, data_dir, FEED_BATCHES)
+    return register.current()
+
+
+def valuation_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``valuation_status_history``: each status of a procedure and when it held."""
+    history = status_history(load_changes(spark, data_dir))
+    return replace_table(history, "valuation_status_history", new_folder(spark, "register"))
+
+
+def price_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly price summary, kept current batch by batch instead of rebuilt."""
+    summary = PriceSummary(spark, new_folder(spark, "register"))
+    _follow_feed(summary, spark, data_dir, FEED_BATCHES)
+    return summary.read()
+
+
+def sales_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales by year and subtype, after rebuilding 2024 and 2025 with corrections."""
+    folder = new_folder(spark, "register")
+    table = SalesByYear(spark, folder)
+    table.create(dated_sales(load_valuations(spark, data_dir), ISO_DATE_RULES))
+    register = ValuationRegister(spark, folder)
+    _follow_feed(register, spark, data_dir, batches=1)
+    table.replace_years(dated_sales(register.current(), ISO_DATE_RULES), BACKFILL_YEARS)
+    return table.summary()

@@ -1,0 +1 @@
+"""Column expressions for text, dates, numbers and positions; all run inside the JVM."""

@@ -1,0 +1,62 @@
+"""Strict date parsing, and the date formats of the published files."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcelworks.functions.names import ColumnOrName, as_column
+
+ISO_DATE = "yyyy-MM-dd"
+PADDED_DATE = "MM/dd/yyyy"
+MIXED_LAYOUTS = "mixed"
+
+# The layouts that dates arrive in, most trusted first, each with the shape of its text.
+_SHAPES = {
+    "yyyy-MM-dd": r"(?!0000)\d{4}-\d\d-\d\d",
+    "yyyy-MM-dd HH:mm:ss": r"(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    "M/d/yyyy": r"\d\d?/\d\d?/(?!0000)\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/(?!0000)\d{4}",
+    "M-d-yyyy": r"\d\d?-\d\d?-(?!0000)\d{4}",
+    "d-M-yyyy": r"\d\d?-\d\d?-(?!0000)\d{4}",
+}
+DATE_LAYOUTS = tuple(_SHAPES)
+
+
+def parse_date(text: ColumnOrName, layout: str = ISO_DATE) -> Column:
+    """Read the whole, untrimmed text as a real date in ``layout``; anything else is null.
+
+    ``layout`` is one of ``DATE_LAYOUTS``, any other Spark datetime pattern, or ``MIXED_LAYOUTS``
+    to read each value in the first of ``DATE_LAYOUTS`` that fits it.
+    """
+    text = as_column(text)
+    if layout == MIXED_LAYOUTS:
+        return F.coalesce(*(parse_date(text, known) for known in DATE_LAYOUTS))
+    if layout not in _SHAPES:
+        return F.try_to_date(text, layout)
+    parsed = text.try_cast("date") if layout.startswith(ISO_DATE) else F.try_to_date(text, layout)
+    return F.when(text.rlike(rf"\A{_SHAPES[layout]}\z"), parsed)
+
+
+def fitting_layout(text: ColumnOrName) -> Column:
+    """Name the first of ``DATE_LAYOUTS`` that fits each value, null if none does."""
+    fits = (F.when(parse_date(text, layout).isNotNull(), layout) for layout in DATE_LAYOUTS)
+    return F.coalesce(*fits)
+
+
+def format_padded(date: ColumnOrName) -> Column:
+    """Write a date as ``01/31/2020``."""
+    return F.date_format(date, PADDED_DATE)
+
+
+def format_short(date: ColumnOrName) -> Column:
+    """Write a date as ``1/31/20``."""
+    return F.date_format(date, "M/d/yy")
+
+
+def month_name(date: ColumnOrName) -> Column:
+    """Give the full English name of a date's month."""
+    return F.date_format(date, "MMMM")
+
+
+def month_number(date: ColumnOrName) -> Column:
+    """Number months consecutively across years, for range frames that count calendar months."""
+    return F.year(date) * 12 + F.month(date) - 1

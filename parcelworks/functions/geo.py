@@ -1,0 +1,43 @@
+"""Positions on a spherical Earth."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcelworks.functions.names import ColumnOrName, as_column
+
+EARTH_RADIUS_M = 6_371_000.0
+AXES = ("x", "y", "z")
+
+
+def is_on_map(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
+    """Test for coordinates in range other than (0, 0), which portals write for "unknown"."""
+    latitude, longitude = as_column(latitude), as_column(longitude)
+    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
+    return in_range & ((latitude != 0) | (longitude != 0))
+
+
+def earth_point(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """Place a position as ``(x, y, z)`` metres from the Earth's centre.
+
+    In these coordinates neither the poles nor the date line need special handling.
+    """
+    latitude, longitude = F.radians(latitude), F.radians(longitude)
+    from_axis = EARTH_RADIUS_M * F.cos(latitude)
+    return F.struct(
+        (from_axis * F.cos(longitude)).alias("x"),
+        (from_axis * F.sin(longitude)).alias("y"),
+        (EARTH_RADIUS_M * F.sin(latitude)).alias("z"),
+    )
+
+
+def chord_m(first: Column, second: Column) -> Column:
+    """Measure the straight line between two ``earth_point`` values."""
+    dx, dy, dz = (first[axis] - second[axis] for axis in AXES)
+    return F.sqrt(dx * dx + dy * dy + dz * dz)
+
+
+def great_circle_m(first: Column, second: Column) -> Column:
+    """Measure the way along the surface between two ``earth_point`` values."""
+    diameter = 2 * EARTH_RADIUS_M
+    half_angle_sine = chord_m(first, second) / diameter
+    return diameter * F.asin(F.when(half_angle_sine > 1, 1.0).otherwise(half_angle_sine))

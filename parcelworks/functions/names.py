@@ -1,0 +1,21 @@
+"""Ways to point at columns."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(column: ColumnOrName) -> Column:
+    """Take a name literally, so that headers holding dots or spaces work; pass a column on."""
+    if isinstance(column, Column):
+        return column
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def other_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """List the columns of ``df`` that are not among ``names``, ignoring case as Spark does."""
+    excluded = {name.lower() for name in names}
+    return [name for name in df.columns if name.lower() not in excluded]

@@ -1,0 +1,77 @@
+"""Arithmetic that never raises: zero divisors, NaN and unreadable numbers all have a result."""
+
+import json
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
+
+from parcelworks.functions.names import ColumnOrName, as_column
+
+_WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
+_NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\s*+\z"
+
+
+def nan_to_null(value: ColumnOrName) -> Column:
+    """Turn NaN into null. Spark ranks NaN above every number and spreads it through sums."""
+    return F.nanvl(as_column(value), F.lit(None))
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """Test for a number that is neither infinite nor NaN."""
+    return F.abs(as_column(value)) < math.inf
+
+
+def is_positive_finite(value: ColumnOrName) -> Column:
+    """Test for an amount that can serve as a price, a size or a rate."""
+    value = as_column(value)
+    return (value > 0) & (value < math.inf)
+
+
+def if_positive_finite(value: ColumnOrName) -> Column:
+    """Keep a positive, finite amount and turn any other into null."""
+    return F.when(is_positive_finite(value), as_column(value))
+
+
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """Divide; a zero denominator gives signed infinity, and 0/0 gives null."""
+    numerator, denominator = as_column(numerator), as_column(denominator)
+    by_zero = numerator * F.pow(denominator, -1.0)
+    return nan_to_null(F.coalesce(F.try_divide(numerator, denominator), by_zero))
+
+
+def reciprocal(value: ColumnOrName) -> Column:
+    """Turn a quote around; zero gives infinity."""
+    return ratio(F.lit(1.0), value)
+
+
+def replace_value(value: ColumnOrName, old: float, new: float) -> Column:
+    """Swap one number for another; null stays null."""
+    value = as_column(value)
+    return F.when(value == old, new).otherwise(value)
+
+
+def per_unit(amount: ColumnOrName, units: ColumnOrName) -> Column:
+    """Share an amount among rooms, counting none (a studio) as one."""
+    return as_column(amount) / replace_value(units, 0, 1)
+
+
+def parse_number(text: ColumnOrName, data_type: DataType) -> Column:
+    """Read a plain decimal number, which must be whole for an integer type; else give null.
+
+    A bare cast would also take Java spellings such as ``12d`` and ``0x1p3``.
+    """
+    text = as_column(text)
+    if not isinstance(data_type, IntegralType):
+        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type)).when(
+        number % 1 == 0, number.try_cast(data_type)
+    )
+
+
+def constant_array(values: Iterable[float]) -> Column:
+    """Make an array literal of doubles in one call to the JVM; ``lit`` makes one per element."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")

@@ -1,0 +1,95 @@
+"""Each column-level cleaning step on its own, with the raw value beside the result."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelworks.currencies import SERIES_CURRENCIES
+from parcelworks.functions import dates, numbers, text
+from parcelworks.fx.monthly import per_dollar
+from parcelworks.fx.queries import load_observations
+from parcelworks.operators.columns import detect_date_layout, null_nans
+from parcelworks.rentals.queries import load_listings
+from parcelworks.sales.queries import load_valuations
+
+
+def statuses_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's status as text, a missing one as ``nan``."""
+    status = text.to_text("row_status_code").alias("status_text")
+    return load_valuations(spark, data_dir).select("row_id", "row_status_code", status)
+
+
+def stripped_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's area name without outer white space."""
+    stripped = text.strip("area_name_en").alias("stripped")
+    return load_valuations(spark, data_dir).select("row_id", "area_name_en", stripped)
+
+
+def title_cased_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's whole address in title case."""
+    titled = text.title_case("address").alias("titled")
+    return load_listings(spark, data_dir).select("row_id", "address", titled)
+
+
+def valuation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's date, read in the layout of the export's first date."""
+    valuations = load_valuations(spark, data_dir)
+    layout = detect_date_layout(valuations, "instance_date", ["row_id"])
+    parsed = dates.parse_date("instance_date", layout).alias("parsed_date")
+    return valuations.select("row_id", "instance_date", parsed)
+
+
+def padded_valuation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's date as the clean sales spell it."""
+    return valuation_dates(spark, data_dir).withColumn("padded", dates.format_padded("parsed_date"))
+
+
+def valuation_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's calendar year."""
+    return valuation_dates(spark, data_dir).withColumn("year", F.year("parsed_date"))
+
+
+def short_observation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate observation's date as the rate table spells it."""
+    short = dates.format_short("obs_date").alias("short")
+    return load_observations(spark, data_dir).select("series_id", "obs_date", short)
+
+
+def observation_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate observation's month by name."""
+    month = dates.month_name("obs_date").alias("month")
+    return load_observations(spark, data_dir).select("series_id", "obs_date", month)
+
+
+def worth_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's AED per square foot, infinite where the area is zero."""
+    price = numbers.ratio("actual_worth", "actual_area").alias("worth_per_sqft")
+    return load_valuations(spark, data_dir).select("row_id", "actual_worth", "actual_area", price)
+
+
+def bedrooms_counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's bedrooms, a studio counting as one."""
+    counted = numbers.replace_value("beds", 0, 1).alias("beds_counted")
+    return load_listings(spark, data_dir).select("row_id", "beds", counted)
+
+
+def rent_per_room(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's AED rent per bedroom and per bathroom."""
+    return null_nans(load_listings(spark, data_dir)).select(
+        "row_id",
+        "rent",
+        numbers.per_unit("rent", "beds").alias("rent_per_bed"),
+        numbers.per_unit("rent", "baths").alias("rent_per_bath"),
+    )
+
+
+def quotes_per_dollar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download of the configured series in foreign units per dollar."""
+    observations = null_nans(load_observations(spark, data_dir))
+    quotes = observations.where(F.col("series_id").isin(*SERIES_CURRENCIES))
+    return per_dollar(quotes.withColumn("quote", F.col("value")))
+
+
+def whole_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's rent per square foot in whole AED, halves away from zero."""
+    rounded = F.round("rent_per_sqft", 0).alias("rounded")
+    return null_nans(load_listings(spark, data_dir)).select("row_id", "rent_per_sqft", rounded)

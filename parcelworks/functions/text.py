@@ -1,0 +1,80 @@
+"""Text tidying with the results of Python's ``str.strip`` and ``str.title``.
+
+Spark's ``trim`` knows only the plain space and its ``initcap`` starts words only after one.
+Tidied names are group keys, so the difference would change every report.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcelworks.functions.names import ColumnOrName, as_column
+
+# Field values that stand for "no value" in CSV files; matched exactly.
+MISSING_TOKENS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "<NA>",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+_SPACE = r"[\s\x1c-\x1f]"
+# The look-behind tries each inner run of white space once, which keeps long texts linear.
+_OUTER_SPACE = rf"(?U)\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+\z"
+_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_ALREADY_TIDY = r"\A(?:[A-Z][a-z]*+(?:[ -@]++|\z))++(?<! )\z"
+_PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
+
+
+def strip(text: ColumnOrName) -> Column:
+    """Remove outer Unicode white space, tabs and no-break spaces included."""
+    return F.regexp_replace(as_column(text), _OUTER_SPACE, "")
+
+
+def title_case(text: ColumnOrName) -> Column:
+    """Capitalise every run of cased letters: ``1st AL-bay`` becomes ``1St Al-Bay``."""
+    # Each run borrows a leading space so that initcap sees a word. U+02BC is the one caseless
+    # character that a capitalised run can begin with.
+    spaced = F.regexp_replace(as_column(text), f"{_CASED}+", " $0")
+    return F.regexp_replace(F.initcap(spaced), rf" (?=ʼ?{_CASED})", "")
+
+
+def tidy(text: ColumnOrName) -> Column:
+    """Strip, then title-case. Two shortcuts spare most values the three rewriting passes."""
+    text = as_column(text)
+    return (
+        F.when(text.rlike(_ALREADY_TIDY), text)
+        .when(text.rlike(_PLAIN_WORDS), F.initcap(F.trim(text)))
+        .otherwise(title_case(strip(text)))
+    )
+
+
+def tidy_key(text: ColumnOrName) -> Column:
+    """Tidy text for matching: blank text becomes null, so that it matches nothing."""
+    text = as_column(text)
+    return F.when(~text.rlike(rf"(?U)\A{_SPACE}*+\z"), tidy(text))
+
+
+def to_text(value: ColumnOrName) -> Column:
+    """Cast to text, spelling a missing value ``nan``."""
+    return F.coalesce(as_column(value).cast("string"), F.lit("nan"))
+
+
+def missing_to_null(text: ColumnOrName) -> Column:
+    """Turn the missing-value tokens into null and leave all other text untouched."""
+    text = as_column(text)
+    return F.when(~text.isin(*MISSING_TOKENS), text)

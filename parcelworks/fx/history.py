@@ -1,0 +1,62 @@
+"""The whole archive of rate downloads: monthly panels, risk measures and revisions."""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from parcelworks.functions.dates import month_number
+from parcelworks.functions.numbers import is_positive_finite
+from parcelworks.fx.monthly import current_values
+from parcelworks.operators.columns import null_nans
+from parcelworks.operators.ordering import in_order
+from parcelworks.operators.series import carry_forward
+from parcelworks.sources.workspace import materialize
+
+
+def monthly_panel(observations: DataFrame) -> DataFrame:
+    """Average every series per month, as quoted; a month without values repeats the last rate."""
+    observed = (
+        current_values(observations)
+        .where(is_positive_finite("value"))
+        .groupBy("series_id", F.trunc("obs_date", "month").alias("observed_in"))
+        .agg(F.count("*").alias("values"), F.avg("value").alias("rate"))
+    )
+    months_stale = month_number("month_start") - month_number("observed_in")
+    return carry_forward(observed, ["series_id"], "observed_in", "month_start", "month").select(
+        "series_id",
+        "month_start",
+        F.when(months_stale == 0, F.col("values")).otherwise(0).alias("observations"),
+        "rate",
+        months_stale.alias("months_stale"),
+    )
+
+
+def risk_measures(panel: DataFrame, months: int = 12) -> DataFrame:
+    """Give each ``monthly_panel`` row its change, annualised volatility and share of the peak."""
+    history = Window.partitionBy("series_id").orderBy("month_start")
+    trailing = history.rowsBetween(1 - months, 0)
+    change = F.log("change_factor")
+    is_full = F.count(change).over(trailing) == months
+    return panel.withColumn("change_factor", F.col("rate") / F.lag("rate").over(history)).select(
+        "series_id",
+        "month_start",
+        "change_factor",
+        F.when(is_full, F.stddev_samp(change).over(trailing) * math.sqrt(12)).alias("volatility"),
+        (F.col("rate") / F.max("rate").over(history)).alias("peak_ratio"),
+    )
+
+
+def revision_log(observations: DataFrame) -> DataFrame:
+    """List every value that differs from the previous download of the same series and date."""
+    key = ["series_id", "obs_date"]
+    downloads = materialize(null_nans(observations).select(*key, "fetched_at", "value").distinct())
+    ordered = in_order(downloads, key, ["fetched_at"], neighbours=["fetched_at", "value"])
+    is_revised = F.col("previous").isNotNull() & ~F.col("value").eqNullSafe(F.col("previous.value"))
+    return ordered.where(is_revised).select(
+        *key,
+        "fetched_at",
+        F.col("previous.fetched_at").alias("previous_fetched_at"),
+        F.col("previous.value").alias("old_value"),
+        F.col("value").alias("new_value"),
+    )

@@ -1,0 +1,75 @@
+"""The wide monthly table of foreign units per US dollar."""
+
+import datetime as dt
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.currencies import AED_PEG, QUOTED_IN_DOLLARS, SERIES_CURRENCIES
+from parcelworks.functions.dates import format_short, month_name
+from parcelworks.functions.numbers import is_positive_finite, reciprocal
+from parcelworks.operators.columns import null_nans
+from parcelworks.operators.rows import last_per_key, through_month_of
+from parcelworks.operators.series import align_series
+from parcelworks.sources.workspace import materialize
+
+HISTORY_START = dt.date(2010, 1, 1)
+
+
+class MissingSeriesError(ValueError):
+    """A configured series has no observation in the requested range."""
+
+
+def current_values(observations: DataFrame, newest_by: str = "fetched_at") -> DataFrame:
+    """Keep each series' and date's newest download, even one that withdraws the value."""
+    return last_per_key(null_nans(observations), ["series_id", "obs_date"], [newest_by])
+
+
+def per_dollar(rates: DataFrame, quoted_in_dollars: Collection[str] = QUOTED_IN_DOLLARS) -> DataFrame:
+    """Turn the series quoted in dollars around, so that all are foreign units per dollar."""
+    turned = F.when(F.col("series_id").isin(*quoted_in_dollars), reciprocal("value"))
+    return rates.withColumn("value", turned.otherwise(F.col("value")))
+
+
+def dollar_rates(
+    observations: DataFrame,
+    start: dt.date = HISTORY_START,
+    as_of: dt.date | None = None,
+    *,
+    series: Mapping[str, str] = SERIES_CURRENCIES,
+    quoted_in_dollars: Collection[str] = QUOTED_IN_DOLLARS,
+    newest_by: str = "fetched_at",
+) -> DataFrame:
+    """Align the series as ``obs_date`` and one ``usd_<currency>`` column each, the peg first.
+
+    The range ends on the first of the month of ``as_of`` (default: today), and the result has at
+    most one row per day of it. A gap in a series is a null, but a series that is absent
+    altogether raises ``MissingSeriesError`` rather than yield an empty column.
+    """
+    wanted = F.col("series_id").isin(*series) & through_month_of("obs_date", start, as_of)
+    current = materialize(current_values(observations.where(wanted), newest_by))
+    present = current.agg(F.collect_set("series_id")).first()[0]
+    absent = [code for code in series if code not in present]
+    if absent:
+        raise MissingSeriesError(f"no observations in the range for {', '.join(absent)}")
+    columns = {code: f"usd_{currency.lower()}" for code, currency in series.items()}
+    quotes = per_dollar(current, quoted_in_dollars)
+    aligned = align_series(quotes, "obs_date", "series_id", "value", columns)
+    return aligned.select("obs_date", F.lit(AED_PEG).alias("usd_aed"), *columns.values())
+
+
+def with_calendar_labels(rates: DataFrame) -> DataFrame:
+    """Put ``dollar_rates`` in date order and spell the date as ``date, year, month``."""
+    return rates.orderBy("obs_date").select(
+        format_short("obs_date").alias("date"),
+        F.year("obs_date").alias("year"),
+        month_name("obs_date").alias("month"),
+        *rates.drop("obs_date").columns,
+    )
+
+
+def usable_rates(rates: DataFrame) -> DataFrame:
+    """List the positive, finite values of ``dollar_rates`` as ``obs_date, currency, rate``."""
+    listed = rates.unpivot("obs_date", None, "currency", "rate").where(is_positive_finite("rate"))
+    return listed.withColumn("currency", F.upper(F.substring_index("currency", "_", -1)))

@@ -1,0 +1,28 @@
+"""The exchange-rate table as a CSV file."""
+
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from parcelworks.operators.columns import rename_columns
+from parcelworks.sources.csv_files import write_csv
+
+logger = logging.getLogger(__name__)
+
+
+def as_rate_file(table: DataFrame) -> DataFrame:
+    """Head the table ``Date,Year,Month,USD_AED,...``; at one row per date it makes one file."""
+    headers = {
+        name: name.upper() if name.startswith("usd_") else name.title() for name in table.columns
+    }
+    return rename_columns(table, headers).coalesce(1)
+
+
+def save_monthly_fx(table: DataFrame, output_dir: str) -> int:
+    """Replace ``<output_dir>/monthly_fx_csv``; log and return the number of rows saved."""
+    path = f"{output_dir}/monthly_fx_csv"
+    saved = Observation()
+    write_csv(as_rate_file(table).observe(saved, F.count("*").alias("rows")), path, mode="overwrite")
+    logger.info("saved %d rows to %s", saved.get["rows"], path)
+    return saved.get["rows"]

@@ -1,0 +1,36 @@
+"""The exchange-rate reports, each run on the ``fx_observations`` table of a data folder."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelworks.fx import history, monthly
+from parcelworks.sources.tables import load_table
+
+# The reports on the stored market are made as of this day, so that they do not follow the clock.
+REPORT_DATE = dt.date(2025, 5, 15)
+
+
+def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of all rate downloads."""
+    return load_table(spark, data_dir, "fx_observations")
+
+
+def load_dollar_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine currencies per dollar, by observation date."""
+    return monthly.dollar_rates(load_observations(spark, data_dir), as_of=REPORT_DATE)
+
+
+def fx_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived series, daily or monthly, on a gap-free monthly calendar."""
+    return history.monthly_panel(load_observations(spark, data_dir))
+
+
+def fx_risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly change, rolling volatility and fall from peak of every series."""
+    return history.risk_measures(fx_monthly_panel(spark, data_dir))
+
+
+def fx_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate that changed between two downloads, to explain why a rebuilt table differs."""
+    return history.revision_log(load_observations(spark, data_dir))

@@ -1,0 +1,106 @@
+"""The market as a foreign buyer sees it.
+
+``sales`` are the rows of ``sales.cleaning.dated_sales`` and ``rates`` those of
+``fx.monthly.dollar_rates``. The rates have at most one row per day of their range however large
+the archive is, so they are broadcast and the sales are never shuffled to meet them.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.currencies import AED_PER_USD
+from parcelworks.functions.dates import month_number
+from parcelworks.fx.monthly import usable_rates
+from parcelworks.market.yields import segment_sales
+from parcelworks.operators.series import align_series, carry_forward, earlier_value
+from parcelworks.sales.cleaning import with_unit_price
+
+
+def sales_in_buyer_currencies(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Express each sale in every currency, at its latest usable rate on or before the sale."""
+    codes = [name.removeprefix("usd_") for name in rates.drop("obs_date").columns]
+    last_day = F.lit(rates.agg(F.max("obs_date")).first()[0]).cast("date")
+    in_force = carry_forward(
+        usable_rates(rates), ["currency"], "obs_date", "day", "day", until=last_day
+    )
+    calendar = align_series(in_force, "day", "currency", "rate", {c.upper(): c for c in codes})
+    return (
+        sales.withColumn("day", F.least("sale_date", last_day))
+        .join(F.broadcast(calendar), "day", "left")
+        .select(
+            "row_id",
+            "sale_date",
+            *((F.col("actual_worth") * F.col(code)).alias(f"worth_{code}") for code in codes),
+        )
+    )
+
+
+def _yearly_changes(monthly: DataFrame, key: str, value: str) -> DataFrame:
+    year_ago = earlier_value(value, [key], month_number("month_start"), 12)
+    change = F.log(F.try_divide(value, year_ago)).alias(value)
+    return monthly.select(key, "month_start", change).where(F.col(value).isNotNull())
+
+
+def area_currency_correlation(sales: DataFrame, rates: DataFrame, min_months: int = 12) -> DataFrame:
+    """Correlate twelve-month changes of each area's price with those of each floating currency."""
+
+    def spread(name: str) -> Column:
+        return F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+
+    prices = (
+        with_unit_price(sales)
+        .groupBy("area_name_en", F.trunc("sale_date", "month").alias("month_start"))
+        .agg(F.avg("worth_per_sqft").alias("price"))
+    )
+    floating = (
+        usable_rates(rates.drop("usd_aed"))
+        .where(F.dayofmonth("obs_date") == 1)
+        .withColumnRenamed("obs_date", "month_start")
+    )
+    correlation = F.try_divide(F.covar_pop("price", "rate"), spread("price") * spread("rate"))
+    return (
+        _yearly_changes(prices, "area_name_en", "price")
+        .join(F.broadcast(_yearly_changes(floating, "currency", "rate")), "month_start")
+        .groupBy("area_name_en", "currency")
+        .agg(F.count("*").alias("months"), correlation.alias("correlation"))
+        .where(F.col("months") >= min_months)
+    )
+
+
+def foreign_buyer_total_return(
+    sales: DataFrame, rent_index: DataFrame, rates: DataFrame, aed_per_usd: float = AED_PER_USD
+) -> DataFrame:
+    """Combine price change, index rent and currency move into a yearly return per segment."""
+    year = F.col("year")
+    prices = (
+        segment_sales(sales)
+        .groupBy("segment", year)
+        .agg(F.avg("actual_worth").alias("price"))
+        .withColumn("paid", earlier_value("price", ["segment"], year, 1))
+    )
+    rents = (
+        rent_index.where(F.col("annual_rent_aed") > 0)
+        .groupBy("segment", F.year("month_start").alias("year"))
+        .agg((F.avg("annual_rent_aed") / aed_per_usd).alias("rent"))
+    )
+    moves = (
+        usable_rates(rates)
+        .groupBy("currency", F.year("obs_date").alias("year"))
+        .agg(F.avg("rate").alias("rate"))
+        .withColumn("fx_factor", F.col("rate") / earlier_value("rate", ["currency"], year, 1))
+    )
+    price_factor, income_yield = F.col("price") / F.col("paid"), F.col("rent") / F.col("paid")
+    return (
+        prices.where(F.col("paid").isNotNull())
+        .join(rents, ["segment", "year"])
+        .join(moves.where(F.col("fx_factor").isNotNull()), "year")
+        .select(
+            "segment",
+            year,
+            "currency",
+            price_factor.alias("price_factor"),
+            income_yield.alias("income_yield"),
+            "fx_factor",
+            ((price_factor + income_yield) * F.col("fx_factor")).alias("total_factor"),
+        )
+    )

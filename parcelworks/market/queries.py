@@ -1,0 +1,61 @@
+"""The reports that combine several tables of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelworks.fx.queries import load_dollar_rates
+from parcelworks.market import currency, places, yields
+from parcelworks.rentals.queries import load_listings
+from parcelworks.sales.queries import load_sales, load_valuations
+from parcelworks.sources.rent_index import check_index_lines
+from parcelworks.sources.tables import load_table
+
+
+def load_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked rent index, by segment and month."""
+    index, _ = check_index_lines(load_table(spark, data_dir, "rent_index"))
+    return index
+
+
+def sales_in_buyer_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale in nine currencies, at the rates in force on its date."""
+    return currency.sales_in_buyer_currencies(
+        load_sales(spark, data_dir), load_dollar_rates(spark, data_dir)
+    )
+
+
+def area_price_fx_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which areas' prices move with which currencies."""
+    return currency.area_currency_correlation(
+        load_sales(spark, data_dir), load_dollar_rates(spark, data_dir)
+    )
+
+
+def foreign_buyer_total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly return on a flat or villa in the buyer's own currency, rent included."""
+    return currency.foreign_buyer_total_return(
+        load_sales(spark, data_dir),
+        load_rent_index(spark, data_dir),
+        load_dollar_rates(spark, data_dir),
+    )
+
+
+def gross_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where buying to let pays best, by area, segment and year."""
+    return yields.gross_rental_yield(load_sales(spark, data_dir), load_listings(spark, data_dir))
+
+
+def price_to_rent_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years of rent needed to buy an average flat or villa, month by month."""
+    return yields.price_to_rent_by_month(
+        load_sales(spark, data_dir), load_rent_index(spark, data_dir)
+    )
+
+
+def rents_rebased_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rents posted at different times, all moved to the latest level of the rent index."""
+    return yields.rebase_rents(load_listings(spark, data_dir), load_rent_index(spark, data_dir))
+
+
+def location_area_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's area name for each of the portal's locations, despite small misspellings."""
+    return places.match_locations(load_listings(spark, data_dir), load_valuations(spark, data_dir))

@@ -1,0 +1,111 @@
+"""Rents against prices, for the two segments that the registry, portal and index all know."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from parcelworks.currencies import AED_PER_USD
+from parcelworks.functions.dates import parse_date
+from parcelworks.functions.numbers import is_positive_finite
+from parcelworks.functions.text import tidy
+from parcelworks.operators.quantiles import exact_median
+from parcelworks.operators.series import carry_forward
+from parcelworks.rentals.cleaning import DEFAULT_RULES, RentalRules, market_listings
+from parcelworks.sales.cleaning import with_unit_price
+
+SUBTYPE_SEGMENTS = {"Flat": "apartments", "Villa": "villas"}
+TYPE_SEGMENTS = {"Apartment": "apartments", "Villa": "villas"}
+
+
+def _segment(kind: Column, segments: dict[str, str]) -> Column:
+    lookup = F.map_from_arrays(F.lit(list(segments)), F.lit(list(segments.values())))
+    return F.try_element_at(lookup, kind).alias("segment")
+
+
+def segment_sales(sales: DataFrame) -> DataFrame:
+    """Keep the flats and villas with a positive, finite worth, and add their ``segment``."""
+    subtype = F.col("property_sub_type_en")
+    homes = sales.where(subtype.isin(*SUBTYPE_SEGMENTS) & is_positive_finite("actual_worth"))
+    return homes.select("*", _segment(subtype, SUBTYPE_SEGMENTS))
+
+
+def gross_rental_yield(
+    sales: DataFrame, listings: DataFrame, rules: RentalRules = DEFAULT_RULES
+) -> DataFrame:
+    """Divide median rent by median price per square foot, by area, segment and year.
+
+    ``listings`` are raw: each clean listing takes its year from its first posting. Both medians
+    come out of one ranking, so sales and listings are never joined row by row.
+    """
+    market = ["area_name", "segment", "year"]
+    sold = segment_sales(with_unit_price(sales)).select(
+        "area_name_en", "segment", "year", F.lit(True), "worth_per_sqft"
+    )
+    posted = listings.withColumn("year", F.year(parse_date("posted_date")))
+    offered = (
+        market_listings(posted, rules, carry=["year"])
+        .where(F.col("type").isin(*TYPE_SEGMENTS) & is_positive_finite("rent_per_sqft"))
+        .select(
+            "location", _segment(F.col("type"), TYPE_SEGMENTS), "year", F.lit(False), "rent_per_sqft"
+        )
+    )
+    both = sold.union(offered).toDF(*market, "is_sale", "per_sqft")
+    medians = exact_median(both, [*market, "is_sale"], "per_sqft", "median", count_as="rows")
+    is_sale = F.col("is_sale")
+    sides = medians.groupBy(*market).agg(
+        F.max(F.when(is_sale, F.col("rows"))).alias("sales"),
+        F.max(F.when(~is_sale, F.col("rows"))).alias("listings"),
+        F.max(F.when(is_sale, F.col("median"))).alias("median_worth_per_sqft"),
+        F.max(F.when(~is_sale, F.col("median"))).alias("median_rent_per_sqft"),
+    )
+    return sides.dropna(subset=["sales", "listings"]).withColumn(
+        "gross_yield", F.try_divide("median_rent_per_sqft", "median_worth_per_sqft")
+    )
+
+
+def price_to_rent_by_month(
+    sales: DataFrame, rent_index: DataFrame, aed_per_usd: float = AED_PER_USD
+) -> DataFrame:
+    """Tell how many years of the same month's index rent an average flat or villa costs."""
+    prices = (
+        segment_sales(sales)
+        .groupBy("segment", F.trunc("sale_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("sales"), F.avg("actual_worth").alias("average_sales_price"))
+    )
+    rents = rent_index.where(F.col("annual_rent_aed") > 0).select(
+        "segment", "month_start", (F.col("annual_rent_aed") / aed_per_usd).alias("annual_rent")
+    )
+    return prices.join(rents, ["segment", "month_start"], "left").withColumn(
+        "price_to_rent", F.col("average_sales_price") / F.col("annual_rent")
+    )
+
+
+def rebase_rents(
+    listings: DataFrame, rent_index: DataFrame, rules: RentalRules = DEFAULT_RULES
+) -> DataFrame:
+    """Move the city's raw rents from the index level at their posting to the latest level.
+
+    The index is spread to one row per month for each of the two segments, and broadcast.
+    """
+    level = F.col("monthly_rent_aed")
+    levels = rent_index.where((level > 0) & F.col("segment").isin(*TYPE_SEGMENTS.values())).select(
+        "segment",
+        F.col("month_start").alias("index_month"),
+        level,
+        F.max_by(level, "month_start").over(Window.partitionBy("segment")).alias("latest"),
+    )
+    last_month = F.lit(levels.agg(F.max("index_month")).first()[0]).cast("date")
+    calendar = carry_forward(levels, ["segment"], "index_month", "month", "month", until=last_month)
+    posted = parse_date("posted_date")
+    postings = (
+        listings.where(rules.keeps_city() & is_positive_finite("rent") & posted.isNotNull())
+        .select(
+            "row_id",
+            _segment(tidy("type"), TYPE_SEGMENTS),
+            F.least(F.trunc(posted, "month"), last_month).alias("month"),
+            (F.col("rent") / rules.aed_per_usd).alias("rent_usd"),
+        )
+        .where(F.col("segment").isNotNull())
+    )
+    rebased = (F.col("rent_usd") * F.col("latest") / level).alias("rebased_rent_usd")
+    dated = postings.join(F.broadcast(calendar), ["segment", "month"], "left")
+    return dated.select("row_id", "segment", "index_month", "rent_usd", rebased)

@@ -1,0 +1,57 @@
+"""The models, each fitted to the tables of a data folder."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelworks.models import price_indices, rent_models, suspicion, valuation
+from parcelworks.rentals.queries import load_listings, load_market_listings
+from parcelworks.sales.queries import load_sales, repeat_sale_pairs
+from parcelworks.sources.workspace import new_folder
+
+# Each model learns from what lies before its cutoff, so that what follows can test it.
+VALUATION_CUTOFF = dt.date(2024, 1, 1)
+FORECAST_CUTOFF = dt.date(2024, 6, 1)
+RENT_BAND_CUTOFF = dt.date(2025, 1, 1)
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarterly index from repeated valuations of the same properties, robust against slips."""
+    return price_indices.repeat_sales_index(repeat_sale_pairs(spark, data_dir))
+
+
+def area_year_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each area is worth, separated from how the whole market moved."""
+    return price_indices.area_year_effects(load_sales(spark, data_dir))
+
+
+def automated_valuation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales from 2024 on, appraised by a saved model of the earlier ones."""
+    return valuation.appraise_later_sales(
+        load_sales(spark, data_dir), VALUATION_CUTOFF, new_folder(spark, "valuation-model")
+    )
+
+
+def area_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each established area's price per square foot for the twelve months from June 2024."""
+    return valuation.forecast_area_prices(load_sales(spark, data_dir), FORECAST_CUTOFF)
+
+
+def hedonic_rent_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What size, bedrooms, bathrooms and furnishing add to rent, holding location constant."""
+    return rent_models.hedonic_rent_regression(load_market_listings(spark, data_dir))
+
+
+def rent_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted rent band of every unlabelled listing and of those posted from 2025 on."""
+    return rent_models.classify_rent_bands(load_listings(spark, data_dir), RENT_BAND_CUTOFF)
+
+
+def rental_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six market segments of the clean listings, by rent, size and bedrooms."""
+    return rent_models.market_segments(load_market_listings(spark, data_dir))
+
+
+def suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each listing is bait or mistyped, and why."""
+    return suspicion.suspicious_listing_scores(load_listings(spark, data_dir))

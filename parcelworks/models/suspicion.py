@@ -1,0 +1,103 @@
+"""Scores for listings that look like bait or typing slips.
+
+There are no confirmed cases to learn from, so each signal measures how far a listing lies from
+its peers, in units in which 1 is the edge of the plausible. The signals are combined as
+independent doubts: one strong one is enough, and several weak ones add up.
+"""
+
+import math
+from functools import reduce
+from operator import mul
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.geo import earth_point, great_circle_m, is_on_map
+from parcelworks.functions.numbers import if_positive_finite
+from parcelworks.functions.text import tidy, tidy_key
+from parcelworks.sources.workspace import materialize
+
+MIN_PEERS = 5
+# Where each signal alone makes a score of one half.
+RENT_FACTOR = 2.5
+SIZE_FACTOR = 2.5
+STATED_RATE_FACTOR = 1.25
+ROOM_DIFFERENCE = 3
+DISTANCE_M = 10_000
+POSTINGS = 10
+# The strength of a rent, size or position that cannot be true at all.
+_IMPOSSIBLE = 2.0
+
+
+def _peer_medians(homes: DataFrame, key: str, names: list[str]) -> DataFrame:
+    medians = (
+        F.when(F.count(name) >= MIN_PEERS, F.percentile_approx(name, 0.5)).alias(f"{key}_{name}")
+        for name in names
+    )
+    return homes.groupBy(key).agg(*medians)
+
+
+def _signals() -> dict[str, Column]:
+    def off_by(value: str, usual: Column, factor: float) -> Column:
+        return F.abs(F.log(value) - F.log(usual)) / math.log(factor)
+
+    def unless(impossible: Column, strength: Column) -> Column:
+        return F.when(impossible, _IMPOSSIBLE).otherwise(strength)
+
+    distance = great_circle_m(
+        earth_point("latitude", "longitude"), earth_point("location_latitude", "location_longitude")
+    )
+    return {
+        "rent": unless(F.isnull("rent"), off_by("rate", F.col("location_rate"), RENT_FACTOR)),
+        "size": unless(F.isnull("size"), off_by("size", F.col("beds_size"), SIZE_FACTOR)),
+        "stated_rate": off_by("stated_rate", F.col("rent") / F.col("size"), STATED_RATE_FACTOR),
+        "rooms": F.abs(F.col("baths") - F.col("beds_baths")) / ROOM_DIFFERENCE,
+        "position": unless(F.col("off_map"), distance / DISTANCE_M),
+        "reposting": F.col("postings") / POSTINGS,
+    }
+
+
+def suspicious_listing_scores(listings: DataFrame) -> DataFrame:
+    """Give each raw listing a ``score`` from 0 to 1, its ``main_signal`` and each signal's doubt.
+
+    The signals are the yearly rent per square foot against the location's, size and bathrooms
+    against homes with as many bedrooms, the portal's rate against rent over size, the distance
+    from the location's centre, and how often the home is posted.
+    """
+    home = ["address", "beds", "size"]
+    rent, size = if_positive_finite("rent"), if_positive_finite("area_in_sqft")
+    payments = F.when(tidy("frequency") == "Monthly", 12).otherwise(1)
+    homes = materialize(
+        listings.select(
+            "row_id",
+            "beds",
+            F.col("baths").cast("double"),
+            rent.alias("rent"),
+            size.alias("size"),
+            (rent * payments / size).alias("rate"),
+            if_positive_finite("rent_per_sqft").alias("stated_rate"),
+            (~is_on_map()).alias("off_map"),
+            *(F.when(is_on_map(), F.col(axis)).alias(axis) for axis in ("latitude", "longitude")),
+            *(tidy_key(name).alias(name) for name in ("address", "location")),
+        )
+    )
+    compared = (
+        homes.join(_peer_medians(homes, "beds", ["size", "baths"]), "beds", "left")
+        .join(_peer_medians(homes, "location", ["rate", "latitude", "longitude"]), "location", "left")
+        .join(homes.groupBy(*home).agg(F.count("*").alias("postings")), home, "left")
+    )
+    doubts = {
+        name: 1 - 1 / (1 + F.pow(F.coalesce(strength, F.lit(0)), 4))
+        for name, strength in _signals().items()
+    }
+    scored = compared.select("row_id", *(doubts[name].alias(f"{name}_doubt") for name in doubts))
+    doubts = {name: F.col(f"{name}_doubt") for name in doubts}
+    strongest = F.greatest(
+        *(F.struct(doubt.alias("doubt"), F.lit(name).alias("name")) for name, doubt in doubts.items())
+    )
+    return scored.select(
+        "row_id",
+        (1 - reduce(mul, (1 - doubt for doubt in doubts.values()))).alias("score"),
+        strongest["name"].alias("main_signal"),
+        *doubts.values(),
+    )

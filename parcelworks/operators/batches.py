@@ -1,0 +1,21 @@
+"""Dividing a stored feed into the batches in which it arrived."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def split_into_batches(df: DataFrame, order_by: str, batches: int) -> list[DataFrame]:
+    """Cut the range of a non-null id or time column into equal parts, oldest first.
+
+    The same rows always give the same batches, so a job that resumes sees what it saw before.
+    Each batch is a range filter, which Parquet statistics let the scan skip by.
+    """
+    low, high = df.agg(F.min(order_by), F.max(order_by)).first()
+    if low is None:
+        return [df]
+    parts, rest = [], df
+    for number in range(1, batches):
+        end = F.lit(low + (high - low) * number // batches).cast(df.schema[order_by].dataType)
+        parts.append(rest.where(F.col(order_by) <= end))
+        rest = df.where(F.col(order_by) > end)
+    return [*parts, rest]

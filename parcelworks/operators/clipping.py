@@ -1,0 +1,114 @@
+"""Sigma clipping to a fixed point, for groups of any size.
+
+Clipping only ever removes a group's lowest and highest values. So a task gets a group's two
+tails in full but only the moments of the values between them, and clips for as long as the limits
+stay within the tails. A group whose limit moves further in goes through another Spark pass.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.operators.joins import join_null_safe
+from parcelworks.operators.ordering import in_order
+from parcelworks.sources.workspace import materialize
+
+_OUTCOME = "settled boolean, steps int, kept bigint, mean double, low double, high double"
+
+
+def _clipper(sigmas: float) -> Callable[..., Column]:
+    """Build the in-task step as a closure, so that executors need not import this package."""
+
+    def clip(tails, inner_count, inner_mean, inner_variance, inner_low, inner_high):
+        inner_ends = [inner_low, inner_high] if inner_count else []
+        steps = 0
+        while True:
+            seen = np.append(tails, inner_ends)
+            low, high, count = seen.min(), seen.max(), len(tails) + inner_count
+            if low == high:
+                return True, steps, count, low, low, high
+            mean = (tails.sum() + inner_count * inner_mean) / count
+            inner_squares = inner_count * (inner_variance + (inner_mean - mean) ** 2)
+            allowed = sigmas * math.sqrt((((tails - mean) ** 2).sum() + inner_squares) / (count - 1))
+            outside = np.abs(seen - mean) > allowed
+            if not outside.any():
+                return True, steps, count, mean, low, high
+            steps += 1
+            if outside[len(tails) :].any():
+                return False, steps, count, mean, mean - allowed, mean + allowed
+            tails = tails[~outside[: len(tails)]]
+
+    @F.pandas_udf(_OUTCOME)
+    def clip_groups(tails: pd.Series, inner: pd.DataFrame) -> pd.DataFrame:
+        moments = inner.fillna(0).itertuples(index=False)
+        return pd.DataFrame([clip(np.sort(values), *rest) for values, rest in zip(tails, moments)])
+
+    return clip_groups
+
+
+def _clip_pass(rows: DataFrame, keys: Sequence[str], sigmas: float, tail: int) -> DataFrame:
+    position = F.col("position")
+    in_tail = (position <= tail) | (position > F.col("group_size") - tail)
+    between = F.when(~in_tail, F.col("value"))
+    moments = (F.count, F.avg, F.var_pop, F.min, F.max)
+    groups = (
+        in_order(rows, keys, ["value", "id"])
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.when(in_tail, F.col("value"))).alias("tails"),
+            F.struct(*(moment(between).alias(moment.__name__) for moment in moments)).alias("inner"),
+            F.coalesce(F.max("total"), F.count("*")).alias("total"),
+            F.max("steps").alias("earlier_steps"),
+        )
+    )
+    clipped = groups.withColumn("outcome", _clipper(sigmas)("tails", "inner"))
+    return (
+        clipped.select(*keys, "total", "earlier_steps", "outcome.*")
+        .withColumn("steps", F.col("steps") + F.col("earlier_steps"))
+        .drop("earlier_steps")
+    )
+
+
+def sigma_clip(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    id_column: str,
+    *,
+    sigmas: float = 3.0,
+    tail: int = 4096,
+) -> DataFrame:
+    """Discard values over ``sigmas`` sample deviations from their group's mean until none is.
+
+    Values must be finite. Returns per group ``kept``, ``discarded``, the number of ``steps`` that
+    discarded something, and the ``mean``, ``low`` and ``high`` of what is kept. ``tail`` bounds
+    how many values of each end of a group a task holds; it does not change the result.
+    """
+    if sigmas < 1:
+        raise ValueError("clipping at under one standard deviation can empty a group")
+    rows = df.select(
+        *keys,
+        F.col(value).alias("value"),
+        F.col(id_column).alias("id"),
+        F.lit(None).cast("long").alias("total"),
+        F.lit(0).alias("steps"),
+    )
+    settled = []
+    while True:
+        rows = materialize(rows)
+        outcome = materialize(_clip_pass(rows, keys, sigmas, tail))
+        settled.append(outcome.where("settled"))
+        unsettled = outcome.where(~F.col("settled"))
+        if unsettled.isEmpty():
+            break
+        limited = join_null_safe(rows.drop("total", "steps"), unsettled, keys)
+        inside = F.col("value").between(F.col("low"), F.col("high"))
+        rows = limited.where(inside).select(*rows.columns)
+    discarded = (F.col("total") - F.col("kept")).alias("discarded")
+    groups = reduce(DataFrame.union, settled)
+    return groups.select(*keys, "kept", discarded, "steps", "mean", "low", "high")

@@ -1,0 +1,96 @@
+"""Repeatable k-means.
+
+Spark's own k-means seeds itself from how the input happens to be partitioned and starts only
+once. Here the best of many starts on a small sample chosen by hash gives the first centres, and
+passes over all points refine them.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE_POINTS = 2_000
+_STARTS = 12
+_MAX_PASSES = 100
+
+
+def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
+    """Give the number, from 0, of the centre nearest to each row."""
+
+    def squared_distance(centre: np.ndarray) -> str:
+        return " + ".join(f"pow(`{name}` - ({at:.17e}), 2)" for name, at in zip(features, centre))
+
+    ranked = (f"({squared_distance(at)} AS gap, {i} AS centre)" for i, at in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(ranked)})).centre")
+
+
+def _sample(points: DataFrame, features: Sequence[str], weight: str) -> np.ndarray:
+    """Draw about twice ``SAMPLE_POINTS`` at most, favouring heavy points and reweighting them."""
+    count, total = points.agg(F.count("*"), F.sum(weight)).first()
+    if not count:
+        return np.append(np.zeros(len(features)), 1.0)[None]
+    chance = F.least(SAMPLE_POINTS * (F.col(weight) / total + 1 / count), F.lit(1.0))
+    lot = F.pmod(F.xxhash64(*features), 2**53) / 2**53
+    drawn = points.where(lot < chance).select(*features, F.col(weight) / chance)
+    return np.array(sorted(drawn.collect()))
+
+
+def _one_start(
+    sample: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Seed by k-means++ and refine on the sample; return the cost and the centres."""
+    points, weights = sample[:, :-1], sample[:, -1]
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, pull = points[:0], weights
+    while len(centres) < k and pull.sum() > 0:
+        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
+        pull = weights * gaps(centres).min(axis=1)
+    cost, owners = pull.sum(), gaps(centres).argmin(axis=1)
+    while True:
+        shares = (owners == np.arange(len(centres))[:, None]) * weights
+        moved = shares @ points / shares.sum(axis=1, keepdims=True)
+        to_moved = gaps(moved)
+        new_cost, owners = weights @ to_moved.min(axis=1), to_moved.argmin(axis=1)
+        if new_cost >= cost * (1 - 1e-4) or len(np.unique(owners)) < len(centres):
+            return cost, centres
+        cost, centres = new_cost, moved
+
+
+def k_means(
+    points: DataFrame,
+    features: Sequence[str],
+    weight: str,
+    k: int,
+    *,
+    tolerance: float = 0.005,
+    seed: int = 42,
+) -> np.ndarray:
+    """Find ``k`` centres, or one per point if there are fewer, for distinct weighted points.
+
+    Every centre is the nearest of some point. Passes stop once moving the centres to their
+    points' means would reassign at most ``tolerance`` of the weight. ``points`` is read in each.
+    """
+    sample, random = _sample(points, features, weight), np.random.default_rng(seed)
+    starts = [_one_start(sample, k, random) for _ in range(_STARTS)]
+    previous = centres = min(starts, key=lambda start: start[0])[1]
+    for passes in range(_MAX_PASSES):
+        owner = nearest_centre(features, centres)
+        has_moved = (F.col("_owner") != nearest_centre(features, previous)).cast("int")
+        groups = points.withColumn("_owner", owner).groupBy("_owner").agg(
+            F.sum(weight),
+            F.sum(F.col(weight) * has_moved),
+            *(F.sum(F.col(weight) * F.col(name)) / F.sum(weight) for name in features),
+        )
+        found = np.array(sorted(groups.collect()))
+        if len(found) < len(centres):
+            break
+        if passes and found[:, 2].sum() <= tolerance * found[:, 1].sum():
+            break
+        # Nine decimals hide the order in which Spark happened to add.
+        previous, centres = centres, found[:, 3:].round(9)
+    return previous

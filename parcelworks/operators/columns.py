@@ -1,0 +1,67 @@
+"""Row-by-row changes to several columns at once. Columns that are not named pass through."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parcelworks.functions.dates import MIXED_LAYOUTS, fitting_layout
+from parcelworks.functions.names import as_column, other_columns
+from parcelworks.functions.numbers import nan_to_null
+
+
+def map_columns(
+    df: DataFrame, names: Iterable[str], change: Callable[[Column], Column]
+) -> DataFrame:
+    """Apply one expression to each named column, in place."""
+    return df.withColumns({name: change(as_column(name)) for name in names})
+
+
+def null_nans(df: DataFrame) -> DataFrame:
+    """Make null the only missing value in all floating-point columns."""
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    return map_columns(df, floats, nan_to_null)
+
+
+def convert_currency(df: DataFrame, names: Iterable[str], units_per_usd: float) -> DataFrame:
+    """Convert amounts to US dollars at a fixed rate."""
+    return map_columns(df, names, lambda amount: amount / float(units_per_usd))
+
+
+def move_column(df: DataFrame, name: str, place: int) -> DataFrame:
+    """Move a column to a place counted from 0."""
+    others = other_columns(df, [name])
+    return df.select(*map(as_column, [*others[:place], name, *others[place:]]))
+
+
+def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Rename columns, failing on an absent one where Spark would silently skip it."""
+    present = {name.lower() for name in df.columns}
+    absent = [name for name in names if name.lower() not in present]
+    if absent:
+        raise ValueError(f"no such columns: {', '.join(absent)}")
+    return df.withColumnsRenamed(dict(names))
+
+
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Give exactly the columns of a DDL list, in its order and types; absent ones are null."""
+    present = {name.lower() for name in df.columns}
+
+    def value(name: str) -> Column:
+        return as_column(name) if name.lower() in present else F.lit(None)
+
+    fields = StructType.fromDDL(schema)
+    return df.select(*(value(f.name).cast(f.dataType).alias(f.name) for f in fields))
+
+
+def detect_date_layout(df: DataFrame, name: str, order_by: Sequence[str]) -> str:
+    """Choose one layout for a whole text column: that of its first non-null value.
+
+    One layout per column keeps ``03/04/2020`` from meaning March in one row and April in the
+    next. If the first value fits none, the answer is ``MIXED_LAYOUTS``. Finding that value takes
+    one pass over the named columns, without a shuffle.
+    """
+    written = df.where(F.col(name).isNotNull()).select(*order_by, name)
+    first = written.orderBy(*order_by).limit(1).select(fitting_layout(name)).first()
+    return (first and first[0]) or MIXED_LAYOUTS

@@ -1,0 +1,53 @@
+"""What a table holds: frequencies, missing values and cardinalities."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.names import as_column
+from parcelworks.operators.columns import null_nans
+
+
+def value_counts(df: DataFrame, name: str, *within: str, weight: str | None = None) -> DataFrame:
+    """Count each non-null value of a column, most frequent first, per group of ``within``."""
+    groups = df.where(F.col(name).isNotNull()).groupBy(*within, name)
+    counts = groups.agg(F.sum(weight or F.lit(1)).alias("row_count"))
+    return counts.orderBy(*within, F.desc("row_count"), name)
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """Count null and NaN in every column in one pass; complete columns get 0."""
+    counts = (F.count_if(as_column(name).isNull()).alias(name) for name in df.columns)
+    return null_nans(df).agg(*counts).unpivot([], None, "column_name", "null_count")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Describe every column exactly, in one pass over the table.
+
+    Gives ``row_count``, ``null_count``, ``distinct_count``, ``top_count`` (rows holding the most
+    frequent value, a measure of skew) and, for text, ``max_length``.
+    """
+
+    def as_text(name: str, kind: str) -> Column:
+        # Adding zero turns -0.0 into 0.0, which is the same value.
+        value = as_column(name) + 0.0 if kind in ("float", "double") else as_column(name)
+        return value.cast("string").alias(name)
+
+    cells = null_nans(df).select(*(as_text(name, kind) for name, kind in df.dtypes))
+    values = cells.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    # One weightless row per column, so that an empty table is described as well.
+    columns = df.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(df.columns)).alias("column_name"), F.lit(0).alias("count")
+    )
+    is_null = F.col("value").isNull()
+    is_text = F.col("column_name").isin([name for name, kind in df.dtypes if kind == "string"])
+    return (
+        values.unionByName(columns, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.when(is_null, 0).otherwise(F.col("count"))).alias("top_count"),
+            F.max(F.when(is_text, F.length("value"))).alias("max_length"),
+        )
+    )

@@ -1,0 +1,62 @@
+"""Exact quantiles for groups of any size.
+
+Spark's ``percentile`` and ``median`` hold a group's values in one task's memory. Here equal
+values are first counted together, the distinct ones are ranked slice by slice, and an ordinary
+aggregate picks those at the wanted ranks.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.names import ColumnOrName, as_column
+from parcelworks.operators.ordering import in_order
+from parcelworks.sources.workspace import materialize
+
+
+def _quantile(share: float) -> Column:
+    rank = share * (F.col("group_size") - 1)
+    lower = F.min(F.when(F.col("position") > F.floor(rank), F.col("_value")))
+    upper = F.min(F.when(F.col("position") > F.ceil(rank), F.col("_value")))
+    between = F.max(rank) % 1
+    return F.when(lower == upper, lower).otherwise(lower * (1 - between) + upper * between)
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    quantiles: Mapping[str, float],
+    *,
+    count_as: str | None = None,
+    sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Give one row per group with the named ``quantiles`` of its non-null values.
+
+    Quantile q lies at position q(n - 1) of the sorted values, interpolated linearly. The number
+    of values (``count_as``) and ``sums`` over the same rows come at no extra pass.
+    """
+    totals = {"_rows": F.lit(1), **(sums or {})}
+    valued = df.withColumn("_value", as_column(value)).where(F.col("_value").isNotNull())
+    counted = valued.groupBy(*keys, "_value").agg(
+        *(F.sum(amount).alias(name) for name, amount in totals.items())
+    )
+    ranked = in_order(materialize(counted), keys, ["_value"], weight="_rows")
+    result = ranked.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in totals),
+        *(_quantile(share).alias(name) for name, share in quantiles.items()),
+    )
+    return result.withColumnRenamed("_rows", count_as) if count_as else result.drop("_rows")
+
+
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    name: str,
+    *,
+    count_as: str | None = None,
+) -> DataFrame:
+    """Give each group's median; that of an even count is the mean of the middle two."""
+    return exact_quantiles(df, keys, value, {name: 0.5}, count_as=count_as)

@@ -1,0 +1,128 @@
+"""Each table-level cleaning step on its own, to see what it does to the raw tables of a folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelworks.currencies import AED_PEG, AED_PER_USD, SERIES_CURRENCIES
+from parcelworks.functions.dates import parse_date
+from parcelworks.fx.monthly import HISTORY_START, current_values
+from parcelworks.fx.queries import REPORT_DATE, load_observations
+from parcelworks.operators import columns, profile, rows
+from parcelworks.operators.ordering import number_rows
+from parcelworks.operators.series import align_series
+from parcelworks.rentals.cleaning import POSTING_COLUMNS, RentalRules
+from parcelworks.rentals.queries import load_listings
+from parcelworks.sales.cleaning import REQUIRED_COLUMNS, SalesRules
+from parcelworks.sales.queries import load_valuations
+
+
+def valuations_not_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations of anything but land; an unknown type stays."""
+    return load_valuations(spark, data_dir).where(SalesRules().keeps_type())
+
+
+def valuations_of_kept_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations whose raw subtype is exactly that of a home or an office."""
+    return load_valuations(spark, data_dir).where(SalesRules().keeps_subtype())
+
+
+def listings_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listings with rent and rent per square foot converted to USD."""
+    listings = columns.null_nans(load_listings(spark, data_dir))
+    return columns.convert_currency(listings, ["rent", "rent_per_sqft"], AED_PER_USD)
+
+
+def listings_from_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of any city that reach the rent floor, in USD."""
+    return listings_in_usd(spark, data_dir).where(RentalRules().reaches_floor())
+
+
+def listings_not_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left after deleting other cities' listings; an unknown city stays."""
+    return load_listings(spark, data_dir).where(RentalRules().keeps_city())
+
+
+def observations_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate observations from the start of the history to the month of the report."""
+    in_range = rows.through_month_of("obs_date", HISTORY_START, REPORT_DATE)
+    return load_observations(spark, data_dir).where(in_range)
+
+
+def valuations_with_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations with a date, a worth, a type and an area name."""
+    return load_valuations(spark, data_dir).dropna(subset=list(REQUIRED_COLUMNS))
+
+
+def listings_without_posting_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings without the columns in which repostings differ."""
+    return load_listings(spark, data_dir).drop(*POSTING_COLUMNS)
+
+
+def observations_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, series and value of every rate observation, in that column order."""
+    return load_observations(spark, data_dir).select("obs_date", "series_id", "value")
+
+
+def valuations_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations with the year of their ISO date as second column."""
+    dated = load_valuations(spark, data_dir).withColumn("year", F.year(parse_date("instance_date")))
+    return columns.move_column(dated, "year", 1)
+
+
+def series_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured series' current quotes over their whole history, one column per code."""
+    observations = load_observations(spark, data_dir)
+    codes = {code: code.lower() for code in SERIES_CURRENCIES}
+    return align_series(current_values(observations), "obs_date", "series_id", "value", codes)
+
+
+def series_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aligned quotes with each column named after its currency."""
+    names = {code: f"{currency.lower()}_quote" for code, currency in SERIES_CURRENCIES.items()}
+    return columns.rename_columns(series_side_by_side(spark, data_dir), names)
+
+
+def series_with_peg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aligned quotes with the dirham's fixed rate beside them."""
+    return series_by_currency(spark, data_dir).withColumn("aed_quote", F.lit(AED_PEG))
+
+
+def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw statuses of all valuations, most frequent first."""
+    return profile.value_counts(load_valuations(spark, data_dir), "row_status_code")
+
+
+def listing_per_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first listing at every distinct rent, with the number of listings at that rent."""
+    listings = columns.null_nans(load_listings(spark, data_dir))
+    return rows.first_per_key(listings, ["rent"], ["row_id"], count_as="count")
+
+
+def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first of each set of postings that are equal in every column but ``row_id``."""
+    return rows.drop_repeats(columns.null_nans(load_listings(spark, data_dir)), ["row_id"])
+
+
+def valuation_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the raw valuations."""
+    return profile.null_counts(load_valuations(spark, data_dir))
+
+
+def valuation_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of exported valuations."""
+    return load_valuations(spark, data_dir).agg(F.count("*").alias("row_count"))
+
+
+def numbered_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valuations, labelled from 1 in export order."""
+    return number_rows(load_valuations(spark, data_dir), ["row_id"])
+
+
+def listings_by_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listings in USD, those without a rent first and then the cheapest."""
+    return listings_in_usd(spark, data_dir).orderBy("rent", "row_id")
+
+
+def cheapest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 30 of ``listings_by_rent``, found without sorting the rest."""
+    return rows.bottom_k(listings_in_usd(spark, data_dir), ["rent", "row_id"], 30)

@@ -1,0 +1,71 @@
+"""Choosing rows: filters with a stated treatment of null, and one row out of several.
+
+Every choice among rows is an aggregate, so a key with very many rows is reduced inside each task
+before anything is shuffled.
+"""
+
+import datetime as dt
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.names import as_column, other_columns
+
+
+def differs_or_null(name: str, value: object) -> Column:
+    """Test for anything but ``value``; unlike ``!=``, a null passes."""
+    return ~F.col(name).eqNullSafe(value)
+
+
+def among_or_null(name: str, values: Sequence[object]) -> Column:
+    """Test for what ``DELETE ... WHERE name NOT IN (values)`` leaves: the values, and null."""
+    return F.col(name).isin(*values) | F.col(name).isNull()
+
+
+def through_month_of(name: str, start: dt.date, as_of: dt.date | None = None) -> Column:
+    """Test for dates from ``start`` to the first of the month of ``as_of`` (default: today)."""
+    return F.col(name).between(start, (as_of or dt.date.today()).replace(day=1))
+
+
+def _one_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+    count_as: str | None = None,
+) -> DataFrame:
+    rest = other_columns(df, keys)
+    groups = df.groupBy(*map(as_column, keys))
+    size = F.count("*").alias("_rows")
+    if len(order_by) == 1:
+        # Without structs, fixed-width columns stay in a hash aggregate and need no sort.
+        order = F.col(order_by[0])
+        chosen = groups.agg(size, *(pick(as_column(name), order).alias(name) for name in rest))
+    else:
+        row = pick(F.struct(*map(as_column, rest)), F.struct(*order_by))
+        chosen = groups.agg(size, row.alias("_row")).select("*", "_row.*")
+    counts = [F.col("_rows").alias(count_as)] if count_as else []
+    return chosen.select(*map(as_column, df.columns), *counts)
+
+
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], *, count_as: str | None = None
+) -> DataFrame:
+    """Keep each key's first whole row, optionally with the key's number of rows."""
+    return _one_per_key(df, keys, order_by, F.min_by, count_as)
+
+
+def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's last whole row, its nulls included."""
+    return _one_per_key(df, keys, order_by, F.max_by)
+
+
+def drop_repeats(df: DataFrame, order_by: Sequence[str], *, ignore: Sequence[str] = ()) -> DataFrame:
+    """Keep the first of rows that are equal apart from ``order_by`` and ``ignore``."""
+    return first_per_key(df, other_columns(df, [*order_by, *ignore]), order_by)
+
+
+def bottom_k(df: DataFrame, order_by: Sequence[str], k: int) -> DataFrame:
+    """Keep the ``k`` lowest rows in ascending order, nulls first."""
+    return df.orderBy(*(F.asc_nulls_first(name) for name in order_by)).limit(k)

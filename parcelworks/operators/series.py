@@ -1,0 +1,48 @@
+"""Dated series with one row per key and date, so that the calendar bounds every window."""
+
+from collections.abc import Mapping, Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def align_series(
+    df: DataFrame, date: str, series: str, value: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Put series side by side, one row per date that any of them has; gaps become null.
+
+    ``columns`` maps each series to its column name. This equals a chain of full outer joins on
+    the date, at the cost of one aggregate.
+    """
+    cells = (
+        F.max(F.when(F.col(series) == code, F.col(value))).alias(name)
+        for code, name in columns.items()
+    )
+    return df.where(F.col(series).isin(*columns)).groupBy(date).agg(*cells)
+
+
+def carry_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    name: str,
+    step: Literal["day", "month"],
+    *,
+    until: Column | None = None,
+) -> DataFrame:
+    """Repeat each row for every day or month, put in ``name``, until its series' next row.
+
+    The last row of a series stands alone, or is repeated through ``until``.
+    """
+    following = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
+    last = F.col(date) if until is None else F.greatest(date, until)
+    spans = df.withColumn("_through", F.coalesce(F.date_sub(following, 1), last))
+    periods = F.sequence(date, "_through", F.expr(f"INTERVAL 1 {step}"))
+    return spans.withColumn(name, F.explode(periods)).drop("_through")
+
+
+def earlier_value(value: str, keys: Sequence[str], period: Column, periods: int) -> Column:
+    """Look up a series' value exactly ``periods`` earlier; other rows never stand in."""
+    frame = Window.partitionBy(*keys).orderBy(period).rangeBetween(-periods, -periods)
+    return F.max(value).over(frame)

@@ -1,0 +1,48 @@
+"""The whole jobs, each run on the tables of a data folder with outputs in the shared folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelworks.fx.queries import REPORT_DATE, load_observations
+from parcelworks.plans import jobs
+from parcelworks.plans.refresh import SALES_OUTPUTS, MarketRefresh
+from parcelworks.sources.archive import restore_files
+from parcelworks.sources.tables import load_table
+from parcelworks.sources.workspace import new_folder
+
+
+def sales_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales job on the archived valuation files; both price reports in one table."""
+    deliveries = restore_files(load_table(spark, data_dir, "valuation_files"))
+    outputs = jobs.run_sales_job(spark, deliveries, new_folder(spark, "sales"))
+    by_subtype, by_area = (
+        outputs[f"avg_price_by_year_{report}"].select(F.lit(report), "*")
+        for report in ("subtype", "area")
+    )
+    return by_subtype.union(by_area).toDF("report", "year", "group_name", "average_sales_price")
+
+
+def rental_files_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental job on the archived listing files; the exported listings and their origin."""
+    deliveries = restore_files(load_table(spark, data_dir, "listing_files"))
+    outputs = jobs.run_rental_job(spark, deliveries, new_folder(spark, "rentals"))
+    return outputs["clean_rentals"].drop("file_path")
+
+
+def monthly_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange-rate job: one row per month with nine currencies per dollar, saved as CSV."""
+    observations = load_observations(spark, data_dir)
+    return jobs.run_fx_job(observations, new_folder(spark, "fx"), as_of=REPORT_DATE)
+
+
+def market_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh that stops after the sales outputs and is finished by a second run."""
+    output_dir = new_folder(spark, "market")
+
+    def start() -> MarketRefresh:
+        return MarketRefresh(spark, data_dir, output_dir, REPORT_DATE.isoformat(), REPORT_DATE)
+
+    start().run(only=SALES_OUTPUTS)
+    restarted = start()
+    restarted.run()
+    return restarted.report()

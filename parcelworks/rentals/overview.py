@@ -1,0 +1,80 @@
+"""A first look at the city's rents. Every function takes the rows of ``cleaning.city_rentals``.
+
+Repeats and zero rents are still among them: these reports are how the rent floor is chosen.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.numbers import is_finite, is_positive_finite
+from parcelworks.functions.text import tidy
+from parcelworks.operators.clipping import sigma_clip
+from parcelworks.operators.joins import join_null_safe
+from parcelworks.operators.rows import bottom_k, first_per_key
+
+LISTING_SEARCH = """
+    SELECT row_id, address, location, beds, rent
+    FROM rental_data
+    WHERE rent BETWEEN ? AND ? AND beds >= ? AND contains(location, ?)
+"""
+
+
+def rent_summary_by_city(rentals: DataFrame) -> DataFrame:
+    """Count each city's listings and give their average, lowest and highest rent."""
+    return rentals.groupBy("city").agg(
+        F.count("*").alias("num_listings"),
+        F.round(F.avg("rent"), 0).alias("avg_rent"),
+        F.round(F.avg("rent_per_sqft"), 2).alias("avg_rent_psf"),
+        F.min("rent").alias("min_rent"),
+        F.max("rent").alias("max_rent"),
+    )
+
+
+def average_rent(rentals: DataFrame) -> DataFrame:
+    """Give the overall average yearly rent as one row."""
+    return rentals.agg(F.avg("rent").alias("average_rent_per_year"))
+
+
+def lowest_rent_levels(
+    rentals: DataFrame, levels: int = 30, order_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """List the lowest distinct rents, null first, each with its first listing and a ``count``.
+
+    The levels are found from the rent column alone, so only their listings are ever grouped whole.
+    """
+    lowest = bottom_k(rentals.select("rent").distinct(), ["rent"], levels)
+    cheap = join_null_safe(rentals, F.broadcast(lowest), ["rent"], "left_semi")
+    return bottom_k(first_per_key(cheap, ["rent"], order_by, count_as="count"), ["rent"], levels)
+
+
+def rent_floor_bands(rentals: DataFrame, width: int = 5_000, top: int = 200_000) -> DataFrame:
+    """Count listings per rent band, with what a floor at the band's start would keep."""
+    rent = F.col("rent")
+    bands = (
+        rentals.where(is_finite(rent) & (rent >= 0))
+        .groupBy(F.least(rent - rent % width, F.lit(top)).cast("long").alias("band"))
+        .agg(F.count("*").alias("rows"), F.sum(rent).alias("rents"))
+    )
+    # Every band counts towards each floor up to its own; an empty top band brings in all floors.
+    empty_top = rentals.sparkSession.range(top, top + 1, numPartitions=1).select(
+        F.col("id").alias("band"), F.lit(0).alias("rows")
+    )
+    floors = bands.unionByName(empty_top, allowMissingColumns=True).withColumn(
+        "band_start", F.explode(F.sequence(F.lit(0), "band", F.lit(width)))
+    )
+    in_band = F.when(F.col("band") == F.col("band_start"), F.col("rows")).otherwise(0)
+    return floors.groupBy("band_start").agg(
+        F.sum(in_band).alias("listings"),
+        F.sum("rows").alias("listings_kept"),
+        F.try_divide(F.sum("rents"), F.sum("rows")).alias("avg_rent_kept"),
+    )
+
+
+def sigma_clipped_rents(rentals: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Average rents by location and bedrooms after discarding implausible ones until none is."""
+    priced = rentals.where(is_positive_finite("rent")).withColumn("location", tidy("location"))
+    return sigma_clip(priced, ["location", "beds"], "rent", "row_id", sigmas=sigmas).toDF(
+        "location", "beds", "kept", "discarded", "rounds", "avg_rent", "min_rent", "max_rent"
+    )

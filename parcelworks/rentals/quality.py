@@ -1,0 +1,58 @@
+"""What is wrong with the raw listings, and what cleaning does to them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.dates import parse_date
+from parcelworks.functions.geo import is_on_map
+from parcelworks.functions.names import as_column, other_columns
+from parcelworks.functions.numbers import if_positive_finite
+from parcelworks.operators.columns import null_nans
+from parcelworks.rentals.cleaning import DEFAULT_RULES, RentalRules, has_position, homes_in_usd
+
+
+def cleaning_funnel(listings: DataFrame, rules: RentalRules = DEFAULT_RULES) -> DataFrame:
+    """Count the rows that each cleaning step leaves and removes, in one pass."""
+    homes = homes_in_usd(listings, rules)
+    above_floor = rules.keeps_city() & rules.reaches_floor()
+    compared = F.struct(*map(as_column, other_columns(homes, rules.order_by)))
+    # Rows that leave before the comparison carry no columns, so they collapse before the shuffle.
+    groups = homes.groupBy(
+        rules.keeps_city().alias("in_city"),
+        F.when(above_floor, compared).alias("home"),
+        (above_floor & has_position()).alias("located"),
+    ).count()
+    rows = F.col("count")
+    stages = {
+        "raw": F.sum(rows),
+        "city": F.sum(F.when(F.col("in_city"), rows)),
+        "floor": F.sum(F.when(F.col("home").isNotNull(), rows)),
+        "distinct": F.count("home"),
+        "located": F.count_if("located"),
+    }
+    totals = groups.agg(F.array(*(F.coalesce(n, F.lit(0)) for n in stages.values())).alias("all"))
+    index, left = F.col("index"), F.col("rows_left")
+    return totals.select("all", F.posexplode("all").alias("index", "rows_left")).select(
+        (index + 1).alias("stage_no"),
+        F.get(F.lit(list(stages)), index).alias("stage"),
+        left,
+        (F.coalesce(F.get("all", index - 1), left) - left).alias("rows_removed"),
+    )
+
+
+def rule_violations(listings: DataFrame) -> DataFrame:
+    """Give one row for each listing and validation rule that it breaks."""
+    rent, size = F.col("rent"), F.col("area_in_sqft")
+    implied_rate = if_positive_finite(rent) / if_positive_finite(size)
+    rules = {
+        "no_rent": rent.isNull() | (rent <= 0),
+        "no_size": size.isNull() | (size <= 0),
+        "rate_mismatch": F.abs(F.col("rent_per_sqft") - implied_rate) > 0.01,
+        "no_position": ~has_position(),
+        "bad_position": has_position() & ~is_on_map(),
+        "bad_date": parse_date("posted_date").isNull(),
+        "negative_age": F.col("age_of_listing_in_days") < 0,
+    }
+    verdicts = F.array(*(F.when(broken, rule) for rule, broken in rules.items()))
+    checked = null_nans(listings).select("row_id", F.explode(verdicts).alias("rule"))
+    return checked.where(F.col("rule").isNotNull())

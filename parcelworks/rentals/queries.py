@@ -1,0 +1,146 @@
+"""The rental reports, each run on the ``rental_listings`` table of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelworks.operators.profile import null_counts
+from parcelworks.rentals import cleaning, maps, overview, quality, rents, supply
+from parcelworks.sources.catalog import replace_table, run_sql
+from parcelworks.sources.tables import load_table
+from parcelworks.sources.workspace import new_folder
+
+
+def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portal's raw export."""
+    return load_table(spark, data_dir, "rental_listings")
+
+
+def load_city_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of table ``rental_data``, without storing them."""
+    return cleaning.city_rentals(load_listings(spark, data_dir))
+
+
+def load_market_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean listings in the form that the analyses take."""
+    return cleaning.market_listings(load_listings(spark, data_dir))
+
+
+def city_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``rental_data``, replaced by the city's listings in USD."""
+    rentals = load_city_rentals(spark, data_dir)
+    return replace_table(rentals, cleaning.RENTALS_TABLE, new_folder(spark, "rentals"))
+
+
+def rent_summary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing count and average, lowest and highest rent per city of the staged rentals."""
+    return overview.rent_summary_by_city(load_city_rentals(spark, data_dir))
+
+
+def lowest_rent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 lowest distinct rents with a count and an example each, to spot placeholders."""
+    return overview.lowest_rent_levels(load_city_rentals(spark, data_dir))
+
+
+def rentals_above_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's mid-range and luxury listings, cheapest first."""
+    return cleaning.rentals_above_floor(load_city_rentals(spark, data_dir))
+
+
+def average_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's average yearly rent in USD, before the floor."""
+    return overview.average_rent(load_city_rentals(spark, data_dir))
+
+
+def rental_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column among the distinct listings above the floor."""
+    return null_counts(cleaning.distinct_rentals(load_city_rentals(spark, data_dir)).drop("row_id"))
+
+
+def clean_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct, located, tidied listings above the floor, numbered and sorted by rent."""
+    return cleaning.clean_rentals(load_city_rentals(spark, data_dir))
+
+
+def rental_sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's search of ``rental_data`` by rent range, bedrooms and part of the location."""
+    city_rentals(spark, data_dir)
+    return run_sql(spark, overview.LISTING_SEARCH, [20_000, 60_000, 2, "'s"])
+
+
+def rental_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings each cleaning step removes."""
+    return quality.cleaning_funnel(load_listings(spark, data_dir))
+
+
+def listing_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listings with no rent, an impossible position, a bad date or contradictory figures."""
+    return quality.rule_violations(load_listings(spark, data_dir))
+
+
+def rent_floor_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram of the city's rents, with what each possible floor would keep."""
+    return overview.rent_floor_bands(load_city_rentals(spark, data_dir))
+
+
+def sigma_clipped_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average rents by location and bedrooms, cleared of outliers instead of floored."""
+    return overview.sigma_clipped_rents(load_city_rentals(spark, data_dir))
+
+
+def rent_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical rent, and rent per square foot, bed and bath, by location, type and bedrooms."""
+    return rents.rent_benchmarks(load_market_listings(spark, data_dir))
+
+
+def rent_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each listing's rent stands in the market and among its local peers."""
+    return rents.rent_percentile_ranks(load_market_listings(spark, data_dir))
+
+
+def furnishing_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more furnished homes ask than like-for-like unfurnished ones, by location."""
+    return rents.furnishing_premium(load_market_listings(spark, data_dir))
+
+
+def dashboard_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable, weighted one-in-ten sample of clean listings that covers every location."""
+    return rents.stratified_sample(load_market_listings(spark, data_dir))
+
+
+def rent_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent heat-map cells at three zoom levels."""
+    return maps.rent_map_grid(load_market_listings(spark, data_dir))
+
+
+def rental_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous districts of dense supply, found from coordinates alone."""
+    return maps.hotspots(load_market_listings(spark, data_dir))
+
+
+def nearest_comparable_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's five nearest of the same type and bedroom count within two kilometres."""
+    return maps.nearest_comparables(load_market_listings(spark, data_dir))
+
+
+def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions for the listings that lack one, from others at their address or location."""
+    return maps.fill_missing_coordinates(load_listings(spark, data_dir))
+
+
+def relisting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True time on the market: a home's repeated postings merged into spells."""
+    return supply.relisting_spells(load_listings(spark, data_dir))
+
+
+def daily_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings online each day per city and type, with their average rent."""
+    return supply.daily_active_listings(load_listings(spark, data_dir))
+
+
+def same_unit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that advertise the same home under different spellings and map pins."""
+    return supply.same_unit_clusters(load_listings(spark, data_dir))
+
+
+def frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buildings that flood the portal, with estimated numbers of postings."""
+    return supply.frequent_addresses(load_listings(spark, data_dir))

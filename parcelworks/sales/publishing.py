@@ -1,0 +1,39 @@
+"""The clean-sales CSV, the analysis table made from it, and the two yearly price reports."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelworks.functions.dates import PADDED_DATE, parse_date
+from parcelworks.functions.text import missing_to_null
+from parcelworks.operators.columns import move_column
+from parcelworks.sources.csv_files import UNNAMED_LABEL_COLUMNS, read_csv, write_csv
+from parcelworks.sources.tables import VALUATION_RECORD
+
+SALES_TABLE = "sales_data"
+CLEAN_SALE_TYPES = f"{VALUATION_RECORD}, worth_per_sqft double"
+
+
+def save_clean_sales(sales: DataFrame, output_dir: str, origin: Sequence[str] = ("row_id",)) -> str:
+    """Replace ``<output_dir>/clean_sales_csv``, leaving out the ``origin`` columns; return it."""
+    path = f"{output_dir}/clean_sales_csv"
+    write_csv(sales.drop(*origin), path, label="row_label", mode="overwrite")
+    return path
+
+
+def load_clean_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved clean sales without their label, and add ``year`` as the second column."""
+    sales = read_csv(spark, path, CLEAN_SALE_TYPES).drop(*UNNAMED_LABEL_COLUMNS)
+    year = F.year(parse_date("instance_date", PADDED_DATE))
+    return move_column(sales.withColumn("year", year), "year", 1)
+
+
+def yearly_average_price(sales: DataFrame, by: str) -> DataFrame:
+    """Average the worth of all sales, whatever their status, per year and value of ``by``.
+
+    Names that are a missing-value token form one null group, as they do in the analysis table,
+    so the report is the same whether or not the sales went through the CSV file.
+    """
+    groups = sales.groupBy("year", missing_to_null(by).alias(by))
+    return groups.agg(F.avg("actual_worth").alias("average_sales_price"))

@@ -1,0 +1,147 @@
+"""The sales reports, each run on the ``valuations`` table of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelworks.operators.profile import column_profile
+from parcelworks.sales import cleaning, estimates, prices, publishing, quality, trends
+from parcelworks.sources.catalog import replace_table
+from parcelworks.sources.tables import load_table
+from parcelworks.sources.workspace import materialize, new_folder
+
+
+def load_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's raw export."""
+    return load_table(spark, data_dir, "valuations")
+
+
+def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales in the form that the analyses take."""
+    return cleaning.dated_sales(load_valuations(spark, data_dir))
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes and offices with one date layout, tidy names and USD prices; also saved as CSV."""
+    sales = materialize(cleaning.clean_sales(load_valuations(spark, data_dir)))
+    publishing.save_clean_sales(sales, new_folder(spark, "sales"))
+    return sales
+
+
+def sales_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types, subtypes and statuses before and after the subtype filter."""
+    return quality.category_counts(load_valuations(spark, data_dir))
+
+
+def incomplete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations of homes and offices that are still in progress."""
+    return cleaning.incomplete_sales(load_valuations(spark, data_dir))
+
+
+def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``sales_data``, published from the saved clean sales with their year."""
+    folder = new_folder(spark, "sales")
+    sales = cleaning.clean_sales(load_valuations(spark, data_dir))
+    reloaded = publishing.load_clean_sales(spark, publishing.save_clean_sales(sales, folder))
+    return replace_table(reloaded, publishing.SALES_TABLE, folder)
+
+
+def avg_price_by_year_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average sale price in USD by year and subtype."""
+    return publishing.yearly_average_price(load_sales(spark, data_dir), "property_sub_type_en")
+
+
+def avg_price_by_year_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average sale price in USD by year and area."""
+    return publishing.yearly_average_price(load_sales(spark, data_dir), "area_name_en")
+
+
+def mixed_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's date read in its own layout, flagged if day and month could be swapped."""
+    return quality.repair_dates(load_valuations(spark, data_dir))
+
+
+def sales_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valuations that cleaning discards and why, read back from their quarantine."""
+    stored = quality.quarantine_rejects(load_valuations(spark, data_dir), new_folder(spark, "sales"))
+    return stored.select("row_id", "procedure_number", "instance_date", "reason")
+
+
+def valuation_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, cardinality, skew and longest text of every raw column."""
+    return column_profile(load_valuations(spark, data_dir).drop("row_id"))
+
+
+def area_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw spellings that tidying merges into each area name."""
+    return quality.area_spellings(load_valuations(spark, data_dir))
+
+
+def repeated_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations exported more than once, as plain copies or as restatements."""
+    return quality.repeated_valuations(load_valuations(spark, data_dir))
+
+
+def incomplete_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's valuations are unfinished, and how many of those lack a worth."""
+    return quality.incomplete_share_by_year(load_valuations(spark, data_dir))
+
+
+def price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and prices by year, subtype and area, with all subtotals."""
+    return prices.price_cube(load_sales(spark, data_dir))
+
+
+def unit_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the price per square foot by year, area and subtype."""
+    return prices.unit_price_quartiles(load_sales(spark, data_dir))
+
+
+def top_sales_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most valuable sales of every area and year."""
+    return prices.top_sales(load_sales(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales priced far from their peers, such as slipped digits or square metres."""
+    return prices.price_outliers(load_sales(spark, data_dir))
+
+
+def sale_vs_recent_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale against those of its area and subtype in the 180 days before."""
+    return prices.against_recent_comparables(load_sales(spark, data_dir))
+
+
+def area_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year change of each area's average price, with its rank in that year."""
+    return trends.area_price_growth(load_sales(spark, data_dir))
+
+
+def rolling_area_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's trailing twelve-month price per square foot, for every month."""
+    return trends.rolling_area_price(load_sales(spark, data_dir))
+
+
+def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding period and gain between successive valuations of a property."""
+    return trends.repeat_sale_pairs(load_sales(spark, data_dir))
+
+
+def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarterly price index that holds the mix of areas and subtypes constant."""
+    return trends.mix_adjusted_index(load_sales(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched price percentiles by year and subtype, and by subtype over all years."""
+    return estimates.approx_price_quantiles(load_sales(spark, data_dir))
+
+
+def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct properties valued by area and year, with totals merged from stored sketches."""
+    path = new_folder(spark, "property-sketches")
+    estimates.property_sketches(load_sales(spark, data_dir)).write.parquet(path)
+    return estimates.distinct_property_totals(spark.read.parquet(path))
+
+
+def median_price_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly median prices per square foot by subtype, with 95% resampling intervals."""
+    return estimates.median_price_bootstrap(load_sales(spark, data_dir))

@@ -1,0 +1,34 @@
+"""Spark sessions for the command line and for tests; the library itself takes any session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on the master that ``spark-submit`` or the Spark defaults name."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    app_name: str, cores: int, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a single-machine session whose shuffles and file listings match its core count."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(app_name, {**local, **(settings or {})})

@@ -1,0 +1,29 @@
+"""Named tables, and analysts' SQL over them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table, and any temporary view hiding it, out of the catalog if it is there."""
+    spark.catalog.dropTempView(name)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", args=[name])
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point ``name`` at the Parquet files in ``path``, whatever it stood for before."""
+    drop_table(spark, name)
+    return spark.catalog.createTable(name, path=path, source="parquet")
+
+
+def replace_table(df: DataFrame, name: str, output_dir: str) -> DataFrame:
+    """Store ``df`` as table ``name``, with its files in ``<output_dir>/<name>``, and return it."""
+    path = f"{output_dir}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return register_table(df.sparkSession, name, path)
+
+
+def run_sql(spark: SparkSession, statement: str, values: Sequence[object] = ()) -> DataFrame:
+    """Run a statement with ``values`` bound to its ``?`` markers; they are never read as SQL."""
+    return spark.sql(statement, args=list(values))

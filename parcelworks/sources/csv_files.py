@@ -1,0 +1,56 @@
+"""CSV exports: one file, or a folder of parts that share a header."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType, NumericType, StructType
+
+from parcelworks.functions.names import as_column, other_columns
+from parcelworks.functions.numbers import parse_number
+from parcelworks.functions.text import missing_to_null
+
+# What Spark and pandas call a first column whose header is empty.
+UNNAMED_LABEL_COLUMNS = ("_c0", "Unnamed: 0")
+
+# Standard CSV: doubled quotes instead of backslashes, and padding left alone.
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def typed_field(text: Column, data_type: DataType) -> Column:
+    """Convert a CSV field to its declared type; what cannot be read becomes null."""
+    if isinstance(data_type, NumericType):
+        return parse_number(text, data_type)
+    return text.try_cast(data_type)
+
+
+def read_csv(
+    spark: SparkSession, path: str, types: str | None = None, *, multiline: bool = True
+) -> DataFrame:
+    """Read a headed export, with missing-value tokens as nulls.
+
+    ``types`` is a DDL list matched to the header by name, ignoring case and order. Columns it
+    does not name stay text. Pass ``multiline=False`` if no field holds a line break: Spark can
+    then split one large file among tasks.
+    """
+    fields = StructType.fromDDL(types) if types else []
+    declared = {field.name.lower(): field.dataType for field in fields}
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
+
+    def convert(name: str) -> Column:
+        text = missing_to_null(name)
+        return typed_field(text, declared[name.lower()]) if name.lower() in declared else text
+
+    return raw.select(*(convert(name).alias(name) for name in raw.columns))
+
+
+def write_csv(
+    df: DataFrame, path: str, *, label: str | None = None, mode: str = "errorifexists"
+) -> None:
+    """Write a folder of headed CSV parts; the ``label`` column goes first, without a name."""
+    if label is not None:
+        df = df.select(as_column(label).alias(""), *map(as_column, other_columns(df, [label])))
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

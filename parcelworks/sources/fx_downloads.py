@@ -1,0 +1,65 @@
+"""Downloaded exchange-rate series: two-column CSV files in one ``series_id=<code>`` folder each.
+
+A download may have failed and left nothing or an error page, or have been cut off mid-line.
+"""
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from parcelworks.functions.dates import parse_date
+from parcelworks.functions.numbers import is_finite, parse_number
+from parcelworks.operators.rows import through_month_of
+from parcelworks.sources import filesystem
+from parcelworks.sources.deliveries import folder_value, read_files
+
+# Each file names its value column after its series, so the columns are declared by position.
+DOWNLOAD_LINE = "obs_date string, value string"
+
+
+def read_downloads(spark: SparkSession, folder: str, series: Sequence[str]) -> DataFrame:
+    """Read one row per downloaded file of ``series``; other series' folders are never listed."""
+    folders = (f"{folder}/series_id={code}" for code in series)
+    files = read_files(spark, *(path for path in folders if filesystem.exists(spark, path)))
+    return files.select(folder_value("series_id").alias("series_id"), "*")
+
+
+def _is_usable() -> Column:
+    value_header = F.regexp_extract("content", r"\A[^,\n]*+,([^,\n]*?)(?:\r?\n|\z)", 1)
+    return value_header == F.col("series_id")
+
+
+def unusable_downloads(files: DataFrame) -> DataFrame:
+    """List the files that do not begin with the header of their series, with the ``reason``."""
+    reason = F.when(F.col("content").rlike(r"\S"), "wrong_header").otherwise("empty")
+    return files.where(~_is_usable()).withColumn("reason", reason).drop("content")
+
+
+def downloaded_rates(files: DataFrame, start: dt.date, as_of: dt.date | None = None) -> DataFrame:
+    """Read the usable files' dated lines in the range; an unpublished value is null."""
+    origin = ["series_id", "file_id", "file_path"]
+    lines = files.where(_is_usable()).select(
+        *origin, F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line")
+    )
+    has_two_fields = F.col("line").rlike(r"\A[^,]*+,[^,]*+\z")
+    fields = F.from_csv("line", F.lit(DOWNLOAD_LINE), {"quote": ""})
+    value = parse_number("value", DoubleType())
+    return (
+        lines.where((F.col("line_no") > 0) & has_two_fields)
+        .select(*origin, "line_no", F.inline(F.array(fields)))
+        .withColumns({"obs_date": parse_date("obs_date"), "value": F.when(is_finite(value), value)})
+        .where(through_month_of("obs_date", start, as_of))
+    )
+
+
+def with_availability(rates: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Mark the rates ``ok`` and add an ``unavailable`` row for each series without any."""
+    asked = rates.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(series))).alias("series_id"), F.lit("unavailable").alias("status")
+    )
+    absent = asked.join(rates.select("series_id").distinct(), "series_id", "left_anti")
+    found = rates.select("series_id", F.lit("ok").alias("status"), "file_id", "obs_date", "value")
+    return found.unionByName(absent, allowMissingColumns=True)

@@ -1,0 +1,33 @@
+"""A stored table that mirrors a streaming aggregate."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from parcelworks.sources.batch_tables import KeyedTable
+
+
+class AggregateTable:
+    """Takes only the groups that each batch changed, and keeps the newest row of each."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, *, key: Sequence[str]):
+        self._table = KeyedTable(
+            spark, path, f"{schema}, batch_id bigint", key=key, version=["batch_id"]
+        )
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        if self._table.has(batch_id):
+            # A repeated batch must still be computed, or Spark would not save its state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def follow(self, aggregate: DataFrame) -> DataStreamWriter:
+        """Make the writer that keeps the table current."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def read(self) -> DataFrame:
+        """Read every group's latest figures."""
+        return self._table.read().drop("batch_id")

@@ -1,0 +1,32 @@
+"""Rate downloads as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from parcelworks.operators.columns import null_nans
+from parcelworks.sources.batch_tables import KeyedTable
+from parcelworks.sources.tables import SCHEMAS
+from parcelworks.streaming.job import StreamJob
+
+
+class CurrentRates(StreamJob):
+    """Keeps the newest download of every series and date, whatever order downloads come in."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._rates = KeyedTable(
+            spark,
+            f"{folder}/rates",
+            SCHEMAS["fx_observations"],
+            key=["series_id", "obs_date"],
+            version=["fetched_at"],
+        )
+
+    def _merge(self, downloads: DataFrame, batch_id: int) -> None:
+        self._rates.upsert(batch_id, downloads)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return null_nans(stream).writeStream.foreachBatch(self._merge)
+
+    def read(self) -> DataFrame:
+        return self._rates.read()

@@ -1,0 +1,68 @@
+"""The streaming jobs, each fed a table of a data folder in batches, with a restart after each."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelworks.operators.batches import split_into_batches
+from parcelworks.sales.prices import price_benchmarks
+from parcelworks.sales.queries import load_sales
+from parcelworks.sources.archive import restore_files
+from parcelworks.sources.tables import SCHEMAS, load_table
+from parcelworks.sources.workspace import materialize, new_folder
+from parcelworks.streaming.fx import CurrentRates
+from parcelworks.streaming.job import StreamJob, stream_files
+from parcelworks.streaming.registry import CompletionTimes, DailyStatusCounts
+from parcelworks.streaming.rentals import DistinctListings
+from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFileIntake
+
+REPLAY_BATCHES = 3
+
+
+def _replay(job: StreamJob, data_dir: str, table: str, arrival: str) -> DataFrame:
+    return job.replay(load_table(job.spark, data_dir, table), SCHEMAS[table], arrival, REPLAY_BATCHES)
+
+
+def stream_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales appended from valuation files as they arrive, each file name once."""
+    job = ValuationFileIntake(spark, new_folder(spark, "file-intake"))
+    archive = load_table(spark, data_dir, "valuation_files")
+    for arrived in split_into_batches(archive, "file_id", REPLAY_BATCHES):
+        inbox = restore_files(arrived, ["file_id", "file_name"], f"{job.folder}/inbox")
+        job.catch_up(stream_files(spark, inbox))
+    return job.read()
+
+
+def stream_avg_price_by_year_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average sale price by year and area, kept live as valuations come in."""
+    job = LiveAreaPrices(spark, new_folder(spark, "area-prices"))
+    return _replay(job, data_dir, "valuations", "row_id")
+
+
+def stream_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mid-range or luxury listing of the city, passed on once however often it is posted."""
+    job = DistinctListings(spark, new_folder(spark, "distinct-listings"))
+    return _replay(job, data_dir, "rental_listings", "row_id")
+
+
+def stream_fx_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current exchange rates, with revisions replacing older values as they come in."""
+    job = CurrentRates(spark, new_folder(spark, "current-rates"))
+    return _replay(job, data_dir, "fx_observations", "fetched_at")
+
+
+def stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry changes per day and status by event time, despite late and repeated deliveries."""
+    job = DailyStatusCounts(spark, new_folder(spark, "status-counts"))
+    return _replay(job, data_dir, "valuation_changes", "change_id")
+
+
+def stream_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from entry to completion of each valuation; null if not done within 30 days."""
+    job = CompletionTimes(spark, new_folder(spark, "completion-times"))
+    return _replay(job, data_dir, "valuation_changes", "change_id")
+
+
+def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each incoming valuation priced over 30% from the export's benchmark."""
+    benchmarks = materialize(price_benchmarks(load_sales(spark, data_dir)))
+    job = PriceAlerts(spark, new_folder(spark, "price-alerts"), benchmarks)
+    return _replay(job, data_dir, "valuation_changes", "change_id")

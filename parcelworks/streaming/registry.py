@@ -1,0 +1,100 @@
+"""Live views of the registry's activity, from a stream of its changes."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from parcelworks.changes.feed import change_status, is_valid_change
+from parcelworks.currencies import AED_PER_USD
+from parcelworks.functions.numbers import if_positive_finite
+from parcelworks.sources.batch_tables import BatchLog, KeyedTable
+from parcelworks.streaming.aggregates import AggregateTable
+from parcelworks.streaming.job import StreamJob
+
+
+class DailyStatusCounts(StreamJob):
+    """Counts each change once, on the day that it happened, with the USD worth involved."""
+
+    def __init__(self, spark: SparkSession, folder: str, aed_per_usd: float = AED_PER_USD):
+        super().__init__(spark, folder)
+        self._aed_per_usd = aed_per_usd
+        self._counts = AggregateTable(
+            spark,
+            f"{folder}/daily_counts",
+            "change_date date, status string, changes bigint, total_worth double",
+            key=["change_date", "status"],
+        )
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        changes = stream.where(is_valid_change()).select(
+            "change_id",
+            F.col("changed_at").cast("date").alias("change_date"),
+            change_status().alias("status"),
+            (if_positive_finite("actual_worth") / self._aed_per_usd).alias("worth"),
+        )
+        groups = changes.dropDuplicates(["change_id"]).groupBy("change_date", "status")
+        return self._counts.follow(
+            groups.agg(F.count("*").alias("changes"), F.sum("worth").alias("total_worth"))
+        )
+
+    def read(self) -> DataFrame:
+        return self._counts.read()
+
+
+def completion_times(milestones: DataFrame, limit_days: int) -> DataFrame:
+    """Pair each procedure's first entry with its first completion within the limit after it."""
+    at, status = F.col("changed_at"), F.col("status")
+    entries = milestones.where(status == "ENTERED").groupBy("procedure_number")
+    entered_at = F.col("entered_at")
+    in_time = at.between(entered_at, entered_at + F.make_dt_interval(F.lit(limit_days)))
+    return (
+        entries.agg(F.min(at).alias("entered_at"))
+        .join(milestones, "procedure_number")
+        .groupBy("procedure_number", "entered_at")
+        .agg(F.min(F.when((status == "COMPLETED") & in_time, at)).alias("completed_at"))
+        .withColumn("seconds_taken", (F.col("completed_at") - entered_at).cast("long"))
+    )
+
+
+class CompletionTimes(StreamJob):
+    """Tracks how long each valuation takes from entry to completion, if within ``limit_days``.
+
+    A late entry can make any earlier completion the one that counts. So all entries and
+    completions are kept in a table, not in one state value per procedure that could grow without
+    bound, and each batch works out anew just the procedures that it names.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, limit_days: int = 30):
+        super().__init__(spark, folder)
+        self._limit_days = limit_days
+        self._milestones = BatchLog(
+            spark,
+            f"{folder}/milestones",
+            "procedure_number bigint, status string, changed_at timestamp_ntz",
+        )
+        self._times = KeyedTable(
+            spark,
+            f"{folder}/completion_times",
+            "procedure_number bigint, entered_at timestamp_ntz, completed_at timestamp_ntz, "
+            "seconds_taken bigint, batch_id bigint",
+            key=["procedure_number"],
+            version=["batch_id"],
+        )
+
+    def _update(self, arrived: DataFrame, batch_id: int) -> None:
+        self._milestones.append(batch_id, arrived.distinct())
+        named = self._milestones.read([batch_id]).select("procedure_number").distinct()
+        milestones = self._milestones.read().join(named, "procedure_number", "left_semi")
+        times = completion_times(milestones, self._limit_days)
+        self._times.upsert(batch_id, times.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        milestones = (
+            stream.where(is_valid_change())
+            .select("procedure_number", change_status().alias("status"), "changed_at")
+            .where(F.col("status").isin("ENTERED", "COMPLETED"))
+        )
+        return milestones.writeStream.foreachBatch(self._update)
+
+    def read(self) -> DataFrame:
+        return self._times.read().drop("batch_id")

@@ -1,0 +1,27 @@
+"""Postings as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from parcelworks.operators.columns import map_columns
+from parcelworks.rentals.cleaning import DEFAULT_RULES, RentalRules, city_rentals
+from parcelworks.streaming.job import StreamJob
+
+
+class DistinctListings(StreamJob):
+    """Appends each of the city's listings above the floor when it is first seen, in USD."""
+
+    def __init__(self, spark: SparkSession, folder: str, rules: RentalRules = DEFAULT_RULES):
+        super().__init__(spark, folder)
+        self._rules = rules
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        rules = self._rules
+        homes = city_rentals(stream, rules).where(rules.reaches_floor()).drop(*rules.order_by)
+        # Streaming state compares bytes; adding zero turns -0.0 into the 0.0 that it equals.
+        doubles = [name for name, kind in homes.dtypes if kind == "double"]
+        first_seen = map_columns(homes, doubles, lambda value: value + 0.0).dropDuplicates()
+        return first_seen.writeStream.format("parquet").option("path", f"{self.folder}/listings")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/listings")
