@@ -1,0 +1,115 @@
+"""The column steps restated in DuckDB SQL, and the snippets that all such statements share."""
+
+_TOKENS = (
+    "'', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'None', 'NaN', "
+    "'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"
+)
+LAYOUTS = {
+    "yyyy-MM-dd": (r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    "yyyy-MM-dd HH:mm:ss": (r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S"),
+    "M/d/yyyy": (r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
+    "d/M/yyyy": (r"\d\d?/\d\d?/\d{4}", "%d/%m/%Y"),
+    "M-d-yyyy": (r"\d\d?-\d\d?-\d{4}", "%m-%d-%Y"),
+    "d-M-yyyy": (r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y"),
+}
+SERIES = "('EXUSEU', 'EXUSUK', 'EXJPUS', 'EXCAUS', 'EXSZUS', 'EXUSAL', 'EXINUS', 'EXCHUS')"
+
+
+def strip(text: str) -> str:
+    """Text without outer white space."""
+    space = r"[\t-\r\x1c-\x1f\x85\pZ]"
+    return f"regexp_replace({text}, '^{space}+|{space}+$', '', 'g')"
+
+
+def title(text: str) -> str:
+    """Text with each run of cased letters capitalised."""
+    runs = rf"regexp_extract_all({text}, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+')"
+    return f"array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], '')"
+
+
+def tidy(text: str) -> str:
+    """Stripped, title-cased text."""
+    return title(strip(text))
+
+
+def present(text: str) -> str:
+    """Text, or null for a missing-value token."""
+    return f"CASE WHEN {text} NOT IN ({_TOKENS}) THEN {text} END"
+
+
+def number(value: str) -> str:
+    """A double, or null for NaN."""
+    return f"nullif({value}, 'NaN'::DOUBLE)"
+
+
+def usd(amount: str) -> str:
+    """An AED amount in dollars."""
+    return f"{number(amount)} / 3.67::DOUBLE"
+
+
+def positive(value: str) -> str:
+    """The test for a positive, finite number."""
+    return f"({value} > 0 AND isfinite({value}))"
+
+
+def date(text: str, layout: str = "yyyy-MM-dd") -> str:
+    """The date that the whole text spells in a layout, or null."""
+    shape, pattern = LAYOUTS[layout]
+    parsed = f"try_strptime({text}, '{pattern}')::DATE"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed} END"
+
+
+def layout_of(text: str) -> str:
+    """The name of the first layout that fits."""
+    fits = (f"WHEN {date(text, layout)} IS NOT NULL THEN '{layout}'" for layout in LAYOUTS)
+    return f"CASE {' '.join(fits)} END"
+
+
+def with_parsed_date(rows: str) -> str:
+    """The rows with ``instance_date`` read as ``parsed_date`` in the layout of the first one."""
+    first = f"FROM ({rows}) WHERE instance_date IS NOT NULL ORDER BY row_id LIMIT 1"
+    readings = (
+        f"CASE WHEN coalesce(layout = '{layout}', true) THEN {date('instance_date', layout)} END"
+        for layout in LAYOUTS
+    )
+    return f"""
+        SELECT * EXCLUDE (layout), coalesce({", ".join(readings)}) AS parsed_date
+        FROM (SELECT *, (SELECT {layout_of("instance_date")} FROM ({first})) AS layout FROM ({rows}))
+    """
+
+
+STATUSES_AS_TEXT = """
+SELECT row_id, row_status_code, coalesce(row_status_code, 'nan') AS status_text FROM valuations
+"""
+STRIPPED_AREA_NAMES = f"""
+SELECT row_id, area_name_en, {strip("area_name_en")} AS stripped FROM valuations
+"""
+TITLE_CASED_ADDRESSES = f"SELECT row_id, address, {title('address')} AS titled FROM rental_listings"
+VALUATION_DATES = with_parsed_date("SELECT row_id, instance_date FROM valuations")
+PADDED_VALUATION_DATES = f"""
+SELECT *, strftime(parsed_date, '%m/%d/%Y') AS padded FROM ({VALUATION_DATES})
+"""
+VALUATION_YEARS = f"SELECT *, year(parsed_date)::INT AS year FROM ({VALUATION_DATES})"
+SHORT_OBSERVATION_DATES = """
+SELECT series_id, obs_date, strftime(obs_date, '%-m/%-d/%y') AS short FROM fx_observations
+"""
+OBSERVATION_MONTHS = "SELECT series_id, obs_date, monthname(obs_date) AS month FROM fx_observations"
+WORTH_PER_AREA = f"""
+SELECT row_id, actual_worth, actual_area, {number("actual_worth / actual_area")} AS worth_per_sqft
+FROM valuations
+"""
+BEDROOMS_COUNTED = "SELECT row_id, beds, if(beds = 0, 1, beds) AS beds_counted FROM rental_listings"
+RENT_PER_ROOM = f"""
+SELECT row_id, rent,
+    rent / if(beds = 0, 1, beds) AS rent_per_bed, rent / if(baths = 0, 1, baths) AS rent_per_bath
+FROM (SELECT * REPLACE ({number("rent")} AS rent) FROM rental_listings)
+"""
+QUOTES_PER_DOLLAR = f"""
+SELECT series_id, obs_date,
+    if(series_id IN ('EXUSEU', 'EXUSUK', 'EXUSAL'), 1 / quote, quote) AS value, fetched_at, quote
+FROM (SELECT *, {number("value")} AS quote FROM fx_observations WHERE series_id IN {SERIES})
+"""
+WHOLE_RATES = f"""
+SELECT *, round(rent_per_sqft) AS rounded
+FROM (SELECT row_id, {number("rent_per_sqft")} AS rent_per_sqft FROM rental_listings)
+"""

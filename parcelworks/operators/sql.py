@@ -1,0 +1,81 @@
+"""The table steps restated in DuckDB SQL."""
+
+from parcelworks.functions.sql import SERIES, date, number
+
+LISTINGS = f"""
+SELECT * REPLACE (
+    {number("rent")} AS rent, {number("rent_per_sqft")} AS rent_per_sqft,
+    {number("area_in_sqft")} AS area_in_sqft,
+    {number("latitude")} AS latitude, {number("longitude")} AS longitude)
+FROM rental_listings
+"""
+VALUATIONS = f"""
+SELECT * REPLACE ({number("actual_worth")} AS actual_worth, {number("actual_area")} AS actual_area)
+FROM valuations
+"""
+NOT_LAND = "property_type_en IS DISTINCT FROM 'Land'"
+KEPT_SUBTYPE = (
+    "property_sub_type_en IN "
+    "('Flat', 'Office', 'Villa', 'Hotel Apartment', 'Hotel Rooms', 'Buildings')"
+)
+
+
+def null_counts(rows: str) -> str:
+    """The number of nulls in each column of the rows."""
+    return f"""
+        UNPIVOT (SELECT count(*) - count(COLUMNS('.*')) AS '\\0' FROM ({rows}))
+        ON COLUMNS(*) INTO NAME column_name VALUE null_count
+    """
+
+
+VALUATIONS_NOT_LAND = f"SELECT * FROM valuations WHERE {NOT_LAND}"
+VALUATIONS_OF_KEPT_SUBTYPES = f"SELECT * FROM valuations WHERE {KEPT_SUBTYPE}"
+LISTINGS_IN_USD = f"""
+SELECT * REPLACE (rent / 3.67::DOUBLE AS rent, rent_per_sqft / 3.67::DOUBLE AS rent_per_sqft)
+FROM ({LISTINGS})
+"""
+LISTINGS_FROM_FLOOR = f"SELECT * FROM ({LISTINGS_IN_USD}) WHERE rent >= 25000"
+LISTINGS_NOT_ELSEWHERE = "SELECT * FROM rental_listings WHERE city = 'Dubai' OR city IS NULL"
+OBSERVATIONS_IN_RANGE = """
+SELECT * FROM fx_observations WHERE obs_date BETWEEN DATE '2010-01-01' AND DATE '2025-05-01'
+"""
+VALUATIONS_WITH_REQUIRED_VALUES = """
+SELECT * FROM valuations
+WHERE instance_date IS NOT NULL AND NOT isnan(actual_worth)
+    AND property_type_en IS NOT NULL AND area_name_en IS NOT NULL
+"""
+LISTINGS_WITHOUT_POSTING_COLUMNS = """
+SELECT * EXCLUDE (posted_date, age_of_listing_in_days) FROM rental_listings
+"""
+OBSERVATIONS_BY_DATE = "SELECT obs_date, series_id, value FROM fx_observations"
+VALUATIONS_WITH_YEAR = f"""
+SELECT row_id, year({date("instance_date")})::INT AS year, * EXCLUDE (row_id) FROM valuations
+"""
+CURRENT_QUOTES = f"""
+SELECT series_id, obs_date, {number("value")} AS value, fetched_at FROM fx_observations
+QUALIFY row_number() OVER (PARTITION BY series_id, obs_date ORDER BY fetched_at DESC) = 1
+"""
+SERIES_SIDE_BY_SIDE = f"""
+PIVOT (SELECT lower(series_id) AS code, * FROM ({CURRENT_QUOTES}) WHERE series_id IN {SERIES})
+ON code IN {SERIES.lower()} USING max(value) GROUP BY obs_date
+"""
+SERIES_BY_CURRENCY = f"""
+SELECT obs_date, exuseu AS eur_quote, exusuk AS gbp_quote, exjpus AS jpy_quote, excaus AS cad_quote,
+    exszus AS chf_quote, exusal AS aud_quote, exinus AS inr_quote, exchus AS cny_quote
+FROM ({SERIES_SIDE_BY_SIDE})
+"""
+SERIES_WITH_PEG = f"SELECT *, 3.673::DOUBLE AS aed_quote FROM ({SERIES_BY_CURRENCY})"
+STATUS_COUNTS = """
+SELECT row_status_code, count(*) AS row_count FROM valuations
+WHERE row_status_code IS NOT NULL GROUP BY ALL
+"""
+LISTING_PER_RENT = f"""
+SELECT *, count(*) OVER (PARTITION BY rent) AS count FROM ({LISTINGS})
+QUALIFY row_id = min(row_id) OVER (PARTITION BY rent)
+"""
+DISTINCT_POSTINGS = f"SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM ({LISTINGS}) GROUP BY ALL"
+VALUATION_NULL_COUNTS = null_counts(VALUATIONS)
+VALUATION_COUNT = "SELECT count(*) AS row_count FROM valuations"
+NUMBERED_VALUATIONS = "SELECT row_number() OVER (ORDER BY row_id) AS row_label, * FROM valuations"
+LISTINGS_BY_RENT = f"SELECT * FROM ({LISTINGS_IN_USD}) ORDER BY rent NULLS FIRST, row_id"
+CHEAPEST_LISTINGS = f"{LISTINGS_BY_RENT} LIMIT 30"

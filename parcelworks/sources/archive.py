@@ -32,15 +32,8 @@ def restore_files(
 
 
 def restore_lines(lines: DataFrame) -> str:
-    """Write rows back as one headed CSV file per ``file_name``, in ``row_id`` order."""
+    """Write rows back as one headed CSV file per ``file_name``, in a new folder that is returned."""
     target = new_folder(lines.sparkSession, "restored")
-    (
-        lines.withColumn("file_name", F.url_encode("file_name"))
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "row_id")
-        .drop("row_id")
-        .write.partitionBy("file_name")
-        .options(**WRITE_OPTIONS)
-        .csv(target)
-    )
+    by_file = lines.withColumn("file_name", F.url_encode("file_name")).repartition("file_name")
+    by_file.write.partitionBy("file_name").options(**WRITE_OPTIONS).csv(target)
     return target

@@ -1,5 +1,7 @@
 """The monthly rent index: one CSV file per market segment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from parcelworks.sources.tables import RENT_INDEX_RECORD
 from parcelworks.sources.workspace import materialize
 
 
-def check_index_lines(lines: DataFrame, order_by: str = "row_id") -> tuple[DataFrame, DataFrame]:
+def check_index_lines(
+    lines: DataFrame, order_by: Sequence[str] = ("row_id",)
+) -> tuple[DataFrame, DataFrame]:
     """Turn index lines into one row per segment and month; also return the rejected lines.
 
     The segment is ``file_name`` without ``.csv``. The month comes from ``date``, but its two-digit
@@ -25,12 +29,12 @@ def check_index_lines(lines: DataFrame, order_by: str = "row_id") -> tuple[DataF
         month_start.alias("month_start"),
         F.col("average_monthly_rent_aed").alias("monthly_rent_aed"),
         F.col("average_annual_rent_aed").alias("annual_rent_aed"),
-        order_by,
+        *order_by,
     )
     agrees = F.try_multiply("monthly_rent_aed", F.lit(12)) == F.col("annual_rent_aed")
     index = (
-        last_per_key(dated, ["segment", "month_start"], [order_by])
-        .drop(order_by)
+        last_per_key(dated, ["segment", "month_start"], order_by)
+        .drop(*order_by)
         .withColumn("consistent", F.coalesce(agrees, F.lit(False)))
     )
     reason = F.when(year.isNull(), "bad_year").otherwise("bad_date")
@@ -38,10 +42,14 @@ def check_index_lines(lines: DataFrame, order_by: str = "row_id") -> tuple[DataF
 
 
 def read_rent_index(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Load a folder of index files; return the checked series and the rejected lines."""
+    """Load a folder of index files; return the checked series and the rejected lines.
+
+    Lines count in the order of their ``row_id`` column if they have one, else as they stand.
+    """
     files = read_files(spark, folder).select(delivery_name().alias("file_name"), "content")
-    lines = materialize(parse_deliveries(files, RENT_INDEX_RECORD))
+    lines = materialize(parse_deliveries(files, f"row_id bigint, {RENT_INDEX_RECORD}"))
     is_malformed = F.col("malformed_record").isNotNull()
-    index, rejected = check_index_lines(lines.where(~is_malformed), "record_no")
+    order = ["row_id", "file_name", "record_no"]
+    index, rejected = check_index_lines(lines.where(~is_malformed), order)
     malformed = lines.where(is_malformed).withColumn("reason", F.lit("too_many_fields"))
     return index, rejected.unionByName(malformed)
