@@ -5,7 +5,7 @@ leave noise in place of the others. So each worth is booked as a decimal number
 power of a billion, its ``unit``, and withdrawing it cancels exactly.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.changes.register import EXPORT_BATCH, ValuationRegister
@@ -31,7 +31,7 @@ class PriceSummary:
         self._rules = rules
         self._versions = BatchLog(spark, f"{folder}/price_summary", _TOTALS)
 
-    def _bookings(self, valuations: DataFrame, sign: int) -> DataFrame:
+    def _bookings(self, valuations: DataFrame, sign: Column) -> DataFrame:
         worth = F.col("actual_worth")
         power = F.greatest(F.floor(F.log10(F.abs(worth)) / 9), F.lit(-34))
         unit = F.when(is_finite(worth), F.pow(1e9, power)).otherwise(worth)
@@ -39,7 +39,7 @@ class PriceSummary:
         return dated_sales(valuations, self._rules).select(
             *PEER_GROUP,
             unit.alias("unit"),
-            F.lit(sign).alias("sales"),
+            sign.alias("sales"),
             (sign * units).cast("decimal(38,16)").alias("units"),
         )
 
@@ -52,7 +52,7 @@ class PriceSummary:
     def load_export(self, valuations: DataFrame) -> None:
         """Store the export and its summary, unless that has been done."""
         self.register.load_export(valuations)
-        self._store(EXPORT_BATCH, self._bookings(self.register.current(upto=EXPORT_BATCH), 1))
+        self._store(EXPORT_BATCH, self._bookings(self.register.current(EXPORT_BATCH), F.lit(1)))
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Take in a batch, cleaning only the procedures that it names; a repeat changes nothing."""
@@ -62,9 +62,8 @@ class PriceSummary:
         if not earlier:
             raise RuntimeError("load the export before applying changes")
         self.register.apply(batch_id, changes)
-        withdrawn = self._bookings(self.register.current(upto=earlier[-1], among=changes), -1)
-        added = self._bookings(self.register.current(upto=batch_id, among=changes), 1)
-        self._store(batch_id, self._versions.read(earlier[-1:]).union(withdrawn).union(added))
+        effect = self._bookings(self.register.effect_of(changes, earlier[-1]), F.col("sign"))
+        self._store(batch_id, self._versions.read(earlier[-1:]).union(effect))
 
     def read(self) -> DataFrame:
         """Read the summary as of the last complete batch."""

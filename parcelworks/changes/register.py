@@ -12,6 +12,15 @@ EXPORT_BATCH = 0
 _STORED = f"{SCHEMAS['valuation_changes']}, row_id bigint"
 
 
+def _valid_rows(changes: DataFrame) -> DataFrame:
+    return conform(changes.where(is_valid_change()), _STORED)
+
+
+def _live(winners: DataFrame) -> DataFrame:
+    live = null_nans(winners.where(is_upsert())).withColumn("last_change_id", F.col("change_id"))
+    return live.drop(*CHANGE_ORDER, "change_type", "row_id")
+
+
 class ValuationRegister:
     """One stored row per procedure, kept in ``folder``.
 
@@ -34,21 +43,20 @@ class ValuationRegister:
     def load_export(self, valuations: DataFrame) -> None:
         """Start from each procedure's last exported row, unless that has been done."""
         numbered = valuations.where(F.col("procedure_number").isNotNull())
-        self._store(EXPORT_BATCH, numbered.withColumn("change_type", F.lit("upsert")))
+        upserts = numbered.withColumn("change_type", F.lit("upsert"))
+        self._table.upsert(EXPORT_BATCH, conform(upserts, _STORED))
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Merge a batch, numbered upwards from 1; one that comes again changes nothing."""
         if batch_id <= EXPORT_BATCH:
             raise ValueError("batches of changes are numbered from 1")
         self.invalid_changes.append(batch_id, changes.where(~is_valid_change()))
-        self._store(batch_id, changes.where(is_valid_change()))
+        self._table.upsert(batch_id, _valid_rows(changes))
 
-    def _store(self, batch_id: int, rows: DataFrame) -> None:
-        self._table.upsert(batch_id, null_nans(conform(rows, _STORED)))
+    def current(self, upto: int | None = None) -> DataFrame:
+        """Read the live valuations, optionally as they were after batch ``upto``."""
+        return _live(self._table.read(upto))
 
-    def current(self, *, upto: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Read the live valuations, optionally as of a batch or for the procedures of ``among``."""
-        live = self._table.read(upto=upto, among=among).where(is_upsert())
-        return live.withColumn("last_change_id", F.col("change_id")).drop(
-            *CHANGE_ORDER, "change_type", "row_id"
-        )
+    def effect_of(self, changes: DataFrame, upto: int) -> DataFrame:
+        """Give the valuations that ``changes`` withdraw (``sign`` -1) and add (1) after a batch."""
+        return _live(self._table.effect_of(_valid_rows(changes), upto))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """Quote a column name, so that headers holding dots or spaces are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(column: ColumnOrName) -> Column:
-    """Take a name literally, so that headers holding dots or spaces work; pass a column on."""
-    if isinstance(column, Column):
-        return column
-    return F.col("`" + column.replace("`", "``") + "`")
+    """Turn a literal name into a column; pass a column on."""
+    return column if isinstance(column, Column) else F.col(quoted(column))
 
 
 def other_columns(df: DataFrame, names: Iterable[str]) -> list[str]:

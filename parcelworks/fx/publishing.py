@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from parcelworks.operators.columns import rename_columns
 from parcelworks.sources.csv_files import write_csv
@@ -22,7 +21,7 @@ def as_rate_file(table: DataFrame) -> DataFrame:
 def save_monthly_fx(table: DataFrame, output_dir: str) -> int:
     """Replace ``<output_dir>/monthly_fx_csv``; log and return the number of rows saved."""
     path = f"{output_dir}/monthly_fx_csv"
-    saved = Observation()
-    write_csv(as_rate_file(table).observe(saved, F.count("*").alias("rows")), path, mode="overwrite")
-    logger.info("saved %d rows to %s", saved.get["rows"], path)
-    return saved.get["rows"]
+    write_csv(as_rate_file(table), path, mode="overwrite")
+    saved = table.sparkSession.read.csv(path, table.schema, header=True).count()
+    logger.info("saved %d rows to %s", saved, path)
+    return saved

@@ -2,8 +2,7 @@
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from parcelworks.functions.numbers import if_positive_finite, is_finite, is_posi
 from parcelworks.functions.text import tidy
 from parcelworks.operators.clustering import k_means, nearest_centre
 from parcelworks.operators.regression import fit_within_groups
-from parcelworks.sources.workspace import materialize
+from parcelworks.sources.workspace import materialize, new_folder
 
 RENT_BANDS = ("Low", "Medium", "High")
 # The number of listings at which a location's own evidence gets half its weight.
@@ -84,9 +83,12 @@ def classify_rent_bands(listings: DataFrame, cutoff: dt.date) -> DataFrame:
     regression = LogisticRegression(
         featuresCol="x", labelCol="band", family="multinomial", regParam=1e-3, maxIter=20
     )
-    model = Pipeline(stages=[features, regression]).fit(materialize(placed.where(is_example)))
+    # Reloading sheds the training summary, which would send the whole session to every task.
+    model_path = new_folder(listings.sparkSession, "rent-band-model")
+    regression.fit(features.transform(materialize(placed.where(is_example)))).save(model_path)
+    model = LogisticRegressionModel.load(model_path)
     predicted = F.get(F.lit(list(RENT_BANDS)), F.col("prediction").cast("int"))
-    scored = model.transform(placed.where(~is_example))
+    scored = model.transform(features.transform(placed.where(~is_example)))
     return scored.select("row_id", "label", predicted.alias("predicted_category"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.geo import earth_point, great_circle_m, is_on_map
 from parcelworks.functions.numbers import if_positive_finite
 from parcelworks.functions.text import tidy, tidy_key
+from parcelworks.operators.joins import join_summary
 from parcelworks.sources.workspace import materialize
 
 MIN_PEERS = 5
@@ -81,11 +82,12 @@ def suspicious_listing_scores(listings: DataFrame) -> DataFrame:
             *(tidy_key(name).alias(name) for name in ("address", "location")),
         )
     )
-    compared = (
-        homes.join(_peer_medians(homes, "beds", ["size", "baths"]), "beds", "left")
-        .join(_peer_medians(homes, "location", ["rate", "latitude", "longitude"]), "location", "left")
-        .join(homes.groupBy(*home).agg(F.count("*").alias("postings")), home, "left")
-    )
+    by_beds = _peer_medians(homes, "beds", ["size", "baths"])
+    by_location = _peer_medians(homes, "location", ["rate", "latitude", "longitude"])
+    by_home = homes.groupBy(*home).agg(F.count("*").alias("postings"))
+    compared = homes
+    for summary, keys in ((by_beds, ["beds"]), (by_location, ["location"]), (by_home, home)):
+        compared = join_summary(compared, summary, keys, "left")
     doubts = {
         name: 1 - 1 / (1 + F.pow(F.coalesce(strength, F.lit(0)), 4))
         for name, strength in _signals().items()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.numbers import constant_array
+from parcelworks.operators.joins import join_summary
 from parcelworks.operators.quantiles import exact_median
 from parcelworks.operators.regression import fit_within_groups
 from parcelworks.sales.cleaning import with_unit_price
@@ -76,26 +77,40 @@ def _fit_market(sales: DataFrame) -> Market:
     anchor, subtypes = sales.agg(
         F.max("sale_date"), F.sort_array(F.collect_set("property_sub_type_en"))
     ).first()
-    age = _age(anchor, "sale_date")
+    sale_age, log_size = _age(anchor, "sale_date"), F.log("actual_area")
+    # Every term is linear within a half year, so the means of similar sales can stand for them.
+    cells = sales.groupBy(
+        "area_name_en", "property_sub_type_en", F.floor(2 * sale_age), F.floor(2 * log_size)
+    ).agg(
+        F.count("*").alias("sales"),
+        F.avg(sale_age).alias("age"),
+        F.avg(log_size).alias("log_size"),
+        F.avg(_log_price()).alias("log_price"),
+    )
+    age = F.col("age")
     years = F.sequence(F.lit(0), F.least(F.floor(age), F.lit(CURVE_YEARS - 1)).cast("int"))
     subtype = F.array_position(F.lit(subtypes), F.col("property_sub_type_en")).cast("int")
     terms = F.map_concat(
         F.map_from_arrays(years, F.transform(years, lambda year: -F.least(age - year, F.lit(1)))),
-        F.create_map(F.lit(CURVE_YEARS), F.log("actual_area"), CURVE_YEARS + subtype, F.lit(1.0)),
+        F.create_map(F.lit(CURVE_YEARS), "log_size", CURVE_YEARS + subtype, F.lit(1.0)),
     )
     term_count = CURVE_YEARS + 1 + len(subtypes)
-    fit = fit_within_groups(sales, "area_name_en", terms, term_count, _log_price())
-    found = fit.coefficients.round(6).tolist()
-    return Market(anchor, found[:CURVE_YEARS], subtypes, found[CURVE_YEARS + 1 :], found[CURVE_YEARS])
+    fit = fit_within_groups(
+        materialize(cells), "area_name_en", terms, term_count, F.col("log_price"), F.col("sales")
+    )
+    growth, (size_slope, *premiums) = (
+        part.tolist() for part in np.split(fit.coefficients.round(6), [CURVE_YEARS])
+    )
+    return Market(anchor, growth, subtypes, premiums, size_slope)
 
 
 def _without_slips(sales: DataFrame) -> DataFrame:
     """Leave out apparent slips. Each area keeps a sale, since its median is one of its prices."""
     medians = sales.groupBy("area_name_en").agg(
-        F.percentile_approx(F.round(_log_price(), 1), 0.5).alias("typical")
+        F.percentile_approx(F.rint(10 * _log_price()) / 10, 0.5).alias("typical")
     )
-    plausible = F.abs(_log_price() - F.col("typical")) < SLIP
-    return materialize(sales.join(medians, "area_name_en").where(plausible).drop("typical"))
+    compared = join_summary(sales, medians, ["area_name_en"])
+    return materialize(compared.where(F.abs(_log_price() - F.col("typical")) < SLIP).drop("typical"))
 
 
 def _fit_areas(sales: DataFrame, market: Market) -> DataFrame:

@@ -34,13 +34,14 @@ def _clipper(sigmas: float) -> Callable[..., Column]:
                 return True, steps, count, low, low, high
             mean = (tails.sum() + inner_count * inner_mean) / count
             inner_squares = inner_count * (inner_variance + (inner_mean - mean) ** 2)
-            allowed = sigmas * math.sqrt((((tails - mean) ** 2).sum() + inner_squares) / (count - 1))
-            outside = np.abs(seen - mean) > allowed
+            deviation = math.sqrt((((tails - mean) ** 2).sum() + inner_squares) / (count - 1))
+            floor, ceiling = mean - sigmas * deviation, mean + sigmas * deviation
+            outside = (seen < floor) | (seen > ceiling)
             if not outside.any():
                 return True, steps, count, mean, low, high
             steps += 1
             if outside[len(tails) :].any():
-                return False, steps, count, mean, mean - allowed, mean + allowed
+                return False, steps, count, mean, floor, ceiling
             tails = tails[~outside[: len(tails)]]
 
     @F.pandas_udf(_OUTCOME)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks.functions.dates import MIXED_LAYOUTS, fitting_layout
-from parcelworks.functions.names import as_column, other_columns
+from parcelworks.functions.names import as_column, other_columns, quoted
 from parcelworks.functions.numbers import nan_to_null
 
 
 def map_columns(
     df: DataFrame, names: Iterable[str], change: Callable[[Column], Column]
 ) -> DataFrame:
-    """Apply one expression to each named column, in place."""
-    return df.withColumns({name: change(as_column(name)) for name in names})
+    """Apply one expression to each named column, which keeps its place and its spelling."""
+    spelling = {name.lower(): name for name in df.columns}
+    return df.withColumns({spelling.get(n.lower(), n): change(as_column(n)) for n in names})
 
 
 def null_nans(df: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def convert_currency(df: DataFrame, names: Iterable[str], units_per_usd: float)
 def move_column(df: DataFrame, name: str, place: int) -> DataFrame:
     """Move a column to a place counted from 0."""
     others = other_columns(df, [name])
-    return df.select(*map(as_column, [*others[:place], name, *others[place:]]))
+    return df.select(*map(quoted, [*others[:place], name, *others[place:]]))
 
 
 def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -46,13 +47,14 @@ def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Give exactly the columns of a DDL list, in its order and types; absent ones are null."""
-    present = {name.lower() for name in df.columns}
-
-    def value(name: str) -> Column:
-        return as_column(name) if name.lower() in present else F.lit(None)
-
-    fields = StructType.fromDDL(schema)
-    return df.select(*(value(f.name).cast(f.dataType).alias(f.name) for f in fields))
+    present = {name.lower(): quoted(name) for name in df.columns}
+    return df.selectExpr(
+        *(
+            f"CAST({present.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()}) "
+            f"AS {quoted(field.name)}"
+            for field in StructType.fromDDL(schema)
+        )
+    )
 
 
 def detect_date_layout(df: DataFrame, name: str, order_by: Sequence[str]) -> str:

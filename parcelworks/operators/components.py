@@ -1,35 +1,51 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-Every node takes the name of whichever of itself and its neighbours hashes lowest, and nodes with
-the same name merge. A fresh hash in each pass shrinks any graph by a constant share, so even a
-long chain needs only logarithmically many passes, each smaller than the one before.
+Each task joins up the links that it happens to hold. Every node then takes the name of the
+lowest-hashing node that any task connected it to, and nodes with the same name merge. A fresh hash
+in each pass shrinks any graph by a constant share, however its links are spread, so even a long
+chain needs only logarithmically many passes, each smaller than the one before.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.sources.workspace import new_folder
+from parcelworks.sources.workspace import stored
 
 
-def _stored_links(edges: DataFrame, path: str) -> DataFrame:
-    """Write the distinct links to a table, which cuts the lineage and tells Spark their size."""
-    links = (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    links.write.parquet(path)
-    return links.sparkSession.read.schema(links.schema).parquet(path)
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return stored(proper.select(*ends).distinct())
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    first, second = (F.xxhash64(end, F.lit(seed)) for end in "ab")
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(first < second, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(first, second).alias("priority"),
+    """Give each node its new name. A task holds one file split of ``links`` in memory."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        a, b, *hashes = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        nodes, first_seen, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.append(*hashes)[first_seen])
+        ends = np.argsort(by_hash)[ends].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+        yield pa.record_batch({"node": nodes[by_hash], "offer": nodes[by_hash][root]})
+
+    offered = links.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab")).mapInArrow(
+        offers, "node bigint, offer bigint"
     )
-    return offers.groupBy("node").agg(F.min_by("offer", "priority").alias("component"))
+    best = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
+    return stored(offered.groupBy("node").agg(best.alias("component")))
 
 
 def rename_nodes(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -42,16 +58,14 @@ def rename_nodes(df: DataFrame, column: str, components: DataFrame) -> DataFrame
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give ``node, component`` for every node linked to another by the edges ``(a, b)``.
 
-    A component is named after one of its nodes.
+    Nodes are long integers, and a component is named after one of its nodes.
     """
-    folder = new_folder(edges.sparkSession, "components")
-    links = _stored_links(edges, f"{folder}/0")
+    links = _distinct_links(edges)
     merges = []
     while not merges or not links.isEmpty():
         targets = _merge_targets(links, seed=len(merges))
         merges.append(targets)
-        contracted = rename_nodes(rename_nodes(links, "a", targets), "b", targets)
-        links = _stored_links(contracted, f"{folder}/{len(merges)}")
+        links = _distinct_links(rename_nodes(rename_nodes(links, "a", targets), "b", targets))
     components = merges.pop()
     for targets in reversed(merges):
         components = rename_nodes(targets, "component", components)

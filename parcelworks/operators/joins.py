@@ -1,10 +1,12 @@
-"""Joins on keys in which null is a value."""
+"""Joins on keys that may be null or very frequent."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.sources.workspace import stored
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -13,3 +15,15 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Attach an aggregate with one row per key to rows among which one key may be very frequent.
+
+    Joined directly, the aggregate would bring its own partitioning, and adaptive execution
+    cannot split a hot key in such a join. So it is stored first. Spark then broadcasts it if its
+    measured size is under the broadcast threshold, and otherwise shuffles and splits hot keys.
+    """
+    return rows.join(stored(summary), list(keys), how)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.functions.names import as_column, other_columns
+from parcelworks.functions.names import other_columns, quoted
 
 
 def differs_or_null(name: str, value: object) -> Column:
@@ -32,21 +32,20 @@ def _one_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[..., Column],
     count_as: str | None = None,
 ) -> DataFrame:
     rest = other_columns(df, keys)
-    groups = df.groupBy(*map(as_column, keys))
+    groups = df.groupBy(*map(quoted, keys))
     size = F.count("*").alias("_rows")
     if len(order_by) == 1:
         # Without structs, fixed-width columns stay in a hash aggregate and need no sort.
-        order = F.col(order_by[0])
-        chosen = groups.agg(size, *(pick(as_column(name), order).alias(name) for name in rest))
+        chosen = groups.agg(size, *(pick(quoted(name), *order_by).alias(name) for name in rest))
     else:
-        row = pick(F.struct(*map(as_column, rest)), F.struct(*order_by))
+        row = pick(F.struct(*map(quoted, rest)), F.struct(*order_by))
         chosen = groups.agg(size, row.alias("_row")).select("*", "_row.*")
-    counts = [F.col("_rows").alias(count_as)] if count_as else []
-    return chosen.select(*map(as_column, df.columns), *counts)
+    counts = [f"_rows AS {quoted(count_as)}"] if count_as else []
+    return chosen.selectExpr(*map(quoted, df.columns), *counts)
 
 
 def first_per_key(

@@ -37,21 +37,15 @@ def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> None:
         write_csv(report, f"{output_dir}/reports/{name}", mode="overwrite")
 
 
-def run_sales_job(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    rules: sales.SalesRules = sales.DEFAULT_RULES,
+def publish_sales(
+    valuations: DataFrame, output_dir: str, rules: sales.SalesRules = sales.DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Turn delivered valuation files into the clean CSV, ``sales_data`` and both price reports.
+    """Turn raw valuations into the clean CSV, ``sales_data`` and both yearly price reports.
 
     Returns the table and the reports by name.
     """
-    records, malformed = read_deliveries(spark, input_dir, VALUATION_RECORD)
-    set_aside(malformed, output_dir, "malformed_valuations")
-    clean = sales.clean_sales(records, replace(rules, order_by=DELIVERY_ORDER))
-    reloaded = load_clean_sales(spark, save_clean_sales(clean, output_dir, DELIVERY_ORDER))
-    table = replace_table(reloaded, SALES_TABLE, output_dir)
+    saved = save_clean_sales(sales.clean_sales(valuations, rules), output_dir, rules.order_by)
+    table = replace_table(load_clean_sales(valuations.sparkSession, saved), SALES_TABLE, output_dir)
     reports = {
         "avg_price_by_year_subtype": yearly_average_price(table, "property_sub_type_en"),
         "avg_price_by_year_area": yearly_average_price(table, "area_name_en"),
@@ -60,34 +54,52 @@ def run_sales_job(
     return {SALES_TABLE: table, **reports}
 
 
-def run_rental_job(
+def run_sales_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    rules: rentals.RentalRules = rentals.DEFAULT_RULES,
+    rules: sales.SalesRules = sales.DEFAULT_RULES,
+) -> dict[str, DataFrame]:
+    """Run ``publish_sales`` on a folder of delivered files, setting malformed records aside."""
+    records, malformed = read_deliveries(spark, input_dir, VALUATION_RECORD)
+    set_aside(malformed, output_dir, "malformed_valuations")
+    return publish_sales(records, output_dir, replace(rules, order_by=DELIVERY_ORDER))
+
+
+def publish_rentals(
+    listings: DataFrame, output_dir: str, rules: rentals.RentalRules = rentals.DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Turn delivered listing files into ``rental_data``, four reports and the dashboard CSV.
+    """Turn raw listings into ``rental_data``, four reports and the clean CSV for dashboards.
 
     Returns the table, the reports and ``clean_rentals``, with each listing's origin, by name.
     """
-    rules = replace(rules, order_by=DELIVERY_ORDER)
-    records, malformed = read_deliveries(spark, input_dir, LISTING_RECORD)
-    set_aside(malformed, output_dir, "malformed_listings")
-    table = replace_table(rentals.city_rentals(records, rules), rentals.RENTALS_TABLE, output_dir)
+    table = replace_table(rentals.city_rentals(listings, rules), rentals.RENTALS_TABLE, output_dir)
     distinct = materialize(rentals.distinct_rentals(table, rules))
     reports = {
         "rent_summary_by_city": overview.rent_summary_by_city(table),
         "lowest_rent_levels": overview.lowest_rent_levels(table, order_by=rules.order_by),
         "average_rent": overview.average_rent(table),
-        "rental_null_counts": null_counts(distinct.drop(*DELIVERY_ORDER)),
+        "rental_null_counts": null_counts(distinct.drop(*rules.order_by)),
     }
     _save_reports(reports, output_dir)
     clean = rentals.label_by_rent(rentals.tidy_rentals(distinct), rules)
-    export = clean.drop(*DELIVERY_ORDER)
+    export = clean.drop(*rules.order_by)
     write_csv(export, f"{output_dir}/clean_rentals_csv", label="row_label", mode="overwrite")
     return {rentals.RENTALS_TABLE: table, "clean_rentals": clean, **reports}
 
 
+def run_rental_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: rentals.RentalRules = rentals.DEFAULT_RULES,
+) -> dict[str, DataFrame]:
+    """Run ``publish_rentals`` on a folder of delivered files, setting malformed records aside."""
+    records, malformed = read_deliveries(spark, input_dir, LISTING_RECORD)
+    set_aside(malformed, output_dir, "malformed_listings")
+    return publish_rentals(records, output_dir, replace(rules, order_by=DELIVERY_ORDER))
+
+
 def run_fx_job(
     observations: DataFrame,
     output_dir: str,

@@ -9,6 +9,7 @@ from parcelworks.functions.geo import is_on_map
 from parcelworks.functions.text import tidy_key
 from parcelworks.operators.columns import null_nans
 from parcelworks.operators.components import connected_components, rename_nodes
+from parcelworks.operators.joins import join_summary
 from parcelworks.operators.neighbours import nearest_neighbours
 from parcelworks.operators.quantiles import exact_median
 from parcelworks.rentals.cleaning import has_position
@@ -94,7 +95,7 @@ def fill_missing_coordinates(listings: DataFrame) -> DataFrame:
     )
     preference = F.when(has_position(), F.array_position(F.lit(list(sources)), F.col("source")))
     return (
-        wanted.join(centres, ["source", "place"], "left")
+        join_summary(wanted, centres, ["source", "place"], "left")
         .groupBy("row_id")
         .agg(
             F.coalesce(F.min_by("source", preference), F.lit("none")).alias("filled_from"),

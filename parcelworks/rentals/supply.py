@@ -11,6 +11,7 @@ from parcelworks.functions.geo import is_on_map
 from parcelworks.functions.numbers import if_positive_finite, is_positive_finite, nan_to_null
 from parcelworks.functions.text import tidy, tidy_key
 from parcelworks.operators.components import connected_components, rename_nodes
+from parcelworks.operators.joins import join_summary
 from parcelworks.operators.ordering import in_order
 from parcelworks.sources.workspace import materialize
 
@@ -148,7 +149,7 @@ def same_unit_clusters(listings: DataFrame, size_tolerance: float = 5.0) -> Data
     clusters = members.groupBy("home").agg(
         F.min("row_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "home").drop("home")
+    return join_summary(members, clusters, ["home"]).drop("home")
 
 
 def frequent_addresses(listings: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -172,8 +173,10 @@ def frequent_addresses(listings: DataFrame, min_share: float = 0.002) -> DataFra
     )
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
+    # The constant key makes no sketches give no row; Spark cannot combine zero sketches.
     return (
-        sketches.agg(top.alias("top"), F.sum("rows").alias("total"))
+        sketches.groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top").alias("address", "postings"), "total")
         .where(F.col("postings") >= reported_share * F.col("total"))
         .drop("total")

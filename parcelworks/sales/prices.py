@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.numbers import is_positive_finite
+from parcelworks.operators.joins import join_summary
 from parcelworks.operators.quantiles import exact_median, exact_quantiles
 from parcelworks.sales.cleaning import with_unit_price
 from parcelworks.sources.workspace import materialize
@@ -68,11 +69,13 @@ def price_outliers(
     price, median = F.col("worth_per_sqft"), F.col("peer_median")
     priced = materialize(with_unit_price(sales).select("row_id", *PEER_GROUP, price))
     medians = exact_median(priced, PEER_GROUP, price, "peer_median", count_as="peers")
-    compared = materialize(priced.join(medians.where(F.col("peers") >= min_peers), PEER_GROUP))
+    enough = medians.where(F.col("peers") >= min_peers).drop("peers")
+    compared = materialize(join_summary(priced, enough, PEER_GROUP))
     gap = F.abs(price - median)
+    spreads = exact_median(compared, PEER_GROUP, gap, "peer_deviation")
     return (
-        compared.join(exact_median(compared, PEER_GROUP, gap, "peer_deviation"), PEER_GROUP)
-        .where((gap > deviations * F.col("peer_deviation")) & (gap > min_share * median))
+        join_summary(compared.where(gap > min_share * median), spreads, PEER_GROUP)
+        .where(gap > deviations * F.col("peer_deviation"))
         .select(
             "row_id",
             price,

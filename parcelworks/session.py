@@ -1,6 +1,7 @@
 """Spark sessions for the command line and for tests; the library itself takes any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,29 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def local_session(
     app_name: str, cores: int, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a single-machine session whose shuffles and file listings match its core count."""
+    """Start a single-machine session whose shuffles match its core count."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(app_name, {**local, **(settings or {})})
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those of ``settings`` that the session has no value of its own for."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List folders with one task per core; by default Spark starts one for every folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}

@@ -8,7 +8,9 @@ a table at a time, with rising batch numbers.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelworks.operators.columns import conform
 from parcelworks.operators.joins import join_null_safe
 from parcelworks.operators.rows import last_per_key
 from parcelworks.sources import filesystem
@@ -49,6 +51,8 @@ class BatchLog:
         """Read the given batches, or all complete ones."""
         if batch_ids is None:
             batch_ids = self.batch_ids()
+        if not batch_ids:
+            return conform(self.spark.range(0), self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
 
 
@@ -95,16 +99,28 @@ class KeyedTable:
         if snapshot and len(upserts) + 1 < self.compact_every:
             self._upserts.append(batch_id, last_per_key(rows, self.key, self.version))
             return
-        stored = self._snapshots.read(snapshot).union(self._upserts.read(upserts))
-        merged = last_per_key(stored.unionByName(rows), self.key, self.version)
-        self._snapshots.append(batch_id, merged)
+        merged = self._versions(snapshot, upserts).unionByName(rows)
+        self._snapshots.append(batch_id, last_per_key(merged, self.key, self.version))
 
-    def read(self, *, upto: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Read the winning rows, optionally as of batch ``upto`` or for the keys in ``among``."""
-        snapshot, upserts = self._parts(upto)
+    def _versions(self, snapshot: list[int], upserts: list[int]) -> DataFrame:
         rows = self._snapshots.read(snapshot)
-        if upserts:
-            rows = rows.union(self._upserts.read(upserts))
-        if among is not None:
-            rows = join_null_safe(rows, among.select(*self.key).distinct(), self.key, "left_semi")
+        return rows.union(self._upserts.read(upserts)) if upserts else rows
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Read the winning rows, optionally as they were after batch ``upto``."""
+        snapshot, upserts = self._parts(upto)
+        rows = self._versions(snapshot, upserts)
         return last_per_key(rows, self.key, self.version) if upserts else rows
+
+    def effect_of(self, rows: DataFrame, upto: int) -> DataFrame:
+        """Show what merging ``rows`` does to the table as it was after batch ``upto``.
+
+        For each key of ``rows``, gives the earlier winner, if any, with ``sign`` -1 and the new
+        one with ``sign`` 1. The table is scanned once, and only those keys' rows are grouped.
+        """
+        keys = rows.select(*self.key).distinct()
+        known = join_null_safe(self._versions(*self._parts(upto)), keys, self.key, "left_semi")
+        contenders = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+            rows.withColumn("sign", F.lit(1))
+        )
+        return last_per_key(contenders, [*self.key, "sign"], self.version)

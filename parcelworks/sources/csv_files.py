@@ -1,12 +1,16 @@
 """CSV exports: one file, or a folder of parts that share a header."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
-from parcelworks.functions.names import as_column, other_columns
+from parcelworks.functions.names import as_column, other_columns, quoted
 from parcelworks.functions.numbers import parse_number
 from parcelworks.functions.text import missing_to_null
+from parcelworks.sources.workspace import materialize
 
+# The columns that ``read_export`` adds, which together put records in the order of their files.
+EXPORT_ORDER = ("file_path", "split_start", "scan_no")
 # What Spark and pandas call a first column whose header is empty.
 UNNAMED_LABEL_COLUMNS = ("_c0", "Unnamed: 0")
 
@@ -47,10 +51,22 @@ def read_csv(
     return raw.select(*(convert(name).alias(name) for name in raw.columns))
 
 
+def read_export(
+    spark: SparkSession, path: str, types: str | None = None, *, multiline: bool = True
+) -> DataFrame:
+    """Read like ``read_csv`` and add ``EXPORT_ORDER``, for exports that have no row id.
+
+    The text is parsed once into the shared folder, which also fixes the order for good.
+    """
+    place = "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"
+    records = read_csv(spark, path, types, multiline=multiline)
+    return materialize(records.withColumns(dict(zip(EXPORT_ORDER, map(F.expr, place)))))
+
+
 def write_csv(
     df: DataFrame, path: str, *, label: str | None = None, mode: str = "errorifexists"
 ) -> None:
     """Write a folder of headed CSV parts; the ``label`` column goes first, without a name."""
     if label is not None:
-        df = df.select(as_column(label).alias(""), *map(as_column, other_columns(df, [label])))
+        df = df.select(as_column(label).alias(""), *map(quoted, other_columns(df, [label])))
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks.functions.text import missing_to_null
+from parcelworks.session import listing_settings, unless_set
 from parcelworks.sources.csv_files import typed_field
 from parcelworks.sources.workspace import materialize
 
@@ -49,7 +50,8 @@ def describe_files(whole_files: DataFrame) -> DataFrame:
 def read_files(spark: SparkSession, *folders: str) -> DataFrame:
     """Read every file below the folders as one row of ``file_id, file_path, content``."""
     reader = spark.read.format("text").options(**WHOLE_FILE_OPTIONS)
-    return describe_files(reader.load(list(folders)))
+    with unless_set(spark, listing_settings(spark)):
+        return describe_files(reader.load(list(folders)))
 
 
 def _fields(record: Column) -> Column:

@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 logger = logging.getLogger(__name__)
 
@@ -11,9 +10,8 @@ logger = logging.getLogger(__name__)
 def set_aside(rows: DataFrame, output_dir: str, name: str) -> int:
     """Replace the Parquet folder ``<output_dir>/<name>``; warn of and return its row count."""
     path = f"{output_dir}/{name}"
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-    count = written.get["rows"]
+    rows.write.mode("overwrite").parquet(path)
+    count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
     if count:
         logger.warning("%d %s set aside in %s", count, name.replace("_", " "), path)
     return count

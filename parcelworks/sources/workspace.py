@@ -34,3 +34,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for results that several passes read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows when it plans."""
+    path = new_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

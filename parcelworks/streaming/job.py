@@ -5,39 +5,26 @@ therefore grows with the number of keys, and is kept in RocksDB rather than on t
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelworks.operators.batches import split_into_batches
+from parcelworks.session import listing_settings, unless_set
 from parcelworks.sources.deliveries import WHOLE_FILE_OPTIONS, describe_files
 
 # A backlog is worked off in batches of this size, which also bounds what one key can bring.
 MAX_BATCH_BYTES = 16 * 2**30
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment the settings that the session has no value of its own for."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
-
-
 def stream_parquet(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
@@ -51,7 +38,8 @@ def stream_files(
 ) -> DataFrame:
     """Follow the deliveries that arrive below a folder, one row per file."""
     reader = spark.readStream.options(**WHOLE_FILE_OPTIONS, maxBytesPerTrigger=max_batch_bytes)
-    return describe_files(reader.format("text").load(folder))
+    with unless_set(spark, listing_settings(spark)):
+        return describe_files(reader.format("text").load(folder))
 
 
 class StreamJob(ABC):
@@ -74,7 +62,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query takes its own copy of the session's settings as it starts.
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with unless_set(self.spark, _STREAM_SETTINGS | listing_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

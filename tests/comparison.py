@@ -1,34 +1,22 @@
 """Comparing Spark results with the same results stated in DuckDB SQL."""
 
-import importlib
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 
-PACKAGES = (
-    "functions",
-    "operators",
-    "sources",
-    "sales",
-    "rentals",
-    "fx",
-    "market",
-    "changes",
-    "streaming",
-    "plans",
-)
+from parcelworks.reports import all_reports
 
 
 def queries_with_sql():
-    """Pair each query with the statement of the same name in the ``sql`` module beside it."""
+    """Pair each report with the statement of the same name in the ``sql`` module beside it."""
     pairs = {}
-    for package in PACKAGES:
-        queries = importlib.import_module(f"parcelworks.{package}.queries")
-        statements = vars(importlib.import_module(f"parcelworks.{package}.sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and name.upper() in statements:
-                pairs[name] = query, statements[name.upper()]
+    for name, report in all_reports().items():
+        module = report.__module__.replace(".queries", ".sql")
+        if find_spec(module) and (statement := getattr(import_module(module), name.upper(), None)):
+            pairs[name] = report, statement
     return pairs
 
 
@@ -41,6 +29,10 @@ def run_duckdb(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def duckdb_frame(statement, data_dir):
+    return run_duckdb(statement, data_dir).to_pandas()
+
+
 def _sort_key(row):
     exact = [(v is not None, v) for v in row if not isinstance(v, float)]
     rough = [f"{v + 0.0:.5e}" for v in row if isinstance(v, float)]

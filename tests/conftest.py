@@ -4,12 +4,17 @@ from pathlib import Path
 import pytest
 
 from parcelworks.session import local_session
+from tests.awkward_market import AwkwardMarket, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {"spark.sql.warehouse.dir": str(scratch / "warehouse"), "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
     session = local_session("parcelworks-tests", 4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -21,6 +26,28 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(params=["sf0.001", "sf0.01"])
+def sample_market(request, data_root):
+    return str(data_root / request.param)
+
+
 @pytest.fixture(scope="session")
-def data_dir(data_root):
+def typical_market(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_market(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardMarket(1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_market(tmp_path_factory):
+    """No rows but the exchange rates, without which their job fails by design."""
+    rates = {"fx_observations": AwkwardMarket(1).observations()}
+    return write_tables(tmp_path_factory.mktemp("empty"), rates)
+
+
+@pytest.fixture(params=["typical", "awkward", "empty"])
+def any_market(request):
+    return request.getfixturevalue(f"{request.param}_market")

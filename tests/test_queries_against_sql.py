@@ -1,11 +1,47 @@
+"""Every report that DuckDB SQL can state must equal that statement, columns and types included."""
+
 import pytest
 
 from tests.comparison import assert_matches_sql, queries_with_sql
 
 QUERIES = queries_with_sql()
+# Reports that promise rows, or take decisions from the data, even when there is none.
+ON_EMPTY_TABLES = [
+    "sales_files_to_reports",
+    "rental_files_to_export",
+    "fx_series_scan",
+    "rent_index_scan",
+    "sales_reject_quarantine",
+    "valuation_column_profile",
+    "price_cube",
+    "price_outliers",
+    "average_rent",
+    "rental_null_counts",
+    "rental_cleaning_funnel",
+    "rent_floor_bands",
+    "nearest_comparable_rentals",
+    "same_unit_clusters",
+    "rents_rebased_to_index",
+    "sales_year_backfill",
+    "stream_distinct_listings",
+]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql_on_the_sample_market(spark, data_dir, name):
+def check(spark, name, data_dir):
     query, statement = QUERIES[name]
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_a_typical_market(spark, typical_market, name):
+    check(spark, name, typical_market)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_an_awkward_market(spark, awkward_market, name):
+    check(spark, name, awkward_market)
+
+
+@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
+def test_on_an_empty_market(spark, empty_market, name):
+    check(spark, name, empty_market)
