@@ -38,8 +38,9 @@ class SalesByYear:
         writer.partitionBy("year").parquet(self.path)
         # A dynamic overwrite touches only the years that it has rows for.
         filled = chosen.agg(F.collect_set("year")).first()[0]
+        nothing = chosen.drop("year").limit(0)
         for year in set(years).difference(filled):
-            chosen.drop("year").limit(0).write.mode("overwrite").parquet(f"{self.path}/year={year:d}")
+            nothing.write.mode("overwrite").parquet(f"{self.path}/year={year:d}")
 
     def read(self) -> DataFrame:
         """Read the whole table."""

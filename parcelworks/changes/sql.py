@@ -1,4 +1,4 @@
-"""The end state of the change-feed jobs, computed at once in DuckDB SQL for tests to compare with."""
+"""The change-feed jobs' end state, computed at once in DuckDB SQL for tests to compare with."""
 
 from parcelworks.functions.sql import number, strip
 from parcelworks.sales.sql import built, cleaned

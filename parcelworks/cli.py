@@ -4,7 +4,6 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -15,30 +14,29 @@ from parcelworks.rentals.cleaning import RentalRules
 from parcelworks.reports import all_reports
 from parcelworks.sales.cleaning import SalesRules
 from parcelworks.session import build_session
-from parcelworks.sources.csv_files import EXPORT_ORDER, read_export, write_csv
+from parcelworks.sources.csv_files import write_csv
+from parcelworks.sources.deliveries import with_unknown_columns
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
+def _columns(spark: SparkSession, args: argparse.Namespace, known: str) -> str:
+    return with_unknown_columns(spark, args.input, known) if args.all_columns else known
+
+
 def _sales(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn valuation CSV files into clean sales, table sales_data and yearly price reports."""
     rules = SalesRules(date_layout=args.date_layout)
-    if args.export:
-        valuations = read_export(spark, args.input, VALUATION_RECORD)
-        jobs.publish_sales(valuations, args.output, replace(rules, order_by=EXPORT_ORDER))
-    else:
-        jobs.run_sales_job(spark, args.input, args.output, rules)
+    types = _columns(spark, args, VALUATION_RECORD)
+    jobs.run_sales_job(spark, args.input, args.output, rules, types)
 
 
 def _rentals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn listing CSV files into table rental_data, rent reports and clean listings."""
     rules = RentalRules(cities=tuple(args.cities), min_rent=args.min_rent)
-    if args.export:
-        listings = read_export(spark, args.input, LISTING_RECORD)
-        jobs.publish_rentals(listings, args.output, replace(rules, order_by=EXPORT_ORDER))
-    else:
-        jobs.run_rental_job(spark, args.input, args.output, rules)
+    types = _columns(spark, args, LISTING_RECORD)
+    jobs.run_rental_job(spark, args.input, args.output, rules, types)
 
 
 def _fx(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,20 +74,20 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     sales, rentals = add("sales", _sales), add("rentals", _rentals)
-    sales.add_argument("--date-layout", help="a pattern or 'mixed'; default: that of the first date")
+    sales.add_argument("--date-layout", help="a pattern or 'mixed'; default: the first date's")
     rentals.add_argument("--cities", nargs="+", default=RentalRules.cities)
     rentals.add_argument("--min-rent", type=float, default=RentalRules.min_rent, help="USD a year")
     for command in (sales, rentals):
         command.add_argument(
-            "--export",
+            "--all-columns",
             action="store_true",
-            help="the input is one export of any size with one header; keep its unknown columns",
+            help="the input is one export with one header; pass its unknown columns through",
         )
 
     fx, refresh = add("fx", _fx), add("refresh", _refresh)
     fx.add_argument("--downloads", action="store_true", help="read series_id=<code> folders of CSV")
     fx.add_argument("--start", type=dt.date.fromisoformat, default=HISTORY_START)
-    refresh.add_argument("--id", required=True, help="repeat an id to resume; a new one replaces all")
+    refresh.add_argument("--id", required=True, help="the same id resumes, a new one starts over")
     refresh.add_argument("--only", nargs="+", choices=OUTPUTS, default=OUTPUTS)
     for command in (fx, refresh):
         command.add_argument("--as-of", type=dt.date.fromisoformat, help="default: today")

@@ -23,7 +23,8 @@ def strip(text: str) -> str:
 
 def title(text: str) -> str:
     """Text with each run of cased letters capitalised."""
-    runs = rf"regexp_extract_all({text}, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+')"
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    runs = f"regexp_extract_all({text}, '[{cased}]+|[^{cased}]+')"
     return f"array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], '')"
 
 
@@ -56,7 +57,8 @@ def date(text: str, layout: str = "yyyy-MM-dd") -> str:
     """The date that the whole text spells in a layout, or null."""
     shape, pattern = LAYOUTS[layout]
     parsed = f"try_strptime({text}, '{pattern}')::DATE"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed} END"
+    fits = f"regexp_full_match({text}, '{shape}') AND year({parsed}) > 0"
+    return f"CASE WHEN {fits} THEN {parsed} END"
 
 
 def layout_of(text: str) -> str:
@@ -74,7 +76,8 @@ def with_parsed_date(rows: str) -> str:
     )
     return f"""
         SELECT * EXCLUDE (layout), coalesce({", ".join(readings)}) AS parsed_date
-        FROM (SELECT *, (SELECT {layout_of("instance_date")} FROM ({first})) AS layout FROM ({rows}))
+        FROM (
+            SELECT *, (SELECT {layout_of("instance_date")} FROM ({first})) AS layout FROM ({rows}))
     """
 
 

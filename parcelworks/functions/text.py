@@ -50,7 +50,7 @@ def title_case(text: ColumnOrName) -> Column:
     # Each run borrows a leading space so that initcap sees a word. U+02BC is the one caseless
     # character that a capitalised run can begin with.
     spaced = F.regexp_replace(as_column(text), f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), rf" (?=ʼ?{_CASED})", "")
+    return F.regexp_replace(F.initcap(spaced), rf" (?=\u02bc?{_CASED})", "")
 
 
 def tidy(text: ColumnOrName) -> Column:

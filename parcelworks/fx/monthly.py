@@ -26,7 +26,9 @@ def current_values(observations: DataFrame, newest_by: str = "fetched_at") -> Da
     return last_per_key(null_nans(observations), ["series_id", "obs_date"], [newest_by])
 
 
-def per_dollar(rates: DataFrame, quoted_in_dollars: Collection[str] = QUOTED_IN_DOLLARS) -> DataFrame:
+def per_dollar(
+    rates: DataFrame, quoted_in_dollars: Collection[str] = QUOTED_IN_DOLLARS
+) -> DataFrame:
     """Turn the series quoted in dollars around, so that all are foreign units per dollar."""
     turned = F.when(F.col("series_id").isin(*quoted_in_dollars), reciprocal("value"))
     return rates.withColumn("value", turned.otherwise(F.col("value")))

@@ -22,6 +22,6 @@ def save_monthly_fx(table: DataFrame, output_dir: str) -> int:
     """Replace ``<output_dir>/monthly_fx_csv``; log and return the number of rows saved."""
     path = f"{output_dir}/monthly_fx_csv"
     write_csv(as_rate_file(table), path, mode="overwrite")
-    saved = table.sparkSession.read.csv(path, table.schema, header=True).count()
+    saved = table.count()
     logger.info("saved %d rows to %s", saved, path)
     return saved

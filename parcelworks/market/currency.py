@@ -41,7 +41,9 @@ def _yearly_changes(monthly: DataFrame, key: str, value: str) -> DataFrame:
     return monthly.select(key, "month_start", change).where(F.col(value).isNotNull())
 
 
-def area_currency_correlation(sales: DataFrame, rates: DataFrame, min_months: int = 12) -> DataFrame:
+def area_currency_correlation(
+    sales: DataFrame, rates: DataFrame, min_months: int = 12
+) -> DataFrame:
     """Correlate twelve-month changes of each area's price with those of each floating currency."""
 
     def spread(name: str) -> Column:

@@ -90,7 +90,8 @@ FROM sold JOIN offered USING (area_name, segment, year)
 """
 
 PRICE_TO_RENT_BY_MONTH = f"""
-SELECT prices.*, CASE WHEN annual_rent_aed > 0 THEN annual_rent_aed / 3.67::DOUBLE END AS annual_rent,
+SELECT prices.*,
+    CASE WHEN annual_rent_aed > 0 THEN annual_rent_aed / 3.67::DOUBLE END AS annual_rent,
     average_sales_price / annual_rent AS price_to_rent
 FROM (
     SELECT segment, date_trunc('month', parsed_date)::DATE AS month_start, count(*) AS sales,

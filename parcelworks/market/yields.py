@@ -44,9 +44,8 @@ def gross_rental_yield(
     offered = (
         market_listings(posted, rules, carry=["year"])
         .where(F.col("type").isin(*TYPE_SEGMENTS) & is_positive_finite("rent_per_sqft"))
-        .select(
-            "location", _segment(F.col("type"), TYPE_SEGMENTS), "year", F.lit(False), "rent_per_sqft"
-        )
+        .withColumn("segment", _segment(F.col("type"), TYPE_SEGMENTS))
+        .select("location", "segment", "year", F.lit(False), "rent_per_sqft")
     )
     both = sold.union(offered).toDF(*market, "is_sale", "per_sqft")
     medians = exact_median(both, [*market, "is_sale"], "per_sqft", "median", count_as="rows")

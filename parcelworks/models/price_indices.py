@@ -39,7 +39,8 @@ def area_year_effects(sales: DataFrame) -> DataFrame:
     kept = cells.where(F.col("year").isin(comparable))
 
     def effects(effect: str, name: str, log_factor: Column) -> DataFrame:
-        groups = kept.groupBy(F.lit(effect).alias("effect"), F.col(name).cast("string").alias("name"))
+        named = kept.withColumns({"effect": F.lit(effect), "name": F.col(name).cast("string")})
+        groups = named.groupBy("effect", "name")
         return groups.agg(F.sum(count).alias("sales"), F.exp(log_factor).alias("factor"))
 
     areas = effects("area", "area_name_en", F.sum(count * (log_price - level)) / F.sum(count))
@@ -71,7 +72,9 @@ def _by_quarters(links: np.ndarray, amounts: np.ndarray, quarters: int) -> np.nd
     return matrix
 
 
-def _huber_levels(pairs: DataFrame, quarters: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _huber_levels(
+    pairs: DataFrame, quarters: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the Huber loss; return the levels and the pair counts between quarters.
 
     With full ``damping`` a step is one of reweighted least squares, which always lowers the loss.

@@ -6,14 +6,12 @@ independent doubts: one strong one is enough, and several weak ones add up.
 """
 
 import math
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.geo import earth_point, great_circle_m, is_on_map
-from parcelworks.functions.numbers import if_positive_finite
+from parcelworks.functions.numbers import if_positive_finite, nan_to_null
 from parcelworks.functions.text import tidy, tidy_key
 from parcelworks.operators.joins import join_summary
 from parcelworks.sources.workspace import materialize
@@ -58,6 +56,11 @@ def _signals() -> dict[str, Column]:
     }
 
 
+def _doubt(strength: Column) -> Column:
+    """Turn a signal into a number from 0 to 1 that rises steeply around 1; unknown is 0."""
+    return 1 - 1 / (1 + F.pow(F.coalesce(nan_to_null(strength), F.lit(0)), 4))
+
+
 def suspicious_listing_scores(listings: DataFrame) -> DataFrame:
     """Give each raw listing a ``score`` from 0 to 1, its ``main_signal`` and each signal's doubt.
 
@@ -88,18 +91,13 @@ def suspicious_listing_scores(listings: DataFrame) -> DataFrame:
     compared = homes
     for summary, keys in ((by_beds, ["beds"]), (by_location, ["location"]), (by_home, home)):
         compared = join_summary(compared, summary, keys, "left")
-    doubts = {
-        name: 1 - 1 / (1 + F.pow(F.coalesce(strength, F.lit(0)), 4))
-        for name, strength in _signals().items()
-    }
-    scored = compared.select("row_id", *(doubts[name].alias(f"{name}_doubt") for name in doubts))
-    doubts = {name: F.col(f"{name}_doubt") for name in doubts}
-    strongest = F.greatest(
-        *(F.struct(doubt.alias("doubt"), F.lit(name).alias("name")) for name, doubt in doubts.items())
-    )
+    signals = _signals()
+    doubts = [f"{name}_doubt" for name in signals]
+    scored = compared.select("row_id", *map(_doubt, signals.values())).toDF("row_id", *doubts)
+    strongest = F.array_position(F.array(*doubts), F.greatest(*doubts)).cast("int")
     return scored.select(
         "row_id",
-        (1 - reduce(mul, (1 - doubt for doubt in doubts.values()))).alias("score"),
-        strongest["name"].alias("main_signal"),
-        *doubts.values(),
+        (1 - math.prod(1 - F.col(doubt) for doubt in doubts)).alias("score"),
+        F.element_at(F.lit(list(signals)), strongest).alias("main_signal"),
+        *doubts,
     )

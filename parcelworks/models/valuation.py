@@ -109,8 +109,9 @@ def _without_slips(sales: DataFrame) -> DataFrame:
     medians = sales.groupBy("area_name_en").agg(
         F.percentile_approx(F.rint(10 * _log_price()) / 10, 0.5).alias("typical")
     )
+    is_plausible = F.abs(_log_price() - F.col("typical")) < SLIP
     compared = join_summary(sales, medians, ["area_name_en"])
-    return materialize(compared.where(F.abs(_log_price() - F.col("typical")) < SLIP).drop("typical"))
+    return materialize(compared.where(is_plausible).drop("typical"))
 
 
 def _fit_areas(sales: DataFrame, market: Market) -> DataFrame:

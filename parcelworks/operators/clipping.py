@@ -56,13 +56,13 @@ def _clip_pass(rows: DataFrame, keys: Sequence[str], sigmas: float, tail: int) -
     position = F.col("position")
     in_tail = (position <= tail) | (position > F.col("group_size") - tail)
     between = F.when(~in_tail, F.col("value"))
-    moments = (F.count, F.avg, F.var_pop, F.min, F.max)
+    moments = (moment(between) for moment in (F.count, F.avg, F.var_pop, F.min, F.max))
     groups = (
         in_order(rows, keys, ["value", "id"])
         .groupBy(*keys)
         .agg(
             F.collect_list(F.when(in_tail, F.col("value"))).alias("tails"),
-            F.struct(*(moment(between).alias(moment.__name__) for moment in moments)).alias("inner"),
+            F.struct(*moments).alias("inner"),
             F.coalesce(F.max("total"), F.count("*")).alias("total"),
             F.max("steps").alias("earlier_steps"),
         )

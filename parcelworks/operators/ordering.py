@@ -43,8 +43,9 @@ def _sample(df: DataFrame, columns: Sequence[str]) -> list[Row]:
 
 def _cut(df: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> DataFrame:
     """Add the number of ``cuts`` at or below each row, by a binary search in generated code."""
-    df = df.withColumns({_POINT: F.struct(*columns), _SLICE: F.lit(0)})
-    points = F.lit(ArrayType(df.schema[_POINT].dataType).json())
+    point_type = df.select(*columns).schema.toNullable()
+    df = df.withColumns({_POINT: F.struct(*columns).cast(point_type), _SLICE: F.lit(0)})
+    points = F.lit(ArrayType(point_type).json())
     node = F.col(_SLICE)
     for depth in reversed(range(len(cuts).bit_length())):
         level = ",".join(cuts[2**depth - 1 :: 2 ** (depth + 1)])

@@ -60,7 +60,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     return _one_per_key(df, keys, order_by, F.max_by)
 
 
-def drop_repeats(df: DataFrame, order_by: Sequence[str], *, ignore: Sequence[str] = ()) -> DataFrame:
+def drop_repeats(
+    df: DataFrame, order_by: Sequence[str], *, ignore: Sequence[str] = ()
+) -> DataFrame:
     """Keep the first of rows that are equal apart from ``order_by`` and ``ignore``."""
     return first_per_key(df, other_columns(df, [*order_by, *ignore]), order_by)
 

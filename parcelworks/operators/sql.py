@@ -73,7 +73,9 @@ LISTING_PER_RENT = f"""
 SELECT *, count(*) OVER (PARTITION BY rent) AS count FROM ({LISTINGS})
 QUALIFY row_id = min(row_id) OVER (PARTITION BY rent)
 """
-DISTINCT_POSTINGS = f"SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM ({LISTINGS}) GROUP BY ALL"
+DISTINCT_POSTINGS = f"""
+SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM ({LISTINGS}) GROUP BY ALL
+"""
 VALUATION_NULL_COUNTS = null_counts(VALUATIONS)
 VALUATION_COUNT = "SELECT count(*) AS row_count FROM valuations"
 NUMBERED_VALUATIONS = "SELECT row_number() OVER (ORDER BY row_id) AS row_label, * FROM valuations"

@@ -59,9 +59,10 @@ def run_sales_job(
     input_dir: str,
     output_dir: str,
     rules: sales.SalesRules = sales.DEFAULT_RULES,
+    types: str = VALUATION_RECORD,
 ) -> dict[str, DataFrame]:
     """Run ``publish_sales`` on a folder of delivered files, setting malformed records aside."""
-    records, malformed = read_deliveries(spark, input_dir, VALUATION_RECORD)
+    records, malformed = read_deliveries(spark, input_dir, types)
     set_aside(malformed, output_dir, "malformed_valuations")
     return publish_sales(records, output_dir, replace(rules, order_by=DELIVERY_ORDER))
 
@@ -93,9 +94,10 @@ def run_rental_job(
     input_dir: str,
     output_dir: str,
     rules: rentals.RentalRules = rentals.DEFAULT_RULES,
+    types: str = LISTING_RECORD,
 ) -> dict[str, DataFrame]:
     """Run ``publish_rentals`` on a folder of delivered files, setting malformed records aside."""
-    records, malformed = read_deliveries(spark, input_dir, LISTING_RECORD)
+    records, malformed = read_deliveries(spark, input_dir, types)
     set_aside(malformed, output_dir, "malformed_listings")
     return publish_rentals(records, output_dir, replace(rules, order_by=DELIVERY_ORDER))
 
@@ -112,7 +114,8 @@ def run_fx_job(
 
     If a series is missing, the job fails before it touches the earlier output.
     """
-    table = with_calendar_labels(dollar_rates(observations, start, as_of, newest_by=newest_by))
+    rates = dollar_rates(observations, start, as_of, newest_by=newest_by)
+    table = materialize(with_calendar_labels(rates))
     save_monthly_fx(table, output_dir)
     return table
 
@@ -127,7 +130,7 @@ def run_fx_download_job(
     """Run the exchange-rate job on downloaded files; the last by ``file_id`` and path wins."""
     files = fx_downloads.read_downloads(spark, input_dir, list(SERIES_CURRENCIES))
     set_aside(fx_downloads.unusable_downloads(files), output_dir, "unusable_downloads")
-    rates = fx_downloads.downloaded_rates(files, start, as_of).select(
-        "series_id", "obs_date", "value", F.struct("file_id", "file_path", "line_no").alias("origin")
-    )
-    return run_fx_job(rates, output_dir, start, as_of, newest_by="origin")
+    origin = F.struct("file_id", "file_path", "line_no").alias("origin")
+    rates = fx_downloads.downloaded_rates(files, start, as_of)
+    observations = rates.select("series_id", "obs_date", "value", origin)
+    return run_fx_job(observations, output_dir, start, as_of, newest_by="origin")

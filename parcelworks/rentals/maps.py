@@ -50,11 +50,9 @@ def hotspots(listings: DataFrame, cells_per_degree: int = 256, min_listings: int
         .agg(F.min("row_id").alias("a"), F.count("*").alias("rows"), F.sum("rent").alias("rents"))
         .where(F.col("rows") >= min_listings)
     )
-    around = (
-        F.struct((F.col("cell_y") + north).alias("cell_y"), (F.col("cell_x") + east).alias("cell_x"))
-        for north, east in _NEIGHBOUR_STEPS
-    )
-    reached = dense.select(F.col("a").alias("b"), F.inline(F.array(*around)))
+    around = (F.struct(F.col("cell_y") + dy, F.col("cell_x") + dx) for dy, dx in _NEIGHBOUR_STEPS)
+    neighbours = F.inline(F.array(*around)).alias("cell_y", "cell_x")
+    reached = dense.select(F.col("a").alias("b"), neighbours)
     districts = connected_components(dense.join(reached, ["cell_y", "cell_x"]))
     return (
         rename_nodes(dense.withColumn("district", F.col("a")), "district", districts)
@@ -93,12 +91,12 @@ def fill_missing_coordinates(listings: DataFrame) -> DataFrame:
         .groupBy("source", "place")
         .agg(*(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in axes))
     )
-    preference = F.when(has_position(), F.array_position(F.lit(list(sources)), F.col("source")))
+    priority = F.when(has_position(), F.array_position(F.lit(list(sources)), F.col("source")))
     return (
         join_summary(wanted, centres, ["source", "place"], "left")
         .groupBy("row_id")
         .agg(
-            F.coalesce(F.min_by("source", preference), F.lit("none")).alias("filled_from"),
-            *(F.min_by(axis, preference).alias(axis) for axis in axes),
+            F.coalesce(F.min_by("source", priority), F.lit("none")).alias("filled_from"),
+            *(F.min_by(axis, priority).alias(axis) for axis in axes),
         )
     )

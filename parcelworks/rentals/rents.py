@@ -38,7 +38,9 @@ def rent_percentile_ranks(listings: DataFrame) -> DataFrame:
         {"peers": F.col("group_size"), "peer_share_below": share_below}
     )
     ranked = join_null_safe(rents, among_peers.join(in_market, "rent"), [*peer_group, "rent"])
-    return ranked.select("row_id", "market_share_below", "market_decile", "peers", "peer_share_below")
+    return ranked.select(
+        "row_id", "market_share_below", "market_decile", "peers", "peer_share_below"
+    )
 
 
 def furnishing_premium(listings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The rental reports restated in DuckDB SQL, with no regard for scale, for tests to compare with."""
+"""The rental reports restated in DuckDB SQL, for tests to compare with."""
 
 from parcelworks.functions.sql import date, positive, tidy, usd
 from parcelworks.operators.sql import LISTINGS, null_counts
@@ -214,7 +214,8 @@ WITH postings AS (
 )
 SELECT first(row_id ORDER BY posted, row_id) AS first_row_id, min(posted) AS start_date,
     max(ended) AS end_date, count(*) AS postings,
-    first(rent ORDER BY posted, row_id) AS first_rent, last(rent ORDER BY posted, row_id) AS last_rent
+    first(rent ORDER BY posted, row_id) AS first_rent,
+    last(rent ORDER BY posted, row_id) AS last_rent
 FROM spells GROUP BY home, spell
 """
 
@@ -240,7 +241,8 @@ WITH RECURSIVE homes AS MATERIALIZED (
     FROM homes AS a JOIN homes AS b USING (beds, address) WHERE abs(a.size - b.size) <= 5
     UNION
     SELECT a.row_id, b.row_id
-    FROM homes AS a JOIN homes AS b USING (beds, latitude, longitude) WHERE abs(a.size - b.size) <= 5
+    FROM homes AS a JOIN homes AS b USING (beds, latitude, longitude)
+    WHERE abs(a.size - b.size) <= 5
 ), reach AS (
     SELECT row_id, row_id AS origin FROM rental_listings
     UNION

@@ -61,7 +61,8 @@ def mixed_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuations that cleaning discards and why, read back from their quarantine."""
-    stored = quality.quarantine_rejects(load_valuations(spark, data_dir), new_folder(spark, "sales"))
+    valuations = load_valuations(spark, data_dir)
+    stored = quality.quarantine_rejects(valuations, new_folder(spark, "sales"))
     return stored.select("row_id", "procedure_number", "instance_date", "reason")
 
 

@@ -1,4 +1,4 @@
-"""The sales reports restated in DuckDB SQL, with no regard for scale, for tests to compare with."""
+"""The sales reports restated in DuckDB SQL, for tests to compare with."""
 
 from parcelworks.functions.sql import (
     LAYOUTS,

@@ -32,7 +32,7 @@ def restore_files(
 
 
 def restore_lines(lines: DataFrame) -> str:
-    """Write rows back as one headed CSV file per ``file_name``, in a new folder that is returned."""
+    """Write rows back as one headed CSV file per ``file_name``; return their new folder."""
     target = new_folder(lines.sparkSession, "restored")
     by_file = lines.withColumn("file_name", F.url_encode("file_name")).repartition("file_name")
     by_file.write.partitionBy("file_name").options(**WRITE_OPTIONS).csv(target)

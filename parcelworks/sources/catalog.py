@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -11,17 +12,19 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", args=[name])
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType | None = None
+) -> DataFrame:
     """Point ``name`` at the Parquet files in ``path``, whatever it stood for before."""
     drop_table(spark, name)
-    return spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def replace_table(df: DataFrame, name: str, output_dir: str) -> DataFrame:
     """Store ``df`` as table ``name``, with its files in ``<output_dir>/<name>``, and return it."""
     path = f"{output_dir}/{name}"
     df.write.mode("overwrite").parquet(path)
-    return register_table(df.sparkSession, name, path)
+    return register_table(df.sparkSession, name, path, df.schema)
 
 
 def run_sql(spark: SparkSession, statement: str, values: Sequence[object] = ()) -> DataFrame:

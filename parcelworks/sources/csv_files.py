@@ -1,16 +1,12 @@
-"""CSV exports: one file, or a folder of parts that share a header."""
+"""Published CSV folders, whose parts share a header."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from parcelworks.functions.names import as_column, other_columns, quoted
 from parcelworks.functions.numbers import parse_number
 from parcelworks.functions.text import missing_to_null
-from parcelworks.sources.workspace import materialize
 
-# The columns that ``read_export`` adds, which together put records in the order of their files.
-EXPORT_ORDER = ("file_path", "split_start", "scan_no")
 # What Spark and pandas call a first column whose header is empty.
 UNNAMED_LABEL_COLUMNS = ("_c0", "Unnamed: 0")
 
@@ -31,18 +27,15 @@ def typed_field(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: str | None = None, *, multiline: bool = True
-) -> DataFrame:
-    """Read a headed export, with missing-value tokens as nulls.
+def read_csv(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
+    """Read headed parts, one task each, with missing-value tokens as nulls.
 
     ``types`` is a DDL list matched to the header by name, ignoring case and order. Columns it
-    does not name stay text. Pass ``multiline=False`` if no field holds a line break: Spark can
-    then split one large file among tasks.
+    does not name stay text. Files from outside belong with ``deliveries.read_deliveries``.
     """
     fields = StructType.fromDDL(types) if types else []
     declared = {field.name.lower(): field.dataType for field in fields}
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True)
 
     def convert(name: str) -> Column:
         text = missing_to_null(name)
@@ -51,18 +44,6 @@ def read_csv(
     return raw.select(*(convert(name).alias(name) for name in raw.columns))
 
 
-def read_export(
-    spark: SparkSession, path: str, types: str | None = None, *, multiline: bool = True
-) -> DataFrame:
-    """Read like ``read_csv`` and add ``EXPORT_ORDER``, for exports that have no row id.
-
-    The text is parsed once into the shared folder, which also fixes the order for good.
-    """
-    place = "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"
-    records = read_csv(spark, path, types, multiline=multiline)
-    return materialize(records.withColumns(dict(zip(EXPORT_ORDER, map(F.expr, place)))))
-
-
 def write_csv(
     df: DataFrame, path: str, *, label: str | None = None, mode: str = "errorifexists"
 ) -> None:

@@ -1,9 +1,9 @@
 """Delivered CSV files, each with a header of its own.
 
 Spark's CSV reader binds one header to a whole folder, and it can neither number records nor
-tell a surplus empty field from a missing one. Deliveries are therefore read one file per row and
-cut into records and fields by JVM expressions. Files are spread over tasks, and each must fit in
-a task's memory; a single very large export belongs with ``csv_files.read_csv``.
+tell a surplus empty field from a missing one. Deliveries are therefore read as text and cut into
+records and fields by JVM expressions. A small file is read as one row, which needs no shuffle; a
+large one is split among tasks by ``large_csv``.
 
 A file may lie anywhere below the folder. A ``file_id=<n>`` folder on its path gives its order of
 arrival, and a ``file_name=<URL-encoded name>`` folder the name that it was sent under.
@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelworks.functions.names import quoted
 from parcelworks.functions.text import missing_to_null
+from parcelworks.operators.joins import join_summary
 from parcelworks.session import listing_settings, unless_set
-from parcelworks.sources.csv_files import typed_field
+from parcelworks.sources.csv_files import read_csv, typed_field
+from parcelworks.sources.large_csv import assemble_records
 from parcelworks.sources.workspace import materialize
 
 # The columns that say where a record came from, in the order that records are taken.
 DELIVERY_ORDER = ("file_id", "file_path", "record_no")
-WHOLE_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
+LARGE_FILE_BYTES = 16 * 2**20
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A﻿|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def folder_value(key: str) -> Column:
@@ -40,27 +43,64 @@ def delivery_name() -> Column:
     return F.coalesce(F.try_url_decode(F.try_url_decode(sent_as)), own_name)
 
 
+def _with_origin(df: DataFrame, uri: str, *columns: Column | str) -> DataFrame:
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    located = df.select(path.alias("file_path"), *columns)
+    return located.select(folder_value("file_id").try_cast("long").alias("file_id"), "*")
+
+
 def describe_files(whole_files: DataFrame) -> DataFrame:
     """Turn a batch or streaming whole-file text scan into ``file_id, file_path, content``."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    files = whole_files.select(path.alias("file_path"), F.col("value").alias("content"))
-    return files.select(folder_value("file_id").try_cast("long").alias("file_id"), "*")
+    return _with_origin(whole_files, "_metadata.file_path", F.col("value").alias("content"))
+
+
+def _scan_text(spark: SparkSession, *folders: str, **options: object) -> DataFrame:
+    reader = spark.read.format("text").options(recursiveFileLookup=True, **options)
+    with unless_set(spark, listing_settings(spark)):
+        return reader.load(list(folders))
 
 
 def read_files(spark: SparkSession, *folders: str) -> DataFrame:
     """Read every file below the folders as one row of ``file_id, file_path, content``."""
-    reader = spark.read.format("text").options(**WHOLE_FILE_OPTIONS)
-    with unless_set(spark, listing_settings(spark)):
-        return describe_files(reader.load(list(folders)))
+    return describe_files(_scan_text(spark, *folders, wholetext=True))
+
+
+def split_records(content: Column) -> Column:
+    """Cut the text of a file into its non-empty records, the header first."""
+    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """Cut a record into its unquoted fields."""
+
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.transform(quoted, unquote)
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.transform(as_written, unquote)
+
+
+def _with_layout(files: DataFrame, header: Column, schema: StructType) -> DataFrame:
+    """Add each header's ``width`` and the ``places`` in it of the wanted columns, -1 if absent."""
+    wanted = F.lit([name.lower() for name in schema.names])
+    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    named = files.withColumn("names", split_fields(F.lower(header)))
+    return named.withColumns({"width": F.size("names"), "places": places})
+
+
+def _typed_records(records: DataFrame, origin: list[str], schema: StructType) -> DataFrame:
+    # Coming out of a generator, the fields are split once however many later filters read them.
+    fields = F.explode(F.array(F.transform(split_fields(F.col("record")), missing_to_null)))
+    return records.withColumn("fields", fields).select(
+        *origin,
+        "record_no",
+        *(
+            typed_field(F.expr(f"get(fields, places[{i}])"), field.dataType).alias(field.name)
+            for i, field in enumerate(schema)
+        ),
+        F.when(F.size("fields") > F.col("width"), F.col("record")).alias("malformed_record"),
+    )
 
 
 def parse_deliveries(files: DataFrame, types: str) -> DataFrame:
@@ -72,30 +112,24 @@ def parse_deliveries(files: DataFrame, types: str) -> DataFrame:
     header, and is null for all others.
     """
     schema = StructType.fromDDL(types)
-    origin = [name for name in files.columns if name != "content"]
-    wanted = F.lit([field.name.lower() for field in schema])
-    split = files.select(*origin, F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("lines"))
-    headed = split.withColumn("header", _fields(F.lower(F.get("lines", 0)))).select(
-        *origin,
-        "lines",
-        F.size("header").alias("width"),
-        F.transform(wanted, lambda name: F.array_position("header", name) - 1).alias("places"),
-    )
-    records = headed.select(
-        "*", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "record")
-    )
-    # Coming out of a generator, the fields are split once however many later filters read them.
-    fields = F.explode(F.array(F.transform(_fields(F.col("record")), missing_to_null)))
-    values = (
-        typed_field(F.get("fields", F.get("places", i).cast("int")), field.dataType)
-        for i, field in enumerate(schema)
-    )
-    return records.withColumn("fields", fields).select(
-        *origin,
-        (F.col("index") + 1).cast("long").alias("record_no"),
-        *(value.alias(name) for value, name in zip(values, schema.names)),
-        F.when(F.size("fields") > F.col("width"), F.col("record")).alias("malformed_record"),
+    split = files.withColumn("records", split_records(F.col("content")))
+    body = F.posexplode(F.slice("records", 2, F.size("records")))
+    records = (
+        _with_layout(split, F.get("records", 0), schema)
+        .select("*", body.alias("index", "record"))
+        .withColumn("record_no", F.col("index").cast("long") + 1)
     )
+    return _typed_records(records, files.drop("content").columns, schema)
+
+
+def _parse_large_deliveries(text_lines: DataFrame, types: str) -> DataFrame:
+    schema = StructType.fromDDL(types)
+    records = assemble_records(text_lines)
+    is_header = F.col("record_no") == 0
+    files = _with_origin(records.where(is_header), "file_uri", "file_uri", "record")
+    layouts = _with_layout(files, F.regexp_replace("record", r"\A\ufeff", ""), schema)
+    laid_out = join_summary(records.where(~is_header), layouts.drop("record"), ["file_uri"])
+    return _typed_records(laid_out, ["file_id", "file_path"], schema)
 
 
 def split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,6 +141,24 @@ def split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def read_deliveries(spark: SparkSession, folder: str, types: str) -> tuple[DataFrame, DataFrame]:
-    """Parse a folder of deliveries once; return its well-formed and its malformed records."""
-    return split_malformed(materialize(parse_deliveries(read_files(spark, folder), types)))
+def read_deliveries(
+    spark: SparkSession, path: str, types: str, *, large_file_bytes: int = LARGE_FILE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Parse a file or a folder once, as ``parse_deliveries`` does, whatever the files' sizes.
+
+    Returns the well-formed and the malformed records.
+    """
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    whole_files = _scan_text(spark, path, wholetext=True)
+    records = parse_deliveries(describe_files(whole_files.where(~is_large)), types)
+    # A filter on file size is applied to the listing, so this test opens no file.
+    if whole_files.where(is_large).rdd.getNumPartitions():
+        text_lines = _scan_text(spark, path, lineSep="\n").where(is_large)
+        records = records.union(_parse_large_deliveries(text_lines, types))
+    return split_malformed(materialize(records))
+
+
+def with_unknown_columns(spark: SparkSession, path: str, types: str) -> str:
+    """List every column of an export's header as it spells them, as text unless in ``types``."""
+    columns = read_csv(spark, path, types).dtypes
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns)

@@ -1,0 +1,93 @@
+"""Finding the records of CSV files that are too large for one task.
+
+Spark cannot split a CSV file whose fields may hold line breaks, because a task that starts in the
+middle does not know whether it is inside quotes. So each split works out its records for both
+cases, and a summary with one row per split then tells which case holds. Throughout, a pair of
+values is indexed by the case: 0 for starting outside quotes and 1 for starting inside.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from parcelworks.operators.joins import join_summary
+from parcelworks.sources.workspace import materialize
+
+_LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def _for_both_cases(value: Callable[[int], Column]) -> Column:
+    return F.array(value(0), value(1))
+
+
+def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """From whether each piece of text ``ends`` inside quotes, add that for all text up to it."""
+    ends, flips = F.col("ends"), F.col("flips")
+    # A piece either keeps the state, flips it, or ends the same way whatever came before.
+    last_reset = F.last(F.when(ends[0] == ends[1], ends[0] + flips), ignorenulls=True)
+    after = _for_both_cases(lambda case: (F.coalesce("reset", F.lit(case)) + flips) % 2)
+    return (
+        pieces.withColumn("flips", F.count_if(ends[0] > ends[1]).over(order))
+        .withColumn("reset", last_reset.over(order))
+        .withColumn("after", after.cast("array<int>"))
+        .withColumn("before", F.coalesce(F.lag("after").over(order), _for_both_cases(F.lit)))
+        .drop("ends", "flips", "reset")
+    )
+
+
+def _counted_lines(text_lines: DataFrame) -> DataFrame:
+    """Give each line the number of records ``begun`` in its split up to it."""
+    line = F.col("value")
+    ends = _for_both_cases(
+        lambda case: F.concat(F.lit('"' * case), line).rlike(_LEAVES_QUOTE_OPEN).cast("int")
+    )
+    lines = text_lines.select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        line.alias("line"),
+        F.when(line.contains('"'), ends).otherwise(_for_both_cases(F.lit)).alias("ends"),
+        (~line.rlike(r"\A\ufeff?\r?\z")).alias("has_text"),
+    )
+    in_split = Window.partitionBy("file_uri", "split").orderBy("line_id")
+    begun = _for_both_cases(
+        lambda case: F.count_if(F.col("has_text") & (F.col("before")[case] == 0)).over(in_split)
+    )
+    return _chain(lines, in_split).withColumn("begun", begun)
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Tell each split its true ``case`` and how many records began before it."""
+    splits = lines.groupBy("file_uri", "split").agg(
+        _for_both_cases(lambda case: F.max_by(F.col("after")[case], "line_id")).alias("ends"),
+        _for_both_cases(lambda case: F.max(F.col("begun")[case])).alias("begun"),
+    )
+    in_file = Window.partitionBy("file_uri").orderBy("split")
+    is_cut_off = F.lead("split").over(in_file).isNull() & (F.col("after")[0] == 1)
+    failure = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_uri"))
+    case = F.col("before")[0]
+    own = F.get("begun", case)
+    return _chain(splits, in_file).select(
+        "file_uri",
+        "split",
+        F.when(is_cut_off, failure).otherwise(case).alias("case"),
+        (F.sum(own).over(in_file) - own).alias("begun_before"),
+    )
+
+
+def assemble_records(text_lines: DataFrame) -> DataFrame:
+    """Turn a text scan split at line feeds into ``file_uri, record_no, record``; 0 is the header.
+
+    Only the lines of records that span several are grouped again. A quote that is never closed is
+    an error, since it would make the rest of its file one field.
+    """
+    lines = materialize(_counted_lines(text_lines))
+    placed = join_summary(lines, _split_starts(lines), ["file_uri", "split"])
+    record_no = F.col("begun_before") + F.get("begun", "case") - 1
+    is_whole = (F.get("before", "case") == 0) & (F.get("after", "case") == 0)
+    single = placed.where(is_whole & F.col("has_text")).select("file_uri", record_no, "line")
+    parts = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
+    joined = placed.where(~is_whole).groupBy("file_uri", record_no).agg(F.array_join(parts, "\n"))
+    records = single.union(joined).toDF("file_uri", "record_no", "record")
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))

@@ -22,7 +22,8 @@ class AggregateTable:
             # A repeated batch must still be computed, or Spark would not save its state.
             changed.write.format("noop").mode("append").save()
         else:
-            self._table.upsert(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            versioned = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self._table.upsert(batch_id, versioned)
 
     def follow(self, aggregate: DataFrame) -> DataStreamWriter:
         """Make the writer that keeps the table current."""

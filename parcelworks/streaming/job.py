@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelworks.operators.batches import split_into_batches
 from parcelworks.session import listing_settings, unless_set
-from parcelworks.sources.deliveries import WHOLE_FILE_OPTIONS, describe_files
+from parcelworks.sources.deliveries import describe_files
 
 # A backlog is worked off in batches of this size, which also bounds what one key can bring.
 MAX_BATCH_BYTES = 16 * 2**30
@@ -37,7 +37,9 @@ def stream_files(
     spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Follow the deliveries that arrive below a folder, one row per file."""
-    reader = spark.readStream.options(**WHOLE_FILE_OPTIONS, maxBytesPerTrigger=max_batch_bytes)
+    reader = spark.readStream.options(
+        wholetext=True, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
+    )
     with unless_set(spark, listing_settings(spark)):
         return describe_files(reader.format("text").load(folder))
 

@@ -18,7 +18,8 @@ REPLAY_BATCHES = 3
 
 
 def _replay(job: StreamJob, data_dir: str, table: str, arrival: str) -> DataFrame:
-    return job.replay(load_table(job.spark, data_dir, table), SCHEMAS[table], arrival, REPLAY_BATCHES)
+    rows = load_table(job.spark, data_dir, table)
+    return job.replay(rows, SCHEMAS[table], arrival, REPLAY_BATCHES)
 
 
 def stream_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelworks.changes.feed import change_status, is_valid_change
 from parcelworks.currencies import AED_PER_USD
 from parcelworks.functions.numbers import if_positive_finite
-from parcelworks.operators.joins import join_summary
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
+from parcelworks.sources.workspace import materialize
 from parcelworks.streaming.aggregates import AggregateTable
 from parcelworks.streaming.job import StreamJob
 
@@ -48,8 +48,9 @@ def completion_times(milestones: DataFrame, limit_days: int) -> DataFrame:
     entries = milestones.where(status == "ENTERED").groupBy("procedure_number")
     entered_at = F.col("entered_at")
     in_time = at.between(entered_at, entered_at + F.make_dt_interval(F.lit(limit_days)))
+    # With the entries materialised, adaptive execution can split a procedure with many changes.
     return (
-        join_summary(milestones, entries.agg(F.min(at).alias("entered_at")), ["procedure_number"])
+        milestones.join(materialize(entries.agg(F.min(at).alias("entered_at"))), "procedure_number")
         .groupBy("procedure_number", "entered_at")
         .agg(F.min(F.when((status == "COMPLETED") & in_time, at)).alias("completed_at"))
         .withColumn("seconds_taken", (F.col("completed_at") - entered_at).cast("long"))

@@ -33,6 +33,7 @@ JUNE = dt.datetime(2025, 6, 1)
 PLACES = ["Marina", "Marina", " MARINA\t", "ra's al-bay", "Île 1st (jvc)", "حي Two"]
 ODD_TEXT = [None, "", " \xa0", "n/a", "none", "NULL", "Marina  West", 'say "hi", then\r\nleave']
 ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -5.0]
+ODD_AGES = [None, -1, 3650, 3651, 2**40]
 ODD_DATES = [
     None,
     "",
@@ -108,7 +109,7 @@ class AwkwardMarket(random.Random):
             "furnishing": self.mostly(self.choice(["Furnished", "unfurnished"]), ODD_TEXT),
             "purpose": "for rent",
             "posted_date": self.mostly(self.day(dt.date(2023, 1, 1), 950), ODD_DATES),
-            "age_of_listing_in_days": self.mostly(self.randrange(90), [None, -1, 3650, 3651, 2**40]),
+            "age_of_listing_in_days": self.mostly(self.randrange(90), ODD_AGES),
             "location": self.mostly(self.choice(PLACES), ODD_TEXT),
             "city": self.mostly("Dubai", [None, None, "dubai", "Elsewhere"], 0.2),
             "latitude": self.mostly(north + tower * 4e-4 + jitter, [*ODD_NUMBERS, 91.0]),
@@ -152,12 +153,11 @@ class AwkwardMarket(random.Random):
     def index_lines(self):
         def line(row_id):
             year, month, rent = self.randrange(2021, 2026), self.randrange(1, 13), 5000 + row_id
+            name, date = self.choice(["apartments.csv", "villas.csv"]), f"{month}/1/{year % 100}"
             return {
                 "row_id": row_id,
-                "file_name": self.mostly(
-                    self.choice(["apartments.csv", "villas.csv"]), ["a+b 100%/é.csv.csv", "", "villas"]
-                ),
-                "date": self.mostly(f"{month}/1/{year % 100}", [None, "tbc", "2/30/21", "1/1/2021"]),
+                "file_name": self.mostly(name, ["a+b 100%/é.csv.csv", "", "villas"]),
+                "date": self.mostly(date, [None, "tbc", "2/30/21", "1/1/2021"]),
                 "year": self.mostly(year, [None, 21, 1921]),
                 "month": self.mostly("May", ODD_TEXT),
                 "average_monthly_rent_aed": self.mostly(rent, [None, 0, 2**62]),
@@ -177,8 +177,9 @@ class AwkwardMarket(random.Random):
         writer.writerow([name.capitalize() for name in header] + ["branch"])
         for row in rows:
             fields = [self.mostly(row[name], ["#N/A", "1,200", "12d"], 0.01) for name in header]
-            writer.writerow(self.mostly([*fields, "B1"], [[], fields[:3], [*fields, "B1", ""]], 0.1))
-        content = self.choice(["", "﻿"]) + text.getvalue()
+            damaged = [[], fields[:3], [*fields, "B1", ""]]
+            writer.writerow(self.mostly([*fields, "B1"], damaged, 0.1))
+        content = self.choice(["", "\ufeff"]) + text.getvalue()
         return self.choice([content, content.rstrip("\r\n")])
 
     def deliveries(self, make):
@@ -198,7 +199,7 @@ class AwkwardMarket(random.Random):
         lines += "2013-01-01,\n2014-01-01,1,2\n2015-01-01,inf\n2016-01-01\n2025-05-01,-2e-1\n2025-0"
         files = [
             ("EXUSEU", f"DATE,EXUSEU\n{lines}"),
-            ("EXUSEU", f"﻿observation_date,EXUSEU\n{lines}".replace("\n", "\r\n")),
+            ("EXUSEU", f"\ufeffobservation_date,EXUSEU\n{lines}".replace("\n", "\r\n")),
             ("EXUSUK", f"DATE,EXUSEU\n{lines}"),
             ("EXJPUS", None),
             ("EXCAUS", f"\nDATE,EXCAUS\n{lines}"),

@@ -39,7 +39,8 @@ def sigma_clip(values):
 def whole_metres(first, second):
     lat1, lon1, lat2, lon2 = map(math.radians, (*first, *second))
     across = math.cos(lat1) * math.cos(lat2) * math.sin((lon1 - lon2) / 2) ** 2
-    return round(2 * 6_371_000 * math.asin(min(1, math.sqrt(math.sin((lat1 - lat2) / 2) ** 2 + across))))
+    along = math.sin((lat1 - lat2) / 2) ** 2
+    return round(2 * 6_371_000 * math.asin(min(1, math.sqrt(along + across))))
 
 
 def nearest(points, k, radius_m):

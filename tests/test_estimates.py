@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from parcelworks.functions.sql import positive
 from parcelworks.market import queries as market
 from parcelworks.rentals import queries as rentals
 from parcelworks.rentals.rents import stratified_sample
@@ -77,9 +78,8 @@ def test_every_frequent_address_is_found(spark, any_market):
 
 
 def test_frequent_addresses_stand_out_from_more_than_a_sketch_can_hold(spark):
-    postings = spark.range(150_000).selectExpr(
-        "concat('Tower ', CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN id % 47 ELSE id END) address"
-    )
+    tower = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN id % 47 ELSE id END"
+    postings = spark.range(150_000).selectExpr(f"concat('Tower ', {tower}) AS address")
     counts = postings.toPandas().address.value_counts()
     assert_frequent(dict(rows(frequent_addresses(postings))), counts)
 
@@ -101,7 +101,7 @@ def test_the_sample_takes_a_fair_tenth_of_every_location(spark, any_market):
 
 def test_clipped_rents_match_clipping_each_group_by_hand(spark, any_market):
     groups = {}
-    priced = f"SELECT location, beds::TEXT, rent FROM ({CITY_RENTALS}) WHERE rent > 0 AND rent < 'inf'"
+    priced = f"SELECT location, beds::TEXT, rent FROM ({CITY_RENTALS}) WHERE {positive('rent')}"
     for location, beds, rent in duckdb_frame(priced, any_market).itertuples(index=False):
         key = location and location.strip().title(), beds and int(beds)
         groups.setdefault(key, []).append(rent)

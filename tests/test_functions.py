@@ -11,7 +11,7 @@ from parcelworks.functions import dates, geo, numbers, text
 from tests.helpers import rows, table
 
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
-ALPHABET = "abzABZ  019-'(.$\\" + WHITE_SPACE + "éÉāÎßǆǅŉﬁª²ʼⅰحي語😀́"
+ALPHABET = "abzABZ  019-'(.$\\" + WHITE_SPACE + "éÉāÎßǆǅŉﬁª²\u02bcⅰحي語😀\u0301"
 
 
 def evaluate(spark, expression, values, ddl="v string"):
@@ -23,7 +23,8 @@ def evaluate(spark, expression, values, ddl="v string"):
 @given(st.lists(st.text(ALPHABET, max_size=12), min_size=60, max_size=60))
 def test_text_functions_agree_with_python(spark, samples):
     results = F.array(text.strip("v"), text.title_case("v"), text.tidy("v"), text.tidy_key("v"))
-    expected = [[s.strip(), s.title(), s.strip().title(), s.strip().title() or None] for s in samples]
+    tidied = [sample.strip().title() for sample in samples]
+    expected = [[s.strip(), s.title(), tidy, tidy or None] for s, tidy in zip(samples, tidied)]
     assert evaluate(spark, results, samples) == expected
 
 

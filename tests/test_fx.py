@@ -77,10 +77,11 @@ def test_the_job_also_runs_on_downloaded_files(spark, tmp_path):
 
 
 def test_each_currency_falls_back_to_its_own_last_usable_rate(spark):
-    rates = dollar_rates(observations(spark, ("EXJPUS", FEBRUARY, 0.0, 1), ("EXJPUS", MARCH, 80.0, 1)))
+    archive = observations(spark, ("EXJPUS", FEBRUARY, 0.0, 1), ("EXJPUS", MARCH, 80.0, 1))
     days = ["2009-12-31", "2010-02-28", "2010-03-01", "2030-01-01"]
-    sales = dated_sales(valuations(spark, *({"instance_date": d, "actual_worth": 3.67} for d in days)))
-    assert by_id(sales_in_buyer_currencies(sales, rates), "worth_jpy", "worth_cad") == [
+    raw = valuations(spark, *({"instance_date": day, "actual_worth": 3.67} for day in days))
+    converted = sales_in_buyer_currencies(dated_sales(raw), dollar_rates(archive))
+    assert by_id(converted, "worth_jpy", "worth_cad") == [
         (None, None),
         (91.1011, 1.0438),
         (80.0, 1.0438),

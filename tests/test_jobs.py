@@ -42,9 +42,9 @@ def test_a_single_export_keeps_its_headers_and_unknown_columns(spark, tmp_path):
         "Rent_category,Latitude,Longitude"
     )
     line = "007,{},36.7,0,2,villa,NA,for rent,bay,Dubai,yearly,high,25.0,55.0,{}"
-    lines = [line.format(*posting) for posting in [(367_000, 1), (110_100, 1), (110_100, 2), (5, 1)]]
+    lines = [line.format(rent, day) for day, rent in enumerate([367_000, 110_100, 110_100, 5])]
     write_files(tmp_path, {"export.csv": "\n".join([f"{header},Posted_date", *lines])})
-    run_command(spark, "rentals", tmp_path / "export.csv", tmp_path / "out", "--export")
+    run_command(spark, "rentals", tmp_path / "export.csv", tmp_path / "out", "--all-columns")
     saved_header, records = read_csv_parts(tmp_path / "out/clean_rentals_csv")
     assert saved_header == ["", *header.split(","), "rent_per_bed", "rent_per_bath"]
     assert [record[:3] for record in records] == [["1", "007", "30000.0"], ["2", "007", "100000.0"]]

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from parcelworks.functions.sql import positive
 from parcelworks.models import price_indices, queries, rent_models, suspicion, valuation
 from parcelworks.rentals.queries import load_listings
 from parcelworks.rentals.sql import CLEAN_RENTALS
@@ -41,12 +42,14 @@ def test_repeat_sales_levels_leave_no_pull_on_any_quarter(spark, any_market):
 
 
 def test_periods_cut_off_from_the_first_are_left_out(spark):
-    history = [(1, "A", 2020, 100), (1, "A", 2021, 150), (2, "B", 2022, 7), (2, "B", 2023, 9)]
-    raw = (
-        {"property_id": i, "area_name_en": a, "instance_date": f"{y}-01-05", "actual_worth": 3670.0 * p}
-        for i, a, y, p in history
-    )
-    sales = dated_sales(valuations(spark, *raw))
+    fields = ("property_id", "area_name_en", "instance_date", "actual_worth")
+    history = [
+        (1, "A", "2020-01-05", 367_000.0),
+        (1, "A", "2021-01-05", 550_500.0),
+        (2, "B", "2022-01-05", 7.0),
+        (2, "B", "2023-01-05", 9.0),
+    ]
+    sales = dated_sales(valuations(spark, *(dict(zip(fields, sale)) for sale in history)))
     effects = dict(rows(price_indices.area_year_effects(sales), "name", "factor"))
     assert effects == pytest.approx({"A": 100, "2020": 1, "2021": 1.5})
     index = price_indices.repeat_sales_index(repeat_sale_pairs(sales))
@@ -69,7 +72,7 @@ def test_hedonic_coefficients_equal_ordinary_least_squares(spark, any_market):
     homes = duckdb_frame(
         f"""SELECT location, ln(rent) AS y, ln(area_in_sqft) AS log_sqft, beds, baths,
             (furnishing IS NOT DISTINCT FROM 'Furnished')::INT AS furnished
-        FROM ({CLEAN_RENTALS}) WHERE isfinite(rent) AND area_in_sqft > 0 AND area_in_sqft < 'inf'""",
+        FROM ({CLEAN_RENTALS}) WHERE isfinite(rent) AND {positive("area_in_sqft")}""",
         any_market,
     ).dropna()
     within = homes.drop(columns="location") - homes.groupby("location").transform("mean")
@@ -108,11 +111,13 @@ def test_forecasts_beat_each_areas_historical_median(spark, sample_market):
     history = sales[sales.month_start < queries.FORECAST_CUTOFF].groupby("area_name_en")
     found = queries.area_price_forecast(spark, sample_market).toPandas()
     months = history.month_start.nunique()
-    assert found.area_name_en.value_counts().to_dict() == dict.fromkeys(months.index[months >= 24], 12)
+    established = months.index[months >= 24]
+    assert found.area_name_en.value_counts().to_dict() == dict.fromkeys(established, 12)
     actual = sales.groupby(["area_name_en", "month_start"]).worth_per_sqft.median().reset_index()
     tested = found.merge(actual)
-    flat = log_error(tested.area_name_en.map(history.worth_per_sqft.median()), tested.worth_per_sqft)
-    assert log_error(tested.forecast_worth_per_sqft, tested.worth_per_sqft).mean() <= 0.8 * flat.mean()
+    flat = tested.area_name_en.map(history.worth_per_sqft.median())
+    error = log_error(tested.forecast_worth_per_sqft, tested.worth_per_sqft).mean()
+    assert error <= 0.8 * log_error(flat, tested.worth_per_sqft).mean()
 
 
 def test_rent_bands_are_predicted_far_better_than_by_the_commonest(spark, sample_market):
@@ -135,7 +140,8 @@ def test_rent_bands_ignore_rents_and_held_out_labels(spark, awkward_market):
 def test_one_example_is_enough_to_predict_from(spark):
     blank = {"posted_date": None, "area_in_sqft": nan, "beds": None, "location": None, "type": None}
     raw = listings(spark, {"rent_category": "Low"}, blank)
-    assert rows(rent_models.classify_rent_bands(raw, queries.RENT_BAND_CUTOFF)) == [(2, "Medium", "Low")]
+    predicted = rent_models.classify_rent_bands(raw, queries.RENT_BAND_CUTOFF)
+    assert rows(predicted) == [(2, "Medium", "Low")]
 
 
 @pytest.mark.parametrize(

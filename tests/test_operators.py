@@ -50,7 +50,8 @@ def test_profile_treats_nan_as_missing_and_both_zeros_as_one_value(spark):
 
 def test_series_are_aligned_and_carried_forward(spark):
     jan, feb, mar, apr = (dt.date(2020, month, 1) for month in range(1, 5))
-    df = table(spark, "s string, d date, v double", [("a", jan, 1.0), ("a", mar, 3.0), ("b", mar, 9.0)])
+    data = [("a", jan, 1.0), ("a", mar, 3.0), ("b", mar, 9.0)]
+    df = table(spark, "s string, d date, v double", data)
     aligned = align_series(df, "d", "s", "v", {"a": "first", "b": "second"})
     assert rows(aligned, by=["d"]) == [(jan, 1.0, None), (mar, 3.0, 9.0)]
     filled = carry_forward(df, ["s"], "d", "month", "month", until=F.lit(apr))
@@ -137,7 +138,8 @@ def test_grouped_fit_leaves_the_same_residuals_as_explicit_intercepts(spark):
 
     intercepts = np.eye(30)[group]
     expected = residuals(np.hstack([intercepts, terms]), target)
-    assert residuals(intercepts, target - terms @ fit.coefficients) == pytest.approx(expected, abs=1e-7)
+    found = residuals(intercepts, target - terms @ fit.coefficients)
+    assert found == pytest.approx(expected, abs=1e-7)
     assert fit.weight == 400
 
 

@@ -60,7 +60,8 @@ def test_positions_and_neighbours_run_across_slices(frame, skewed):
     expected = []
     for members in sorted_groups(skewed).values():
         ids = [None, *(i for _, i in members), None]
-        expected += [(ids[p], p, len(members), ids[p - 1], ids[p + 1]) for p in range(1, len(ids) - 1)]
+        for place in range(1, len(members) + 1):
+            expected.append((ids[place], place, len(members), ids[place - 1], ids[place + 1]))
     placed = in_order(frame, ["key"], ["value", "id"], neighbours=["id"])
     found = rows(placed, "id", "position", "group_size", "previous.id", "following.id")
     assert sorted(found) == sorted(expected)

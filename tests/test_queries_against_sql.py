@@ -1,8 +1,11 @@
 """Every report that DuckDB SQL can state must equal that statement, columns and types included."""
 
+import re
+
 import pytest
 
 from tests.comparison import assert_matches_sql, queries_with_sql
+from tests.helpers import physical_plan
 
 QUERIES = queries_with_sql()
 # Reports that promise rows, or take decisions from the data, even when there is none.
@@ -29,7 +32,9 @@ ON_EMPTY_TABLES = [
 
 def check(spark, name, data_dir):
     query, statement = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, statement, data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)

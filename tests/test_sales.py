@@ -24,7 +24,8 @@ def test_filters_compare_raw_text_and_labels_keep_the_gaps_of_dropped_rows(spark
         {"row_status_code": None, "area_name_en": "\xa01st AL-bay\t", "actual_area": 0.0},
     )
     clean = clean_sales(raw.withColumn("Branch no.", F.lit(" b1 ")))
-    assert by_id(clean, "row_id", "row_label", "property_type_en") == [(2, 1, "Land"), (6, 4, "Unit")]
+    assert by_id(clean, "row_id", "row_label") == [(2, 1), (6, 4)]
+    assert by_id(clean, "property_type_en") == ["Land", "Unit"]
     shown = ["instance_date", "row_status_code", "area_name_en", "actual_worth", "worth_per_sqft"]
     assert by_id(clean, *shown)[1] == ("01/31/2020", "Nan", "1St Al-Bay", 100_000.0, inf)
     assert by_id(clean, "`Branch no.`") == [" b1 "] * 2
@@ -56,7 +57,8 @@ def test_incomplete_sales_stay_raw_and_in_dirhams(spark):
 def test_rules_can_be_changed(spark):
     rules = SalesRules(subtypes=("Shop",), aed_per_usd=2, date_layout="d/M/yyyy")
     raw = valuations(spark, {}, {"property_sub_type_en": "Shop", "instance_date": "3/4/2020"})
-    assert rows(dated_sales(raw, rules), "sale_date", "actual_worth") == [(dt.date(2020, 4, 3), 183_500)]
+    sales = dated_sales(raw, rules)
+    assert rows(sales, "sale_date", "actual_worth") == [(dt.date(2020, 4, 3), 183_500)]
 
 
 def test_saved_sales_reload_with_the_year_second_and_tokens_as_null(spark, tmp_path):
@@ -67,7 +69,8 @@ def test_saved_sales_reload_with_the_year_second_and_tokens_as_null(spark, tmp_p
     assert table.columns[:3] == ["procedure_number", "year", "property_id"]
     assert rows(table, "area_name_en", "row_status_code", "remarks") == [(None, "Nan", ' a,"b"\n')]
     for sales in (table, dated_sales(raw)):
-        assert rows(publishing.yearly_average_price(sales, "area_name_en")) == [(2020, None, 100_000)]
+        report = publishing.yearly_average_price(sales, "area_name_en")
+        assert rows(report) == [(2020, None, 100_000)]
 
 
 def test_rejects_are_stored_whole_under_their_first_reason(spark, tmp_path):
@@ -80,7 +83,8 @@ def test_rejects_are_stored_whole_under_their_first_reason(spark, tmp_path):
         {"area_name_en": " "},
     )
     stored = quality.quarantine_rejects(raw, str(tmp_path))
-    assert by_id(stored, "row_id", "reason", "remarks") == [(2, "land", "plot"), (3, "bad_date", None)]
+    assert by_id(stored, "row_id", "reason") == [(2, "land"), (3, "bad_date")]
+    assert by_id(stored, "remarks") == ["plot", None]
     folders = {path.name for path in tmp_path.glob("rejected_valuations/reason=*")}
     assert folders == {"reason=land", "reason=bad_date"}
 
@@ -91,8 +95,8 @@ def test_a_date_is_ambiguous_only_if_its_readings_differ(spark):
 
 
 def test_comparables_are_one_to_180_days_old(spark):
-    dates = {"2020-01-01": 100, "2020-06-29": 200, "2020-06-30": 400}
-    sales = dated_sales(valuations(spark, sold("2020-01-01", 300), *map(sold, dates, dates.values())))
+    dates = ["2020-01-01", "2020-01-01", "2020-06-29", "2020-06-30"]
+    sales = dated_sales(valuations(spark, *map(sold, dates, [300, 100, 200, 400])))
     found = by_id(prices.against_recent_comparables(sales), "comparables", "price_ratio")
     assert found == [(0, None), (0, None), (2, 1.0), (1, 2.0)]
 

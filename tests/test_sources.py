@@ -6,12 +6,13 @@ from math import inf
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from parcelworks.sources import fx_downloads
 from parcelworks.sources.archive import restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.catalog import drop_table, replace_table, run_sql
-from parcelworks.sources.csv_files import EXPORT_ORDER, read_csv, read_export, write_csv
+from parcelworks.sources.csv_files import read_csv, write_csv
 from parcelworks.sources.deliveries import (
     DELIVERY_ORDER,
     delivery_name,
@@ -24,6 +25,8 @@ from tests.helpers import read_csv_parts, rows, settings, table, write_files
 
 AWKWARD_TEXT = [" padded ", 'a "b", c', '"', "line\nbreak", "crlf\r\nkept", "back\\", "Nan", "حي😀"]
 
+whole_and_split = pytest.mark.parametrize("large_from", [10**9, 30], ids=["whole", "split"])
+
 
 def test_csv_text_and_numbers_survive_a_write_and_a_read(spark, tmp_path):
     numbers = [inf, -inf, 0.1 + 0.2, 1.23456789e17, None, 5e-324, 0.0, 1.0]
@@ -37,24 +40,18 @@ def test_csv_text_and_numbers_survive_a_write_and_a_read(spark, tmp_path):
     assert rows(reloaded, "note", "_c0", "x", by=["_c0"]) == data
 
 
-def test_a_split_export_keeps_its_record_order(spark, tmp_path):
-    folder = write_files(tmp_path, {"big.csv": "n\n" + "\n".join(map(str, range(3000)))})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        export = read_export(spark, folder, "n int", multiline=False)
-    assert export.rdd.getNumPartitions() > 3
-    assert rows(export, "n", by=EXPORT_ORDER) == list(range(3000))
-
-
-def test_each_delivery_is_read_by_its_own_header(spark, tmp_path):
+@whole_and_split
+def test_each_delivery_is_read_by_its_own_header(spark, tmp_path, large_from):
     # Made-up files with deliberately damaged records.
     files = {
-        "a.csv": '﻿"ID",Note,branch\r\n1,"NA",x\r\n\r\n2,b,x,\r\n3\r\n \r\n"1,5", c ,x',
+        "a.csv": '\ufeff"ID",Note,branch\r\n1,"NA",x\r\n\r\n2,b,x,\r\n3\r\n \r\n"1,5", c ,x',
         "b b+.csv": '\nnote,id\n5" pipe,7\n',
         "empty.csv": "",
         "header.csv": "id,note\n",
     }
     types = "id bigint, note string, size double"
-    records, malformed = read_deliveries(spark, write_files(tmp_path, files), types)
+    folder = write_files(tmp_path, files)
+    records, malformed = read_deliveries(spark, folder, types, large_file_bytes=large_from)
     assert rows(records, delivery_name(), "record_no", "id", "note", "size", by=DELIVERY_ORDER) == [
         ("a.csv", 1, 1, None, None),
         ("a.csv", 3, 3, None, None),
@@ -65,17 +62,49 @@ def test_each_delivery_is_read_by_its_own_header(spark, tmp_path):
     assert rows(malformed, "record_no", "malformed_record") == [(2, "2,b,x,")]
 
 
-def test_deliveries_read_what_pythons_csv_module_writes(spark, tmp_path):
+@whole_and_split
+def test_deliveries_read_what_pythons_csv_module_writes(spark, tmp_path, large_from):
     draw = random.Random(7)
     pieces = ["a", ",", '"', "\n", "\r\n", " ", "é"]
     data = [["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in "abc"] for _ in range(400)]
-    data.append(['long "text",\n' * 20_000, "x" * 100_000, ""])
+    data.insert(200, ['long "text",\n\n' * 2_000, "x" * 20_000, ""])
     text = io.StringIO()
     csv.writer(text).writerows([["a", "b", "c"], *data])
     folder = write_files(tmp_path, {"random.csv": text.getvalue()})
-    records, _ = read_deliveries(spark, folder, "a string, b string, c string")
+    types = "a string, b string, c string"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        records, _ = read_deliveries(spark, folder, types, large_file_bytes=large_from)
     expected = [tuple(field or None for field in record) for record in data]
     assert rows(records, "a", "b", "c", by=["record_no"]) == expected
+    assert rows(records, "record_no", by=["record_no"]) == list(range(1, len(data) + 1))
+
+
+def test_stray_quotes_are_read_alike_in_whole_and_split_files(spark, tmp_path):
+    # Made-up text with deliberately broken quoting.
+    draw = random.Random(8)
+    fields = ['5" pipe', '"a\nb"', '"x"y"', "plain", '"1,""2""\n"', 'say ""']
+    lines = (",".join(draw.choices(fields, k=2)) for _ in range(200))
+    folder = write_files(tmp_path, {"stray.csv": "a,b\n" + "\n".join(lines)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        whole, split = (
+            read_deliveries(spark, folder, "a string, b string", large_file_bytes=size)[0]
+            for size in (10**9, 0)
+        )
+    assert whole.count() == 200 and rows(split, by=["record_no"]) == rows(whole, by=["record_no"])
+
+
+def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
+    folder = write_files(tmp_path, {"cut.csv": 'a\n"open\nrest\nof the file'})
+    with pytest.raises(SparkRuntimeException, match="never closed in .*cut.csv"):
+        read_deliveries(spark, folder, "a string", large_file_bytes=0)
+
+
+def test_very_long_fields_are_read_whole(spark, tmp_path):
+    record = ['long "text",\n' * 20_000, "x" * 100_000]
+    text = io.StringIO()
+    csv.writer(text).writerows([["a", "b"], record])
+    folder = write_files(tmp_path, {"long.csv": text.getvalue()})
+    assert rows(read_deliveries(spark, folder, "a string, b string")[0], "a", "b") == [(*record,)]
 
 
 def test_restored_files_keep_their_ids_and_names(spark):
@@ -108,10 +137,9 @@ def test_failed_downloads_are_reported_and_skipped(spark, tmp_path):
 
 def test_rent_index_takes_the_century_from_the_year_and_the_last_restatement(spark, tmp_path):
     header = "date,Year,Month,Average_Monthly_Rent_AED,Average_Annual_Rent_AED\r\n"
-    files = {
-        "villas.csv": header + "1/1/95,1995,January,10,120\r\n1/15/95,1995,May,11,\r\ntbc,1995,,1,12",
-        "apartments.csv": header + "2/1/10,2010,February,5,60\r\n3/1/10,10,March,5,60",
-    }
+    villas = "1/1/95,1995,January,10,120\r\n1/15/95,1995,May,11,\r\ntbc,1995,,1,12"
+    apartments = "2/1/10,2010,February,5,60\r\n3/1/10,10,March,5,60"
+    files = {"villas.csv": header + villas, "apartments.csv": header + apartments}
     index, rejected = read_rent_index(spark, write_files(tmp_path, files))
     assert rows(index, by=["segment"]) == [
         ("apartments", dt.date(2010, 2, 1), 5, 60, True),
@@ -134,8 +162,8 @@ def test_tables_are_replaced_queried_with_bound_values_and_dropped(spark, tmp_pa
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
-    unmarked = spark.range(90, 99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "batch-0"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(90, 99).write.options(**unmarked).parquet(str(tmp_path / "batch-0"))
     assert rows(log.read()) == []
     log.append(0, spark.range(2))
     log.append(0, spark.range(50))
@@ -145,7 +173,9 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
 
 def test_keyed_table_keeps_the_highest_version_through_compaction(spark, tmp_path):
     schema = "k string, version int, v string"
-    keyed = KeyedTable(spark, str(tmp_path), schema, key=["k"], version=["version"], compact_every=2)
+    keyed = KeyedTable(
+        spark, str(tmp_path), schema, key=["k"], version=["version"], compact_every=2
+    )
     batches = [("a", 5, "first"), (None, 1, "no key"), ("a", 2, "late"), ("a", 6, None)]
     for batch_id, row in zip([0, 2, 4, 6], batches):
         keyed.upsert(batch_id, table(spark, schema, [row, row]))
