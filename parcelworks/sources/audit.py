@@ -1,0 +1,44 @@
+"""What the senders deliver: changed headers, damaged records and failed downloads."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parcelworks.sources.deliveries import split_fields, split_records
+from parcelworks.sources.fx_downloads import is_usable_download
+
+
+def audit_deliveries(files: DataFrame, types: str) -> DataFrame:
+    """Describe each file's ``content`` against the expected columns, keeping its other columns.
+
+    Reading by header name forgives a dropped or renamed column by filling it with nulls. This
+    shows where that happened, and how many records had too many or too few fields.
+    """
+    expected = F.lit([name.lower() for name in StructType.fromDDL(types).names])
+    header = F.coalesce(split_fields(F.lower(F.get("lines", 0))), F.array())
+    body = F.slice("lines", 2, F.size("lines"))
+    surplus = F.transform(body, lambda record: F.size(split_fields(record)) - F.size("header"))
+    return (
+        files.withColumn("lines", split_records(F.coalesce("content", F.lit(""))))
+        .withColumn("header", header)
+        .withColumn("surplus", surplus)
+        .select(
+            *files.drop("content").columns,
+            F.size("surplus").alias("records"),
+            F.size(F.filter("surplus", lambda fields: fields > 0)).alias("malformed_records"),
+            F.size(F.filter("surplus", lambda fields: fields < 0)).alias("short_records"),
+            F.concat_ws(",", F.sort_array(F.array_except(expected, "header"))).alias("absent"),
+            F.concat_ws(",", F.sort_array(F.array_except("header", expected))).alias("unknown"),
+        )
+    )
+
+
+def download_health(downloads: DataFrame) -> DataFrame:
+    """Count each series' failed downloads, and flag it as stale if its newest one failed."""
+    usable_at = F.when(is_usable_download(), F.col("fetched_at"))
+    return downloads.groupBy("series_id").agg(
+        F.count("*").alias("downloads"),
+        (F.count("*") - F.count(usable_at)).alias("failed"),
+        F.max(usable_at).alias("last_usable_at"),
+        (~F.max(usable_at).eqNullSafe(F.max("fetched_at"))).alias("stale"),
+    )

@@ -27,7 +27,8 @@ def read_downloads(spark: SparkSession, folder: str, series: Sequence[str]) -> D
     return files.select(folder_value("series_id").alias("series_id"), "*")
 
 
-def _is_usable() -> Column:
+def is_usable_download() -> Column:
+    """Test for ``content`` that begins with a two-column header naming its series."""
     value_header = F.regexp_extract("content", r"\A[^,\n]*+,([^,\n]*?)(?:\r?\n|\z)", 1)
     return value_header == F.col("series_id")
 
@@ -35,13 +36,13 @@ def _is_usable() -> Column:
 def unusable_downloads(files: DataFrame) -> DataFrame:
     """List the files that do not begin with the header of their series, with the ``reason``."""
     reason = F.when(F.col("content").rlike(r"\S"), "wrong_header").otherwise("empty")
-    return files.where(~_is_usable()).withColumn("reason", reason).drop("content")
+    return files.where(~is_usable_download()).withColumn("reason", reason).drop("content")
 
 
 def downloaded_rates(files: DataFrame, start: dt.date, as_of: dt.date | None = None) -> DataFrame:
     """Read the usable files' dated lines in the range; an unpublished value is null."""
     origin = ["series_id", "file_id", "file_path"]
-    lines = files.where(_is_usable()).select(
+    lines = files.where(is_usable_download()).select(
         *origin, F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line")
     )
     has_two_fields = F.col("line").rlike(r"\A[^,]*+,[^,]*+\z")

@@ -9,6 +9,7 @@ from parcelworks.fx.queries import REPORT_DATE
 from parcelworks.operators.ordering import number_rows
 from parcelworks.sources import fx_downloads
 from parcelworks.sources.archive import restore_files, restore_lines
+from parcelworks.sources.audit import audit_deliveries, download_health
 from parcelworks.sources.catalog import drop_table, replace_table, run_sql
 from parcelworks.sources.csv_files import read_csv, write_csv
 from parcelworks.sources.deliveries import read_deliveries
@@ -54,6 +55,21 @@ def rent_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return index
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file's record counts and its absent and unknown columns."""
+
+    def audit(table: str, types: str) -> DataFrame:
+        files = load_table(spark, data_dir, table).withColumn("feed", F.lit(table))
+        return audit_deliveries(files.select("feed", "file_id", "file_name", "content"), types)
+
+    return audit("valuation_files", VALUATION_RECORD).union(audit("listing_files", LISTING_RECORD))
+
+
+def fx_download_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed downloads per rate series, and whether its newest download is among them."""
+    return download_health(load_table(spark, data_dir, "fx_files"))
+
+
 def labelled_valuations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw valuations saved as CSV behind an unnamed row label, and read back."""
     path = new_folder(spark, "valuations-csv")

@@ -8,35 +8,54 @@ def _columns(types: str) -> list[list[str]]:
     return [field.split() for field in types.split(", ")]
 
 
+def _fields(line: str) -> str:
+    raw = f"""regexp_extract_all({line} || ',', '((?:"[^"]*"|[^",])*),', 1)"""
+    return f"""[if(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN {raw}]"""
+
+
+def _headed(files: str) -> str:
+    lines = r"""regexp_extract_all(ltrim(content, chr(65279)), '(?:"[^"]*"|[^"\r\n])+')"""
+    return f"""
+        SELECT *, coalesce({_fields("lower(lines[1])")}, []) AS header, lines[2:] AS body
+        FROM (SELECT *, coalesce({lines}, []) AS lines FROM {files})
+    """
+
+
 def records(files: str, types: str) -> str:
     """The well-formed records of CSV files with sound quoting, typed by header name."""
 
-    def fields(line: str) -> str:
-        raw = f"""regexp_extract_all({line} || ',', '((?:"[^"]*"|[^",])*),', 1)"""
-        return f"""[if(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN {raw}]"""
-
     def column(name: str, kind: str) -> str:
         text = present(f"fields[list_position(header, '{name}')]")
         if kind == "bigint":
             text = f"CASE WHEN TRY_CAST({text} AS DOUBLE) % 1 = 0 THEN {text} END"
         return f"TRY_CAST({text} AS {kind}) AS {name}"
 
-    return rf"""
+    return f"""
         SELECT file_id, record_no, {", ".join(column(*field) for field in _columns(types))}
         FROM (
-            SELECT file_id, record_no, header, {fields("line")} AS fields
-            FROM (
-                SELECT file_id, {fields("lower(lines[1])")} AS header,
-                    unnest(lines[2:]) AS line, unnest(range(1, len(lines))) AS record_no
-                FROM (
-                    SELECT file_id,
-                        regexp_extract_all(ltrim(content, chr(65279)), '(?:"[^"]*"|[^"\r\n])+')
-                            AS lines
-                    FROM {files})))
+            SELECT file_id, header, unnest([{_fields("line")} FOR line IN body]) AS fields,
+                generate_subscripts(body, 1) AS record_no
+            FROM ({_headed(files)}))
         WHERE len(fields) <= len(header)
     """
 
 
+def _audit(files: str, types: str) -> str:
+    expected = str([name for name, _ in _columns(types)])
+
+    def lacking(names: str, others: str) -> str:
+        missed = f"[name FOR name IN {names} IF NOT list_contains({others}, name)]"
+        return f"array_to_string(list_sort(list_distinct({missed})), ',')"
+
+    return f"""
+        SELECT '{files}' AS feed, file_id, file_name, len(body)::INT AS records,
+            len([n FOR n IN widths IF n > len(header)])::INT AS malformed_records,
+            len([n FOR n IN widths IF n < len(header)])::INT AS short_records,
+            {lacking(expected, "header")} AS absent, {lacking("header", expected)} AS unknown
+        FROM (SELECT *, [len({_fields("line")}) FOR line IN body] AS widths FROM ({_headed(files)}))
+    """
+
+
 def reloaded(types: str) -> str:
     """The columns as they come back from a CSV file."""
     change = {"string": present, "double": number, "bigint": str}
@@ -46,6 +65,21 @@ def reloaded(types: str) -> str:
 VALUATION_CSV_SCAN = records("valuation_files", VALUATION_RECORD)
 LISTING_CSV_SCAN = records("listing_files", LISTING_RECORD)
 
+DELIVERY_AUDIT = f"""
+{_audit("valuation_files", VALUATION_RECORD)} UNION ALL {_audit("listing_files", LISTING_RECORD)}
+"""
+
+FX_DOWNLOAD_HEALTH = r"""
+SELECT series_id, count(*) AS downloads, count(*) FILTER (usable IS NOT TRUE) AS failed,
+    max(fetched_at) FILTER (usable) AS last_usable_at,
+    last_usable_at IS DISTINCT FROM max(fetched_at) AS stale
+FROM (
+    SELECT *, string_split(regexp_split_to_array(content, '\r?\n')[1], ',') AS header,
+        len(header) = 2 AND header[2] = series_id AS usable
+    FROM fx_files)
+GROUP BY series_id
+"""
+
 FX_SERIES_SCAN = rf"""
 WITH files AS (
     SELECT *, [string_split(l, ',') FOR l IN regexp_split_to_array(content, '\r?\n')] AS lines
