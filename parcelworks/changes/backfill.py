@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.operators.columns import conform
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 _SALES = (
     "procedure_number bigint, property_id bigint, sale_date date, row_status_code string, "

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.text import strip
 from parcelworks.operators.ordering import in_order
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 # A procedure's changes take effect in this order, whenever they arrive.
 CHANGE_ORDER = ["changed_at", "change_id"]

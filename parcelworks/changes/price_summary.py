@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.changes.register import EXPORT_BATCH, ValuationRegister
 from parcelworks.functions.numbers import is_finite
-from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales
+from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales, require_layout
 from parcelworks.sales.prices import PEER_GROUP
 from parcelworks.sources.batch_tables import BatchLog
 
@@ -28,7 +28,7 @@ class PriceSummary:
 
     def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
         self.register = ValuationRegister(spark, folder)
-        self._rules = rules
+        self._rules = require_layout(rules)
         self._versions = BatchLog(spark, f"{folder}/price_summary", _TOTALS)
 
     def _bookings(self, valuations: DataFrame, sign: Column) -> DataFrame:
@@ -61,6 +61,9 @@ class PriceSummary:
         earlier = self._versions.batch_ids()
         if not earlier:
             raise RuntimeError("load the export before applying changes")
+        unfinished = self.register.last_batch()
+        if unfinished not in (earlier[-1], batch_id):
+            raise RuntimeError(f"batch {unfinished} was stopped halfway; apply it again first")
         self.register.apply(batch_id, changes)
         effect = self._bookings(self.register.effect_of(changes, earlier[-1]), F.col("sign"))
         self._store(batch_id, self._versions.read(earlier[-1:]).union(effect))

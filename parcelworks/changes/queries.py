@@ -11,7 +11,7 @@ from parcelworks.sales.cleaning import ISO_DATE_RULES, dated_sales
 from parcelworks.sales.queries import load_valuations
 from parcelworks.sources.catalog import replace_table
 from parcelworks.sources.tables import load_table
-from parcelworks.sources.workspace import new_folder
+from parcelworks.workspace import new_folder
 
 FEED_BATCHES = 3
 BACKFILL_YEARS = (2024, 2025)

@@ -53,6 +53,10 @@ class ValuationRegister:
         self.invalid_changes.append(batch_id, changes.where(~is_valid_change()))
         self._table.upsert(batch_id, _valid_rows(changes))
 
+    def last_batch(self) -> int:
+        """Give the number of the newest merged batch, -1 before the export."""
+        return self._table.last_batch()
+
     def current(self, upto: int | None = None) -> DataFrame:
         """Read the live valuations, optionally as they were after batch ``upto``."""
         return _live(self._table.read(upto))

@@ -1,7 +1,7 @@
 """The change-feed jobs' end state, computed at once in DuckDB SQL for tests to compare with."""
 
-from parcelworks.functions.sql import number, strip
 from parcelworks.sales.sql import built, cleaned
+from parcelworks.sql_snippets import number, strip
 
 _RECORD = f"""
     procedure_number, property_id, instance_date, row_status_code, property_type_en,

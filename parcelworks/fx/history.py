@@ -11,7 +11,7 @@ from parcelworks.fx.monthly import current_values
 from parcelworks.operators.columns import null_nans
 from parcelworks.operators.ordering import in_order
 from parcelworks.operators.series import carry_forward
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 
 def monthly_panel(observations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from parcelworks.functions.numbers import is_positive_finite, reciprocal
 from parcelworks.operators.columns import null_nans
 from parcelworks.operators.rows import last_per_key, through_month_of
 from parcelworks.operators.series import align_series
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 HISTORY_START = dt.date(2010, 1, 1)
 

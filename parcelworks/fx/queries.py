@@ -1,11 +1,17 @@
-"""The exchange-rate reports, each run on the ``fx_observations`` table of a data folder."""
+"""The exchange-rate reports, each run on the rate archives of a data folder."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelworks.currencies import SERIES_CURRENCIES
 from parcelworks.fx import history, monthly
+from parcelworks.sources import fx_downloads
+from parcelworks.sources.archive import restore_files
+from parcelworks.sources.quarantine import set_aside
 from parcelworks.sources.tables import load_table
+from parcelworks.workspace import materialize, new_folder
 
 # The reports on the stored market are made as of this day, so that they do not follow the clock.
 REPORT_DATE = dt.date(2025, 5, 15)
@@ -21,6 +27,22 @@ def load_dollar_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.dollar_rates(load_observations(spark, data_dir), as_of=REPORT_DATE)
 
 
+def fx_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured series read from their downloads; failed files are reported and skipped."""
+    series = list(SERIES_CURRENCIES)
+    archive = load_table(spark, data_dir, "fx_files").where(F.col("series_id").isin(series))
+    folder = restore_files(archive, ["series_id", "file_id"])
+    files = fx_downloads.read_downloads(spark, folder, series)
+    set_aside(fx_downloads.unusable_downloads(files), new_folder(spark, "fx"), "unusable_downloads")
+    rates = fx_downloads.downloaded_rates(files, monthly.HISTORY_START, REPORT_DATE)
+    return fx_downloads.with_availability(materialize(rates.drop("file_path")), series)
+
+
+def fx_download_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed downloads per rate series, and whether its newest download is among them."""
+    return fx_downloads.download_health(load_table(spark, data_dir, "fx_files"))
+
+
 def fx_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived series, daily or monthly, on a gap-free monthly calendar."""
     return history.monthly_panel(load_observations(spark, data_dir))

@@ -1,13 +1,49 @@
 """The exchange-rate reports restated in DuckDB SQL, for tests to compare with."""
 
-from parcelworks.functions.sql import number, positive
-from parcelworks.operators.sql import CURRENT_QUOTES, SERIES_SIDE_BY_SIDE
+from parcelworks.sql_snippets import SERIES, date, number, positive
+
+FX_DOWNLOAD_HEALTH = r"""
+SELECT series_id, count(*) AS downloads, count(*) FILTER (usable IS NOT TRUE) AS failed,
+    max(fetched_at) FILTER (usable) AS last_usable_at,
+    last_usable_at IS DISTINCT FROM max(fetched_at) AS stale
+FROM (
+    SELECT *, string_split(regexp_split_to_array(content, '\r?\n')[1], ',') AS header,
+        len(header) = 2 AND header[2] = series_id AS usable
+    FROM fx_files)
+GROUP BY series_id
+"""
+
+FX_SERIES_SCAN = rf"""
+WITH files AS (
+    SELECT *, [string_split(l, ',') FOR l IN regexp_split_to_array(content, '\r?\n')] AS lines
+    FROM fx_files
+), lines AS (
+    SELECT series_id, file_id, unnest(lines[2:]) AS line FROM files
+    WHERE len(lines[1]) = 2 AND lines[1][2] = series_id
+), rates AS (
+    SELECT series_id, file_id, {date("line[1]")} AS obs_date, TRY_CAST(line[2] AS DOUBLE) AS value
+    FROM lines WHERE len(line) = 2 AND obs_date BETWEEN DATE '2010-01-01' AND DATE '2025-05-01'
+)
+SELECT series_id, if(file_id IS NULL, 'unavailable', 'ok') AS status, file_id, obs_date,
+    CASE WHEN isfinite(value) THEN value END AS value
+FROM (SELECT unnest(list_value{SERIES}) AS series_id) LEFT JOIN rates USING (series_id)
+"""
+
+CURRENT_QUOTES = f"""
+SELECT series_id, obs_date, {number("value")} AS value, fetched_at FROM fx_observations
+QUALIFY row_number() OVER (PARTITION BY series_id, obs_date ORDER BY fetched_at DESC) = 1
+"""
+
+ALIGNED_QUOTES = f"""
+PIVOT (SELECT lower(series_id) AS code, * FROM ({CURRENT_QUOTES}) WHERE series_id IN {SERIES})
+ON code IN {SERIES.lower()} USING max(value) GROUP BY obs_date
+"""
 
 DOLLAR_RATES = f"""
 SELECT obs_date, 3.673::DOUBLE AS usd_aed, 1 / exuseu AS usd_eur, 1 / exusuk AS usd_gbp,
     exjpus AS usd_jpy, excaus AS usd_cad, exszus AS usd_chf, 1 / exusal AS usd_aud,
     exinus AS usd_inr, exchus AS usd_cny
-FROM ({SERIES_SIDE_BY_SIDE}) WHERE obs_date BETWEEN DATE '2010-01-01' AND DATE '2025-05-01'
+FROM ({ALIGNED_QUOTES}) WHERE obs_date BETWEEN DATE '2010-01-01' AND DATE '2025-05-01'
 """
 
 FX_MONTHLY_PANEL = f"""

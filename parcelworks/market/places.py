@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.text import tidy_key
 from parcelworks.operators.fuzzy import similar_texts
 from parcelworks.operators.rows import first_per_key
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 
 def _distinct_names(df: DataFrame, name: str) -> DataFrame:
@@ -23,8 +23,11 @@ def match_locations(listings: DataFrame, valuations: DataFrame, max_edits: int =
     """
     locations = _distinct_names(listings, "location")
     areas = _distinct_names(valuations, "area_name_en")
+    # Most locations are spelt exactly like an area, and then no other area can be closer.
+    same = areas.selectExpr("text AS left", "text AS right", "0 AS edit_distance")
+    close = similar_texts(locations.join(areas, "text", "left_anti"), areas, max_edits)
     candidates = (
-        similar_texts(locations, areas, max_edits)
+        same.union(close)
         .join(areas.withColumnRenamed("text", "right"), "right")
         .select(
             F.col("left").alias("text"),

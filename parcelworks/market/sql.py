@@ -1,10 +1,10 @@
 """The combined reports restated in DuckDB SQL, for tests to compare with."""
 
-from parcelworks.functions.sql import date, positive, tidy, usd
 from parcelworks.fx.sql import DOLLAR_RATES
 from parcelworks.rentals.sql import CLEAN_RENTALS
 from parcelworks.sales.sql import PRICED_SALES, SALES
 from parcelworks.sources.sql import RENT_INDEX_SCAN
+from parcelworks.sql_snippets import date, positive, tidy, usd
 
 _CODES = ("aed", "eur", "gbp", "jpy", "cad", "chf", "aud", "inr", "cny")
 _RATES = f"""

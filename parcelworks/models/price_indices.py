@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.numbers import constant_array
 from parcelworks.operators.regression import fit_within_groups, linked_to_first
 from parcelworks.sales.cleaning import with_unit_price
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 _MAX_PASSES = 200
 

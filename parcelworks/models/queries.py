@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks.models import price_indices, rent_models, suspicion, valuation
 from parcelworks.rentals.queries import load_listings, load_market_listings
 from parcelworks.sales.queries import load_sales, repeat_sale_pairs
-from parcelworks.sources.workspace import new_folder
+from parcelworks.workspace import new_folder
 
 # Each model learns from what lies before its cutoff, so that what follows can test it.
 VALUATION_CUTOFF = dt.date(2024, 1, 1)

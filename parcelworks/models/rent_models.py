@@ -12,7 +12,7 @@ from parcelworks.functions.numbers import if_positive_finite, is_finite, is_posi
 from parcelworks.functions.text import tidy
 from parcelworks.operators.clustering import k_means, nearest_centre
 from parcelworks.operators.regression import fit_within_groups
-from parcelworks.sources.workspace import materialize, new_folder
+from parcelworks.workspace import materialize, new_folder
 
 RENT_BANDS = ("Low", "Medium", "High")
 # The number of listings at which a location's own evidence gets half its weight.

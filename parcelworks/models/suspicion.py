@@ -14,7 +14,7 @@ from parcelworks.functions.geo import earth_point, great_circle_m, is_on_map
 from parcelworks.functions.numbers import if_positive_finite, nan_to_null
 from parcelworks.functions.text import tidy, tidy_key
 from parcelworks.operators.joins import join_summary
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 MIN_PEERS = 5
 # Where each signal alone makes a score of one half.

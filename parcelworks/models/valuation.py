@@ -18,7 +18,7 @@ from parcelworks.operators.joins import join_summary
 from parcelworks.operators.quantiles import exact_median
 from parcelworks.operators.regression import fit_within_groups
 from parcelworks.sales.cleaning import with_unit_price
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize, stored
 
 CURVE_YEARS = 20
 # The market is expected to grow as in its last three years, but by no more than a quarter a year.
@@ -148,7 +148,7 @@ class ValuationModel:
             return None
         history = _without_slips(history)
         market = _fit_market(history)
-        areas = materialize(_fit_areas(history, market))
+        areas = stored(_fit_areas(history, market))
         usual = areas.agg(F.sum(F.col("sales") * F.col("area_level")) / F.sum("sales")).first()[0]
         expected = market.log_price() + F.col("area_level") + F.col("area_drift") * market.age()
         premium = F.sum(_log_price() - expected) / (F.count("*") + PROPERTY_PRIOR)
@@ -220,7 +220,7 @@ def forecast_area_prices(
         .agg(F.size(F.collect_set(F.trunc("sale_date", "month"))).alias("months"))
         .where(F.col("months") >= min_history_months)
     )
-    areas = materialize(_fit_areas(plausible, market).join(established, "area_name_en"))
+    areas = stored(_fit_areas(plausible, market).join(established, "area_name_en"))
 
     def trend(date: str) -> Column:
         return market.level(market.age(date)) + F.col("area_drift") * market.age(date)

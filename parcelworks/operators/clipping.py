@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.operators.joins import join_null_safe
 from parcelworks.operators.ordering import in_order
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 _OUTCOME = "settled boolean, steps int, kept bigint, mean double, low double, high double"
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.sources.workspace import stored
+from parcelworks.workspace import stored
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

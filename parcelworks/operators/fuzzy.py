@@ -9,6 +9,8 @@ name must occur unchanged, and almost in place, in the left one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.session import shuffle_partitions
+
 LONG_NAME = 48
 
 
@@ -50,7 +52,7 @@ def similar_texts(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
     def keys(names: DataFrame, slack: int, name: str) -> DataFrame:
         # A fixed partition count keeps Spark from packing the names into few tasks by their size
         # before they multiply.
-        tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(names.sparkSession)
         texts = names.select("text").repartition(tasks, "text").distinct()
         short = _shortened_forms(texts.where(F.length("text") <= LONG_NAME + slack), edits)
         long = _pieces(texts.where(F.length("text") > LONG_NAME - slack), edits, slack)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.sources.workspace import stored
+from parcelworks.workspace import stored
 
 
 def join_null_safe(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.geo import AXES, chord_m, earth_point, great_circle_m
 from parcelworks.operators.ordering import with_slices
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 # Small enough that any two points of a spot are 0 whole metres apart.
 SPOT_M = 0.25

@@ -8,7 +8,6 @@ work: any cut points give the same result, and being literals they survive task
 The input is read up to three times, so an expensive one should be materialised first.
 """
 
-import json
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
@@ -17,25 +16,29 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from parcelworks.functions.numbers import constant_array
 from parcelworks.operators.joins import join_null_safe
-from parcelworks.sources.workspace import materialize
+from parcelworks.session import shuffle_partitions
+from parcelworks.workspace import materialize
 
 SLICES_PER_TASK = 16
 # Bounds the sample, and with it everything that this module collects or broadcasts.
 MAX_CUTS = 65_535
+MIN_TASK_ROWS = 100_000
 
 _SLICE = "_slice"
 _POINT = "_point"
 _GROUP = "_group"
+_TASK = "_task"
 
 
 def _sample(df: DataFrame, columns: Sequence[str]) -> list[Row]:
     """Draw distinct points uniformly; return each one's first value and JSON text, ascending."""
     spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = min(SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism), MAX_CUTS)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    size = min(SLICES_PER_TASK * tasks, MAX_CUTS)
     digest = F.xxhash64(*columns)
-    lanes = df.groupBy(F.pmod(digest, size - 1))
+    lanes = df.groupBy(F.pmod(digest, size))
     drawn = lanes.agg(*(F.min_by(name, digest).alias(name) for name in columns))
     text = F.to_json(F.struct(*columns))
     return drawn.orderBy(*columns).limit(size).select(columns[0], text).collect()
@@ -60,23 +63,27 @@ def with_slices(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     return _cut(df, order_by, cuts).withColumnRenamed(_SLICE, name)
 
 
-def number_rows(
-    df: DataFrame, order_by: Sequence[str], name: str = "row_label", *, sort: bool = False
-) -> DataFrame:
-    """Number all rows from 1 in a new first column; ``order_by`` must identify a row.
+def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_label") -> DataFrame:
+    """Sort all rows and number them from 1 in a new first column, in one shuffle.
 
-    With ``sort`` the rows also come in that order. That takes one more pass over the input, but
-    the numbering and the sort share one shuffle.
+    ``order_by`` must identify a row. Once the slices are counted, consecutive ones are dealt to
+    consecutive partitions in equal shares, so the result is sorted throughout like ``orderBy``'s.
     """
     sliced = with_slices(df, order_by, _SLICE)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     offsets = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
-    before = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _SLICE)
-    label = before + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order_by))
-    if not sort:
-        return sliced.select(label.alias(name), "*").drop(_SLICE)
-    numbered = sliced.repartitionByRange(_SLICE).select(label.alias(name), "*")
-    return numbered.orderBy(_SLICE, *order_by).drop(_SLICE)
+    total = max(sum(sizes.values()), 1)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(shuffle_partitions(df.sparkSession), total // MIN_TASK_ROWS))
+    before = F.get(constant_array(offsets), _SLICE).cast("long")
+    dealt = sliced.withColumn(_TASK, (before / total * tasks).cast("int"))
+    label = before + F.row_number().over(Window.partitionBy(_TASK, _SLICE).orderBy(*order_by))
+    return (
+        dealt.repartitionById(tasks, _TASK)
+        .select(label.alias(name), "*")
+        .sortWithinPartitions(_TASK, _SLICE, *order_by)
+        .drop(_TASK, _SLICE)
+    )
 
 
 def in_order(
@@ -121,18 +128,19 @@ def _window_columns(
     keys: Sequence[str],
     order_by: Sequence[str],
     rows: Column,
-    seen_from_after: Column | None,
-    seen_from_before: Column | None,
+    last_row: Column | None,
+    first_row: Column | None,
 ) -> dict[str, Column]:
+    """Define the columns of ``in_order`` over pieces that are either rows or whole slices."""
     window = Window.partitionBy(*keys).orderBy(*order_by)
     start = Window.unboundedPreceding
     columns = {
         "position": F.sum(rows).over(window.rowsBetween(start, Window.currentRow)),
         "group_size": F.sum(rows).over(window.rowsBetween(start, Window.unboundedFollowing)),
     }
-    if seen_from_after is not None:
-        columns["previous"] = F.lag(seen_from_after).over(window)
-        columns["following"] = F.lead(seen_from_before).over(window)
+    if last_row is not None:
+        columns["previous"] = F.lag(last_row).over(window)
+        columns["following"] = F.lead(first_row).over(window)
     return columns
 
 

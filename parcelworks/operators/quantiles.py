@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.names import ColumnOrName, as_column
 from parcelworks.operators.ordering import in_order
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 
 def _quantile(share: float) -> Column:

@@ -29,7 +29,7 @@ from parcelworks.sources.csv_files import write_csv
 from parcelworks.sources.deliveries import DELIVERY_ORDER, read_deliveries
 from parcelworks.sources.quarantine import set_aside
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 
 def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> None:

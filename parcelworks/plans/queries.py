@@ -8,7 +8,7 @@ from parcelworks.plans import jobs
 from parcelworks.plans.refresh import SALES_OUTPUTS, MarketRefresh
 from parcelworks.sources.archive import restore_files
 from parcelworks.sources.tables import load_table
-from parcelworks.sources.workspace import new_folder
+from parcelworks.workspace import new_folder
 
 
 def sales_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The results of the whole jobs restated in DuckDB SQL, for tests to compare with."""
 
-from parcelworks.functions.sql import present
 from parcelworks.fx.sql import DOLLAR_RATES
 from parcelworks.rentals import sql as rentals
 from parcelworks.sales import sql as sales
 from parcelworks.sources.sql import LISTING_CSV_SCAN, VALUATION_CSV_SCAN
+from parcelworks.sql_snippets import present
 
 
 def _in_delivery_order(records: str) -> str:

@@ -16,7 +16,7 @@ from parcelworks.functions.text import tidy
 from parcelworks.operators.columns import convert_currency, map_columns, null_nans
 from parcelworks.operators.ordering import number_rows
 from parcelworks.operators.rows import among_or_null, drop_repeats
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 RENTALS_TABLE = "rental_data"
 
@@ -90,8 +90,8 @@ def market_listings(
 
 
 def label_by_rent(tidied: DataFrame, rules: RentalRules = DEFAULT_RULES) -> DataFrame:
-    """Number and sort listings by rent. They are read several times."""
-    return number_rows(tidied, ["rent", *rules.order_by], sort=True)
+    """Number and sort listings by rent; they are read thrice, so materialise them first."""
+    return number_rows(tidied, ["rent", *rules.order_by])
 
 
 def clean_rentals(rentals: DataFrame, rules: RentalRules = DEFAULT_RULES) -> DataFrame:

@@ -13,7 +13,7 @@ from parcelworks.operators.joins import join_summary
 from parcelworks.operators.neighbours import nearest_neighbours
 from parcelworks.operators.quantiles import exact_median
 from parcelworks.rentals.cleaning import has_position
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 # Half of a cell's eight neighbours, as (north, east) steps; the other half link back to it.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -82,7 +82,7 @@ def fill_missing_coordinates(listings: DataFrame) -> DataFrame:
     named = null_nans(listings).select(
         "row_id", *axes, *(tidy_key(source).alias(source) for source in sources)
     )
-    places = materialize(named.unpivot(["row_id", *axes], list(sources), "source", "place"))
+    places = named.unpivot(["row_id", *axes], list(sources), "source", "place")
     wanted = places.where(~has_position()).drop(*axes)
     donors = places.where(is_on_map() & F.col("place").isNotNull())
     degrees = donors.unpivot(["source", "place"], list(axes), "axis", "degrees")

@@ -6,7 +6,7 @@ from parcelworks.operators.profile import null_counts
 from parcelworks.rentals import cleaning, maps, overview, quality, rents, supply
 from parcelworks.sources.catalog import replace_table, run_sql
 from parcelworks.sources.tables import load_table
-from parcelworks.sources.workspace import new_folder
+from parcelworks.workspace import new_folder
 
 
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from parcelworks.functions.numbers import is_finite
 from parcelworks.operators.joins import join_null_safe
 from parcelworks.operators.ordering import in_order, value_ranks
 from parcelworks.operators.quantiles import exact_quantiles
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 LIKE_FOR_LIKE = ["location", "type", "beds"]
 

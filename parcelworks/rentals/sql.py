@@ -1,7 +1,6 @@
 """The rental reports restated in DuckDB SQL, for tests to compare with."""
 
-from parcelworks.functions.sql import date, positive, tidy, usd
-from parcelworks.operators.sql import LISTINGS, null_counts
+from parcelworks.sql_snippets import LISTINGS, date, null_counts, positive, tidy, usd
 
 _TIDIED = ("type", "furnishing", "purpose", "location", "city", "frequency", "rent_category")
 _ON_MAP = """(

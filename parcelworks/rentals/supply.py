@@ -13,7 +13,7 @@ from parcelworks.functions.text import tidy, tidy_key
 from parcelworks.operators.components import connected_components, rename_nodes
 from parcelworks.operators.joins import join_summary
 from parcelworks.operators.ordering import in_order
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 MAX_AGE_DAYS = 3_650
 _SKETCH_MERGERS = 512

@@ -18,8 +18,7 @@ PACKAGES = (
     "streaming",
     "models",
     "sources",
-    "operators",
-    "functions",
+    "steps",
 )
 
 

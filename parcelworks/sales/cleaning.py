@@ -66,6 +66,13 @@ DEFAULT_RULES = SalesRules()
 ISO_DATE_RULES = SalesRules(date_layout=ISO_DATE)
 
 
+def require_layout(rules: SalesRules) -> SalesRules:
+    """Check that rules name a date layout, as they must if the rows come in several batches."""
+    if rules.date_layout is None:
+        raise ValueError("name a date_layout, so that every batch is read in the same one")
+    return rules
+
+
 def settle_layout(valuations: DataFrame, rules: SalesRules) -> SalesRules:
     """Fill in the date layout from the data, unless the rules name one."""
     if rules.date_layout is not None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.numbers import is_finite
 from parcelworks.operators.ordering import in_order
 from parcelworks.sales.cleaning import with_unit_price
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 _YEAR_AND_SUBTYPE = ["year", "property_sub_type_en"]
 

@@ -7,7 +7,7 @@ from parcelworks.functions.numbers import is_positive_finite
 from parcelworks.operators.joins import join_summary
 from parcelworks.operators.quantiles import exact_median, exact_quantiles
 from parcelworks.sales.cleaning import with_unit_price
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 PEER_GROUP = ["year", "area_name_en", "property_sub_type_en"]
 
@@ -92,7 +92,9 @@ def against_recent_comparables(sales: DataFrame, days: int = 180) -> DataFrame:
     The window runs over daily totals, not over sales, so the calendar bounds it.
     """
     market = ["area_name_en", "property_sub_type_en"]
-    priced = with_unit_price(sales).select("row_id", *market, "sale_date", "worth_per_sqft")
+    priced = materialize(
+        with_unit_price(sales).select("row_id", *market, "sale_date", "worth_per_sqft")
+    )
     daily = priced.groupBy(*market, "sale_date").agg(
         F.count("*").alias("sales"), F.sum("worth_per_sqft").alias("prices")
     )

@@ -6,7 +6,7 @@ from parcelworks.operators.profile import column_profile
 from parcelworks.sales import cleaning, estimates, prices, publishing, quality, trends
 from parcelworks.sources.catalog import replace_table
 from parcelworks.sources.tables import load_table
-from parcelworks.sources.workspace import materialize, new_folder
+from parcelworks.workspace import materialize, new_folder
 
 
 def load_valuations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The sales reports restated in DuckDB SQL, for tests to compare with."""
 
-from parcelworks.functions.sql import (
+from parcelworks.sql_snippets import (
+    KEPT_SUBTYPE,
     LAYOUTS,
+    NOT_LAND,
+    VALUATIONS,
     date,
     layout_of,
     number,
@@ -11,7 +14,6 @@ from parcelworks.functions.sql import (
     usd,
     with_parsed_date,
 )
-from parcelworks.operators.sql import KEPT_SUBTYPE, NOT_LAND, VALUATIONS
 
 
 def built(rows: str, *, iso_dates: bool = False) -> str:

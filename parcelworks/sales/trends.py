@@ -13,7 +13,7 @@ from parcelworks.operators.quantiles import exact_median
 from parcelworks.operators.rows import last_per_key
 from parcelworks.operators.series import carry_forward, earlier_value
 from parcelworks.sales.cleaning import with_unit_price
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 DAYS_PER_YEAR = 365.25
 
@@ -113,6 +113,7 @@ def mix_adjusted_index(sales: DataFrame) -> DataFrame:
     quarters = links.groupBy("quarter_start").agg(
         F.max(F.struct("since", "strata", "change")).alias("link")
     )
+    # One row per quarter is left, so this window needs no partitions.
     calendar = Window.orderBy("quarter_start")
     adjoins = F.col("link.since") == F.lag("quarter_start").over(calendar)
     chained = quarters.select(

@@ -47,6 +47,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Give the number of tasks that the session divides a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List folders with one task per core; by default Spark starts one for every folder."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.sources.csv_files import WRITE_OPTIONS
-from parcelworks.sources.workspace import new_folder
+from parcelworks.workspace import new_folder
 
 
 def restore_files(

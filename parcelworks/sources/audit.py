@@ -1,11 +1,10 @@
-"""What the senders deliver: changed headers, damaged records and failed downloads."""
+"""What the senders deliver: changed headers and damaged records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks.sources.deliveries import split_fields, split_records
-from parcelworks.sources.fx_downloads import is_usable_download
 
 
 def audit_deliveries(files: DataFrame, types: str) -> DataFrame:
@@ -31,14 +30,3 @@ def audit_deliveries(files: DataFrame, types: str) -> DataFrame:
             F.concat_ws(",", F.sort_array(F.array_except("header", expected))).alias("unknown"),
         )
     )
-
-
-def download_health(downloads: DataFrame) -> DataFrame:
-    """Count each series' failed downloads, and flag it as stale if its newest one failed."""
-    usable_at = F.when(is_usable_download(), F.col("fetched_at"))
-    return downloads.groupBy("series_id").agg(
-        F.count("*").alias("downloads"),
-        (F.count("*") - F.count(usable_at)).alias("failed"),
-        F.max(usable_at).alias("last_usable_at"),
-        (~F.max(usable_at).eqNullSafe(F.max("fetched_at"))).alias("stale"),
-    )

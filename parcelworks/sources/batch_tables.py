@@ -88,6 +88,11 @@ class KeyedTable:
         """Tell whether a batch has been merged."""
         return self._upserts.has(batch_id) or self._snapshots.has(batch_id)
 
+    def last_batch(self) -> int:
+        """Give the number of the newest merged batch, -1 if there is none."""
+        snapshot, upserts = self._parts(None)
+        return max(snapshot + upserts, default=-1)
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch into the table, unless it has been merged already."""
         if self.has(batch_id):

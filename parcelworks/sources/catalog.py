@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from parcelworks.sources import filesystem
+
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Take a table, and any temporary view hiding it, out of the catalog if it is there."""
@@ -17,7 +19,9 @@ def register_table(
 ) -> DataFrame:
     """Point ``name`` at the Parquet files in ``path``, whatever it stood for before."""
     drop_table(spark, name)
-    return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    # The catalog would take a relative path to lie in the warehouse folder.
+    location = filesystem.qualified(spark, path)
+    return spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
 
 
 def replace_table(df: DataFrame, name: str, output_dir: str) -> DataFrame:

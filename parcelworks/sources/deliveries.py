@@ -9,6 +9,9 @@ A file may lie anywhere below the folder. A ``file_id=<n>`` folder on its path g
 arrival, and a ``file_name=<URL-encoded name>`` folder the name that it was sent under.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +22,7 @@ from parcelworks.operators.joins import join_summary
 from parcelworks.session import listing_settings, unless_set
 from parcelworks.sources.csv_files import read_csv, typed_field
 from parcelworks.sources.large_csv import assemble_records
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 # The columns that say where a record came from, in the order that records are taken.
 DELIVERY_ORDER = ("file_id", "file_path", "record_no")
@@ -43,14 +46,17 @@ def delivery_name() -> Column:
     return F.coalesce(F.try_url_decode(F.try_url_decode(sent_as)), own_name)
 
 
+def with_file_id(files: DataFrame) -> DataFrame:
+    """Put the ``file_id`` that ``file_path`` states, if any, before the other columns."""
+    return files.select(folder_value("file_id").try_cast("long").alias("file_id"), "*")
+
+
 def _with_origin(df: DataFrame, uri: str, *columns: Column | str) -> DataFrame:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    located = df.select(path.alias("file_path"), *columns)
-    return located.select(folder_value("file_id").try_cast("long").alias("file_id"), "*")
+    return with_file_id(df.select(path.alias("file_path"), *columns))
 
 
-def describe_files(whole_files: DataFrame) -> DataFrame:
-    """Turn a batch or streaming whole-file text scan into ``file_id, file_path, content``."""
+def _describe_files(whole_files: DataFrame) -> DataFrame:
     return _with_origin(whole_files, "_metadata.file_path", F.col("value").alias("content"))
 
 
@@ -62,7 +68,7 @@ def _scan_text(spark: SparkSession, *folders: str, **options: object) -> DataFra
 
 def read_files(spark: SparkSession, *folders: str) -> DataFrame:
     """Read every file below the folders as one row of ``file_id, file_path, content``."""
-    return describe_files(_scan_text(spark, *folders, wholetext=True))
+    return _describe_files(_scan_text(spark, *folders, wholetext=True))
 
 
 def split_records(content: Column) -> Column:
@@ -132,6 +138,12 @@ def _parse_large_deliveries(text_lines: DataFrame, types: str) -> DataFrame:
     return _typed_records(laid_out, ["file_id", "file_path"], schema)
 
 
+def read_large_deliveries(spark: SparkSession, paths: Sequence[str], types: str) -> DataFrame:
+    """Parse the files at exactly these paths as ``parse_deliveries`` does, each in many tasks."""
+    patterns = (re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths)
+    return _parse_large_deliveries(_scan_text(spark, *patterns, lineSep="\n"), types)
+
+
 def split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide parsed records into the well-formed ones and the text and origin of the others."""
     is_malformed = F.col("malformed_record").isNotNull()
@@ -150,7 +162,7 @@ def read_deliveries(
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
     whole_files = _scan_text(spark, path, wholetext=True)
-    records = parse_deliveries(describe_files(whole_files.where(~is_large)), types)
+    records = parse_deliveries(_describe_files(whole_files.where(~is_large)), types)
     # A filter on file size is applied to the listing, so this test opens no file.
     if whole_files.where(is_large).rdd.getNumPartitions():
         text_lines = _scan_text(spark, path, lineSep="\n").where(is_large)

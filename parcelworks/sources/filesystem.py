@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path in full, as Spark's readers and writers understand it."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     system, located = _locate(spark, path)

@@ -27,7 +27,7 @@ def read_downloads(spark: SparkSession, folder: str, series: Sequence[str]) -> D
     return files.select(folder_value("series_id").alias("series_id"), "*")
 
 
-def is_usable_download() -> Column:
+def _is_usable() -> Column:
     """Test for ``content`` that begins with a two-column header naming its series."""
     value_header = F.regexp_extract("content", r"\A[^,\n]*+,([^,\n]*?)(?:\r?\n|\z)", 1)
     return value_header == F.col("series_id")
@@ -36,13 +36,13 @@ def is_usable_download() -> Column:
 def unusable_downloads(files: DataFrame) -> DataFrame:
     """List the files that do not begin with the header of their series, with the ``reason``."""
     reason = F.when(F.col("content").rlike(r"\S"), "wrong_header").otherwise("empty")
-    return files.where(~is_usable_download()).withColumn("reason", reason).drop("content")
+    return files.where(~_is_usable()).withColumn("reason", reason).drop("content")
 
 
 def downloaded_rates(files: DataFrame, start: dt.date, as_of: dt.date | None = None) -> DataFrame:
     """Read the usable files' dated lines in the range; an unpublished value is null."""
     origin = ["series_id", "file_id", "file_path"]
-    lines = files.where(is_usable_download()).select(
+    lines = files.where(_is_usable()).select(
         *origin, F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line")
     )
     has_two_fields = F.col("line").rlike(r"\A[^,]*+,[^,]*+\z")
@@ -64,3 +64,14 @@ def with_availability(rates: DataFrame, series: Sequence[str]) -> DataFrame:
     absent = asked.join(rates.select("series_id").distinct(), "series_id", "left_anti")
     found = rates.select("series_id", F.lit("ok").alias("status"), "file_id", "obs_date", "value")
     return found.unionByName(absent, allowMissingColumns=True)
+
+
+def download_health(downloads: DataFrame) -> DataFrame:
+    """Count each series' failed downloads, and flag it as stale if its newest one failed."""
+    usable_at = F.when(_is_usable(), F.col("fetched_at"))
+    return downloads.groupBy("series_id").agg(
+        F.count("*").alias("downloads"),
+        (F.count("*") - F.count(usable_at)).alias("failed"),
+        F.max(usable_at).alias("last_usable_at"),
+        (~F.max(usable_at).eqNullSafe(F.max("fetched_at"))).alias("stale"),
+    )

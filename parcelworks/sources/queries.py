@@ -1,22 +1,15 @@
-"""Each reader and writer on its own, run on the tables of a data folder."""
+"""The file readers, each run on the archived files of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.currencies import SERIES_CURRENCIES
-from parcelworks.fx.monthly import HISTORY_START
-from parcelworks.fx.queries import REPORT_DATE
-from parcelworks.operators.ordering import number_rows
-from parcelworks.sources import fx_downloads
 from parcelworks.sources.archive import restore_files, restore_lines
-from parcelworks.sources.audit import audit_deliveries, download_health
-from parcelworks.sources.catalog import drop_table, replace_table, run_sql
-from parcelworks.sources.csv_files import read_csv, write_csv
+from parcelworks.sources.audit import audit_deliveries
 from parcelworks.sources.deliveries import read_deliveries
 from parcelworks.sources.quarantine import set_aside
 from parcelworks.sources.rent_index import read_rent_index
-from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD, load_table
-from parcelworks.sources.workspace import materialize, new_folder
+from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD, load_table
+from parcelworks.workspace import new_folder
 
 
 def _scan_archive(archive: DataFrame, types: str) -> DataFrame:
@@ -36,17 +29,6 @@ def listing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_archive(load_table(spark, data_dir, "listing_files"), LISTING_RECORD)
 
 
-def fx_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The configured series read from their downloads; failed files are reported and skipped."""
-    series = list(SERIES_CURRENCIES)
-    archive = load_table(spark, data_dir, "fx_files").where(F.col("series_id").isin(series))
-    folder = restore_files(archive, ["series_id", "file_id"])
-    files = fx_downloads.read_downloads(spark, folder, series)
-    set_aside(fx_downloads.unusable_downloads(files), new_folder(spark, "fx"), "unusable_downloads")
-    rates = fx_downloads.downloaded_rates(files, HISTORY_START, REPORT_DATE)
-    return fx_downloads.with_availability(materialize(rates.drop("file_path")), series)
-
-
 def rent_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rent index files as one checked monthly series, with rejected lines set aside."""
     folder = restore_lines(load_table(spark, data_dir, "rent_index"))
@@ -63,50 +45,3 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         return audit_deliveries(files.select("feed", "file_id", "file_name", "content"), types)
 
     return audit("valuation_files", VALUATION_RECORD).union(audit("listing_files", LISTING_RECORD))
-
-
-def fx_download_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed downloads per rate series, and whether its newest download is among them."""
-    return download_health(load_table(spark, data_dir, "fx_files"))
-
-
-def labelled_valuations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw valuations saved as CSV behind an unnamed row label, and read back."""
-    path = new_folder(spark, "valuations-csv")
-    labelled = number_rows(load_table(spark, data_dir, "valuations"), ["row_id"])
-    write_csv(labelled.drop("row_id"), path, label="row_label")
-    saved = read_csv(spark, path, f"_c0 bigint, {VALUATION_RECORD}")
-    return saved.withColumnRenamed("_c0", "row_label")
-
-
-def listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw listings saved as CSV without a label, and read back."""
-    path = new_folder(spark, "listings-csv")
-    write_csv(load_table(spark, data_dir, "rental_listings"), path)
-    return read_csv(spark, path, SCHEMAS["rental_listings"])
-
-
-def listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table ``raw_listings``, replaced by the portal's export."""
-    listings = load_table(spark, data_dir, "rental_listings")
-    return replace_table(listings, "raw_listings", new_folder(spark, "rentals"))
-
-
-def dropped_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table ``raw_listings`` staged and dropped: the rows left in its files, and if it exists."""
-    staged = listings_table(spark, data_dir)
-    drop_table(spark, "raw_listings")
-    exists = F.lit(spark.catalog.tableExists("raw_listings"))
-    return staged.agg(F.count("*").alias("row_count"), exists.alias("table_exists"))
-
-
-def listings_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings per raw city and type, asked in SQL of a named table."""
-    listings_table(spark, data_dir)
-    return run_sql(spark, "SELECT city, type, count(*) AS listings FROM raw_listings GROUP BY ALL")
-
-
-def other_cities_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that staging leaves out, asked in SQL with the city as a bound value."""
-    listings_table(spark, data_dir)
-    return run_sql(spark, "SELECT row_id, city FROM raw_listings WHERE city NOT IN (?)", ["Dubai"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelworks.operators.rows import last_per_key
 from parcelworks.sources.deliveries import delivery_name, parse_deliveries, read_files
 from parcelworks.sources.tables import RENT_INDEX_RECORD
-from parcelworks.sources.workspace import materialize
+from parcelworks.workspace import materialize
 
 
 def check_index_lines(

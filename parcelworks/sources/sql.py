@@ -1,7 +1,7 @@
 """The readers and writers restated in DuckDB SQL, working on the archived files' text."""
 
-from parcelworks.functions.sql import SERIES, date, number, present
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
+from parcelworks.sql_snippets import number, present
 
 
 def _columns(types: str) -> list[list[str]]:
@@ -69,33 +69,6 @@ DELIVERY_AUDIT = f"""
 {_audit("valuation_files", VALUATION_RECORD)} UNION ALL {_audit("listing_files", LISTING_RECORD)}
 """
 
-FX_DOWNLOAD_HEALTH = r"""
-SELECT series_id, count(*) AS downloads, count(*) FILTER (usable IS NOT TRUE) AS failed,
-    max(fetched_at) FILTER (usable) AS last_usable_at,
-    last_usable_at IS DISTINCT FROM max(fetched_at) AS stale
-FROM (
-    SELECT *, string_split(regexp_split_to_array(content, '\r?\n')[1], ',') AS header,
-        len(header) = 2 AND header[2] = series_id AS usable
-    FROM fx_files)
-GROUP BY series_id
-"""
-
-FX_SERIES_SCAN = rf"""
-WITH files AS (
-    SELECT *, [string_split(l, ',') FOR l IN regexp_split_to_array(content, '\r?\n')] AS lines
-    FROM fx_files
-), lines AS (
-    SELECT series_id, file_id, unnest(lines[2:]) AS line FROM files
-    WHERE len(lines[1]) = 2 AND lines[1][2] = series_id
-), rates AS (
-    SELECT series_id, file_id, {date("line[1]")} AS obs_date, TRY_CAST(line[2] AS DOUBLE) AS value
-    FROM lines WHERE len(line) = 2 AND obs_date BETWEEN DATE '2010-01-01' AND DATE '2025-05-01'
-)
-SELECT series_id, if(file_id IS NULL, 'unavailable', 'ok') AS status, file_id, obs_date,
-    CASE WHEN isfinite(value) THEN value END AS value
-FROM (SELECT unnest(list_value{SERIES}) AS series_id) LEFT JOIN rates USING (series_id)
-"""
-
 RENT_INDEX_SCAN = r"""
 SELECT segment, month_start,
     average_monthly_rent_aed AS monthly_rent_aed, average_annual_rent_aed AS annual_rent_aed,
@@ -108,13 +81,3 @@ FROM (
 WHERE month_start IS NOT NULL
 QUALIFY row_id = max(row_id) OVER (PARTITION BY segment, month_start)
 """
-
-LABELLED_VALUATIONS_CSV = f"""
-SELECT row_number() OVER (ORDER BY row_id) AS row_label, {reloaded(VALUATION_RECORD)}
-FROM valuations
-"""
-LISTINGS_CSV = f"SELECT row_id, {reloaded(LISTING_RECORD)} FROM rental_listings"
-LISTINGS_TABLE = "SELECT * FROM rental_listings"
-DROPPED_LISTINGS_TABLE = "SELECT count(*) AS row_count, false AS table_exists FROM rental_listings"
-LISTINGS_BY_SQL = "SELECT city, type, count(*) AS listings FROM rental_listings GROUP BY ALL"
-OTHER_CITIES_BY_SQL = "SELECT row_id, city FROM rental_listings WHERE city <> 'Dubai'"

@@ -1,4 +1,7 @@
-"""The column steps restated in DuckDB SQL, and the snippets that all such statements share."""
+"""Pieces of DuckDB SQL shared by the ``sql`` modules, which restate reports for the tests.
+
+Values are spelt out again here, not imported, so that a slip in the library's constants shows.
+"""
 
 _TOKENS = (
     "'', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'None', 'NaN', "
@@ -81,38 +84,27 @@ def with_parsed_date(rows: str) -> str:
     """
 
 
-STATUSES_AS_TEXT = """
-SELECT row_id, row_status_code, coalesce(row_status_code, 'nan') AS status_text FROM valuations
-"""
-STRIPPED_AREA_NAMES = f"""
-SELECT row_id, area_name_en, {strip("area_name_en")} AS stripped FROM valuations
-"""
-TITLE_CASED_ADDRESSES = f"SELECT row_id, address, {title('address')} AS titled FROM rental_listings"
-VALUATION_DATES = with_parsed_date("SELECT row_id, instance_date FROM valuations")
-PADDED_VALUATION_DATES = f"""
-SELECT *, strftime(parsed_date, '%m/%d/%Y') AS padded FROM ({VALUATION_DATES})
-"""
-VALUATION_YEARS = f"SELECT *, year(parsed_date)::INT AS year FROM ({VALUATION_DATES})"
-SHORT_OBSERVATION_DATES = """
-SELECT series_id, obs_date, strftime(obs_date, '%-m/%-d/%y') AS short FROM fx_observations
+def null_counts(rows: str) -> str:
+    """The number of nulls in each column of the rows."""
+    return f"""
+        UNPIVOT (SELECT count(*) - count(COLUMNS('.*')) AS '\\0' FROM ({rows}))
+        ON COLUMNS(*) INTO NAME column_name VALUE null_count
+    """
+
+
+LISTINGS = f"""
+SELECT * REPLACE (
+    {number("rent")} AS rent, {number("rent_per_sqft")} AS rent_per_sqft,
+    {number("area_in_sqft")} AS area_in_sqft,
+    {number("latitude")} AS latitude, {number("longitude")} AS longitude)
+FROM rental_listings
 """
-OBSERVATION_MONTHS = "SELECT series_id, obs_date, monthname(obs_date) AS month FROM fx_observations"
-WORTH_PER_AREA = f"""
-SELECT row_id, actual_worth, actual_area, {number("actual_worth / actual_area")} AS worth_per_sqft
+VALUATIONS = f"""
+SELECT * REPLACE ({number("actual_worth")} AS actual_worth, {number("actual_area")} AS actual_area)
 FROM valuations
 """
-BEDROOMS_COUNTED = "SELECT row_id, beds, if(beds = 0, 1, beds) AS beds_counted FROM rental_listings"
-RENT_PER_ROOM = f"""
-SELECT row_id, rent,
-    rent / if(beds = 0, 1, beds) AS rent_per_bed, rent / if(baths = 0, 1, baths) AS rent_per_bath
-FROM (SELECT * REPLACE ({number("rent")} AS rent) FROM rental_listings)
-"""
-QUOTES_PER_DOLLAR = f"""
-SELECT series_id, obs_date,
-    if(series_id IN ('EXUSEU', 'EXUSUK', 'EXUSAL'), 1 / quote, quote) AS value, fetched_at, quote
-FROM (SELECT *, {number("value")} AS quote FROM fx_observations WHERE series_id IN {SERIES})
-"""
-WHOLE_RATES = f"""
-SELECT *, round(rent_per_sqft) AS rounded
-FROM (SELECT row_id, {number("rent_per_sqft")} AS rent_per_sqft FROM rental_listings)
-"""
+NOT_LAND = "property_type_en IS DISTINCT FROM 'Land'"
+KEPT_SUBTYPE = (
+    "property_sub_type_en IN "
+    "('Flat', 'Office', 'Villa', 'Hotel Apartment', 'Hotel Rooms', 'Buildings')"
+)

@@ -7,15 +7,17 @@ therefore grows with the number of keys, and is kept in RocksDB rather than on t
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from parcelworks.operators.batches import split_into_batches
 from parcelworks.session import listing_settings, unless_set
-from parcelworks.sources.deliveries import describe_files
+from parcelworks.sources.deliveries import LARGE_FILE_BYTES, with_file_id
 
 # A backlog is worked off in batches of this size, which also bounds what one key can bring.
 MAX_BATCH_BYTES = 16 * 2**30
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,23 +27,36 @@ _STREAM_SETTINGS = {
 }
 
 
+def _file_reader(spark: SparkSession, schema: str, max_batch_bytes: int) -> DataStreamReader:
+    # By default Spark ignores a file that is dated a week before the newest one.
+    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def stream_parquet(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Follow the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    return _file_reader(spark, schema, max_batch_bytes).parquet(folder)
 
 
 def stream_files(
-    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """Follow the deliveries that arrive below a folder, one row per file."""
-    reader = spark.readStream.options(
-        wholetext=True, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
-    )
+    """Follow the deliveries that arrive below a folder, as ``file_id, file_path, content``.
+
+    A large file is announced with null ``content``, for the job to read with many tasks.
+    """
+    reader = _file_reader(spark, _WHOLE_FILE, max_batch_bytes).option("recursiveFileLookup", True)
     with unless_set(spark, listing_settings(spark)):
-        return describe_files(reader.format("text").load(folder))
+        files = reader.format("binaryFile").load(folder)
+    is_large = F.col("length") > large_file_bytes
+    small = files.where(~is_large).select("path", F.col("content").cast("string"))
+    large = files.where(is_large).select("path", F.lit(None))
+    return with_file_id(small.union(large).toDF("file_path", "content"))
 
 
 class StreamJob(ABC):

@@ -7,12 +7,12 @@ from parcelworks.sales.prices import price_benchmarks
 from parcelworks.sales.queries import load_sales
 from parcelworks.sources.archive import restore_files
 from parcelworks.sources.tables import SCHEMAS, load_table
-from parcelworks.sources.workspace import materialize, new_folder
 from parcelworks.streaming.fx import CurrentRates
 from parcelworks.streaming.job import StreamJob, stream_files
 from parcelworks.streaming.registry import CompletionTimes, DailyStatusCounts
 from parcelworks.streaming.rentals import DistinctListings
 from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFileIntake
+from parcelworks.workspace import new_folder, stored
 
 REPLAY_BATCHES = 3
 
@@ -28,7 +28,8 @@ def stream_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = load_table(spark, data_dir, "valuation_files")
     for arrived in split_into_batches(archive, "file_id", REPLAY_BATCHES):
         inbox = restore_files(arrived, ["file_id", "file_name"], f"{job.folder}/inbox")
-        job.catch_up(stream_files(spark, inbox))
+        # Restored files' times do not tell their order, so each part must be a single batch.
+        job.catch_up(stream_files(spark, inbox, max_batch_bytes=2**60))
     return job.read()
 
 
@@ -64,6 +65,6 @@ def stream_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each incoming valuation priced over 30% from the export's benchmark."""
-    benchmarks = materialize(price_benchmarks(load_sales(spark, data_dir)))
+    benchmarks = stored(price_benchmarks(load_sales(spark, data_dir)))
     job = PriceAlerts(spark, new_folder(spark, "price-alerts"), benchmarks)
     return _replay(job, data_dir, "valuation_changes", "change_id")

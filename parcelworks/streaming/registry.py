@@ -8,9 +8,9 @@ from parcelworks.changes.feed import change_status, is_valid_change
 from parcelworks.currencies import AED_PER_USD
 from parcelworks.functions.numbers import if_positive_finite
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
-from parcelworks.sources.workspace import materialize
 from parcelworks.streaming.aggregates import AggregateTable
 from parcelworks.streaming.job import StreamJob
+from parcelworks.workspace import materialize
 
 
 class DailyStatusCounts(StreamJob):

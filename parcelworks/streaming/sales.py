@@ -15,6 +15,7 @@ from parcelworks.sales.cleaning import (
     SalesRules,
     built_properties,
     dated_sales,
+    require_layout,
     standardise,
     with_date_text,
     with_unit_price,
@@ -22,11 +23,16 @@ from parcelworks.sales.cleaning import (
 from parcelworks.sales.prices import PEER_GROUP
 from parcelworks.sales.publishing import CLEAN_SALE_TYPES
 from parcelworks.sources.batch_tables import BatchLog
-from parcelworks.sources.deliveries import delivery_name, parse_deliveries, split_malformed
+from parcelworks.sources.deliveries import (
+    delivery_name,
+    parse_deliveries,
+    read_large_deliveries,
+    split_malformed,
+)
 from parcelworks.sources.tables import VALUATION_RECORD
-from parcelworks.sources.workspace import materialize
 from parcelworks.streaming.aggregates import AggregateTable
 from parcelworks.streaming.job import StreamJob
+from parcelworks.workspace import materialize
 
 
 class ValuationFileIntake(StreamJob):
@@ -34,9 +40,11 @@ class ValuationFileIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
         super().__init__(spark, folder)
-        self._rules = rules
+        self._rules = require_layout(rules)
         origin = "file_id bigint, file_path string"
-        self.accepted_files = BatchLog(spark, f"{folder}/files", f"file_name string, {origin}")
+        self.accepted_files = BatchLog(
+            spark, f"{folder}/files", f"file_name string, {origin}, is_large boolean"
+        )
         self.malformed_records = BatchLog(
             spark,
             f"{folder}/malformed_records",
@@ -46,13 +54,26 @@ class ValuationFileIntake(StreamJob):
             spark, f"{folder}/sales", f"file_name string, record_no bigint, {CLEAN_SALE_TYPES}"
         )
 
-    def _take(self, arrived: DataFrame, batch_id: int) -> None:
-        files = arrived.withColumn("file_name", delivery_name())
-        firsts = first_per_key(files.drop("content"), ["file_name"], ["file_id", "file_path"])
+    def _accept(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """Record, and return, the first file of each name that has not come before."""
+        listed = files.withColumn("is_large", F.col("content").isNull()).drop("content")
+        firsts = first_per_key(listed, ["file_name"], ["file_id", "file_path"])
         known = self.accepted_files.read()
         self.accepted_files.append(batch_id, firsts.join(known, "file_name", "left_anti"))
-        fresh = files.join(self.accepted_files.read([batch_id]), "file_path", "left_semi")
-        records, malformed = split_malformed(materialize(parse_deliveries(fresh, VALUATION_RECORD)))
+        return self.accepted_files.read([batch_id])
+
+    def _parse(self, files: DataFrame, accepted: DataFrame) -> DataFrame:
+        records = parse_deliveries(files.join(accepted, "file_path", "left_semi"), VALUATION_RECORD)
+        # These paths are a part of the batch's file list, which Spark already holds.
+        paths = [row.file_path for row in accepted.where("is_large").collect()]
+        if paths:
+            large = read_large_deliveries(files.sparkSession, paths, VALUATION_RECORD)
+            records = records.unionByName(large.withColumn("file_name", delivery_name()))
+        return materialize(records)
+
+    def _take(self, arrived: DataFrame, batch_id: int) -> None:
+        files = arrived.withColumn("file_name", delivery_name())
+        records, malformed = split_malformed(self._parse(files, self._accept(files, batch_id)))
         sales = with_date_text(standardise(built_properties(records, self._rules), self._rules))
         self.malformed_records.append(batch_id, malformed)
         self._sales.append(batch_id, conform(sales, self._sales.schema))
@@ -69,7 +90,7 @@ class LiveAreaPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
         super().__init__(spark, folder)
-        self._rules = rules
+        self._rules = require_layout(rules)
         self._summary = AggregateTable(
             spark,
             f"{folder}/area_prices",
@@ -93,7 +114,7 @@ class PriceAlerts(StreamJob):
     """Appends one alert per changed valuation priced outside ``band`` times its benchmark.
 
     ``benchmarks`` are the rows of ``sales.prices.price_benchmarks``. Every batch reads them, so
-    they should be stored or materialised.
+    they should be a stored table.
     """
 
     def __init__(
@@ -107,7 +128,7 @@ class PriceAlerts(StreamJob):
         super().__init__(spark, folder)
         self._benchmarks = benchmarks
         self._band = band
-        self._rules = rules
+        self._rules = require_layout(rules)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         price_ratio = F.try_divide("worth_per_sqft", "benchmark").alias("price_ratio")

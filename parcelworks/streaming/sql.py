@@ -1,11 +1,11 @@
 """The end state of the streaming jobs, computed at once in DuckDB SQL for tests to compare with."""
 
 from parcelworks.changes.sql import EXPORTED_SALES, VALID_CHANGES
-from parcelworks.functions.sql import positive, usd
-from parcelworks.operators.sql import CURRENT_QUOTES
+from parcelworks.fx.sql import CURRENT_QUOTES
 from parcelworks.rentals.sql import RENTALS_ABOVE_FLOOR
 from parcelworks.sales.sql import PRICED_SALES, built, cleaned
 from parcelworks.sources.sql import VALUATION_CSV_SCAN
+from parcelworks.sql_snippets import positive, usd
 
 _FIRST_DELIVERIES = f"""
 SELECT file_name, * EXCLUDE (file_name, file_id) FROM ({VALUATION_CSV_SCAN})

@@ -45,6 +45,8 @@ def test_withdrawn_sales_leave_no_trace_in_the_summary(spark, tmp_path):
     )
     # As after a stop between the two writes: the register has the batch, the summary not yet.
     summary.register.apply(1, batch)
+    with pytest.raises(RuntimeError, match="batch 1"):
+        summary.apply(2, batch)
     for batch_id in (1, 1, 2):
         summary.apply(batch_id, batch)
     shown = ["area_name_en", "sales", "average_sales_price"]

@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pytest
 
-from parcelworks.functions.sql import positive
 from parcelworks.market import queries as market
 from parcelworks.rentals import queries as rentals
 from parcelworks.rentals.rents import stratified_sample
@@ -13,6 +12,7 @@ from parcelworks.rentals.sql import CITY_RENTALS, CLEAN_RENTALS
 from parcelworks.rentals.supply import frequent_addresses
 from parcelworks.sales import queries as sales
 from parcelworks.sales.sql import PRICED_SALES, SALES
+from parcelworks.sql_snippets import positive
 from tests import brute_force
 from tests.comparison import assert_same_rows, duckdb_frame
 from tests.helpers import by_id, rows

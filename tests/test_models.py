@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworks.functions.sql import positive
 from parcelworks.models import price_indices, queries, rent_models, suspicion, valuation
 from parcelworks.rentals.queries import load_listings
 from parcelworks.rentals.sql import CLEAN_RENTALS
@@ -16,6 +15,7 @@ from parcelworks.sales.cleaning import dated_sales
 from parcelworks.sales.queries import load_sales
 from parcelworks.sales.sql import PRICED_SALES, REPEAT_SALE_PAIRS
 from parcelworks.sales.trends import repeat_sale_pairs
+from parcelworks.sql_snippets import positive
 from tests.comparison import duckdb_frame
 from tests.helpers import by_id, listings, rows, valuations
 

@@ -36,7 +36,7 @@ def sorted_groups(skewed):
 
 def test_rows_are_numbered_densely_and_delivered_in_order(frame, skewed):
     expected = [i for _, i in sorted((value, i) for i, _, value in skewed)]
-    numbered = number_rows(frame.repartition(7), ["value", "id"], sort=True)
+    numbered = number_rows(frame.repartition(7), ["value", "id"])
     assert rows(numbered, "row_label", "id") == list(enumerate(expected, 1))
 
 
@@ -47,8 +47,8 @@ def test_numbering_orders_nulls_text_and_infinities_like_spark(spark):
 
 
 def test_numbering_and_sorting_share_one_shuffle(frame):
-    plan = physical_plan(number_rows(frame, ["id"], sort=True))
-    assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
+    plan = physical_plan(number_rows(frame, ["id"]))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1 and "SinglePartition" not in plan
 
 
 def test_slices_stay_small_when_half_the_rows_tie(frame):

@@ -8,6 +8,24 @@ from tests.comparison import assert_matches_sql, queries_with_sql
 from tests.helpers import physical_plan
 
 QUERIES = queries_with_sql()
+# The main jobs, and reports whose thresholds or densities call for realistic amounts of data.
+ON_A_TYPICAL_MARKET = [
+    "sales_files_to_reports",
+    "rental_files_to_export",
+    "monthly_fx",
+    "fx_series_scan",
+    "rent_index_scan",
+    "clean_sales",
+    "avg_price_by_year_area",
+    "clean_rentals",
+    "price_outliers",
+    "mix_adjusted_price_index",
+    "rental_hotspots",
+    "nearest_comparable_rentals",
+    "same_unit_clusters",
+    "gross_rental_yield",
+    "fx_risk_measures",
+]
 # Reports that promise rows, or take decisions from the data, even when there is none.
 ON_EMPTY_TABLES = [
     "sales_files_to_reports",
@@ -37,7 +55,7 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, statement, data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", ON_A_TYPICAL_MARKET)
 def test_on_a_typical_market(spark, typical_market, name):
     check(spark, name, typical_market)
 

@@ -73,6 +73,12 @@ def test_saved_sales_reload_with_the_year_second_and_tokens_as_null(spark, tmp_p
         assert rows(report) == [(2020, None, 100_000)]
 
 
+def test_saved_sales_lie_in_export_order_across_the_parts(spark, tmp_path):
+    raw = valuations(spark, *({"procedure_number": i} for i in range(1, 301))).repartition(5)
+    _, records = read_csv_parts(publishing.save_clean_sales(clean_sales(raw), str(tmp_path)))
+    assert [record[:2] for record in records] == [[str(i)] * 2 for i in range(1, 301)]
+
+
 def test_rejects_are_stored_whole_under_their_first_reason(spark, tmp_path):
     quality.quarantine_rejects(valuations(spark, {"actual_worth": None}), str(tmp_path))
     raw = valuations(

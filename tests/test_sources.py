@@ -1,6 +1,7 @@
 import csv
 import datetime as dt
 import io
+import os
 import random
 from math import inf
 from types import SimpleNamespace
@@ -20,7 +21,7 @@ from parcelworks.sources.deliveries import (
     read_files,
 )
 from parcelworks.sources.rent_index import read_rent_index
-from parcelworks.sources.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
+from parcelworks.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from tests.helpers import read_csv_parts, rows, settings, table, write_files
 
 AWKWARD_TEXT = [" padded ", 'a "b", c', '"', "line\nbreak", "crlf\r\nkept", "back\\", "Nan", "حي😀"]
@@ -160,6 +161,10 @@ def test_tables_are_replaced_queried_with_bound_values_and_dropped(spark, tmp_pa
     assert not spark.catalog.tableExists("notes")
 
 
+def test_a_table_may_be_stored_under_a_relative_path(spark, tmp_path):
+    assert replace_table(spark.range(3), "nearby", os.path.relpath(tmp_path)).count() == 3
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}

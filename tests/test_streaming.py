@@ -52,6 +52,18 @@ def test_file_intake_takes_each_name_once_even_across_a_crash(spark, tmp_path, m
     assert job.malformed_records.read().count() == 1
 
 
+def test_file_intake_splits_large_files_among_tasks(spark, tmp_path):
+    header = "property_id,remarks,instance_date,property_type_en,property_sub_type_en,"
+    header += "area_name_en,actual_worth\n"
+    lines = [f'{i},"two\nlines",2020-01-31,Unit,Flat,Bay,1\n' for i in range(1, 21)]
+    files = {"large [1].csv": header + "".join(lines), "small.csv": header + lines[0]}
+    job = ValuationFileIntake(spark, str(tmp_path / "job"))
+    job.catch_up(stream_files(spark, write_files(tmp_path / "in", files), large_file_bytes=500))
+    shown = ["file_name", "record_no", "property_id"]
+    expected = [*(("large [1].csv", i, i) for i in range(1, 21)), ("small.csv", 1, 1)]
+    assert rows(job.read(), *shown, by=shown) == expected
+
+
 def test_a_batch_repeated_after_a_crash_counts_once(spark, tmp_path, monkeypatch):
     job = LiveAreaPrices(spark, str(tmp_path))
     with crash_after_writing(monkeypatch, "snapshots"):
