@@ -36,6 +36,8 @@ _SPACE = r"[\s\x1c-\x1f]"
 # The look-behind tries each inner run of white space once, which keeps long texts linear.
 _OUTER_SPACE = rf"(?U)\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+\z"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+# U+02BC is the one caseless character that a capitalised run can begin with.
+_LENT_SPACE = rf" (?=\u02bc?{_CASED})"
 _ALREADY_TIDY = r"\A(?:[A-Z][a-z]*+(?:[ -@]++|\z))++(?<! )\z"
 _PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
 
@@ -45,21 +47,23 @@ def strip(text: ColumnOrName) -> Column:
     return F.regexp_replace(as_column(text), _OUTER_SPACE, "")
 
 
+def _capitalise_runs(text: ColumnOrName) -> Column:
+    """Capitalise each run of cased letters, lending it the space that ``initcap`` looks for."""
+    return F.initcap(F.regexp_replace(as_column(text), f"{_CASED}+", " $0"))
+
+
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of cased letters: ``1st AL-bay`` becomes ``1St Al-Bay``."""
-    # Each run borrows a leading space so that initcap sees a word. U+02BC is the one caseless
-    # character that a capitalised run can begin with.
-    spaced = F.regexp_replace(as_column(text), f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), rf" (?=\u02bc?{_CASED})", "")
+    return F.regexp_replace(_capitalise_runs(text), _LENT_SPACE, "")
 
 
 def tidy(text: ColumnOrName) -> Column:
-    """Strip, then title-case. Two shortcuts spare most values the three rewriting passes."""
+    """Strip and title-case. Two shortcuts spare most values the rewriting."""
     text = as_column(text)
     return (
         F.when(text.rlike(_ALREADY_TIDY), text)
         .when(text.rlike(_PLAIN_WORDS), F.initcap(F.trim(text)))
-        .otherwise(title_case(strip(text)))
+        .otherwise(F.regexp_replace(_capitalise_runs(text), f"{_OUTER_SPACE}|{_LENT_SPACE}", ""))
     )
 
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from parcelworks.operators.columns import rename_columns
-from parcelworks.sources.csv_files import write_csv
+from parcelworks.sources.outputs import replace_csv
 
 logger = logging.getLogger(__name__)
 
@@ -20,8 +20,7 @@ def as_rate_file(table: DataFrame) -> DataFrame:
 
 def save_monthly_fx(table: DataFrame, output_dir: str) -> int:
     """Replace ``<output_dir>/monthly_fx_csv``; log and return the number of rows saved."""
-    path = f"{output_dir}/monthly_fx_csv"
-    write_csv(as_rate_file(table), path, mode="overwrite")
+    path = replace_csv(as_rate_file(table), output_dir, "monthly_fx_csv")
     saved = table.count()
     logger.info("saved %d rows to %s", saved, path)
     return saved

@@ -9,7 +9,7 @@ from parcelworks.currencies import SERIES_CURRENCIES
 from parcelworks.fx import history, monthly
 from parcelworks.sources import fx_downloads
 from parcelworks.sources.archive import restore_files
-from parcelworks.sources.quarantine import set_aside
+from parcelworks.sources.outputs import set_aside
 from parcelworks.sources.tables import load_table
 from parcelworks.workspace import materialize, new_folder
 

@@ -25,16 +25,15 @@ from parcelworks.sales.publishing import (
 )
 from parcelworks.sources import fx_downloads
 from parcelworks.sources.catalog import replace_table
-from parcelworks.sources.csv_files import write_csv
 from parcelworks.sources.deliveries import DELIVERY_ORDER, read_deliveries
-from parcelworks.sources.quarantine import set_aside
+from parcelworks.sources.outputs import replace_csv, set_aside
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
 from parcelworks.workspace import materialize
 
 
 def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> None:
     for name, report in reports.items():
-        write_csv(report, f"{output_dir}/reports/{name}", mode="overwrite")
+        replace_csv(report, f"{output_dir}/reports", name)
 
 
 def publish_sales(
@@ -84,8 +83,7 @@ def publish_rentals(
     }
     _save_reports(reports, output_dir)
     clean = rentals.label_by_rent(rentals.tidy_rentals(distinct), rules)
-    export = clean.drop(*rules.order_by)
-    write_csv(export, f"{output_dir}/clean_rentals_csv", label="row_label", mode="overwrite")
+    replace_csv(clean.drop(*rules.order_by), output_dir, "clean_rentals_csv", label="row_label")
     return {rentals.RENTALS_TABLE: table, "clean_rentals": clean, **reports}
 
 

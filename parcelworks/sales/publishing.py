@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parcelworks.functions.dates import PADDED_DATE, parse_date
 from parcelworks.functions.text import missing_to_null
 from parcelworks.operators.columns import move_column
-from parcelworks.sources.csv_files import UNNAMED_LABEL_COLUMNS, read_csv, write_csv
+from parcelworks.sources.csv_files import UNNAMED_LABEL_COLUMNS, read_csv
+from parcelworks.sources.outputs import replace_csv
 from parcelworks.sources.tables import VALUATION_RECORD
 
 SALES_TABLE = "sales_data"
@@ -17,9 +18,7 @@ CLEAN_SALE_TYPES = f"{VALUATION_RECORD}, worth_per_sqft double"
 
 def save_clean_sales(sales: DataFrame, output_dir: str, origin: Sequence[str] = ("row_id",)) -> str:
     """Replace ``<output_dir>/clean_sales_csv``, leaving out the ``origin`` columns; return it."""
-    path = f"{output_dir}/clean_sales_csv"
-    write_csv(sales.drop(*origin), path, label="row_label", mode="overwrite")
-    return path
+    return replace_csv(sales.drop(*origin), output_dir, "clean_sales_csv", label="row_label")
 
 
 def load_clean_sales(spark: SparkSession, path: str) -> DataFrame:

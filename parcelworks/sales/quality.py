@@ -16,6 +16,7 @@ from parcelworks.sales.cleaning import (
     dated_sales,
     settle_layout,
 )
+from parcelworks.sources.outputs import replace_parquet
 
 
 def category_counts(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
@@ -87,10 +88,7 @@ def quarantine_rejects(
     """
     rules = settle_layout(valuations, rules)
     rejected = rejected_valuations(valuations, rules)
-    path = f"{output_dir}/rejected_valuations"
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy="reason"
-    )
+    path = replace_parquet(rejected, output_dir, "rejected_valuations", "reason")
     stored = valuations.sparkSession.read.schema(rejected.schema).parquet(path)
     total, kept, set_aside = (
         rows.count() for rows in (valuations, dated_sales(valuations, rules), stored)

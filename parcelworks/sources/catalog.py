@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelworks.sources import filesystem
+from parcelworks.sources.outputs import replace_parquet
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -26,8 +27,7 @@ def register_table(
 
 def replace_table(df: DataFrame, name: str, output_dir: str) -> DataFrame:
     """Store ``df`` as table ``name``, with its files in ``<output_dir>/<name>``, and return it."""
-    path = f"{output_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    path = replace_parquet(df, output_dir, name)
     return register_table(df.sparkSession, name, path, df.schema)
 
 

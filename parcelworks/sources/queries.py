@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelworks.sources.archive import restore_files, restore_lines
 from parcelworks.sources.audit import audit_deliveries
 from parcelworks.sources.deliveries import read_deliveries
-from parcelworks.sources.quarantine import set_aside
+from parcelworks.sources.outputs import set_aside
 from parcelworks.sources.rent_index import read_rent_index
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD, load_table
 from parcelworks.workspace import new_folder

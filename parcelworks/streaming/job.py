@@ -79,12 +79,13 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query takes its own copy of the session's settings as it starts.
-        with unless_set(self.spark, _STREAM_SETTINGS | listing_settings(self.spark)):
+        with unless_set(self.spark, _STREAM_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        with unless_set(self.spark, listing_settings(self.spark)):
+            self.start(stream).awaitTermination()
 
     def replay(self, table: DataFrame, schema: str, order_by: str, batches: int = 3) -> DataFrame:
         """Feed a stored table through the job as if it arrived over time; return the result.

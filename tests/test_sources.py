@@ -161,6 +161,15 @@ def test_tables_are_replaced_queried_with_bound_values_and_dropped(spark, tmp_pa
     assert not spark.catalog.tableExists("notes")
 
 
+def test_an_output_never_overwrites_other_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"numbers/mine.txt": "mine"})
+    with pytest.raises(FileExistsError, match="mine.txt"):
+        replace_table(spark.range(3), "numbers", folder)
+    with pytest.raises(ValueError, match="plain"):
+        replace_table(spark.range(3), "", folder)
+    assert (tmp_path / "numbers/mine.txt").exists()
+
+
 def test_a_table_may_be_stored_under_a_relative_path(spark, tmp_path):
     assert replace_table(spark.range(3), "nearby", os.path.relpath(tmp_path)).count() == 3
 
