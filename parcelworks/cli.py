@@ -7,19 +7,38 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from parcelworks.changes.price_summary import PriceSummary
+from parcelworks.changes.register import EXPORT_BATCH
 from parcelworks.fx.monthly import HISTORY_START
 from parcelworks.plans import jobs
 from parcelworks.plans.refresh import OUTPUTS, MarketRefresh
 from parcelworks.rentals.cleaning import RentalRules
 from parcelworks.reports import all_reports
-from parcelworks.sales.cleaning import SalesRules
+from parcelworks.sales.cleaning import SalesRules, dated_sales
+from parcelworks.sales.prices import price_benchmarks
 from parcelworks.session import build_session
 from parcelworks.sources.csv_files import write_csv
 from parcelworks.sources.deliveries import with_unknown_columns
-from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
+from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD
+from parcelworks.streaming.fx import CurrentRates
+from parcelworks.streaming.job import stream_files, stream_parquet
+from parcelworks.streaming.registry import CompletionTimes, DailyStatusCounts
+from parcelworks.streaming.rentals import DistinctListings
+from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFileIntake
+from parcelworks.workspace import stored
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each streaming job with the table whose rows it takes; the file intake takes CSV files instead.
+STREAMS = {
+    "valuation-files": (ValuationFileIntake, None),
+    "area-prices": (LiveAreaPrices, "valuations"),
+    "distinct-listings": (DistinctListings, "rental_listings"),
+    "current-rates": (CurrentRates, "fx_observations"),
+    "status-counts": (DailyStatusCounts, "valuation_changes"),
+    "completion-times": (CompletionTimes, "valuation_changes"),
+}
+
 
 def _columns(spark: SparkSession, args: argparse.Namespace, known: str) -> str:
     return with_unknown_columns(spark, args.input, known) if args.all_columns else known
@@ -52,6 +71,32 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     MarketRefresh(spark, args.input, args.output, args.id, args.as_of).run(args.only)
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the Parquet export or a batch of changes into the register and its price summary."""
+    summary, rows = PriceSummary(spark, args.output), spark.read.parquet(args.input)
+    if args.batch == EXPORT_BATCH:
+        summary.load_export(rows)
+    else:
+        summary.apply(args.batch, rows)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a stored table current from the files that arrive in a folder."""
+    job, table = STREAMS[args.job]
+    if table is None:
+        arrivals = stream_files(spark, args.input)
+    else:
+        arrivals = stream_parquet(spark, args.input, SCHEMAS[table])
+    job(spark, args.output).start(arrivals, args.every).awaitTermination()
+
+
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Alert on arriving changes that are priced far from the benchmarks of an export."""
+    benchmarks = stored(price_benchmarks(dated_sales(spark.read.parquet(args.export))))
+    arrivals = stream_parquet(spark, args.input, SCHEMAS["valuation_changes"])
+    PriceAlerts(spark, args.output, benchmarks).start(arrivals, args.every).awaitTermination()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one report on a folder of tables and write its result to a new folder."""
     result = all_reports()[args.name](spark, args.input)
@@ -92,6 +137,15 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (fx, refresh):
         command.add_argument("--as-of", type=dt.date.fromisoformat, help="default: today")
 
+    changes = add("changes", _changes)
+    changes.add_argument("--batch", type=int, required=True, help="0 for the export, then rising")
+
+    stream, alerts = add("stream", _stream), add("alerts", _alerts)
+    stream.add_argument("--job", required=True, choices=STREAMS)
+    alerts.add_argument("--export", required=True, help="the Parquet table of valuations")
+    for command in (stream, alerts):
+        command.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
+
     report = add("report", _report)
     report.add_argument("--name", required=True, choices=all_reports(), metavar="REPORT")
     report.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")

@@ -34,9 +34,11 @@ def duckdb_frame(statement, data_dir):
 
 
 def _sort_key(row):
+    """Order rows alike on both sides; the last digits of floats only break remaining ties."""
     exact = [(v is not None, v) for v in row if not isinstance(v, float)]
-    rough = [f"{v + 0.0:.5e}" for v in row if isinstance(v, float)]
-    return [v is None for v in row], exact, rough
+    floats = [v + 0.0 for v in row if isinstance(v, float)]
+    rough, precise = ([f"{v:.{digits}e}" for v in floats] for digits in (5, 16))
+    return [v is None for v in row], exact, rough, precise
 
 
 def _same_value(actual, expected, tolerance):

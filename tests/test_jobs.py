@@ -3,10 +3,12 @@ import datetime as dt
 import pytest
 
 from parcelworks import cli
+from parcelworks.changes.price_summary import PriceSummary
 from parcelworks.fx.monthly import MissingSeriesError
 from parcelworks.plans.jobs import run_sales_job
 from parcelworks.plans.refresh import OUTPUTS, MarketRefresh
-from tests.helpers import read_csv_parts, rows, write_files
+from parcelworks.streaming.registry import DailyStatusCounts
+from tests.helpers import change, changes, read_csv_parts, rows, valuations, write_files
 
 AS_OF = dt.date(2025, 5, 15)
 SALES_HEADER = "instance_date,property_type_en,property_sub_type_en,area_name_en,actual_worth\n"
@@ -88,3 +90,17 @@ def test_reports_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     out = tmp_path / "report"
     run_command(spark, "report", data_root / "sf0.001", out, "--name", "average_rent", "--csv")
     assert read_csv_parts(out)[0] == ["average_rent_per_year"]
+
+
+def test_the_change_feed_commands_share_one_inbox(spark, tmp_path):
+    export, inbox = str(tmp_path / "export"), str(tmp_path / "inbox")
+    valuations(spark, {}).write.parquet(export)
+    changes(spark, change(1, 0, actual_worth=734_000.0)).write.parquet(inbox)
+    run_command(spark, "changes", export, tmp_path / "register", "--batch", 0)
+    run_command(spark, "changes", inbox, tmp_path / "register", "--batch", 1)
+    run_command(spark, "stream", inbox, tmp_path / "counts", "--job", "status-counts")
+    run_command(spark, "alerts", inbox, tmp_path / "watch", "--export", export)
+    summary = PriceSummary(spark, str(tmp_path / "register")).read()
+    assert rows(summary, "average_sales_price") == [200_000]
+    assert rows(DailyStatusCounts(spark, str(tmp_path / "counts")).read(), "changes") == [1]
+    assert rows(spark.read.parquet(str(tmp_path / "watch/alerts")), "price_ratio") == [2]
