@@ -11,12 +11,15 @@ from parcelworks.functions.dates import parse_date
 from parcelworks.functions.numbers import if_positive_finite, is_finite, is_positive_finite
 from parcelworks.functions.text import tidy
 from parcelworks.operators.clustering import k_means, nearest_centre
+from parcelworks.operators.joins import join_summary
 from parcelworks.operators.regression import fit_within_groups
 from parcelworks.workspace import materialize, new_folder
 
 RENT_BANDS = ("Low", "Medium", "High")
 # The number of listings at which a location's own evidence gets half its weight.
 LOCATION_PRIOR = 1.0
+# The columns that the classifier takes as categories.
+_KINDS = ("beds", "baths", "type", "furnishing", "city")
 
 
 def hedonic_rent_regression(listings: DataFrame) -> DataFrame:
@@ -42,53 +45,52 @@ def hedonic_rent_regression(listings: DataFrame) -> DataFrame:
     )
 
 
+def _labelled_homes(listings: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Describe each home without its rent; ``is_example`` marks those to learn from."""
+    category = tidy("rent_category")
+    homes = listings.select(
+        "row_id",
+        F.when(category.isin(*RENT_BANDS), category).alias("label"),
+        parse_date("posted_date").alias("posted"),
+        F.log(if_positive_finite("area_in_sqft")).alias("log_size"),
+        *(tidy(F.col(name).cast("string")).alias(name) for name in ("location", *_KINDS)),
+    )
+    is_example = F.col("label").isNotNull() & (F.col("posted") < cutoff).eqNullSafe(True)
+    band = F.array_position(F.lit(list(RENT_BANDS)), F.col("label")) - 1.0
+    return homes.withColumns({"is_example": is_example, "band": band})
+
+
+def _with_size_and_standing(homes: DataFrame) -> DataFrame:
+    """Add the centred log ``size``, and how much higher a location is banded than size explains."""
+    examples = homes.where("is_example")
+    by_size = F.try_divide(F.covar_pop("band", "log_size"), F.var_pop("log_size"))
+    usual_band, usual_size, slope = examples.agg(F.avg("band"), F.avg("log_size"), by_size).first()
+    size = F.coalesce(F.col("log_size") - usual_size, F.lit(0.0))
+    surplus = F.sum(F.col("band") - usual_band - (slope or 0) * size)
+    standing = F.round(surplus / (F.count("*") + LOCATION_PRIOR), 6).alias("standing")
+    standings = examples.groupBy("location").agg(standing)
+    return join_summary(homes.withColumn("size", size), standings, ["location"], "left")
+
+
 def classify_rent_bands(listings: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn the portal's band from raw listings posted before ``cutoff``; predict all others.
 
     The model is a multinomial logistic regression on the home alone; it never sees a rent.
-    Locations are too many for a coefficient each, so each enters as one number: how much higher
-    its training listings are banded than their size explains.
+    Locations are too many for a coefficient each, so each enters as one number, its standing.
     """
-    category = tidy("rent_category")
-    label = F.when(category.isin(*RENT_BANDS), category)
-    kinds = ["type", "furnishing", "city"]
-    homes = materialize(
-        listings.select(
-            "row_id",
-            label.alias("label"),
-            (label.isNotNull() & (parse_date("posted_date") < cutoff)).alias("is_example"),
-            F.log(if_positive_finite("area_in_sqft")).alias("log_size"),
-            *(tidy(name).alias(name) for name in ["location", *kinds]),
-            *(F.col(name).cast("string") for name in ("beds", "baths")),
-        )
-    ).withColumn("band", F.array_position(F.lit(list(RENT_BANDS)), F.col("label")) - 1.0)
-    is_example = F.col("is_example").eqNullSafe(True)
-    by_size = F.try_divide(F.covar_pop("band", "log_size"), F.var_pop("log_size"))
-    usual_band, usual_size, slope = (
-        homes.where(is_example).agg(F.avg("band"), F.avg("log_size"), by_size).first()
-    )
-    if usual_band is None:
+    homes = materialize(_labelled_homes(listings, cutoff))
+    if homes.where("is_example").isEmpty():
         return homes.limit(0).select("row_id", "label", F.col("label").alias("predicted_category"))
-    homes = homes.withColumn("size", F.coalesce(F.col("log_size") - usual_size, F.lit(0.0)))
-    surplus = F.sum(F.col("band") - usual_band - (slope or 0) * F.col("size"))
-    standings = (
-        homes.where(is_example)
-        .groupBy("location")
-        .agg(F.round(surplus / (F.count("*") + LOCATION_PRIOR), 6).alias("standing"))
-    )
-    placed = homes.join(standings, "location", "left")
-    features = FeatureHasher(
-        inputCols=["size", "standing", "beds", "baths", *kinds], outputCol="x", numFeatures=1024
-    )
+    hasher = FeatureHasher(inputCols=["size", "standing", *_KINDS], outputCol="x", numFeatures=1024)
+    described = hasher.transform(_with_size_and_standing(homes))
     regression = LogisticRegression(
         featuresCol="x", labelCol="band", family="multinomial", regParam=1e-3, maxIter=20
     )
     # Reloading sheds the training summary, which would send the whole session to every task.
     model_path = new_folder(listings.sparkSession, "rent-band-model")
-    regression.fit(features.transform(materialize(placed.where(is_example)))).save(model_path)
-    model = LogisticRegressionModel.load(model_path)
+    regression.fit(described.where("is_example")).save(model_path)
+    scored = LogisticRegressionModel.load(model_path).transform(described.where("NOT is_example"))
     predicted = F.get(F.lit(list(RENT_BANDS)), F.col("prediction").cast("int"))
-    scored = model.transform(features.transform(placed.where(~is_example)))
     return scored.select("row_id", "label", predicted.alias("predicted_category"))
 
 

@@ -37,7 +37,11 @@ def _spot(point: Column) -> dict[str, Column]:
 
 
 def _searches(candidates: DataFrame, keys: Sequence[str], k: int, radius_m: int) -> DataFrame:
-    """Bound each spot's search by a ``reach`` from its ``centre`` and, if crowded, by an id."""
+    """Bound each spot's search by a ``reach`` from its ``centre`` and, if crowded, by an id.
+
+    In a spot of more than ``k`` points all neighbours are 0 metres away, so only ids decide, and
+    none above the spot's own ``k + 1``-th lowest, ``last_id``, can win.
+    """
     order = ["block", "curve", "id"]
     along = Window.partitionBy(*keys, "slice").orderBy(*order)
     nearby = F.collect_list("point").over(along.rowsBetween(-k, k))

@@ -106,6 +106,7 @@ def against_recent_comparables(sales: DataFrame, days: int = 180) -> DataFrame:
         F.coalesce(count, F.lit(0)).alias("comparables"),
         (F.sum("prices").over(before) / count).alias("comparable_worth_per_sqft"),
     )
+    # Both sides are shuffled for this join, so adaptive execution splits a very busy day.
     return priced.join(recent, [*market, "sale_date"]).select(
         "row_id",
         "comparables",

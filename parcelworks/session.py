@@ -1,4 +1,4 @@
-"""Spark sessions for the command line and for tests; the library itself takes any session."""
+"""Spark sessions and their settings. The library takes any session; these are ready-made ones."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -47,6 +47,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Give the number of tasks that the session divides a shuffle among."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

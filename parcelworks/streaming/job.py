@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from parcelworks.operators.batches import split_into_batches
-from parcelworks.session import listing_settings, unless_set
+from parcelworks.session import is_single_machine, listing_settings, unless_set
 from parcelworks.sources.deliveries import LARGE_FILE_BYTES, with_file_id
 
 # A backlog is worked off in batches of this size, which also bounds what one key can bring.
@@ -78,8 +78,13 @@ class StreamJob(ABC):
         """Start the job, to look for input ``every`` interval or else to catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        settings = dict(_STREAM_SETTINGS)
+        if is_single_machine(self.spark):
+            # State partitions are never coalesced, and Spark's default would open 200 stores.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         # A query takes its own copy of the session's settings as it starts.
-        with unless_set(self.spark, _STREAM_SETTINGS):
+        with unless_set(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
