@@ -112,10 +112,20 @@ class KeyedTable:
         return rows.union(self._upserts.read(upserts)) if upserts else rows
 
     def read(self, upto: int | None = None) -> DataFrame:
-        """Read the winning rows, optionally as they were after batch ``upto``."""
+        """Read the winning rows, optionally as they were after batch ``upto``.
+
+        While the upserts' keys are few enough to broadcast, the snapshot is not shuffled.
+        """
         snapshot, upserts = self._parts(upto)
-        rows = self._versions(snapshot, upserts)
-        return last_per_key(rows, self.key, self.version) if upserts else rows
+        settled = self._snapshots.read(snapshot)
+        if not upserts:
+            return settled
+        newer = self._upserts.read(upserts)
+        untouched, contested = (
+            join_null_safe(settled, newer.select(*self.key), self.key, how)
+            for how in ("left_anti", "left_semi")
+        )
+        return untouched.union(last_per_key(contested.union(newer), self.key, self.version))
 
     def effect_of(self, rows: DataFrame, upto: int) -> DataFrame:
         """Show what merging ``rows`` does to the table as it was after batch ``upto``.
