@@ -7,7 +7,7 @@ from parcelworks.changes.backfill import SalesByYear
 from parcelworks.changes.feed import status_history
 from parcelworks.changes.price_summary import PriceSummary
 from parcelworks.changes.register import ValuationRegister
-from parcelworks.sales.cleaning import ISO_DATE_RULES, dated_sales
+from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales
 from tests.helpers import change, changes, on_day, rows, valuations
 
 
@@ -53,6 +53,11 @@ def test_withdrawn_sales_leave_no_trace_in_the_summary(spark, tmp_path):
     assert rows(summary.read(), *shown, by=shown) == [("Marina", 1, 1.0), ("New", 1, 100_000)]
 
 
+def test_batches_need_a_named_date_layout(spark, tmp_path):
+    with pytest.raises(ValueError, match="date_layout"):
+        PriceSummary(spark, str(tmp_path), SalesRules())
+
+
 def test_changes_need_the_export_first(spark, tmp_path):
     with pytest.raises(RuntimeError, match="export"):
         PriceSummary(spark, str(tmp_path)).apply(1, changes(spark, change(1, 0)))

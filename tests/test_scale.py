@@ -9,6 +9,7 @@ from parcelworks.operators.joins import join_summary
 from parcelworks.operators.ordering import in_order
 from parcelworks.rentals import queries as rentals
 from parcelworks.sales import queries as sales
+from parcelworks.sources.batch_tables import KeyedTable
 from tests.helpers import physical_plan, rows, settings
 
 SPLIT_EARLY = {
@@ -60,3 +61,11 @@ def test_a_small_summary_is_broadcast_and_a_large_one_has_its_hot_key_split(spar
         joined = join_summary(hot, summary, ["key"])
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in physical_plan(joined)
+
+
+def test_a_small_upsert_is_read_without_shuffling_the_snapshot(spark, hot, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint, key bigint", key=["id"], version=["key"])
+    keyed.upsert(0, hot)
+    keyed.upsert(1, hot.where("id < 10"))
+    plan = physical_plan(keyed.read())
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("Exchange hashpartitioning") == 1
