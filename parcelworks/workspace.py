@@ -5,10 +5,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.session import is_single_machine
+from parcelworks.session import is_single_machine, unless_set
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored table again, so their disk is given back at once.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Find the folder that every executor can reach, and make it the checkpoint folder.
@@ -41,5 +47,6 @@ def materialize(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size Spark knows when it plans."""
     path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    with unless_set(df.sparkSession, _WHILE_STORING):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
