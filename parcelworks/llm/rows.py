@@ -1,0 +1,43 @@
+"""Column expressions shared by the text operators."""
+
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def row_key(docs: DataFrame) -> Column:
+    """Identify a row by a 64-bit hash of its id and text, since an id may be null or repeated."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Reduce documents to ``doc_id, key, text``."""
+    doc_id = docs["doc_id"].cast("long").alias("doc_id")
+    return docs.select(doc_id, row_key(docs).alias("key"), docs["text"].alias("text"))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """Lengthen ``name`` until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` and its array lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def word_count(text: Column) -> Column:
+    """Count the runs of anything but ASCII white space; a null text has none."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")

@@ -1,0 +1,101 @@
+"""Running NumPy code inside tasks on pieces of bounded size."""
+
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
+
+# Texts are worked on in slices of about this size. A longer text is a slice of its own.
+SLICE_BYTES = 2**21
+_OUTPUT_ROWS = 10_000
+
+
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
+def per_text(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """Make a column function of one that maps Arrow arrays, texts first, to one value per text.
+
+    It is declared non-deterministic only so that Spark does not run it again for a later filter.
+    """
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = (function(*(column[part] for column in columns)) for part in _slices(columns[0]))
+        return pa.concat_arrays([part.cast(kind) for part in parts])
+
+    apply.__name__ = function.__name__
+    return F.arrow_udf(apply, returns).asNondeterministic()
+
+
+def flat_map_texts(
+    df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """Turn slices of rows with a ``text`` into any number of rows, given as a dict of columns."""
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch["text"]):
+                yield pa.record_batch(function(batch[part])).cast(fields)
+
+    apply.__name__ = function.__name__
+    return df.mapInArrow(apply, schema)
+
+
+def map_groups(
+    df: DataFrame, key: str, function: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """Turn each group of rows with one long ``key`` into a dict of columns.
+
+    The caller bounds the size of the groups. Unlike ``applyInArrow``, this sends many small
+    groups to Python in one batch.
+    """
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(keys)]):
+                yield keys[start], batch[start:stop]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, rows = [], 0
+        for _, group in groupby(pieces(batches), itemgetter(0)):
+            whole = pa.concat_batches([piece for _, piece in group])
+            results.append(pa.record_batch(function(whole), fields))
+            rows += len(results[-1]) + 1
+            if rows >= _OUTPUT_ROWS:
+                yield pa.concat_batches(results)
+                results, rows = [], 0
+        if results:
+            yield pa.concat_batches(results)
+
+    apply.__name__ = function.__name__
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
+
+
+def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    """Zip equally long arrays into one array of structs."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Cut ``values`` into the lists ``values[bounds[i]:bounds[i + 1]]``."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
+    """Give where each of consecutive pieces starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,0 +1,122 @@
+"""The words and word shingles of many texts at once, as flat NumPy arrays."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+
+from parcelworks.llm.tasks import bounds_of
+
+WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN = 0x9E3779B97F4A7C15
+_MIXERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+
+def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Permute unsigned 64-bit integers; each seed gives an unrelated permutation."""
+    values = values + np.uint64(GOLDEN * (seed + 1) % 2**64)
+    for shift, multiplier in zip((30, 27), _MIXERS):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(multiplier)
+    return values ^ (values >> np.uint64(31))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sort and drop repeats, several times faster than ``np.unique`` does."""
+    ordered = np.sort(values)
+    is_new = np.ones(len(ordered), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return ordered[is_new]
+
+
+@dataclass(frozen=True)
+class Words:
+    """Words in text order; those of text ``i`` have the indices ``bounds[i]:bounds[i + 1]``.
+
+    ``ids`` point into ``vocabulary``. ``starts`` and ``ends`` are byte offsets in the word's text.
+    """
+
+    vocabulary: pa.LargeBinaryArray
+    ids: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        """Give the number of words of each text."""
+        return np.diff(self.bounds)
+
+    def owners(self) -> np.ndarray:
+        """Give the index of each word's text."""
+        return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
+
+    def hashes(self) -> np.ndarray:
+        """Give each word a 64-bit hash that is the same in every task."""
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.ids]
+
+    def padded(self, width: int) -> "Words":
+        """Fill up texts that have some words, but fewer than ``width``, with empty words."""
+        counts = self.counts()
+        at = np.repeat(self.bounds[1:], np.where(counts > 0, np.maximum(width - counts, 0), 0))
+        return Words(
+            pa.concat_arrays([self.vocabulary, pa.array([b""], pa.large_binary())]),
+            np.insert(self.ids, at, len(self.vocabulary)),
+            self.bounds + np.searchsorted(at, self.bounds, "right"),
+            np.insert(self.starts, at, self.ends[at - 1]),
+            np.insert(self.ends, at, self.ends[at - 1]),
+        )
+
+    def shingle_bounds(self, width: int) -> np.ndarray:
+        """Like ``bounds``, for the runs of ``width`` words that lie within one text."""
+        return bounds_of(np.maximum(self.counts() - width + 1, 0))
+
+    def shingle_starts(self, width: int) -> np.ndarray:
+        """Give the index of the first word of each shingle."""
+        bounds = self.shingle_bounds(width)
+        return np.arange(bounds[-1]) + np.repeat((self.bounds - bounds)[:-1], np.diff(bounds))
+
+    def shingle_hashes(self, width: int) -> np.ndarray:
+        """Give each shingle a 64-bit hash that is the same in every task."""
+        hashes = self.hashes()
+        rolled = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+        for offset in range(width):
+            rolled *= np.uint64(GOLDEN)
+            rolled += hashes[offset : offset + len(rolled)]
+        return scramble(rolled[self.shingle_starts(width)])
+
+    def shingle_ids(self, width: int) -> np.ndarray:
+        """Number the shingles densely, alike exactly if their words are equal; no hash decides."""
+        rows = self.ids[self.shingle_starts(width)[:, None] + np.arange(width)]
+        kind = pa.binary(rows.itemsize * width)
+        packed = pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows.ravel())])
+        return packed.dictionary_encode().indices.to_numpy()
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
+    """Split texts at ASCII ``separators``, by default lower-casing A to Z. Null has no words."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    raw = data[edges[0] : edges[-1]].to_pybytes()
+    edges = edges - edges[0]
+
+    inside = np.frombuffer(raw.translate(bytes(c not in separators for c in range(256))), bool)
+    continues = np.zeros(len(raw) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[edges] = False
+    starts = np.flatnonzero(inside & ~continues[:-1])
+    ends = np.flatnonzero(inside & ~continues[1:]) + 1
+
+    letters = (raw.lower() if lower else raw).translate(None, separators)
+    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(letters)]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    bounds = np.searchsorted(starts, edges)
+    origins = np.repeat(edges[:-1], np.diff(bounds))
+    ids = encoded.indices.to_numpy()
+    return Words(encoded.dictionary, ids, bounds, starts - origins, ends - origins)
