@@ -1,0 +1,76 @@
+"""A classifier that gives each text a posterior probability of belonging to each domain."""
+
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.llm.rows import keyed_texts
+from parcelworks.workspace import stored
+
+_TERM = r"\p{L}{1,40}|[^\p{L}\s]{1,40}"
+_RIDGE = 0.05
+_FITTING_TASKS = 4
+# The ridge makes the problem strictly convex, so it is the tolerance that ends the fit.
+_UNLIMITED = 2**31 - 1
+
+
+def _as_terms(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its distinct words and runs of other signs."""
+    terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TERM), 0)
+    return texts.withColumn("terms", F.array_distinct(terms)).drop("text")
+
+
+@dataclass(frozen=True)
+class DomainClassifier:
+    """Softmax regression on the common terms that a text has. Without a ``model``, all tie."""
+
+    domains: tuple[str, ...]
+    model: PipelineModel | None
+
+    def posteriors(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``posteriors``, in the order of ``domains``. Null counts as empty."""
+        others = texts.drop("text").columns
+        if self.model is None:
+            even = F.lit([1 / len(self.domains) for _ in self.domains]).cast("array<double>")
+            return texts.select(*others, even.alias("posteriors"))
+        scored = self.model.transform(_as_terms(texts))
+        return scored.select(*others, vector_to_array("probability").alias("posteriors"))
+
+
+def fit_domain_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, vocabulary_size: int = 3_000
+) -> DomainClassifier:
+    """Learn from at most ``max_examples`` rows ``doc_id, domain`` of ``labels``, chosen by a hash.
+
+    The features are the ``vocabulary_size`` terms that most of these examples have. Labels with a
+    null, and those of absent documents, are ignored. A repeated label counts once, and a document
+    with two domains is an example of both.
+    """
+    known = labels.select("doc_id", "domain").dropna().distinct()
+    known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
+    examples = stored(
+        _as_terms(keyed_texts(docs).join(F.broadcast(sample), "doc_id"))
+        .groupBy("doc_id", "domain")
+        .agg(F.min_by("terms", "key").alias("terms"))
+    )
+    domains = sorted(row.domain for row in examples.select("domain").distinct().collect())
+    spread = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = [row.term for row in spread.orderBy(F.desc("count"), "term").take(vocabulary_size)]
+    if len(domains) < 2 or not vocabulary:
+        return DomainClassifier(tuple(domains), None)
+
+    steps = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
+        Normalizer(inputCol="present", outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=_RIDGE, tol=1e-4, maxIter=_UNLIMITED),
+    ]
+    ordered = examples.repartition(_FITTING_TASKS).sortWithinPartitions("doc_id", "domain")
+    label = F.array_position(F.lit(domains), F.col("domain")) - 1
+    model = Pipeline(stages=steps).fit(ordered.withColumn("label", label))
+    return DomainClassifier(tuple(domains), model)
