@@ -1,0 +1,114 @@
+"""The text operators, run with their production settings on the whole tables of a data folder.
+
+The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``benchmark(item_id, text)``,
+``labels(doc_id, quality, toxic)`` and ``pages(page_id, url, html)``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelworks.llm.decontamination import contamination_report
+from parcelworks.llm.domains import DomainClassifier, fit_domain_classifier
+from parcelworks.llm.language import fit_profiles, identify_languages
+from parcelworks.llm.line_templates import strip_recurring_lines
+from parcelworks.llm.mixing import Mixture, mixing_plan
+from parcelworks.llm.near_duplicates import near_duplicate_groups
+from parcelworks.llm.passages import cut_repeated_passages
+from parcelworks.llm.quality import judge_quality
+from parcelworks.llm.sketches import Similarity
+from parcelworks.llm.token_counts import Tokenizer, count_tokens
+from parcelworks.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
+from parcelworks.sources.tables import load_table
+
+TRAINING_MIXTURE = Mixture({"english": 0.5, "other_languages": 0.44, "junk": 0.02, "toxic": 0.04})
+
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
+
+def load_domain_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DomainClassifier:
+    """Learn the domains of ``TRAINING_MIXTURE`` from those of ``docs`` that ``labels`` covers."""
+    is_clean = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    domain = (
+        F.when(F.col("quality") == 0, "junk")
+        .when(F.col("toxic") == 1, "toxic")
+        .when(is_clean & (F.col("lang") == "en"), "english")
+        .when(is_clean & (F.col("lang") != "en"), "other_languages")
+    )
+    labels = load_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic").distinct()
+    labels = labels.join(docs.select("doc_id", "lang").distinct(), "doc_id")
+    return fit_domain_classifier(docs, labels.select("doc_id", domain.alias("domain")))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and how often to draw it for ``TRAINING_MIXTURE``."""
+    docs = load_table(spark, data_dir, "documents")
+    return mixing_plan(docs, load_domain_classifier(spark, docs, data_dir), TRAINING_MIXTURE)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies at a similarity of 0.85, and whether it is kept."""
+    return near_duplicate_groups(load_table(spark, data_dir, "documents"), Similarity(0.85))
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, in all and line by line."""
+    return count_tokens(load_table(spark, data_dir, "documents"), Tokenizer())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned without the quarter that is ``held_out``."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    found = identify_languages(docs, fit_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow or block each page; a page that no rule fits is allowed."""
+    return judge_urls(load_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that an earlier one has, and the text left."""
+    return cut_repeated_passages(load_table(spark, data_dir, "documents"))
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs in five documents or more."""
+    return strip_recurring_lines(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word windows of which benchmark items."""
+    tables = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict. ``base_failed`` marks the too short or repetitive."""
+    n_words = F.col("n_words")
+    base_failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
+    return judge_quality(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (~base_failed & F.col("kept")).alias("kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
