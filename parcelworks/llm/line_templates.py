@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import WORD, keyed_texts, let, row_key, unused_name
+from parcelworks.llm.rows import WORD, keyed_texts, let, lookup, row_key, unused_name
 from parcelworks.llm.tasks import flat_map_texts, lists, per_text
 from parcelworks.llm.words import Words, scramble, split_words
 from parcelworks.operators.joins import join_summary
@@ -81,7 +81,7 @@ def _spelt_out(variants: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda line: line.withField("line", lines[line["number"]]))
 
     return stored(
-        texts.join(variants.groupBy("key").agg(wanted), "key")
+        texts.join(lookup(variants.groupBy("key").agg(wanted)), "key")
         .select(F.inline(let(F.split("text", "\n"), pick)))
         .distinct()
         .select(*_LINE, "uses", per_text(_masked_tokens, "array<string>")("line").alias("tokens"))
@@ -147,7 +147,7 @@ def _stripped(docs: DataFrame, tree: TemplateTree, keep_first: bool, count: str)
         return F.array_join(F.transform(numbers, lambda number: split[number]), "\n")
 
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
-    joined = docs.join(stored(drops), row_key(docs) == F.col(key), "left")
+    joined = docs.join(lookup(drops), row_key(docs) == F.col(key), "left")
     n_dropped = F.zeroifnull(F.array_size(gone)).cast("long")
     return joined.withColumns({"text": text, count: n_dropped}).drop(key, gone)
 

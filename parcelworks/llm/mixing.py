@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.llm.domains import DomainClassifier
-from parcelworks.llm.rows import row_key, unused_name, word_count
+from parcelworks.llm.rows import lookup, row_key, unused_name, word_count
 from parcelworks.workspace import stored
 
 
@@ -173,7 +173,7 @@ def mix(
     key, draw = unused_name(docs, "key"), unused_name(docs, "draw")
     plan = _plan(docs, classifier, mixture, tokens, seed)
     draws = plan.groupBy(F.col("key").alias(key)).agg(F.max(F.struct("copies", "rate")).alias(draw))
-    drawn = docs.join(stored(draws.where(F.col(draw)["copies"] > 0)), row_key(docs) == F.col(key))
+    drawn = docs.join(lookup(draws.where(F.col(draw)["copies"] > 0)), row_key(docs) == F.col(key))
     copy = F.explode(F.sequence(F.lit(1), F.col(draw)["copies"])).alias("copy")
     rate = F.col(draw)["rate"].alias("rate")
     return drawn.drop("rate", "copy").select("*", rate, copy).drop(key, draw)

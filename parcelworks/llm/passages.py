@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.llm.compact_windows import SIGNATURES, VERDICT, PassageMatch
-from parcelworks.llm.rows import keyed_texts
+from parcelworks.llm.rows import keyed_texts, lookup
 from parcelworks.llm.tasks import flat_map_texts, per_text, structs
 from parcelworks.operators.joins import join_summary
 from parcelworks.workspace import stored
@@ -50,7 +50,7 @@ def _candidates(texts: DataFrame, match: PassageMatch) -> DataFrame:
     (start, end), (source_start, source_end) = _unpacked("span"), _unpacked("source_span")
     page, lane = F.floor(start / _PAGE), F.round((start - source_start) / _LANE)
     return stored(
-        join_summary(runs.drop("leading"), earliest.drop("holders"), ["signature"])
+        runs.join(lookup(earliest.drop("holders")), "signature")
         .where("doc_id != source_id OR span != source_span")
         .groupBy("doc_id", "source_id", page.alias("page"), lane.cast("int").alias("lane"))
         .agg(
@@ -69,7 +69,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, match: PassageMatch) -> D
     length = F.col("end") - F.col("start")
     excerpt = F.substring(F.col("text").cast("binary"), F.col("start") + 1, length)
     wanted = candidates.select(own).union(candidates.select(source)).distinct()
-    excerpts = texts.join(wanted, "doc_id").select(*own, "key", excerpt.alias("excerpt"))
+    excerpts = texts.join(lookup(wanted), "doc_id").select(*own, "key", excerpt.alias("excerpt"))
     excerpts = stored(excerpts.distinct())
     sources = excerpts.drop("key").toDF(*source, "source")
     other = F.when(F.col("doc_id") != F.col("source_id"), F.col("source"))
@@ -144,7 +144,7 @@ def cut_repeated_passages(docs: DataFrame, match: PassageMatch = PassageMatch())
     marks = marks.drop("doc_id").distinct().join(per_row, "key", "full")
     shares = F.col("is_source").isNotNull() | F.col("repeats").isNotNull()
     return (
-        join_summary(texts, marks, ["key"], "left")
+        texts.join(lookup(marks), "key", "left")
         .withColumn("cleaned", per_text(_cut, _CLEANED)("text", "repeats"))
         .select("doc_id", shares.alias("shares_passage"), "cleaned.*")
     )

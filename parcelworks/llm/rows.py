@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.workspace import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -20,6 +22,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id, row_key(docs).alias("key"), docs["text"].alias("text"))
 
 
+def lookup(findings: DataFrame) -> DataFrame:
+    """Store a narrow table that grows with the corpus, to be joined with the texts.
+
+    As the hashed side of that join it spares the texts a sort, and hot keys can still be split.
+    """
+    return stored(findings).hint("shuffle_hash")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """Lengthen ``name`` until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
