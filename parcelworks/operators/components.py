@@ -3,7 +3,8 @@
 Each task joins up the links that it happens to hold. Every node then takes the name of the
 lowest-hashing node that any task connected it to, and nodes with the same name merge. A fresh hash
 in each pass shrinks any graph by a constant share, however its links are spread, so even a long
-chain needs only logarithmically many passes, each smaller than the one before.
+chain needs only logarithmically many passes, each smaller than the one before. The last pass
+starts when the links that are left fit one task.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from parcelworks.workspace import stored
 
+TASK_LINKS = 1_000_000
+
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
@@ -22,8 +25,8 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return stored(proper.select(*ends).distinct())
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """Give each node its new name. A task holds one file split of ``links`` in memory."""
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    """Let each task offer its nodes a new name. It holds one file split of ``links`` in memory."""
 
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -41,11 +44,14 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
             ends = root[ends]
         yield pa.record_batch({"node": nodes[by_hash], "offer": nodes[by_hash][root]})
 
-    offered = links.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab")).mapInArrow(
+    return links.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab")).mapInArrow(
         offers, "node bigint, offer bigint"
     )
+
+
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     best = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
-    return stored(offered.groupBy("node").agg(best.alias("component")))
+    return stored(_offers(links, seed).groupBy("node").agg(best.alias("component")))
 
 
 def rename_nodes(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -62,11 +68,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _distinct_links(edges)
     merges = []
-    while not merges or not links.isEmpty():
+    while links.count() > TASK_LINKS:
         targets = _merge_targets(links, seed=len(merges))
         merges.append(targets)
         links = _distinct_links(rename_nodes(rename_nodes(links, "a", targets), "b", targets))
-    components = merges.pop()
+    components = stored(_offers(links.coalesce(1), len(merges)).toDF("node", "component"))
     for targets in reversed(merges):
         components = rename_nodes(targets, "component", components)
     return components.select("node", "component")

@@ -65,7 +65,9 @@ def test_batches_hold_every_row_once_and_in_order(spark):
     assert [rows(batch, "id") for batch in batches] == [ids[:1], ids[1:5], ids[5:]]
 
 
-def test_components_of_a_chain_a_hub_and_pairs_spread_over_many_tasks(spark):
+@pytest.mark.parametrize("task_links", [5, 10**6], ids=["contracted", "one pass"])
+def test_components_of_a_chain_a_hub_and_pairs_spread_over_many_tasks(spark, monkeypatch, task_links):
+    monkeypatch.setattr("parcelworks.operators.components.TASK_LINKS", task_links)
     draw = random.Random(2)
     edges = [(i, i + 1) for i in range(1500)] + [(5000, 5000 + i) for i in range(1000)]
     edges += [(draw.randrange(-900, 0), draw.randrange(-900, 0)) for _ in range(450)]
