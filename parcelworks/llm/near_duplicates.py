@@ -83,17 +83,15 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connect(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """Give the ``node, component`` tables that, applied in turn, merge all near copies."""
-    entries = _list_entries(classes, similarity)
+    sketches, entries = _list_entries(classes, similarity)
     typical = F.min_by("key", F.struct("position", "key")).alias("typical")
-    sizes = entries.groupBy("list").agg(F.count("*").alias("length"), _blocks(), typical)
-    sizes = stored(sizes.where(F.col("length") > 1))
-    entries = entries.join(sizes, "list").withColumn("component", F.col("key"))
-    listed = texts.select("key", "text").join(entries.select("key").distinct(), "key", "left_semi")
-    texts = stored(listed.dropDuplicates(["key"]))
-
-    def links(tiles: DataFrame) -> DataFrame:
-        members = tiles.select("tile", "key", "component", "n_shingles", "earlier")
-        members = members.join(classes.select("key", "sketch"), "key")
+    sizes = entries.groupBy("list").agg(F.count("*").alias("length"), _blocks("blocks"), typical)
+    entries = join_summary(entries, sizes.where(F.col("length") > 1), ["list"])
+    entries = stored(entries.withColumn("component", F.col("key")))
+    texts = stored(_of_keys(texts.select("key", "text"), entries).dropDuplicates(["key"]))
+
+    def links(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        members = tiles.select("tile", "key", "component", "earlier").join(sketches, "key")
         schema = "tile long, key long, component long"
         likely = map_groups(members, "tile", similarity.shortlist, schema)
         return map_groups(likely.join(texts, "key"), "tile", similarity.verify, "a long, b long")
@@ -102,28 +100,35 @@ def _connect(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> li
     own_block = F.array(F.pmod(F.xxhash64("key", "list"), "blocks"))
     blocks = F.when(F.col("key") == F.col("typical"), every_block).otherwise(own_block)
     tiles = entries.withColumn("block", F.explode(blocks))
-    components = connected_components(links(tiles.withColumn("tile", F.xxhash64("list", "block"))))
-    if sizes.where(F.col("blocks") > 1).isEmpty():
+    tiles = tiles.withColumn("tile", F.xxhash64("list", "block"))
+    components = connected_components(links(tiles, texts))
+    crowded = entries.where(F.col("blocks") > 1).drop("blocks")
+    if crowded.isEmpty():
         return [components]
 
-    components = stored(components)
-    crowded = rename_nodes(entries.where(F.col("blocks") > 1), "component", components)
-    hopeful = _with_enough_shared(crowded.drop("blocks"), texts, similarity)
-    late_links = stored(links(_outsider_tiles(hopeful)))
+    crowded = stored(rename_nodes(crowded, "component", components))
+    texts = stored(_of_keys(texts, crowded))
+    late_links = stored(links(_outsider_tiles(_hopeful(crowded, texts, similarity)), texts))
     return [components] if late_links.isEmpty() else [components, connected_components(late_links)]
 
 
-def _blocks() -> Column:
-    """Aggregate a list's entries to the number of blocks that they fill."""
-    filled = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    return F.least(F.ceil(filled), F.count("*")).alias("blocks")
+def _of_keys(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    return texts.join(entries.select("key").hint("shuffle_hash"), "key", "left_semi")
+
+
+def _blocks(name: str, counted: Column | bool = True) -> Column:
+    """Aggregate a list's ``counted`` entries to the number of blocks that they fill."""
+    sizes = F.when(F.lit(counted), F.col("n_shingles"))
+    filled = F.greatest(F.count(sizes) / BLOCK_DOCUMENTS, F.sum(sizes) / BLOCK_SHINGLES)
+    return F.least(F.ceil(filled), F.count(sizes)).alias(name)
 
 
-def _list_entries(classes: DataFrame, similarity: Similarity) -> DataFrame:
+def _list_entries(classes: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Enter each class in the lists of its rarest values, as many as a near copy may lack, plus 1.
 
     Values with the same holders are one list, named by the XOR of the holders' keys. So the values
-    that nobody else holds are counted under their holder's own key.
+    that nobody else holds are counted under their holder's own key. Returns the sketches that
+    have few enough of those, and the entries.
     """
     values = classes.select("key", F.explode("sketch").alias("value"))
     inverted = stored(
@@ -141,12 +146,14 @@ def _list_entries(classes: DataFrame, similarity: Similarity) -> DataFrame:
     may_lack = F.floor((1 - share) * F.least("n_shingles", F.lit(similarity.sketch_size)) + 1e-6)
     rarer = Window.partitionBy("key").orderBy("holders", "list")
     rarer = rarer.rowsBetween(Window.unboundedPreceding, -1)
-    return stored(
+    sketches = stored(
         classes.select("key", "n_shingles", "sketch")
         .join(unshared, "key", "left")
         .fillna(0, "unshared")
         .where(F.col("unshared") <= may_lack)
-        .select("key", "n_shingles", "unshared", F.explode("sketch").alias("value"))
+    )
+    return sketches.drop("unshared"), stored(
+        sketches.select("key", "n_shingles", "unshared", F.explode("sketch").alias("value"))
         .join(inverted.where(F.col("holders") > 1), "value")
         .select(
             "list",
@@ -159,16 +166,15 @@ def _list_entries(classes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _with_enough_shared(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the entries that provably have no partner in their list.
+def _hopeful(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Mark who is ``outside`` the largest component of a list, and drop who can have no partner.
 
     Shingles that no other listed document has cannot be in an intersection. Counted on the full
     sets, they rule out most documents that a long list holds only for their boilerplate.
     """
     whole_sets = Similarity(shingle_words=similarity.shingle_words, sketch_size=2**31)
     unshared = (
-        texts.join(entries.select("key").distinct(), "key", "left_semi")
-        .select("key", per_text(whole_sets.sketch, SKETCH)("text").alias("set"))
+        texts.select("key", per_text(whole_sets.sketch, SKETCH)("text").alias("set"))
         .select("key", F.explode("set.sketch").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("key").alias("key"))
@@ -176,26 +182,28 @@ def _with_enough_shared(entries: DataFrame, texts: DataFrame, similarity: Simila
         .groupBy("key")
         .agg(F.count("*").alias("unshared"))
     )
-    smallest = entries.groupBy("list").agg(F.min("n_shingles").alias("smallest"))
+    components = entries.groupBy("list", "component").agg(
+        F.count("*").alias("members"), F.min("n_shingles").alias("smallest")
+    )
+    lists = components.groupBy("list").agg(
+        F.max_by("component", "members").alias("largest"), F.min("smallest").alias("smallest")
+    )
     size, threshold = F.col("n_shingles"), similarity.threshold
     needed = threshold / (1 + threshold) * (size + F.greatest("smallest", threshold * size))
-    bounded = join_summary(entries, smallest, ["list"]).join(unshared, "key", "left")
-    return stored(bounded.where(size - F.zeroifnull("unshared") >= F.floor(needed)))
+    return stored(
+        join_summary(entries, lists, ["list"])
+        .join(unshared, "key", "left")
+        .where(size - F.zeroifnull("unshared") >= F.floor(needed))
+        .withColumn("outside", F.col("component") != F.col("largest"))
+    )
 
 
 def _outsider_tiles(entries: DataFrame) -> DataFrame:
     """Pair each block of those outside a list's largest component with every block of the list."""
-    components = entries.groupBy("list", "component").count()
-    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    entries = join_summary(entries, components.groupBy("list").agg(largest), ["list"])
-    entries = entries.withColumn("outside", F.col("component") != F.col("largest"))
-    outer_blocks = F.sum(F.when(F.col("outside"), F.col("blocks"))).alias("outer")
-    sizes = entries.groupBy("list", "outside").agg(_blocks())
-    sizes = sizes.groupBy("list").agg(outer_blocks, F.sum("blocks").alias("blocks"))
-
-    outside, outer, blocks = F.col("outside"), F.col("outer"), F.col("blocks")
-    own = F.when(outside, F.pmod("key", outer)).otherwise(outer + F.pmod("key", blocks - outer))
-    others = F.sequence(F.lit(0), F.when(outside, blocks).otherwise(outer) - 1)
+    outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
+    sizes = entries.groupBy("list").agg(_blocks("outer", outside), _blocks("inner", ~outside))
+    own = F.when(outside, F.pmod("key", outer)).otherwise(outer + F.pmod("key", inner))
+    others = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     return (
         join_summary(entries, sizes.where(outer > 0), ["list"])
         .withColumn("other", F.explode(others))
