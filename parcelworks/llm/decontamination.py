@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import keyed_texts, let, row_key
+from parcelworks.llm.rows import keyed_texts, let, lookup, row_key
 from parcelworks.llm.tasks import bounds_of, lists, per_text, structs
 from parcelworks.llm.words import NOT_ALPHANUMERIC, split_words
 from parcelworks.operators.joins import join_summary
@@ -231,5 +231,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """Keep the rows that ``contamination_report`` does not call contaminated."""
-    tainted = stored(_report(docs, benchmark, rule).where("contaminated").select("key").distinct())
+    tainted = lookup(_report(docs, benchmark, rule).where("contaminated").select("key").distinct())
     return docs.join(tainted, row_key(docs) == tainted["key"], "left_anti")

@@ -14,7 +14,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import keyed_texts, row_key, unused_name
+from parcelworks.llm.rows import keyed_texts, lookup, row_key, unused_name
 from parcelworks.llm.sketches import SKETCH, Similarity
 from parcelworks.llm.tasks import map_groups, per_text
 from parcelworks.operators.components import connected_components, rename_nodes
@@ -43,7 +43,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``, even if that row is repeated."""
     verdicts = _groups(docs, similarity).groupBy("key", "kept").count()
-    surplus = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    surplus = lookup(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     single = docs.join(surplus, row_key(docs) == surplus["key"], "left_anti")
     repeated = surplus.where("kept")
     if repeated.isEmpty():
