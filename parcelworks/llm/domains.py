@@ -1,45 +1,69 @@
 """A classifier that gives each text a posterior probability of belonging to each domain."""
 
 from dataclasses import dataclass
+from string import punctuation
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.llm.rows import keyed_texts
+from parcelworks.llm.tasks import lists, per_text
+from parcelworks.llm.words import NOT_ALPHANUMERIC, distinct, split_words
 from parcelworks.workspace import stored
 
-_TERM = r"\p{L}{1,40}|[^\p{L}\s]{1,40}"
+_NOT_PUNCTUATION = bytes(code for code in range(256) if chr(code) not in punctuation)
+_LONGEST_TERM = 100
 _RIDGE = 0.05
 _FITTING_TASKS = 4
 # The ridge makes the problem strictly convex, so it is the tolerance that ends the fit.
 _UNLIMITED = 2**31 - 1
 
 
-def _as_terms(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its distinct words and runs of other signs."""
-    terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TERM), 0)
-    return texts.withColumn("terms", F.array_distinct(terms)).drop("text")
+def _term_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Give the words and runs of punctuation, and each distinct pair of a text and one of them."""
+    words, signs = split_words(texts, NOT_ALPHANUMERIC), split_words(texts, _NOT_PUNCTUATION)
+    ids = np.append(words.ids, signs.ids + len(words.vocabulary))
+    pairs = distinct(np.append(words.owners(), signs.owners()) << 32 | ids)
+    return pa.concat_arrays([words.vocabulary, signs.vocabulary]), pairs >> 32, pairs & (2**32 - 1)
+
+
+def _terms(texts: pa.Array) -> pa.ListArray:
+    terms, owners, ids = _term_uses(texts)
+    return lists(owners.searchsorted(np.arange(len(texts) + 1)), terms.take(ids))
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Softmax regression on the common terms that a text has. Without a ``model``, all tie."""
+    """Softmax regression on which terms of ``vocabulary`` a text has, as a vector of length 1."""
 
     domains: tuple[str, ...]
-    model: PipelineModel | None
+    vocabulary: tuple[str, ...]
+    weights: np.ndarray
+    intercepts: np.ndarray
+
+    def posteriors(self, text: Column) -> Column:
+        """Give a whole text's probabilities in the order of ``domains``. Null counts as empty."""
+        vocabulary = pa.array(self.vocabulary, pa.large_binary())
+
+        def posteriors(texts: pa.Array) -> pa.ListArray:
+            terms, owners, ids = _term_uses(texts)
+            features = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[ids]
+            owners, features = owners[features >= 0], features[features >= 0]
+            lengths = np.sqrt(np.bincount(owners, minlength=len(texts)))[owners]
+            scores = np.tile(self.intercepts, (len(texts), 1))
+            for domain, weights in enumerate(self.weights):
+                scores[:, domain] += np.bincount(owners, weights[features] / lengths, len(texts))
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
+            odds /= odds.sum(axis=1, keepdims=True)
+            return lists(np.arange(len(texts) + 1) * len(self.domains), odds.ravel())
 
-    def posteriors(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``posteriors``, in the order of ``domains``. Null counts as empty."""
-        others = texts.drop("text").columns
-        if self.model is None:
-            even = F.lit([1 / len(self.domains) for _ in self.domains]).cast("array<double>")
-            return texts.select(*others, even.alias("posteriors"))
-        scored = self.model.transform(_as_terms(texts))
-        return scored.select(*others, vector_to_array("probability").alias("posteriors"))
+        return per_text(posteriors, "array<double>")(text)
 
 
 def fit_domain_classifier(
@@ -49,21 +73,25 @@ def fit_domain_classifier(
 
     The features are the ``vocabulary_size`` terms that most of these examples have. Labels with a
     null, and those of absent documents, are ignored. A repeated label counts once, and a document
-    with two domains is an example of both.
+    with two domains is an example of both. With nothing to tell domains apart by, they all tie.
     """
     known = labels.select("doc_id", "domain").dropna().distinct()
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
     examples = stored(
-        _as_terms(keyed_texts(docs).join(F.broadcast(sample), "doc_id"))
+        keyed_texts(docs)
+        .join(F.broadcast(sample), "doc_id")
+        .withColumn("terms", per_text(_terms, "array<string>")("text"))
         .groupBy("doc_id", "domain")
         .agg(F.min_by("terms", "key").alias("terms"))
     )
     domains = sorted(row.domain for row in examples.select("domain").distinct().collect())
     spread = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
+    spread = spread.where(F.length("term") <= _LONGEST_TERM)
     vocabulary = [row.term for row in spread.orderBy(F.desc("count"), "term").take(vocabulary_size)]
     if len(domains) < 2 or not vocabulary:
-        return DomainClassifier(tuple(domains), None)
+        no_weights = np.zeros((len(domains), 0))
+        return DomainClassifier(tuple(domains), (), no_weights, np.zeros(len(domains)))
 
     steps = [
         CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
@@ -72,5 +100,6 @@ def fit_domain_classifier(
     ]
     ordered = examples.repartition(_FITTING_TASKS).sortWithinPartitions("doc_id", "domain")
     label = F.array_position(F.lit(domains), F.col("domain")) - 1
-    model = Pipeline(stages=steps).fit(ordered.withColumn("label", label))
-    return DomainClassifier(tuple(domains), model)
+    model = Pipeline(stages=steps).fit(ordered.withColumn("label", label)).stages[-1]
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    return DomainClassifier(tuple(domains), tuple(vocabulary), weights, intercepts)

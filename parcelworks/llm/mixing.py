@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.llm.domains import DomainClassifier
-from parcelworks.llm.rows import lookup, row_key, unused_name, word_count
+from parcelworks.llm.rows import lookup, row_key, unused_name
+from parcelworks.llm.tasks import per_text
+from parcelworks.llm.words import count_words
 from parcelworks.workspace import stored
 
 
@@ -121,10 +123,14 @@ def fit_rates(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) ->
 def _plan(
     docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, tokens: Column | None, seed: int
 ) -> DataFrame:
-    tokens = word_count(docs["text"]) if tokens is None else tokens.cast("long")
-    columns = docs["doc_id"], row_key(docs), F.greatest(tokens, F.lit(0)), docs["text"]
-    texts = docs.select(*columns).toDF("doc_id", "key", "n_tokens", "text")
-    rated = fit_rates(stored(classifier.posteriors(texts)), classifier.domains, mixture)
+    tokens = per_text(count_words, "long")("text") if tokens is None else tokens.cast("long")
+    members = docs.select(
+        "doc_id",
+        row_key(docs).alias("key"),
+        F.greatest(tokens, F.lit(0)).alias("n_tokens"),
+        classifier.posteriors(docs["text"]).alias("posteriors"),
+    )
+    rated = fit_rates(stored(members), classifier.domains, mixture)
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 16) / 2**48
     names = F.lit(list(classifier.domains)).cast("array<string>")
     posteriors = F.map_from_arrays(names, "posteriors")

@@ -46,8 +46,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
-def word_count(text: Column) -> Column:
-    """Count the runs of anything but ASCII white space; a null text has none."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")

@@ -98,8 +98,8 @@ class Words:
         return packed.dictionary_encode().indices.to_numpy()
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
-    """Split texts at ASCII ``separators``, by default lower-casing A to Z. Null has no words."""
+def _locate(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Give the texts' bytes end to end, the texts' edges in them, and the words' starts and ends."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
@@ -111,8 +111,18 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[edges] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
-    ends = np.flatnonzero(inside & ~continues[1:]) + 1
+    return raw, edges, starts, np.flatnonzero(inside & ~continues[1:]) + 1
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """Count the runs of anything but ASCII white space. Null has none."""
+    _, edges, starts, _ = _locate(texts, WHITE_SPACE)
+    return pa.array(np.diff(np.searchsorted(starts, edges)))
 
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
+    """Split texts at the bytes ``separators``, by default lower-casing A to Z. Null has no words."""
+    raw, edges, starts, ends = _locate(texts, separators)
     letters = (raw.lower() if lower else raw).translate(None, separators)
     buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(letters)]
     encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
