@@ -72,6 +72,14 @@ def _with_size_and_standing(homes: DataFrame) -> DataFrame:
     return join_summary(homes.withColumn("size", size), standings, ["location"], "left")
 
 
+def fit_band_model(examples: DataFrame) -> LogisticRegressionModel:
+    """Fit ``band`` to the features ``x`` until it converges, which the ridge penalty ensures."""
+    regression = LogisticRegression(
+        featuresCol="x", labelCol="band", family="multinomial", regParam=1e-3, maxIter=2**31 - 1
+    )
+    return regression.fit(examples)
+
+
 def classify_rent_bands(listings: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn the portal's band from raw listings posted before ``cutoff``; predict all others.
 
@@ -83,12 +91,9 @@ def classify_rent_bands(listings: DataFrame, cutoff: dt.date) -> DataFrame:
         return homes.limit(0).select("row_id", "label", F.col("label").alias("predicted_category"))
     hasher = FeatureHasher(inputCols=["size", "standing", *_KINDS], outputCol="x", numFeatures=1024)
     described = hasher.transform(_with_size_and_standing(homes))
-    regression = LogisticRegression(
-        featuresCol="x", labelCol="band", family="multinomial", regParam=1e-3, maxIter=20
-    )
     # Reloading sheds the training summary, which would send the whole session to every task.
     model_path = new_folder(listings.sparkSession, "rent-band-model")
-    regression.fit(described.where("is_example")).save(model_path)
+    fit_band_model(described.where("is_example")).save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(described.where("NOT is_example"))
     predicted = F.get(F.lit(list(RENT_BANDS)), F.col("prediction").cast("int"))
     return scored.select("row_id", "label", predicted.alias("predicted_category"))

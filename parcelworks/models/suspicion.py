@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.geo import earth_point, great_circle_m, is_on_map
 from parcelworks.functions.numbers import if_positive_finite, nan_to_null
 from parcelworks.functions.text import tidy, tidy_key
+from parcelworks.operators.columns import null_nans
 from parcelworks.operators.joins import join_summary
 from parcelworks.workspace import materialize
 
@@ -72,7 +73,7 @@ def suspicious_listing_scores(listings: DataFrame) -> DataFrame:
     rent, size = if_positive_finite("rent"), if_positive_finite("area_in_sqft")
     payments = F.when(tidy("frequency") == "Monthly", 12).otherwise(1)
     homes = materialize(
-        listings.select(
+        null_nans(listings).select(
             "row_id",
             "beds",
             F.col("baths").cast("double"),

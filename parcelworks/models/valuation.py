@@ -20,10 +20,8 @@ from parcelworks.operators.regression import fit_within_groups
 from parcelworks.sales.cleaning import with_unit_price
 from parcelworks.workspace import materialize, stored
 
-CURVE_YEARS = 20
-# The market is expected to grow as in its last three years, but by no more than a quarter a year.
+# The market is expected to grow as in its last three years.
 OUTLOOK_YEARS = 3
-MAX_OUTLOOK = 0.25
 # A price nearer to ten times, or a tenth of, its area's median is taken for a slipped digit.
 SLIP = math.log(10) / 2
 # Evidence at which an estimate gets half its weight: squared years of spread, and sales.
@@ -42,10 +40,14 @@ def _amount(logarithm: Column) -> Column:
 
 @dataclass(frozen=True)
 class Market:
-    """The terms that all areas share. ``growth[k]`` is the rate between ages k + 1 and k."""
+    """The terms that all areas share. ``growth[k]`` is the rate between ages k + 1 and k.
+
+    It reaches back to the oldest training sale. ``outlook`` is the rate after the anchor.
+    """
 
     anchor: dt.date
     growth: list[float]
+    outlook: float
     subtypes: list[str]
     premiums: list[float]
     size_slope: float
@@ -56,11 +58,10 @@ class Market:
 
     def level(self, age: Column) -> Column:
         """Give the market's log level at an age, 0 at the anchor."""
-        outlook = float(np.mean(self.growth[:OUTLOOK_YEARS]).clip(-MAX_OUTLOOK, MAX_OUTLOOK))
-        year = F.least(F.floor(age), F.lit(CURVE_YEARS)).cast("int")
+        year = F.least(F.floor(age), F.lit(len(self.growth))).cast("int")
         since_then = F.get(constant_array(np.cumsum([0, *self.growth])), year)
         in_year = F.get(constant_array([*self.growth, 0]), year) * (age - year)
-        return -F.when(age < 0, outlook * age).otherwise(since_then + in_year)
+        return -F.when(age < 0, self.outlook * age).otherwise(since_then + in_year)
 
     def log_price(self) -> Column:
         """Give the part of a sale's log price that does not depend on where it is."""
@@ -73,7 +74,7 @@ def _age(anchor: dt.date, date: str) -> Column:
     return F.datediff(F.lit(anchor), date) / 365.25
 
 
-def _fit_market(sales: DataFrame) -> Market:
+def _fit_market(sales: DataFrame, max_outlook: float | None) -> Market:
     anchor, subtypes = sales.agg(
         F.max("sale_date"), F.sort_array(F.collect_set("property_sub_type_en"))
     ).first()
@@ -87,21 +88,29 @@ def _fit_market(sales: DataFrame) -> Market:
         F.avg(log_size).alias("log_size"),
         F.avg(_log_price()).alias("log_price"),
     )
-    age = F.col("age")
-    years = F.sequence(F.lit(0), F.least(F.floor(age), F.lit(CURVE_YEARS - 1)).cast("int"))
+    cells, age = materialize(cells), F.col("age")
+    # One rate per year with sales; years without any share the rate of the later one.
+    knots = sorted(cells.agg(F.collect_set(F.floor(age))).first()[0])
+    spans = np.diff(knots, append=knots[-1] + 1)
+    passed = F.filter(constant_array(knots), lambda knot: knot <= age)
+    lengths = constant_array(spans)
+    curve = F.transform(passed, lambda knot, i: F.struct(i, -F.least(age - knot, lengths[i])))
     subtype = F.array_position(F.lit(subtypes), F.col("property_sub_type_en")).cast("int")
     terms = F.map_concat(
-        F.map_from_arrays(years, F.transform(years, lambda year: -F.least(age - year, F.lit(1)))),
-        F.create_map(F.lit(CURVE_YEARS), "log_size", CURVE_YEARS + subtype, F.lit(1.0)),
+        F.map_from_entries(curve),
+        F.create_map(F.lit(len(knots)), "log_size", len(knots) + subtype, F.lit(1.0)),
     )
-    term_count = CURVE_YEARS + 1 + len(subtypes)
+    term_count = len(knots) + 1 + len(subtypes)
     fit = fit_within_groups(
-        materialize(cells), "area_name_en", terms, term_count, F.col("log_price"), F.col("sales")
+        cells, "area_name_en", terms, term_count, F.col("log_price"), F.col("sales")
     )
-    growth, (size_slope, *premiums) = (
-        part.tolist() for part in np.split(fit.coefficients.round(6), [CURVE_YEARS])
-    )
-    return Market(anchor, growth, subtypes, premiums, size_slope)
+    rates, others = np.split(fit.coefficients.round(6), [len(knots)])
+    growth, (size_slope, *premiums) = np.repeat(rates, spans), others.tolist()
+    recent = min(cells.agg(F.max(age)).first()[0], OUTLOOK_YEARS)
+    outlook = float(growth @ np.clip(recent - np.arange(len(growth)), 0, 1)) / OUTLOOK_YEARS
+    if max_outlook is not None:
+        outlook = max(-max_outlook, min(outlook, max_outlook))
+    return Market(anchor, growth.tolist(), outlook, subtypes, premiums, size_slope)
 
 
 def _without_slips(sales: DataFrame) -> DataFrame:
@@ -141,13 +150,18 @@ class ValuationModel:
     properties: DataFrame
 
     @classmethod
-    def fit(cls, sales: DataFrame, before: dt.date) -> "ValuationModel | None":
-        """Learn from the ``dated_sales`` before a day; there is no model if there are none."""
+    def fit(
+        cls, sales: DataFrame, before: dt.date, *, max_outlook: float | None = None
+    ) -> "ValuationModel | None":
+        """Learn from the ``dated_sales`` before a day; there is no model if there are none.
+
+        ``max_outlook``, if given, limits the expected yearly rise or fall of the log price.
+        """
         history = _training_rows(sales, before)
         if history.isEmpty():
             return None
         history = _without_slips(history)
-        market = _fit_market(history)
+        market = _fit_market(history, max_outlook)
         areas = stored(_fit_areas(history, market))
         usual = areas.agg(F.sum(F.col("sales") * F.col("area_level")) / F.sum("sales")).first()[0]
         expected = market.log_price() + F.col("area_level") + F.col("area_drift") * market.age()
@@ -202,19 +216,25 @@ def appraise_later_sales(sales: DataFrame, cutoff: dt.date, model_path: str) ->
 
 
 def forecast_area_prices(
-    sales: DataFrame, first_month: dt.date, *, months: int = 12, min_history_months: int = 24
+    sales: DataFrame,
+    first_month: dt.date,
+    *,
+    months: int = 12,
+    min_history_months: int = 24,
+    max_outlook: float | None = None,
 ) -> DataFrame:
     """Forecast each area's monthly median price per square foot from the sales before then.
 
     An area's past prices are all moved to the present along the market curve and its own drift.
     Their median, which reflects what the area usually sells, is then carried forward the same way.
+    ``max_outlook``, if given, limits the market's expected yearly rise or fall of the log price.
     """
     history = _training_rows(sales, first_month)
     if history.isEmpty():
         schema = "area_name_en string, month_start date, forecast_worth_per_sqft double"
         return sales.sparkSession.createDataFrame([], schema)
     plausible = _without_slips(history)
-    market = _fit_market(plausible)
+    market = _fit_market(plausible, max_outlook)
     established = (
         history.groupBy("area_name_en")
         .agg(F.size(F.collect_set(F.trunc("sale_date", "month"))).alias("months"))

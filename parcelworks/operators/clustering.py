@@ -1,20 +1,17 @@
 """Repeatable k-means.
 
 Spark's own k-means seeds itself from how the input happens to be partitioned and starts only
-once. Here the best of many starts on a small sample chosen by hash gives the first centres, and
-passes over all points refine them.
+once. Here many starts advance together, each pass over all points serving every one of them. Their
+k-means++ seeds are drawn by hashes of the points, so the partitioning makes no difference.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-SAMPLE_POINTS = 2_000
-_STARTS = 12
-_MAX_PASSES = 100
-
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """Give the number, from 0, of the centre nearest to each row."""
@@ -26,39 +23,37 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(ranked)})).centre")
 
 
-def _sample(points: DataFrame, features: Sequence[str], weight: str) -> np.ndarray:
-    """Draw about twice ``SAMPLE_POINTS`` at most, favouring heavy points and reweighting them."""
-    count, total = points.agg(F.count("*"), F.sum(weight)).first()
-    if not count:
-        return np.append(np.zeros(len(features)), 1.0)[None]
-    chance = F.least(SAMPLE_POINTS * (F.col(weight) / total + 1 / count), F.lit(1.0))
-    lot = F.pmod(F.xxhash64(*features), 2**53) / 2**53
-    drawn = points.where(lot < chance).select(*features, F.col(weight) / chance)
-    return np.array(sorted(drawn.collect()))
-
+def _survey(points: DataFrame, running: dict[int, tuple], lots: Column) -> list[Row]:
+    """Measure each start's centres, of which those not yet placed are infinitely far away.
 
-def _one_start(
-    sample: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Seed by k-means++ and refine on the sample; return the cost and the centres."""
-    points, weights = sample[:, :-1], sample[:, -1]
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+    ``sums`` has the cost, the weight that the previous centres assigned differently, and for each
+    centre its weighted coordinates and its weight. ``drawn`` is a point picked with a chance in
+    proportion to its weighted squared distance, after the key that it won with.
+    """
 
-    centres, pull = points[:0], weights
-    while len(centres) < k and pull.sum() > 0:
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        pull = weights * gaps(centres).min(axis=1)
-    cost, owners = pull.sum(), gaps(centres).argmin(axis=1)
-    while True:
-        shares = (owners == np.arange(len(centres))[:, None]) * weights
-        moved = shares @ points / shares.sum(axis=1, keepdims=True)
-        to_moved = gaps(moved)
-        new_cost, owners = weights @ to_moved.min(axis=1), to_moved.argmin(axis=1)
-        if new_cost >= cost * (1 - 1e-4) or len(np.unique(owners)) < len(centres):
-            return cost, centres
-        cost, centres = new_cost, moved
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            at, lot = (batch[c].flatten().to_numpy().reshape(len(batch), -1) for c in ("at", "lots"))
+            weight = batch["weight"].to_numpy()
+            weighted = weight[:, None] * np.column_stack([at, np.ones(len(at))])
+            for start, both in running.items():
+                gaps, old_gaps = (((at[:, None] - centres) ** 2).sum(axis=2) for centres in both)
+                owner, pull = gaps.argmin(axis=1), weight * np.nan_to_num(gaps.min(axis=1), posinf=1)
+                totals = (owner == np.arange(gaps.shape[1])[:, None]) @ weighted
+                sums = np.append([pull.sum(), weight @ (owner != old_gaps.argmin(axis=1))], totals)
+                keys = np.divide(lot[:, start], pull, out=np.full(len(at), np.inf), where=pull > 0)
+                drawn = np.append(keys.min(), at[keys.argmin()])
+                yield pa.record_batch({"start": [start], "sums": [sums], "drawn": [drawn]})
+
+    k, dimensions = next(iter(running.values()))[0].shape
+    sums = ", ".join(f"sum(sums[{i}])" for i in range(2 + k * (dimensions + 1)))
+    return (
+        points.withColumn("lots", lots)
+        .mapInArrow(survey, "start long, sums array<double>, drawn array<double>")
+        .groupBy("start")
+        .agg(F.expr(f"array({sums})"), F.min("drawn"))
+        .collect()
+    )
 
 
 def k_means(
@@ -67,30 +62,41 @@ def k_means(
     weight: str,
     k: int,
     *,
+    starts: int = 12,
     tolerance: float = 0.005,
+    max_passes: int = 1_000,
     seed: int = 42,
 ) -> np.ndarray:
     """Find ``k`` centres, or one per point if there are fewer, for distinct weighted points.
 
-    Every centre is the nearest of some point. Passes stop once moving the centres to their
-    points' means would reassign at most ``tolerance`` of the weight. ``points`` is read in each.
+    Every centre is the nearest of some point: one that loses all its points is seeded anew. A start
+    has settled once moving its centres to their points' means reassigns at most ``tolerance`` of
+    the weight, and the cheapest start wins. It is an error if one is still moving after
+    ``max_passes``. ``points`` is read in each pass.
     """
-    sample, random = _sample(points, features, weight), np.random.default_rng(seed)
-    starts = [_one_start(sample, k, random) for _ in range(_STARTS)]
-    previous = centres = min(starts, key=lambda start: start[0])[1]
-    for passes in range(_MAX_PASSES):
-        owner = nearest_centre(features, centres)
-        has_moved = (F.col("_owner") != nearest_centre(features, previous)).cast("int")
-        groups = points.withColumn("_owner", owner).groupBy("_owner").agg(
-            F.sum(weight),
-            F.sum(F.col(weight) * has_moved),
-            *(F.sum(F.col(weight) * F.col(name)) / F.sum(weight) for name in features),
-        )
-        found = np.array(sorted(groups.collect()))
-        if len(found) < len(centres):
-            break
-        if passes and found[:, 2].sum() <= tolerance * found[:, 1].sum():
-            break
-        # Nine decimals hide the order in which Spark happened to add.
-        previous, centres = centres, found[:, 3:].round(9)
-    return previous
+    at = F.array(*features).cast("array<double>").alias("at")
+    points = points.select(at, F.col(weight).cast("double").alias("weight"))
+    if points.isEmpty():
+        return np.zeros((1, len(features)))
+    unplaced = np.full((k, len(features)), np.inf)
+    running, settled = dict.fromkeys(range(starts), (unplaced, unplaced)), []
+    for number in range(max_passes):
+        lot = f"-ln((shiftrightunsigned(xxhash64(at, i, {number}, {seed}), 12) + 0.5d) / {2**52})"
+        lots = F.expr(f"transform(sequence(1, {starts}), i -> {lot})")
+        for start, (cost, moved, *totals), (key, *drawn) in _survey(points, running, lots):
+            (centres, previous), totals = running.pop(start), np.reshape(totals, (k, -1))
+            in_use = np.isfinite(centres[:, 0]) & (totals[:, -1] > 0)
+            # Nine decimals hide the order in which Spark happened to add.
+            mean_cost = round(cost / totals[:, -1].sum(), 9)
+            if key == np.inf:
+                settled.append((mean_cost, start, centres[in_use]))
+            elif not in_use.all():
+                is_next = (np.arange(k) == in_use.argmin())[:, None]
+                running[start] = np.where(is_next, drawn, centres), unplaced
+            elif previous is not unplaced and moved <= tolerance * totals[:, -1].sum():
+                settled.append((mean_cost, start, centres))
+            else:
+                running[start] = (totals[:, :-1] / totals[:, -1:]).round(9), centres
+        if not running:
+            return min(settled)[2]
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")

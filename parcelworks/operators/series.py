@@ -13,12 +13,16 @@ def align_series(
     """Put series side by side, one row per date that any of them has; gaps become null.
 
     ``columns`` maps each series to its column name. This equals a chain of full outer joins on
-    the date, at the cost of one aggregate.
+    the date, at the cost of one aggregate. Two rows for one series and date fail the query.
     """
-    cells = (
-        F.max(F.when(F.col(series) == code, F.col(value))).alias(name)
-        for code, name in columns.items()
-    )
+
+    def cell(code: str) -> Column:
+        is_own = F.col(series) == code
+        failure = F.raise_error(F.concat_ws(" ", F.lit(f"{code} has several values on"), date))
+        only_value = F.max(F.when(is_own, F.col(value)))
+        return F.when(F.count_if(is_own) > 1, failure).otherwise(only_value)
+
+    cells = (cell(code).alias(name) for code, name in columns.items())
     return df.where(F.col(series).isin(*columns)).groupBy(date).agg(*cells)
 
 

@@ -6,6 +6,7 @@ from math import inf, nan
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from parcelworks.models import price_indices, queries, rent_models, suspicion, valuation
@@ -188,3 +189,33 @@ def test_planted_oddities_score_high_for_the_right_reason(spark):
     found = by_id(suspicion.suspicious_listing_scores(raw), "main_signal", "score")
     assert [signal for signal, score in found[:6] if score > 0.9] == list(planted)
     assert all(0 <= score < 0.05 for _, score in found[6:27])
+
+
+def test_a_nan_coordinate_is_missing_and_raises_no_doubt(spark):
+    raw = listings(spark, {"latitude": nan}, {"latitude": None})
+    assert by_id(suspicion.suspicious_listing_scores(raw), "position_doubt") == [0, 0]
+
+
+def test_the_band_model_is_fitted_until_its_gradient_vanishes(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(600, 12)).cumsum(axis=1)
+    band = np.digitize(x[:, 5] - x[:, 4] + draw.normal(0, 0.2, 600), [-0.5, 0.5])
+    examples = spark.createDataFrame(pd.DataFrame({"x": x.tolist(), "band": band}))
+    model = rent_models.fit_band_model(examples.withColumn("x", array_to_vector("x")))
+    weights = model.coefficientMatrix.toArray()
+    odds = np.exp(x @ weights.T + model.interceptVector.toArray())
+    errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[band]
+    gradient = errors.T @ x / 600 + model.getRegParam() * weights * x.var(axis=0, ddof=1)
+    assert model.summary.totalIterations > 20 and abs(gradient).max() < 1e-4
+
+
+def test_the_market_curve_follows_thirty_years_and_is_clipped_only_on_request(spark):
+    history = [
+        {"instance_date": f"{1994 + n // 4}-{3 * (n % 4) + 1:02}-01", "actual_worth": np.exp(n / 10)}
+        for n in range(120)
+    ]
+    areas = [{**sale, "area_name_en": str((n + shift) // 8)} for shift in (0, 4) for n, sale in enumerate(history)]
+    sales, cutoff = dated_sales(valuations(spark, *areas)), dt.date(2024, 1, 1)
+    market = valuation.ValuationModel.fit(sales, cutoff).market
+    assert [*market.growth, market.outlook] == pytest.approx([0.4] * 31, abs=0.01)
+    assert valuation.ValuationModel.fit(sales, cutoff, max_outlook=0.25).market.outlook == 0.25

@@ -4,6 +4,7 @@ from math import nan
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from parcelworks.operators import columns, profile
@@ -15,6 +16,7 @@ from parcelworks.operators.fuzzy import LONG_NAME, similar_texts
 from parcelworks.operators.neighbours import nearest_neighbours
 from parcelworks.operators.regression import fit_within_groups
 from parcelworks.operators.rows import drop_repeats, first_per_key, last_per_key
+from parcelworks.operators.series import align_series
 from parcelworks.operators.series import align_series, carry_forward
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -148,3 +150,17 @@ def test_grouped_fit_leaves_the_same_residuals_as_explicit_intercepts(spark):
 def test_k_means_gives_few_points_a_centre_each_whatever_their_weights(spark):
     points = table(spark, "x double, n bigint", [(0.0, 10**9), (1.0, 1), (5.0, 1)])
     assert sorted(k_means(points, ["x"], "n", 6).ravel()) == [0, 1, 5]
+
+
+def test_k_means_finds_one_far_point_among_many_and_fails_if_it_cannot_settle(spark):
+    points = spark.range(20_000).selectExpr("if(id = 777, 1e6, id % 2 * 100 + id / 1e5) AS x", "1 AS n")
+    centres = sorted(k_means(points, ["x"], "n", 3).ravel())
+    assert centres == pytest.approx([0.1, 100.1, 1e6], abs=0.001)
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(points, ["x"], "n", 3, max_passes=2)
+
+
+def test_aligning_refuses_two_values_for_one_series_and_date(spark):
+    quotes = table(spark, "day int, code string, rate double", [(1, "A", 1.0), (1, "A", 9.0)])
+    with pytest.raises(SparkRuntimeException, match="A has several values on 1"):
+        align_series(quotes, "day", "code", "rate", {"A": "a"}).collect()
