@@ -27,7 +27,7 @@ class PriceSummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
-        self.register = ValuationRegister(spark, folder)
+        self.register = ValuationRegister(spark, folder, indexed=True)
         self._rules = require_layout(rules)
         self._versions = BatchLog(spark, f"{folder}/price_summary", _TOTALS)
 
@@ -58,7 +58,7 @@ class PriceSummary:
         """Take in a batch, cleaning only the procedures that it names; a repeat changes nothing."""
         if self._versions.has(batch_id):
             return
-        earlier = self._versions.batch_ids()
+        earlier = self._versions.newest()
         if not earlier:
             raise RuntimeError("load the export before applying changes")
         unfinished = self.register.last_batch()
@@ -70,7 +70,7 @@ class PriceSummary:
 
     def read(self) -> DataFrame:
         """Read the summary as of the last complete batch."""
-        totals = self._versions.read(self._versions.batch_ids()[-1:])
+        totals = self._versions.read(self._versions.newest())
         return totals.groupBy(*PEER_GROUP).agg(
             F.sum("sales").alias("sales"),
             (F.sum(F.col("unit") * F.col("units")) / F.sum("sales")).alias("average_sales_price"),

@@ -26,15 +26,17 @@ class ValuationRegister:
 
     A delete stays stored as the winning row of its procedure, so that an older upsert that
     arrives late cannot revive it. Exported rows have no time of change and lose to any change.
+    ``indexed`` makes ``effect_of`` read only the parts that a batch touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, indexed: bool = False):
         self._table = KeyedTable(
             spark,
             f"{folder}/valuations",
             _STORED,
             key=["procedure_number"],
             version=[*CHANGE_ORDER, "row_id"],
+            indexed=indexed,
         )
         self.invalid_changes = BatchLog(
             spark, f"{folder}/invalid_changes", SCHEMAS["valuation_changes"]

@@ -9,6 +9,16 @@ from parcelworks.sources.csv_files import WRITE_OPTIONS
 from parcelworks.workspace import new_folder
 
 
+def aliased(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace each ``file_name``, which may be too long for a path, by its digest.
+
+    Also returns the table ``alias, file_name`` with which a reader gets the names back.
+    """
+    alias = F.sha2("file_name", 256)
+    aliases = archive.select("file_name").distinct().withColumn("alias", alias)
+    return archive.withColumn("file_name", alias), aliases
+
+
 def restore_files(
     archive: DataFrame, folders: Sequence[str] = ("file_id",), target: str | None = None
 ) -> str:

@@ -6,12 +6,14 @@ a table at a time, with rising batch numbers.
 """
 
 from collections.abc import Sequence
+from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.operators.columns import conform
 from parcelworks.operators.joins import join_null_safe
+from parcelworks.operators.ordering import slices_of
 from parcelworks.operators.rows import last_per_key
 from parcelworks.sources import filesystem
 
@@ -34,12 +36,18 @@ class BatchLog:
         """Tell whether a batch is stored in full."""
         return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
-    def batch_ids(self, after: int = -1, upto: int | None = None) -> list[int]:
-        """List the complete batches in a range, oldest first."""
+    def _started(self, after: int, upto: int | None) -> list[int]:
         names = filesystem.list_names(self.spark, self.path)
         found = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        in_range = (i for i in found if after < i and (upto is None or i <= upto))
-        return sorted(filter(self.has, in_range))
+        return sorted(i for i in found if after < i and (upto is None or i <= upto))
+
+    def batch_ids(self, after: int = -1, upto: int | None = None) -> list[int]:
+        """List the complete batches in a range, oldest first."""
+        return list(filter(self.has, self._started(after, upto)))
+
+    def newest(self, upto: int | None = None) -> list[int]:
+        """List just the newest complete batch, if any, without looking into the older ones."""
+        return list(islice(filter(self.has, reversed(self._started(-1, upto))), 1))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already."""
@@ -51,9 +59,16 @@ class BatchLog:
         """Read the given batches, or all complete ones."""
         if batch_ids is None:
             batch_ids = self.batch_ids()
-        if not batch_ids:
+        return self._scan([self._folder(batch_id) for batch_id in batch_ids])
+
+    def read_files(self, batch_id: int, names: Sequence[str]) -> DataFrame:
+        """Read some of the files of one batch."""
+        return self._scan([f"{self._folder(batch_id)}/{name}" for name in names])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return conform(self.spark.range(0), self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class KeyedTable:
@@ -62,6 +77,9 @@ class KeyedTable:
     An upsert writes only its own rows, so it costs the same however large the table is, and
     readers settle which row wins. Every ``compact_every`` upserts are folded into a new snapshot
     to keep that cheap. Older snapshots stay, so earlier states remain readable.
+
+    An ``indexed`` table lays its snapshots out by key range and notes each file's range, so that
+    looking up a batch's keys opens only the files that can hold them.
     """
 
     def __init__(
@@ -73,15 +91,19 @@ class KeyedTable:
         key: Sequence[str],
         version: Sequence[str],
         compact_every: int = 16,
+        indexed: bool = False,
     ):
         self.key = list(key)
         self.version = list(version)
         self.compact_every = compact_every
+        self.indexed = indexed
+        lead = conform(spark.range(0), schema).schema[self.key[0]].dataType.simpleString()
+        self._ranges = BatchLog(spark, f"{path}/ranges", f"file string, low {lead}, high {lead}")
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._upserts = BatchLog(spark, f"{path}/upserts", schema)
 
     def _parts(self, upto: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batch_ids(upto=upto)[-1:]
+        snapshot = self._snapshots.newest(upto)
         return snapshot, self._upserts.batch_ids(after=max(snapshot, default=-1), upto=upto)
 
     def has(self, batch_id: int) -> bool:
@@ -105,7 +127,34 @@ class KeyedTable:
             self._upserts.append(batch_id, last_per_key(rows, self.key, self.version))
             return
         merged = self._versions(snapshot, upserts).unionByName(rows)
-        self._snapshots.append(batch_id, last_per_key(merged, self.key, self.version))
+        winners = last_per_key(merged, self.key, self.version)
+        self._snapshots.append(batch_id, winners.orderBy(*self.key) if self.indexed else winners)
+
+    def _files_for(self, snapshot: int, keys: DataFrame) -> list[str]:
+        """Name the snapshot's files whose range of the first key column may hold one of ``keys``."""
+        lead = self.key[0]
+        by_file = self._snapshots.read([snapshot]).groupBy(F.col("_metadata.file_name").alias("file"))
+        self._ranges.append(snapshot, by_file.agg(F.min(lead).alias("low"), F.max(lead).alias("high")))
+        ranges = self._ranges.read([snapshot]).orderBy("low", "high")
+        files = ranges.withColumn("cut", F.to_json(F.struct(F.col("low").alias(lead)))).collect()
+        if any(earlier.high > later.low for earlier, later in pairwise(files)):
+            return [file.file for file in files]  # written without an index
+        touched = [files[n - 1] for n in slices_of(keys, [lead], [file.cut for file in files]) if n]
+        # A value that begins one file may also end those before it.
+        names, lows = {file.file for file in touched}, {file.low for file in touched}
+        return [file.file for file in files if file.file in names or file.high in lows]
+
+    def lookup(self, keys: DataFrame, upto: int | None = None) -> DataFrame:
+        """Read all stored versions that match ``keys``, which has the first key columns or all.
+
+        In an ``indexed`` table, the first key column must not be null.
+        """
+        snapshot, upserts = self._parts(upto)
+        rows = self._versions(snapshot, upserts)
+        if self.indexed and snapshot:
+            settled = self._snapshots.read_files(snapshot[0], self._files_for(snapshot[0], keys))
+            rows = settled.union(self._upserts.read(upserts))
+        return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
 
     def _versions(self, snapshot: list[int], upserts: list[int]) -> DataFrame:
         rows = self._snapshots.read(snapshot)
@@ -131,10 +180,9 @@ class KeyedTable:
         """Show what merging ``rows`` does to the table as it was after batch ``upto``.
 
         For each key of ``rows``, gives the earlier winner, if any, with ``sign`` -1 and the new
-        one with ``sign`` 1. The table is scanned once, and only those keys' rows are grouped.
+        one with ``sign`` 1. Only those keys' rows are grouped.
         """
-        keys = rows.select(*self.key).distinct()
-        known = join_null_safe(self._versions(*self._parts(upto)), keys, self.key, "left_semi")
+        known = self.lookup(rows.select(*self.key), upto)
         contenders = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
             rows.withColumn("sign", F.lit(1))
         )

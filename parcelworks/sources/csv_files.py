@@ -1,11 +1,17 @@
 """Published CSV folders, whose parts share a header."""
 
+import csv
+import io
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from parcelworks.functions.names import as_column, other_columns, quoted
 from parcelworks.functions.numbers import parse_number
 from parcelworks.functions.text import missing_to_null
+from parcelworks.sources import filesystem
+from parcelworks.workspace import new_folder
 
 # What Spark and pandas call a first column whose header is empty.
 UNNAMED_LABEL_COLUMNS = ("_c0", "Unnamed: 0")
@@ -18,6 +24,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A part is read back by one task, so none may be huge.
+PART_RECORDS = 1_000_000
 
 
 def typed_field(text: Column, data_type: DataType) -> Column:
@@ -44,10 +52,31 @@ def read_csv(spark: SparkSession, path: str, types: str | None = None) -> DataFr
     return raw.select(*(convert(name).alias(name) for name in raw.columns))
 
 
+def _label_first(df: DataFrame, label: str | None) -> DataFrame:
+    if label is None:
+        return df
+    return df.select(as_column(label).alias(""), *map(quoted, other_columns(df, [label])))
+
+
 def write_csv(
     df: DataFrame, path: str, *, label: str | None = None, mode: str = "errorifexists"
 ) -> None:
     """Write a folder of headed CSV parts; the ``label`` column goes first, without a name."""
-    if label is not None:
-        df = df.select(as_column(label).alias(""), *map(quoted, other_columns(df, [label])))
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    writer = _label_first(df, label).write.mode(mode)
+    writer.options(**WRITE_OPTIONS, maxRecordsPerFile=PART_RECORDS).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str, *, label: str | None = None) -> None:
+    """Write or overwrite exactly one CSV file, with the rows in the order of ``df``.
+
+    All tasks format the rows. Their parts are then joined in one stream, which takes as long as
+    the file is large, so ask for this only if the reader cannot take a folder.
+    """
+    spark, df = df.sparkSession, _label_first(df, label)
+    folder, header = new_folder(spark, "parts"), io.StringIO()
+    df.write.options(**WRITE_OPTIONS).csv(folder, header=False)
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    names = filesystem.list_names(spark, folder)
+    parts = filter(None, (re.fullmatch(r"part-(\d+)-.*-c(\d+)\.csv", name) for name in names))
+    in_order = sorted(parts, key=lambda part: (int(part[1]), int(part[2])))
+    filesystem.concatenate(spark, header.getvalue(), (f"{folder}/{p[0]}" for p in in_order), path)

@@ -3,14 +3,19 @@
 Spark's CSV reader binds one header to a whole folder, and it can neither number records nor
 tell a surplus empty field from a missing one. Deliveries are therefore read as text and cut into
 records and fields by JVM expressions. A small file is read as one row, which needs no shuffle; a
-large one is split among tasks by ``large_csv``.
+large one is split among tasks by ``large_csv``. Both give the same rows.
+
+A stray quote can swallow the lines after it. So a record is a *runaway* if its quote is never
+closed, or if it spans lines that hold more than ``max_record_bytes``. Its lines are set aside one
+by one as malformed, and the other records and files are read as usual.
 
 A file may lie anywhere below the folder. A ``file_id=<n>`` folder on its path gives its order of
 arrival, and a ``file_name=<URL-encoded name>`` folder the name that it was sent under.
 """
 
-import re
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +25,17 @@ from parcelworks.functions.names import quoted
 from parcelworks.functions.text import missing_to_null
 from parcelworks.operators.joins import join_summary
 from parcelworks.session import listing_settings, unless_set
+from parcelworks.sources import filesystem
 from parcelworks.sources.csv_files import read_csv, typed_field
-from parcelworks.sources.large_csv import assemble_records
-from parcelworks.workspace import materialize
+from parcelworks.sources.large_csv import LEAVES_QUOTE_OPEN, assemble_records, bare_line
+from parcelworks.workspace import stored
 
 # The columns that say where a record came from, in the order that records are taken.
 DELIVERY_ORDER = ("file_id", "file_path", "record_no")
 LARGE_FILE_BYTES = 16 * 2**20
+MAX_RECORD_BYTES = 64 * 2**20
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -46,6 +53,14 @@ def delivery_name() -> Column:
     return F.coalesce(F.try_url_decode(F.try_url_decode(sent_as)), own_name)
 
 
+def with_file_name(files: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Add the ``delivery_name``, or the ``file_name`` that a table gives for that ``alias``."""
+    if aliases is None:
+        return files.withColumn("file_name", delivery_name())
+    known = files.withColumn("alias", delivery_name()).join(aliases, "alias", "left")
+    return known.withColumn("file_name", F.coalesce("file_name", "alias")).drop("alias")
+
+
 def with_file_id(files: DataFrame) -> DataFrame:
     """Put the ``file_id`` that ``file_path`` states, if any, before the other columns."""
     return files.select(folder_value("file_id").try_cast("long").alias("file_id"), "*")
@@ -91,13 +106,15 @@ def _with_layout(files: DataFrame, header: Column, schema: StructType) -> DataFr
     """Add each header's ``width`` and the ``places`` in it of the wanted columns, -1 if absent."""
     wanted = F.lit([name.lower() for name in schema.names])
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    named = files.withColumn("names", split_fields(F.lower(header)))
+    labelled = F.regexp_replace(F.lower(header), r'\A(?:"")?,', "row_label,")
+    named = files.withColumn("names", split_fields(labelled))
     return named.withColumns({"width": F.size("names"), "places": places})
 
 
 def _typed_records(records: DataFrame, origin: list[str], schema: StructType) -> DataFrame:
     # Coming out of a generator, the fields are split once however many later filters read them.
     fields = F.explode(F.array(F.transform(split_fields(F.col("record")), missing_to_null)))
+    is_malformed = F.col("is_runaway") | (F.size("fields") > F.col("width"))
     return records.withColumn("fields", fields).select(
         *origin,
         "record_no",
@@ -105,42 +122,64 @@ def _typed_records(records: DataFrame, origin: list[str], schema: StructType) ->
             typed_field(F.expr(f"get(fields, places[{i}])"), field.dataType).alias(field.name)
             for i, field in enumerate(schema)
         ),
-        F.when(F.size("fields") > F.col("width"), F.col("record")).alias("malformed_record"),
+        F.when(is_malformed, F.col("record")).alias("malformed_record"),
+        (F.array_max("places") >= 0).alias("has_known_column"),
     )
 
 
-def parse_deliveries(files: DataFrame, types: str) -> DataFrame:
+def _lines(record: Column) -> Column:
+    return F.array_remove(F.transform(F.split(record, "\n"), bare_line), "")
+
+
+def _is_runaway(record: Column, is_last: Column, max_record_bytes: int) -> Column:
+    may_be_long = (F.octet_length(record) > max_record_bytes) & record.contains("\n")
+    is_long = may_be_long & (F.octet_length(F.array_join(_lines(record), "")) > max_record_bytes)
+    return is_long | (is_last & record.rlike(LEAVES_QUOTE_OPEN))
+
+
+def parse_deliveries(
+    files: DataFrame, types: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Cut each file's ``content`` into typed records, keeping the file's other columns.
 
     ``types`` is a DDL list matched to each header by name, ignoring case and order: absent
     columns are null and unknown ones are left out. ``record_no`` counts a file's non-empty
     records from 1. ``malformed_record`` holds the text of a record with more fields than the
-    header, and is null for all others.
+    header, or one line of a runaway, and is null for all others. A first column without a name
+    is taken to be ``row_label``.
     """
     schema = StructType.fromDDL(types)
     split = files.withColumn("records", split_records(F.col("content")))
-    body = F.posexplode(F.slice("records", 2, F.size("records")))
+    first, count, record = F.get("records", 0), F.size("records"), F.col("record")
+    header = F.when(_is_runaway(first, count == 1, max_record_bytes), "").otherwise(first)
+    is_runaway = _is_runaway(record, F.col("record_no") == F.col("last_no"), max_record_bytes)
+    pieces = F.when(F.col("is_runaway"), _lines(record)).when(F.col("record_no") > 0, F.array(record))
     records = (
-        _with_layout(split, F.get("records", 0), schema)
-        .select("*", body.alias("index", "record"))
-        .withColumn("record_no", F.col("index").cast("long") + 1)
+        _with_layout(split, header, schema)
+        .withColumn("last_no", count - 1)
+        .select("*", F.posexplode("records").alias("record_no", "record"))
+        .withColumns({"is_runaway": is_runaway, "record_no": F.col("record_no").cast("long")})
+        .withColumn("record", F.explode(pieces))
     )
     return _typed_records(records, files.drop("content").columns, schema)
 
 
-def _parse_large_deliveries(text_lines: DataFrame, types: str) -> DataFrame:
+def _parse_large_deliveries(
+    text_lines: DataFrame, types: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     schema = StructType.fromDDL(types)
-    records = assemble_records(text_lines)
-    is_header = F.col("record_no") == 0
-    files = _with_origin(records.where(is_header), "file_uri", "file_uri", "record")
-    layouts = _with_layout(files, F.regexp_replace("record", r"\A\ufeff", ""), schema)
-    laid_out = join_summary(records.where(~is_header), layouts.drop("record"), ["file_uri"])
+    records = assemble_records(text_lines, max_record_bytes)
+    is_header, is_runaway = F.col("record_no") == 0, F.col("is_runaway")
+    header = F.when(is_runaway, "").otherwise(F.regexp_replace("record", r"\A\ufeff", ""))
+    headers = records.where(is_header).select("file_uri", header.alias("header")).distinct()
+    layouts = _with_layout(_with_origin(headers, "file_uri", "*"), F.col("header"), schema)
+    laid_out = join_summary(records.where(~is_header | is_runaway), layouts, ["file_uri"])
     return _typed_records(laid_out, ["file_id", "file_path"], schema)
 
 
 def read_large_deliveries(spark: SparkSession, paths: Sequence[str], types: str) -> DataFrame:
     """Parse the files at exactly these paths as ``parse_deliveries`` does, each in many tasks."""
-    patterns = (re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths)
+    patterns = map(filesystem.literal_pattern, paths)
     return _parse_large_deliveries(_scan_text(spark, *patterns, lineSep="\n"), types)
 
 
@@ -148,26 +187,49 @@ def split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide parsed records into the well-formed ones and the text and origin of the others."""
     is_malformed = F.col("malformed_record").isNotNull()
     return (
-        records.where(~is_malformed).drop("malformed_record"),
+        records.where(~is_malformed).drop("malformed_record", "has_known_column"),
         records.where(is_malformed).select(*DELIVERY_ORDER, "malformed_record"),
     )
 
 
+class Deliveries(NamedTuple):
+    """Well-formed and malformed records, and the ``file_path, reason`` of files that gave no data."""
+
+    records: DataFrame
+    malformed: DataFrame
+    unread_files: DataFrame
+
+
 def read_deliveries(
-    spark: SparkSession, path: str, types: str, *, large_file_bytes: int = LARGE_FILE_BYTES
-) -> tuple[DataFrame, DataFrame]:
+    spark: SparkSession,
+    path: str,
+    types: str,
+    *,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> Deliveries:
     """Parse a file or a folder once, as ``parse_deliveries`` does, whatever the files' sizes.
 
-    Returns the well-formed and the malformed records.
+    A file with ``no_known_column`` gives rows of nulls and is listed as unread.
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
     whole_files = _scan_text(spark, path, wholetext=True)
-    records = parse_deliveries(_describe_files(whole_files.where(~is_large)), types)
+    small_files = _describe_files(whole_files.where(~is_large))
+    records = parse_deliveries(small_files, types, max_record_bytes)
     # A filter on file size is applied to the listing, so this test opens no file.
     if whole_files.where(is_large).rdd.getNumPartitions():
         text_lines = _scan_text(spark, path, lineSep="\n").where(is_large)
-        records = records.union(_parse_large_deliveries(text_lines, types))
-    return split_malformed(materialize(records))
+        records = records.union(_parse_large_deliveries(text_lines, types, max_record_bytes))
+    records = stored(records)
+    unread = records.where("NOT has_known_column").select("file_path").distinct()
+    return Deliveries(*split_malformed(records), unread.withColumn("reason", F.lit("no_known_column")))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List as ``file_path, reason`` what Spark skips below a folder for a leading ``_`` or ``.``."""
+    paths = F.from_json(F.lit(json.dumps(filesystem.hidden_paths(spark, folder))), "array<string>")
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.explode(paths).alias("file_path"), F.lit("hidden_name").alias("reason"))
 
 
 def with_unknown_columns(spark: SparkSession, path: str, types: str) -> str:

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,42 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def literal_pattern(path: str) -> str:
+    """Escape a path so that, read as a pattern, it matches only itself."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """List, level by level, the names that begin with ``_`` or ``.``, but for Spark's own markers."""
+
+    def matching(pattern: str):
+        system, located = _locate(spark, pattern)
+        return system.globStatus(located) or []
+
+    found = []
+    while matching(f"{folder}/*"):
+        found += [status.getPath().toString() for status in matching(f"{folder}/[_.]*")]
+        folder += "/[^_.]*"
+    return [path for path in found if not re.search(r"/(_SUCCESS|\.[^/]*\.crc)\Z", path)]
+
+
+def concatenate(spark: SparkSession, head: str, sources: Iterable[str], target: str) -> None:
+    """Write or overwrite one file with a text and then the bytes of other files, as a stream."""
+    system, located = _locate(spark, target)
+    output = system.create(located)
+    try:
+        output.write(head.encode())
+        for source in sources:
+            system, located = _locate(spark, source)
+            stream = system.open(located)
+            try:
+                stream.transferTo(output)
+            finally:
+                stream.close()
+    finally:
+        output.close()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     system, located = _locate(spark, path)

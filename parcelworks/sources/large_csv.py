@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelworks.operators.joins import join_summary
-from parcelworks.workspace import materialize
+from parcelworks.workspace import materialize, stored
 
-_LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def bare_line(line: Column) -> Column:
+    """Take a byte-order mark and a carriage return off a line."""
+    return F.regexp_replace(line, r"\A\ufeff|\r\z", "")
 
 
 def _for_both_cases(value: Callable[[int], Column]) -> Column:
@@ -40,7 +45,7 @@ def _counted_lines(text_lines: DataFrame) -> DataFrame:
     """Give each line the number of records ``begun`` in its split up to it."""
     line = F.col("value")
     ends = _for_both_cases(
-        lambda case: F.concat(F.lit('"' * case), line).rlike(_LEAVES_QUOTE_OPEN).cast("int")
+        lambda case: F.concat(F.lit('"' * case), line).rlike(LEAVES_QUOTE_OPEN).cast("int")
     )
     lines = text_lines.select(
         F.col("_metadata.file_path").alias("file_uri"),
@@ -58,36 +63,47 @@ def _counted_lines(text_lines: DataFrame) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Tell each split its true ``case`` and how many records began before it."""
+    """Tell each split its true ``case``, how many records began before it, and if it is cut off."""
     splits = lines.groupBy("file_uri", "split").agg(
         _for_both_cases(lambda case: F.max_by(F.col("after")[case], "line_id")).alias("ends"),
         _for_both_cases(lambda case: F.max(F.col("begun")[case])).alias("begun"),
     )
     in_file = Window.partitionBy("file_uri").orderBy("split")
     is_cut_off = F.lead("split").over(in_file).isNull() & (F.col("after")[0] == 1)
-    failure = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_uri"))
     case = F.col("before")[0]
     own = F.get("begun", case)
     return _chain(splits, in_file).select(
         "file_uri",
         "split",
-        F.when(is_cut_off, failure).otherwise(case).alias("case"),
+        case.alias("case"),
+        F.when(is_cut_off, F.sum(own).over(in_file) - 1).alias("unclosed_record"),
         (F.sum(own).over(in_file) - own).alias("begun_before"),
     )
 
 
-def assemble_records(text_lines: DataFrame) -> DataFrame:
-    """Turn a text scan split at line feeds into ``file_uri, record_no, record``; 0 is the header.
+def assemble_records(text_lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Turn a text scan split at line feeds into ``file_uri, record_no, record, is_runaway``.
 
-    Only the lines of records that span several are grouped again. A quote that is never closed is
-    an error, since it would make the rest of its file one field.
+    Record 0 is the header. Only the lines of records that span several are grouped again, and only
+    after they have been measured: a runaway record comes back line by line instead.
     """
     lines = materialize(_counted_lines(text_lines))
     placed = join_summary(lines, _split_starts(lines), ["file_uri", "split"])
-    record_no = F.col("begun_before") + F.get("begun", "case") - 1
+    placed = placed.withColumn("record_no", F.col("begun_before") + F.get("begun", "case") - 1)
+    record, line = ["file_uri", "record_no"], bare_line(F.col("line"))
     is_whole = (F.get("before", "case") == 0) & (F.get("after", "case") == 0)
-    single = placed.where(is_whole & F.col("has_text")).select("file_uri", record_no, "line")
+    single = placed.where(is_whole & F.col("has_text")).select(*record, "line")
+
+    spanning = placed.where(~is_whole)
+    is_unclosed = F.bool_or(F.col("record_no").eqNullSafe(F.col("unclosed_record")))
+    is_runaway = is_unclosed | (F.sum(F.octet_length(line)) > max_record_bytes)
+    runaways = stored(spanning.groupBy(record).agg(is_runaway.alias("found")).where("found"))
     parts = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
-    joined = placed.where(~is_whole).groupBy("file_uri", record_no).agg(F.array_join(parts, "\n"))
-    records = single.union(joined).toDF("file_uri", "record_no", "record")
-    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    sound = spanning.join(runaways, record, "left_anti")
+    records = single.union(sound.groupBy(record).agg(F.array_join(parts, "\n")))
+    loose = spanning.join(runaways, record, "left_semi").where(line != "")
+    return (
+        records.select(*record, F.regexp_replace("line", r"\r\z", ""), F.lit(False))
+        .union(loose.select(*record, line, F.lit(True)))
+        .toDF(*record, "record", "is_runaway")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.sources.archive import restore_files, restore_lines
+from parcelworks.sources.archive import aliased, restore_files, restore_lines
 from parcelworks.sources.audit import audit_deliveries
 from parcelworks.sources.deliveries import read_deliveries
 from parcelworks.sources.outputs import set_aside
@@ -14,7 +14,7 @@ from parcelworks.workspace import new_folder
 
 def _scan_archive(archive: DataFrame, types: str) -> DataFrame:
     spark = archive.sparkSession
-    records, malformed = read_deliveries(spark, restore_files(archive), types)
+    records, malformed, _ = read_deliveries(spark, restore_files(archive), types)
     set_aside(malformed, new_folder(spark, "deliveries"), "malformed_records")
     return records.drop("file_path")
 
@@ -31,8 +31,8 @@ def listing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rent index files as one checked monthly series, with rejected lines set aside."""
-    folder = restore_lines(load_table(spark, data_dir, "rent_index"))
-    index, rejected = read_rent_index(spark, folder)
+    lines, aliases = aliased(load_table(spark, data_dir, "rent_index"))
+    index, rejected = read_rent_index(spark, restore_lines(lines), aliases)
     set_aside(rejected, new_folder(spark, "rent-index"), "rejected_index_lines")
     return index
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.operators.rows import last_per_key
-from parcelworks.sources.deliveries import delivery_name, parse_deliveries, read_files
+from parcelworks.sources.deliveries import parse_deliveries, read_files, with_file_name
 from parcelworks.sources.tables import RENT_INDEX_RECORD
 from parcelworks.workspace import materialize
 
@@ -41,15 +41,19 @@ def check_index_lines(
     return index, lines.where(month_start.isNull()).withColumn("reason", reason)
 
 
-def read_rent_index(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_rent_index(
+    spark: SparkSession, folder: str, aliases: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Load a folder of index files; return the checked series and the rejected lines.
 
     Lines count in the order of their ``row_id`` column if they have one, else as they stand.
+    ``aliases`` names files that are stored under another name; see ``with_file_name``.
     """
-    files = read_files(spark, folder).select(delivery_name().alias("file_name"), "content")
-    lines = materialize(parse_deliveries(files, f"row_id bigint, {RENT_INDEX_RECORD}"))
+    files = with_file_name(read_files(spark, folder), aliases).select("file_name", "content")
+    lines = parse_deliveries(files, f"row_id bigint, {RENT_INDEX_RECORD}")
+    lines = materialize(lines.drop("has_known_column"))
     is_malformed = F.col("malformed_record").isNotNull()
     order = ["row_id", "file_name", "record_no"]
     index, rejected = check_index_lines(lines.where(~is_malformed), order)
-    malformed = lines.where(is_malformed).withColumn("reason", F.lit("too_many_fields"))
+    malformed = lines.where(is_malformed).withColumn("reason", F.lit("malformed"))
     return index, rejected.unionByName(malformed)

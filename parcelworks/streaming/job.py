@@ -46,7 +46,7 @@ def stream_files(
     max_batch_bytes: int = MAX_BATCH_BYTES,
     large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """Follow the deliveries that arrive below a folder, as ``file_id, file_path, content``.
+    """Follow the files that arrive below a folder: ``file_id, file_path, modified_at, content``.
 
     A large file is announced with null ``content``, for the job to read with many tasks.
     """
@@ -54,9 +54,10 @@ def stream_files(
     with unless_set(spark, listing_settings(spark)):
         files = reader.format("binaryFile").load(folder)
     is_large = F.col("length") > large_file_bytes
-    small = files.where(~is_large).select("path", F.col("content").cast("string"))
-    large = files.where(is_large).select("path", F.lit(None))
-    return with_file_id(small.union(large).toDF("file_path", "content"))
+    origin = "path", "modificationTime"
+    small = files.where(~is_large).select(*origin, F.col("content").cast("string"))
+    large = files.where(is_large).select(*origin, F.lit(None))
+    return with_file_id(small.union(large).toDF("file_path", "modified_at", "content"))
 
 
 class StreamJob(ABC):

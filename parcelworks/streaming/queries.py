@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks.operators.batches import split_into_batches
 from parcelworks.sales.prices import price_benchmarks
 from parcelworks.sales.queries import load_sales
-from parcelworks.sources.archive import restore_files
+from parcelworks.sources.archive import aliased, restore_files
 from parcelworks.sources.tables import SCHEMAS, load_table
 from parcelworks.streaming.fx import CurrentRates
 from parcelworks.streaming.job import StreamJob, stream_files
@@ -24,12 +24,11 @@ def _replay(job: StreamJob, data_dir: str, table: str, arrival: str) -> DataFram
 
 def stream_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales appended from valuation files as they arrive, each file name once."""
-    job = ValuationFileIntake(spark, new_folder(spark, "file-intake"))
-    archive = load_table(spark, data_dir, "valuation_files")
+    archive, aliases = aliased(load_table(spark, data_dir, "valuation_files"))
+    job = ValuationFileIntake(spark, new_folder(spark, "file-intake"), aliases=aliases)
     for arrived in split_into_batches(archive, "file_id", REPLAY_BATCHES):
         inbox = restore_files(arrived, ["file_id", "file_name"], f"{job.folder}/inbox")
-        # Restored files' times do not tell their order, so each part must be a single batch.
-        job.catch_up(stream_files(spark, inbox, max_batch_bytes=2**60))
+        job.catch_up(stream_files(spark, inbox))
     return job.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelworks.changes.feed import change_status, is_valid_change
 from parcelworks.currencies import AED_PER_USD
 from parcelworks.functions.numbers import if_positive_finite
-from parcelworks.sources.batch_tables import BatchLog, KeyedTable
+from parcelworks.sources.batch_tables import KeyedTable
 from parcelworks.streaming.aggregates import AggregateTable
 from parcelworks.streaming.job import StreamJob
 from parcelworks.workspace import materialize
@@ -62,16 +62,19 @@ class CompletionTimes(StreamJob):
 
     A late entry can make any earlier completion the one that counts. So all entries and
     completions are kept in a table, not in one state value per procedure that could grow without
-    bound, and each batch works out anew just the procedures that it names.
+    bound, and each batch looks up and works out anew just the procedures that it names.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_days: int = 30):
         super().__init__(spark, folder)
         self._limit_days = limit_days
-        self._milestones = BatchLog(
+        self._milestones = KeyedTable(
             spark,
             f"{folder}/milestones",
             "procedure_number bigint, status string, changed_at timestamp_ntz",
+            key=["procedure_number", "status", "changed_at"],
+            version=["changed_at"],
+            indexed=True,
         )
         self._times = KeyedTable(
             spark,
@@ -83,9 +86,10 @@ class CompletionTimes(StreamJob):
         )
 
     def _update(self, arrived: DataFrame, batch_id: int) -> None:
-        self._milestones.append(batch_id, arrived.distinct())
-        named = self._milestones.read([batch_id]).select("procedure_number").distinct()
-        milestones = self._milestones.read().join(named, "procedure_number", "left_semi")
+        arrived = materialize(arrived)
+        known = self._milestones.lookup(arrived.select("procedure_number"), upto=batch_id - 1)
+        self._milestones.upsert(batch_id, arrived)
+        milestones = arrived.union(known)
         times = completion_times(milestones, self._limit_days)
         self._times.upsert(batch_id, times.withColumn("batch_id", F.lit(batch_id).cast("long")))
 

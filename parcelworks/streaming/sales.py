@@ -22,57 +22,87 @@ from parcelworks.sales.cleaning import (
 )
 from parcelworks.sales.prices import PEER_GROUP
 from parcelworks.sales.publishing import CLEAN_SALE_TYPES
-from parcelworks.sources.batch_tables import BatchLog
+from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
-    delivery_name,
     parse_deliveries,
     read_large_deliveries,
     split_malformed,
+    with_file_name,
 )
 from parcelworks.sources.tables import VALUATION_RECORD
 from parcelworks.streaming.aggregates import AggregateTable
 from parcelworks.streaming.job import StreamJob
 from parcelworks.workspace import materialize
 
+# One peer group's changes are dealt among this many tasks. With a third of a full batch in that
+# group, each still gets under 200 MB.
+ALERT_SALTS = 32
+
 
 class ValuationFileIntake(StreamJob):
-    """Cleans a ``stream_files`` of valuation CSV files, taking each file name only once."""
+    """Cleans a ``stream_files`` of valuation CSV files, taking each file name only once.
 
-    def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
+    Of files with one name the first counts, by ``file_id``, modification time and path. Should it
+    reach the job in a later batch than another, that other is withdrawn, so the result does not
+    depend on where batches end. For ``aliases``, see ``with_file_name``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: SalesRules = ISO_DATE_RULES,
+        aliases: DataFrame | None = None,
+    ):
         super().__init__(spark, folder)
         self._rules = require_layout(rules)
+        self._aliases = aliases
         origin = "file_id bigint, file_path string"
-        self.accepted_files = BatchLog(
-            spark, f"{folder}/files", f"file_name string, {origin}, is_large boolean"
+        self.accepted_files = KeyedTable(
+            spark,
+            f"{folder}/files",
+            f"file_name string, {origin}, modified_at timestamp, is_large boolean, batch_id bigint",
+            key=["file_name"],
+            version=["batch_id"],
+            indexed=True,
         )
         self.malformed_records = BatchLog(
             spark,
             f"{folder}/malformed_records",
             f"{origin}, record_no bigint, malformed_record string",
         )
+        self._withdrawn = BatchLog(spark, f"{folder}/withdrawn_files", "file_path string")
         self._sales = BatchLog(
-            spark, f"{folder}/sales", f"file_name string, record_no bigint, {CLEAN_SALE_TYPES}"
+            spark,
+            f"{folder}/sales",
+            f"file_name string, record_no bigint, {CLEAN_SALE_TYPES}, file_path string",
         )
 
     def _accept(self, files: DataFrame, batch_id: int) -> DataFrame:
-        """Record, and return, the first file of each name that has not come before."""
-        listed = files.withColumn("is_large", F.col("content").isNull()).drop("content")
-        firsts = first_per_key(listed, ["file_name"], ["file_id", "file_path"])
-        known = self.accepted_files.read()
-        self.accepted_files.append(batch_id, firsts.join(known, "file_name", "left_anti"))
-        return self.accepted_files.read([batch_id])
+        """Record, and return, the batch's files that are the first of their name so far."""
+        marks = {"is_large": F.col("content").isNull(), "batch_id": F.lit(batch_id).cast("long")}
+        listed = materialize(with_file_name(files.withColumns(marks).drop("content"), self._aliases))
+        known = self.accepted_files.lookup(listed.select("file_name"), upto=batch_id - 1)
+        rivals = listed.unionByName(known).withColumn("no_id", F.col("file_id").isNull())
+        firsts = first_per_key(rivals, ["file_name"], ["no_id", "file_id", "modified_at", "file_path"])
+        accepted = materialize(firsts.where(F.col("batch_id") == batch_id).select(known.columns))
+        overtaken = known.join(accepted, "file_name", "left_semi").select("file_path")
+        if not overtaken.isEmpty():
+            self._withdrawn.append(batch_id, overtaken)
+        self.accepted_files.upsert(batch_id, accepted)
+        return accepted
 
     def _parse(self, files: DataFrame, accepted: DataFrame) -> DataFrame:
-        records = parse_deliveries(files.join(accepted, "file_path", "left_semi"), VALUATION_RECORD)
+        names = accepted.select("file_path", "file_name")
+        records = parse_deliveries(files.drop("modified_at").join(names, "file_path"), VALUATION_RECORD)
         # These paths are a part of the batch's file list, which Spark already holds.
         paths = [row.file_path for row in accepted.where("is_large").collect()]
         if paths:
             large = read_large_deliveries(files.sparkSession, paths, VALUATION_RECORD)
-            records = records.unionByName(large.withColumn("file_name", delivery_name()))
+            records = records.unionByName(large.join(names, "file_path"))
         return materialize(records)
 
-    def _take(self, arrived: DataFrame, batch_id: int) -> None:
-        files = arrived.withColumn("file_name", delivery_name())
+    def _take(self, files: DataFrame, batch_id: int) -> None:
         records, malformed = split_malformed(self._parse(files, self._accept(files, batch_id)))
         sales = with_date_text(standardise(built_properties(records, self._rules), self._rules))
         self.malformed_records.append(batch_id, malformed)
@@ -82,7 +112,8 @@ class ValuationFileIntake(StreamJob):
         return stream.writeStream.foreachBatch(self._take)
 
     def read(self) -> DataFrame:
-        return self._sales.read()
+        sales = self._sales.read().join(self._withdrawn.read(), "file_path", "left_anti")
+        return sales.drop("file_path")
 
 
 class LiveAreaPrices(StreamJob):
@@ -110,6 +141,13 @@ class LiveAreaPrices(StreamJob):
         return self._summary.read()
 
 
+def with_benchmarks(changes: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Give changes their peer group's benchmark, by a salted join: a stream cannot split hot keys."""
+    copies = benchmarks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ALERT_SALTS - 1))))
+    salted = changes.withColumn("salt", F.pmod(F.hash("change_id"), ALERT_SALTS))
+    return salted.join(copies, [*PEER_GROUP, "salt"]).drop("salt")
+
+
 class PriceAlerts(StreamJob):
     """Appends one alert per changed valuation priced outside ``band`` times its benchmark.
 
@@ -132,9 +170,9 @@ class PriceAlerts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         price_ratio = F.try_divide("worth_per_sqft", "benchmark").alias("price_ratio")
+        priced = with_unit_price(dated_sales(stream.where(is_upsert()), self._rules))
         alerts = (
-            with_unit_price(dated_sales(stream.where(is_upsert()), self._rules))
-            .join(self._benchmarks, PEER_GROUP)
+            with_benchmarks(priced, self._benchmarks)
             .select("change_id", "procedure_number", "worth_per_sqft", "benchmark", price_ratio)
             .where(~F.col("price_ratio").between(*self._band))
         )

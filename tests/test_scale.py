@@ -10,6 +10,7 @@ from parcelworks.operators.ordering import in_order
 from parcelworks.rentals import queries as rentals
 from parcelworks.sales import queries as sales
 from parcelworks.sources.batch_tables import KeyedTable
+from parcelworks.streaming.sales import with_benchmarks
 from tests.helpers import physical_plan, rows, settings
 
 SPLIT_EARLY = {
@@ -69,3 +70,12 @@ def test_a_small_upsert_is_read_without_shuffling_the_snapshot(spark, hot, tmp_p
     keyed.upsert(1, hot.where("id < 10"))
     plan = physical_plan(keyed.read())
     assert plan.count("BroadcastHashJoin") == 2 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_hot_peer_group_is_spread_without_broadcast_or_adaptive_execution(spark, hot):
+    peers = "id AS change_id", "key AS year", "'Bay' AS area_name_en", "'Flat' AS property_sub_type_en"
+    changes = hot.selectExpr(*peers)
+    with settings(spark, {**SPLIT_EARLY, "spark.sql.adaptive.enabled": "false"}):
+        joined = with_benchmarks(changes, changes.drop("change_id").distinct())
+        sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 12

@@ -7,7 +7,6 @@ from math import inf
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from parcelworks.sources import fx_downloads
 from parcelworks.sources.archive import restore_files
@@ -52,7 +51,7 @@ def test_each_delivery_is_read_by_its_own_header(spark, tmp_path, large_from):
     }
     types = "id bigint, note string, size double"
     folder = write_files(tmp_path, files)
-    records, malformed = read_deliveries(spark, folder, types, large_file_bytes=large_from)
+    records, malformed, _ = read_deliveries(spark, folder, types, large_file_bytes=large_from)
     assert rows(records, delivery_name(), "record_no", "id", "note", "size", by=DELIVERY_ORDER) == [
         ("a.csv", 1, 1, None, None),
         ("a.csv", 3, 3, None, None),
@@ -74,7 +73,7 @@ def test_deliveries_read_what_pythons_csv_module_writes(spark, tmp_path, large_f
     folder = write_files(tmp_path, {"random.csv": text.getvalue()})
     types = "a string, b string, c string"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        records, _ = read_deliveries(spark, folder, types, large_file_bytes=large_from)
+        records = read_deliveries(spark, folder, types, large_file_bytes=large_from).records
     expected = [tuple(field or None for field in record) for record in data]
     assert rows(records, "a", "b", "c", by=["record_no"]) == expected
     assert rows(records, "record_no", by=["record_no"]) == list(range(1, len(data) + 1))
@@ -94,10 +93,50 @@ def test_stray_quotes_are_read_alike_in_whole_and_split_files(spark, tmp_path):
     assert whole.count() == 200 and rows(split, by=["record_no"]) == rows(whole, by=["record_no"])
 
 
-def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path, {"cut.csv": 'a\n"open\nrest\nof the file'})
-    with pytest.raises(SparkRuntimeException, match="never closed in .*cut.csv"):
-        read_deliveries(spark, folder, "a string", large_file_bytes=0)
+@pytest.mark.parametrize("large_from", [10**9, 0], ids=["whole", "split"])
+def test_runaway_quotes_are_set_aside_line_by_line_at_any_file_size(spark, tmp_path, large_from):
+    # Made-up files with deliberately broken quoting.
+    swallowed = [f"{i},lost" for i in range(2, 30)]
+    files = {
+        "cut.csv": 'a,b\r\n1,x\r\n2,"open\r\n\r\n3,z\r\n',
+        "good.csv": 'a,b\n1,"two\nlines"',
+        "header.csv": '\ufeff"a,b\n1,x',
+        "last.csv": 'a,b\n1,"open',
+        "stray.csv": "\n".join(["a,b", '1,"stray', *swallowed, '30,5"', "31,found"]),
+    }
+    limits = {"large_file_bytes": large_from, "max_record_bytes": 100}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        found = read_deliveries(spark, write_files(tmp_path, files), "a int, b string", **limits)
+    assert rows(found.records, delivery_name(), "record_no", "a", "b", by=DELIVERY_ORDER) == [
+        ("cut.csv", 1, 1, "x"),
+        ("good.csv", 1, 1, "two\nlines"),
+        ("stray.csv", 2, 31, "found"),
+    ]
+    assert sorted(rows(found.malformed, delivery_name(), "record_no", "malformed_record")) == [
+        ("cut.csv", 2, '2,"open'),
+        ("cut.csv", 2, "3,z"),
+        ("header.csv", 0, '"a,b'),
+        ("header.csv", 0, "1,x"),
+        ("last.csv", 1, '1,"open'),
+        *(("stray.csv", 1, line) for line in sorted(['1,"stray', *swallowed, '30,5"'])),
+    ]
+
+
+def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
+    options = {"key": ["k", "n"], "version": ["n"], "compact_every": 3, "indexed": True}
+    keyed = KeyedTable(spark, str(tmp_path), "k bigint, n bigint", **options)
+    spread = spark.range(900).selectExpr("if(id % 3 = 0, 450, id) AS k", "id AS n")
+    opened = []
+    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with settings(spark, unmerged):
+        keyed.upsert(0, spread)
+        for batch_id in range(1, 7):
+            keyed.upsert(batch_id, table(spark, "k bigint, n bigint", [(1, -batch_id)]))
+            found = keyed.lookup(table(spark, "k bigint", [(1,), (-5,)]))
+            assert found.count() == batch_id + 1
+            opened.append(len(found.inputFiles()))
+    assert opened[2] == opened[5] == 1 and max(opened) <= 5 and len(keyed.read().inputFiles()) == 12
+    assert keyed.lookup(table(spark, "k bigint", [(450,)])).count() == 300
 
 
 def test_very_long_fields_are_read_whole(spark, tmp_path):

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from contextlib import contextmanager
 
 import pytest
@@ -11,7 +12,17 @@ from parcelworks.streaming.job import stream_files, stream_parquet
 from parcelworks.streaming.registry import CompletionTimes, DailyStatusCounts
 from parcelworks.streaming.rentals import DistinctListings
 from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFileIntake
-from tests.helpers import change, changes, listings, on_day, rows, table, valuations, write_files
+from tests.helpers import (
+    change,
+    changes,
+    listings,
+    on_day,
+    rows,
+    settings,
+    table,
+    valuations,
+    write_files,
+)
 
 
 def deliver(job, *batches):
@@ -44,7 +55,7 @@ def test_file_intake_takes_each_name_once_even_across_a_crash(spark, tmp_path, m
         job.catch_up(stream_files(spark, write_files(tmp_path / "inbox", texts)))
 
     job = ValuationFileIntake(spark, str(tmp_path / "job"))
-    with crash_after_writing(monkeypatch, "files"):
+    with crash_after_writing(monkeypatch, "files/snapshots"):
         arrive({"file_id=9/a.csv": "first", "file_id=10/a.csv": "resent"})
     arrive({"file_id=11/a.csv": "resent", "file_id=12/b.csv": "other", "c.csv": "one,too many"})
     found = rows(job.read(), "file_name", "area_name_en", by=["file_name"])
@@ -52,6 +63,18 @@ def test_file_intake_takes_each_name_once_even_across_a_crash(spark, tmp_path, m
     assert job.malformed_records.read().count() == 1
 
 
+@pytest.mark.parametrize("batch_bytes", [1, 10**9], ids=["many batches", "one batch"])
+def test_file_intake_keeps_the_first_file_wherever_batches_end(spark, tmp_path, batch_bytes):
+    header = "area_name_en,instance_date,property_type_en,property_sub_type_en,actual_worth\n"
+    by_time = {"b/x": "first", "a/x": "resent", "file_id=2/y": "resent", "file_id=1/y": "first"}
+    for second, (path, area) in enumerate(by_time.items(), 1_700_000_000):
+        inbox = write_files(tmp_path / "inbox", {path: f"{header}{area},2020-01-31,Unit,Flat,1"})
+        os.utime(f"{inbox}/{path}", (second, second))
+    job = ValuationFileIntake(spark, str(tmp_path / "job"))
+    job.catch_up(stream_files(spark, inbox, batch_bytes))
+    assert sorted(rows(job.read(), "file_name", "area_name_en")) == [("x", "First"), ("y", "First")]
+
+
 def test_file_intake_splits_large_files_among_tasks(spark, tmp_path):
     header = "property_id,remarks,instance_date,property_type_en,property_sub_type_en,"
     header += "area_name_en,actual_worth\n"
@@ -103,12 +126,17 @@ def test_a_late_entry_makes_an_earlier_completion_count(spark, tmp_path):
     assert rows(job.read()) == [(1, on_day(0), on_day(30), 30 * 86_400)]
 
 
-def test_a_redelivered_change_alerts_once(spark, tmp_path):
+def test_a_redelivered_change_alerts_once_even_across_a_crash(spark, tmp_path):
     schema = "year int, area_name_en string, property_sub_type_en string, benchmark double"
     job = PriceAlerts(spark, str(tmp_path), table(spark, schema, [(2020, "Marina", "Flat", 100.0)]))
     dear = change(1, 0, actual_area=500.0)
     unknown = change(3, 0, actual_area=1.0, area_name_en="Elsewhere")
-    deliver(job, changes(spark, dear, change(2, 0)), changes(spark, dear, unknown))
+    deliver(job, changes(spark, dear, change(2, 0)))
+    # As after a crash: the batch's alerts are written, but it is not recorded as done.
+    for name in ("0", ".0.crc"):
+        (tmp_path / "checkpoint/commits" / name).unlink()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(job, changes(spark, dear, unknown))
     assert rows(job.read(), "change_id", "price_ratio") == [(1, 2.0)]
 
 
