@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -45,10 +46,14 @@ def _columns(spark: SparkSession, args: argparse.Namespace, known: str) -> str:
 
 
 def _sales(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn valuation CSV files into clean sales, table sales_data and yearly price reports."""
-    rules = SalesRules(date_layout=args.date_layout)
+    """Turn valuation CSV files into clean sales, table sales_data and four reports."""
+    rules = SalesRules(
+        date_layout=args.date_layout,
+        date_layouts=tuple(args.date_layouts),
+        infinite_prices=not args.null_for_zero_area,
+    )
     types = _columns(spark, args, VALUATION_RECORD)
-    jobs.run_sales_job(spark, args.input, args.output, rules, types)
+    jobs.run_sales_job(spark, args.input, args.output, rules, types, single_file=args.single_file)
 
 
 def _rentals(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,6 +111,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on the tables that earlier jobs saved in a folder; write CSV to a new folder."""
+    write_csv(jobs.query_saved_tables(spark, args.input, args.statement, args.values), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe the commands."""
     parser = argparse.ArgumentParser(prog="parcelworks", description=__doc__)
@@ -120,6 +130,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     sales, rentals = add("sales", _sales), add("rentals", _rentals)
     sales.add_argument("--date-layout", help="a pattern or 'mixed'; default: the first date's")
+    sales.add_argument(
+        "--date-layouts", nargs="+", default=SalesRules.date_layouts, help="patterns to choose from"
+    )
+    sales.add_argument("--null-for-zero-area", action="store_true", help="no infinite prices")
+    sales.add_argument("--single-file", action="store_true", help="also write clean_sales.csv")
     rentals.add_argument("--cities", nargs="+", default=RentalRules.cities)
     rentals.add_argument("--min-rent", type=float, default=RentalRules.min_rent, help="USD a year")
     for command in (sales, rentals):
@@ -146,6 +161,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (stream, alerts):
         command.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
 
+    sql = add("sql", _sql)
+    sql.add_argument("--statement", required=True, help="over sales_data and rental_data")
+    sql.add_argument("--values", type=json.loads, default=[], help="a JSON list for the ? markers")
+
     report = add("report", _report)
     report.add_argument("--name", required=True, choices=all_reports(), metavar="REPORT")
     report.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")

@@ -1,5 +1,7 @@
 """Strict date parsing, and the date formats of the published files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,26 +21,35 @@ _SHAPES = {
     "d-M-yyyy": r"\d\d?-\d\d?-(?!0000)\d{4}",
 }
 DATE_LAYOUTS = tuple(_SHAPES)
+# Rarer layouts, which are tried only if a caller lists them.
+_SHAPES |= {
+    "yyyy/MM/dd": r"(?!0000)\d{4}/\d\d/\d\d",
+    "yyyyMMdd": r"(?!0000)\d{8}",
+    "d MMM yyyy": r"\d\d? [A-Za-z]{3} (?!0000)\d{4}",
+}
+ALL_DATE_LAYOUTS = tuple(_SHAPES)
 
 
-def parse_date(text: ColumnOrName, layout: str = ISO_DATE) -> Column:
+def parse_date(
+    text: ColumnOrName, layout: str = ISO_DATE, layouts: Sequence[str] = DATE_LAYOUTS
+) -> Column:
     """Read the whole, untrimmed text as a real date in ``layout``; anything else is null.
 
     ``layout`` is one of ``DATE_LAYOUTS``, any other Spark datetime pattern, or ``MIXED_LAYOUTS``
-    to read each value in the first of ``DATE_LAYOUTS`` that fits it.
+    to read each value in the first of ``layouts`` that fits it.
     """
     text = as_column(text)
     if layout == MIXED_LAYOUTS:
-        return F.coalesce(*(parse_date(text, known) for known in DATE_LAYOUTS))
+        return F.coalesce(*(parse_date(text, known) for known in layouts))
     if layout not in _SHAPES:
         return F.try_to_date(text, layout)
     parsed = text.try_cast("date") if layout.startswith(ISO_DATE) else F.try_to_date(text, layout)
     return F.when(text.rlike(rf"\A{_SHAPES[layout]}\z"), parsed)
 
 
-def fitting_layout(text: ColumnOrName) -> Column:
-    """Name the first of ``DATE_LAYOUTS`` that fits each value, null if none does."""
-    fits = (F.when(parse_date(text, layout).isNotNull(), layout) for layout in DATE_LAYOUTS)
+def fitting_layout(text: ColumnOrName, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """Name the first of ``layouts`` that fits each value, null if none does."""
+    fits = (F.when(parse_date(text, layout).isNotNull(), layout) for layout in layouts)
     return F.coalesce(*fits)
 
 

@@ -18,7 +18,11 @@ HISTORY_START = dt.date(2010, 1, 1)
 
 
 class MissingSeriesError(ValueError):
-    """A configured series has no observation in the requested range."""
+    """A configured series has no observation in the requested range; ``rates`` has the others."""
+
+    def __init__(self, absent: list[str], rates: DataFrame):
+        super().__init__(f"no observations in the range for {', '.join(absent)}")
+        self.rates = rates
 
 
 def current_values(observations: DataFrame, newest_by: str = "fetched_at") -> DataFrame:
@@ -51,14 +55,14 @@ def dollar_rates(
     """
     wanted = F.col("series_id").isin(*series) & through_month_of("obs_date", start, as_of)
     current = materialize(current_values(observations.where(wanted), newest_by))
-    present = current.agg(F.collect_set("series_id")).first()[0]
-    absent = [code for code in series if code not in present]
-    if absent:
-        raise MissingSeriesError(f"no observations in the range for {', '.join(absent)}")
     columns = {code: f"usd_{currency.lower()}" for code, currency in series.items()}
     quotes = per_dollar(current, quoted_in_dollars)
     aligned = align_series(quotes, "obs_date", "series_id", "value", columns)
-    return aligned.select("obs_date", F.lit(AED_PEG).alias("usd_aed"), *columns.values())
+    rates = aligned.select("obs_date", F.lit(AED_PEG).alias("usd_aed"), *columns.values())
+    present = current.agg(F.collect_set("series_id")).first()[0]
+    if absent := [code for code in series if code not in present]:
+        raise MissingSeriesError(absent, rates)
+    return rates
 
 
 def with_calendar_labels(rates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelworks.functions.dates import MIXED_LAYOUTS, fitting_layout
+from parcelworks.functions.dates import DATE_LAYOUTS, MIXED_LAYOUTS, fitting_layout
 from parcelworks.functions.names import as_column, other_columns, quoted
 from parcelworks.functions.numbers import nan_to_null
 
@@ -57,13 +57,15 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def detect_date_layout(df: DataFrame, name: str, order_by: Sequence[str]) -> str:
-    """Choose one layout for a whole text column: that of its first non-null value.
+def detect_date_layout(
+    df: DataFrame, name: str, order_by: Sequence[str], layouts: Sequence[str] = DATE_LAYOUTS
+) -> str:
+    """Choose one of ``layouts`` for a whole text column: that of its first non-null value.
 
     One layout per column keeps ``03/04/2020`` from meaning March in one row and April in the
     next. If the first value fits none, the answer is ``MIXED_LAYOUTS``. Finding that value takes
     one pass over the named columns, without a shuffle.
     """
     written = df.where(F.col(name).isNotNull()).select(*order_by, name)
-    first = written.orderBy(*order_by).limit(1).select(fitting_layout(name)).first()
+    first = written.orderBy(*order_by).limit(1).select(fitting_layout(name, layouts)).first()
     return (first and first[0]) or MIXED_LAYOUTS

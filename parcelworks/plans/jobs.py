@@ -5,6 +5,7 @@ several jobs can share a folder.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,16 @@ from parcelworks.sales.publishing import (
     save_clean_sales,
     yearly_average_price,
 )
-from parcelworks.sources import fx_downloads
-from parcelworks.sources.catalog import replace_table
-from parcelworks.sources.deliveries import DELIVERY_ORDER, read_deliveries
+from parcelworks.sales.quality import category_counts
+from parcelworks.sources import filesystem, fx_downloads
+from parcelworks.sources.catalog import replace_table, run_sql
+from parcelworks.sources.csv_files import write_single_csv
+from parcelworks.sources.deliveries import (
+    DELIVERY_ORDER,
+    folder_value,
+    hidden_files,
+    read_deliveries,
+)
 from parcelworks.sources.outputs import replace_csv, set_aside
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
 from parcelworks.workspace import materialize
@@ -36,21 +44,47 @@ def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> None:
         replace_csv(report, f"{output_dir}/reports", name)
 
 
+def _take_deliveries(
+    spark: SparkSession, input_dir: str, types: str, output_dir: str, kind: str
+) -> DataFrame:
+    """Read delivered files, setting aside malformed records and a list of files that gave no data."""
+    records, malformed, unread = read_deliveries(spark, input_dir, types)
+    set_aside(malformed, output_dir, f"malformed_{kind}")
+    set_aside(unread.union(hidden_files(spark, input_dir)), output_dir, f"unread_files_of_{kind}")
+    return records
+
+
+def export_sales_file(
+    valuations: DataFrame, path: str, rules: sales.SalesRules = sales.DEFAULT_RULES
+) -> int:
+    """Write the clean sales as one ordered CSV file; return how many dates fit no layout."""
+    rules = sales.settle_layout(valuations, rules)
+    clean = sales.clean_sales(valuations, rules)
+    write_single_csv(clean.drop(*rules.order_by), path, label="row_label")
+    return sales.report_misfit_dates(valuations, rules)
+
+
 def publish_sales(
     valuations: DataFrame, output_dir: str, rules: sales.SalesRules = sales.DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Turn raw valuations into the clean CSV, ``sales_data`` and both yearly price reports.
+    """Turn raw valuations into the clean CSV, ``sales_data`` and four reports.
 
+    These are the two yearly prices, the category counts and the valuations still in progress.
     Returns the table and the reports by name.
     """
+    rules = sales.settle_layout(valuations, rules)
+    sales.report_misfit_dates(valuations, rules)
     saved = save_clean_sales(sales.clean_sales(valuations, rules), output_dir, rules.order_by)
     table = replace_table(load_clean_sales(valuations.sparkSession, saved), SALES_TABLE, output_dir)
     reports = {
         "avg_price_by_year_subtype": yearly_average_price(table, "property_sub_type_en"),
         "avg_price_by_year_area": yearly_average_price(table, "area_name_en"),
+        "sales_category_counts": category_counts(valuations, rules),
     }
     _save_reports(reports, output_dir)
-    return {SALES_TABLE: table, **reports}
+    incomplete = sales.incomplete_sales(valuations, rules).drop(*rules.order_by)
+    replace_csv(incomplete, f"{output_dir}/reports", "incomplete_sales", label="row_label")
+    return {SALES_TABLE: table, **reports, "incomplete_sales": incomplete}
 
 
 def run_sales_job(
@@ -59,11 +93,18 @@ def run_sales_job(
     output_dir: str,
     rules: sales.SalesRules = sales.DEFAULT_RULES,
     types: str = VALUATION_RECORD,
+    *,
+    single_file: bool = False,
 ) -> dict[str, DataFrame]:
-    """Run ``publish_sales`` on a folder of delivered files, setting malformed records aside."""
-    records, malformed = read_deliveries(spark, input_dir, types)
-    set_aside(malformed, output_dir, "malformed_valuations")
-    return publish_sales(records, output_dir, replace(rules, order_by=DELIVERY_ORDER))
+    """Run ``publish_sales`` on a folder of delivered files, setting malformed records aside.
+
+    With ``single_file``, the clean sales are also written as ``clean_sales.csv``.
+    """
+    records = _take_deliveries(spark, input_dir, types, output_dir, "valuations")
+    rules = replace(rules, order_by=DELIVERY_ORDER)
+    if single_file:
+        export_sales_file(records, f"{output_dir}/clean_sales.csv", rules)
+    return publish_sales(records, output_dir, rules)
 
 
 def publish_rentals(
@@ -95,8 +136,7 @@ def run_rental_job(
     types: str = LISTING_RECORD,
 ) -> dict[str, DataFrame]:
     """Run ``publish_rentals`` on a folder of delivered files, setting malformed records aside."""
-    records, malformed = read_deliveries(spark, input_dir, types)
-    set_aside(malformed, output_dir, "malformed_listings")
+    records = _take_deliveries(spark, input_dir, types, output_dir, "listings")
     return publish_rentals(records, output_dir, replace(rules, order_by=DELIVERY_ORDER))
 
 
@@ -125,10 +165,33 @@ def run_fx_download_job(
     start: dt.date = HISTORY_START,
     as_of: dt.date | None = None,
 ) -> DataFrame:
-    """Run the exchange-rate job on downloaded files; the last by ``file_id`` and path wins."""
+    """Run the exchange-rate job on downloaded files, reporting and skipping the unusable ones.
+
+    For each date the last file wins: by a ``fetched_at=<yyyyMMddHHmmss...>`` folder on its path, if
+    there is one, then by ``file_id`` and path.
+    """
     files = fx_downloads.read_downloads(spark, input_dir, list(SERIES_CURRENCIES))
     set_aside(fx_downloads.unusable_downloads(files), output_dir, "unusable_downloads")
-    origin = F.struct("file_id", "file_path", "line_no").alias("origin")
+    origin = F.struct(folder_value("fetched_at"), "file_id", "file_path", "line_no").alias("origin")
     rates = fx_downloads.downloaded_rates(files, start, as_of)
     observations = rates.select("series_id", "obs_date", "value", origin)
     return run_fx_job(observations, output_dir, start, as_of, newest_by="origin")
+
+
+def query_saved_tables(
+    spark: SparkSession, output_dir: str, statement: str, values: Sequence[object] = ()
+) -> DataFrame:
+    """Run SQL on ``sales_data`` and ``rental_data``, as far as earlier jobs saved them in a folder.
+
+    They are opened as read-only views in a session of their own, so no catalog is needed or
+    changed. ``values`` are bound to the statement's ``?`` markers.
+    """
+    names = (SALES_TABLE, rentals.RENTALS_TABLE)
+    saved = [name for name in names if filesystem.exists(spark, f"{output_dir}/{name}")]
+    if not saved:
+        raise FileNotFoundError(f"{output_dir} holds neither {' nor '.join(names)}")
+    session = spark.newSession()
+    for name in saved:
+        # A view of the bare files would accept an INSERT.
+        session.read.parquet(f"{output_dir}/{name}").where("true").createTempView(name)
+    return run_sql(session, statement, values)

@@ -1,15 +1,38 @@
 """The whole jobs, each run on the tables of a data folder with outputs in the shared folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.currencies import SERIES_CURRENCIES
+from parcelworks.functions.dates import ALL_DATE_LAYOUTS, MIXED_LAYOUTS
+from parcelworks.fx.monthly import MissingSeriesError, with_calendar_labels
 from parcelworks.fx.queries import REPORT_DATE, load_observations
 from parcelworks.plans import jobs
 from parcelworks.plans.refresh import SALES_OUTPUTS, MarketRefresh
+from parcelworks.rentals.cleaning import RENTALS_TABLE
+from parcelworks.sales.cleaning import SalesRules
+from parcelworks.sales.publishing import CLEAN_SALE_TYPES
 from parcelworks.sources.archive import restore_files
+from parcelworks.sources.csv_files import read_csv
+from parcelworks.sources.deliveries import read_deliveries
 from parcelworks.sources.tables import load_table
 from parcelworks.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
+AREA_COMPARISON = """
+SELECT area_name, count_if(is_sale) AS sales, avg(worth) AS average_sales_price,
+    count_if(NOT is_sale) AS listings, avg(rent) AS avg_rent
+FROM (
+    SELECT trim(lower(area_name_en)) AS area_name, true AS is_sale, actual_worth AS worth, NULL AS rent
+    FROM sales_data
+    UNION ALL SELECT trim(lower(location)), false, NULL, rent FROM rental_data)
+WHERE area_name != ''
+GROUP BY area_name
+"""
+
 
 def sales_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales job on the archived valuation files; both price reports in one table."""
@@ -22,6 +45,35 @@ def sales_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_subtype.union(by_area).toDF("report", "year", "group_name", "average_sales_price")
 
 
+def sales_files_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales job's saved category counts, and its unfinished valuations by status and date."""
+    folder = new_folder(spark, "sales")
+    jobs.run_sales_job(spark, restore_files(load_table(spark, data_dir, "valuation_files")), folder)
+    counts = read_csv(spark, f"{folder}/reports/sales_category_counts", "row_count bigint")
+    incomplete = read_csv(spark, f"{folder}/reports/incomplete_sales")
+    values = incomplete.unpivot([], ["row_status_code", "instance_date"], "name", "value").dropna()
+    return counts.union(values.groupBy(F.lit("incomplete"), "name", "value").count())
+
+
+def sales_single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales as one CSV file, read back; dates in any layout, no infinite price for 0 sqft."""
+    rules = SalesRules(date_layout=MIXED_LAYOUTS, date_layouts=ALL_DATE_LAYOUTS, infinite_prices=False)
+    path = f"{new_folder(spark, 'export')}/clean_sales.csv"
+    jobs.export_sales_file(load_table(spark, data_dir, "valuations"), path, rules)
+    exported = read_deliveries(spark, path, f"row_label bigint, {CLEAN_SALE_TYPES}")
+    return exported.records.drop("file_id", "file_path")
+
+
+def saved_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and listings per area, asked in SQL by a later session of the saved tables alone."""
+    folder = new_folder(spark, "market")
+    refresh = MarketRefresh(spark, data_dir, folder, REPORT_DATE.isoformat(), REPORT_DATE)
+    refresh.run(only=[*SALES_OUTPUTS, RENTALS_TABLE])
+    answer = f"{folder}/area_comparison"
+    jobs.query_saved_tables(spark, folder, AREA_COMPARISON).write.parquet(answer)
+    return spark.read.parquet(answer)
+
+
 def rental_files_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental job on the archived listing files; the exported listings and their origin."""
     deliveries = restore_files(load_table(spark, data_dir, "listing_files"))
@@ -35,6 +87,19 @@ def monthly_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_fx_job(observations, new_folder(spark, "fx"), as_of=REPORT_DATE)
 
 
+def fx_files_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange-rate job on the archived downloads; ``saved`` only if every series arrived."""
+    archive = load_table(spark, data_dir, "fx_files").where(F.col("series_id").isin(*SERIES_CURRENCIES))
+    stamped = archive.withColumn("fetched_at", F.translate(F.col("fetched_at").cast("string"), "-: ", ""))
+    downloads = restore_files(stamped, ["series_id", "fetched_at", "file_id"])
+    try:
+        table = jobs.run_fx_download_job(spark, downloads, new_folder(spark, "fx"), as_of=REPORT_DATE)
+    except MissingSeriesError as failure:
+        logger.error("the rate table was not saved: %s", failure)
+        return with_calendar_labels(failure.rates).withColumn("saved", F.lit(False))
+    return table.withColumn("saved", F.lit(True))
+
+
 def market_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refresh that stops after the sales outputs and is finished by a second run."""
     output_dir = new_folder(spark, "market")

@@ -4,13 +4,14 @@ The order of the steps matters. Filters compare raw text, so ``" flat"`` is no f
 given before unusable rows are dropped, so a gap in them shows where a row went.
 """
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.currencies import AED_PER_USD
-from parcelworks.functions.dates import ISO_DATE, format_padded, parse_date
+from parcelworks.functions.dates import DATE_LAYOUTS, ISO_DATE, format_padded, parse_date
 from parcelworks.functions.numbers import is_positive_finite, ratio
 from parcelworks.functions.text import tidy, to_text
 from parcelworks.operators.columns import (
@@ -22,6 +23,8 @@ from parcelworks.operators.columns import (
 from parcelworks.operators.ordering import number_rows
 from parcelworks.operators.rows import differs_or_null
 
+logger = logging.getLogger(__name__)
+
 # The columns without which a sale is unusable, and those whose text is tidied.
 REQUIRED_COLUMNS = ("instance_date", "actual_worth", "property_type_en", "area_name_en")
 TEXT_COLUMNS = ("row_status_code", "property_type_en", "property_sub_type_en", "area_name_en")
@@ -33,6 +36,8 @@ class SalesRules:
 
     Without a ``date_layout``, that of the first dated row by ``order_by`` serves the whole table.
     Naming it saves a pass, and is necessary for streams, which have no first row.
+    ``date_layouts`` are the layouts to choose from, also for ``"mixed"``. A zero area gives an
+    infinite price per square foot, or none if ``infinite_prices`` is off.
     """
 
     excluded_type: str = "Land"
@@ -48,6 +53,8 @@ class SalesRules:
     aed_per_usd: float = AED_PER_USD
     date_layout: str | None = None
     order_by: tuple[str, ...] = ("row_id",)
+    date_layouts: tuple[str, ...] = DATE_LAYOUTS
+    infinite_prices: bool = True
 
     def keeps_type(self) -> Column:
         """Test for any property type but the excluded one; an unknown type passes."""
@@ -57,6 +64,10 @@ class SalesRules:
         """Test for a home or an office."""
         return F.col("property_sub_type_en").isin(*self.subtypes)
 
+    def sale_date(self) -> Column:
+        """Read ``instance_date`` once the layout is settled; a misfit is null."""
+        return parse_date("instance_date", self.date_layout, self.date_layouts)
+
     def is_incomplete(self) -> Column:
         """Test for a valuation that is still in progress."""
         return F.col("row_status_code").isin(*self.incomplete_statuses)
@@ -78,12 +89,23 @@ def settle_layout(valuations: DataFrame, rules: SalesRules) -> SalesRules:
     if rules.date_layout is not None:
         return rules
     kept = valuations.where(rules.keeps_type() & rules.keeps_subtype())
-    return replace(rules, date_layout=detect_date_layout(kept, "instance_date", rules.order_by))
+    layout = detect_date_layout(kept, "instance_date", rules.order_by, rules.date_layouts)
+    return replace(rules, date_layout=layout)
+
+
+def report_misfit_dates(valuations: DataFrame, rules: SalesRules) -> int:
+    """Warn of, and return, the number of homes and offices that are lost to an unreadable date."""
+    rules = settle_layout(valuations, rules)
+    is_misfit = F.col("instance_date").isNotNull() & rules.sale_date().isNull()
+    misfits = valuations.where(rules.keeps_type() & rules.keeps_subtype() & is_misfit).count()
+    if misfits:
+        logger.warning("%d dates do not fit the layout %r", misfits, rules.date_layout)
+    return misfits
 
 
 def built_properties(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Keep the homes and offices, with ``instance_date`` as a date; misfit dates become null."""
-    date = parse_date("instance_date", settle_layout(valuations, rules).date_layout)
+    date = settle_layout(valuations, rules).sale_date()
     kept = valuations.where(rules.keeps_type() & rules.keeps_subtype())
     return null_nans(kept).withColumn("instance_date", date)
 
@@ -93,7 +115,8 @@ def standardise(built: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFram
     in_usd = convert_currency(built, ["actual_worth"], rules.aed_per_usd)
     usable = in_usd.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
     tidied = map_columns(usable, TEXT_COLUMNS, lambda text: tidy(to_text(text)))
-    return tidied.withColumn("worth_per_sqft", ratio("actual_worth", "actual_area"))
+    unit_price = ratio("actual_worth", "actual_area", infinite=rules.infinite_prices)
+    return tidied.withColumn("worth_per_sqft", unit_price)
 
 
 def with_date_text(sales: DataFrame) -> DataFrame:

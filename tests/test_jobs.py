@@ -1,11 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from parcelworks import cli
 from parcelworks.changes.price_summary import PriceSummary
 from parcelworks.fx.monthly import MissingSeriesError
-from parcelworks.plans.jobs import run_sales_job
+from parcelworks.plans.jobs import query_saved_tables, run_sales_job
 from parcelworks.plans.refresh import OUTPUTS, MarketRefresh
 from parcelworks.streaming.registry import DailyStatusCounts
 from tests.helpers import change, changes, read_csv_parts, rows, valuations, write_files
@@ -104,3 +105,38 @@ def test_the_change_feed_commands_share_one_inbox(spark, tmp_path):
     assert rows(summary, "average_sales_price") == [200_000]
     assert rows(DailyStatusCounts(spark, str(tmp_path / "counts")).read(), "changes") == [1]
     assert rows(spark.read.parquet(str(tmp_path / "watch/alerts")), "price_ratio") == [2]
+
+
+def test_the_sales_job_takes_options_reports_what_it_cannot_read_and_serves_sql(
+    spark, tmp_path, caplog
+):
+    header = SALES_HEADER.replace("\n", ",actual_area,row_status_code\n")
+    lines = "2020/01/31,Unit,Flat,bay,367,0,ENTERED\n2020-01-31,Unit,Flat,bay,1,1,COMPLETED"
+    files = {"a.csv": header + lines, "may/_b.csv": header + lines, "c.csv": "x;y\n1;2", "_SUCCESS": ""}
+    out = tmp_path / "out"
+    options = "--single-file", "--null-for-zero-area", "--date-layouts", "yyyy-MM-dd", "yyyy/MM/dd"
+    run_command(spark, "sales", write_files(tmp_path / "in", files), out, *options)
+    assert (out / "clean_sales.csv").read_text().splitlines()[1:] == [
+        "1,,,01/31/2020,Entered,Unit,Flat,Bay,100.0,0.0,,"
+    ]
+    assert "1 dates do not fit the layout 'yyyy/MM/dd'" in caplog.text
+    assert read_csv_parts(out / "reports/incomplete_sales")[1] == [
+        ["1", "", "", "01/31/2020", "ENTERED", "Unit", "Flat", "bay", "367.0", "0.0", ""]
+    ]
+    counts = read_csv_parts(out / "reports/sales_category_counts")[1]
+    assert ["not_land", "property_type_en", "Unit", "2"] in counts
+    unread = rows(spark.read.parquet(str(out / "unread_files_of_valuations")), by=["file_path"])
+    assert [(path.rpartition("/in/")[2], reason) for path, reason in unread] == [
+        ("c.csv", "no_known_column"),
+        ("may/_b.csv", "hidden_name"),
+    ]
+
+    spark.sql("DROP TABLE sales_data")
+    statement = "SELECT actual_worth FROM sales_data WHERE year = ? AND area_name_en = ?"
+    question = "--statement", statement, "--values", '[2020, "Bay"]'
+    run_command(spark, "sql", out, tmp_path / "answer", *question)
+    assert read_csv_parts(tmp_path / "answer") == (["actual_worth"], [["100.0"]])
+    with pytest.raises(AnalysisException):
+        query_saved_tables(spark, str(out), "INSERT INTO sales_data SELECT * FROM sales_data")
+    with pytest.raises(FileNotFoundError):
+        query_saved_tables(spark, str(tmp_path), statement)
