@@ -2,7 +2,7 @@
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds the Parquet tables ``documents``, ``benchmark`` and ``labels``. Each stage gets all
+``DATA_DIR`` holds the tables ``documents``, ``benchmark`` and ``labels``. Each stage gets all
 that the one before it kept, reread from Parquet in the cluster's shared folder, so a lost executor
 never repeats an earlier stage. Every stage reads whole texts, passes further columns through, and
 gives no rows for no rows. A null in any column but ``text`` is no reason to drop a document.
@@ -46,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each document as often as the training mixture needs it, adding ``rate`` and ``copy``."""
+    """Draw each document as often as the mixture needs it, adding ``rate`` and ``copy``."""
     return mix(docs, load_domain_classifier(spark, docs, sf_dir), TRAINING_MIXTURE)
 
 

@@ -117,7 +117,9 @@ class PassageMatch:
         All offsets are bytes of the excerpt.
         """
         words = split_words(pa.concat_arrays([excerpts, sources]))
-        ids, bounds = words.shingle_ids(self.shingle_words), words.shingle_bounds(self.shingle_words)
+        ids, bounds = words.shingle_ids(
+            self.shingle_words
+        ), words.shingle_bounds(self.shingle_words)
         first_words = words.shingle_starts(self.shingle_words)
         starts, ends = words.starts[first_words], words.ends[first_words + self.shingle_words - 1]
         sums = np.append(np.uint64(0), words.shingle_hashes(self.shingle_words).cumsum())
@@ -143,7 +145,9 @@ class PassageMatch:
 
         at = np.concatenate(loose)
         windows = structs(
-            digest=digests[at], start=starts[at], end=ends[at + self.width - 1], covered=is_covered[at]
+            digest=digests[at], start=starts[at], end=ends[
+                at + self.width - 1
+            ], covered=is_covered[at]
         )
         passage = pa.struct({"start": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
         return structs(

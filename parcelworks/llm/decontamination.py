@@ -121,7 +121,9 @@ def _scan(docs: DataFrame, windows: DataFrame, rule: Contamination) -> DataFrame
 
         is_near = np.zeros(len(words.ids), bool)
         for step in range(-reach, rule.window_words):
-            is_near[np.clip(starts + step, words.bounds[owners], words.bounds[owners + 1] - 1)] = True
+            is_near[
+                np.clip(starts + step, words.bounds[owners], words.bounds[owners + 1] - 1)
+            ] = True
         near = np.flatnonzero(is_near)
         near_bounds = near.searchsorted(words.bounds)
         probes = structs(
@@ -218,7 +220,7 @@ def contamination_report(
     """Give ``doc_id, n_words, n_hit, contaminated, item_ids, hit_words`` for each row.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and any
-    other code points, with A to Z lower-cased. ``hit_words`` are the positions, from 0, of the words
+    other code points, with A to Z lower-cased. ``hit_words`` are the places, from 0, of the words
     inside occurrences. ``item_ids`` are the distinct ids of the items found, sorted as strings.
 
     Texts are used whole, and a null text has no words. An item without an id hits words but is not

@@ -18,7 +18,7 @@ from parcelworks.llm.tasks import flat_map_texts, per_text, structs
 from parcelworks.workspace import stored
 
 UNDETERMINED = "und"
-# The profiles are sent to every task, so there is a limit to their number. Beyond it, fitting fails.
+# The profiles are sent to every task, so their number is limited. Beyond it, fitting fails.
 MAX_LANGUAGES = 2_000
 
 _BLANK = ord(" ")
@@ -158,6 +158,8 @@ def keep_languages(
     if not profiles.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     name = unused_name(docs, "verdict")
-    wanted = F.col(name)["lang_pred"].isin([*(profiles.languages if languages is None else languages)])
+    wanted = F.col(name)["lang_pred"].isin(
+        [*(profiles.languages if languages is None else languages)]
+    )
     judged = docs.withColumn(name, profiles.identify(docs["text"]))
     return judged.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)

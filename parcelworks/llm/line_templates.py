@@ -168,7 +168,7 @@ def strip_recurring_lines(
 def drop_recurring_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
 ) -> DataFrame:
-    """Rewrite ``text`` as ``strip_recurring_lines`` does, and drop rows that lose all their words."""
+    """Rewrite ``text`` as ``strip_recurring_lines`` does, and drop rows that lose every word."""
     count = unused_name(docs, "n_dropped_lines")
     stripped = _stripped(docs, tree, keep_first, count)
     return stripped.where((F.col(count) == 0) | F.col("text").rlike(WORD)).drop(count)

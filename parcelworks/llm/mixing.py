@@ -97,7 +97,9 @@ def _fit(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> _Des
     totals = [F.sum(F.col("sums")[i]) for i in range(len(domains) + 1)]
     narrow = members.select("n_tokens", "posteriors")
     while True:
-        *expected, moved = narrow.mapInArrow(descent.sums, "sums array<double>").agg(*totals).first()
+        *expected, moved = narrow.mapInArrow(
+            descent.sums, "sums array<double>"
+        ).agg(*totals).first()
         taken = len(descent.steps)
         if taken and math.sqrt(moved / corpus) <= mixture.tolerance * descent.start:
             return descent

@@ -89,7 +89,9 @@ def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
     holders = loose.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
-    copies = join_summary(loose.where("NOT covered"), holders.where("source_id < last_id"), ["digest"])
+    copies = join_summary(
+        loose.where("NOT covered"), holders.where("source_id < last_id"), ["digest"]
+    )
     copies = copies.where("source_id < doc_id").withColumn("similarity", F.lit(1.0))
     in_text = {edge: F.col("origin") + F.col(edge) for edge in ("start", "end")}
     return stored(passages.union(copies.select(passages.columns)).withColumns(in_text))

@@ -152,7 +152,7 @@ def judge_quality(
     thresholds: Sequence[Threshold] = THRESHOLDS,
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
-    """Give each row's ``doc_id``, which may be null or repeated, and what ``compile_rules`` does."""
+    """Give each row's ``doc_id``, even if null or repeated, and what ``compile_rules`` gives."""
     verdict = compile_rules(docs["text"], thresholds, stop_words)
     return docs.select("doc_id", F.inline(F.array(verdict)))
 

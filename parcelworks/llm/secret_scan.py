@@ -96,7 +96,9 @@ def _word_counts(batch: pa.RecordBatch) -> dict:
 
 def common_words(docs: DataFrame, size: int = 20_000) -> tuple[str, ...]:
     """Give the ``size`` words of 3 to 20 ASCII letters that are most used in all the texts."""
-    counts = flat_map_texts(docs.select("text").toDF("text"), _word_counts, "word string, uses long")
+    counts = flat_map_texts(
+        docs.select("text").toDF("text"), _word_counts, "word string, uses long"
+    )
     counts = counts.where(F.col("word").rlike("^[a-z]{3,20}$")).groupBy("word").sum("uses")
     return tuple(row.word for row in counts.orderBy(F.desc("sum(uses)"), "word").take(size))
 
@@ -132,7 +134,9 @@ def _surroundings(before: str, after: str, path: str) -> list[float]:
     """Hints in the two words before, the signs around, hashed neighbours and hints in the path."""
     earlier, later = _NEIGHBOUR.findall(before.lower())[-2:], _NEIGHBOUR.findall(after.lower())[:1]
     name, path = " ".join(earlier), path.lower()
-    buckets = {xxhash.xxh32_intdigest(word.encode()) % _NEIGHBOUR_BUCKETS for word in earlier + later}
+    buckets = {
+        xxhash.xxh32_intdigest(word.encode()) % _NEIGHBOUR_BUCKETS for word in earlier + later
+    }
     return [
         any(hint in name for hint in SECRET_HINTS),
         any(word.startswith(HARMLESS_HINTS) for word in earlier),
@@ -152,7 +156,9 @@ def _features(words: tuple[str, ...]) -> Column:
 
     def features(*columns: pa.Array) -> pa.ListArray:
         rows = [
-            np.array([*_shape(found), *_coverage(found, dictionary), *_surroundings(*around)], float)
+            np.array(
+                [*_shape(found), *_coverage(found, dictionary), *_surroundings(*around)], float
+            )
             for found, *around in zip(*(column.to_pylist() for column in columns))
         ]
         return pa.array(rows, pa.list_(pa.float64()))
@@ -199,7 +205,7 @@ def scan_for_secrets(
     """Give ``doc_id, start, end, sha256, score, is_secret`` for every candidate, never its text.
 
     Whole texts are scanned. A null or empty text gives no rows, a null path is an empty one, and a
-    score of exactly ``min_score`` is a secret. Ids may be null, and repeated rows are each reported.
+    score of exactly ``min_score`` is a secret. Ids may be null, and each repeat is reported.
     """
     return model.score(find_candidates(docs, path)).select(
         "doc_id",
@@ -218,7 +224,7 @@ def redact_secrets(
     min_score: float = 0.5,
     mask: str = "[SECRET]",
 ) -> DataFrame:
-    """Replace what ``scan_for_secrets`` calls a secret by ``mask``, and keep all rows and columns."""
+    """Replace what ``scan_for_secrets`` calls a secret by ``mask``; all rows and columns stay."""
 
     def redact(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         redacted = texts.to_pylist()

@@ -5,7 +5,8 @@ _LOWERED_TEXT = _LOWERED.format("coalesce(text, '')")
 
 NEAR_DUPLICATE_COMPONENTS = rf"""
 WITH RECURSIVE
-words AS (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
         unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
@@ -59,6 +60,7 @@ hits AS (
         FROM runs JOIN windows USING (run))
     GROUP BY doc_id)
 SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-    sha256(coalesce(listed, '')) AS items_sha256, coalesce(20 * n_hit >= len(w), false) AS contaminated
+    sha256(coalesce(listed, '')) AS items_sha256,
+    coalesce(20 * n_hit >= len(w), false) AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """

@@ -46,7 +46,9 @@ class Tokenizer:
     def __init__(self, path: str | None = None, pattern: str = SPLIT_PATTERN) -> None:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"name a rank file, or set TOKENIZER_DIR to hold {DEFAULT_VOCABULARY}")
-        self._file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+        self._file = Path(
+            path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        ).read_bytes()
         self._pattern = pattern
         self._encodings: dict[str, tiktoken.Encoding] = {}
 
@@ -109,7 +111,9 @@ def _allocate(
     if allocation in ("majority", "proportional"):
         for token in crossing:
             touched = slice(opening[token], closing[token] + 1)
-            clipped = np.clip(edges[touched.start : touched.stop + 1], first[token], last[token] + 1)
+            clipped = np.clip(
+                edges[touched.start : touched.stop + 1], first[token], last[token] + 1
+            )
             overlaps = np.diff(clipped)
             counts[touched.start] -= 1
             if allocation == "majority":
@@ -133,7 +137,7 @@ def count_tokens(
     text after the last section comes back as one. A section is cut off at the end of the text, and
     is empty if its length is null or negative.
 
-    A null or empty text has no tokens, and a long one is encoded whole. Ids may be null or repeated.
+    A null or empty text has no tokens; a long one is encoded whole. Ids may be null or repeated.
     """
     if allocation not in ALLOCATIONS:
         raise ValueError(f"allocation must be one of {ALLOCATIONS}")

@@ -99,7 +99,7 @@ class Words:
 
 
 def _locate(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """Give the texts' bytes end to end, the texts' edges in them, and the words' starts and ends."""
+    """Give the texts' bytes end to end, their edges, and the words' starts and ends."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
@@ -121,7 +121,7 @@ def count_words(texts: pa.Array) -> pa.Array:
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
-    """Split texts at the bytes ``separators``, by default lower-casing A to Z. Null has no words."""
+    """Split texts at the bytes ``separators``, by default lower-casing A to Z. Null is empty."""
     raw, edges, starts, ends = _locate(texts, separators)
     letters = (raw.lower() if lower else raw).translate(None, separators)
     buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(letters)]

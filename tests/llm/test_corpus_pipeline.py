@@ -14,7 +14,10 @@ def documents():
     texts |= {20: None, 21: "", 22: "1234 5678", 23: "Page 99 of 20"}
     texts |= {24: text(edited(prose(3, 100), 50)), 25: text(prose(25, 80), ITEM)}
     texts |= {26: text(prose(26, 30_000)), None: text(prose("no id", 50))}
-    rows = [(i, body, "de" if i in (1, 2) else "en", "web", len(body or "")) for i, body in texts.items()]
+    rows = [
+        (i, body, "de" if i in (1, 2) else "en", "web", len(body or ""))
+        for i, body in texts.items()
+    ]
     return [*rows, rows[5], (27, text(prose(27, 50)), None, None, None)]
 
 
@@ -37,7 +40,9 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder):
     dropped = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stored(stage(spark, docs, folder))
-        dropped[name] = sorted(r[0] for r in before[["doc_id"]].exceptAll(docs[["doc_id"]]).collect())
+        dropped[name] = sorted(
+            r[0] for r in before[["doc_id"]].exceptAll(docs[["doc_id"]]).collect()
+        )
         corpus.assert_clashes_survive(docs, given)
         assert docs.dtypes == given.dtypes
     assert dropped == {
@@ -51,7 +56,9 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder):
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     drawn = corpus.in_order(mixed.select("doc_id", "copy").collect())
-    assert drawn == corpus.in_order(corpus_pipeline.run(spark, folder)[["doc_id", "copy"]].collect())
+    assert drawn == corpus.in_order(
+        corpus_pipeline.run(spark, folder)[["doc_id", "copy"]].collect()
+    )
     assert (1, 2) in drawn and sum(doc_id in range(15, 20) for doc_id, _ in drawn) < 5
 
 

@@ -52,9 +52,13 @@ def test_a_scarce_domain_stops_at_the_highest_rate_and_an_unnamed_one_gets_nothi
 def test_the_drawn_mix_has_the_wanted_shares_of_the_true_domains(spark):
     rng = random.Random(8)
     truth = rng.choices(DOMAINS, [1, 2, 7], k=900)
-    rows = [(i, text(rng.choices(prose(d, 30) + prose("all", 30), k=40))) for i, d in enumerate(truth)]
+    rows = [
+        (i, text(rng.choices(prose(d, 30) + prose("all", 30), k=40))) for i, d in enumerate(truth)
+    ]
     docs = corpus.with_clashes(table(spark, [*rows, (900, None), (901, "")]))
-    labels = table(spark, [*enumerate(truth[:300]), (0, None), (None, "x"), (999, "absent")], LABELS)
+    labels = table(
+        spark, [*enumerate(truth[:300]), (0, None), (None, "x"), (999, "absent")], LABELS
+    )
     classifier = fit_domain_classifier(docs, labels, max_examples=250)
     assert classifier.domains == DOMAINS
 

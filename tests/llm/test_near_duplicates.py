@@ -45,7 +45,9 @@ def test_groups_equal_brute_force_however_lists_are_tiled(spark, monkeypatch, pe
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_long_texts_count_whole(spark):
     tie, miss, long = prose(1, 24), prose(2, 25), prose(3, 60_000)
-    texts = [tie, tie[:21], miss, miss[:21], long, edited(long, 9), long[:30_000] + prose(4, 30_000)]
+    texts = [
+        tie, tie[:21], miss, miss[:21], long, edited(long, 9), long[:30_000] + prose(4, 30_000)
+    ]
     found = near_duplicate_groups(table(spark, enumerate(map(text, texts))), Similarity(0.85))
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3, 4, 4, 6]
 

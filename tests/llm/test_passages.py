@@ -55,7 +55,9 @@ def test_no_exact_repeat_is_lost_behind_common_phrases(spark, match):
     found = by_id(cut_repeated_passages(table(spark, enumerate(texts)), match))
     seen, n_repeats = set(), 0
     for doc_id, body in enumerate(texts):
-        cut = [[len(body[:edge].split()) for edge in (p.start, p.end)] for p in found[doc_id].passages]
+        cut = [
+            [len(body[:edge].split()) for edge in (p.start, p.end)] for p in found[doc_id].passages
+        ]
         windows = runs_of(words_of(body), 50)
         for start in (i for i, window in enumerate(windows) if window in seen):
             n_repeats += 1

@@ -29,4 +29,6 @@ def test_query_matches_its_sql(spark, typical_market, query, statement):
 def test_query_gives_one_row_per_document(spark, data_root, query):
     folder = str(data_root / "sf0.001")
     found, given = query(spark, folder), load_table(spark, folder, "documents")
-    assert sorted(row.doc_id for row in found.collect()) == sorted(r.doc_id for r in given.collect())
+    assert sorted(
+        row.doc_id for row in found.collect()
+    ) == sorted(r.doc_id for r in given.collect())

@@ -16,7 +16,9 @@ LENGTHS = [3, 0, 1, 7, 2, 11, 5]
 @pytest.fixture(scope="module")
 def offsets():
     """Token spans from another library's implementation of the same vocabulary."""
-    other = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    other = tokenizers.Tokenizer.from_file(
+        str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    )
     other.encode_special_tokens = True
     other.post_processor = tokenizers.processors.ByteLevel(trim_offsets=False)
     return lambda body: other.encode(body, add_special_tokens=False).offsets
@@ -38,7 +40,9 @@ def test_allocation_equals_a_count_character_by_character(spark, offsets, alloca
         touched = [section_at[start:end] for start, end in offsets(body)]
         expected = [0.0] * (len(LENGTHS) + 1)
         for homes in touched:
-            whole = {"first": homes[:1], "last": homes[-1:], "majority": [max(homes, key=homes.count)]}
+            whole = {
+                "first": homes[:1], "last": homes[-1:], "majority": [max(homes, key=homes.count)]
+            }
             for home in (shares := whole.get(allocation, homes)):
                 expected[home] += 1 / len(shares)
         assert [section.n_tokens for section in found[doc_id].sections] == pytest.approx(expected)
@@ -56,7 +60,9 @@ def test_lines_and_odd_rows(spark):
 
 
 def test_fields_are_encoded_as_one_text(spark):
-    rows = table(spark, [(1, "Hello", "world"), (2, None, "world")], "doc_id long, q string, a string")
+    rows = table(
+        spark, [(1, "Hello", "world"), (2, None, "world")], "doc_id long, q string, a string"
+    )
     joined, sections = joined_fields(["q", "a"], " ")
     found = count_tokens(rows.withColumn("text", joined), Tokenizer(), sections).collect()
     assert found[0] == (1, 2, 1, [("q", 0, 5, 1.0), (None, 5, 6, 0.0), ("a", 6, 11, 1.0)])
@@ -65,5 +71,7 @@ def test_fields_are_encoded_as_one_text(spark):
 
 def test_very_long_texts_are_encoded_whole(spark, offsets):
     long = text(prose(1, 30_000))
-    found = count_tokens(table(spark, [(1, long), (2, " " * 1_200_000 + "x")]), Tokenizer()).collect()
+    found = count_tokens(
+        table(spark, [(1, long), (2, " " * 1_200_000 + "x")]), Tokenizer()
+    ).collect()
     assert [row.n_tokens for row in found] == [len(offsets(long)), 1_200_000]

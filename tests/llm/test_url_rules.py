@@ -41,7 +41,9 @@ def test_verdicts_equal_brute_force_even_when_prefixes_collide(spark, prefix_byt
 
 
 def test_incomplete_rules_defaults_and_clashing_columns(spark):
-    rules = [("block", "A.com", None), ("allow", "b.com", "/"), (None, "org", "/"), ("block", None, "")]
+    rules = [
+        ("block", "A.com", None), ("allow", "b.com", "/"), (None, "org", "/"), ("block", None, "")
+    ]
     rows = [(1, "http://a.com"), (2, "http://b.com/"), (3, "http://c.org/"), (4, None)]
     pages, rules = corpus.with_clashes(table(spark, rows, PAGES)), rule_table(spark, rules)
     kept = drop_blocked_urls(pages, rules)

@@ -19,7 +19,9 @@ def test_words_and_offsets_agree_with_the_patterns(texts):
     sliced = pa.array(["ignored", *texts], pa.string())[1:]
     words = split_words(sliced)
     assert spelt(words) == [words_of(text) for text in texts]
-    cut = [texts[i].encode()[a:b].lower() for i, a, b in zip(words.owners(), words.starts, words.ends)]
+    cut = [
+        texts[i].encode()[a:b].lower() for i, a, b in zip(words.owners(), words.starts, words.ends)
+    ]
     assert cut == words.vocabulary.take(words.ids).to_pylist()
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     assert spelt(split_words(sliced, NOT_ALPHANUMERIC)) == [words_of(t, pattern) for t in texts]
