@@ -36,7 +36,7 @@ def if_positive_finite(value: ColumnOrName) -> Column:
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, *, infinite: bool = True) -> Column:
-    """Divide; a zero denominator gives signed infinity, or null if not ``infinite``. 0/0 is null."""
+    """Divide; a zero divisor gives signed infinity, or null if not ``infinite``. 0/0 is null."""
     numerator, denominator = as_column(numerator), as_column(denominator)
     by_zero = numerator * F.pow(denominator, -1.0) if infinite else F.lit(None)
     return nan_to_null(F.coalesce(F.try_divide(numerator, denominator), by_zero))

@@ -33,12 +33,16 @@ def _survey(points: DataFrame, running: dict[int, tuple], lots: Column) -> list[
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            at, lot = (batch[c].flatten().to_numpy().reshape(len(batch), -1) for c in ("at", "lots"))
+            at, lot = (
+                batch[c].flatten().to_numpy().reshape(len(batch), -1) for c in ("at", "lots")
+            )
             weight = batch["weight"].to_numpy()
             weighted = weight[:, None] * np.column_stack([at, np.ones(len(at))])
             for start, both in running.items():
                 gaps, old_gaps = (((at[:, None] - centres) ** 2).sum(axis=2) for centres in both)
-                owner, pull = gaps.argmin(axis=1), weight * np.nan_to_num(gaps.min(axis=1), posinf=1)
+                owner, pull = gaps.argmin(axis=1), weight * np.nan_to_num(
+                    gaps.min(axis=1), posinf=1
+                )
                 totals = (owner == np.arange(gaps.shape[1])[:, None]) @ weighted
                 sums = np.append([pull.sum(), weight @ (owner != old_gaps.argmin(axis=1))], totals)
                 keys = np.divide(lot[:, start], pull, out=np.full(len(at), np.inf), where=pull > 0)

@@ -58,7 +58,7 @@ def _cut(df: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> DataFram
 
 
 def slices_of(df: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> list[int]:
-    """List the slices that have rows; slice n lies after n of the ascending JSON points ``cuts``."""
+    """List the slices with rows; slice n lies after n of the ascending JSON points ``cuts``."""
     return sorted(row[0] for row in _cut(df, columns, cuts).select(_SLICE).distinct().collect())
 
 

@@ -47,7 +47,7 @@ def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> None:
 def _take_deliveries(
     spark: SparkSession, input_dir: str, types: str, output_dir: str, kind: str
 ) -> DataFrame:
-    """Read delivered files, setting aside malformed records and a list of files that gave no data."""
+    """Read delivered files, setting aside malformed records and a list of unread files."""
     records, malformed, unread = read_deliveries(spark, input_dir, types)
     set_aside(malformed, output_dir, f"malformed_{kind}")
     set_aside(unread.union(hidden_files(spark, input_dir)), output_dir, f"unread_files_of_{kind}")

@@ -26,7 +26,8 @@ AREA_COMPARISON = """
 SELECT area_name, count_if(is_sale) AS sales, avg(worth) AS average_sales_price,
     count_if(NOT is_sale) AS listings, avg(rent) AS avg_rent
 FROM (
-    SELECT trim(lower(area_name_en)) AS area_name, true AS is_sale, actual_worth AS worth, NULL AS rent
+    SELECT trim(lower(area_name_en)) AS area_name, true AS is_sale,
+        actual_worth AS worth, NULL AS rent
     FROM sales_data
     UNION ALL SELECT trim(lower(location)), false, NULL, rent FROM rental_data)
 WHERE area_name != ''
@@ -56,8 +57,10 @@ def sales_files_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales as one CSV file, read back; dates in any layout, no infinite price for 0 sqft."""
-    rules = SalesRules(date_layout=MIXED_LAYOUTS, date_layouts=ALL_DATE_LAYOUTS, infinite_prices=False)
+    """The clean sales as one CSV file, read back; dates in any layout, no infinite prices."""
+    rules = SalesRules(
+        date_layout=MIXED_LAYOUTS, date_layouts=ALL_DATE_LAYOUTS, infinite_prices=False
+    )
     path = f"{new_folder(spark, 'export')}/clean_sales.csv"
     jobs.export_sales_file(load_table(spark, data_dir, "valuations"), path, rules)
     exported = read_deliveries(spark, path, f"row_label bigint, {CLEAN_SALE_TYPES}")
@@ -89,11 +92,17 @@ def monthly_fx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_files_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange-rate job on the archived downloads; ``saved`` only if every series arrived."""
-    archive = load_table(spark, data_dir, "fx_files").where(F.col("series_id").isin(*SERIES_CURRENCIES))
-    stamped = archive.withColumn("fetched_at", F.translate(F.col("fetched_at").cast("string"), "-: ", ""))
+    archive = load_table(spark, data_dir, "fx_files").where(
+        F.col("series_id").isin(*SERIES_CURRENCIES)
+    )
+    stamped = archive.withColumn(
+        "fetched_at", F.translate(F.col("fetched_at").cast("string"), "-: ", "")
+    )
     downloads = restore_files(stamped, ["series_id", "fetched_at", "file_id"])
     try:
-        table = jobs.run_fx_download_job(spark, downloads, new_folder(spark, "fx"), as_of=REPORT_DATE)
+        table = jobs.run_fx_download_job(
+            spark, downloads, new_folder(spark, "fx"), as_of=REPORT_DATE
+        )
     except MissingSeriesError as failure:
         logger.error("the rate table was not saved: %s", failure)
         return with_calendar_labels(failure.rates).withColumn("saved", F.lit(False))

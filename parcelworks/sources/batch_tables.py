@@ -131,10 +131,14 @@ class KeyedTable:
         self._snapshots.append(batch_id, winners.orderBy(*self.key) if self.indexed else winners)
 
     def _files_for(self, snapshot: int, keys: DataFrame) -> list[str]:
-        """Name the snapshot's files whose range of the first key column may hold one of ``keys``."""
+        """Name the snapshot's files whose range of first key values may hold one of ``keys``."""
         lead = self.key[0]
-        by_file = self._snapshots.read([snapshot]).groupBy(F.col("_metadata.file_name").alias("file"))
-        self._ranges.append(snapshot, by_file.agg(F.min(lead).alias("low"), F.max(lead).alias("high")))
+        by_file = self._snapshots.read([snapshot]).groupBy(
+            F.col("_metadata.file_name").alias("file")
+        )
+        self._ranges.append(
+            snapshot, by_file.agg(F.min(lead).alias("low"), F.max(lead).alias("high"))
+        )
         ranges = self._ranges.read([snapshot]).orderBy("low", "high")
         files = ranges.withColumn("cut", F.to_json(F.struct(F.col("low").alias(lead)))).collect()
         if any(earlier.high > later.low for earlier, later in pairwise(files)):

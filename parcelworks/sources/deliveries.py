@@ -153,7 +153,9 @@ def parse_deliveries(
     first, count, record = F.get("records", 0), F.size("records"), F.col("record")
     header = F.when(_is_runaway(first, count == 1, max_record_bytes), "").otherwise(first)
     is_runaway = _is_runaway(record, F.col("record_no") == F.col("last_no"), max_record_bytes)
-    pieces = F.when(F.col("is_runaway"), _lines(record)).when(F.col("record_no") > 0, F.array(record))
+    pieces = F.when(F.col("is_runaway"), _lines(record)).when(
+        F.col("record_no") > 0, F.array(record)
+    )
     records = (
         _with_layout(split, header, schema)
         .withColumn("last_no", count - 1)
@@ -193,7 +195,7 @@ def split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class Deliveries(NamedTuple):
-    """Well-formed and malformed records, and the ``file_path, reason`` of files that gave no data."""
+    """Well-formed and malformed records, and the ``file_path, reason`` of unread files."""
 
     records: DataFrame
     malformed: DataFrame
@@ -222,11 +224,13 @@ def read_deliveries(
         records = records.union(_parse_large_deliveries(text_lines, types, max_record_bytes))
     records = stored(records)
     unread = records.where("NOT has_known_column").select("file_path").distinct()
-    return Deliveries(*split_malformed(records), unread.withColumn("reason", F.lit("no_known_column")))
+    return Deliveries(
+        *split_malformed(records), unread.withColumn("reason", F.lit("no_known_column"))
+    )
 
 
 def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List as ``file_path, reason`` what Spark skips below a folder for a leading ``_`` or ``.``."""
+    """List as ``file_path, reason`` what Spark skips in a folder for a leading ``_`` or ``.``."""
     paths = F.from_json(F.lit(json.dumps(filesystem.hidden_paths(spark, folder))), "array<string>")
     one_row = spark.range(1, numPartitions=1)
     return one_row.select(F.explode(paths).alias("file_path"), F.lit("hidden_name").alias("reason"))

@@ -37,7 +37,7 @@ def literal_pattern(path: str) -> str:
 
 
 def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
-    """List, level by level, the names that begin with ``_`` or ``.``, but for Spark's own markers."""
+    """List, level by level, the names that begin with ``_`` or ``.``, but for Spark's markers."""
 
     def matching(pattern: str):
         system, located = _locate(spark, pattern)

@@ -81,10 +81,14 @@ class ValuationFileIntake(StreamJob):
     def _accept(self, files: DataFrame, batch_id: int) -> DataFrame:
         """Record, and return, the batch's files that are the first of their name so far."""
         marks = {"is_large": F.col("content").isNull(), "batch_id": F.lit(batch_id).cast("long")}
-        listed = materialize(with_file_name(files.withColumns(marks).drop("content"), self._aliases))
+        listed = materialize(
+            with_file_name(files.withColumns(marks).drop("content"), self._aliases)
+        )
         known = self.accepted_files.lookup(listed.select("file_name"), upto=batch_id - 1)
         rivals = listed.unionByName(known).withColumn("no_id", F.col("file_id").isNull())
-        firsts = first_per_key(rivals, ["file_name"], ["no_id", "file_id", "modified_at", "file_path"])
+        firsts = first_per_key(
+            rivals, ["file_name"], ["no_id", "file_id", "modified_at", "file_path"]
+        )
         accepted = materialize(firsts.where(F.col("batch_id") == batch_id).select(known.columns))
         overtaken = known.join(accepted, "file_name", "left_semi").select("file_path")
         if not overtaken.isEmpty():
@@ -94,7 +98,9 @@ class ValuationFileIntake(StreamJob):
 
     def _parse(self, files: DataFrame, accepted: DataFrame) -> DataFrame:
         names = accepted.select("file_path", "file_name")
-        records = parse_deliveries(files.drop("modified_at").join(names, "file_path"), VALUATION_RECORD)
+        records = parse_deliveries(
+            files.drop("modified_at").join(names, "file_path"), VALUATION_RECORD
+        )
         # These paths are a part of the batch's file list, which Spark already holds.
         paths = [row.file_path for row in accepted.where("is_large").collect()]
         if paths:
@@ -142,7 +148,7 @@ class LiveAreaPrices(StreamJob):
 
 
 def with_benchmarks(changes: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Give changes their peer group's benchmark, by a salted join: a stream cannot split hot keys."""
+    """Add the peer group's benchmark by a salted join, as a stream cannot split hot keys."""
     copies = benchmarks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ALERT_SALTS - 1))))
     salted = changes.withColumn("salt", F.pmod(F.hash("change_id"), ALERT_SALTS))
     return salted.join(copies, [*PEER_GROUP, "salt"]).drop("salt")

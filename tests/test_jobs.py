@@ -112,7 +112,9 @@ def test_the_sales_job_takes_options_reports_what_it_cannot_read_and_serves_sql(
 ):
     header = SALES_HEADER.replace("\n", ",actual_area,row_status_code\n")
     lines = "2020/01/31,Unit,Flat,bay,367,0,ENTERED\n2020-01-31,Unit,Flat,bay,1,1,COMPLETED"
-    files = {"a.csv": header + lines, "may/_b.csv": header + lines, "c.csv": "x;y\n1;2", "_SUCCESS": ""}
+    files = {
+        "a.csv": header + lines, "may/_b.csv": header + lines, "c.csv": "x;y\n1;2", "_SUCCESS": ""
+    }
     out = tmp_path / "out"
     options = "--single-file", "--null-for-zero-area", "--date-layouts", "yyyy-MM-dd", "yyyy/MM/dd"
     run_command(spark, "sales", write_files(tmp_path / "in", files), out, *options)

@@ -211,10 +211,16 @@ def test_the_band_model_is_fitted_until_its_gradient_vanishes(spark):
 
 def test_the_market_curve_follows_thirty_years_and_is_clipped_only_on_request(spark):
     history = [
-        {"instance_date": f"{1994 + n // 4}-{3 * (n % 4) + 1:02}-01", "actual_worth": np.exp(n / 10)}
+        {
+            "instance_date": f"{1994 + n // 4}-{3 * (n % 4) + 1:02}-01", "actual_worth": np.exp(n / 10)
+        }
         for n in range(120)
     ]
-    areas = [{**sale, "area_name_en": str((n + shift) // 8)} for shift in (0, 4) for n, sale in enumerate(history)]
+    areas = [
+        {**sale, "area_name_en": str((n + shift) // 8)}
+        for shift in (0, 4)
+        for n, sale in enumerate(history)
+    ]
     sales, cutoff = dated_sales(valuations(spark, *areas)), dt.date(2024, 1, 1)
     market = valuation.ValuationModel.fit(sales, cutoff).market
     assert [*market.growth, market.outlook] == pytest.approx([0.4] * 31, abs=0.01)

@@ -68,7 +68,9 @@ def test_batches_hold_every_row_once_and_in_order(spark):
 
 
 @pytest.mark.parametrize("task_links", [5, 10**6], ids=["contracted", "one pass"])
-def test_components_of_a_chain_a_hub_and_pairs_spread_over_many_tasks(spark, monkeypatch, task_links):
+def test_components_of_a_chain_a_hub_and_pairs_spread_over_many_tasks(
+    spark, monkeypatch, task_links
+):
     monkeypatch.setattr("parcelworks.operators.components.TASK_LINKS", task_links)
     draw = random.Random(2)
     edges = [(i, i + 1) for i in range(1500)] + [(5000, 5000 + i) for i in range(1000)]
@@ -153,7 +155,9 @@ def test_k_means_gives_few_points_a_centre_each_whatever_their_weights(spark):
 
 
 def test_k_means_finds_one_far_point_among_many_and_fails_if_it_cannot_settle(spark):
-    points = spark.range(20_000).selectExpr("if(id = 777, 1e6, id % 2 * 100 + id / 1e5) AS x", "1 AS n")
+    points = spark.range(20_000).selectExpr(
+        "if(id = 777, 1e6, id % 2 * 100 + id / 1e5) AS x", "1 AS n"
+    )
     centres = sorted(k_means(points, ["x"], "n", 3).ravel())
     assert centres == pytest.approx([0.1, 100.1, 1e6], abs=0.001)
     with pytest.raises(RuntimeError, match="not settled"):

@@ -80,7 +80,9 @@ def test_counts_come_most_frequent_first(report):
 
 def test_listings_come_cheapest_first_and_the_floor_is_inclusive(report):
     data = [{"rent": rent} for rent in (3e5, 91_750.0, None, 2e5, 91_749.0, 91_750.0)]
-    assert [row[0] for row in report("listings_by_rent", rental_listings=data)] == [3, 5, 2, 6, 4, 1]
+    assert [
+        row[0] for row in report("listings_by_rent", rental_listings=data)
+    ] == [3, 5, 2, 6, 4, 1]
     assert [row[0] for row in report("rentals_above_floor")] == [2, 6, 4, 1]
 
 
@@ -91,7 +93,9 @@ def test_spelling_variants(report):
 
 
 def test_copies_are_told_from_restatements(report):
-    worths = [(1, nan), (1, None), (2, 5.0), (2, 5.0), (2, None), (3, 1.0), (None, 1.0), (None, 1.0)]
+    worths = [
+        (1, nan), (1, None), (2, 5.0), (2, 5.0), (2, None), (3, 1.0), (None, 1.0), (None, 1.0)
+    ]
     data = [{"procedure_number": number, "actual_worth": worth} for number, worth in worths]
     expected = [(1, 2, 1, 1, 2, None, None), (2, 3, 2, 3, 5, 5.0, None)]
     assert_same_rows(report("repeated_valuations", valuations=data), expected)
@@ -149,7 +153,9 @@ def test_each_listing_rule_at_its_edge(report):
         "bad_date": {"posted_date": "2023-02-29"},
         "negative_age": {"age_of_listing_in_days": -1},
     }
-    sound = {"rent_per_sqft": 110.105, "latitude": 90.0, "longitude": 0.0, "age_of_listing_in_days": 0}
+    sound = {
+        "rent_per_sqft": 110.105, "latitude": 90.0, "longitude": 0.0, "age_of_listing_in_days": 0
+    }
     found = report("listing_rule_violations", rental_listings=[*broken.values(), sound])
     assert sorted(found) == list(enumerate(broken, 1))
 
@@ -162,7 +168,10 @@ def test_a_rent_on_a_multiple_starts_its_band(report):
 
 
 def test_benchmarks_and_ranks_treat_null_as_a_group_and_ties_alike(report):
-    data = [home(usd, beds=0, rent_per_sqft=None, address=str(i)) for i, usd in enumerate((3e4, 3e4, 4e4))]
+    data = [
+        home(usd, beds=0, rent_per_sqft=None, address=str(i))
+        for i, usd in enumerate((3e4, 3e4, 4e4))
+    ]
     data += [home(1e5, beds=0, rent_per_sqft=None, location=" MARINA"), home(5e4, beds=None)]
     assert_same_rows(
         [row[2:] for row in report("rent_benchmarks", rental_listings=data)],
@@ -185,7 +194,9 @@ def test_the_furnishing_premium_weighs_matched_cells_by_their_furnished_homes(re
 
 def test_map_cells_round_down_and_a_tie_of_types_goes_to_the_first(report):
     pin = {"latitude": -0.0001, "longitude": 1.0}
-    data = [home(3e4, type="Villa", **pin), home(5e4, **pin), home(9e4, latitude=0.0, longitude=0.0)]
+    data = [
+        home(3e4, type="Villa", **pin), home(5e4, **pin), home(9e4, latitude=0.0, longitude=0.0)
+    ]
     expected = [(level, -1, level, 2, 4e4, "Apartment") for level in (16, 128, 1024)]
     assert_same_rows(report("rent_map_grid", rental_listings=data), expected)
 
@@ -226,13 +237,17 @@ def test_a_failed_download_leaves_its_dates_to_older_ones(report, others):
         *((9 + i, s, on_day(-1), f"DATE,{s}\n2020-01-01,1") for i, s in enumerate(others[1:])),
     ]
     found = report("fx_files_to_monthly", fx_files=data)
-    assert [(row[0], row[4]) for row in found] == [("1/1/20", 0.5), ("2/1/20", 0.25), ("3/1/20", None)]
+    assert [(row[0], row[4]) for row in found] == [
+        ("1/1/20", 0.5), ("2/1/20", 0.25), ("3/1/20", None)
+    ]
     assert found[0][5:] == ((*[1.0] * 7, True) if others else (*[None] * 7, False))
     assert ("EXUSEU", 3, 1, on_day(0.5), True) in report("fx_download_health")
 
 
 def test_delivered_files_are_audited_inspected_and_streamed_under_any_name(report):
-    content = f"{SALES_HEADER},row_status_code,Branch\n2020-01-31,Unit,Flat,bay,367,ENTERED\n\n,,,,,,,"
+    content = f"{
+        SALES_HEADER
+    },row_status_code,Branch\n2020-01-31,Unit,Flat,bay,367,ENTERED\n\n,,,,,,,"
     found = report("delivery_audit", valuation_files=[(1, LONG_NAME, content)], listing_files=[])
     absent = "actual_area,procedure_number,property_id,remarks"
     assert found == [("valuation_files", 1, LONG_NAME, 2, 1, 1, absent, "branch")]
@@ -248,7 +263,9 @@ def test_delivered_files_are_audited_inspected_and_streamed_under_any_name(repor
 
 
 def test_a_rent_index_file_may_have_any_name(report):
-    found = report("rent_index_scan", rent_index=[index_line(1, 2020, 1, 1, 12, f"{LONG_NAME}.csv")])
+    found = report(
+        "rent_index_scan", rent_index=[index_line(1, 2020, 1, 1, 12, f"{LONG_NAME}.csv")]
+    )
     assert found == [(LONG_NAME, month(2020), 1, 12, True)]
 
 
@@ -270,7 +287,9 @@ def test_sales_and_listings_meet_by_area(report):
     homes = [home(3e4, location=" BAY", posted_date="2020-05-05"), home(5e4, location="Hill")]
     found = report("saved_tables_sql", valuations=sales, rental_listings=homes)
     assert_same_rows(found, [("bay", 3, 500.0, 1, 3e4), ("hill", 0, None, 1, 5e4)])
-    assert_same_rows(report("gross_rental_yield"), [("Bay", "apartments", 2020, 2, 1, 300.0, 30.0, 0.1)])
+    assert_same_rows(
+        report("gross_rental_yield"), [("Bay", "apartments", 2020, 2, 1, 300.0, 30.0, 0.1)]
+    )
 
 
 def test_a_correlation_needs_twelve_usable_months(report):
@@ -286,7 +305,9 @@ def test_returns_and_ratios_use_the_index_of_their_own_period(report):
         "valuations": [sale(1_000), sale(1_000, "2021-01-01"), sale(1_400, "2021-02-01")],
         "fx_observations": yen({month(2020): 100.0, month(2021): 140.0, month(2021, 6): 160.0}),
         "rent_index": [index_line(1, 2021, 1, 10, 367), index_line(2, 2021, 2, 30, 0)],
-        "rental_listings": [home(100, posted_date=day) for day in ("2020-12-31", "2021-01-31", "x")],
+        "rental_listings": [
+            home(100, posted_date=day) for day in ("2020-12-31", "2021-01-31", "x")
+        ],
     }
     expected = [
         ("apartments", 2021, "AED", 1.2, 0.1, 1.0, 1.3),
