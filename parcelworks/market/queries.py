@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.fx.queries import load_dollar_rates
-from parcelworks.market import currency, places, yields
+from parcelworks.market import currency, places, screening, yields
+from parcelworks.rentals.cleaning import city_rentals
 from parcelworks.rentals.queries import load_listings
 from parcelworks.sales.queries import load_sales, load_valuations
 from parcelworks.sources.rent_index import check_index_lines
@@ -44,6 +45,13 @@ def gross_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.gross_rental_yield(load_sales(spark, data_dir), load_listings(spark, data_dir))
 
 
+def buy_to_let_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valued flat's and villa's worth today, the rent of similar listings, and the yield."""
+    return screening.buy_to_let_screen(
+        load_sales(spark, data_dir), city_rentals(load_listings(spark, data_dir))
+    )
+
+
 def price_to_rent_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years of rent needed to buy an average flat or villa, month by month."""
     return yields.price_to_rent_by_month(

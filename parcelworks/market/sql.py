@@ -1,8 +1,8 @@
 """The combined reports restated in DuckDB SQL, for tests to compare with."""
 
 from parcelworks.fx.sql import DOLLAR_RATES
-from parcelworks.rentals.sql import CLEAN_RENTALS
-from parcelworks.sales.sql import PRICED_SALES, SALES
+from parcelworks.rentals.sql import CITY_RENTALS, CLEAN_RENTALS
+from parcelworks.sales.sql import MIX_ADJUSTED_PRICE_INDEX, PRICED_SALES, SALES
 from parcelworks.sources.sql import RENT_INDEX_SCAN
 from parcelworks.sql_snippets import date, positive, tidy, usd
 
@@ -114,3 +114,26 @@ SELECT row_id, postings.segment, month_start AS index_month, rent_usd,
 FROM postings ASOF LEFT JOIN levels ON levels.segment = postings.segment AND posted >= month_start
 WHERE postings.segment IS NOT NULL AND posted IS NOT NULL
 """
+
+BUY_TO_LET_SCREEN = f"""
+WITH quarters AS MATERIALIZED ({MIX_ADJUSTED_PRICE_INDEX}), latest AS (
+    FROM ({PRICED_SALES}) WHERE property_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY parsed_date DESC, row_id DESC) = 1
+), homes AS MATERIALIZED (
+    SELECT property_id, row_id, area_name_en, actual_area,
+        if(property_sub_type_en = 'Flat', 'Apartment', 'Villa') AS kind,
+        actual_worth * (SELECT arg_max(price_index, quarter_start) FROM quarters) / price_index
+            AS current_worth
+    FROM latest JOIN quarters ON quarter_start = date_trunc('quarter', parsed_date)
+    WHERE property_sub_type_en IN ('Flat', 'Villa')
+), offers AS MATERIALIZED (
+    SELECT {tidy("location")} AS place, {tidy("type")} AS kind, area_in_sqft::DOUBLE AS size, rent
+    FROM ({CITY_RENTALS}) WHERE {positive("rent")}
+)
+SELECT property_id, row_id, current_worth, count(rent) AS comparables,
+    count(*) FILTER (rent >= 25000) AS comparables_above_floor, avg(rent) AS expected_rent,
+    avg(rent) / current_worth AS gross_yield
+FROM homes LEFT JOIN offers ON place = area_name_en AND offers.kind = homes.kind
+    AND size BETWEEN 0.8::DOUBLE * actual_area AND 1.2::DOUBLE * actual_area
+GROUP BY property_id, row_id, current_worth
+"""

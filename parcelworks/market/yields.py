@@ -16,7 +16,8 @@ SUBTYPE_SEGMENTS = {"Flat": "apartments", "Villa": "villas"}
 TYPE_SEGMENTS = {"Apartment": "apartments", "Villa": "villas"}
 
 
-def _segment(kind: Column, segments: dict[str, str]) -> Column:
+def segment_of(kind: Column, segments: dict[str, str]) -> Column:
+    """Name the segment of a subtype or a listing type, null if it belongs to none."""
     lookup = F.map_from_arrays(F.lit(list(segments)), F.lit(list(segments.values())))
     return F.try_element_at(lookup, kind).alias("segment")
 
@@ -25,7 +26,7 @@ def segment_sales(sales: DataFrame) -> DataFrame:
     """Keep the flats and villas with a positive, finite worth, and add their ``segment``."""
     subtype = F.col("property_sub_type_en")
     homes = sales.where(subtype.isin(*SUBTYPE_SEGMENTS) & is_positive_finite("actual_worth"))
-    return homes.select("*", _segment(subtype, SUBTYPE_SEGMENTS))
+    return homes.select("*", segment_of(subtype, SUBTYPE_SEGMENTS))
 
 
 def gross_rental_yield(
@@ -44,7 +45,7 @@ def gross_rental_yield(
     offered = (
         market_listings(posted, rules, carry=["year"])
         .where(F.col("type").isin(*TYPE_SEGMENTS) & is_positive_finite("rent_per_sqft"))
-        .withColumn("segment", _segment(F.col("type"), TYPE_SEGMENTS))
+        .withColumn("segment", segment_of(F.col("type"), TYPE_SEGMENTS))
         .select("location", "segment", "year", F.lit(False), "rent_per_sqft")
     )
     both = sold.union(offered).toDF(*market, "is_sale", "per_sqft")
@@ -99,7 +100,7 @@ def rebase_rents(
         listings.where(rules.keeps_city() & is_positive_finite("rent") & posted.isNotNull())
         .select(
             "row_id",
-            _segment(tidy("type"), TYPE_SEGMENTS),
+            segment_of(tidy("type"), TYPE_SEGMENTS),
             F.least(F.trunc(posted, "month"), last_month).alias("month"),
             (F.col("rent") / rules.aed_per_usd).alias("rent_usd"),
         )
