@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 from parcelworks.changes.price_summary import PriceSummary
 from parcelworks.changes.register import EXPORT_BATCH
-from parcelworks.fx.monthly import HISTORY_START
+from parcelworks.fx.monthly import HISTORY_START, dollar_rates
 from parcelworks.plans import jobs
+from parcelworks.plans.dashboard import DashboardModel
 from parcelworks.plans.refresh import OUTPUTS, MarketRefresh
 from parcelworks.rentals.cleaning import RentalRules
 from parcelworks.reports import all_reports
@@ -20,7 +21,7 @@ from parcelworks.sales.prices import price_benchmarks
 from parcelworks.session import build_session
 from parcelworks.sources.csv_files import write_csv
 from parcelworks.sources.deliveries import with_unknown_columns
-from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD
+from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD, load_table
 from parcelworks.streaming.fx import CurrentRates
 from parcelworks.streaming.job import stream_files, stream_parquet
 from parcelworks.streaming.registry import CompletionTimes, DailyStatusCounts
@@ -76,6 +77,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     MarketRefresh(spark, args.input, args.output, args.id, args.as_of).run(args.only)
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the dashboards' facts and dimensions from a folder of tables; print their folder."""
+    valuations, listings, observations = (
+        load_table(spark, args.input, name)
+        for name in ("valuations", "rental_listings", "fx_observations")
+    )
+    rates = dollar_rates(observations, as_of=args.as_of)
+    print(DashboardModel(spark, args.output).refresh(valuations, listings, rates))
+
+
 def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the Parquet export or a batch of changes into the register and its price summary."""
     summary, rows = PriceSummary(spark, args.output), spark.read.parquet(args.input)
@@ -149,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     fx.add_argument("--start", type=dt.date.fromisoformat, default=HISTORY_START)
     refresh.add_argument("--id", required=True, help="the same id resumes, a new one starts over")
     refresh.add_argument("--only", nargs="+", choices=OUTPUTS, default=OUTPUTS)
-    for command in (fx, refresh):
+    for command in (fx, refresh, add("dashboard", _dashboard)):
         command.add_argument("--as-of", type=dt.date.fromisoformat, help="default: today")
 
     changes = add("changes", _changes)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from parcelworks.currencies import SERIES_CURRENCIES
 from parcelworks.functions.dates import ALL_DATE_LAYOUTS, MIXED_LAYOUTS
 from parcelworks.fx.monthly import MissingSeriesError, with_calendar_labels
-from parcelworks.fx.queries import REPORT_DATE, load_observations
+from parcelworks.fx.queries import REPORT_DATE, load_dollar_rates, load_observations
 from parcelworks.plans import jobs
+from parcelworks.plans.dashboard import DashboardModel
 from parcelworks.plans.refresh import SALES_OUTPUTS, MarketRefresh
 from parcelworks.rentals.cleaning import RENTALS_TABLE
 from parcelworks.sales.cleaning import SalesRules
@@ -120,3 +121,14 @@ def market_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = start()
     restarted.run()
     return restarted.report()
+
+
+def dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboards' facts and dimensions, published and then summed up by area and month."""
+    model = DashboardModel(spark, new_folder(spark, "dashboard"))
+    model.refresh(
+        load_table(spark, data_dir, "valuations"),
+        load_table(spark, data_dir, "rental_listings"),
+        load_dollar_rates(spark, data_dir),
+    )
+    return model.by_area_and_month()

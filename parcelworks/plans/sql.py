@@ -4,7 +4,7 @@ from parcelworks.fx.sql import DOLLAR_RATES
 from parcelworks.rentals import sql as rentals
 from parcelworks.sales import sql as sales
 from parcelworks.sources.sql import LISTING_CSV_SCAN, VALUATION_CSV_SCAN
-from parcelworks.sql_snippets import present
+from parcelworks.sql_snippets import date, present
 
 
 def _in_delivery_order(records: str) -> str:
@@ -39,3 +39,22 @@ UNION ALL SELECT 'rental_data', count(*), 2 FROM ({rentals.CITY_RENTALS})
 UNION ALL SELECT 'clean_rentals_csv', count(*), 2 FROM ({rentals.CLEAN_RENTALS})
 UNION ALL SELECT 'monthly_fx_csv', count(*), 2 FROM ({DOLLAR_RATES})
 """
+
+DASHBOARD_STAR_SCHEMA = f"""
+WITH facts AS (
+    SELECT nullif(area_name_en, '') AS area_name, parsed_date AS day, true AS is_sale,
+        actual_worth AS amount
+    FROM ({sales.SALES})
+    UNION ALL
+    SELECT nullif(clean.location, ''), {date("posting.posted_date")}, false, clean.rent
+    FROM ({rentals.CLEAN_RENTALS}) AS clean JOIN rental_listings AS posting USING (row_id)
+), cells AS (
+    SELECT area_name, date_trunc('month', day)::DATE AS month_start,
+        count(*) FILTER (is_sale) AS sales, avg(amount) FILTER (is_sale) AS average_sales_price,
+        count(*) FILTER (NOT is_sale) AS listings, avg(amount) FILTER (NOT is_sale) AS avg_rent
+    FROM facts GROUP BY ALL
+)
+SELECT if(area_name IS NULL, 0, dense_rank() OVER (ORDER BY area_name NULLS LAST)) AS area_key,
+    cells.*, usd_eur
+FROM cells LEFT JOIN ({DOLLAR_RATES}) ON obs_date = month_start
+"""

@@ -25,6 +25,8 @@ ON_A_TYPICAL_MARKET = [
     "same_unit_clusters",
     "gross_rental_yield",
     "fx_risk_measures",
+    "buy_to_let_screen",
+    "dashboard_star_schema",
 ]
 # Reports that promise rows, or take decisions from the data, even when there is none.
 ON_EMPTY_TABLES = [
@@ -45,6 +47,8 @@ ON_EMPTY_TABLES = [
     "rents_rebased_to_index",
     "sales_year_backfill",
     "stream_distinct_listings",
+    "buy_to_let_screen",
+    "dashboard_star_schema",
 ]
 
 
