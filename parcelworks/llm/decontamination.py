@@ -9,18 +9,26 @@ The corpus is read once. A Bloom filter of the benchmark's shingles, of bounded
 others from being shuffled. It loses nothing, and the benchmark itself is never broadcast.
 """
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import keyed_texts, let, lookup, row_key
-from parcelworks.llm.tasks import bounds_of, lists, per_text, structs
-from parcelworks.llm.words import NOT_ALPHANUMERIC, split_words
-from parcelworks.operators.joins import join_summary
-from parcelworks.workspace import stored
+from parcelworks.llm.texts import (
+    NOT_ALPHANUMERIC,
+    bounds_of,
+    keyed_texts,
+    let,
+    lists,
+    per_text,
+    row_key,
+    split_words,
+    structs,
+)
+from parcelworks.workspace import SETTINGS, stored
 
 MAX_FILTER_BITS = 2**28
 
@@ -83,11 +91,12 @@ def _bloom_filter(windows: DataFrame, n_shingles: int) -> np.ndarray:
     """Set two bits for each shingle, in a power of two of bits up to ``MAX_FILTER_BITS``."""
     bits = min(64 << (n_shingles * _BITS_PER_SHINGLE // 64).bit_length(), MAX_FILTER_BITS)
     probes = (F.shiftright("shingle", shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
     filled = (
         windows.select(F.explode("shingles").alias("shingle"))
         .select(F.explode(F.array(*probes)).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("mask"))
+        .agg(F.bit_or(mask).alias("mask"))
         .toArrow()
     )
     words = np.zeros(bits // 64, np.int64)
@@ -120,10 +129,9 @@ def _scan(docs: DataFrame, windows: DataFrame, rule: Contamination) -> DataFrame
         owners = words.bounds.searchsorted(starts, "right") - 1
 
         is_near = np.zeros(len(words.ids), bool)
+        first_word, last_word = words.bounds[owners], words.bounds[owners + 1] - 1
         for step in range(-reach, rule.window_words):
-            is_near[
-                np.clip(starts + step, words.bounds[owners], words.bounds[owners + 1] - 1)
-            ] = True
+            is_near[np.clip(starts + step, first_word, last_word)] = True
         near = np.flatnonzero(is_near)
         near_bounds = near.searchsorted(words.bounds)
         probes = structs(
@@ -158,7 +166,7 @@ def _prefixes(windows: DataFrame, scans: DataFrame, rule: Contamination) -> Data
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     may_lack = F.col("n_shingles") - _needed(F.col("n_shingles"), rule)
     return (
-        join_summary(elements, uses, ["shingle"], "left")
+        elements.join(stored(uses), "shingle", "left")
         .withColumn("rank", F.row_number().over(by_rarity))
         .where((F.col("rank") <= may_lack + 1) & (F.col("count") > 0))
         .select("shingle", "offset", "window", "n_shingles")
@@ -184,7 +192,7 @@ def _occurrences(windows: DataFrame, scans: DataFrame, rule: Contamination) -> D
     stretch = F.slice("near", F.greatest(lead - F.col("offset") + 1, F.lit(1)), size)
     equal = F.zip_with(stretch, F.split("window", " "), lambda a, b: a.eqNullSafe(b))
     return stored(
-        join_summary(probes, _prefixes(windows, scans, rule), ["shingle"])
+        probes.join(stored(_prefixes(windows, scans, rule)), "shingle")
         .withColumn("start", F.col("position") - F.col("offset"))
         .where((size <= F.col("n_words")) & start.between(0, F.col("n_words") - size))
         .where(let(equal, in_place) >= _needed(F.col("n_shingles"), rule))
@@ -203,7 +211,7 @@ def _report(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataF
     items = items.groupBy("key").agg(F.collect_set("item_id").alias("items"))
     hit_words, item_ids = (F.sort_array(F.coalesce(name, F.array())) for name in ("hit", "items"))
     n_hit = F.size(hit_words).cast("long")
-    return join_summary(scans, hits.join(items, "key"), ["key"], "left").select(
+    return scans.join(stored(hits.join(items, "key")), "key", "left").select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
@@ -233,5 +241,33 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """Keep the rows that ``contamination_report`` does not call contaminated."""
-    tainted = lookup(_report(docs, benchmark, rule).where("contaminated").select("key").distinct())
+    found = _report(docs, benchmark, rule).where(F.col("contaminated"))
+    tainted = stored(found.select("key").distinct()).hint("shuffle_hash")
     return docs.join(tainted, row_key(docs) == tainted["key"], "left_anti")
+
+
+# The job on the tables of a data folder.
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word windows of which benchmark items."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return contamination_report(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the contamination report as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("decontamination").config(map=SETTINGS).getOrCreate()
+    benchmark_contamination(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

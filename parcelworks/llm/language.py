@@ -5,17 +5,17 @@ gets the language whose profile its own is least out of place in. Letters are lo
 run of anything else is one blank. Equally frequent n-grams rank by length, then by code points.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import unused_name
-from parcelworks.llm.tasks import flat_map_texts, per_text, structs
-from parcelworks.workspace import stored
+from parcelworks.llm.texts import flat_map_texts, per_text, structs, unused_name
+from parcelworks.workspace import SETTINGS, stored
 
 UNDETERMINED = "und"
 # The profiles are sent to every task, so their number is limited. Beyond it, fitting fails.
@@ -163,3 +163,24 @@ def keep_languages(
     )
     judged = docs.withColumn(name, profiles.identify(docs["text"]))
     return judged.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
+
+
+# The job on the tables of a data folder.
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned without the quarter that is ``held_out``."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    found = identify_languages(docs, fit_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the languages as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("language").config(map=SETTINGS).getOrCreate()
+    document_languages(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -8,19 +8,29 @@ The published parser merges a leaf's lines one by one. Counting tokens instead n
 aggregations, so the result does not depend on order, and a huge leaf is spread over all tasks.
 """
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import WORD, keyed_texts, let, lookup, row_key, unused_name
-from parcelworks.llm.tasks import flat_map_texts, lists, per_text
-from parcelworks.llm.words import Words, scramble, split_words
-from parcelworks.operators.joins import join_summary
-from parcelworks.workspace import stored
+from parcelworks.llm.texts import (
+    WORD,
+    Words,
+    flat_map_texts,
+    keyed_texts,
+    let,
+    lists,
+    per_text,
+    row_key,
+    scramble,
+    split_words,
+    unused_name,
+)
+from parcelworks.workspace import SETTINGS, stored
 
 FIELD = "<*>"
 
@@ -81,7 +91,7 @@ def _spelt_out(variants: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda line: line.withField("line", lines[line["number"]]))
 
     return stored(
-        texts.join(lookup(variants.groupBy("key").agg(wanted)), "key")
+        texts.join(stored(variants.groupBy("key").agg(wanted)).hint("shuffle_hash"), "key")
         .select(F.inline(let(F.split("text", "\n"), pick)))
         .distinct()
         .select(*_LINE, "uses", per_text(_masked_tokens, "array<string>")("line").alias("tokens"))
@@ -101,7 +111,7 @@ def _templates(variants: DataFrame, constant_share: float) -> DataFrame:
         return F.array_join(tokens, " ", null_replacement=FIELD)
 
     template = let(F.element_at(F.sort_array("cells.support", asc=False), constants), spell)
-    supported = join_summary(cells, support, cell).groupBy(*_LINE).agg(in_order.alias("cells"))
+    supported = cells.join(stored(support), cell).groupBy(*_LINE).agg(in_order.alias("cells"))
     return supported.select(*_LINE, template.alias("template"))
 
 
@@ -111,14 +121,14 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     schema = "doc_id long, key long, number int, leaf long, digest long"
     lines = stored(flat_map_texts(texts, tree.route, schema))
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    lines = stored(join_summary(lines, leaves.select("leaf"), ["leaf"], "left_semi"))
+    lines = stored(lines.join(stored(leaves.select("leaf")), "leaf", "left_semi"))
     variants = lines.groupBy(*_LINE).agg(
         F.count("*").alias("uses"),
         F.min("key").alias("key"),
         F.min_by("number", "key").alias("number"),
     )
     templates = _templates(_spelt_out(variants, texts), tree.constant_share)
-    lines = stored(join_summary(lines, templates, _LINE).drop(*_LINE))
+    lines = stored(lines.join(stored(templates), _LINE).drop(*_LINE))
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "number")
     summary = lines.groupBy("template").agg(
         F.count_distinct("key").alias("n_documents"),
@@ -136,9 +146,10 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 def _stripped(docs: DataFrame, tree: TemplateTree, keep_first: bool, count: str) -> DataFrame:
     """Rewrite ``text``, and put the number of lines dropped in the new column ``count``."""
     lines, recurring = _parse(docs, tree)
-    lines = join_summary(lines, recurring.select("template", "first"), ["template"])
+    lines = lines.join(stored(recurring.select("template", "first")), "template")
     if keep_first:
-        lines = lines.where("key != first.key OR number != first.number")
+        is_first = (F.col("key") == F.col("first.key")) & (F.col("number") == F.col("first.number"))
+        lines = lines.where(~is_first)
     key, gone = unused_name(docs, "key"), unused_name(docs, "gone")
     drops = lines.groupBy(F.col("key").alias(key)).agg(F.collect_set("number").alias(gone))
 
@@ -147,7 +158,7 @@ def _stripped(docs: DataFrame, tree: TemplateTree, keep_first: bool, count: str)
         return F.array_join(F.transform(numbers, lambda number: split[number]), "\n")
 
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
-    joined = docs.join(lookup(drops), row_key(docs) == F.col(key), "left")
+    joined = docs.join(stored(drops).hint("shuffle_hash"), row_key(docs) == F.col(key), "left")
     n_dropped = F.zeroifnull(F.array_size(gone)).cast("long")
     return joined.withColumns({"text": text, count: n_dropped}).drop(key, gone)
 
@@ -172,3 +183,22 @@ def drop_recurring_lines(
     count = unused_name(docs, "n_dropped_lines")
     stripped = _stripped(docs, tree, keep_first, count)
     return stripped.where((F.col(count) == 0) | F.col("text").rlike(WORD)).drop(count)
+
+
+# The job on the tables of a data folder.
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs in five documents or more."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return strip_recurring_lines(docs)
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the cleaned texts as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("line-templates").config(map=SETTINGS).getOrCreate()
+    texts_without_boilerplate(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

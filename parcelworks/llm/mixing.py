@@ -10,19 +10,125 @@ common rate, the fit moves no further from it than the targets require.
 """
 
 import math
+import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.domains import DomainClassifier
-from parcelworks.llm.rows import lookup, row_key, unused_name
-from parcelworks.llm.tasks import per_text
-from parcelworks.llm.words import count_words
-from parcelworks.workspace import stored
+from parcelworks.llm.texts import (
+    NOT_ALPHANUMERIC,
+    count_words,
+    distinct,
+    keyed_texts,
+    lists,
+    per_text,
+    row_key,
+    split_words,
+    unused_name,
+)
+from parcelworks.workspace import SETTINGS, stored
+
+_NOT_PUNCTUATION = bytes(code for code in range(256) if chr(code) not in punctuation)
+_LONGEST_TERM = 100
+_RIDGE = 0.05
+_FITTING_TASKS = 4
+# The ridge makes the problem strictly convex, so it is the tolerance that ends the fit.
+_UNLIMITED = 2**31 - 1
+
+
+# A classifier that gives each text a posterior probability of belonging to each domain.
+
+
+def _term_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Give the words and runs of punctuation, and each distinct pair of a text and one of them."""
+    words, signs = split_words(texts, NOT_ALPHANUMERIC), split_words(texts, _NOT_PUNCTUATION)
+    ids = np.append(words.ids, signs.ids + len(words.vocabulary))
+    pairs = distinct(np.append(words.owners(), signs.owners()) << 32 | ids)
+    return pa.concat_arrays([words.vocabulary, signs.vocabulary]), pairs >> 32, pairs & (2**32 - 1)
+
+
+def _terms(texts: pa.Array) -> pa.ListArray:
+    terms, owners, ids = _term_uses(texts)
+    return lists(owners.searchsorted(np.arange(len(texts) + 1)), terms.take(ids))
+
+
+@dataclass(frozen=True)
+class DomainClassifier:
+    """Softmax regression on which terms of ``vocabulary`` a text has, as a vector of length 1."""
+
+    domains: tuple[str, ...]
+    vocabulary: tuple[str, ...]
+    weights: np.ndarray
+    intercepts: np.ndarray
+
+    def posteriors(self, text: Column) -> Column:
+        """Give a whole text's probabilities in the order of ``domains``. Null counts as empty."""
+        vocabulary = pa.array(self.vocabulary, pa.large_binary())
+
+        def posteriors(texts: pa.Array) -> pa.ListArray:
+            terms, owners, ids = _term_uses(texts)
+            features = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[ids]
+            owners, features = owners[features >= 0], features[features >= 0]
+            lengths = np.sqrt(np.bincount(owners, minlength=len(texts)))[owners]
+            scores = np.tile(self.intercepts, (len(texts), 1))
+            for domain, weights in enumerate(self.weights):
+                scores[:, domain] += np.bincount(owners, weights[features] / lengths, len(texts))
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
+            odds /= odds.sum(axis=1, keepdims=True)
+            return lists(np.arange(len(texts) + 1) * len(self.domains), odds.ravel())
+
+        return per_text(posteriors, "array<double>")(text)
+
+
+def fit_domain_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, vocabulary_size: int = 3_000
+) -> DomainClassifier:
+    """Learn from at most ``max_examples`` rows ``doc_id, domain`` of ``labels``, chosen by a hash.
+
+    The features are the ``vocabulary_size`` terms that most of these examples have. Labels with a
+    null, and those of absent documents, are ignored. A repeated label counts once, and a document
+    with two domains is an example of both. With nothing to tell domains apart by, they all tie.
+    """
+    known = labels.select("doc_id", "domain").dropna().distinct()
+    known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
+    examples = stored(
+        keyed_texts(docs)
+        .join(F.broadcast(sample), "doc_id")
+        .withColumn("terms", per_text(_terms, "array<string>")("text"))
+        .groupBy("doc_id", "domain")
+        .agg(F.min_by("terms", "key").alias("terms"))
+    )
+    domains = sorted(row.domain for row in examples.select("domain").distinct().collect())
+    spread = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
+    spread = spread.where(F.length("term") <= _LONGEST_TERM)
+    vocabulary = [row.term for row in spread.orderBy(F.desc("count"), "term").take(vocabulary_size)]
+    if len(domains) < 2 or not vocabulary:
+        no_weights = np.zeros((len(domains), 0))
+        return DomainClassifier(tuple(domains), (), no_weights, np.zeros(len(domains)))
+
+    steps = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
+        Normalizer(inputCol="present", outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=_RIDGE, tol=1e-4, maxIter=_UNLIMITED),
+    ]
+    ordered = examples.repartition(_FITTING_TASKS).sortWithinPartitions("doc_id", "domain")
+    label = F.array_position(F.lit(domains), F.col("domain")) - 1
+    model = Pipeline(stages=steps).fit(ordered.withColumn("label", label)).stages[-1]
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    return DomainClassifier(tuple(domains), tuple(vocabulary), weights, intercepts)
+
+
+# Mixing a corpus to target weights, when documents belong to domains only with some probability.
 
 
 @dataclass(frozen=True)
@@ -97,9 +203,8 @@ def _fit(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> _Des
     totals = [F.sum(F.col("sums")[i]) for i in range(len(domains) + 1)]
     narrow = members.select("n_tokens", "posteriors")
     while True:
-        *expected, moved = narrow.mapInArrow(
-            descent.sums, "sums array<double>"
-        ).agg(*totals).first()
+        sums = narrow.mapInArrow(descent.sums, "sums array<double>")
+        *expected, moved = sums.agg(*totals).first()
         taken = len(descent.steps)
         if taken and math.sqrt(moved / corpus) <= mixture.tolerance * descent.start:
             return descent
@@ -123,7 +228,11 @@ def fit_rates(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) ->
 
 
 def _plan(
-    docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, tokens: Column | None, seed: int
+    docs: DataFrame,
+    classifier: DomainClassifier,
+    mixture: Mixture,
+    tokens: Column | None,
+    seed: int,
 ) -> DataFrame:
     tokens = per_text(count_words, "long")("text") if tokens is None else tokens.cast("long")
     members = docs.select(
@@ -181,7 +290,50 @@ def mix(
     key, draw = unused_name(docs, "key"), unused_name(docs, "draw")
     plan = _plan(docs, classifier, mixture, tokens, seed)
     draws = plan.groupBy(F.col("key").alias(key)).agg(F.max(F.struct("copies", "rate")).alias(draw))
-    drawn = docs.join(lookup(draws.where(F.col(draw)["copies"] > 0)), row_key(docs) == F.col(key))
+    draws = stored(draws.where(F.col(draw)["copies"] > 0))
+    # Hashing the narrow side spares the texts a sort.
+    drawn = docs.join(draws.hint("shuffle_hash"), row_key(docs) == F.col(key))
     copy = F.explode(F.sequence(F.lit(1), F.col(draw)["copies"])).alias("copy")
     rate = F.col(draw)["rate"].alias("rate")
     return drawn.drop("rate", "copy").select("*", rate, copy).drop(key, draw)
+
+
+# The job on the tables of a data folder.
+
+
+TRAINING_MIXTURE = Mixture({"english": 0.5, "other_languages": 0.44, "junk": 0.02, "toxic": 0.04})
+
+
+def training_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give ``doc_id, domain``, as in ``TRAINING_MIXTURE``, for the documents that have labels."""
+    is_clean = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    domain = (
+        F.when(F.col("quality") == 0, "junk")
+        .when(F.col("toxic") == 1, "toxic")
+        .when(is_clean & (F.col("lang") == "en"), "english")
+        .when(is_clean & (F.col("lang") != "en"), "other_languages")
+    )
+    return (
+        labels.select("doc_id", "quality", "toxic")
+        .distinct()
+        .join(docs.select("doc_id", "lang").distinct(), "doc_id")
+        .select("doc_id", domain.alias("domain"))
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and how often to draw it for ``TRAINING_MIXTURE``."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    classifier = fit_domain_classifier(docs, training_domains(docs, labels))
+    return mixing_plan(docs, classifier, TRAINING_MIXTURE)
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the mixing rates as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("mixing").config(map=SETTINGS).getOrCreate()
+    mixing_rates(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -11,21 +11,161 @@
    compared with the whole list, block by block, so no list is capped.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import sys
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import keyed_texts, lookup, row_key, unused_name
-from parcelworks.llm.sketches import SKETCH, Similarity
-from parcelworks.llm.tasks import map_groups, per_text
+from parcelworks.llm.texts import (
+    bounds_of,
+    distinct,
+    keyed_texts,
+    lists,
+    map_groups,
+    per_text,
+    row_key,
+    split_words,
+    structs,
+    unused_name,
+)
 from parcelworks.operators.components import connected_components, rename_nodes
-from parcelworks.operators.joins import join_summary
-from parcelworks.workspace import stored
+from parcelworks.workspace import SETTINGS, stored
+
+SKETCH = "n_shingles long, digest binary, sketch array<long>"
+
+_MATRIX_CELLS = 2**22
+_MILLION = 1_000_000
 
 # The expected size of a block of one list. These divide the work and do not change results.
 BLOCK_DOCUMENTS = 500
 BLOCK_SHINGLES = 500_000
 
 
+# Bottom-k sketches of shingle sets, and the comparisons that a task makes within one tile.
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """When two documents are near copies, and how closely the search looks.
+
+    They are if the Jaccard similarity of their sets of ``shingle_words`` words is at least
+    ``threshold``, taken to six decimals. A sketch holds a set's ``sketch_size`` smallest hashes.
+    ``miss_chance`` bounds the chance that the sketches hide a pair right at the threshold.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    sketch_size: int = 64
+    miss_chance: float = 1e-7
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.miss_chance < 1):
+            raise ValueError("threshold and miss_chance must lie between 0 and 1")
+        if min(self.shingle_words, self.sketch_size) < 1:
+            raise ValueError("shingle_words and sketch_size must be positive")
+
+    def least_estimate(self) -> float:
+        """Give the estimate that a pair at the threshold reaches, by the Chernoff bound."""
+        if self.threshold == 1:
+            return 1.0
+        shares = np.linspace(0, self.threshold, 1001)[1:]
+        divergence = shares * np.log(shares / self.threshold)
+        divergence += (1 - shares) * np.log((1 - shares) / (1 - self.threshold))
+        unlikely = self.sketch_size * divergence >= -math.log(self.miss_chance)
+        return float(shares[unlikely].max(initial=0))
+
+    def sketch(self, texts: pa.Array) -> pa.StructArray:
+        """Give each text's set size, a 128-bit digest of the set unless it is empty, and sketch."""
+        words = split_words(texts).padded(self.shingle_words)
+        hashes = words.shingle_hashes(self.shingle_words).view(np.int64)
+        spans = pairwise(words.shingle_bounds(self.shingle_words).tolist())
+        sets = [distinct(hashes[start:stop]) for start, stop in spans]
+        digests = [xxhash.xxh3_128_digest(values) if len(values) else None for values in sets]
+        sketches = [values[: self.sketch_size] for values in sets]
+        return structs(
+            n_shingles=pa.array(map(len, sets), pa.int64()),
+            digest=pa.array(digests, pa.binary()),
+            sketch=lists(bounds_of([*map(len, sketches)]), np.concatenate([hashes[:0], *sketches])),
+        )
+
+    def shortlist(self, tile: pa.RecordBatch) -> dict:
+        """Keep the tile's documents that the union-sketch estimate gives a likely partner.
+
+        Pairs that are already connected do not count, nor those that met in an ``earlier`` list.
+        Up to the lower of two sketches' largest values, both sets are known in full. That part of
+        their union is a uniform sample, and its shared fraction estimates the similarity.
+        """
+        sketches = tile["sketch"].to_numpy(zero_copy_only=False)
+        sizes, component = tile["n_shingles"].to_numpy(), tile["component"].to_numpy()
+        whole = sizes <= self.sketch_size
+        horizons = np.where(whole, np.iinfo(np.int64).max, [sketch[-1] for sketch in sketches])
+        known = np.array([sketch.searchsorted(horizons, "right") for sketch in sketches])
+        common = _list_overlaps(tile["sketch"])
+        least = np.where(whole & whole[:, None], self.threshold, self.least_estimate())
+        likely = common >= least * (known + known.T - common) - 1e-6
+        likely &= _reaches(np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes), self)
+        likely &= (component != component[:, None]) & (_list_overlaps(tile["earlier"]) == 0)
+        wanted = likely.any(axis=1)
+        return {name: tile[name].to_numpy()[wanted] for name in ("tile", "key", "component")}
+
+    def verify(self, tile: pa.RecordBatch) -> dict:
+        """Compare the tile's full shingle sets, and give links that span each connected group."""
+        words = split_words(tile["text"]).padded(self.shingle_words)
+        counts = np.diff(words.shingle_bounds(self.shingle_words))
+        owners = np.repeat(np.arange(len(tile)), counts)
+        ids = words.shingle_ids(self.shingle_words).astype(np.int64)
+        ids, owners = np.divmod(distinct(ids * len(tile) + owners), len(tile))
+        sizes = np.bincount(owners, minlength=len(tile))
+        common = _overlaps(ids, owners, len(tile))
+        linked = _reaches(common, sizes + sizes[:, None] - common, self)
+
+        root = np.arange(len(tile))
+        while ((lowest := np.where(linked, root, root[:, None]).min(axis=1)) < root).any():
+            root = np.minimum(root, lowest)
+            root = root[root]
+        component = tile["component"].to_numpy()
+        differs = component != component[root]
+        return {"a": component[differs], "b": component[root][differs]}
+
+
+def _reaches(part: np.ndarray, whole: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Compare a ratio with the threshold in integers, so that a tie is never rounded away."""
+    return part * _MILLION >= round(similarity.threshold * _MILLION) * whole
+
+
+def _list_overlaps(sets: pa.ListArray) -> np.ndarray:
+    values = sets.flatten().to_numpy()
+    order = values.argsort()
+    owners = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+    return _overlaps(values[order], owners[order], len(sets))
+
+
+def _overlaps(values: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """Count the sorted ``values`` that each two different owners share, by matrix products."""
+    follows = np.zeros(len(values) + 1, bool)
+    follows[1:-1] = values[1:] == values[:-1]
+    shared = follows[1:] | follows[:-1]
+    columns, owners = np.cumsum(~follows[:-1][shared]) - 1, owners[shared]
+    total = int(columns[-1]) + 1 if len(columns) else 0
+    width = max(min(_MATRIX_CELLS // size, total), 1)
+    common = np.zeros((size, size), np.int64)
+    for first in range(0, total, width):
+        part = slice(*columns.searchsorted([first, first + width]))
+        holds = np.zeros((size, width), np.float32)
+        holds[owners[part], columns[part] - first] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
+
+
+# Groups of near copies, found with bottom-k sketches from one hash function.
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give ``doc_id, n_shingles, component_id, kept`` for each row.
 
@@ -43,9 +183,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``, even if that row is repeated."""
     verdicts = _groups(docs, similarity).groupBy("key", "kept").count()
-    surplus = lookup(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    surplus = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1))).hint("shuffle_hash")
     single = docs.join(surplus, row_key(docs) == surplus["key"], "left_anti")
-    repeated = surplus.where("kept")
+    repeated = surplus.where(F.col("kept"))
     if repeated.isEmpty():
         return single
     key = unused_name(docs, "key")
@@ -70,7 +210,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         heads = rename_nodes(heads, "component", merged)
     heads = stored(heads)
     firsts = heads.groupBy("component").agg(F.min("head").alias("first"))
-    firsts = join_summary(heads, firsts, ["component"]).select("digest", "first")
+    firsts = heads.join(stored(firsts), "component").select("digest", "first")
     first = F.coalesce("first", seniority)
     return rows.join(firsts, "digest", "left").select(
         "doc_id",
@@ -86,9 +226,13 @@ def _connect(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> li
     sketches, entries = _list_entries(classes, similarity)
     typical = F.min_by("key", F.struct("position", "key")).alias("typical")
     sizes = entries.groupBy("list").agg(F.count("*").alias("length"), _blocks("blocks"), typical)
-    entries = join_summary(entries, sizes.where(F.col("length") > 1), ["list"])
+    entries = entries.join(stored(sizes.where(F.col("length") > 1)), "list")
     entries = stored(entries.withColumn("component", F.col("key")))
-    texts = stored(_of_keys(texts.select("key", "text"), entries).dropDuplicates(["key"]))
+    texts = stored(
+        texts.select("key", "text")
+        .join(entries.select("key").hint("shuffle_hash"), "key", "left_semi")
+        .dropDuplicates(["key"])
+    )
 
     def links(tiles: DataFrame, texts: DataFrame) -> DataFrame:
         members = tiles.select("tile", "key", "component", "earlier").join(sketches, "key")
@@ -107,15 +251,11 @@ def _connect(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> li
         return [components]
 
     crowded = stored(rename_nodes(crowded, "component", components))
-    texts = stored(_of_keys(texts, crowded))
+    texts = stored(texts.join(crowded.select("key").hint("shuffle_hash"), "key", "left_semi"))
     late_links = stored(links(_outsider_tiles(_hopeful(crowded, texts, similarity)), texts))
     return [components] if late_links.isEmpty() else [components, connected_components(late_links)]
 
 
-def _of_keys(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    return texts.join(entries.select("key").hint("shuffle_hash"), "key", "left_semi")
-
-
 def _blocks(name: str, counted: Column | bool = True) -> Column:
     """Aggregate a list's ``counted`` entries to the number of blocks that they fill."""
     sizes = F.when(F.lit(counted), F.col("n_shingles"))
@@ -191,7 +331,7 @@ def _hopeful(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     size, threshold = F.col("n_shingles"), similarity.threshold
     needed = threshold / (1 + threshold) * (size + F.greatest("smallest", threshold * size))
     return stored(
-        join_summary(entries, lists, ["list"])
+        entries.join(stored(lists), "list")
         .join(unshared, "key", "left")
         .where(size - F.zeroifnull("unshared") >= F.floor(needed))
         .withColumn("outside", F.col("component") != F.col("largest"))
@@ -205,7 +345,26 @@ def _outsider_tiles(entries: DataFrame) -> DataFrame:
     own = F.when(outside, F.pmod("key", outer)).otherwise(outer + F.pmod("key", inner))
     others = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     return (
-        join_summary(entries, sizes.where(outer > 0), ["list"])
+        entries.join(stored(sizes.where(outer > 0)), "list")
         .withColumn("other", F.explode(others))
         .withColumn("tile", F.xxhash64("list", F.least(own, "other"), F.greatest(own, "other")))
     )
+
+
+# The job on the tables of a data folder.
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies at a similarity of 0.85, and whether it is kept."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_groups(docs, Similarity(0.85))
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the groups of near copies as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("near-duplicates").config(map=SETTINGS).getOrCreate()
+    near_duplicate_components(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -9,15 +9,38 @@
    for word. Such windows are matched by their digests, so no exact repeat is lost.
 """
 
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.compact_windows import SIGNATURES, VERDICT, PassageMatch
-from parcelworks.llm.rows import keyed_texts, lookup
-from parcelworks.llm.tasks import flat_map_texts, per_text, structs
-from parcelworks.operators.joins import join_summary
-from parcelworks.workspace import stored
+from parcelworks.llm.texts import (
+    bounds_of,
+    distinct,
+    flat_map_texts,
+    keyed_texts,
+    lists,
+    per_text,
+    scramble,
+    split_words,
+    structs,
+)
+from parcelworks.workspace import SETTINGS, stored
+
+SIGNATURES = "signature long, doc_id long, span long, leading boolean"
+VERDICT = (
+    "passages array<struct<start: int, end: int, similarity: double>>, "
+    "loose array<struct<digest: long, start: int, end: int, covered: boolean>>"
+)
+
+# Equal tokens are ordered by a shuffled position, which keeps a repetitive text's tree shallow.
+_LOW_HALF = np.uint64(2**32 - 1)
+_SHUFFLE = np.uint64(0x9E3779B1)
+_UNSHUFFLE = np.uint64(pow(0x9E3779B1, -1, 2**32))
 
 # Runs are joined if they start in one page of the text, on diagonals in one lane. Both are bytes.
 _PAGE, _LANE = 4096, 1024
@@ -29,6 +52,171 @@ _CLEANED = (
 )
 
 
+# Min-hash signatures of all windows of a text, and the check of one candidate pair of passages.
+#
+# The tokens are word shingles. In the Cartesian tree over their hash values, a node is the minimum
+# of its subtree, so all subsequences of that subtree which include it share one min-hash. That
+# group is a *compact window* (Peng, Wang and Deng, SIGMOD 2023). Only about 2n / w nodes of a text
+# of n tokens have room for a window of w, so few rows describe all its windows.
+
+
+def compact_windows(
+    hashes: np.ndarray, bounds: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Descend the Cartesian trees of all texts together, as far as subtrees hold ``width`` tokens.
+
+    Give the nodes in text order, with the first and last start of the windows that each is the
+    minimum of. Those intervals tile the window starts.
+    """
+    positions = np.arange(len(hashes), dtype=np.uint64) * _SHUFFLE & _LOW_HALF
+    ranks = np.append(hashes & ~_LOW_HALF | positions, np.uint64(0))
+    subtrees = np.column_stack([bounds[:-1], bounds[1:]])
+    nodes = [np.zeros((0, 3), np.int64)]
+    while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= width]):
+        minima = np.minimum.reduceat(ranks, subtrees.ravel())[::2]
+        (left, right), root = subtrees.T, (minima * _UNSHUFFLE & _LOW_HALF).astype(np.int64)
+        nodes.append(np.column_stack([left, root, right]))
+        subtrees = np.column_stack([left, root, root + 1, right]).reshape(-1, 2)
+    nodes = np.concatenate(nodes)
+    left, root, right = nodes[nodes[:, 1].argsort()].T
+    return root, np.maximum(left, root - width + 1), np.minimum(root, right - width)
+
+
+@dataclass(frozen=True)
+class PassageMatch:
+    """When a passage repeats another, and how closely the search looks.
+
+    It does if it has at least ``min_words`` words and their sets of ``shingle_words`` words have a
+    Jaccard similarity of ``threshold``. Two windows are candidates if they agree on all the
+    ``band_hashes`` min-hashes of one of the ``bands``: equal ones always, and with the defaults
+    95 % of those right at the threshold. A longer passage has a chance with each of its windows.
+    """
+
+    min_words: int = 50
+    threshold: float = 0.8
+    shingle_words: int = 5
+    bands: int = 3
+    band_hashes: int = 2
+
+    def __post_init__(self) -> None:
+        if not (1 <= self.shingle_words <= self.min_words and 0 < self.threshold <= 1):
+            raise ValueError("a shingle must fit a passage, and threshold lie between 0 and 1")
+
+    @property
+    def width(self) -> int:
+        """The number of shingles in a window of ``min_words`` words."""
+        return self.min_words - self.shingle_words + 1
+
+    def signatures(self, batch: pa.RecordBatch) -> dict:
+        """Join the start intervals of each band's compact windows into runs with one signature.
+
+        ``span`` packs a run's first byte and its length into one long. A run is ``leading`` if it
+        is its text's first with that signature.
+        """
+        words = split_words(batch["text"])
+        tokens = words.shingle_hashes(self.shingle_words)
+        bounds = words.shingle_bounds(self.shingle_words)
+        runs = [self._band_runs(tokens, bounds, band) for band in range(self.bands)]
+        signature, first, last = map(np.concatenate, zip(*runs))
+        owners = bounds.searchsorted(first, "right") - 1
+        to_word = (words.bounds - bounds)[owners]
+        start, end = words.starts[first + to_word], words.ends[last + to_word + self.min_words - 1]
+        leading = np.zeros(len(first), bool)
+        leading[np.unique(signature + owners.astype(np.uint64), return_index=True)[1]] = True
+        return {
+            "signature": signature.view(np.int64),
+            "doc_id": batch["doc_id"].take(owners),
+            "span": start << 32 | (end - start),
+            "leading": leading,
+        }
+
+    def _band_runs(self, tokens: np.ndarray, bounds: np.ndarray, band: int) -> tuple:
+        seeds = range(band * self.band_hashes, (band + 1) * self.band_hashes)
+        trees = [compact_windows(scramble(tokens, seed), bounds, self.width) for seed in seeds]
+        first = distinct(np.concatenate([firsts for _, firsts, _ in trees]))
+        last = distinct(np.concatenate([lasts for _, _, lasts in trees]))
+        signature = np.zeros(len(first), np.uint64)
+        for roots, firsts, _ in trees:
+            minima = tokens[roots[firsts.searchsorted(first, "right") - 1]]
+            signature = scramble(signature ^ minima, band)
+        goes_on = np.zeros(len(first) + 1, bool)
+        goes_on[1:-1] = (signature[1:] == signature[:-1]) & (first[1:] == last[:-1] + 1)
+        return signature[~goes_on[:-1]], first[~goes_on[:-1]], last[~goes_on[1:]]
+
+    def verify(self, excerpts: pa.Array, sources: pa.Array) -> pa.StructArray:
+        """Find the ``passages`` of each excerpt that repeat its source, which may be null.
+
+        Windows that the source lacks word for word are ``loose``: another document may have them.
+        All offsets are bytes of the excerpt.
+        """
+        words = split_words(pa.concat_arrays([excerpts, sources]))
+        ids, bounds = words.shingle_ids(
+            self.shingle_words
+        ), words.shingle_bounds(self.shingle_words)
+        first_words = words.shingle_starts(self.shingle_words)
+        starts, ends = words.starts[first_words], words.ends[first_words + self.shingle_words - 1]
+        sums = np.append(np.uint64(0), words.shingle_hashes(self.shingle_words).cumsum())
+        digests = (sums[self.width :] - sums[: -self.width]).view(np.int64)
+
+        in_source = np.full(len(ids), -1)
+        is_covered = np.zeros(len(digests), bool)
+        passages, loose = [], []
+        for pair in range(len(excerpts)):
+            own, other = (np.arange(*bounds[i : i + 2]) for i in (pair, pair + len(excerpts)))
+            in_source[ids[other[::-1]]] = other[::-1]
+            found = list(self._alignments(ids, own, other, in_source[ids[own]]))
+            in_source[ids[other]] = -1
+            for first, last, _ in found:
+                is_covered[first : last - self.width + 2] = True
+
+            windows, offered = (side[: max(len(side) - self.width + 1, 0)] for side in (own, other))
+            is_copy = np.isin(digests[windows], digests[offered])
+            for first in windows[is_copy & ~is_covered[windows]]:
+                found.append((first, first + self.width - 1, 1.0))
+            passages.append([(starts[first], ends[last], score) for first, last, score in found])
+            loose.append(windows[~is_copy])
+
+        at = np.concatenate(loose)
+        windows = structs(
+            digest=digests[at], start=starts[at], end=ends[
+                at + self.width - 1
+            ], covered=is_covered[at]
+        )
+        passage = pa.struct({"start": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
+        return structs(
+            passages=pa.array(passages, pa.list_(passage)),
+            loose=lists(bounds_of([*map(len, loose)]), windows),
+        )
+
+    def _alignments(
+        self, ids: np.ndarray, own: np.ndarray, other: np.ndarray, matches: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """Give the first and last shingle and the exact similarity of each repeated passage.
+
+        A chain of shared shingles ends where more are missing than a window could spare. One that
+        is not similar enough is cut at its widest gap, and both parts are tried.
+        """
+        shared = np.column_stack([own, matches])[matches >= 0]
+        longest_gap = (1 - self.threshold) * self.width + 1
+        chains = np.split(shared, np.flatnonzero(np.diff(shared[:, 0]) > longest_gap) + 1)
+        while chains:
+            chain = chains.pop()
+            if not len(chain) or chain[-1, 0] - chain[0, 0] + 1 < self.width:
+                continue
+            first, last, low, high = chain[0, 0], chain[-1, 0], chain[:, 1].min(), chain[:, 1].max()
+            high = max(high, min(low + self.width - 1, other[-1]))
+            low = min(low, max(high - self.width + 1, other[0]))
+            union = len(distinct(np.append(ids[first : last + 1], ids[low : high + 1])))
+            common = len(distinct(ids[chain[:, 0]]))
+            if common >= self.threshold * union - 1e-9:
+                yield first, last, common / union
+            elif len(chain) > 1:
+                chains += np.split(chain, [np.abs(np.diff(chain, axis=0)).sum(axis=1).argmax() + 1])
+
+
+# Cutting out passages that repeat, exactly or nearly, a passage of an earlier document.
+
+
 def _unpacked(span: str) -> tuple[Column, Column]:
     start = F.shiftright(span, 32)
     return start.cast("int"), (start + F.col(span).bitwiseAND(2**32 - 1)).cast("int")
@@ -38,7 +226,7 @@ def _candidates(texts: DataFrame, match: PassageMatch) -> DataFrame:
     """Give byte ranges ``doc_id, start, end`` that may repeat ``source_id, source_start, ...``."""
     runs = flat_map_texts(texts.select("doc_id", "text"), match.signatures, SIGNATURES)
     earliest = (
-        runs.where("leading")
+        runs.where(F.col("leading"))
         .groupBy("signature")
         .agg(
             F.min("doc_id").alias("source_id"),
@@ -50,8 +238,8 @@ def _candidates(texts: DataFrame, match: PassageMatch) -> DataFrame:
     (start, end), (source_start, source_end) = _unpacked("span"), _unpacked("source_span")
     page, lane = F.floor(start / _PAGE), F.round((start - source_start) / _LANE)
     return stored(
-        runs.join(lookup(earliest.drop("holders")), "signature")
-        .where("doc_id != source_id OR span != source_span")
+        runs.join(stored(earliest.drop("holders")).hint("shuffle_hash"), "signature")
+        .where((F.col("doc_id") != F.col("source_id")) | (F.col("span") != F.col("source_span")))
         .groupBy("doc_id", "source_id", page.alias("page"), lane.cast("int").alias("lane"))
         .agg(
             F.min(start).alias("start"),
@@ -69,8 +257,12 @@ def _verified(candidates: DataFrame, texts: DataFrame, match: PassageMatch) -> D
     length = F.col("end") - F.col("start")
     excerpt = F.substring(F.col("text").cast("binary"), F.col("start") + 1, length)
     wanted = candidates.select(own).union(candidates.select(source)).distinct()
-    excerpts = texts.join(lookup(wanted), "doc_id").select(*own, "key", excerpt.alias("excerpt"))
-    excerpts = stored(excerpts.distinct())
+    # Hashing the narrow side spares the texts a sort.
+    excerpts = stored(
+        texts.join(stored(wanted).hint("shuffle_hash"), "doc_id")
+        .select(*own, "key", excerpt.alias("excerpt"))
+        .distinct()
+    )
     sources = excerpts.drop("key").toDF(*source, "source")
     other = F.when(F.col("doc_id") != F.col("source_id"), F.col("source"))
     return stored(
@@ -89,10 +281,12 @@ def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
     holders = loose.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
-    copies = join_summary(
-        loose.where("NOT covered"), holders.where("source_id < last_id"), ["digest"]
+    copies = (
+        loose.where(~F.col("covered"))
+        .join(stored(holders.where(F.col("source_id") < F.col("last_id"))), "digest")
+        .where(F.col("source_id") < F.col("doc_id"))
+        .withColumn("similarity", F.lit(1.0))
     )
-    copies = copies.where("source_id < doc_id").withColumn("similarity", F.lit(1.0))
     in_text = {edge: F.col("origin") + F.col(edge) for edge in ("start", "end")}
     return stored(passages.union(copies.select(passages.columns)).withColumns(in_text))
 
@@ -142,11 +336,30 @@ def cut_repeated_passages(docs: DataFrame, match: PassageMatch = PassageMatch())
     ranges = F.sort_array(F.collect_set(F.struct("start", "end", "source_id", "similarity")))
     per_row = repeats.groupBy("key").agg(ranges.alias("repeats"))
     sources = repeats.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source"))
-    marks = join_summary(texts.select("doc_id", "key"), sources.distinct(), ["doc_id"])
+    marks = texts.select("doc_id", "key").join(stored(sources.distinct()), "doc_id")
     marks = marks.drop("doc_id").distinct().join(per_row, "key", "full")
     shares = F.col("is_source").isNotNull() | F.col("repeats").isNotNull()
     return (
-        texts.join(lookup(marks), "key", "left")
+        texts.join(stored(marks).hint("shuffle_hash"), "key", "left")
         .withColumn("cleaned", per_text(_cut, _CLEANED)("text", "repeats"))
         .select("doc_id", shares.alias("shares_passage"), "cleaned.*")
     )
+
+
+# The job on the tables of a data folder.
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that an earlier one has, and the text left."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return cut_repeated_passages(docs)
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the cleaned texts as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("passages").config(map=SETTINGS).getOrCreate()
+    repeated_passages(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -11,13 +11,15 @@ line counts if it has a word. The counts of a text are:
 - ``n_bullet_lines``, ``n_ellipsis_lines``: lines that begin with a bullet or end in an ellipsis
 """
 
+import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import WORD, let
+from parcelworks.llm.texts import WORD, let
+from parcelworks.workspace import SETTINGS
 
 REPEAT_WORDS = 5
 
@@ -164,3 +166,34 @@ def keep_quality(
 ) -> DataFrame:
     """Keep the rows that break no threshold."""
     return docs.where(compile_rules(docs["text"], thresholds, stop_words)["kept"])
+
+
+# The job on the tables of a data folder.
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict. ``base_failed`` marks the too short or repetitive."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    n_words = F.col("n_words")
+    base_failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
+    return judge_quality(docs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (~base_failed & F.col("kept")).alias("kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the verdicts as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("quality").config(map=SETTINGS).getOrCreate()
+    quality_verdicts(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -7,6 +7,7 @@ the neighbouring words, from findings that someone has labelled.
 """
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,13 +19,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import row_key, unused_name
-from parcelworks.llm.tasks import flat_map_texts, per_text
-from parcelworks.llm.words import NOT_ALPHANUMERIC, split_words
-from parcelworks.workspace import stored
+from parcelworks.llm.texts import (
+    NOT_ALPHANUMERIC,
+    flat_map_texts,
+    per_text,
+    row_key,
+    split_words,
+    unused_name,
+)
+from parcelworks.workspace import SETTINGS, stored
 
 CONTEXT_CHARACTERS = 48
 
@@ -241,3 +247,16 @@ def redact_secrets(
     text = per_text(redact, "string")("text", F.col(spans)["start"], F.col(spans)["end"])
     joined = docs.join(per_row, row_key(docs) == F.col(key), "left")
     return joined.withColumn("text", text).drop(key, spans)
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Learn from the labelled table ``findings``, and write the ``documents`` without secrets."""
+    spark = SparkSession.builder.appName("secret-scan").config(map=SETTINGS).getOrCreate()
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    findings = spark.read.parquet(f"{data_dir}/findings.parquet")
+    model = fit_secret_filter(findings, common_words(docs))
+    redact_secrets(docs, model, path=docs["source"]).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

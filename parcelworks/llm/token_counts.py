@@ -13,6 +13,7 @@ The join stays inside the task that encodes a document, so no token is ever shuf
 
 import base64
 import os
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -20,10 +21,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.tasks import bounds_of, lists, per_text, structs
+from parcelworks.llm.texts import bounds_of, lists, per_text, structs
+from parcelworks.workspace import SETTINGS
 
 ALLOCATIONS = ("majority", "first", "last", "proportional")
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -46,9 +48,8 @@ class Tokenizer:
     def __init__(self, path: str | None = None, pattern: str = SPLIT_PATTERN) -> None:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"name a rank file, or set TOKENIZER_DIR to hold {DEFAULT_VOCABULARY}")
-        self._file = Path(
-            path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        ).read_bytes()
+        rank_file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        self._file = rank_file.read_bytes()
         self._pattern = pattern
         self._encodings: dict[str, tiktoken.Encoding] = {}
 
@@ -163,3 +164,22 @@ def count_tokens(
     counts = per_text(attribute, _COUNTS)("text", "sections.name", "sections.length")
     parts = docs.select("doc_id", "text", sections.alias("sections"))
     return parts.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+# The job on the tables of a data folder.
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, in all and line by line."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return count_tokens(docs, Tokenizer())
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the token counts as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("token-counts").config(map=SETTINGS).getOrCreate()
+    line_token_counts(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -5,18 +5,27 @@ followed by a prefix of its path. These meet the rules in an equi-join on the fi
 SHA-256 digests, so a list of any length costs one join. Full digests then confirm the matches.
 """
 
+import sys
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.rows import lower_ascii
-from parcelworks.workspace import stored
+from parcelworks.llm.texts import lower_ascii
+from parcelworks.workspace import SETTINGS, stored
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Make a table of a few ``(verdict, host, path)`` rules. Read long lists from files."""
@@ -106,3 +115,22 @@ def drop_blocked_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW)
     exceptions = winners.where(F.col("verdict") != default)
     fits = (host == exceptions["host"]) & (path == exceptions["path"])
     return pages.join(exceptions, fits, "left_anti" if default == ALLOW else "left_semi")
+
+
+# The job on the tables of a data folder.
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow or block each page; a page that no rule fits is allowed."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, rule_table(spark, URL_RULES))
+
+
+def main(data_dir: str, output_dir: str) -> None:
+    """Write the verdicts as Parquet to a folder that does not exist yet."""
+    spark = SparkSession.builder.appName("url-rules").config(map=SETTINGS).getOrCreate()
+    url_verdicts(spark, data_dir).write.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from parcelworks.workspace import stored
@@ -51,7 +52,7 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder):
         "near_dedup": [5, 24],
         "decontamination": [25],
     }
-    assert [row.doc_id for row in docs.where("text LIKE '%Page%'").collect()] == [0]
+    assert [row.doc_id for row in docs.where(F.col("text").contains("Page")).collect()] == [0]
     assert all(row.n_chars == len(row.text) for row in docs.collect())
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)

@@ -3,9 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworks.llm import language, queries
+from parcelworks.llm import language
 from parcelworks.llm.language import fit_profiles, identify_languages, keep_languages
-from parcelworks.sources.tables import load_table
 from tests.llm import corpus
 from tests.llm.corpus import by_id, table
 
@@ -72,9 +71,9 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
 
 
 def test_held_out_accuracy(spark, typical_market):
-    found = queries.document_languages(spark, typical_market).where("held_out")
-    judged = found.join(load_table(spark, typical_market, "documents"), "doc_id")
-    rows, right = judged.agg(F.count("*"), F.count_if(F.expr("lang = lang_pred"))).first()
+    found = language.document_languages(spark, typical_market).where(F.col("held_out"))
+    judged = found.join(spark.read.parquet(f"{typical_market}/documents.parquet"), "doc_id")
+    rows, right = judged.agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred"))).first()
     assert rows > 100 and right >= 0.97 * rows
 
 
@@ -83,5 +82,5 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
     lang = F.when(held_out, "secret").otherwise("open")
     docs = spark.range(40).select("id", lang, lang).toDF("doc_id", "lang", "text")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    found = queries.document_languages(spark, str(tmp_path)).collect()
+    found = language.document_languages(spark, str(tmp_path)).collect()
     assert {(row.held_out, row.lang_pred) for row in found} == {(True, "open"), (False, "open")}

@@ -4,8 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelworks.llm.domains import fit_domain_classifier
-from parcelworks.llm.mixing import Mixture, domain_totals, fit_rates, mix, mixing_plan
+from parcelworks.llm.mixing import (
+    Mixture,
+    domain_totals,
+    fit_domain_classifier,
+    fit_rates,
+    mix,
+    mixing_plan,
+)
 from tests.llm import corpus
 from tests.llm.corpus import by_id, prose, table, text
 

@@ -3,8 +3,7 @@ import random
 import pytest
 
 from parcelworks.llm import near_duplicates
-from parcelworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from parcelworks.llm.sketches import Similarity
+from parcelworks.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpus
 from tests.llm.corpus import edited, in_order, prose, shingles_of, table, text
 

@@ -5,10 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelworks.llm.compact_windows import PassageMatch, compact_windows
-from parcelworks.llm.passages import cut_repeated_passages
-from parcelworks.llm.tasks import bounds_of
-from parcelworks.llm.words import scramble
+from parcelworks.llm.passages import PassageMatch, compact_windows, cut_repeated_passages
+from parcelworks.llm.texts import bounds_of, scramble
 from tests.llm import corpus
 from tests.llm.corpus import by_id, edited, in_order, prose, runs_of, table, text, words_of
 

@@ -4,9 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from parcelworks.llm import queries
+from parcelworks.llm import quality
 from parcelworks.llm.quality import Threshold, judge_quality, keep_quality
-from parcelworks.sources.tables import load_table
 from tests.llm import corpus
 from tests.llm.corpus import by_id, prose, runs_of, table, text
 
@@ -64,8 +63,8 @@ def test_bounds_are_inclusive_and_odd_rows_are_judged_alone(spark):
 
 
 def test_one_native_projection_separates_labelled_junk(spark, typical_market):
-    verdicts = queries.quality_verdicts(spark, typical_market)
+    verdicts = quality.quality_verdicts(spark, typical_market)
     assert not re.search("Python|Arrow|Exchange", corpus.plan_of(verdicts))
-    judged = verdicts.join(load_table(spark, typical_market, "labels"), "doc_id")
+    judged = verdicts.join(spark.read.parquet(f"{typical_market}/labels.parquet"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] < 0.05 and kept[1] > 0.95

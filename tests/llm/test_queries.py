@@ -1,16 +1,28 @@
 import pytest
 
-from parcelworks.llm import queries, sql
-from parcelworks.sources.tables import load_table
+from parcelworks.llm import (
+    decontamination,
+    line_templates,
+    mixing,
+    near_duplicates,
+    passages,
+    sql,
+    token_counts,
+    url_rules,
+)
 from tests.comparison import assert_matches_sql
 
 
 @pytest.mark.parametrize(
     "query, statement",
     [
-        pytest.param(queries.near_duplicate_components, sql.NEAR_DUPLICATE_COMPONENTS, id="copies"),
-        pytest.param(queries.url_verdicts, sql.URL_VERDICTS, id="urls"),
-        pytest.param(queries.benchmark_contamination, sql.BENCHMARK_CONTAMINATION, id="benchmark"),
+        pytest.param(
+            near_duplicates.near_duplicate_components, sql.NEAR_DUPLICATE_COMPONENTS, id="copies"
+        ),
+        pytest.param(url_rules.url_verdicts, sql.URL_VERDICTS, id="urls"),
+        pytest.param(
+            decontamination.benchmark_contamination, sql.BENCHMARK_CONTAMINATION, id="benchmark"
+        ),
     ],
 )
 def test_query_matches_its_sql(spark, typical_market, query, statement):
@@ -20,15 +32,15 @@ def test_query_matches_its_sql(spark, typical_market, query, statement):
 @pytest.mark.parametrize(
     "query",
     [
-        queries.mixing_rates,
-        queries.line_token_counts,
-        queries.repeated_passages,
-        queries.texts_without_boilerplate,
+        mixing.mixing_rates,
+        token_counts.line_token_counts,
+        passages.repeated_passages,
+        line_templates.texts_without_boilerplate,
     ],
 )
 def test_query_gives_one_row_per_document(spark, data_root, query):
     folder = str(data_root / "sf0.001")
-    found, given = query(spark, folder), load_table(spark, folder, "documents")
+    found, given = query(spark, folder), spark.read.parquet(f"{folder}/documents.parquet")
     assert sorted(
         row.doc_id for row in found.collect()
     ) == sorted(r.doc_id for r in given.collect())

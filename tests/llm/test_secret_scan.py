@@ -64,7 +64,10 @@ def test_secrets_are_reported_and_redacted_in_odd_rows(spark, model):
     found = scan_for_secrets(docs, model).collect()
     assert in_order((row.doc_id, row.start, row.is_secret) for row in found) == in_order(
         [
-            (None, 2, True), (None, len(key) + 7, True), (5, len(long) + 1, True), *[(2, 6, False)] * 2
+            (None, 2, True),
+            (None, len(key) + 7, True),
+            (5, len(long) + 1, True),
+            *[(2, 6, False)] * 2,
         ]
     )
     assert {r.sha256 for r in found if r.is_secret} == {hashlib.sha256(key.encode()).hexdigest()}

@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelworks.llm.words import NOT_ALPHANUMERIC, split_words
+from parcelworks.llm.texts import NOT_ALPHANUMERIC, split_words
 from tests.llm.corpus import runs_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("abAÉé語 \n\t\x0b\xa0,\x00", max_size=30), max_size=6)
