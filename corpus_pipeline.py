@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 from parcelworks.llm.decontamination import drop_contaminated
 from parcelworks.llm.language import fit_profiles, keep_languages
 from parcelworks.llm.line_templates import drop_recurring_lines
-from parcelworks.llm.mixing import mix
+from parcelworks.llm.mixing import TRAINING_MIXTURE, fit_domain_classifier, mix, training_domains
 from parcelworks.llm.near_duplicates import drop_near_duplicates
-from parcelworks.llm.queries import TRAINING_MIXTURE, load_domain_classifier
-from parcelworks.session import build_session
-from parcelworks.sources.tables import load_table
-from parcelworks.workspace import stored
+from parcelworks.workspace import SETTINGS, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +39,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have a twentieth or more of their words in benchmark passages."""
-    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return drop_contaminated(docs, benchmark)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each document as often as the mixture needs it, adding ``rate`` and ``copy``."""
-    return mix(docs, load_domain_classifier(spark, docs, sf_dir), TRAINING_MIXTURE)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return mix(docs, fit_domain_classifier(docs, training_domains(docs, labels)), TRAINING_MIXTURE)
 
 
 STAGES = [
@@ -61,9 +60,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    folder = new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
@@ -72,4 +73,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output_dir", help="a folder that does not exist yet")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    session = SparkSession.builder.appName("corpus-pipeline").config(map=SETTINGS).getOrCreate()
+    run(session, arguments.data_dir).write.parquet(arguments.output_dir)
