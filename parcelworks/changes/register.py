@@ -1,16 +1,92 @@
-"""The current state of every valuation: the export with the change feed merged in."""
+"""Following the registry's change feed: the register, its history, price summary and backfills."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.changes.feed import CHANGE_ORDER, is_upsert, is_valid_change
-from parcelworks.operators.columns import conform, null_nans
+from parcelworks.functions import is_finite, strip
+from parcelworks.operators.frames import conform, null_nans, split_into_batches
+from parcelworks.operators.ordering import in_order
+from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales, require_layout
+from parcelworks.sales.prices import PEER_GROUP
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
+from parcelworks.sources.outputs import replace_table
 from parcelworks.sources.tables import SCHEMAS
+from parcelworks.workspace import materialize, new_folder
+
+# A procedure's changes take effect in this order, whenever they arrive.
+CHANGE_ORDER = ["changed_at", "change_id"]
 
 EXPORT_BATCH = 0
 _STORED = f"{SCHEMAS['valuation_changes']}, row_id bigint"
 
+_TOTALS = (
+    "year int, area_name_en string, property_sub_type_en string, "
+    "unit double, sales bigint, units decimal(38,16)"
+)
+
+_SALES = (
+    "procedure_number bigint, property_id bigint, sale_date date, row_status_code string, "
+    "property_type_en string, property_sub_type_en string, area_name_en string, "
+    "actual_worth double, actual_area double, remarks string, worth_per_sqft double, year int"
+)
+
+FEED_BATCHES = 3
+BACKFILL_YEARS = (2024, 2025)
+
+
+# What a change means, and the status history that the changes add up to.
+
+
+def is_upsert() -> Column:
+    """Test for a change that carries a whole new record."""
+    return F.col("change_type") == "upsert"
+
+
+def is_valid_change() -> Column:
+    """Test, never giving null, for an upsert or a delete that names its procedure."""
+    is_known_type = F.col("change_type").isin("upsert", "delete").eqNullSafe(True)
+    return is_known_type & F.col("procedure_number").isNotNull()
+
+
+def change_status() -> Column:
+    """Give the status that a valid change leaves its procedure in."""
+    return F.when(is_upsert(), F.upper(strip("row_status_code"))).otherwise("DELETED")
+
+
+def status_history(changes: DataFrame) -> DataFrame:
+    """Give one row per unbroken run of a procedure's status, with its period of validity."""
+    procedure = ["procedure_number"]
+    valid = changes.where(is_valid_change())
+    events = valid.select(*procedure, *CHANGE_ORDER, change_status().alias("status")).distinct()
+    is_start = F.col("previous").isNull() | ~F.col("status").eqNullSafe(F.col("previous.status"))
+    starts = (
+        in_order(materialize(events), procedure, CHANGE_ORDER, neighbours=["status"])
+        .where(is_start)
+        .select(
+            *procedure,
+            "status",
+            "changed_at",
+            F.col("position").alias("change_no"),
+            (F.col("group_size") + 1).alias("end_no"),
+        )
+    )
+    runs = in_order(
+        materialize(starts), procedure, ["change_no"], neighbours=["changed_at", "change_no"]
+    )
+    return runs.select(
+        *procedure,
+        F.col("position").cast("int").alias("version_no"),
+        "status",
+        F.col("changed_at").alias("valid_from"),
+        F.col("following.changed_at").alias("valid_to"),
+        (F.coalesce("following.change_no", "end_no") - F.col("change_no")).alias("changes"),
+    )
+
+
+# The current state of every valuation: the export with the change feed merged in.
+
 
 def _valid_rows(changes: DataFrame) -> DataFrame:
     return conform(changes.where(is_valid_change()), _STORED)
@@ -66,3 +142,158 @@ class ValuationRegister:
     def effect_of(self, changes: DataFrame, upto: int) -> DataFrame:
         """Give the valuations that ``changes`` withdraw (``sign`` -1) and add (1) after a batch."""
         return _live(self._table.effect_of(_valid_rows(changes), upto))
+
+
+# The yearly price summary, updated by what each batch of changes adds and withdraws.
+#
+# Floating-point sums cannot give back what was added to them: withdrawing one absurd worth would
+# leave noise in place of the others. So each worth is booked as a decimal number of ``units`` of a
+# power of a billion, its ``unit``, and withdrawing it cancels exactly.
+
+
+class PriceSummary:
+    """Sales and average price by year, area and subtype, kept in ``folder`` with its register.
+
+    ``rules`` must name a date layout, so that every batch is read in the same one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
+        self.register = ValuationRegister(spark, folder, indexed=True)
+        self._rules = require_layout(rules)
+        self._versions = BatchLog(spark, f"{folder}/price_summary", _TOTALS)
+
+    def _bookings(self, valuations: DataFrame, sign: Column) -> DataFrame:
+        worth = F.col("actual_worth")
+        power = F.greatest(F.floor(F.log10(F.abs(worth)) / 9), F.lit(-34))
+        unit = F.when(is_finite(worth), F.pow(1e9, power)).otherwise(worth)
+        units = F.when(is_finite(worth), worth / unit).otherwise(1)
+        return dated_sales(valuations, self._rules).select(
+            *PEER_GROUP,
+            unit.alias("unit"),
+            sign.alias("sales"),
+            (sign * units).cast("decimal(38,16)").alias("units"),
+        )
+
+    def _store(self, batch_id: int, bookings: DataFrame) -> None:
+        totals = bookings.groupBy(*PEER_GROUP, "unit").agg(
+            F.sum("sales").alias("sales"), F.sum("units").alias("units")
+        )
+        self._versions.append(batch_id, totals.where(F.col("sales") > 0))
+
+    def load_export(self, valuations: DataFrame) -> None:
+        """Store the export and its summary, unless that has been done."""
+        self.register.load_export(valuations)
+        self._store(EXPORT_BATCH, self._bookings(self.register.current(EXPORT_BATCH), F.lit(1)))
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Take in a batch, cleaning only the procedures that it names; a repeat changes nothing."""
+        if self._versions.has(batch_id):
+            return
+        earlier = self._versions.newest()
+        if not earlier:
+            raise RuntimeError("load the export before applying changes")
+        unfinished = self.register.last_batch()
+        if unfinished not in (earlier[-1], batch_id):
+            raise RuntimeError(f"batch {unfinished} was stopped halfway; apply it again first")
+        self.register.apply(batch_id, changes)
+        effect = self._bookings(self.register.effect_of(changes, earlier[-1]), F.col("sign"))
+        self._store(batch_id, self._versions.read(earlier[-1:]).union(effect))
+
+    def read(self) -> DataFrame:
+        """Read the summary as of the last complete batch."""
+        totals = self._versions.read(self._versions.newest())
+        return totals.groupBy(*PEER_GROUP).agg(
+            F.sum("sales").alias("sales"),
+            (F.sum(F.col("unit") * F.col("units")) / F.sum("sales")).alias("average_sales_price"),
+        )
+
+
+# A sales table divided by year, in which single years can be rebuilt.
+
+
+class SalesByYear:
+    """The rows of ``sales.cleaning.dated_sales`` in ``<folder>/sales_by_year``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.path = f"{folder}/sales_by_year"
+
+    @staticmethod
+    def _by_year(sales: DataFrame) -> DataFrame:
+        # Rebalancing gives each year few files, yet spreads a large year over many tasks.
+        return conform(sales, _SALES).hint("rebalance", "year")
+
+    def create(self, sales: DataFrame) -> None:
+        """Write the table for the first time."""
+        self._by_year(sales).write.partitionBy("year").parquet(self.path)
+
+    def replace_years(self, sales: DataFrame, years: Collection[int]) -> None:
+        """Make each of ``years`` hold exactly its rows of ``sales``; other years' files stay."""
+        chosen = materialize(self._by_year(sales.where(F.col("year").isin(*years))))
+        writer = chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("year").parquet(self.path)
+        # A dynamic overwrite touches only the years that it has rows for.
+        filled = chosen.agg(F.collect_set("year")).first()[0]
+        nothing = chosen.drop("year").limit(0)
+        for year in set(years).difference(filled):
+            nothing.write.mode("overwrite").parquet(f"{self.path}/year={year:d}")
+
+    def read(self) -> DataFrame:
+        """Read the whole table."""
+        return self.spark.read.schema(_SALES).parquet(self.path)
+
+    def summary(self) -> DataFrame:
+        """Count the stored sales and average their price by year and subtype."""
+        groups = self.read().groupBy("year", "property_sub_type_en")
+        return groups.agg(
+            F.count("*").alias("sales"), F.avg("actual_worth").alias("average_sales_price")
+        )
+
+
+# The jobs on the tables of a data folder.
+
+
+def _follow_feed(
+    follower: ValuationRegister | PriceSummary, export: DataFrame, feed: DataFrame, batches: int
+) -> None:
+    follower.load_export(export)
+    for batch_id, changes in enumerate(split_into_batches(feed, "change_id", batches), start=1):
+        follower.apply(batch_id, changes)
+
+
+def run_valuation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current valuations, after merging the feed into the export batch by batch."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    changes = spark.read.parquet(f"{data_dir}/valuation_changes.parquet")
+    register = ValuationRegister(spark, new_folder(spark, "register"))
+    _follow_feed(register, valuations, changes, FEED_BATCHES)
+    return register.current()
+
+
+def run_valuation_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``valuation_status_history``: each status of a procedure and when it held."""
+    changes = spark.read.parquet(f"{data_dir}/valuation_changes.parquet")
+    history = status_history(changes)
+    return replace_table(history, "valuation_status_history", new_folder(spark, "register"))
+
+
+def run_price_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly price summary, kept current batch by batch instead of rebuilt."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    changes = spark.read.parquet(f"{data_dir}/valuation_changes.parquet")
+    summary = PriceSummary(spark, new_folder(spark, "register"))
+    _follow_feed(summary, valuations, changes, FEED_BATCHES)
+    return summary.read()
+
+
+def run_sales_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales by year and subtype, after rebuilding 2024 and 2025 with corrections."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    changes = spark.read.parquet(f"{data_dir}/valuation_changes.parquet")
+    folder = new_folder(spark, "register")
+    table = SalesByYear(spark, folder)
+    table.create(dated_sales(valuations, ISO_DATE_RULES))
+    register = ValuationRegister(spark, folder)
+    _follow_feed(register, valuations, changes, batches=1)
+    table.replace_years(dated_sales(register.current(), ISO_DATE_RULES), BACKFILL_YEARS)
+    return table.summary()

@@ -8,26 +8,33 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from parcelworks.changes.price_summary import PriceSummary
-from parcelworks.changes.register import EXPORT_BATCH
-from parcelworks.fx.monthly import HISTORY_START, dollar_rates
-from parcelworks.plans import jobs
+from parcelworks.changes.register import EXPORT_BATCH, PriceSummary
+from parcelworks.fx.exchange_rates import HISTORY_START, dollar_rates
 from parcelworks.plans.dashboard import DashboardModel
+from parcelworks.plans.jobs import (
+    query_saved_tables,
+    run_fx_download_job,
+    run_fx_job,
+    run_rental_job,
+    run_sales_job,
+)
 from parcelworks.plans.refresh import OUTPUTS, MarketRefresh
 from parcelworks.rentals.cleaning import RentalRules
 from parcelworks.reports import all_reports
 from parcelworks.sales.cleaning import SalesRules, dated_sales
 from parcelworks.sales.prices import price_benchmarks
-from parcelworks.session import build_session
-from parcelworks.sources.csv_files import write_csv
 from parcelworks.sources.deliveries import with_unknown_columns
-from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD, load_table
-from parcelworks.streaming.fx import CurrentRates
-from parcelworks.streaming.job import stream_files, stream_parquet
-from parcelworks.streaming.registry import CompletionTimes, DailyStatusCounts
-from parcelworks.streaming.rentals import DistinctListings
+from parcelworks.sources.outputs import write_csv
+from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD
+from parcelworks.streaming.feeds import (
+    CompletionTimes,
+    CurrentRates,
+    DailyStatusCounts,
+    DistinctListings,
+)
+from parcelworks.streaming.job import FILE_OPTIONS, stream_files
 from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFileIntake
-from parcelworks.workspace import stored
+from parcelworks.workspace import SETTINGS, stored
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -54,22 +61,22 @@ def _sales(spark: SparkSession, args: argparse.Namespace) -> None:
         infinite_prices=not args.null_for_zero_area,
     )
     types = _columns(spark, args, VALUATION_RECORD)
-    jobs.run_sales_job(spark, args.input, args.output, rules, types, single_file=args.single_file)
+    run_sales_job(spark, args.input, args.output, rules, types, single_file=args.single_file)
 
 
 def _rentals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn listing CSV files into table rental_data, rent reports and clean listings."""
     rules = RentalRules(cities=tuple(args.cities), min_rent=args.min_rent)
     types = _columns(spark, args, LISTING_RECORD)
-    jobs.run_rental_job(spark, args.input, args.output, rules, types)
+    run_rental_job(spark, args.input, args.output, rules, types)
 
 
 def _fx(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a Parquet archive of rate observations, or downloads, into the monthly rate table."""
     if args.downloads:
-        jobs.run_fx_download_job(spark, args.input, args.output, args.start, args.as_of)
+        run_fx_download_job(spark, args.input, args.output, args.start, args.as_of)
     else:
-        jobs.run_fx_job(spark.read.parquet(args.input), args.output, args.start, args.as_of)
+        run_fx_job(spark.read.parquet(args.input), args.output, args.start, args.as_of)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +87,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboards' facts and dimensions from a folder of tables; print their folder."""
     valuations, listings, observations = (
-        load_table(spark, args.input, name)
+        spark.read.parquet(f"{args.input}/{name}.parquet")
         for name in ("valuations", "rental_listings", "fx_observations")
     )
     rates = dollar_rates(observations, as_of=args.as_of)
@@ -102,14 +109,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if table is None:
         arrivals = stream_files(spark, args.input)
     else:
-        arrivals = stream_parquet(spark, args.input, SCHEMAS[table])
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**FILE_OPTIONS)
+        arrivals = reader.parquet(args.input)
     job(spark, args.output).start(arrivals, args.every).awaitTermination()
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Alert on arriving changes that are priced far from the benchmarks of an export."""
     benchmarks = stored(price_benchmarks(dated_sales(spark.read.parquet(args.export))))
-    arrivals = stream_parquet(spark, args.input, SCHEMAS["valuation_changes"])
+    schema = SCHEMAS["valuation_changes"]
+    arrivals = spark.readStream.schema(schema).options(**FILE_OPTIONS).parquet(args.input)
     PriceAlerts(spark, args.output, benchmarks).start(arrivals, args.every).awaitTermination()
 
 
@@ -124,7 +133,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL on the tables that earlier jobs saved in a folder; write CSV to a new folder."""
-    write_csv(jobs.query_saved_tables(spark, args.input, args.statement, args.values), args.output)
+    write_csv(query_saved_tables(spark, args.input, args.statement, args.values), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -192,4 +201,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelworks").setLevel(logging.INFO)
-    args.run(build_session(f"parcelworks {args.command}"), args)
+    builder = SparkSession.builder.appName(f"parcelworks {args.command}").config(map=SETTINGS)
+    args.run(builder.getOrCreate(), args)

@@ -1,13 +1,76 @@
 """Matching the portal's location names with the registry's area names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import tidy_key
-from parcelworks.operators.fuzzy import similar_texts
-from parcelworks.operators.rows import first_per_key
+from parcelworks.functions import tidy_key
+from parcelworks.operators.frames import first_per_key
 from parcelworks.workspace import materialize
 
+LONG_NAME = 48
+
+
+# An exact edit-distance join that is an equi-join.
+#
+# Two names within ``d`` edits can be made equal by deleting at most ``d`` characters from each, so
+# short names meet on those shortened forms. Only nearly equal names share one, however many have a
+# word in common. Long names have too many such forms; there, one of ``d + 1`` pieces of the right
+# name must occur unchanged, and almost in place, in the left one.
+
+
+def _shortened_forms(names: DataFrame, edits: int) -> DataFrame:
+    """Add a ``key`` row for each way to delete up to ``edits`` characters from ``text``."""
+    forms = names.withColumns({"key": F.col("text"), "gap": F.length("text") + 1})
+    for _ in range(edits):
+        # Deleting from right to left visits each set of places once; place 0 deletes nothing.
+        places = F.sequence(F.lit(0), F.greatest(F.col("gap") - 1, F.lit(0)))
+        shorter = F.when(F.col("gap") > 0, F.overlay("key", F.lit(""), "gap", 1))
+        forms = forms.withColumn("gap", F.explode(places))
+        forms = forms.withColumn("key", shorter.otherwise(F.col("key")))
+    return forms.select("text", F.xxhash64("key").alias("key"))
+
+
+def _pieces(names: DataFrame, edits: int, slack: int) -> DataFrame:
+    """Add a ``key`` row for each piece, shifted and for a total length off by up to ``slack``."""
+
+    def each(low: int, high: int) -> Column:
+        return F.explode(F.sequence(F.lit(low), F.lit(high)))
+
+    length = F.length("text") + F.col("longer")
+    width = F.floor(length / (edits + 1)).cast("int")
+    piece = F.substring("text", F.col("piece") * width + F.col("shift") + 1, width)
+    return (
+        names.withColumn("longer", each(-slack, slack))
+        .withColumn("shift", each(-slack, slack))
+        .withColumn("piece", each(0, edits))
+        .select("text", F.xxhash64(length, "piece", piece).alias("key"))
+    )
+
+
+def similar_texts(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
+    """Find all pairs within ``edits`` insertions, deletions and substitutions of code points.
+
+    Both inputs have a ``text`` column. Returns distinct ``left, right, edit_distance`` rows.
+    """
+
+    def keys(names: DataFrame, slack: int, name: str) -> DataFrame:
+        # A fixed partition count keeps Spark from packing the names into few tasks by their size
+        # before they multiply.
+        tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        texts = names.select("text").repartition(tasks, "text").distinct()
+        short = _shortened_forms(texts.where(F.length("text") <= LONG_NAME + slack), edits)
+        long = _pieces(texts.where(F.length("text") > LONG_NAME - slack), edits, slack)
+        return short.union(long).withColumnRenamed("text", name)
+
+    # Spark's size estimate ignores that multiplication too, so it must not choose a broadcast.
+    met = keys(left, edits, "left").join(keys(right, 0, "right").hint("merge"), "key")
+    distance = F.levenshtein("left", "right", edits)
+    close = met.where(distance >= 0).select("left", "right").distinct()
+    return close.withColumn("edit_distance", distance)
+
+
+# Matching the portal's location names with the registry's area names.
+
 
 def _distinct_names(df: DataFrame, name: str) -> DataFrame:
     """Count the rows of each tidied name, tidying each raw spelling only once."""
@@ -24,7 +87,8 @@ def match_locations(listings: DataFrame, valuations: DataFrame, max_edits: int =
     locations = _distinct_names(listings, "location")
     areas = _distinct_names(valuations, "area_name_en")
     # Most locations are spelt exactly like an area, and then no other area can be closer.
-    same = areas.selectExpr("text AS left", "text AS right", "0 AS edit_distance")
+    text = F.col("text")
+    same = areas.select(text.alias("left"), text.alias("right"), F.lit(0).alias("edit_distance"))
     close = similar_texts(locations.join(areas, "text", "left_anti"), areas, max_edits)
     candidates = (
         same.union(close)
@@ -38,3 +102,13 @@ def match_locations(listings: DataFrame, valuations: DataFrame, max_edits: int =
     )
     best = first_per_key(candidates, ["text"], ["edit_distance", "rarity", "area_name_en"])
     return locations.join(best, "text", "left").select("location", "area_name_en", "edit_distance")
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_location_area_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's area name for each of the portal's locations, despite small misspellings."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return match_locations(listings, valuations)

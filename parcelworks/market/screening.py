@@ -1,22 +1,103 @@
 """Every valued flat and villa, judged as a purchase to let."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.numbers import is_positive_finite
-from parcelworks.functions.text import tidy
-from parcelworks.market.yields import TYPE_SEGMENTS, segment_of, segment_sales
-from parcelworks.operators.joins import join_summary
-from parcelworks.operators.ranges import range_sums
-from parcelworks.operators.rows import last_per_key
-from parcelworks.rentals.cleaning import DEFAULT_RULES, RentalRules
-from parcelworks.sales.cleaning import with_unit_price
+from parcelworks.functions import is_positive_finite, tidy
+from parcelworks.market.returns import TYPE_SEGMENTS, segment_of, segment_sales
+from parcelworks.operators.frames import last_per_key
+from parcelworks.operators.ordering import in_order
+from parcelworks.rentals.cleaning import DEFAULT_RULES, RentalRules, city_rentals
+from parcelworks.sales.cleaning import dated_sales, with_unit_price
 from parcelworks.sales.trends import mix_adjusted_index
 from parcelworks.workspace import stored
 
+# At equal coordinates a range opens before a point and closes after it.
+_OPENS, _POINT, _CLOSES = range(3)
+
 _MARKET = ["area_name_en", "segment"]
 
 
+# Sums over the points that lie in each of many ranges, without pairing points with ranges.
+#
+# A group's distinct points are numbered in order and summed in aligned blocks of 1, 2, 4, ...
+# points. A range is covered by at most two blocks of each length, so its cost grows with the
+# logarithm of the points in it. Unlike a difference of running totals, this never subtracts: one
+# absurdly large value spoils only the ranges that hold it.
+
+
+def range_sums(
+    points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]
+) -> DataFrame:
+    """Give ``keys, low, high`` and the sums of ``values`` for each distinct range with a point.
+
+    ``ranges`` has ``keys``, ``low`` and ``high``. A point counts if it has the same keys and ``at``
+    lies between the two ends, both included. A null key, coordinate or end matches nothing.
+    """
+    span = [*keys, "low", "high"]
+    totals = [F.sum(name).alias(name) for name in values]
+    placed = _place(
+        points.groupBy(*keys, F.col(at).alias("_at")).agg(*totals).dropna(subset=[*keys, "_at"]),
+        ranges.select(*span).dropna().distinct(),
+        keys,
+    )
+    side, position = F.col("_side"), F.col("position")
+    blocks = (
+        placed.where(side == _POINT)
+        .withColumn("_level", _levels(F.col("group_size")))
+        .groupBy(*keys, "_level", _block_of(position - 1).alias("_block"))
+        .agg(*totals)
+    )
+    numbered = (
+        placed.where(side != _POINT)
+        .groupBy(*span)
+        .agg(
+            F.max(F.when(side == _OPENS, position)).alias("_start"),
+            F.max(F.when(side == _CLOSES, position)).alias("_stop"),
+        )
+    )
+    covered = _cover(stored(numbered)).join(stored(blocks), [*keys, "_level", "_block"])
+    return covered.groupBy(*span).agg(*totals)
+
+
+def _place(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put points and range ends in one order, in which ``position`` counts only the points."""
+    ends = ranges.withColumn("_side", F.explode(F.lit([_OPENS, _CLOSES]))).withColumn(
+        "_at", F.when(F.col("_side") == _OPENS, F.col("low")).otherwise(F.col("high"))
+    )
+    both = points.withColumn("_side", F.lit(_POINT)).unionByName(ends, allowMissingColumns=True)
+    both = stored(both.withColumn("_points", (F.col("_side") == _POINT).cast("long")))
+    return stored(in_order(both, keys, ["_at", "_side", "low", "high"], weight="_points"))
+
+
+def _levels(points: Column) -> Column:
+    """Give a row to each level whose blocks, of 2 ** level points, fit into so many points."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(points)) - 1))
+
+
+def _block_of(number: Column) -> Column:
+    return F.call_function("shiftright", number, F.col("_level"))
+
+
+def _cover(ranges: DataFrame) -> DataFrame:
+    """List the largest blocks that lie within the points ``_start`` to ``_stop - 1``."""
+    start, stop = F.col("_start"), F.col("_stop")
+    first, last = _block_of(start - 1) + 1, _block_of(stop) - 1
+    outermost = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
+    return (
+        ranges.where(start < stop)
+        .withColumn("_level", _levels(stop - start))
+        .where(first <= last)
+        .withColumn("_block", F.explode(outermost))
+        .where(F.col("_block").isNotNull())
+    )
+
+
+# Every valued flat and villa, judged as a purchase to let.
+
+
 def current_worths(sales: DataFrame) -> DataFrame:
     """Take each property's latest priced sale, and move its worth along the mix-adjusted index.
 
@@ -81,7 +162,7 @@ def buy_to_let_screen(
     )
     similar = range_sums(offers, homes, _MARKET, "size", ["listings", "above_floor", "rent"])
     expected_rent = F.col("rent") / F.col("listings")
-    return join_summary(homes, similar, [*_MARKET, "low", "high"], "left").select(
+    return homes.join(stored(similar), [*_MARKET, "low", "high"], "left").select(
         "property_id",
         "row_id",
         "current_worth",
@@ -90,3 +171,13 @@ def buy_to_let_screen(
         expected_rent.alias("expected_rent"),
         F.try_divide(expected_rent, "current_worth").alias("gross_yield"),
     )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_buy_to_let_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valued flat's and villa's worth today, the rent of similar listings, and the yield."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return buy_to_let_screen(dated_sales(valuations), city_rentals(listings))

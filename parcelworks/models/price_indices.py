@@ -3,12 +3,13 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.numbers import constant_array
+from parcelworks.functions import constant_array
 from parcelworks.operators.regression import fit_within_groups, linked_to_first
-from parcelworks.sales.cleaning import with_unit_price
+from parcelworks.sales.cleaning import dated_sales, with_unit_price
+from parcelworks.sales.trends import run_repeat_sale_pairs
 from parcelworks.workspace import materialize
 
 _MAX_PASSES = 200
@@ -132,3 +133,17 @@ def repeat_sales_index(pairs: DataFrame, threshold: float = 0.2) -> DataFrame:
     ]
     schema = "quarter_start date, pairs bigint, price_index double"
     return pairs.sparkSession.createDataFrame(rows, schema)
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarterly index from repeated valuations of the same properties, robust against slips."""
+    return repeat_sales_index(run_repeat_sale_pairs(spark, data_dir))
+
+
+def run_area_year_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each area is worth, separated from how the whole market moved."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return area_year_effects(dated_sales(valuations))

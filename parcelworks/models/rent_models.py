@@ -1,19 +1,32 @@
 """What makes a rent: a hedonic regression, a rent-band classifier and market segments."""
 
 import datetime as dt
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.dates import parse_date
-from parcelworks.functions.numbers import if_positive_finite, is_finite, is_positive_finite
-from parcelworks.functions.text import tidy
-from parcelworks.operators.clustering import k_means, nearest_centre
-from parcelworks.operators.joins import join_summary
+from parcelworks.functions import (
+    earth_point,
+    great_circle_m,
+    if_positive_finite,
+    is_finite,
+    is_on_map,
+    is_positive_finite,
+    nan_to_null,
+    parse_date,
+    tidy,
+    tidy_key,
+)
+from parcelworks.operators.frames import null_nans
 from parcelworks.operators.regression import fit_within_groups
-from parcelworks.workspace import materialize, new_folder
+from parcelworks.rentals.cleaning import market_listings
+from parcelworks.workspace import materialize, new_folder, stored
 
 RENT_BANDS = ("Low", "Medium", "High")
 # The number of listings at which a location's own evidence gets half its weight.
@@ -21,6 +34,129 @@ LOCATION_PRIOR = 1.0
 # The columns that the classifier takes as categories.
 _KINDS = ("beds", "baths", "type", "furnishing", "city")
 
+MIN_PEERS = 5
+# Where each signal alone makes a score of one half.
+RENT_FACTOR = 2.5
+SIZE_FACTOR = 2.5
+STATED_RATE_FACTOR = 1.25
+ROOM_DIFFERENCE = 3
+DISTANCE_M = 10_000
+POSTINGS = 10
+# The strength of a rent, size or position that cannot be true at all.
+_IMPOSSIBLE = 2.0
+
+RENT_BAND_CUTOFF = dt.date(2025, 1, 1)
+
+
+# Repeatable k-means.
+#
+# Spark's own k-means seeds itself from how the input happens to be partitioned and starts only
+# once. Here many starts advance together, each pass over all points serving every one of them.
+# Their k-means++ seeds are drawn by hashes of the points, so the partitioning makes no difference.
+
+
+def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
+    """Give the number, from 0, of the centre nearest to each row."""
+    ranked = []
+    for number, centre in enumerate(centres.tolist()):
+        gap = sum(F.pow(F.col(name) - at, 2) for name, at in zip(features, centre))
+        ranked.append(F.struct(gap.alias("gap"), F.lit(number).alias("centre")))
+    return F.array_min(F.array(*ranked))["centre"]
+
+
+def _measure(points: DataFrame, running: dict[int, tuple], lots: Column) -> list[Row]:
+    """Measure each start's centres, of which those not yet placed are infinitely far away.
+
+    ``sums`` has the cost, the weight that the previous centres assigned differently, and for each
+    centre its weighted coordinates and its weight. ``drawn`` is a point picked with a chance in
+    proportion to its weighted squared distance, after the key that it won with.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            at, lot = (
+                batch[c].flatten().to_numpy().reshape(len(batch), -1) for c in ("at", "lots")
+            )
+            weight = batch["weight"].to_numpy()
+            weighted = weight[:, None] * np.column_stack([at, np.ones(len(at))])
+            for start, both in running.items():
+                gaps, old_gaps = (((at[:, None] - centres) ** 2).sum(axis=2) for centres in both)
+                owner = gaps.argmin(axis=1)
+                pull = weight * np.nan_to_num(gaps.min(axis=1), posinf=1)
+                totals = (owner == np.arange(gaps.shape[1])[:, None]) @ weighted
+                sums = np.append([pull.sum(), weight @ (owner != old_gaps.argmin(axis=1))], totals)
+                keys = np.divide(lot[:, start], pull, out=np.full(len(at), np.inf), where=pull > 0)
+                drawn = np.append(keys.min(), at[keys.argmin()])
+                yield pa.record_batch({"start": [start], "sums": [sums], "drawn": [drawn]})
+
+    k, dimensions = next(iter(running.values()))[0].shape
+    sums = [F.sum(F.col("sums")[i]) for i in range(2 + k * (dimensions + 1))]
+    return (
+        points.withColumn("lots", lots)
+        .mapInArrow(measure, "start long, sums array<double>, drawn array<double>")
+        .groupBy("start")
+        .agg(F.array(*sums), F.min("drawn"))
+        .collect()
+    )
+
+
+def _lots(starts: int, number: int, seed: int) -> Column:
+    """Hash each point to one exponentially distributed lot per start, anew in each pass."""
+
+    def lot(start: Column) -> Column:
+        hashed = F.xxhash64("at", start, F.lit(number), F.lit(seed))
+        return -F.ln((F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52)
+
+    return F.transform(F.sequence(F.lit(1), F.lit(starts)), lot)
+
+
+def k_means(
+    points: DataFrame,
+    features: Sequence[str],
+    weight: str,
+    k: int,
+    *,
+    starts: int = 12,
+    tolerance: float = 0.005,
+    max_passes: int = 1_000,
+    seed: int = 42,
+) -> np.ndarray:
+    """Find ``k`` centres, or one per point if there are fewer, for distinct weighted points.
+
+    Every centre is the nearest of some point: one that loses all its points is seeded anew. A start
+    has settled once moving its centres to their points' means reassigns at most ``tolerance`` of
+    the weight, and the cheapest start wins. It is an error if one is still moving after
+    ``max_passes``. ``points`` is read in each pass.
+    """
+    at = F.array(*features).cast("array<double>").alias("at")
+    points = points.select(at, F.col(weight).cast("double").alias("weight"))
+    if points.isEmpty():
+        return np.zeros((1, len(features)))
+    unplaced = np.full((k, len(features)), np.inf)
+    running, settled = dict.fromkeys(range(starts), (unplaced, unplaced)), []
+    for number in range(max_passes):
+        lots = _lots(starts, number, seed)
+        for start, (cost, moved, *totals), (key, *drawn) in _measure(points, running, lots):
+            (centres, previous), totals = running.pop(start), np.reshape(totals, (k, -1))
+            in_use = np.isfinite(centres[:, 0]) & (totals[:, -1] > 0)
+            # Nine decimals hide the order in which Spark happened to add.
+            mean_cost = round(cost / totals[:, -1].sum(), 9)
+            if key == np.inf:
+                settled.append((mean_cost, start, centres[in_use]))
+            elif not in_use.all():
+                is_next = (np.arange(k) == in_use.argmin())[:, None]
+                running[start] = np.where(is_next, drawn, centres), unplaced
+            elif previous is not unplaced and moved <= tolerance * totals[:, -1].sum():
+                settled.append((mean_cost, start, centres))
+            else:
+                running[start] = (totals[:, :-1] / totals[:, -1:]).round(9), centres
+        if not running:
+            return min(settled)[2]
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")
+
+
+# What makes a rent: a hedonic regression, a rent-band classifier and market segments.
+
 
 def hedonic_rent_regression(listings: DataFrame) -> DataFrame:
     """Regress the log rent of clean listings on size, rooms and furnishing within locations."""
@@ -62,14 +198,14 @@ def _labelled_homes(listings: DataFrame, cutoff: dt.date) -> DataFrame:
 
 def _with_size_and_standing(homes: DataFrame) -> DataFrame:
     """Add the centred log ``size``, and how much higher a location is banded than size explains."""
-    examples = homes.where("is_example")
+    examples = homes.where(F.col("is_example"))
     by_size = F.try_divide(F.covar_pop("band", "log_size"), F.var_pop("log_size"))
     usual_band, usual_size, slope = examples.agg(F.avg("band"), F.avg("log_size"), by_size).first()
     size = F.coalesce(F.col("log_size") - usual_size, F.lit(0.0))
     surplus = F.sum(F.col("band") - usual_band - (slope or 0) * size)
     standing = F.round(surplus / (F.count("*") + LOCATION_PRIOR), 6).alias("standing")
     standings = examples.groupBy("location").agg(standing)
-    return join_summary(homes.withColumn("size", size), standings, ["location"], "left")
+    return homes.withColumn("size", size).join(stored(standings), "location", "left")
 
 
 def fit_band_model(examples: DataFrame) -> LogisticRegressionModel:
@@ -87,14 +223,15 @@ def classify_rent_bands(listings: DataFrame, cutoff: dt.date) -> DataFrame:
     Locations are too many for a coefficient each, so each enters as one number, its standing.
     """
     homes = materialize(_labelled_homes(listings, cutoff))
-    if homes.where("is_example").isEmpty():
+    if homes.where(F.col("is_example")).isEmpty():
         return homes.limit(0).select("row_id", "label", F.col("label").alias("predicted_category"))
     hasher = FeatureHasher(inputCols=["size", "standing", *_KINDS], outputCol="x", numFeatures=1024)
     described = hasher.transform(_with_size_and_standing(homes))
     # Reloading sheds the training summary, which would send the whole session to every task.
     model_path = new_folder(listings.sparkSession, "rent-band-model")
-    fit_band_model(described.where("is_example")).save(model_path)
-    scored = LogisticRegressionModel.load(model_path).transform(described.where("NOT is_example"))
+    fit_band_model(described.where(F.col("is_example"))).save(model_path)
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(described.where(~F.col("is_example")))
     predicted = F.get(F.lit(list(RENT_BANDS)), F.col("prediction").cast("int"))
     return scored.select("row_id", "label", predicted.alias("predicted_category"))
 
@@ -118,3 +255,112 @@ def market_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
     cheapest_first = [number for number, _ in sorted(mean_rents.collect(), key=lambda r: r[::-1])]
     segment = F.array_position(F.lit(cheapest_first).cast("array<int>"), cluster).cast("int")
     return rows.withColumns(scaled).select("row_id", segment.alias("segment"))
+
+
+# Scores for listings that look like bait or typing slips.
+#
+# There are no confirmed cases to learn from, so each signal measures how far a listing lies from
+# its peers, in units in which 1 is the edge of the plausible. The signals are combined as
+# independent doubts: one strong one is enough, and several weak ones add up.
+
+
+def _peer_medians(homes: DataFrame, key: str, names: list[str]) -> DataFrame:
+    medians = (
+        F.when(F.count(name) >= MIN_PEERS, F.percentile_approx(name, 0.5)).alias(f"{key}_{name}")
+        for name in names
+    )
+    return homes.groupBy(key).agg(*medians)
+
+
+def _signals() -> dict[str, Column]:
+    def off_by(value: str, usual: Column, factor: float) -> Column:
+        return F.abs(F.log(value) - F.log(usual)) / math.log(factor)
+
+    def unless(impossible: Column, strength: Column) -> Column:
+        return F.when(impossible, _IMPOSSIBLE).otherwise(strength)
+
+    distance = great_circle_m(
+        earth_point("latitude", "longitude"), earth_point("location_latitude", "location_longitude")
+    )
+    return {
+        "rent": unless(F.isnull("rent"), off_by("rate", F.col("location_rate"), RENT_FACTOR)),
+        "size": unless(F.isnull("size"), off_by("size", F.col("beds_size"), SIZE_FACTOR)),
+        "stated_rate": off_by("stated_rate", F.col("rent") / F.col("size"), STATED_RATE_FACTOR),
+        "rooms": F.abs(F.col("baths") - F.col("beds_baths")) / ROOM_DIFFERENCE,
+        "position": unless(F.col("off_map"), distance / DISTANCE_M),
+        "reposting": F.col("postings") / POSTINGS,
+    }
+
+
+def _doubt(strength: Column) -> Column:
+    """Turn a signal into a number from 0 to 1 that rises steeply around 1; unknown is 0."""
+    return 1 - 1 / (1 + F.pow(F.coalesce(nan_to_null(strength), F.lit(0)), 4))
+
+
+def suspicious_listing_scores(listings: DataFrame) -> DataFrame:
+    """Give each raw listing a ``score`` from 0 to 1, its ``main_signal`` and each signal's doubt.
+
+    The signals are the yearly rent per square foot against the location's, size and bathrooms
+    against homes with as many bedrooms, the portal's rate against rent over size, the distance
+    from the location's centre, and how often the home is posted.
+    """
+    home = ["address", "beds", "size"]
+    rent, size = if_positive_finite("rent"), if_positive_finite("area_in_sqft")
+    payments = F.when(tidy("frequency") == "Monthly", 12).otherwise(1)
+    homes = materialize(
+        null_nans(listings).select(
+            "row_id",
+            "beds",
+            F.col("baths").cast("double"),
+            rent.alias("rent"),
+            size.alias("size"),
+            (rent * payments / size).alias("rate"),
+            if_positive_finite("rent_per_sqft").alias("stated_rate"),
+            (~is_on_map()).alias("off_map"),
+            *(F.when(is_on_map(), F.col(axis)).alias(axis) for axis in ("latitude", "longitude")),
+            *(tidy_key(name).alias(name) for name in ("address", "location")),
+        )
+    )
+    by_beds = _peer_medians(homes, "beds", ["size", "baths"])
+    by_location = _peer_medians(homes, "location", ["rate", "latitude", "longitude"])
+    by_home = homes.groupBy(*home).agg(F.count("*").alias("postings"))
+    compared = homes
+    for summary, keys in ((by_beds, ["beds"]), (by_location, ["location"]), (by_home, home)):
+        compared = compared.join(stored(summary), keys, "left")
+    signals = _signals()
+    doubts = [f"{name}_doubt" for name in signals]
+    scored = compared.select("row_id", *map(_doubt, signals.values())).toDF("row_id", *doubts)
+    strongest = F.array_position(F.array(*doubts), F.greatest(*doubts)).cast("int")
+    return scored.select(
+        "row_id",
+        (1 - math.prod(1 - F.col(doubt) for doubt in doubts)).alias("score"),
+        F.element_at(F.lit(list(signals)), strongest).alias("main_signal"),
+        *doubts,
+    )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_hedonic_rent_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What size, bedrooms, bathrooms and furnishing add to rent, holding location constant."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return hedonic_rent_regression(market_listings(listings))
+
+
+def run_rent_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted rent band of every unlabelled listing and of those posted from 2025 on."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return classify_rent_bands(listings, RENT_BAND_CUTOFF)
+
+
+def run_rental_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six market segments of the clean listings, by rent, size and bedrooms."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return market_segments(market_listings(listings))
+
+
+def run_suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each listing is bait or mistyped, and why."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return suspicious_listing_scores(listings)

@@ -13,12 +13,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.numbers import constant_array
-from parcelworks.operators.joins import join_summary
-from parcelworks.operators.quantiles import exact_median
+from parcelworks.functions import constant_array
+from parcelworks.operators.ordering import exact_median
 from parcelworks.operators.regression import fit_within_groups
-from parcelworks.sales.cleaning import with_unit_price
-from parcelworks.workspace import materialize, stored
+from parcelworks.sales.cleaning import dated_sales, with_unit_price
+from parcelworks.workspace import materialize, new_folder, stored
 
 # The market is expected to grow as in its last three years.
 OUTLOOK_YEARS = 3
@@ -28,6 +27,10 @@ SLIP = math.log(10) / 2
 DRIFT_PRIOR = 250.0
 PROPERTY_PRIOR = 0.5
 
+# Each model learns from what lies before its cutoff, so that what follows can test it.
+VALUATION_CUTOFF = dt.date(2024, 1, 1)
+FORECAST_CUTOFF = dt.date(2024, 6, 1)
+
 
 def _log_price() -> Column:
     return F.log("actual_worth") - F.log("actual_area")
@@ -119,7 +122,7 @@ def _without_slips(sales: DataFrame) -> DataFrame:
         F.percentile_approx(F.rint(10 * _log_price()) / 10, 0.5).alias("typical")
     )
     is_plausible = F.abs(_log_price() - F.col("typical")) < SLIP
-    compared = join_summary(sales, medians, ["area_name_en"])
+    compared = sales.join(stored(medians), "area_name_en")
     return materialize(compared.where(is_plausible).drop("typical"))
 
 
@@ -257,3 +260,20 @@ def forecast_area_prices(
         "month_start",
         _amount(F.col("present") + trend("month_start")).alias("forecast_worth_per_sqft"),
     )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_automated_valuation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales from 2024 on, appraised by a saved model of the earlier ones."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return appraise_later_sales(
+        dated_sales(valuations), VALUATION_CUTOFF, new_folder(spark, "valuation-model")
+    )
+
+
+def run_area_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each established area's price per square foot for the twelve months from June 2024."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return forecast_area_prices(dated_sales(valuations), FORECAST_CUTOFF)

@@ -9,16 +9,15 @@ The input is read up to three times, so an expensive one should be materialised
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from parcelworks.functions.numbers import constant_array
-from parcelworks.operators.joins import join_null_safe
-from parcelworks.session import shuffle_partitions
+from parcelworks.functions import ColumnOrName, as_column, constant_array
+from parcelworks.operators.frames import join_null_safe
 from parcelworks.workspace import materialize
 
 SLICES_PER_TASK = 16
@@ -35,7 +34,8 @@ _TASK = "_task"
 def _sample(df: DataFrame, columns: Sequence[str]) -> list[Row]:
     """Draw distinct points uniformly; return each one's first value and JSON text, ascending."""
     spark = df.sparkSession
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
     size = min(SLICES_PER_TASK * tasks, MAX_CUTS)
     digest = F.xxhash64(*columns)
     lanes = df.groupBy(F.pmod(digest, size))
@@ -79,7 +79,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_label")
     offsets = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
     total = max(sum(sizes.values()), 1)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, min(shuffle_partitions(df.sparkSession), total // MIN_TASK_ROWS))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(cores, min(partitions, total // MIN_TASK_ROWS))
     before = F.get(constant_array(offsets), _SLICE).cast("long")
     dealt = sliced.withColumn(_TASK, (before / total * tasks).cast("int"))
     label = before + F.row_number().over(Window.partitionBy(_TASK, _SLICE).orderBy(*order_by))
@@ -179,3 +180,57 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     below = F.col("position") - F.col("count")
     ranked = in_order(counts, keys, [value], weight="count")
     return ranked.select(*keys, value, below.alias("rows_below"), "group_size")
+
+
+# Exact quantiles for groups of any size.
+#
+# Spark's ``percentile`` and ``median`` hold a group's values in one task's memory. Here equal
+# values are first counted together, the distinct ones are ranked slice by slice, and an ordinary
+# aggregate picks those at the wanted ranks.
+
+
+def _quantile(share: float) -> Column:
+    rank = share * (F.col("group_size") - 1)
+    lower = F.min(F.when(F.col("position") > F.floor(rank), F.col("_value")))
+    upper = F.min(F.when(F.col("position") > F.ceil(rank), F.col("_value")))
+    between = F.max(rank) % 1
+    return F.when(lower == upper, lower).otherwise(lower * (1 - between) + upper * between)
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    quantiles: Mapping[str, float],
+    *,
+    count_as: str | None = None,
+    sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Give one row per group with the named ``quantiles`` of its non-null values.
+
+    Quantile q lies at position q(n - 1) of the sorted values, interpolated linearly. The number
+    of values (``count_as``) and ``sums`` over the same rows come at no extra pass.
+    """
+    totals = {"_rows": F.lit(1), **(sums or {})}
+    valued = df.withColumn("_value", as_column(value)).where(F.col("_value").isNotNull())
+    counted = valued.groupBy(*keys, "_value").agg(
+        *(F.sum(amount).alias(name) for name, amount in totals.items())
+    )
+    ranked = in_order(materialize(counted), keys, ["_value"], weight="_rows")
+    result = ranked.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in totals),
+        *(_quantile(share).alias(name) for name, share in quantiles.items()),
+    )
+    return result.withColumnRenamed("_rows", count_as) if count_as else result.drop("_rows")
+
+
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    name: str,
+    *,
+    count_as: str | None = None,
+) -> DataFrame:
+    """Give each group's median; that of an even count is the mean of the middle two."""
+    return exact_quantiles(df, keys, value, {name: 0.5}, count_as=count_as)

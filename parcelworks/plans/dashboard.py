@@ -11,14 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.dates import parse_date
-from parcelworks.operators.columns import conform
-from parcelworks.operators.joins import join_null_safe
+from parcelworks.functions import parse_date
+from parcelworks.fx.exchange_rates import REPORT_DATE, dollar_rates
+from parcelworks.operators.frames import conform, join_null_safe
 from parcelworks.operators.ordering import number_rows
 from parcelworks.rentals.cleaning import RentalRules, market_listings
 from parcelworks.sales.cleaning import SalesRules, dated_sales
 from parcelworks.sources import filesystem
-from parcelworks.workspace import stored
+from parcelworks.workspace import new_folder, stored
 
 SALES, LISTINGS, AREAS, MONTHS = TABLES = ("fact_sales", "fact_listings", "dim_area", "dim_month")
 # The key of the area without a name, and of the month of listings without a readable date.
@@ -77,7 +77,8 @@ class DashboardModel:
     def published_folder(self) -> str | None:
         """Name the folder of the newest refresh that passed its checks, if there is one."""
         folders = (f"{self.path}/{_PREFIX}{n}" for n in sorted(self._versions(), reverse=True))
-        return next((f for f in folders if filesystem.exists(self.spark, f"{f}/{_PUBLISHED}")), None)
+        published = (f for f in folders if filesystem.exists(self.spark, f"{f}/{_PUBLISHED}"))
+        return next(published, None)
 
     def tables(self) -> dict[str, DataFrame]:
         """Open the published tables, all of one refresh, by name."""
@@ -159,6 +160,21 @@ def _area_dimension(cells: DataFrame, known: DataFrame) -> DataFrame:
 
 def _month_dimension(cells: DataFrame, rates: DataFrame) -> DataFrame:
     """List the months that have facts or rates, with the rates dated on their first day."""
-    monthly = rates.where(F.dayofmonth("obs_date") == 1).withColumnRenamed("obs_date", "month_start")
+    monthly = rates.where(F.dayofmonth("obs_date") == 1)
+    monthly = monthly.withColumnRenamed("obs_date", "month_start")
     months = cells.select("month_start").distinct().join(monthly, "month_start", "full")
     return months.select(_month_key(), "*")
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboards' facts and dimensions, published and then summed up by area and month."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    rates = dollar_rates(observations, as_of=REPORT_DATE)
+    model = DashboardModel(spark, new_folder(spark, "dashboard"))
+    model.refresh(valuations, listings, rates)
+    return model.by_area_and_month()

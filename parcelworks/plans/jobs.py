@@ -5,6 +5,7 @@ several jobs can share a folder.
 """
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,31 +13,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.currencies import SERIES_CURRENCIES
-from parcelworks.fx.monthly import HISTORY_START, dollar_rates, with_calendar_labels
-from parcelworks.fx.publishing import save_monthly_fx
-from parcelworks.operators.profile import null_counts
-from parcelworks.rentals import cleaning as rentals
-from parcelworks.rentals import overview
-from parcelworks.sales import cleaning as sales
-from parcelworks.sales.publishing import (
+from parcelworks.functions import ALL_DATE_LAYOUTS, MIXED_LAYOUTS
+from parcelworks.fx.exchange_rates import (
+    HISTORY_START,
+    REPORT_DATE,
+    MissingSeriesError,
+    dollar_rates,
+    downloaded_rates,
+    read_downloads,
+    save_monthly_fx,
+    unusable_downloads,
+    with_calendar_labels,
+)
+from parcelworks.operators.frames import null_counts
+from parcelworks.rentals import cleaning
+from parcelworks.rentals.cleaning import (
+    RENTALS_TABLE,
+    RentalRules,
+    city_rentals,
+    distinct_rentals,
+    label_by_rent,
+    tidy_rentals,
+)
+from parcelworks.rentals.rents import average_rent, lowest_rent_levels, rent_summary_by_city
+from parcelworks.sales.cleaning import (
+    CLEAN_SALE_TYPES,
+    DEFAULT_RULES,
     SALES_TABLE,
+    SalesRules,
+    clean_sales,
+    incomplete_sales,
     load_clean_sales,
+    report_misfit_dates,
     save_clean_sales,
+    settle_layout,
     yearly_average_price,
 )
 from parcelworks.sales.quality import category_counts
-from parcelworks.sources import filesystem, fx_downloads
-from parcelworks.sources.catalog import replace_table, run_sql
-from parcelworks.sources.csv_files import write_single_csv
+from parcelworks.sources import filesystem
+from parcelworks.sources.archive import restore_files
 from parcelworks.sources.deliveries import (
     DELIVERY_ORDER,
     folder_value,
     hidden_files,
     read_deliveries,
 )
-from parcelworks.sources.outputs import replace_csv, set_aside
+from parcelworks.sources.outputs import (
+    read_csv,
+    replace_csv,
+    replace_table,
+    set_aside,
+    write_single_csv,
+)
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
-from parcelworks.workspace import materialize
+from parcelworks.workspace import materialize, new_folder
+
+logger = logging.getLogger(__name__)
 
 
 def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> None:
@@ -55,26 +87,26 @@ def _take_deliveries(
 
 
 def export_sales_file(
-    valuations: DataFrame, path: str, rules: sales.SalesRules = sales.DEFAULT_RULES
+    valuations: DataFrame, path: str, rules: SalesRules = DEFAULT_RULES
 ) -> int:
     """Write the clean sales as one ordered CSV file; return how many dates fit no layout."""
-    rules = sales.settle_layout(valuations, rules)
-    clean = sales.clean_sales(valuations, rules)
+    rules = settle_layout(valuations, rules)
+    clean = clean_sales(valuations, rules)
     write_single_csv(clean.drop(*rules.order_by), path, label="row_label")
-    return sales.report_misfit_dates(valuations, rules)
+    return report_misfit_dates(valuations, rules)
 
 
 def publish_sales(
-    valuations: DataFrame, output_dir: str, rules: sales.SalesRules = sales.DEFAULT_RULES
+    valuations: DataFrame, output_dir: str, rules: SalesRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Turn raw valuations into the clean CSV, ``sales_data`` and four reports.
 
     These are the two yearly prices, the category counts and the valuations still in progress.
     Returns the table and the reports by name.
     """
-    rules = sales.settle_layout(valuations, rules)
-    sales.report_misfit_dates(valuations, rules)
-    saved = save_clean_sales(sales.clean_sales(valuations, rules), output_dir, rules.order_by)
+    rules = settle_layout(valuations, rules)
+    report_misfit_dates(valuations, rules)
+    saved = save_clean_sales(clean_sales(valuations, rules), output_dir, rules.order_by)
     table = replace_table(load_clean_sales(valuations.sparkSession, saved), SALES_TABLE, output_dir)
     reports = {
         "avg_price_by_year_subtype": yearly_average_price(table, "property_sub_type_en"),
@@ -82,7 +114,7 @@ def publish_sales(
         "sales_category_counts": category_counts(valuations, rules),
     }
     _save_reports(reports, output_dir)
-    incomplete = sales.incomplete_sales(valuations, rules).drop(*rules.order_by)
+    incomplete = incomplete_sales(valuations, rules).drop(*rules.order_by)
     replace_csv(incomplete, f"{output_dir}/reports", "incomplete_sales", label="row_label")
     return {SALES_TABLE: table, **reports, "incomplete_sales": incomplete}
 
@@ -91,7 +123,7 @@ def run_sales_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    rules: sales.SalesRules = sales.DEFAULT_RULES,
+    rules: SalesRules = DEFAULT_RULES,
     types: str = VALUATION_RECORD,
     *,
     single_file: bool = False,
@@ -108,31 +140,31 @@ def run_sales_job(
 
 
 def publish_rentals(
-    listings: DataFrame, output_dir: str, rules: rentals.RentalRules = rentals.DEFAULT_RULES
+    listings: DataFrame, output_dir: str, rules: RentalRules = cleaning.DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Turn raw listings into ``rental_data``, four reports and the clean CSV for dashboards.
 
     Returns the table, the reports and ``clean_rentals``, with each listing's origin, by name.
     """
-    table = replace_table(rentals.city_rentals(listings, rules), rentals.RENTALS_TABLE, output_dir)
-    distinct = materialize(rentals.distinct_rentals(table, rules))
+    table = replace_table(city_rentals(listings, rules), RENTALS_TABLE, output_dir)
+    distinct = materialize(distinct_rentals(table, rules))
     reports = {
-        "rent_summary_by_city": overview.rent_summary_by_city(table),
-        "lowest_rent_levels": overview.lowest_rent_levels(table, order_by=rules.order_by),
-        "average_rent": overview.average_rent(table),
+        "rent_summary_by_city": rent_summary_by_city(table),
+        "lowest_rent_levels": lowest_rent_levels(table, order_by=rules.order_by),
+        "average_rent": average_rent(table),
         "rental_null_counts": null_counts(distinct.drop(*rules.order_by)),
     }
     _save_reports(reports, output_dir)
-    clean = rentals.label_by_rent(rentals.tidy_rentals(distinct), rules)
+    clean = label_by_rent(tidy_rentals(distinct), rules)
     replace_csv(clean.drop(*rules.order_by), output_dir, "clean_rentals_csv", label="row_label")
-    return {rentals.RENTALS_TABLE: table, "clean_rentals": clean, **reports}
+    return {RENTALS_TABLE: table, "clean_rentals": clean, **reports}
 
 
 def run_rental_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    rules: rentals.RentalRules = rentals.DEFAULT_RULES,
+    rules: RentalRules = cleaning.DEFAULT_RULES,
     types: str = LISTING_RECORD,
 ) -> dict[str, DataFrame]:
     """Run ``publish_rentals`` on a folder of delivered files, setting malformed records aside."""
@@ -170,10 +202,10 @@ def run_fx_download_job(
     For each date the last file wins: by a ``fetched_at=<yyyyMMddHHmmss...>`` folder on its path, if
     there is one, then by ``file_id`` and path.
     """
-    files = fx_downloads.read_downloads(spark, input_dir, list(SERIES_CURRENCIES))
-    set_aside(fx_downloads.unusable_downloads(files), output_dir, "unusable_downloads")
+    files = read_downloads(spark, input_dir, list(SERIES_CURRENCIES))
+    set_aside(unusable_downloads(files), output_dir, "unusable_downloads")
     origin = F.struct(folder_value("fetched_at"), "file_id", "file_path", "line_no").alias("origin")
-    rates = fx_downloads.downloaded_rates(files, start, as_of)
+    rates = downloaded_rates(files, start, as_of)
     observations = rates.select("series_id", "obs_date", "value", origin)
     return run_fx_job(observations, output_dir, start, as_of, newest_by="origin")
 
@@ -186,12 +218,82 @@ def query_saved_tables(
     They are opened as read-only views in a session of their own, so no catalog is needed or
     changed. ``values`` are bound to the statement's ``?`` markers.
     """
-    names = (SALES_TABLE, rentals.RENTALS_TABLE)
+    names = (SALES_TABLE, RENTALS_TABLE)
     saved = [name for name in names if filesystem.exists(spark, f"{output_dir}/{name}")]
     if not saved:
         raise FileNotFoundError(f"{output_dir} holds neither {' nor '.join(names)}")
     session = spark.newSession()
     for name in saved:
         # A view of the bare files would accept an INSERT.
-        session.read.parquet(f"{output_dir}/{name}").where("true").createTempView(name)
-    return run_sql(session, statement, values)
+        session.read.parquet(f"{output_dir}/{name}").where(F.lit(True)).createTempView(name)
+    return session.sql(statement, args=list(values))
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_sales_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales job on the archived valuation files; both price reports in one table."""
+    valuation_files = spark.read.parquet(f"{data_dir}/valuation_files.parquet")
+    deliveries = restore_files(valuation_files)
+    outputs = run_sales_job(spark, deliveries, new_folder(spark, "sales"))
+    by_subtype, by_area = (
+        outputs[f"avg_price_by_year_{report}"].select(F.lit(report), "*")
+        for report in ("subtype", "area")
+    )
+    return by_subtype.union(by_area).toDF("report", "year", "group_name", "average_sales_price")
+
+
+def run_sales_files_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales job's saved category counts, and its unfinished valuations by status and date."""
+    valuation_files = spark.read.parquet(f"{data_dir}/valuation_files.parquet")
+    folder = new_folder(spark, "sales")
+    run_sales_job(spark, restore_files(valuation_files), folder)
+    counts = read_csv(spark, f"{folder}/reports/sales_category_counts", "row_count bigint")
+    incomplete = read_csv(spark, f"{folder}/reports/incomplete_sales")
+    values = incomplete.unpivot([], ["row_status_code", "instance_date"], "name", "value").dropna()
+    return counts.union(values.groupBy(F.lit("incomplete"), "name", "value").count())
+
+
+def run_sales_single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales as one CSV file, read back; dates in any layout, no infinite prices."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    rules = SalesRules(
+        date_layout=MIXED_LAYOUTS, date_layouts=ALL_DATE_LAYOUTS, infinite_prices=False
+    )
+    path = f"{new_folder(spark, 'export')}/clean_sales.csv"
+    export_sales_file(valuations, path, rules)
+    exported = read_deliveries(spark, path, f"row_label bigint, {CLEAN_SALE_TYPES}")
+    return exported.records.drop("file_id", "file_path")
+
+
+def run_rental_files_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental job on the archived listing files; the exported listings and their origin."""
+    listing_files = spark.read.parquet(f"{data_dir}/listing_files.parquet")
+    deliveries = restore_files(listing_files)
+    outputs = run_rental_job(spark, deliveries, new_folder(spark, "rentals"))
+    return outputs["clean_rentals"].drop("file_path")
+
+
+def run_monthly_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange-rate job: one row per month with nine currencies per dollar, saved as CSV."""
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    return run_fx_job(observations, new_folder(spark, "fx"), as_of=REPORT_DATE)
+
+
+def run_fx_files_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange-rate job on the archived downloads; ``saved`` only if every series arrived."""
+    fx_files = spark.read.parquet(f"{data_dir}/fx_files.parquet")
+    archive = fx_files.where(F.col("series_id").isin(*SERIES_CURRENCIES))
+    stamped = archive.withColumn(
+        "fetched_at", F.translate(F.col("fetched_at").cast("string"), "-: ", "")
+    )
+    downloads = restore_files(stamped, ["series_id", "fetched_at", "file_id"])
+    try:
+        table = run_fx_download_job(
+            spark, downloads, new_folder(spark, "fx"), as_of=REPORT_DATE
+        )
+    except MissingSeriesError as failure:
+        logger.error("the rate table was not saved: %s", failure)
+        return with_calendar_labels(failure.rates).withColumn("saved", F.lit(False))
+    return table.withColumn("saved", F.lit(True))

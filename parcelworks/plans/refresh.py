@@ -14,21 +14,36 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.fx.monthly import dollar_rates, with_calendar_labels
-from parcelworks.fx.publishing import as_rate_file
+from parcelworks.fx.exchange_rates import (
+    REPORT_DATE,
+    as_rate_file,
+    dollar_rates,
+    with_calendar_labels,
+)
+from parcelworks.plans.jobs import query_saved_tables
 from parcelworks.rentals.cleaning import RENTALS_TABLE, city_rentals, clean_rentals
-from parcelworks.sales.cleaning import clean_sales
-from parcelworks.sales.publishing import SALES_TABLE, load_clean_sales
+from parcelworks.sales.cleaning import SALES_TABLE, clean_sales, load_clean_sales
 from parcelworks.sources import filesystem
-from parcelworks.sources.catalog import register_table
-from parcelworks.sources.csv_files import read_csv, write_csv
-from parcelworks.sources.tables import load_table
+from parcelworks.sources.outputs import read_csv, register_table, write_csv
+from parcelworks.workspace import new_folder
 
 SALES_OUTPUTS = ("clean_sales_csv", SALES_TABLE)
 OUTPUTS = (*SALES_OUTPUTS, RENTALS_TABLE, "clean_rentals_csv", "monthly_fx_csv")
 _TABLES = (SALES_TABLE, RENTALS_TABLE)
 _RECEIPT = "_receipt.json"
 
+AREA_COMPARISON = """
+SELECT area_name, count_if(is_sale) AS sales, avg(worth) AS average_sales_price,
+    count_if(NOT is_sale) AS listings, avg(rent) AS avg_rent
+FROM (
+    SELECT trim(lower(area_name_en)) AS area_name, true AS is_sale,
+        actual_worth AS worth, NULL AS rent
+    FROM sales_data
+    UNION ALL SELECT trim(lower(location)), false, NULL, rent FROM rental_data)
+WHERE area_name != ''
+GROUP BY area_name
+"""
+
 
 class MarketRefresh:
     """The refresh ``refresh_id`` of the five outputs in ``output_dir``.
@@ -107,22 +122,48 @@ class MarketRefresh:
             filesystem.rename(self.spark, target, f"{self.output_dir}/_previous/{attempt}")
         filesystem.rename(self.spark, staged, target)
 
-    def _input(self, table: str) -> DataFrame:
-        return load_table(self.spark, self.data_dir, table)
-
     def _write_clean_sales(self, path: str) -> None:
-        write_csv(clean_sales(self._input("valuations")).drop("row_id"), path, label="row_label")
+        valuations = self.spark.read.parquet(f"{self.data_dir}/valuations.parquet")
+        write_csv(clean_sales(valuations).drop("row_id"), path, label="row_label")
 
     def _write_sales_table(self, path: str) -> None:
         load_clean_sales(self.spark, self._published_path("clean_sales_csv")).write.parquet(path)
 
     def _write_rentals_table(self, path: str) -> None:
-        city_rentals(self._input("rental_listings")).write.parquet(path)
+        listings = self.spark.read.parquet(f"{self.data_dir}/rental_listings.parquet")
+        city_rentals(listings).write.parquet(path)
 
     def _write_clean_rentals(self, path: str) -> None:
         rentals = self.spark.read.parquet(self._published_path(RENTALS_TABLE))
         write_csv(clean_rentals(rentals).drop("row_id"), path, label="row_label")
 
     def _write_monthly_fx(self, path: str) -> None:
-        rates = dollar_rates(self._input("fx_observations"), as_of=self.as_of)
+        observations = self.spark.read.parquet(f"{self.data_dir}/fx_observations.parquet")
+        rates = dollar_rates(observations, as_of=self.as_of)
         write_csv(as_rate_file(with_calendar_labels(rates)), path)
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_saved_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and listings per area, asked in SQL by a later session of the saved tables alone."""
+    folder = new_folder(spark, "market")
+    refresh = MarketRefresh(spark, data_dir, folder, REPORT_DATE.isoformat(), REPORT_DATE)
+    refresh.run(only=[*SALES_OUTPUTS, RENTALS_TABLE])
+    answer = f"{folder}/area_comparison"
+    query_saved_tables(spark, folder, AREA_COMPARISON).write.parquet(answer)
+    return spark.read.parquet(answer)
+
+
+def run_market_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh that stops after the sales outputs and is finished by a second run."""
+    output_dir = new_folder(spark, "market")
+
+    def start() -> MarketRefresh:
+        return MarketRefresh(spark, data_dir, output_dir, REPORT_DATE.isoformat(), REPORT_DATE)
+
+    start().run(only=SALES_OUTPUTS)
+    restarted = start()
+    restarted.run()
+    return restarted.report()

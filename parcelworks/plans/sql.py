@@ -1,8 +1,9 @@
 """The results of the whole jobs restated in DuckDB SQL, for tests to compare with."""
 
 from parcelworks.fx.sql import DOLLAR_RATES
-from parcelworks.rentals import sql as rentals
-from parcelworks.sales import sql as sales
+from parcelworks.rentals import sql
+from parcelworks.rentals.sql import CITY_RENTALS, CLEAN_RENTALS, in_city
+from parcelworks.sales.sql import SALES, built, cleaned
 from parcelworks.sources.sql import LISTING_CSV_SCAN, VALUATION_CSV_SCAN
 from parcelworks.sql_snippets import date, present
 
@@ -12,7 +13,7 @@ def _in_delivery_order(records: str) -> str:
 
 
 SALES_FILES_TO_REPORTS = f"""
-WITH sales AS ({sales.cleaned(sales.built(_in_delivery_order(VALUATION_CSV_SCAN)))})
+WITH sales AS ({cleaned(built(_in_delivery_order(VALUATION_CSV_SCAN)))})
 SELECT 'subtype' AS report, year, property_sub_type_en AS group_name,
     avg(actual_worth) AS average_sales_price
 FROM sales GROUP BY ALL
@@ -22,7 +23,7 @@ SELECT 'area', year, {present("area_name_en")}, avg(actual_worth) FROM sales GRO
 
 RENTAL_FILES_TO_EXPORT = f"""
 SELECT row_label, row_id[1] AS file_id, row_id[2] AS record_no, * EXCLUDE (row_label, row_id)
-FROM ({rentals.cleaned(rentals.in_city(_in_delivery_order(LISTING_CSV_SCAN)))})
+FROM ({sql.cleaned(in_city(_in_delivery_order(LISTING_CSV_SCAN)))})
 """
 
 MONTHLY_FX = f"""
@@ -34,9 +35,9 @@ FROM ({DOLLAR_RATES}) ORDER BY obs_date
 MARKET_REFRESH_RESTART = f"""
 SELECT unnest(['clean_sales_csv', 'sales_data']) AS output_name, count(*) AS row_count,
     1 AS published_by_run
-FROM ({sales.SALES})
-UNION ALL SELECT 'rental_data', count(*), 2 FROM ({rentals.CITY_RENTALS})
-UNION ALL SELECT 'clean_rentals_csv', count(*), 2 FROM ({rentals.CLEAN_RENTALS})
+FROM ({SALES})
+UNION ALL SELECT 'rental_data', count(*), 2 FROM ({CITY_RENTALS})
+UNION ALL SELECT 'clean_rentals_csv', count(*), 2 FROM ({CLEAN_RENTALS})
 UNION ALL SELECT 'monthly_fx_csv', count(*), 2 FROM ({DOLLAR_RATES})
 """
 
@@ -44,10 +45,10 @@ DASHBOARD_STAR_SCHEMA = f"""
 WITH facts AS (
     SELECT nullif(area_name_en, '') AS area_name, parsed_date AS day, true AS is_sale,
         actual_worth AS amount
-    FROM ({sales.SALES})
+    FROM ({SALES})
     UNION ALL
     SELECT nullif(clean.location, ''), {date("posting.posted_date")}, false, clean.rent
-    FROM ({rentals.CLEAN_RENTALS}) AS clean JOIN rental_listings AS posting USING (row_id)
+    FROM ({CLEAN_RENTALS}) AS clean JOIN rental_listings AS posting USING (row_id)
 ), cells AS (
     SELECT area_name, date_trunc('month', day)::DATE AS month_start,
         count(*) FILTER (is_sale) AS sales, avg(amount) FILTER (is_sale) AS average_sales_price,

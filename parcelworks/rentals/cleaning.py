@@ -7,16 +7,30 @@ reposting collapses, but before text is tidied, so rows that differ only in case
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.currencies import AED_PER_USD
-from parcelworks.functions.numbers import per_unit
-from parcelworks.functions.text import tidy
-from parcelworks.operators.columns import convert_currency, map_columns, null_nans
+from parcelworks.functions import (
+    as_column,
+    if_positive_finite,
+    is_on_map,
+    other_columns,
+    parse_date,
+    per_unit,
+    tidy,
+)
+from parcelworks.operators.frames import (
+    among_or_null,
+    convert_currency,
+    drop_repeats,
+    map_columns,
+    null_counts,
+    null_nans,
+)
 from parcelworks.operators.ordering import number_rows
-from parcelworks.operators.rows import among_or_null, drop_repeats
-from parcelworks.workspace import materialize
+from parcelworks.sources.outputs import replace_table
+from parcelworks.workspace import materialize, new_folder
 
 RENTALS_TABLE = "rental_data"
 
@@ -97,3 +111,93 @@ def label_by_rent(tidied: DataFrame, rules: RentalRules = DEFAULT_RULES) -> Data
 def clean_rentals(rentals: DataFrame, rules: RentalRules = DEFAULT_RULES) -> DataFrame:
     """Turn ``city_rentals`` into the published listings, ``row_label`` first and in that order."""
     return label_by_rent(materialize(tidy_rentals(distinct_rentals(rentals, rules))), rules)
+
+
+# What is wrong with the raw listings, and what cleaning does to them.
+
+
+def cleaning_funnel(listings: DataFrame, rules: RentalRules = DEFAULT_RULES) -> DataFrame:
+    """Count the rows that each cleaning step leaves and removes, in one pass."""
+    homes = homes_in_usd(listings, rules)
+    above_floor = rules.keeps_city() & rules.reaches_floor()
+    compared = F.struct(*map(as_column, other_columns(homes, rules.order_by)))
+    # Rows that leave before the comparison carry no columns, so they collapse before the shuffle.
+    groups = homes.groupBy(
+        rules.keeps_city().alias("in_city"),
+        F.when(above_floor, compared).alias("home"),
+        (above_floor & has_position()).alias("located"),
+    ).count()
+    rows = F.col("count")
+    stages = {
+        "raw": F.sum(rows),
+        "city": F.sum(F.when(F.col("in_city"), rows)),
+        "floor": F.sum(F.when(F.col("home").isNotNull(), rows)),
+        "distinct": F.count("home"),
+        "located": F.count_if("located"),
+    }
+    totals = groups.agg(F.array(*(F.coalesce(n, F.lit(0)) for n in stages.values())).alias("all"))
+    index, left = F.col("index"), F.col("rows_left")
+    return totals.select("all", F.posexplode("all").alias("index", "rows_left")).select(
+        (index + 1).alias("stage_no"),
+        F.get(F.lit(list(stages)), index).alias("stage"),
+        left,
+        (F.coalesce(F.get("all", index - 1), left) - left).alias("rows_removed"),
+    )
+
+
+def rule_violations(listings: DataFrame) -> DataFrame:
+    """Give one row for each listing and validation rule that it breaks."""
+    rent, size = F.col("rent"), F.col("area_in_sqft")
+    implied_rate = if_positive_finite(rent) / if_positive_finite(size)
+    rules = {
+        "no_rent": rent.isNull() | (rent <= 0),
+        "no_size": size.isNull() | (size <= 0),
+        "rate_mismatch": F.abs(F.col("rent_per_sqft") - implied_rate) > 0.01,
+        "no_position": ~has_position(),
+        "bad_position": has_position() & ~is_on_map(),
+        "bad_date": parse_date("posted_date").isNull(),
+        "negative_age": F.col("age_of_listing_in_days") < 0,
+    }
+    verdicts = F.array(*(F.when(broken, rule) for rule, broken in rules.items()))
+    checked = null_nans(listings).select("row_id", F.explode(verdicts).alias("rule"))
+    return checked.where(F.col("rule").isNotNull())
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_city_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``rental_data``, replaced by the city's listings in USD."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    rentals = city_rentals(listings)
+    return replace_table(rentals, RENTALS_TABLE, new_folder(spark, "rentals"))
+
+
+def run_rentals_above_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's mid-range and luxury listings, cheapest first."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return rentals_above_floor(city_rentals(listings))
+
+
+def run_rental_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column among the distinct listings above the floor."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return null_counts(distinct_rentals(city_rentals(listings)).drop("row_id"))
+
+
+def run_clean_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct, located, tidied listings above the floor, numbered and sorted by rent."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return clean_rentals(city_rentals(listings))
+
+
+def run_rental_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings each cleaning step removes."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return cleaning_funnel(listings)
+
+
+def run_listing_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listings with no rent, an impossible position, a bad date or contradictory figures."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return rule_violations(listings)

@@ -2,23 +2,138 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.geo import is_on_map
-from parcelworks.functions.text import tidy_key
-from parcelworks.operators.columns import null_nans
+from parcelworks.functions import AXES, chord_m, earth_point, great_circle_m, is_on_map, tidy_key
 from parcelworks.operators.components import connected_components, rename_nodes
-from parcelworks.operators.joins import join_summary
-from parcelworks.operators.neighbours import nearest_neighbours
-from parcelworks.operators.quantiles import exact_median
-from parcelworks.rentals.cleaning import has_position
-from parcelworks.workspace import materialize
+from parcelworks.operators.frames import null_nans
+from parcelworks.operators.ordering import exact_median, with_slices
+from parcelworks.rentals.cleaning import has_position, market_listings
+from parcelworks.workspace import materialize, stored
+
+# Small enough that any two points of a spot are 0 whole metres apart.
+SPOT_M = 0.25
+_SPOT_DIAGONAL_M = 0.44
+_GRID_STEP = 4
+_CURVE_BITS = 20
 
 # Half of a cell's eight neighbours, as (north, east) steps; the other half link back to it.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
+# Exact nearest neighbours on the globe, with work that follows the local density.
+#
+# A fixed grid would pair everything with everything in a crowded district. Instead:
+#
+# 1. Of points at one position, only the few with the lowest ids can be anyone's neighbour. 2. Along
+# a space-filling curve, the next few points show how far a search must reach at most. 3. Each spot
+# (a cube of ``SPOT_M``) searches a grid whose cells suit that reach, for a shortlist. 4. Each point
+# ranks the shortlist of its spot.
+
+
+def _spot(point: Column) -> dict[str, Column]:
+    """Name a point's spot by a coarse ``block`` and its place on a Z-order ``curve`` within it."""
+    side = 2**_CURVE_BITS
+    block, curve = F.lit(0), F.lit(0)
+    for axis in AXES:
+        index = F.floor(point[axis] / SPOT_M)
+        # Reading binary digits as octal ones leaves room for the two other axes between them.
+        spread = F.conv(F.bin(F.pmod(index, side)), 8, 10).cast("long")
+        block, curve = block * side + F.shiftright(index, _CURVE_BITS), curve * 2 + spread
+    return {"block": block, "curve": curve}
+
+
+def _searches(candidates: DataFrame, keys: Sequence[str], k: int, radius_m: int) -> DataFrame:
+    """Bound each spot's search by a ``reach`` from its ``centre`` and, if crowded, by an id.
+
+    In a spot of more than ``k`` points all neighbours are 0 metres away, so only ids decide, and
+    none above the spot's own ``k + 1``-th lowest, ``last_id``, can win.
+    """
+    order = ["block", "curve", "id"]
+    along = Window.partitionBy(*keys, "slice").orderBy(*order)
+    nearby = F.collect_list("point").over(along.rowsBetween(-k, k))
+    ahead = F.lead(F.struct(*order), k).over(along)
+    same_spot = (ahead["block"] == F.col("block")) & (ahead["curve"] == F.col("curve"))
+    looked = with_slices(candidates, [*keys, *order], "slice").withColumns(
+        {"nearby": nearby, "last_id": F.when(same_spot, ahead["id"])}
+    )
+    distances = F.transform("nearby", lambda other: great_circle_m(F.col("point"), other))
+    # From any point of the spot, k others are at most this many whole metres away.
+    enough = F.least(F.round(F.min("kth") + _SPOT_DIAGONAL_M), F.lit(radius_m))
+    metres = F.when(F.min("last_id").isNull(), enough).otherwise(0)
+    return (
+        looked.withColumn("kth", F.get(F.sort_array(distances), k))
+        .groupBy(*keys, "block", "curve")
+        .agg(
+            F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in AXES)).alias("centre"),
+            (metres + 0.5 + _SPOT_DIAGONAL_M).alias("reach"),
+            F.min("last_id").alias("last_id"),
+        )
+    )
+
+
+def _shortlists(
+    searches: DataFrame, candidates: DataFrame, keys: Sequence[str], radius_m: int
+) -> DataFrame:
+    """Pair each spot with the candidates in its reach, looking into at most eight grid cells."""
+    edges = [2.0]
+    while edges[-1] < 2 * (radius_m + 1):
+        edges.append(edges[-1] * _GRID_STEP)
+    reach, edge = F.col("reach"), F.col("edge")
+    probes = searches.withColumn("edge", F.coalesce(*(F.when(2 * reach <= e, e) for e in edges)))
+    filed = candidates.drop("block", "curve").withColumn("edge", F.explode(F.lit(edges)))
+    for axis in AXES:
+        low, high = (F.floor((F.col("centre")[axis] + way * reach) / edge) for way in (-1, 1))
+        probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
+        filed = filed.withColumn(axis, F.floor(F.col("point")[axis] / edge))
+    return (
+        probes.join(filed.hint("merge"), [*AXES, "edge", *keys])
+        .where(F.col("last_id").isNull() | (F.col("id") <= F.col("last_id")))
+        .where(chord_m(F.col("centre"), F.col("point")) <= reach)
+        .select(*keys, "block", "curve", F.struct("id", "point", "value").alias("other"))
+    )
+
+
+def nearest_neighbours(
+    df: DataFrame, keys: Sequence[str], id_column: str, value: str, *, k: int, radius_m: int
+) -> DataFrame:
+    """Find each row's ``k`` nearest others with equal, non-null ``keys`` within ``radius_m``.
+
+    Rows need a valid ``latitude`` and ``longitude``. Distances are rounded to whole metres, and
+    ties go to the lower id. Returns ``id, place, neighbour_id, distance_m, neighbour_value``.
+    """
+    placed = df.select(
+        *keys,
+        F.col(id_column).alias("id"),
+        F.col(value).alias("value"),
+        earth_point("latitude", "longitude").alias("point"),
+    )
+    points = materialize(placed.withColumns(_spot(F.col("point"))))
+    at_position = F.row_number().over(Window.partitionBy(*keys, "point").orderBy("id"))
+    candidates = materialize(
+        points.withColumn("rank", at_position).where(F.col("rank") <= k + 1).drop("rank")
+    )
+    shortlists = _shortlists(_searches(candidates, keys, k, radius_m), candidates, keys, radius_m)
+    metres = F.floor(great_circle_m(F.col("point"), F.col("other.point")) + 0.5).cast("int")
+    pairs = (
+        points.join(shortlists.hint("merge"), ["curve", "block", *keys])
+        .where((F.col("id") != F.col("other.id")) & (metres <= radius_m))
+        .select(
+            "id",
+            F.col("other.id").alias("neighbour_id"),
+            metres.alias("distance_m"),
+            F.col("other.value").alias("neighbour_value"),
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("id").orderBy("distance_m", "neighbour_id"))
+    ranked = pairs.select("id", place.alias("place"), *pairs.columns[1:])
+    return ranked.where(F.col("place") <= k)
+
+
+# Where the listings are: heat maps, hotspots, neighbours and missing positions.
+
+
 def _cell(cells_per_degree: Column | int) -> list[Column]:
     return [
         F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("cell_y"),
@@ -93,10 +208,37 @@ def fill_missing_coordinates(listings: DataFrame) -> DataFrame:
     )
     priority = F.when(has_position(), F.array_position(F.lit(list(sources)), F.col("source")))
     return (
-        join_summary(wanted, centres, ["source", "place"], "left")
+        wanted.join(stored(centres), ["source", "place"], "left")
         .groupBy("row_id")
         .agg(
             F.coalesce(F.min_by("source", priority), F.lit("none")).alias("filled_from"),
             *(F.min_by(axis, priority).alias(axis) for axis in axes),
         )
     )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_rent_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent heat-map cells at three zoom levels."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return rent_map_grid(market_listings(listings))
+
+
+def run_rental_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous districts of dense supply, found from coordinates alone."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return hotspots(market_listings(listings))
+
+
+def run_nearest_comparable_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's five nearest of the same type and bedroom count within two kilometres."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return nearest_comparables(market_listings(listings))
+
+
+def run_fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions for the listings that lack one, from others at their address or location."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return fill_missing_coordinates(listings)

@@ -1,16 +1,33 @@
-"""What homes ask. Every function takes the rows of ``cleaning.market_listings``."""
+"""Reports on rents: the city's overview, benchmarks, ranks and averages cleared of outliers."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.numbers import is_finite
-from parcelworks.operators.joins import join_null_safe
-from parcelworks.operators.ordering import in_order, value_ranks
-from parcelworks.operators.quantiles import exact_quantiles
+from parcelworks.functions import is_finite, is_positive_finite, tidy
+from parcelworks.operators.frames import bottom_k, first_per_key, join_null_safe
+from parcelworks.operators.ordering import exact_quantiles, in_order, value_ranks
+from parcelworks.rentals.cleaning import city_rentals, market_listings, run_city_rentals
 from parcelworks.workspace import materialize
 
 LIKE_FOR_LIKE = ["location", "type", "beds"]
 
+_OUTCOME = "settled boolean, steps int, kept bigint, mean double, low double, high double"
+
+LISTING_SEARCH = """
+    SELECT row_id, address, location, beds, rent
+    FROM rental_data
+    WHERE rent BETWEEN ? AND ? AND beds >= ? AND contains(location, ?)
+"""
+
+
+# What homes ask. Every function takes the rows of ``cleaning.market_listings``.
+
 
 def rent_benchmarks(listings: DataFrame) -> DataFrame:
     """Give the exact median rent and the average unit rents by location, type and bedrooms."""
@@ -29,10 +46,11 @@ def rent_percentile_ranks(listings: DataFrame) -> DataFrame:
     peer_group = ["location", "beds"]
     rents = materialize(listings.select("row_id", *peer_group, "rent"))
     share_below = F.col("rows_below") / F.col("group_size")
+    tenths_below = F.call_function("div", 10 * F.col("rows_below"), F.col("group_size"))
     in_market = value_ranks(rents, [], "rent").select(
         "rent",
         share_below.alias("market_share_below"),
-        F.expr("int(1 + 10 * rows_below div group_size)").alias("market_decile"),
+        (1 + tenths_below).cast("int").alias("market_decile"),
     )
     among_peers = value_ranks(rents, peer_group, "rent").withColumns(
         {"peers": F.col("group_size"), "peer_share_below": share_below}
@@ -83,3 +101,231 @@ def stratified_sample(listings: DataFrame, one_in: int = 10, seed: int = 42) ->
         .where(F.col("position") <= drawn)
         .select(*shown, (F.col("group_size") / drawn).alias("weight"))
     )
+
+
+# Sigma clipping to a fixed point, for groups of any size.
+#
+# Clipping only ever removes a group's lowest and highest values. So a task gets a group's two tails
+# in full but only the moments of the values between them, and clips for as long as the limits stay
+# within the tails. A group whose limit moves further in goes through another Spark pass.
+
+
+def _clipper(sigmas: float) -> Callable[..., Column]:
+    """Build the in-task step as a closure, so that executors need not import this package."""
+
+    def clip(tails, inner_count, inner_mean, inner_variance, inner_low, inner_high):
+        inner_ends = [inner_low, inner_high] if inner_count else []
+        steps = 0
+        while True:
+            seen = np.append(tails, inner_ends)
+            low, high, count = seen.min(), seen.max(), len(tails) + inner_count
+            if low == high:
+                return True, steps, count, low, low, high
+            mean = (tails.sum() + inner_count * inner_mean) / count
+            inner_squares = inner_count * (inner_variance + (inner_mean - mean) ** 2)
+            deviation = math.sqrt((((tails - mean) ** 2).sum() + inner_squares) / (count - 1))
+            floor, ceiling = mean - sigmas * deviation, mean + sigmas * deviation
+            outside = (seen < floor) | (seen > ceiling)
+            if not outside.any():
+                return True, steps, count, mean, low, high
+            steps += 1
+            if outside[len(tails) :].any():
+                return False, steps, count, mean, floor, ceiling
+            tails = tails[~outside[: len(tails)]]
+
+    @F.pandas_udf(_OUTCOME)
+    def clip_groups(tails: pd.Series, inner: pd.DataFrame) -> pd.DataFrame:
+        moments = inner.fillna(0).itertuples(index=False)
+        return pd.DataFrame([clip(np.sort(values), *rest) for values, rest in zip(tails, moments)])
+
+    return clip_groups
+
+
+def _clip_pass(rows: DataFrame, keys: Sequence[str], sigmas: float, tail: int) -> DataFrame:
+    position = F.col("position")
+    in_tail = (position <= tail) | (position > F.col("group_size") - tail)
+    between = F.when(~in_tail, F.col("value"))
+    moments = (moment(between) for moment in (F.count, F.avg, F.var_pop, F.min, F.max))
+    groups = (
+        in_order(rows, keys, ["value", "id"])
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.when(in_tail, F.col("value"))).alias("tails"),
+            F.struct(*moments).alias("inner"),
+            F.coalesce(F.max("total"), F.count("*")).alias("total"),
+            F.max("steps").alias("earlier_steps"),
+        )
+    )
+    clipped = groups.withColumn("outcome", _clipper(sigmas)("tails", "inner"))
+    return (
+        clipped.select(*keys, "total", "earlier_steps", "outcome.*")
+        .withColumn("steps", F.col("steps") + F.col("earlier_steps"))
+        .drop("earlier_steps")
+    )
+
+
+def sigma_clip(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    id_column: str,
+    *,
+    sigmas: float = 3.0,
+    tail: int = 4096,
+) -> DataFrame:
+    """Discard values over ``sigmas`` sample deviations from their group's mean until none is.
+
+    Values must be finite. Returns per group ``kept``, ``discarded``, the number of ``steps`` that
+    discarded something, and the ``mean``, ``low`` and ``high`` of what is kept. ``tail`` bounds
+    how many values of each end of a group a task holds; it does not change the result.
+    """
+    if sigmas < 1:
+        raise ValueError("clipping at under one standard deviation can empty a group")
+    rows = df.select(
+        *keys,
+        F.col(value).alias("value"),
+        F.col(id_column).alias("id"),
+        F.lit(None).cast("long").alias("total"),
+        F.lit(0).alias("steps"),
+    )
+    settled = []
+    while True:
+        rows = materialize(rows)
+        outcome = materialize(_clip_pass(rows, keys, sigmas, tail))
+        settled.append(outcome.where(F.col("settled")))
+        unsettled = outcome.where(~F.col("settled"))
+        if unsettled.isEmpty():
+            break
+        limited = join_null_safe(rows.drop("total", "steps"), unsettled, keys)
+        inside = F.col("value").between(F.col("low"), F.col("high"))
+        rows = limited.where(inside).select(*rows.columns)
+    discarded = (F.col("total") - F.col("kept")).alias("discarded")
+    groups = reduce(DataFrame.union, settled)
+    return groups.select(*keys, "kept", discarded, "steps", "mean", "low", "high")
+
+
+# A first look at the city's rents. Every function takes the rows of ``cleaning.city_rentals``.
+#
+# Repeats and zero rents are still among them: these reports are how the rent floor is chosen.
+
+
+def rent_summary_by_city(rentals: DataFrame) -> DataFrame:
+    """Count each city's listings and give their average, lowest and highest rent."""
+    return rentals.groupBy("city").agg(
+        F.count("*").alias("num_listings"),
+        F.round(F.avg("rent"), 0).alias("avg_rent"),
+        F.round(F.avg("rent_per_sqft"), 2).alias("avg_rent_psf"),
+        F.min("rent").alias("min_rent"),
+        F.max("rent").alias("max_rent"),
+    )
+
+
+def average_rent(rentals: DataFrame) -> DataFrame:
+    """Give the overall average yearly rent as one row."""
+    return rentals.agg(F.avg("rent").alias("average_rent_per_year"))
+
+
+def lowest_rent_levels(
+    rentals: DataFrame, levels: int = 30, order_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """List the lowest distinct rents, null first, each with its first listing and a ``count``.
+
+    The levels are found from the rent column alone, so only their listings are ever grouped whole.
+    """
+    lowest = bottom_k(rentals.select("rent").distinct(), ["rent"], levels)
+    cheap = join_null_safe(rentals, F.broadcast(lowest), ["rent"], "left_semi")
+    return bottom_k(first_per_key(cheap, ["rent"], order_by, count_as="count"), ["rent"], levels)
+
+
+def rent_floor_bands(rentals: DataFrame, width: int = 5_000, top: int = 200_000) -> DataFrame:
+    """Count listings per rent band, with what a floor at the band's start would keep."""
+    rent = F.col("rent")
+    bands = (
+        rentals.where(is_finite(rent) & (rent >= 0))
+        .groupBy(F.least(rent - rent % width, F.lit(top)).cast("long").alias("band"))
+        .agg(F.count("*").alias("rows"), F.sum(rent).alias("rents"))
+    )
+    # Every band counts towards each floor up to its own; an empty top band brings in all floors.
+    empty_top = rentals.sparkSession.range(top, top + 1, numPartitions=1).select(
+        F.col("id").alias("band"), F.lit(0).alias("rows")
+    )
+    floors = bands.unionByName(empty_top, allowMissingColumns=True).withColumn(
+        "band_start", F.explode(F.sequence(F.lit(0), "band", F.lit(width)))
+    )
+    in_band = F.when(F.col("band") == F.col("band_start"), F.col("rows")).otherwise(0)
+    return floors.groupBy("band_start").agg(
+        F.sum(in_band).alias("listings"),
+        F.sum("rows").alias("listings_kept"),
+        F.try_divide(F.sum("rents"), F.sum("rows")).alias("avg_rent_kept"),
+    )
+
+
+def sigma_clipped_rents(rentals: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Average rents by location and bedrooms after discarding implausible ones until none is."""
+    priced = rentals.where(is_positive_finite("rent")).withColumn("location", tidy("location"))
+    return sigma_clip(priced, ["location", "beds"], "rent", "row_id", sigmas=sigmas).toDF(
+        "location", "beds", "kept", "discarded", "rounds", "avg_rent", "min_rent", "max_rent"
+    )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_rent_summary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing count and average, lowest and highest rent per city of the staged rentals."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return rent_summary_by_city(city_rentals(listings))
+
+
+def run_lowest_rent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 lowest distinct rents with a count and an example each, to spot placeholders."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return lowest_rent_levels(city_rentals(listings))
+
+
+def run_average_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's average yearly rent in USD, before the floor."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return average_rent(city_rentals(listings))
+
+
+def run_rental_sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's search of ``rental_data`` by rent range, bedrooms and part of the location."""
+    run_city_rentals(spark, data_dir)
+    return spark.sql(LISTING_SEARCH, args=[20_000, 60_000, 2, "'s"])
+
+
+def run_rent_floor_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram of the city's rents, with what each possible floor would keep."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return rent_floor_bands(city_rentals(listings))
+
+
+def run_sigma_clipped_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average rents by location and bedrooms, cleared of outliers instead of floored."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return sigma_clipped_rents(city_rentals(listings))
+
+
+def run_rent_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical rent, and rent per square foot, bed and bath, by location, type and bedrooms."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return rent_benchmarks(market_listings(listings))
+
+
+def run_rent_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each listing's rent stands in the market and among its local peers."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return rent_percentile_ranks(market_listings(listings))
+
+
+def run_furnishing_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more furnished homes ask than like-for-like unfurnished ones, by location."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return furnishing_premium(market_listings(listings))
+
+
+def run_dashboard_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable, weighted one-in-ten sample of clean listings that covers every location."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return stratified_sample(market_listings(listings))

@@ -2,18 +2,22 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.currencies import AED_PER_USD
-from parcelworks.functions.dates import parse_date
-from parcelworks.functions.geo import is_on_map
-from parcelworks.functions.numbers import if_positive_finite, is_positive_finite, nan_to_null
-from parcelworks.functions.text import tidy, tidy_key
+from parcelworks.functions import (
+    if_positive_finite,
+    is_on_map,
+    is_positive_finite,
+    nan_to_null,
+    parse_date,
+    tidy,
+    tidy_key,
+)
 from parcelworks.operators.components import connected_components, rename_nodes
-from parcelworks.operators.joins import join_summary
 from parcelworks.operators.ordering import in_order
-from parcelworks.workspace import materialize
+from parcelworks.workspace import materialize, stored
 
 MAX_AGE_DAYS = 3_650
 _SKETCH_MERGERS = 512
@@ -74,7 +78,8 @@ def daily_active_listings(listings: DataFrame, aed_per_usd: float = AED_PER_USD)
     never subtracts, so one absurd rent cannot spoil the days after it has gone.
     """
     month = F.col("month")
-    months = F.sequence(F.trunc("start_date", "month"), "end_date", F.expr("INTERVAL 1 MONTH"))
+    one_month = F.make_ym_interval(months=F.lit(1))
+    months = F.sequence(F.trunc("start_date", "month"), "end_date", one_month)
     postings = dated_postings(listings).select(
         tidy("city").alias("city"),
         tidy("type").alias("type"),
@@ -149,7 +154,7 @@ def same_unit_clusters(listings: DataFrame, size_tolerance: float = 5.0) -> Data
     clusters = members.groupBy("home").agg(
         F.min("row_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return join_summary(members, clusters, ["home"]).drop("home")
+    return members.join(stored(clusters), "home").drop("home")
 
 
 def frequent_addresses(listings: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -181,3 +186,30 @@ def frequent_addresses(listings: DataFrame, min_share: float = 0.002) -> DataFra
         .where(F.col("postings") >= reported_share * F.col("total"))
         .drop("total")
     )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_relisting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True time on the market: a home's repeated postings merged into spells."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return relisting_spells(listings)
+
+
+def run_daily_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings online each day per city and type, with their average rent."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return daily_active_listings(listings)
+
+
+def run_same_unit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that advertise the same home under different spellings and map pins."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return same_unit_clusters(listings)
+
+
+def run_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buildings that flood the portal, with estimated numbers of postings."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return frequent_addresses(listings)

@@ -1,4 +1,4 @@
-"""Every ready-made report by name: the functions of ``(spark, data_dir)`` in each ``queries``."""
+"""Every ready-made report by name: the jobs ``run_<name>(spark, data_dir)``."""
 
 import importlib
 import inspect
@@ -8,26 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = (
-    "plans",
-    "sales",
-    "rentals",
-    "fx",
-    "market",
-    "changes",
-    "streaming",
-    "models",
-    "sources",
-    "steps",
+MODULES = (
+    "changes.register",
+    "fx.exchange_rates",
+    "market.places",
+    "market.returns",
+    "market.screening",
+    "models.price_indices",
+    "models.rent_models",
+    "models.valuation",
+    "plans.dashboard",
+    "plans.jobs",
+    "plans.refresh",
+    "rentals.cleaning",
+    "rentals.maps",
+    "rentals.rents",
+    "rentals.supply",
+    "sales.cleaning",
+    "sales.prices",
+    "sales.quality",
+    "sales.trends",
+    "sources.archive",
+    "sources.rent_index",
+    "steps.queries",
+    "streaming.feeds",
+    "streaming.sales",
 )
 
 
 def all_reports() -> dict[str, Report]:
-    """Collect the public functions of the ``queries`` modules, apart from their input loaders."""
+    """Collect the jobs that need nothing but a session and a data folder."""
     reports = {}
-    for package in PACKAGES:
-        module = importlib.import_module(f"parcelworks.{package}.queries")
+    for module_name in MODULES:
+        module = importlib.import_module(f"parcelworks.{module_name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith(("_", "load_")):
-                reports[name] = function
+            parameters = list(inspect.signature(function).parameters)
+            if name.startswith("run_") and parameters == ["spark", "data_dir"]:
+                reports[name.removeprefix("run_")] = function
     return reports

@@ -5,23 +5,39 @@ given before unusable rows are dropped, so a gap in them shows where a row went.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.currencies import AED_PER_USD
-from parcelworks.functions.dates import DATE_LAYOUTS, ISO_DATE, format_padded, parse_date
-from parcelworks.functions.numbers import is_positive_finite, ratio
-from parcelworks.functions.text import tidy, to_text
-from parcelworks.operators.columns import (
+from parcelworks.functions import (
+    DATE_LAYOUTS,
+    ISO_DATE,
+    PADDED_DATE,
+    format_padded,
+    is_positive_finite,
+    missing_to_null,
+    parse_date,
+    ratio,
+    tidy,
+    to_text,
+)
+from parcelworks.operators.frames import (
     convert_currency,
     detect_date_layout,
+    differs_or_null,
     map_columns,
+    move_column,
     null_nans,
 )
 from parcelworks.operators.ordering import number_rows
-from parcelworks.operators.rows import differs_or_null
+from parcelworks.sources.outputs import UNNAMED_LABEL_COLUMNS, read_csv, replace_csv, replace_table
+from parcelworks.sources.tables import VALUATION_RECORD
+from parcelworks.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +45,9 @@ logger = logging.getLogger(__name__)
 REQUIRED_COLUMNS = ("instance_date", "actual_worth", "property_type_en", "area_name_en")
 TEXT_COLUMNS = ("row_status_code", "property_type_en", "property_sub_type_en", "area_name_en")
 
+SALES_TABLE = "sales_data"
+CLEAN_SALE_TYPES = f"{VALUATION_RECORD}, worth_per_sqft double"
+
 
 @dataclass(frozen=True)
 class SalesRules:
@@ -113,7 +132,7 @@ def built_properties(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -
 def standardise(built: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Convert to USD, drop unusable rows, tidy the text and add ``worth_per_sqft``."""
     in_usd = convert_currency(built, ["actual_worth"], rules.aed_per_usd)
-    usable = in_usd.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
+    usable = in_usd.where(reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_COLUMNS)))
     tidied = map_columns(usable, TEXT_COLUMNS, lambda text: tidy(to_text(text)))
     unit_price = ratio("actual_worth", "actual_area", infinite=rules.infinite_prices)
     return tidied.withColumn("worth_per_sqft", unit_price)
@@ -146,3 +165,66 @@ def dated_sales(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Dat
 def with_unit_price(sales: DataFrame) -> DataFrame:
     """Keep the sales whose ``worth_per_sqft`` means something: positive, finite worth and area."""
     return sales.where(is_positive_finite("actual_worth") & is_positive_finite("actual_area"))
+
+
+# The clean-sales CSV, the analysis table made from it, and the two yearly price reports.
+
+
+def save_clean_sales(sales: DataFrame, output_dir: str, origin: Sequence[str] = ("row_id",)) -> str:
+    """Replace ``<output_dir>/clean_sales_csv``, leaving out the ``origin`` columns; return it."""
+    return replace_csv(sales.drop(*origin), output_dir, "clean_sales_csv", label="row_label")
+
+
+def load_clean_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved clean sales without their label, and add ``year`` as the second column."""
+    sales = read_csv(spark, path, CLEAN_SALE_TYPES).drop(*UNNAMED_LABEL_COLUMNS)
+    year = F.year(parse_date("instance_date", PADDED_DATE))
+    return move_column(sales.withColumn("year", year), "year", 1)
+
+
+def yearly_average_price(sales: DataFrame, by: str) -> DataFrame:
+    """Average the worth of all sales, whatever their status, per year and value of ``by``.
+
+    Names that are a missing-value token form one null group, as they do in the analysis table,
+    so the report is the same whether or not the sales went through the CSV file.
+    """
+    groups = sales.groupBy("year", missing_to_null(by).alias(by))
+    return groups.agg(F.avg("actual_worth").alias("average_sales_price"))
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes and offices with one date layout, tidy names and USD prices; also saved as CSV."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    sales = materialize(clean_sales(valuations))
+    save_clean_sales(sales, new_folder(spark, "sales"))
+    return sales
+
+
+def run_incomplete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations of homes and offices that are still in progress."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return incomplete_sales(valuations)
+
+
+def run_prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``sales_data``, published from the saved clean sales with their year."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    folder = new_folder(spark, "sales")
+    sales = clean_sales(valuations)
+    reloaded = load_clean_sales(spark, save_clean_sales(sales, folder))
+    return replace_table(reloaded, SALES_TABLE, folder)
+
+
+def run_avg_price_by_year_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average sale price in USD by year and subtype."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return yearly_average_price(dated_sales(valuations), "property_sub_type_en")
+
+
+def run_avg_price_by_year_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average sale price in USD by year and area."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return yearly_average_price(dated_sales(valuations), "area_name_en")

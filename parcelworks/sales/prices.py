@@ -1,16 +1,22 @@
 """Price levels and their spread. Every function takes the rows of ``cleaning.dated_sales``."""
 
-from pyspark.sql import DataFrame, Window
+import zlib
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.numbers import is_positive_finite
-from parcelworks.operators.joins import join_summary
-from parcelworks.operators.quantiles import exact_median, exact_quantiles
-from parcelworks.sales.cleaning import with_unit_price
-from parcelworks.workspace import materialize
+from parcelworks.functions import is_finite, is_positive_finite
+from parcelworks.operators.ordering import exact_median, exact_quantiles, in_order
+from parcelworks.sales.cleaning import dated_sales, with_unit_price
+from parcelworks.workspace import materialize, new_folder, stored
 
 PEER_GROUP = ["year", "area_name_en", "property_sub_type_en"]
 
+_YEAR_AND_SUBTYPE = ["year", "property_sub_type_en"]
+
 
 def price_cube(sales: DataFrame) -> DataFrame:
     """Summarise every combination of year, subtype and area; a null marks a subtotal.
@@ -70,11 +76,11 @@ def price_outliers(
     priced = materialize(with_unit_price(sales).select("row_id", *PEER_GROUP, price))
     medians = exact_median(priced, PEER_GROUP, price, "peer_median", count_as="peers")
     enough = medians.where(F.col("peers") >= min_peers).drop("peers")
-    compared = materialize(join_summary(priced, enough, PEER_GROUP))
+    compared = materialize(priced.join(stored(enough), PEER_GROUP))
     gap = F.abs(price - median)
     spreads = exact_median(compared, PEER_GROUP, gap, "peer_deviation")
     return (
-        join_summary(compared.where(gap > min_share * median), spreads, PEER_GROUP)
+        compared.where(gap > min_share * median).join(stored(spreads), PEER_GROUP)
         .where(gap > deviations * F.col("peer_deviation"))
         .select(
             "row_id",
@@ -113,3 +119,152 @@ def against_recent_comparables(sales: DataFrame, days: int = 180) -> DataFrame:
         "comparable_worth_per_sqft",
         F.try_divide("worth_per_sqft", "comparable_worth_per_sqft").alias("price_ratio"),
     )
+
+
+# Sketches and error bars. Every function takes the rows of ``cleaning.dated_sales``.
+
+
+def approx_price_quantiles(
+    sales: DataFrame,
+    percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99),
+    rank_error: float = 0.001,
+) -> DataFrame:
+    """Sketch the price distribution per year and subtype, and per subtype (year null)."""
+    shares = [percentile / 100 for percentile in percentiles]
+    groups = (
+        sales.where(is_finite("actual_worth"))
+        .groupingSets([_YEAR_AND_SUBTYPE, ["property_sub_type_en"]], *_YEAR_AND_SUBTYPE)
+        .agg(
+            F.count("*").alias("sales"),
+            F.percentile_approx("actual_worth", shares, int(1 / rank_error)).alias("worths"),
+        )
+    )
+    points = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "worths"))
+    listed = groups.select("*", points.alias("percentile", "worth"))
+    return listed.select(*_YEAR_AND_SUBTYPE, "percentile", "sales", "worth")
+
+
+def property_sketches(sales: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Summarise each area and year as a sale count and a HyperLogLog sketch of its properties.
+
+    By default a sketch takes at most 8 KiB and has a standard error of 0.8%.
+    """
+    identified = sales.where(F.col("property_id").isNotNull())
+    return identified.groupBy("area_name_en", "year").agg(
+        F.count("*").alias("sales"), F.hll_sketch_agg("property_id", log2_buckets).alias("sketch")
+    )
+
+
+def distinct_property_totals(sketches: DataFrame) -> DataFrame:
+    """Merge ``property_sketches`` into estimates per area and year, area, year and overall."""
+    return sketches.cube("area_name_en", "year").agg(
+        F.sum("sales").alias("sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("properties"),
+    )
+
+
+def _middle_positions(groups: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Draw where the two middle values of each resample lie in a group's sorted values.
+
+    A resample picks position ceil(n u) for n uniform numbers u. The k-th smallest of those is
+    Beta(k, n - k + 1), so it can be drawn directly. Resample 0 is the group itself.
+    """
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for year, subtype, n in batch.itertuples(index=False):
+                random = np.random.default_rng([seed, year, zlib.crc32(subtype.encode())])
+                k = (n + 1) // 2
+                lower = upper = random.beta(k, n - k + 1, resamples)
+                if n % 2 == 0:
+                    upper = lower + (1 - lower) * random.beta(1, n - k, resamples)
+                drawn = np.ceil(n * np.column_stack([lower, upper])).clip(1, n).astype("int64")
+                yield pd.DataFrame(
+                    {
+                        "year": year,
+                        "property_sub_type_en": subtype,
+                        "resample": np.arange(resamples + 1).repeat(2),
+                        "position": np.append([k, n // 2 + 1], drawn),
+                    }
+                )
+
+    return groups.mapInPandas(
+        draw, "year int, property_sub_type_en string, resample int, position bigint"
+    )
+
+
+def median_price_bootstrap(
+    sales: DataFrame, *, resamples: int = 1000, min_sales: int = 30, seed: int = 42
+) -> DataFrame:
+    """Give each year's and subtype's median price per square foot a 95% bootstrap interval.
+
+    No resample is ever built: the sales are ranked once, and each resample looks up two ranks.
+    """
+    priced = with_unit_price(sales).select(*_YEAR_AND_SUBTYPE, "worth_per_sqft", "row_id")
+    priced = materialize(priced)
+    groups = priced.groupBy(*_YEAR_AND_SUBTYPE).count().where(F.col("count") >= min_sales)
+    medians = (
+        in_order(priced, _YEAR_AND_SUBTYPE, ["worth_per_sqft", "row_id"])
+        .join(_middle_positions(groups, resamples, seed), [*_YEAR_AND_SUBTYPE, "position"])
+        .groupBy(*_YEAR_AND_SUBTYPE, F.col("group_size").alias("sales"), "resample")
+        .agg(F.avg("worth_per_sqft").alias("median"))
+    )
+    resampled = F.when(F.col("resample") > 0, F.col("median"))
+    return medians.groupBy(*_YEAR_AND_SUBTYPE, "sales").agg(
+        F.min_by("median", "resample").alias("median_worth_per_sqft"),
+        F.percentile(resampled, 0.025).alias("lower_bound"),
+        F.percentile(resampled, 0.975).alias("upper_bound"),
+    )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and prices by year, subtype and area, with all subtotals."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return price_cube(dated_sales(valuations))
+
+
+def run_unit_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the price per square foot by year, area and subtype."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return unit_price_quartiles(dated_sales(valuations))
+
+
+def run_top_sales_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most valuable sales of every area and year."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return top_sales(dated_sales(valuations))
+
+
+def run_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales priced far from their peers, such as slipped digits or square metres."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return price_outliers(dated_sales(valuations))
+
+
+def run_sale_vs_recent_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale against those of its area and subtype in the 180 days before."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return against_recent_comparables(dated_sales(valuations))
+
+
+def run_approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched price percentiles by year and subtype, and by subtype over all years."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return approx_price_quantiles(dated_sales(valuations))
+
+
+def run_approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct properties valued by area and year, with totals merged from stored sketches."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    path = new_folder(spark, "property-sketches")
+    property_sketches(dated_sales(valuations)).write.parquet(path)
+    return distinct_property_totals(spark.read.parquet(path))
+
+
+def run_median_price_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly median prices per square foot by subtype, with 95% resampling intervals."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return median_price_bootstrap(dated_sales(valuations))

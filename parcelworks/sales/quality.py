@@ -1,14 +1,17 @@
 """What is wrong with the raw valuations, and what cleaning does to them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.dates import DATE_LAYOUTS, parse_date
-from parcelworks.functions.names import as_column, other_columns
-from parcelworks.functions.numbers import nan_to_null
-from parcelworks.functions.text import tidy
-from parcelworks.operators.columns import null_nans
-from parcelworks.operators.profile import value_counts
+from parcelworks.functions import (
+    DATE_LAYOUTS,
+    as_column,
+    nan_to_null,
+    other_columns,
+    parse_date,
+    tidy,
+)
+from parcelworks.operators.frames import column_profile, null_nans, value_counts
 from parcelworks.sales.cleaning import (
     DEFAULT_RULES,
     SalesRules,
@@ -17,6 +20,7 @@ from parcelworks.sales.cleaning import (
     settle_layout,
 )
 from parcelworks.sources.outputs import replace_parquet
+from parcelworks.workspace import new_folder
 
 
 def category_counts(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
@@ -147,3 +151,49 @@ def incomplete_share_by_year(valuations: DataFrame, rules: SalesRules = DEFAULT_
             F.count_if(without_worth).alias("incomplete_without_worth"),
         )
     )
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_sales_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types, subtypes and statuses before and after the subtype filter."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return category_counts(valuations)
+
+
+def run_mixed_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation's date read in its own layout, flagged if day and month could be swapped."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return repair_dates(valuations)
+
+
+def run_sales_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valuations that cleaning discards and why, read back from their quarantine."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    stored = quarantine_rejects(valuations, new_folder(spark, "sales"))
+    return stored.select("row_id", "procedure_number", "instance_date", "reason")
+
+
+def run_valuation_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, cardinality, skew and longest text of every raw column."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return column_profile(valuations.drop("row_id"))
+
+
+def run_area_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw spellings that tidying merges into each area name."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return area_spellings(valuations)
+
+
+def run_repeated_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations exported more than once, as plain copies or as restatements."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return repeated_valuations(valuations)
+
+
+def run_incomplete_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's valuations are unfinished, and how many of those lack a worth."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return incomplete_share_by_year(valuations)

@@ -4,15 +4,13 @@ Sales are reduced to one row per key and day, month, quarter or year before any
 calendar bounds the windows however many sales a key has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.numbers import is_positive_finite
-from parcelworks.operators.ordering import value_ranks
-from parcelworks.operators.quantiles import exact_median
-from parcelworks.operators.rows import last_per_key
-from parcelworks.operators.series import carry_forward, earlier_value
-from parcelworks.sales.cleaning import with_unit_price
+from parcelworks.functions import is_positive_finite
+from parcelworks.operators.frames import carry_forward, earlier_value, last_per_key
+from parcelworks.operators.ordering import exact_median, value_ranks
+from parcelworks.sales.cleaning import dated_sales, with_unit_price
 from parcelworks.workspace import materialize
 
 DAYS_PER_YEAR = 365.25
@@ -122,3 +120,30 @@ def mix_adjusted_index(sales: DataFrame) -> DataFrame:
         F.when(adjoins, F.exp("link.change")).otherwise(1.0).alias("link_factor"),
     )
     return chained.withColumn("price_index", 100 * F.product("link_factor").over(calendar))
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_area_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year change of each area's average price, with its rank in that year."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return area_price_growth(dated_sales(valuations))
+
+
+def run_rolling_area_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's trailing twelve-month price per square foot, for every month."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return rolling_area_price(dated_sales(valuations))
+
+
+def run_repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding period and gain between successive valuations of a property."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return repeat_sale_pairs(dated_sales(valuations))
+
+
+def run_mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarterly price index that holds the mix of areas and subtypes constant."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return mix_adjusted_index(dated_sales(valuations))

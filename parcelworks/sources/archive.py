@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from parcelworks.sources.csv_files import WRITE_OPTIONS
+from parcelworks.sources.deliveries import read_deliveries, split_fields, split_records
+from parcelworks.sources.outputs import WRITE_OPTIONS, set_aside
+from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
 from parcelworks.workspace import new_folder
 
 
@@ -47,3 +50,63 @@ def restore_lines(lines: DataFrame) -> str:
     by_file = lines.withColumn("file_name", F.url_encode("file_name")).repartition("file_name")
     by_file.write.partitionBy("file_name").options(**WRITE_OPTIONS).csv(target)
     return target
+
+
+# What the senders deliver: changed headers and damaged records.
+
+
+def audit_deliveries(files: DataFrame, types: str) -> DataFrame:
+    """Describe each file's ``content`` against the expected columns, keeping its other columns.
+
+    Reading by header name forgives a dropped or renamed column by filling it with nulls. This
+    shows where that happened, and how many records had too many or too few fields.
+    """
+    expected = F.lit([name.lower() for name in StructType.fromDDL(types).names])
+    header = F.coalesce(split_fields(F.lower(F.get("lines", 0))), F.array())
+    body = F.slice("lines", 2, F.size("lines"))
+    surplus = F.transform(body, lambda record: F.size(split_fields(record)) - F.size("header"))
+    return (
+        files.withColumn("lines", split_records(F.coalesce("content", F.lit(""))))
+        .withColumn("header", header)
+        .withColumn("surplus", surplus)
+        .select(
+            *files.drop("content").columns,
+            F.size("surplus").alias("records"),
+            F.size(F.filter("surplus", lambda fields: fields > 0)).alias("malformed_records"),
+            F.size(F.filter("surplus", lambda fields: fields < 0)).alias("short_records"),
+            F.concat_ws(",", F.sort_array(F.array_except(expected, "header"))).alias("absent"),
+            F.concat_ws(",", F.sort_array(F.array_except("header", expected))).alias("unknown"),
+        )
+    )
+
+
+# The jobs on the tables of a data folder.
+
+
+def _scan_archive(archive: DataFrame, types: str) -> DataFrame:
+    spark = archive.sparkSession
+    records, malformed, _ = read_deliveries(spark, restore_files(archive), types)
+    set_aside(malformed, new_folder(spark, "deliveries"), "malformed_records")
+    return records.drop("file_path")
+
+
+def run_valuation_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of all valuation files, with malformed ones set aside."""
+    valuation_files = spark.read.parquet(f"{data_dir}/valuation_files.parquet")
+    return _scan_archive(valuation_files, VALUATION_RECORD)
+
+
+def run_listing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of all listing files, with malformed ones set aside."""
+    listing_files = spark.read.parquet(f"{data_dir}/listing_files.parquet")
+    return _scan_archive(listing_files, LISTING_RECORD)
+
+
+def run_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file's record counts and its absent and unknown columns."""
+
+    def audit(table: str, types: str) -> DataFrame:
+        files = spark.read.parquet(f"{data_dir}/{table}.parquet").withColumn("feed", F.lit(table))
+        return audit_deliveries(files.select("feed", "file_id", "file_name", "content"), types)
+
+    return audit("valuation_files", VALUATION_RECORD).union(audit("listing_files", LISTING_RECORD))

@@ -11,10 +11,8 @@ from itertools import islice, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.operators.columns import conform
-from parcelworks.operators.joins import join_null_safe
+from parcelworks.operators.frames import conform, join_null_safe, last_per_key
 from parcelworks.operators.ordering import slices_of
-from parcelworks.operators.rows import last_per_key
 from parcelworks.sources import filesystem
 
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

@@ -14,21 +14,19 @@ arrival, and a ``file_name=<URL-encoded name>`` folder the name that it was sent
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelworks.functions.names import quoted
-from parcelworks.functions.text import missing_to_null
-from parcelworks.operators.joins import join_summary
-from parcelworks.session import listing_settings, unless_set
+from parcelworks.functions import missing_to_null, quoted
 from parcelworks.sources import filesystem
-from parcelworks.sources.csv_files import read_csv, typed_field
-from parcelworks.sources.large_csv import LEAVES_QUOTE_OPEN, assemble_records, bare_line
-from parcelworks.workspace import stored
+from parcelworks.sources.outputs import read_csv, typed_field
+from parcelworks.workspace import listing_settings, materialize, stored, unless_set
+
+LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 # The columns that say where a record came from, in the order that records are taken.
 DELIVERY_ORDER = ("file_id", "file_path", "record_no")
@@ -39,6 +37,109 @@ _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+# Finding the records of CSV files that are too large for one task.
+#
+# Spark cannot split a CSV file whose fields may hold line breaks, because a task that starts in the
+# middle does not know whether it is inside quotes. So each split works out its records for both
+# cases, and a summary with one row per split then tells which case holds. Throughout, a pair of
+# values is indexed by the case: 0 for starting outside quotes and 1 for starting inside.
+
+
+def bare_line(line: Column) -> Column:
+    """Take a byte-order mark and a carriage return off a line."""
+    return F.regexp_replace(line, r"\A\ufeff|\r\z", "")
+
+
+def _for_both_cases(value: Callable[[int], Column]) -> Column:
+    return F.array(value(0), value(1))
+
+
+def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """From whether each piece of text ``ends`` inside quotes, add that for all text up to it."""
+    ends, flips = F.col("ends"), F.col("flips")
+    # A piece either keeps the state, flips it, or ends the same way whatever came before.
+    last_reset = F.last(F.when(ends[0] == ends[1], ends[0] + flips), ignorenulls=True)
+    after = _for_both_cases(lambda case: (F.coalesce("reset", F.lit(case)) + flips) % 2)
+    return (
+        pieces.withColumn("flips", F.count_if(ends[0] > ends[1]).over(order))
+        .withColumn("reset", last_reset.over(order))
+        .withColumn("after", after.cast("array<int>"))
+        .withColumn("before", F.coalesce(F.lag("after").over(order), _for_both_cases(F.lit)))
+        .drop("ends", "flips", "reset")
+    )
+
+
+def _counted_lines(text_lines: DataFrame) -> DataFrame:
+    """Give each line the number of records ``begun`` in its split up to it."""
+    line = F.col("value")
+    ends = _for_both_cases(
+        lambda case: F.concat(F.lit('"' * case), line).rlike(LEAVES_QUOTE_OPEN).cast("int")
+    )
+    lines = text_lines.select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        line.alias("line"),
+        F.when(line.contains('"'), ends).otherwise(_for_both_cases(F.lit)).alias("ends"),
+        (~line.rlike(r"\A\ufeff?\r?\z")).alias("has_text"),
+    )
+    in_split = Window.partitionBy("file_uri", "split").orderBy("line_id")
+    begun = _for_both_cases(
+        lambda case: F.count_if(F.col("has_text") & (F.col("before")[case] == 0)).over(in_split)
+    )
+    return _chain(lines, in_split).withColumn("begun", begun)
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Tell each split its true ``case``, how many records began before it, and if it is cut off."""
+    splits = lines.groupBy("file_uri", "split").agg(
+        _for_both_cases(lambda case: F.max_by(F.col("after")[case], "line_id")).alias("ends"),
+        _for_both_cases(lambda case: F.max(F.col("begun")[case])).alias("begun"),
+    )
+    in_file = Window.partitionBy("file_uri").orderBy("split")
+    is_cut_off = F.lead("split").over(in_file).isNull() & (F.col("after")[0] == 1)
+    case = F.col("before")[0]
+    own = F.get("begun", case)
+    return _chain(splits, in_file).select(
+        "file_uri",
+        "split",
+        case.alias("case"),
+        F.when(is_cut_off, F.sum(own).over(in_file) - 1).alias("unclosed_record"),
+        (F.sum(own).over(in_file) - own).alias("begun_before"),
+    )
+
+
+def assemble_records(text_lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Turn a text scan split at line feeds into ``file_uri, record_no, record, is_runaway``.
+
+    Record 0 is the header. Only the lines of records that span several are grouped again, and only
+    after they have been measured: a runaway record comes back line by line instead.
+    """
+    lines = materialize(_counted_lines(text_lines))
+    placed = lines.join(stored(_split_starts(lines)), ["file_uri", "split"])
+    placed = placed.withColumn("record_no", F.col("begun_before") + F.get("begun", "case") - 1)
+    record, line = ["file_uri", "record_no"], bare_line(F.col("line"))
+    is_whole = (F.get("before", "case") == 0) & (F.get("after", "case") == 0)
+    single = placed.where(is_whole & F.col("has_text")).select(*record, "line")
+
+    spanning = placed.where(~is_whole)
+    is_unclosed = F.bool_or(F.col("record_no").eqNullSafe(F.col("unclosed_record")))
+    is_runaway = is_unclosed | (F.sum(F.octet_length(line)) > max_record_bytes)
+    runaways = stored(spanning.groupBy(record).agg(is_runaway.alias("found")).where(F.col("found")))
+    parts = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
+    sound = spanning.join(runaways, record, "left_anti")
+    records = single.union(sound.groupBy(record).agg(F.array_join(parts, "\n")))
+    loose = spanning.join(runaways, record, "left_semi").where(line != "")
+    return (
+        records.select(*record, F.regexp_replace("line", r"\r\z", ""), F.lit(False))
+        .union(loose.select(*record, line, F.lit(True)))
+        .toDF(*record, "record", "is_runaway")
+    )
+
+
+# Delivered CSV files, each with a header of its own.
+
+
 def folder_value(key: str) -> Column:
     """Read the value of the last ``<key>=<value>`` folder in ``file_path``, null without one."""
     path = F.col("file_path")
@@ -119,7 +220,7 @@ def _typed_records(records: DataFrame, origin: list[str], schema: StructType) ->
         *origin,
         "record_no",
         *(
-            typed_field(F.expr(f"get(fields, places[{i}])"), field.dataType).alias(field.name)
+            typed_field(F.get("fields", F.col("places")[i]), field.dataType).alias(field.name)
             for i, field in enumerate(schema)
         ),
         F.when(is_malformed, F.col("record")).alias("malformed_record"),
@@ -175,7 +276,7 @@ def _parse_large_deliveries(
     header = F.when(is_runaway, "").otherwise(F.regexp_replace("record", r"\A\ufeff", ""))
     headers = records.where(is_header).select("file_uri", header.alias("header")).distinct()
     layouts = _with_layout(_with_origin(headers, "file_uri", "*"), F.col("header"), schema)
-    laid_out = join_summary(records.where(~is_header | is_runaway), layouts, ["file_uri"])
+    laid_out = records.where(~is_header | is_runaway).join(stored(layouts), "file_uri")
     return _typed_records(laid_out, ["file_id", "file_path"], schema)
 
 
@@ -223,7 +324,7 @@ def read_deliveries(
         text_lines = _scan_text(spark, path, lineSep="\n").where(is_large)
         records = records.union(_parse_large_deliveries(text_lines, types, max_record_bytes))
     records = stored(records)
-    unread = records.where("NOT has_known_column").select("file_path").distinct()
+    unread = records.where(~F.col("has_known_column")).select("file_path").distinct()
     return Deliveries(
         *split_malformed(records), unread.withColumn("reason", F.lit("no_known_column"))
     )

@@ -1,18 +1,96 @@
-"""A job's named outputs, which a rerun overwrites."""
+"""Writing a job's outputs: CSV files, folders that a rerun replaces, and named tables."""
 
+import csv
+import io
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType, NumericType, StructType
 
+from parcelworks.functions import as_column, missing_to_null, other_columns, parse_number, quoted
 from parcelworks.sources import filesystem
-from parcelworks.sources.csv_files import write_csv
+from parcelworks.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+# What Spark and pandas call a first column whose header is empty.
+UNNAMED_LABEL_COLUMNS = ("_c0", "Unnamed: 0")
+
+# Standard CSV: doubled quotes instead of backslashes, and padding left alone.
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# A part is read back by one task, so none may be huge.
+PART_RECORDS = 1_000_000
+
 _WRITTEN_BY_SPARK = r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*"
 
 
+# Published CSV folders, whose parts share a header.
+
+
+def typed_field(text: Column, data_type: DataType) -> Column:
+    """Convert a CSV field to its declared type; what cannot be read becomes null."""
+    if isinstance(data_type, NumericType):
+        return parse_number(text, data_type)
+    return text.try_cast(data_type)
+
+
+def read_csv(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
+    """Read headed parts, one task each, with missing-value tokens as nulls.
+
+    ``types`` is a DDL list matched to the header by name, ignoring case and order. Columns it
+    does not name stay text. Files from outside belong with ``deliveries.read_deliveries``.
+    """
+    fields = StructType.fromDDL(types) if types else []
+    declared = {field.name.lower(): field.dataType for field in fields}
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True)
+
+    def convert(name: str) -> Column:
+        text = missing_to_null(name)
+        return typed_field(text, declared[name.lower()]) if name.lower() in declared else text
+
+    return raw.select(*(convert(name).alias(name) for name in raw.columns))
+
+
+def _label_first(df: DataFrame, label: str | None) -> DataFrame:
+    if label is None:
+        return df
+    return df.select(as_column(label).alias(""), *map(quoted, other_columns(df, [label])))
+
+
+def write_csv(
+    df: DataFrame, path: str, *, label: str | None = None, mode: str = "errorifexists"
+) -> None:
+    """Write a folder of headed CSV parts; the ``label`` column goes first, without a name."""
+    writer = _label_first(df, label).write.mode(mode)
+    writer.options(**WRITE_OPTIONS, maxRecordsPerFile=PART_RECORDS).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str, *, label: str | None = None) -> None:
+    """Write or overwrite exactly one CSV file, with the rows in the order of ``df``.
+
+    All tasks format the rows. Their parts are then joined in one stream, which takes as long as
+    the file is large, so ask for this only if the reader cannot take a folder.
+    """
+    spark, df = df.sparkSession, _label_first(df, label)
+    folder, header = new_folder(spark, "parts"), io.StringIO()
+    df.write.options(**WRITE_OPTIONS).csv(folder, header=False)
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    names = filesystem.list_names(spark, folder)
+    parts = filter(None, (re.fullmatch(r"part-(\d+)-.*-c(\d+)\.csv", name) for name in names))
+    in_order = sorted(parts, key=lambda part: (int(part[1]), int(part[2])))
+    filesystem.concatenate(spark, header.getvalue(), (f"{folder}/{p[0]}" for p in in_order), path)
+
+
+# A job's named outputs, which a rerun overwrites.
+
+
 def replaceable_path(spark: SparkSession, output_dir: str, name: str) -> str:
     """Give the path of an output, having checked that it holds nothing but an earlier result."""
     if not re.fullmatch(r"\w[\w.]*", name):
@@ -46,3 +124,28 @@ def set_aside(rows: DataFrame, output_dir: str, name: str) -> int:
     if count:
         logger.warning("%d %s set aside in %s", count, name.replace("_", " "), path)
     return count
+
+
+# Named tables.
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table, and any temporary view hiding it, out of the catalog if it is there."""
+    spark.catalog.dropTempView(name)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", args=[name])
+
+
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType | None = None
+) -> DataFrame:
+    """Point ``name`` at the Parquet files in ``path``, whatever it stood for before."""
+    drop_table(spark, name)
+    # The catalog would take a relative path to lie in the warehouse folder.
+    location = filesystem.qualified(spark, path)
+    return spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
+def replace_table(df: DataFrame, name: str, output_dir: str) -> DataFrame:
+    """Store ``df`` as table ``name``, with its files in ``<output_dir>/<name>``, and return it."""
+    path = replace_parquet(df, output_dir, name)
+    return register_table(df.sparkSession, name, path, df.schema)

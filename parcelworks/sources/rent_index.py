@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.operators.rows import last_per_key
+from parcelworks.operators.frames import last_per_key
+from parcelworks.sources.archive import aliased, restore_lines
 from parcelworks.sources.deliveries import parse_deliveries, read_files, with_file_name
+from parcelworks.sources.outputs import set_aside
 from parcelworks.sources.tables import RENT_INDEX_RECORD
-from parcelworks.workspace import materialize
+from parcelworks.workspace import materialize, new_folder
 
 
 def check_index_lines(
@@ -57,3 +59,15 @@ def read_rent_index(
     index, rejected = check_index_lines(lines.where(~is_malformed), order)
     malformed = lines.where(is_malformed).withColumn("reason", F.lit("malformed"))
     return index, rejected.unionByName(malformed)
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_rent_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rent index files as one checked monthly series, with rejected lines set aside."""
+    index_lines = spark.read.parquet(f"{data_dir}/rent_index.parquet")
+    lines, aliases = aliased(index_lines)
+    index, rejected = read_rent_index(spark, restore_lines(lines), aliases)
+    set_aside(rejected, new_folder(spark, "rent-index"), "rejected_index_lines")
+    return index

@@ -1,7 +1,5 @@
 """The market's input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
-
 _VALUATION_FIELDS = (
     "procedure_number bigint, property_id bigint, instance_date string, row_status_code string, "
     "property_type_en string, property_sub_type_en string, area_name_en string, "
@@ -27,8 +25,3 @@ SCHEMAS = {
     "rental_listings": f"row_id bigint, {LISTING_RECORD}",
     "fx_observations": "series_id string, obs_date date, value double, fetched_at timestamp_ntz",
 }
-
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with all the columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")

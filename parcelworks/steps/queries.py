@@ -4,263 +4,309 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.currencies import AED_PEG, AED_PER_USD, SERIES_CURRENCIES
-from parcelworks.functions import dates, numbers, text
-from parcelworks.fx.monthly import HISTORY_START, current_values, per_dollar
-from parcelworks.fx.queries import REPORT_DATE, load_observations
-from parcelworks.operators import columns, profile, rows
+from parcelworks.functions import (
+    format_padded,
+    format_short,
+    month_name,
+    parse_date,
+    per_unit,
+    ratio,
+    replace_value,
+    strip,
+    title_case,
+    to_text,
+)
+from parcelworks.fx.exchange_rates import HISTORY_START, REPORT_DATE, current_values, per_dollar
+from parcelworks.operators.frames import (
+    align_series,
+    bottom_k,
+    convert_currency,
+    detect_date_layout,
+    drop_repeats,
+    first_per_key,
+    move_column,
+    null_counts,
+    null_nans,
+    rename_columns,
+    through_month_of,
+    value_counts,
+)
 from parcelworks.operators.ordering import number_rows
-from parcelworks.operators.series import align_series
 from parcelworks.rentals.cleaning import POSTING_COLUMNS, RentalRules
-from parcelworks.rentals.queries import load_listings
 from parcelworks.sales.cleaning import REQUIRED_COLUMNS, SalesRules
-from parcelworks.sales.queries import load_valuations
-from parcelworks.sources.catalog import drop_table, replace_table, run_sql
-from parcelworks.sources.csv_files import read_csv, write_csv
+from parcelworks.sources.outputs import drop_table, read_csv, replace_table, write_csv
 from parcelworks.sources.tables import SCHEMAS, VALUATION_RECORD
 from parcelworks.workspace import new_folder
 
 # Steps on whole rows and tables.
 
 
-def valuations_not_land(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuations_not_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuations of anything but land; an unknown type stays."""
-    return load_valuations(spark, data_dir).where(SalesRules().keeps_type())
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return valuations.where(SalesRules().keeps_type())
 
 
-def valuations_of_kept_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuations_of_kept_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuations whose raw subtype is exactly that of a home or an office."""
-    return load_valuations(spark, data_dir).where(SalesRules().keeps_subtype())
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return valuations.where(SalesRules().keeps_subtype())
 
 
-def listings_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings with rent and rent per square foot converted to USD."""
-    listings = columns.null_nans(load_listings(spark, data_dir))
-    return columns.convert_currency(listings, ["rent", "rent_per_sqft"], AED_PER_USD)
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    listings = null_nans(listings)
+    return convert_currency(listings, ["rent", "rent_per_sqft"], AED_PER_USD)
 
 
-def listings_from_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_from_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings of any city that reach the rent floor, in USD."""
-    return listings_in_usd(spark, data_dir).where(RentalRules().reaches_floor())
+    return run_listings_in_usd(spark, data_dir).where(RentalRules().reaches_floor())
 
 
-def listings_not_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_not_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left after deleting other cities' listings; an unknown city stays."""
-    return load_listings(spark, data_dir).where(RentalRules().keeps_city())
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return listings.where(RentalRules().keeps_city())
 
 
-def observations_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_observations_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate observations from the start of the history to the month of the report."""
-    in_range = rows.through_month_of("obs_date", HISTORY_START, REPORT_DATE)
-    return load_observations(spark, data_dir).where(in_range)
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    in_range = through_month_of("obs_date", HISTORY_START, REPORT_DATE)
+    return observations.where(in_range)
 
 
-def valuations_with_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuations_with_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuations with a date, a worth, a type and an area name."""
-    return load_valuations(spark, data_dir).dropna(subset=list(REQUIRED_COLUMNS))
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return valuations.dropna(subset=list(REQUIRED_COLUMNS))
 
 
-def listings_without_posting_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_without_posting_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings without the columns in which repostings differ."""
-    return load_listings(spark, data_dir).drop(*POSTING_COLUMNS)
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return listings.drop(*POSTING_COLUMNS)
 
 
-def observations_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_observations_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, series and value of every rate observation, in that column order."""
-    return load_observations(spark, data_dir).select("obs_date", "series_id", "value")
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    return observations.select("obs_date", "series_id", "value")
 
 
-def valuations_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuations_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuations with the year of their ISO date as second column."""
-    year = F.year(dates.parse_date("instance_date"))
-    return columns.move_column(load_valuations(spark, data_dir).withColumn("year", year), "year", 1)
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    year = F.year(parse_date("instance_date"))
+    return move_column(valuations.withColumn("year", year), "year", 1)
 
 
-def series_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_series_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured series' current quotes over their whole history, one column per code."""
-    observations = load_observations(spark, data_dir)
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
     codes = {code: code.lower() for code in SERIES_CURRENCIES}
     return align_series(current_values(observations), "obs_date", "series_id", "value", codes)
 
 
-def series_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_series_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned quotes with each column named after its currency."""
     names = {code: f"{currency.lower()}_quote" for code, currency in SERIES_CURRENCIES.items()}
-    return columns.rename_columns(series_side_by_side(spark, data_dir), names)
+    return rename_columns(run_series_side_by_side(spark, data_dir), names)
 
 
-def series_with_peg(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_series_with_peg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned quotes with the dirham's fixed rate beside them."""
-    return series_by_currency(spark, data_dir).withColumn("aed_quote", F.lit(AED_PEG))
+    return run_series_by_currency(spark, data_dir).withColumn("aed_quote", F.lit(AED_PEG))
 
 
-def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw statuses of all valuations, most frequent first."""
-    return profile.value_counts(load_valuations(spark, data_dir), "row_status_code")
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return value_counts(valuations, "row_status_code")
 
 
-def listing_per_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listing_per_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listing at every distinct rent, with the number of listings at that rent."""
-    listings = columns.null_nans(load_listings(spark, data_dir))
-    return rows.first_per_key(listings, ["rent"], ["row_id"], count_as="count")
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    listings = null_nans(listings)
+    return first_per_key(listings, ["rent"], ["row_id"], count_as="count")
 
 
-def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each set of postings that are equal in every column but ``row_id``."""
-    return rows.drop_repeats(columns.null_nans(load_listings(spark, data_dir)), ["row_id"])
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return drop_repeats(null_nans(listings), ["row_id"])
 
 
-def valuation_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuation_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the raw valuations."""
-    return profile.null_counts(load_valuations(spark, data_dir))
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return null_counts(valuations)
 
 
-def valuation_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuation_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of exported valuations."""
-    return load_valuations(spark, data_dir).agg(F.count("*").alias("row_count"))
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return valuations.agg(F.count("*").alias("row_count"))
 
 
-def numbered_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_numbered_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valuations, labelled from 1 in export order."""
-    return number_rows(load_valuations(spark, data_dir), ["row_id"])
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    return number_rows(valuations, ["row_id"])
 
 
-def listings_by_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_by_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings in USD, those without a rent first and then the cheapest."""
-    return listings_in_usd(spark, data_dir).orderBy("rent", "row_id")
+    return run_listings_in_usd(spark, data_dir).orderBy("rent", "row_id")
 
 
-def cheapest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cheapest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 30 of ``listings_by_rent``, found without sorting the rest."""
-    return rows.bottom_k(listings_in_usd(spark, data_dir), ["rent", "row_id"], 30)
+    return bottom_k(run_listings_in_usd(spark, data_dir), ["rent", "row_id"], 30)
 
 
 # Steps on one column, with the raw value beside the result.
 
 
-def statuses_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_statuses_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation's status as text, a missing one as ``nan``."""
-    status = text.to_text("row_status_code").alias("status_text")
-    return load_valuations(spark, data_dir).select("row_id", "row_status_code", status)
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    status = to_text("row_status_code").alias("status_text")
+    return valuations.select("row_id", "row_status_code", status)
 
 
-def stripped_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stripped_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation's area name without outer white space."""
-    stripped = text.strip("area_name_en").alias("stripped")
-    return load_valuations(spark, data_dir).select("row_id", "area_name_en", stripped)
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    stripped = strip("area_name_en").alias("stripped")
+    return valuations.select("row_id", "area_name_en", stripped)
 
 
-def title_cased_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_title_cased_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's whole address in title case."""
-    titled = text.title_case("address").alias("titled")
-    return load_listings(spark, data_dir).select("row_id", "address", titled)
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    titled = title_case("address").alias("titled")
+    return listings.select("row_id", "address", titled)
 
 
-def valuation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation's date, read in the layout of the export's first date."""
-    valuations = load_valuations(spark, data_dir)
-    layout = columns.detect_date_layout(valuations, "instance_date", ["row_id"])
-    parsed = dates.parse_date("instance_date", layout).alias("parsed_date")
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    layout = detect_date_layout(valuations, "instance_date", ["row_id"])
+    parsed = parse_date("instance_date", layout).alias("parsed_date")
     return valuations.select("row_id", "instance_date", parsed)
 
 
-def padded_valuation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_padded_valuation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation's date as the clean sales spell it."""
-    return valuation_dates(spark, data_dir).withColumn("padded", dates.format_padded("parsed_date"))
+    return run_valuation_dates(spark, data_dir).withColumn("padded", format_padded("parsed_date"))
 
 
-def valuation_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_valuation_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation's calendar year."""
-    return valuation_dates(spark, data_dir).withColumn("year", F.year("parsed_date"))
+    return run_valuation_dates(spark, data_dir).withColumn("year", F.year("parsed_date"))
 
 
-def short_observation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_short_observation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate observation's date as the rate table spells it."""
-    short = dates.format_short("obs_date").alias("short")
-    return load_observations(spark, data_dir).select("series_id", "obs_date", short)
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    short = format_short("obs_date").alias("short")
+    return observations.select("series_id", "obs_date", short)
 
 
-def observation_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_observation_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate observation's month by name."""
-    month = dates.month_name("obs_date").alias("month")
-    return load_observations(spark, data_dir).select("series_id", "obs_date", month)
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    month = month_name("obs_date").alias("month")
+    return observations.select("series_id", "obs_date", month)
 
 
-def worth_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_worth_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation's AED per square foot, infinite where the area is zero."""
-    price = numbers.ratio("actual_worth", "actual_area").alias("worth_per_sqft")
-    return load_valuations(spark, data_dir).select("row_id", "actual_worth", "actual_area", price)
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    price = ratio("actual_worth", "actual_area").alias("worth_per_sqft")
+    return valuations.select("row_id", "actual_worth", "actual_area", price)
 
 
-def bedrooms_counted(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_bedrooms_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's bedrooms, a studio counting as one."""
-    counted = numbers.replace_value("beds", 0, 1).alias("beds_counted")
-    return load_listings(spark, data_dir).select("row_id", "beds", counted)
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    counted = replace_value("beds", 0, 1).alias("beds_counted")
+    return listings.select("row_id", "beds", counted)
 
 
-def rent_per_room(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rent_per_room(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's AED rent per bedroom and per bathroom."""
-    return columns.null_nans(load_listings(spark, data_dir)).select(
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    return null_nans(listings).select(
         "row_id",
         "rent",
-        numbers.per_unit("rent", "beds").alias("rent_per_bed"),
-        numbers.per_unit("rent", "baths").alias("rent_per_bath"),
+        per_unit("rent", "beds").alias("rent_per_bed"),
+        per_unit("rent", "baths").alias("rent_per_bath"),
     )
 
 
-def quotes_per_dollar(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_quotes_per_dollar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download of the configured series in foreign units per dollar."""
-    observations = columns.null_nans(load_observations(spark, data_dir))
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    observations = null_nans(observations)
     quotes = observations.where(F.col("series_id").isin(*SERIES_CURRENCIES))
     return per_dollar(quotes.withColumn("quote", F.col("value")))
 
 
-def whole_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_whole_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's rent per square foot in whole AED, halves away from zero."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
     rounded = F.round("rent_per_sqft", 0).alias("rounded")
-    listings = columns.null_nans(load_listings(spark, data_dir))
+    listings = null_nans(listings)
     return listings.select("row_id", "rent_per_sqft", rounded)
 
 
 # Steps that store a table and read it back.
 
 
-def labelled_valuations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_labelled_valuations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw valuations saved as CSV behind an unnamed row label, and read back."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
     path = new_folder(spark, "valuations-csv")
-    labelled = number_rows(load_valuations(spark, data_dir), ["row_id"])
+    labelled = number_rows(valuations, ["row_id"])
     write_csv(labelled.drop("row_id"), path, label="row_label")
     saved = read_csv(spark, path, f"_c0 bigint, {VALUATION_RECORD}")
     return saved.withColumnRenamed("_c0", "row_label")
 
 
-def listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings saved as CSV without a label, and read back."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
     path = new_folder(spark, "listings-csv")
-    write_csv(load_listings(spark, data_dir), path)
+    write_csv(listings, path)
     return read_csv(spark, path, SCHEMAS["rental_listings"])
 
 
-def listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``raw_listings``, replaced by the portal's export."""
-    listings = load_listings(spark, data_dir)
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
     return replace_table(listings, "raw_listings", new_folder(spark, "rentals"))
 
 
-def dropped_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_dropped_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``raw_listings`` staged and dropped: the rows left in its files, and if it exists."""
-    staged = listings_table(spark, data_dir)
+    staged = run_listings_table(spark, data_dir)
     drop_table(spark, "raw_listings")
     exists = F.lit(spark.catalog.tableExists("raw_listings"))
     return staged.agg(F.count("*").alias("row_count"), exists.alias("table_exists"))
 
 
-def listings_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_listings_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per raw city and type, asked in SQL of a named table."""
-    listings_table(spark, data_dir)
-    return run_sql(spark, "SELECT city, type, count(*) AS listings FROM raw_listings GROUP BY ALL")
+    run_listings_table(spark, data_dir)
+    return spark.sql("SELECT city, type, count(*) AS listings FROM raw_listings GROUP BY ALL")
 
 
-def other_cities_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_other_cities_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that staging leaves out, asked in SQL with the city as a bound value."""
-    listings_table(spark, data_dir)
-    return run_sql(spark, "SELECT row_id, city FROM raw_listings WHERE city NOT IN (?)", ["Dubai"])
+    run_listings_table(spark, data_dir)
+    return spark.sql("SELECT row_id, city FROM raw_listings WHERE city NOT IN (?)", args=["Dubai"])

@@ -1,16 +1,21 @@
-"""Live views of the registry's activity, from a stream of its changes."""
+"""Streams over the registry's changes, the exchange rates and the rental listings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelworks.changes.feed import change_status, is_valid_change
+from parcelworks.changes.register import change_status, is_valid_change
 from parcelworks.currencies import AED_PER_USD
-from parcelworks.functions.numbers import if_positive_finite
+from parcelworks.functions import if_positive_finite
+from parcelworks.operators.frames import map_columns, null_nans
+from parcelworks.rentals.cleaning import DEFAULT_RULES, RentalRules, city_rentals
 from parcelworks.sources.batch_tables import KeyedTable
-from parcelworks.streaming.aggregates import AggregateTable
-from parcelworks.streaming.job import StreamJob
-from parcelworks.workspace import materialize
+from parcelworks.sources.tables import SCHEMAS
+from parcelworks.streaming.job import REPLAY_BATCHES, AggregateTable, StreamJob
+from parcelworks.workspace import materialize, new_folder
+
+
+# Live views of the registry's activity, from a stream of its changes.
 
 
 class DailyStatusCounts(StreamJob):
@@ -103,3 +108,82 @@ class CompletionTimes(StreamJob):
 
     def read(self) -> DataFrame:
         return self._times.read().drop("batch_id")
+
+
+# Rate downloads as they arrive.
+
+
+class CurrentRates(StreamJob):
+    """Keeps the newest download of every series and date, whatever order downloads come in."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._rates = KeyedTable(
+            spark,
+            f"{folder}/rates",
+            SCHEMAS["fx_observations"],
+            key=["series_id", "obs_date"],
+            version=["fetched_at"],
+        )
+
+    def _merge(self, downloads: DataFrame, batch_id: int) -> None:
+        self._rates.upsert(batch_id, downloads)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return null_nans(stream).writeStream.foreachBatch(self._merge)
+
+    def read(self) -> DataFrame:
+        return self._rates.read()
+
+
+# Postings as they arrive.
+
+
+class DistinctListings(StreamJob):
+    """Appends each of the city's listings above the floor when it is first seen, in USD."""
+
+    def __init__(self, spark: SparkSession, folder: str, rules: RentalRules = DEFAULT_RULES):
+        super().__init__(spark, folder)
+        self._rules = rules
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        rules = self._rules
+        homes = city_rentals(stream, rules).where(rules.reaches_floor()).drop(*rules.order_by)
+        # Streaming state compares bytes; adding zero turns -0.0 into the 0.0 that it equals.
+        doubles = [name for name, kind in homes.dtypes if kind == "double"]
+        first_seen = map_columns(homes, doubles, lambda value: value + 0.0).dropDuplicates()
+        return first_seen.writeStream.format("parquet").option("path", f"{self.folder}/listings")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/listings")
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_stream_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mid-range or luxury listing of the city, passed on once however often it is posted."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    job = DistinctListings(spark, new_folder(spark, "distinct-listings"))
+    return job.replay(listings, SCHEMAS["rental_listings"], "row_id", REPLAY_BATCHES)
+
+
+def run_stream_fx_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current exchange rates, with revisions replacing older values as they come in."""
+    observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")
+    job = CurrentRates(spark, new_folder(spark, "current-rates"))
+    return job.replay(observations, SCHEMAS["fx_observations"], "fetched_at", REPLAY_BATCHES)
+
+
+def run_stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry changes per day and status by event time, despite late and repeated deliveries."""
+    changes = spark.read.parquet(f"{data_dir}/valuation_changes.parquet")
+    job = DailyStatusCounts(spark, new_folder(spark, "status-counts"))
+    return job.replay(changes, SCHEMAS["valuation_changes"], "change_id", REPLAY_BATCHES)
+
+
+def run_stream_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from entry to completion of each valuation; null if not done within 30 days."""
+    changes = spark.read.parquet(f"{data_dir}/valuation_changes.parquet")
+    job = CompletionTimes(spark, new_folder(spark, "completion-times"))
+    return job.replay(changes, SCHEMAS["valuation_changes"], "change_id", REPLAY_BATCHES)

@@ -5,17 +5,21 @@ therefore grows with the number of keys, and is kept in RocksDB rather than on t
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from parcelworks.operators.batches import split_into_batches
-from parcelworks.session import is_single_machine, listing_settings, unless_set
+from parcelworks.operators.frames import split_into_batches
+from parcelworks.sources.batch_tables import KeyedTable
 from parcelworks.sources.deliveries import LARGE_FILE_BYTES, with_file_id
+from parcelworks.workspace import is_single_machine, listing_settings, unless_set
 
 # A backlog is worked off in batches of this size, which also bounds what one key can bring.
 MAX_BATCH_BYTES = 16 * 2**30
+# By default Spark ignores a file that is dated a week before the newest one.
+FILE_OPTIONS = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STREAM_SETTINGS = {
@@ -26,18 +30,7 @@ _STREAM_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-
-def _file_reader(spark: SparkSession, schema: str, max_batch_bytes: int) -> DataStreamReader:
-    # By default Spark ignores a file that is dated a week before the newest one.
-    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options)
-
-
-def stream_parquet(
-    spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """Follow the Parquet files that arrive in a folder."""
-    return _file_reader(spark, schema, max_batch_bytes).parquet(folder)
+REPLAY_BATCHES = 3
 
 
 def stream_files(
@@ -50,9 +43,9 @@ def stream_files(
 
     A large file is announced with null ``content``, for the job to read with many tasks.
     """
-    reader = _file_reader(spark, _WHOLE_FILE, max_batch_bytes).option("recursiveFileLookup", True)
+    options = FILE_OPTIONS | {"maxBytesPerTrigger": max_batch_bytes, "recursiveFileLookup": True}
     with unless_set(spark, listing_settings(spark)):
-        files = reader.format("binaryFile").load(folder)
+        files = spark.readStream.format("binaryFile").schema(_WHOLE_FILE).load(folder, **options)
     is_large = F.col("length") > large_file_bytes
     origin = "path", "modificationTime"
     small = files.where(~is_large).select(*origin, F.col("content").cast("string"))
@@ -101,5 +94,34 @@ class StreamJob(ABC):
         inbox = f"{self.folder}/inbox"
         for batch in split_into_batches(table, order_by, batches):
             batch.write.mode("append").parquet(inbox)
-            self.catch_up(stream_parquet(self.spark, inbox, schema))
+            reader = self.spark.readStream.schema(schema).options(**FILE_OPTIONS)
+            self.catch_up(reader.parquet(inbox))
         return self.read()
+
+
+# A stored table that mirrors a streaming aggregate.
+
+
+class AggregateTable:
+    """Takes only the groups that each batch changed, and keeps the newest row of each."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, *, key: Sequence[str]):
+        self._table = KeyedTable(
+            spark, path, f"{schema}, batch_id bigint", key=key, version=["batch_id"]
+        )
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        if self._table.has(batch_id):
+            # A repeated batch must still be computed, or Spark would not save its state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            versioned = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self._table.upsert(batch_id, versioned)
+
+    def follow(self, aggregate: DataFrame) -> DataStreamWriter:
+        """Make the writer that keeps the table current."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def read(self) -> DataFrame:
+        """Read every group's latest figures."""
+        return self._table.read().drop("batch_id")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelworks.changes.feed import is_upsert
-from parcelworks.operators.columns import conform
-from parcelworks.operators.rows import first_per_key
+from parcelworks.changes.register import is_upsert
+from parcelworks.operators.frames import conform, first_per_key, split_into_batches
 from parcelworks.sales.cleaning import (
+    CLEAN_SALE_TYPES,
     ISO_DATE_RULES,
     SalesRules,
     built_properties,
@@ -20,8 +20,8 @@ from parcelworks.sales.cleaning import (
     with_date_text,
     with_unit_price,
 )
-from parcelworks.sales.prices import PEER_GROUP
-from parcelworks.sales.publishing import CLEAN_SALE_TYPES
+from parcelworks.sales.prices import PEER_GROUP, price_benchmarks
+from parcelworks.sources.archive import aliased, restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
     parse_deliveries,
@@ -29,10 +29,9 @@ from parcelworks.sources.deliveries import (
     split_malformed,
     with_file_name,
 )
-from parcelworks.sources.tables import VALUATION_RECORD
-from parcelworks.streaming.aggregates import AggregateTable
-from parcelworks.streaming.job import StreamJob
-from parcelworks.workspace import materialize
+from parcelworks.sources.tables import SCHEMAS, VALUATION_RECORD
+from parcelworks.streaming.job import REPLAY_BATCHES, AggregateTable, StreamJob, stream_files
+from parcelworks.workspace import materialize, new_folder, stored
 
 # One peer group's changes are dealt among this many tasks. With a third of a full batch in that
 # group, each still gets under 200 MB.
@@ -102,7 +101,7 @@ class ValuationFileIntake(StreamJob):
             files.drop("modified_at").join(names, "file_path"), VALUATION_RECORD
         )
         # These paths are a part of the batch's file list, which Spark already holds.
-        paths = [row.file_path for row in accepted.where("is_large").collect()]
+        paths = [row.file_path for row in accepted.where(F.col("is_large")).collect()]
         if paths:
             large = read_large_deliveries(files.sparkSession, paths, VALUATION_RECORD)
             records = records.unionByName(large.join(names, "file_path"))
@@ -188,3 +187,33 @@ class PriceAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/alerts")
+
+
+# The jobs on the tables of a data folder.
+
+
+def run_stream_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales appended from valuation files as they arrive, each file name once."""
+    valuation_files = spark.read.parquet(f"{data_dir}/valuation_files.parquet")
+    archive, aliases = aliased(valuation_files)
+    job = ValuationFileIntake(spark, new_folder(spark, "file-intake"), aliases=aliases)
+    for arrived in split_into_batches(archive, "file_id", REPLAY_BATCHES):
+        inbox = restore_files(arrived, ["file_id", "file_name"], f"{job.folder}/inbox")
+        job.catch_up(stream_files(spark, inbox))
+    return job.read()
+
+
+def run_stream_avg_price_by_year_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average sale price by year and area, kept live as valuations come in."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    job = LiveAreaPrices(spark, new_folder(spark, "area-prices"))
+    return job.replay(valuations, SCHEMAS["valuations"], "row_id", REPLAY_BATCHES)
+
+
+def run_stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each incoming valuation priced over 30% from the export's benchmark."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    changes = spark.read.parquet(f"{data_dir}/valuation_changes.parquet")
+    benchmarks = stored(price_benchmarks(dated_sales(valuations)))
+    job = PriceAlerts(spark, new_folder(spark, "price-alerts"), benchmarks)
+    return job.replay(changes, SCHEMAS["valuation_changes"], "change_id", REPLAY_BATCHES)

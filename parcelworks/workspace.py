@@ -1,11 +1,21 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Session settings, and the shared folder in which intermediate results outlive any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.session import is_single_machine, unless_set
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -16,6 +26,36 @@ _WHILE_STORING = {
 }
 
 
+# The library takes any session; its own commands start theirs with ``SETTINGS``.
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those of ``settings`` that the session has no value of its own for."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List folders with one task per core; by default Spark starts one for every folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+
+
+# Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Find the folder that every executor can reach, and make it the checkpoint folder.
 
@@ -45,7 +85,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, whose true size Spark knows when it plans."""
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows when it plans.
+
+    Jobs store an aggregate before they join it back to their rows. Joined directly, it would bring
+    its own partitioning, and adaptive execution cannot split a hot key in such a join. Once stored,
+    it is broadcast if its measured size allows, and otherwise shuffled with hot keys split.
+    """
     path = new_folder(df.sparkSession, "table")
     with unless_set(df.sparkSession, _WHILE_STORING):
         df.write.parquet(path)

@@ -14,7 +14,7 @@ def queries_with_sql():
     """Pair each report with the statement of the same name in the ``sql`` module beside it."""
     pairs = {}
     for name, report in all_reports().items():
-        module = report.__module__.replace(".queries", ".sql")
+        module = report.__module__.rpartition(".")[0] + ".sql"
         if find_spec(module) and (statement := getattr(import_module(module), name.upper(), None)):
             pairs[name] = report, statement
     return pairs

@@ -2,8 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from parcelworks.session import local_session
+from parcelworks.workspace import SETTINGS
 from tests.awkward_market import AwkwardMarket, write_tables
 
 
@@ -11,11 +12,13 @@ from tests.awkward_market import AwkwardMarket, write_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session("parcelworks-tests", 4, settings)
+    session = SparkSession.builder.master("local[4]").config(map=SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

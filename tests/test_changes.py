@@ -3,10 +3,12 @@ from math import inf
 
 import pytest
 
-from parcelworks.changes.backfill import SalesByYear
-from parcelworks.changes.feed import status_history
-from parcelworks.changes.price_summary import PriceSummary
-from parcelworks.changes.register import ValuationRegister
+from parcelworks.changes.register import (
+    PriceSummary,
+    SalesByYear,
+    ValuationRegister,
+    status_history,
+)
 from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales
 from tests.helpers import change, changes, on_day, rows, valuations
 

@@ -4,13 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from parcelworks.market import queries as market
-from parcelworks.rentals import queries as rentals
+from parcelworks.market import places
+from parcelworks.rentals import rents, supply
+from parcelworks.rentals.cleaning import market_listings
 from parcelworks.rentals.rents import stratified_sample
 from parcelworks.rentals.sql import CITY_RENTALS, CLEAN_RENTALS
 from parcelworks.rentals.supply import frequent_addresses
-from parcelworks.sales import queries as sales
+from parcelworks.sales import prices as sales_prices
 from parcelworks.sales.sql import PRICED_SALES, SALES
 from parcelworks.sql_snippets import positive
 from tests import brute_force
@@ -31,7 +33,7 @@ def matching(frame, **values):
 
 def test_sketched_quantiles_lie_within_half_a_percent_of_their_rank(spark, any_market):
     exact = duckdb_frame(f"FROM ({SALES}) WHERE isfinite(actual_worth)", any_market)
-    found = rows(sales.approx_price_quantiles(spark, any_market))
+    found = rows(sales_prices.run_approx_price_quantiles(spark, any_market))
     subtype = "property_sub_type_en"
     assert len(found) == 6 * (exact.groupby(["year", subtype]).ngroups + exact[subtype].nunique())
     for year, kind, percentile, count, worth in found:
@@ -45,7 +47,7 @@ def test_sketched_quantiles_lie_within_half_a_percent_of_their_rank(spark, any_m
 def test_distinct_properties_are_estimated_within_five_percent(spark, any_market):
     exact = duckdb_frame(f"FROM ({SALES}) WHERE property_id IS NOT NULL", any_market)
     exact = exact[["area_name_en", "year", "property_id"]]
-    found = rows(sales.approx_distinct_properties(spark, any_market))
+    found = rows(sales_prices.run_approx_distinct_properties(spark, any_market))
     assert sum(count for _, _, count, _ in found) == 4 * len(exact)
     for area, year, count, estimate in found:
         properties = matching(exact, year=year, area_name_en=area).property_id
@@ -55,7 +57,7 @@ def test_distinct_properties_are_estimated_within_five_percent(spark, any_market
 
 def test_bootstrap_intervals_span_about_two_standard_errors_of_rank(spark, any_market):
     groups = duckdb_frame(PRICED_SALES, any_market).groupby(["year", "property_sub_type_en"])
-    found = sorted(rows(sales.median_price_bootstrap(spark, any_market)))
+    found = sorted(rows(sales_prices.run_median_price_bootstrap(spark, any_market)))
     assert len(found) == (groups.size() >= 30).sum()
     for year, subtype, n, median, lower, upper in found:
         prices = np.sort(groups.get_group((year, subtype)).worth_per_sqft)
@@ -63,7 +65,7 @@ def test_bootstrap_intervals_span_about_two_standard_errors_of_rank(spark, any_m
         assert n == len(prices) and median == pytest.approx(np.median(prices))
         assert prices[math.floor(n / 2 - far) - 1] <= lower <= prices[math.ceil(n / 2 - near)]
         assert prices[math.floor(n / 2 + near) - 1] <= upper <= prices[math.ceil(n / 2 + far)]
-    assert sorted(rows(sales.median_price_bootstrap(spark, any_market))) == found
+    assert sorted(rows(sales_prices.run_median_price_bootstrap(spark, any_market))) == found
 
 
 def assert_frequent(found, counts):
@@ -74,20 +76,22 @@ def assert_frequent(found, counts):
 
 def test_every_frequent_address_is_found(spark, any_market):
     counts = tidied_counts(duckdb_frame("FROM rental_listings", any_market).address)
-    assert_frequent(dict(rows(rentals.frequent_addresses(spark, any_market))), counts)
+    assert_frequent(dict(rows(supply.run_frequent_addresses(spark, any_market))), counts)
 
 
 def test_frequent_addresses_stand_out_from_more_than_a_sketch_can_hold(spark):
-    tower = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN id % 47 ELSE id END"
-    postings = spark.range(150_000).selectExpr(f"concat('Tower ', {tower}) AS address")
+    n = F.col("id")
+    tower = F.when(n % 3 == 0, 0).when(n % 7 == 0, n % 47).otherwise(n)
+    postings = spark.range(150_000).select(F.format_string("Tower %d", tower).alias("address"))
     counts = postings.toPandas().address.value_counts()
     assert_frequent(dict(rows(frequent_addresses(postings))), counts)
 
 
 def test_the_sample_takes_a_fair_tenth_of_every_location(spark, any_market):
     clean = duckdb_frame(CLEAN_RENTALS, any_market).set_index("row_id", drop=False)
-    sample = by_id(rentals.dashboard_listing_sample(spark, any_market), "row_id", "weight")
-    reshuffled = rentals.load_market_listings(spark, any_market).repartition(3)
+    sample = by_id(rents.run_dashboard_listing_sample(spark, any_market), "row_id", "weight")
+    listings = spark.read.parquet(f"{any_market}/rental_listings.parquet")
+    reshuffled = market_listings(listings).repartition(3)
     assert by_id(stratified_sample(reshuffled), "row_id", "weight") == sample
 
     locations = clean.groupby("location", dropna=False)
@@ -106,7 +110,7 @@ def test_clipped_rents_match_clipping_each_group_by_hand(spark, any_market):
         key = location and location.strip().title(), beds and int(beds)
         groups.setdefault(key, []).append(rent)
     expected = [(*key, *brute_force.sigma_clip(rents)) for key, rents in groups.items()]
-    assert_same_rows(rentals.sigma_clipped_rents(spark, any_market).collect(), expected)
+    assert_same_rows(rents.run_sigma_clipped_rents(spark, any_market).collect(), expected)
 
 
 def test_locations_get_the_area_that_comparing_all_pairs_gives(spark, any_market):
@@ -118,4 +122,4 @@ def test_locations_get_the_area_that_comparing_all_pairs_gives(spark, any_market
             for area, count in areas.items()
         )
         expected.append((location, area, distance) if distance <= 2 else (location, None, None))
-    assert_same_rows(market.location_area_match(spark, any_market).collect(), expected)
+    assert_same_rows(places.run_location_area_match(spark, any_market).collect(), expected)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from parcelworks.functions import dates, geo, numbers, text
+from parcelworks import functions
 from tests.helpers import rows, table
 
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
@@ -22,7 +22,12 @@ def evaluate(spark, expression, values, ddl="v string"):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(ALPHABET, max_size=12), min_size=60, max_size=60))
 def test_text_functions_agree_with_python(spark, samples):
-    results = F.array(text.strip("v"), text.title_case("v"), text.tidy("v"), text.tidy_key("v"))
+    results = F.array(
+        functions.strip("v"),
+        functions.title_case("v"),
+        functions.tidy("v"),
+        functions.tidy_key("v"),
+    )
     tidied = [sample.strip().title() for sample in samples]
     expected = [[s.strip(), s.title(), tidy, tidy or None] for s, tidy in zip(samples, tidied)]
     assert evaluate(spark, results, samples) == expected
@@ -30,21 +35,23 @@ def test_text_functions_agree_with_python(spark, samples):
 
 def test_tidy_shortcuts_agree_with_python(spark):
     samples = ["Unit", "Al Bay 2", "Al Bay ", "AL BAY", " al  bay", "Al-Bay2nd", "AlBay", "A\n", ""]
-    assert evaluate(spark, text.tidy("v"), samples) == [s.strip().title() for s in samples]
+    assert evaluate(spark, functions.tidy("v"), samples) == [s.strip().title() for s in samples]
 
 
 def test_tidy_takes_long_texts_whole(spark):
     samples = ["Word " * 40_000 + "end", "a" + " " * 200_000 + "b\t"]
-    assert evaluate(spark, text.tidy("v"), samples) == [s.strip().title() for s in samples]
+    assert evaluate(spark, functions.tidy("v"), samples) == [s.strip().title() for s in samples]
 
 
 def test_null_stays_null_unless_turned_into_text(spark):
-    both = F.array(text.tidy("v"), text.tidy(text.to_text("v")))
+    both = F.array(functions.tidy("v"), functions.tidy(functions.to_text("v")))
     assert evaluate(spark, both, [None]) == [[None, "Nan"]]
 
 
 def test_missing_tokens_are_matched_exactly(spark):
-    found = evaluate(spark, text.missing_to_null("v"), ["NA", "#N/A N/A", "", "Nan", " NA", "na"])
+    found = evaluate(
+        spark, functions.missing_to_null("v"), ["NA", "#N/A N/A", "", "Nan", " NA", "na"]
+    )
     assert found == [None, None, None, "Nan", " NA", "na"]
 
 
@@ -59,16 +66,18 @@ def test_each_value_gets_the_first_layout_that_fits_it_whole(spark):
     }
     misfits = ["2021-02-29", "2020-2-3", " 2020-02-03", "2020-02-03\n", "2020-02-03 24:00:00"]
     cases |= dict.fromkeys([*misfits, "٢٠٢٠-٠٢-٠٣", "3/2/20", "0000-01-01", "2020", None])
-    assert evaluate(spark, dates.fitting_layout("v"), cases) == list(cases.values())
+    assert evaluate(spark, functions.fitting_layout("v"), cases) == list(cases.values())
 
 
 def test_any_spark_pattern_serves_as_a_layout(spark):
-    parsed = evaluate(spark, dates.parse_date("v", "dd MMM yyyy"), ["17 Mar 2018", "pending"])
+    parsed = evaluate(spark, functions.parse_date("v", "dd MMM yyyy"), ["17 Mar 2018", "pending"])
     assert parsed == [dt.date(2018, 3, 17), None]
 
 
 def test_date_formats(spark):
-    spelt = F.array(dates.format_padded("v"), dates.format_short("v"), dates.month_name("v"))
+    spelt = F.array(
+        functions.format_padded("v"), functions.format_short("v"), functions.month_name("v")
+    )
     found = evaluate(spark, spelt, [dt.date(2009, 1, 5), None], "v date")
     assert found == [["01/05/2009", "1/5/09", "January"], [None] * 3]
 
@@ -84,12 +93,12 @@ def test_ratio_follows_floating_point_division_with_null_for_nan(spark):
         (inf, inf): None,
         (nan, 1.0): None,
     }
-    found = evaluate(spark, numbers.ratio("a", "b"), cases, "a double, b double")
+    found = evaluate(spark, functions.ratio("a", "b"), cases, "a double, b double")
     assert found == list(cases.values())
 
 
 def test_nan_and_infinity_are_not_finite(spark):
-    tests = F.array(numbers.is_finite("v"), numbers.is_positive_finite("v"))
+    tests = F.array(functions.is_finite("v"), functions.is_positive_finite("v"))
     found = evaluate(spark, tests, [1.0, 0.0, nan, inf, -inf], "v double")
     assert found == [[True, True], [True, False], *[[False, False]] * 3]
 
@@ -105,12 +114,16 @@ def test_only_plain_numbers_are_read(spark):
         "-Infinity": (-inf, None),
     }
     cases |= dict.fromkeys(["1,200", "12d", "0x1p3", "NaN", "12 approx", "-"], (None, None))
-    both = F.struct(numbers.parse_number("v", DoubleType()), numbers.parse_number("v", LongType()))
+    both = F.struct(
+        functions.parse_number("v", DoubleType()), functions.parse_number("v", LongType())
+    )
     assert evaluate(spark, both, cases) == list(cases.values())
 
 
 def test_distances_cross_the_date_line_and_the_pole(spark):
-    distance = geo.great_circle_m(geo.earth_point("a", "b"), geo.earth_point("c", "d"))
+    distance = functions.great_circle_m(
+        functions.earth_point("a", "b"), functions.earth_point("c", "d")
+    )
     routes = [(0.0, 179.5, 0.0, -179.5), (89.5, 0.0, 89.5, 180.0), (0.0, 0.0, 0.0, 180.0)]
     degree = 111_194.9266
     found = evaluate(spark, distance, routes, "a double, b double, c double, d double")

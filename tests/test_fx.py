@@ -3,9 +3,10 @@ import logging
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcelworks.fx.monthly import MissingSeriesError, dollar_rates
-from parcelworks.market.currency import sales_in_buyer_currencies
+from parcelworks.fx.exchange_rates import MissingSeriesError, dollar_rates
+from parcelworks.market.returns import sales_in_buyer_currencies
 from parcelworks.plans.jobs import run_fx_download_job, run_fx_job
 from parcelworks.sales.cleaning import dated_sales
 from parcelworks.sources.tables import SCHEMAS
@@ -65,7 +66,7 @@ def test_the_latest_download_counts_and_gaps_stay_null(spark):
 def test_an_absent_series_is_named_and_the_earlier_output_stays(spark, tmp_path):
     run_fx_job(observations(spark), str(tmp_path))
     with pytest.raises(MissingSeriesError, match="EXCAUS, EXCHUS"):
-        run_fx_job(observations(spark).where("series_id NOT LIKE 'EXC%'"), str(tmp_path))
+        run_fx_job(observations(spark).where(~F.col("series_id").startswith("EXC")), str(tmp_path))
     assert read_csv_parts(tmp_path / "monthly_fx_csv")[1] == [LINE.split(",")]
 
 

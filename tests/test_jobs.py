@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from parcelworks import cli
-from parcelworks.changes.price_summary import PriceSummary
-from parcelworks.fx.monthly import MissingSeriesError
+from parcelworks.changes.register import PriceSummary
+from parcelworks.fx.exchange_rates import MissingSeriesError
 from parcelworks.plans.jobs import query_saved_tables, run_sales_job
 from parcelworks.plans.refresh import OUTPUTS, MarketRefresh
-from parcelworks.streaming.registry import DailyStatusCounts
+from parcelworks.streaming.feeds import DailyStatusCounts
 from tests.helpers import change, changes, read_csv_parts, rows, valuations, write_files
 
 AS_OF = dt.date(2025, 5, 15)

@@ -9,11 +9,9 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from parcelworks.models import price_indices, queries, rent_models, suspicion, valuation
-from parcelworks.rentals.queries import load_listings
+from parcelworks.models import price_indices, rent_models, valuation
 from parcelworks.rentals.sql import CLEAN_RENTALS
 from parcelworks.sales.cleaning import dated_sales
-from parcelworks.sales.queries import load_sales
 from parcelworks.sales.sql import PRICED_SALES, REPEAT_SALE_PAIRS
 from parcelworks.sales.trends import repeat_sale_pairs
 from parcelworks.sql_snippets import positive
@@ -26,7 +24,8 @@ def log_error(predicted, actual):
 
 
 def test_repeat_sales_levels_leave_no_pull_on_any_quarter(spark, any_market):
-    index = queries.repeat_sales_index(spark, any_market).toPandas().set_index("quarter_start")
+    index = price_indices.run_repeat_sales_index(spark, any_market).toPandas()
+    index = index.set_index("quarter_start")
     pairs = duckdb_frame(
         f"""SELECT date_trunc('quarter', previous_date)::DATE AS bought,
             date_trunc('quarter', sale_date)::DATE AS sold, ln(price_ratio) AS gain
@@ -59,7 +58,8 @@ def test_periods_cut_off_from_the_first_are_left_out(spark):
 
 def test_area_and_year_effects_leave_residuals_that_sum_to_zero(spark, any_market):
     sales = duckdb_frame(PRICED_SALES, any_market)
-    effects = queries.area_year_price_effects(spark, any_market).toPandas().set_index("name")
+    effects = price_indices.run_area_year_price_effects(spark, any_market).toPandas()
+    effects = effects.set_index("name")
     names = {"area": sales.area_name_en, "year": sales.year.astype(str)}
     tables = {effect: effects[effects.effect == effect] for effect in names}
     fitted = names["area"].map(tables["area"].factor) * names["year"].map(tables["year"].factor)
@@ -79,7 +79,7 @@ def test_hedonic_coefficients_equal_ordinary_least_squares(spark, any_market):
     within = homes.drop(columns="location") - homes.groupby("location").transform("mean")
     terms = within.drop(columns="y")
     expected = dict(zip(terms.columns, np.linalg.lstsq(terms.to_numpy(float), within.y)[0]))
-    found = rows(queries.hedonic_rent_regression(spark, any_market))
+    found = rows(rent_models.run_hedonic_rent_regression(spark, any_market))
     assert {term: value for term, value, _ in found} == pytest.approx(expected, abs=1e-8)
     assert {count for _, _, count in found} == {len(homes)}
 
@@ -87,7 +87,8 @@ def test_hedonic_coefficients_equal_ordinary_least_squares(spark, any_market):
 def test_valuations_beat_a_flat_price_per_square_foot(spark, sample_market):
     sales = duckdb_frame(PRICED_SALES, sample_market).set_index("row_id")
     past, held_out = sales[sales.year < 2024], sales[sales.year >= 2024]
-    found = queries.automated_valuation_model(spark, sample_market).toPandas().set_index("row_id")
+    found = valuation.run_automated_valuation_model(spark, sample_market).toPandas()
+    found = found.set_index("row_id")
     assert sorted(found.index) == sorted(held_out.index)
     flat = log_error(past.worth_per_sqft.median(), held_out.worth_per_sqft).median()
     assert log_error(found.predicted_worth, held_out.actual_worth).median() <= 0.5 * flat
@@ -97,7 +98,8 @@ def test_valuations_ignore_later_worths_and_cover_unseen_areas(spark, awkward_ma
     cutoff = dt.date(2024, 1, 1)
     is_later = F.col("sale_date") >= cutoff
     renamed = F.when(is_later & (F.col("row_id") % 2 == 0), "New").otherwise(F.col("area_name_en"))
-    sales = load_sales(spark, awkward_market).withColumn("area_name_en", renamed)
+    valuations = spark.read.parquet(f"{awkward_market}/valuations.parquet")
+    sales = dated_sales(valuations).withColumn("area_name_en", renamed)
     doubled = sales.withColumn("actual_worth", F.col("actual_worth") * (1 + is_later.cast("int")))
     first, second = (
         by_id(valuation.appraise_later_sales(df, cutoff, str(tmp_path / name)), "predicted_worth")
@@ -109,8 +111,8 @@ def test_valuations_ignore_later_worths_and_cover_unseen_areas(spark, awkward_ma
 def test_forecasts_beat_each_areas_historical_median(spark, sample_market):
     sales = duckdb_frame(PRICED_SALES, sample_market)
     sales["month_start"] = sales.parsed_date.map(lambda day: day.replace(day=1))
-    history = sales[sales.month_start < queries.FORECAST_CUTOFF].groupby("area_name_en")
-    found = queries.area_price_forecast(spark, sample_market).toPandas()
+    history = sales[sales.month_start < valuation.FORECAST_CUTOFF].groupby("area_name_en")
+    found = valuation.run_area_price_forecast(spark, sample_market).toPandas()
     months = history.month_start.nunique()
     established = months.index[months >= 24]
     assert found.area_name_en.value_counts().to_dict() == dict.fromkeys(established, 12)
@@ -122,17 +124,20 @@ def test_forecasts_beat_each_areas_historical_median(spark, sample_market):
 
 
 def test_rent_bands_are_predicted_far_better_than_by_the_commonest(spark, sample_market):
-    found = queries.rent_category_classifier(spark, sample_market).toPandas().dropna(subset="label")
+    found = rent_models.run_rent_category_classifier(spark, sample_market).toPandas()
+    found = found.dropna(subset="label")
     commonest = found.label.value_counts(normalize=True).max()
     assert (found.label == found.predicted_category).mean() >= commonest + 0.2
 
 
 def test_rent_bands_ignore_rents_and_held_out_labels(spark, awkward_market):
-    raw = load_listings(spark, awkward_market)
+    raw = spark.read.parquet(f"{awkward_market}/rental_listings.parquet")
     relabelled = F.when(F.col("posted_date") >= "2025", "High").otherwise(F.col("rent_category"))
     blinded = raw.drop("rent", "rent_per_sqft").withColumn("rent_category", relabelled)
     first, second = (
-        by_id(rent_models.classify_rent_bands(df, queries.RENT_BAND_CUTOFF), "predicted_category")
+        by_id(
+            rent_models.classify_rent_bands(df, rent_models.RENT_BAND_CUTOFF), "predicted_category"
+        )
         for df in (raw, blinded)
     )
     assert first and first == second and set(first) <= set(rent_models.RENT_BANDS)
@@ -141,18 +146,18 @@ def test_rent_bands_ignore_rents_and_held_out_labels(spark, awkward_market):
 def test_one_example_is_enough_to_predict_from(spark):
     blank = {"posted_date": None, "area_in_sqft": nan, "beds": None, "location": None, "type": None}
     raw = listings(spark, {"rent_category": "Low"}, blank)
-    predicted = rent_models.classify_rent_bands(raw, queries.RENT_BAND_CUTOFF)
+    predicted = rent_models.classify_rent_bands(raw, rent_models.RENT_BAND_CUTOFF)
     assert rows(predicted) == [(2, "Medium", "Low")]
 
 
 @pytest.mark.parametrize(
     "query",
     [
-        queries.automated_valuation_model,
-        queries.area_price_forecast,
-        queries.rent_category_classifier,
-        queries.rental_market_segments,
-        queries.suspicious_listing_scores,
+        valuation.run_automated_valuation_model,
+        valuation.run_area_price_forecast,
+        rent_models.run_rent_category_classifier,
+        rent_models.run_rental_market_segments,
+        rent_models.run_suspicious_listing_scores,
     ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_market, query):
@@ -160,7 +165,7 @@ def test_nothing_to_learn_from_gives_no_rows(spark, empty_market, query):
 
 
 def test_segments_are_tight_stable_and_ordered_by_rent(spark, sample_market):
-    found = by_id(queries.rental_market_segments(spark, sample_market))
+    found = by_id(rent_models.run_rental_market_segments(spark, sample_market))
     segments = pd.DataFrame(found, columns=["row_id", "segment"])
     homes = duckdb_frame(CLEAN_RENTALS, sample_market).merge(segments)
     points = np.column_stack([np.log(homes.rent), np.log(homes.area_in_sqft), homes.beds])
@@ -170,7 +175,7 @@ def test_segments_are_tight_stable_and_ordered_by_rent(spark, sample_market):
     assert (gaps.argmin(axis=1) + 1 == homes.segment).mean() >= 0.98
     assert gaps[np.arange(len(homes)), homes.segment - 1].sum() <= 0.2 * (points**2).sum()
     assert homes.groupby("segment").rent.mean().is_monotonic_increasing
-    assert by_id(queries.rental_market_segments(spark, sample_market)) == found
+    assert by_id(rent_models.run_rental_market_segments(spark, sample_market)) == found
 
 
 def test_planted_oddities_score_high_for_the_right_reason(spark):
@@ -186,14 +191,14 @@ def test_planted_oddities_score_high_for_the_right_reason(spark):
     monthly = {"rent": 9_175.0, "rent_per_sqft": 9.18, "frequency": "monthly", "address": None}
     ordinary = [{"address": f"House {i}", "rent": 105_000.0 + 500 * i} for i in range(20)]
     raw = listings(spark, *planted.values(), monthly, *ordinary, *[planted["reposting"]] * 25)
-    found = by_id(suspicion.suspicious_listing_scores(raw), "main_signal", "score")
+    found = by_id(rent_models.suspicious_listing_scores(raw), "main_signal", "score")
     assert [signal for signal, score in found[:6] if score > 0.9] == list(planted)
     assert all(0 <= score < 0.05 for _, score in found[6:27])
 
 
 def test_a_nan_coordinate_is_missing_and_raises_no_doubt(spark):
     raw = listings(spark, {"latitude": nan}, {"latitude": None})
-    assert by_id(suspicion.suspicious_listing_scores(raw), "position_doubt") == [0, 0]
+    assert by_id(rent_models.suspicious_listing_scores(raw), "position_doubt") == [0, 0]
 
 
 def test_the_band_model_is_fitted_until_its_gradient_vanishes(spark):
@@ -212,7 +217,8 @@ def test_the_band_model_is_fitted_until_its_gradient_vanishes(spark):
 def test_the_market_curve_follows_thirty_years_and_is_clipped_only_on_request(spark):
     history = [
         {
-            "instance_date": f"{1994 + n // 4}-{3 * (n % 4) + 1:02}-01", "actual_worth": np.exp(n / 10)
+            "instance_date": f"{1994 + n // 4}-{3 * (n % 4) + 1:02}-01",
+            "actual_worth": np.exp(n / 10),
         }
         for n in range(120)
     ]

@@ -7,17 +7,21 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from parcelworks.operators import columns, profile
-from parcelworks.operators.batches import split_into_batches
-from parcelworks.operators.clipping import sigma_clip
-from parcelworks.operators.clustering import k_means
+from parcelworks.market.places import LONG_NAME, similar_texts
+from parcelworks.models.rent_models import k_means
+from parcelworks.operators import frames
 from parcelworks.operators.components import connected_components
-from parcelworks.operators.fuzzy import LONG_NAME, similar_texts
-from parcelworks.operators.neighbours import nearest_neighbours
+from parcelworks.operators.frames import (
+    align_series,
+    carry_forward,
+    drop_repeats,
+    first_per_key,
+    last_per_key,
+    split_into_batches,
+)
 from parcelworks.operators.regression import fit_within_groups
-from parcelworks.operators.rows import drop_repeats, first_per_key, last_per_key
-from parcelworks.operators.series import align_series
-from parcelworks.operators.series import align_series, carry_forward
+from parcelworks.rentals.maps import nearest_neighbours
+from parcelworks.rentals.rents import sigma_clip
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.helpers import rows, settings, table
@@ -34,20 +38,20 @@ def test_one_row_per_key_keeps_its_own_nulls(spark, order_by):
 
 def test_odd_column_names_pass_through(spark):
     df = table(spark, "id int, `Size sq.ft` double, `a``b` string", [(2, nan, "x"), (1, None, "x")])
-    result = columns.move_column(drop_repeats(columns.null_nans(df), ["id"]), "ID", 1)
+    result = frames.move_column(drop_repeats(frames.null_nans(df), ["id"]), "ID", 1)
     assert result.columns == ["Size sq.ft", "ID", "a`b"]
     assert rows(result) == [(None, 1, "x")]
 
 
 def test_renaming_an_absent_column_fails(spark):
     with pytest.raises(ValueError, match="EXUSEU"):
-        columns.rename_columns(spark.range(1), {"ID": "key", "EXUSEU": "usd_eur"})
+        frames.rename_columns(spark.range(1), {"ID": "key", "EXUSEU": "usd_eur"})
 
 
 def test_profile_treats_nan_as_missing_and_both_zeros_as_one_value(spark):
     df = table(spark, "x double, s string", [(0.0, ""), (-0.0, "é😀"), (nan, None)])
-    assert set(rows(profile.column_profile(df))) == {("x", 3, 1, 1, 2, None), ("s", 3, 1, 2, 1, 2)}
-    assert dict(rows(profile.null_counts(df.limit(0)))) == {"x": 0, "s": 0}
+    assert set(rows(frames.column_profile(df))) == {("x", 3, 1, 1, 2, None), ("s", 3, 1, 2, 1, 2)}
+    assert dict(rows(frames.null_counts(df.limit(0)))) == {"x": 0, "s": 0}
 
 
 def test_series_are_aligned_and_carried_forward(spark):
@@ -155,9 +159,9 @@ def test_k_means_gives_few_points_a_centre_each_whatever_their_weights(spark):
 
 
 def test_k_means_finds_one_far_point_among_many_and_fails_if_it_cannot_settle(spark):
-    points = spark.range(20_000).selectExpr(
-        "if(id = 777, 1e6, id % 2 * 100 + id / 1e5) AS x", "1 AS n"
-    )
+    number = F.col("id")
+    x = F.when(number == 777, 1e6).otherwise(number % 2 * 100 + number / 1e5)
+    points = spark.range(20_000).select(x.alias("x"), F.lit(1).alias("n"))
     centres = sorted(k_means(points, ["x"], "n", 3).ravel())
     assert centres == pytest.approx([0.1, 100.1, 1e6], abs=0.001)
     with pytest.raises(RuntimeError, match="not settled"):

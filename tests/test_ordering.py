@@ -6,8 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworks.operators.ordering import in_order, number_rows, value_ranks, with_slices
-from parcelworks.operators.quantiles import exact_median, exact_quantiles
+from parcelworks.operators.ordering import (
+    exact_median,
+    exact_quantiles,
+    in_order,
+    number_rows,
+    value_ranks,
+    with_slices,
+)
 from tests.comparison import assert_same_rows
 from tests.helpers import physical_plan, rows, table
 

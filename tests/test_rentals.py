@@ -3,7 +3,8 @@ from math import nan
 
 from pyspark.sql import functions as F
 
-from parcelworks.rentals import maps, overview, supply
+from parcelworks.rentals import maps, supply
+from parcelworks.rentals import rents as rentals_rents
 from parcelworks.rentals.cleaning import POSTING_COLUMNS, RentalRules, city_rentals, clean_rentals
 from tests.helpers import by_id, listings, rows
 
@@ -37,9 +38,11 @@ def test_repostings_collapse_but_spellings_do_not(spark):
 def test_the_overview_still_sees_zero_and_missing_rents(spark):
     rents = [nan, 0.0, 0.0, 330_300.0]
     rentals = city_rentals(listings(spark, *({"rent": rent} for rent in rents)))
-    assert rows(overview.average_rent(rentals)) == [(30_000,)]
-    assert rows(overview.rent_summary_by_city(rentals)) == [("Dubai", 4, 30_000, 30, 0, 90_000)]
-    lowest = overview.lowest_rent_levels(rentals, levels=2)
+    assert rows(rentals_rents.average_rent(rentals)) == [(30_000,)]
+    assert rows(rentals_rents.rent_summary_by_city(rentals)) == [
+        ("Dubai", 4, 30_000, 30, 0, 90_000)
+    ]
+    lowest = rentals_rents.lowest_rent_levels(rentals, levels=2)
     assert rows(lowest, "rent", "row_id", "count") == [(None, 1, 1), (0, 2, 2)]
 
 

@@ -4,7 +4,7 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworks.sales import prices, publishing, quality, trends
+from parcelworks.sales import cleaning, prices, quality, trends
 from parcelworks.sales.cleaning import SalesRules, clean_sales, dated_sales, incomplete_sales
 from tests.helpers import by_id, read_csv_parts, rows, valuations
 
@@ -63,19 +63,19 @@ def test_rules_can_be_changed(spark):
 
 def test_saved_sales_reload_with_the_year_second_and_tokens_as_null(spark, tmp_path):
     raw = valuations(spark, {"area_name_en": "n/a", "row_status_code": None, "remarks": ' a,"b"\n'})
-    path = publishing.save_clean_sales(clean_sales(raw), str(tmp_path))
+    path = cleaning.save_clean_sales(clean_sales(raw), str(tmp_path))
     assert read_csv_parts(path)[0][:2] == ["", "procedure_number"]
-    table = publishing.load_clean_sales(spark, path)
+    table = cleaning.load_clean_sales(spark, path)
     assert table.columns[:3] == ["procedure_number", "year", "property_id"]
     assert rows(table, "area_name_en", "row_status_code", "remarks") == [(None, "Nan", ' a,"b"\n')]
     for sales in (table, dated_sales(raw)):
-        report = publishing.yearly_average_price(sales, "area_name_en")
+        report = cleaning.yearly_average_price(sales, "area_name_en")
         assert rows(report) == [(2020, None, 100_000)]
 
 
 def test_saved_sales_lie_in_export_order_across_the_parts(spark, tmp_path):
     raw = valuations(spark, *({"procedure_number": i} for i in range(1, 301))).repartition(5)
-    _, records = read_csv_parts(publishing.save_clean_sales(clean_sales(raw), str(tmp_path)))
+    _, records = read_csv_parts(cleaning.save_clean_sales(clean_sales(raw), str(tmp_path)))
     assert [record[:2] for record in records] == [[str(i)] * 2 for i in range(1, 301)]
 
 
@@ -111,7 +111,7 @@ def test_growth_needs_the_very_year_before_and_ties_share_a_rank(spark):
     history = [("A", 2019, 1), ("A", 2020, 2), ("B", 2019, 3), ("B", 2020, 6)]
     history += [("C", 2019, 1), ("C", 2020, 1), ("D", 2018, 1), ("D", 2020, 9)]
     raw = valuations(spark, *(sold(f"{y}-05-05", p, area_name_en=a) for a, y, p in history))
-    growth = trends.area_price_growth(dated_sales(raw)).where("year = 2020")
+    growth = trends.area_price_growth(dated_sales(raw)).where(F.col("year") == 2020)
     assert rows(growth, "growth_rank", by=["area_name_en"]) == [1, 1, 3, None]
 
 

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworks.operators.joins import join_summary
 from parcelworks.operators.ordering import in_order
-from parcelworks.rentals import queries as rentals
-from parcelworks.sales import queries as sales
+from parcelworks.rentals.cleaning import market_listings
+from parcelworks.sales import cleaning, prices
 from parcelworks.sources.batch_tables import KeyedTable
 from parcelworks.streaming.sales import with_benchmarks
+from parcelworks.workspace import stored
 from tests.helpers import physical_plan, rows, settings
 
 SPLIT_EARLY = {
@@ -31,20 +31,21 @@ def hot(spark):
 
 def test_the_price_report_is_one_pruned_filtered_scan_and_one_shuffle(spark, typical_market):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = physical_plan(sales.avg_price_by_year_subtype(spark, typical_market))
+        plan = physical_plan(cleaning.run_avg_price_by_year_subtype(spark, typical_market))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert re.search(r"PushedFilters: \[.*In\(property_sub_type_en", plan)
     assert "remarks" not in plan and "actual_area" not in plan
 
 
 def test_clean_listings_take_one_pre_aggregated_shuffle(spark, typical_market):
-    plan = physical_plan(rentals.load_market_listings(spark, typical_market))
+    listings = spark.read.parquet(f"{typical_market}/rental_listings.parquet")
+    plan = physical_plan(market_listings(listings))
     assert plan.count("Exchange") == 1 and "partial_min_by" in plan and "Sort" not in plan
     assert "EqualTo(city,Dubai)" in plan and "posted_date" not in plan
 
 
 def test_top_sales_are_cut_down_before_the_shuffle(spark, typical_market):
-    plan = physical_plan(sales.top_sales_by_area_year(spark, typical_market))
+    plan = physical_plan(prices.run_top_sales_by_area_year(spark, typical_market))
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
@@ -57,9 +58,9 @@ def test_no_task_of_an_ordered_window_gets_the_whole_hot_group(spark, hot):
 
 def test_a_small_summary_is_broadcast_and_a_large_one_has_its_hot_key_split(spark, hot):
     summary = hot.groupBy("key").count()
-    assert "BroadcastHashJoin" in physical_plan(join_summary(hot, summary, ["key"]))
+    assert "BroadcastHashJoin" in physical_plan(hot.join(stored(summary), "key"))
     with settings(spark, SPLIT_EARLY):
-        joined = join_summary(hot, summary, ["key"])
+        joined = hot.join(stored(summary), "key")
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in physical_plan(joined)
 
@@ -67,14 +68,18 @@ def test_a_small_summary_is_broadcast_and_a_large_one_has_its_hot_key_split(spar
 def test_a_small_upsert_is_read_without_shuffling_the_snapshot(spark, hot, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "id bigint, key bigint", key=["id"], version=["key"])
     keyed.upsert(0, hot)
-    keyed.upsert(1, hot.where("id < 10"))
+    keyed.upsert(1, hot.where(F.col("id") < 10))
     plan = physical_plan(keyed.read())
     assert plan.count("BroadcastHashJoin") == 2 and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_a_hot_peer_group_is_spread_without_broadcast_or_adaptive_execution(spark, hot):
-    peers = "id AS change_id", "key AS year", "'Bay' AS area_name_en", "'Flat' AS property_sub_type_en"
-    changes = hot.selectExpr(*peers)
+    changes = hot.select(
+        F.col("id").alias("change_id"),
+        F.col("key").alias("year"),
+        F.lit("Bay").alias("area_name_en"),
+        F.lit("Flat").alias("property_sub_type_en"),
+    )
     with settings(spark, {**SPLIT_EARLY, "spark.sql.adaptive.enabled": "false"}):
         joined = with_benchmarks(changes, changes.drop("change_id").distinct())
         sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")

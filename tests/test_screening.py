@@ -3,8 +3,7 @@ import random
 
 import pytest
 
-from parcelworks.market.screening import buy_to_let_screen
-from parcelworks.operators.ranges import range_sums
+from parcelworks.market.screening import buy_to_let_screen, range_sums
 from parcelworks.rentals.cleaning import RentalRules, city_rentals
 from parcelworks.sales.cleaning import SalesRules, dated_sales
 from tests.helpers import listings, rows, table, valuations

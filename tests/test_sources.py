@@ -7,18 +7,18 @@ from math import inf
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcelworks.sources import fx_downloads
+from parcelworks.fx import exchange_rates
 from parcelworks.sources.archive import restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
-from parcelworks.sources.catalog import drop_table, replace_table, run_sql
-from parcelworks.sources.csv_files import read_csv, write_csv
 from parcelworks.sources.deliveries import (
     DELIVERY_ORDER,
     delivery_name,
     read_deliveries,
     read_files,
 )
+from parcelworks.sources.outputs import drop_table, read_csv, replace_table, write_csv
 from parcelworks.sources.rent_index import read_rent_index
 from parcelworks.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from tests.helpers import read_csv_parts, rows, settings, table, write_files
@@ -125,7 +125,8 @@ def test_runaway_quotes_are_set_aside_line_by_line_at_any_file_size(spark, tmp_p
 def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
     options = {"key": ["k", "n"], "version": ["n"], "compact_every": 3, "indexed": True}
     keyed = KeyedTable(spark, str(tmp_path), "k bigint, n bigint", **options)
-    spread = spark.range(900).selectExpr("if(id % 3 = 0, 450, id) AS k", "id AS n")
+    n = F.col("id")
+    spread = spark.range(900).select(F.when(n % 3 == 0, 450).otherwise(n).alias("k"), n.alias("n"))
     opened = []
     unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
     with settings(spark, unmerged):
@@ -162,11 +163,11 @@ def test_failed_downloads_are_reported_and_skipped(spark, tmp_path):
         "series_id=B/1.csv": "Error 429: too many requests, try again later\n",
         "series_id=OTHER/1.csv": "DATE,OTHER\n2010-01-01,2\n",
     }
-    downloads = fx_downloads.read_downloads(spark, write_files(tmp_path, files), ["A", "B", "C"])
-    unusable = fx_downloads.unusable_downloads(downloads)
+    downloads = exchange_rates.read_downloads(spark, write_files(tmp_path, files), ["A", "B", "C"])
+    unusable = exchange_rates.unusable_downloads(downloads)
     assert rows(unusable, "series_id", "reason") == [("B", "wrong_header")]
-    rates = fx_downloads.downloaded_rates(downloads, dt.date(2010, 1, 1), dt.date(2010, 2, 15))
-    scan = fx_downloads.with_availability(rates, ["A", "B", "C"])
+    rates = exchange_rates.downloaded_rates(downloads, dt.date(2010, 1, 1), dt.date(2010, 2, 15))
+    scan = exchange_rates.with_availability(rates, ["A", "B", "C"])
     assert rows(scan, "series_id", "status", "value", by=["series_id", "obs_date"]) == [
         ("A", "ok", 1.5),
         ("A", "ok", None),
@@ -194,7 +195,7 @@ def test_tables_are_replaced_queried_with_bound_values_and_dropped(spark, tmp_pa
     spark.range(3).createOrReplaceTempView("notes")
     replace_table(table(spark, "old int", [(1,)]), "notes", str(tmp_path))
     replace_table(table(spark, "note string", [("a",), (hostile,)]), "notes", str(tmp_path))
-    assert rows(run_sql(spark, "SELECT * FROM notes WHERE note = ?", [hostile])) == [(hostile,)]
+    assert rows(spark.sql("SELECT * FROM notes WHERE note = ?", args=[hostile])) == [(hostile,)]
     drop_table(spark, "notes")
     drop_table(spark, "notes")
     assert not spark.catalog.tableExists("notes")

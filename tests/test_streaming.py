@@ -7,10 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from parcelworks.sources.batch_tables import BatchLog
 from parcelworks.sources.tables import SCHEMAS
-from parcelworks.streaming.fx import CurrentRates
-from parcelworks.streaming.job import stream_files, stream_parquet
-from parcelworks.streaming.registry import CompletionTimes, DailyStatusCounts
-from parcelworks.streaming.rentals import DistinctListings
+from parcelworks.streaming.feeds import (
+    CompletionTimes,
+    CurrentRates,
+    DailyStatusCounts,
+    DistinctListings,
+)
+from parcelworks.streaming.job import FILE_OPTIONS, stream_files
 from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFileIntake
 from tests.helpers import (
     change,
@@ -30,7 +33,8 @@ def deliver(job, *batches):
     inbox = f"{job.folder}/inbox"
     for batch in batches:
         batch.write.mode("append").parquet(inbox)
-        job.catch_up(stream_parquet(job.spark, inbox, batch.schema))
+        reader = job.spark.readStream.schema(batch.schema).options(**FILE_OPTIONS)
+        job.catch_up(reader.parquet(inbox))
 
 
 @contextmanager
