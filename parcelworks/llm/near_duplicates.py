@@ -355,9 +355,13 @@ def _outsider_tiles(entries: DataFrame) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies at a similarity of 0.85, and whether it is kept."""
+    """Each document's group of near copies at a similarity of 0.85, and whether it is kept.
+
+    This report goes by id alone, so all rows that share their group's smallest id are kept.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return near_duplicate_groups(docs, Similarity(0.85))
+    groups = near_duplicate_groups(docs, Similarity(0.85))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def main(data_dir: str, output_dir: str) -> None:

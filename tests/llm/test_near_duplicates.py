@@ -65,6 +65,15 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order([rows[1], *rows[4:]])
 
 
+def test_the_report_keeps_every_row_that_has_its_groups_id(spark, tmp_path):
+    body = text(prose(1, 50))
+    rows = [(1, body), (1, body + " more"), (2, body), (None, "alone")]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = near_duplicates.near_duplicate_components(spark, str(tmp_path))
+    expected = [(1, 46, 1, True), (1, 47, 1, True), (2, 46, 1, False), (None, 1, None, True)]
+    assert in_order(found.collect()) == in_order(expected)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
 
