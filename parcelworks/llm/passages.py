@@ -12,14 +12,15 @@
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.llm.texts import (
-    bounds_of,
     distinct,
     flat_map_texts,
     keyed_texts,
@@ -45,6 +46,7 @@ _UNSHUFFLE = np.uint64(pow(0x9E3779B1, -1, 2**32))
 # Runs are joined if they start in one page of the text, on diagonals in one lane. Both are bytes.
 _PAGE, _LANE = 4096, 1024
 
+_ALIGNMENT = np.dtype([("first", np.int64), ("last", np.int64), ("similarity", np.float64)])
 _CLEANED = (
     "n_removed_chars long, "
     "passages array<struct<start: int, end: int, source_ids: array<long>, similarity: double>>, "
@@ -149,63 +151,71 @@ class PassageMatch:
         Windows that the source lacks word for word are ``loose``: another document may have them.
         All offsets are bytes of the excerpt.
         """
+        n_pairs, width = len(excerpts), self.width
         words = split_words(pa.concat_arrays([excerpts, sources]))
-        ids, bounds = words.shingle_ids(
-            self.shingle_words
-        ), words.shingle_bounds(self.shingle_words)
+        ids = words.shingle_ids(self.shingle_words)
+        bounds = words.shingle_bounds(self.shingle_words)
         first_words = words.shingle_starts(self.shingle_words)
         starts, ends = words.starts[first_words], words.ends[first_words + self.shingle_words - 1]
+        owners = np.repeat(np.arange(2 * n_pairs), np.diff(bounds))
+        pairs, middle = owners % n_pairs, bounds[n_pairs]
+
+        # Tagged with its pair, each shingle finds its first occurrence in its own source.
+        tagged = pa.array(pairs << 32 | ids)
+        matches = pc.index_in(tagged[:middle], tagged[middle:]).fill_null(-1).to_numpy()
+        own = np.flatnonzero(matches >= 0)
+        shared = np.column_stack([own, middle + matches[own]])
+        aligned = list(self._alignments(ids, bounds, owners, shared))
+        is_covered = np.zeros(middle, bool)
+        for first, last, _ in aligned:
+            is_covered[first : last - width + 2] = True
+
         sums = np.append(np.uint64(0), words.shingle_hashes(self.shingle_words).cumsum())
-        digests = (sums[self.width :] - sums[: -self.width]).view(np.int64)
-
-        in_source = np.full(len(ids), -1)
-        is_covered = np.zeros(len(digests), bool)
-        passages, loose = [], []
-        for pair in range(len(excerpts)):
-            own, other = (np.arange(*bounds[i : i + 2]) for i in (pair, pair + len(excerpts)))
-            in_source[ids[other[::-1]]] = other[::-1]
-            found = list(self._alignments(ids, own, other, in_source[ids[own]]))
-            in_source[ids[other]] = -1
-            for first, last, _ in found:
-                is_covered[first : last - self.width + 2] = True
-
-            windows, offered = (side[: max(len(side) - self.width + 1, 0)] for side in (own, other))
-            is_copy = np.isin(digests[windows], digests[offered])
-            for first in windows[is_copy & ~is_covered[windows]]:
-                found.append((first, first + self.width - 1, 1.0))
-            passages.append([(starts[first], ends[last], score) for first, last, score in found])
-            loose.append(windows[~is_copy])
-
-        at = np.concatenate(loose)
-        windows = structs(
-            digest=digests[at], start=starts[at], end=ends[
-                at + self.width - 1
-            ], covered=is_covered[at]
+        digests = (sums[width:] - sums[:-width]).view(np.int64)
+        windows = np.flatnonzero(np.arange(len(ids)) + width <= bounds[owners + 1])
+        tagged = digests[windows] + pairs[windows]
+        windows = windows[windows < middle]
+        is_copy = pc.is_in(pa.array(tagged[: len(windows)]), pa.array(tagged[len(windows) :]))
+        is_copy = is_copy.to_numpy(zero_copy_only=False)
+        copies = [(at, at + width - 1, 1.0) for at in windows[is_copy & ~is_covered[windows]]]
+
+        found = np.array(sorted(aligned + copies), _ALIGNMENT)
+        first, last, loose = found["first"], found["last"], windows[~is_copy]
+        passages = structs(start=starts[first], end=ends[last], similarity=found["similarity"])
+        unmatched = structs(
+            digest=digests[loose],
+            start=starts[loose],
+            end=ends[loose + width - 1],
+            covered=is_covered[loose],
         )
-        passage = pa.struct({"start": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
         return structs(
-            passages=pa.array(passages, pa.list_(passage)),
-            loose=lists(bounds_of([*map(len, loose)]), windows),
+            passages=lists(first.searchsorted(bounds[: n_pairs + 1]), passages),
+            loose=lists(loose.searchsorted(bounds[: n_pairs + 1]), unmatched),
         )
 
     def _alignments(
-        self, ids: np.ndarray, own: np.ndarray, other: np.ndarray, matches: np.ndarray
+        self, ids: np.ndarray, bounds: np.ndarray, owners: np.ndarray, shared: np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
         """Give the first and last shingle and the exact similarity of each repeated passage.
 
-        A chain of shared shingles ends where more are missing than a window could spare. One that
-        is not similar enough is cut at its widest gap, and both parts are tried.
+        ``shared`` pairs shingles of the excerpts with equal ones of their sources. A chain of them
+        ends where more are missing than a window could spare. One that is not similar enough is
+        cut at its widest gap, and both parts are tried.
         """
-        shared = np.column_stack([own, matches])[matches >= 0]
         longest_gap = (1 - self.threshold) * self.width + 1
-        chains = np.split(shared, np.flatnonzero(np.diff(shared[:, 0]) > longest_gap) + 1)
+        breaks = (np.diff(shared[:, 0]) > longest_gap) | (np.diff(owners[shared[:, 0]]) > 0)
+        chains = np.split(shared, np.flatnonzero(breaks) + 1)
         while chains:
             chain = chains.pop()
             if not len(chain) or chain[-1, 0] - chain[0, 0] + 1 < self.width:
                 continue
-            first, last, low, high = chain[0, 0], chain[-1, 0], chain[:, 1].min(), chain[:, 1].max()
-            high = max(high, min(low + self.width - 1, other[-1]))
-            low = min(low, max(high - self.width + 1, other[0]))
+            (first, low), (last, high) = chain[0].tolist(), chain[-1].tolist()
+            if np.array_equal(ids[first : last + 1], ids[low : high + 1]):
+                yield first, last, 1.0
+                continue
+            source, low, high = owners[low], chain[:, 1].min(), chain[:, 1].max()
+            high = max(high, min(low + self.width, bounds[source + 1]) - 1)
+            low = min(low, max(high - self.width + 1, bounds[source]))
             union = len(distinct(np.append(ids[first : last + 1], ids[low : high + 1])))
             common = len(distinct(ids[chain[:, 0]]))
             if common >= self.threshold * union - 1e-9:
@@ -214,9 +224,6 @@ class PassageMatch:
                 chains += np.split(chain, [np.abs(np.diff(chain, axis=0)).sum(axis=1).argmax() + 1])
 
 
-# Cutting out passages that repeat, exactly or nearly, a passage of an earlier document.
-
-
 def _unpacked(span: str) -> tuple[Column, Column]:
     start = F.shiftright(span, 32)
     return start.cast("int"), (start + F.col(span).bitwiseAND(2**32 - 1)).cast("int")
@@ -291,32 +298,37 @@ def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
     return stored(passages.union(copies.select(passages.columns)).withColumns(in_text))
 
 
-def _cut_one(text: bytes, repeats: list[dict]) -> tuple[int, list[dict], str]:
-    merged = []
-    for repeat in repeats:
-        if not merged or repeat["start"] > merged[-1]["end"]:
-            merged.append({**repeat, "source_ids": set()})
-        passage = merged[-1]
-        passage["end"] = max(passage["end"], repeat["end"])
-        passage["similarity"] = min(passage["similarity"], repeat["similarity"])
-        passage["source_ids"].add(repeat["source_id"])
-    kept, byte, character = [], 0, 0
-    for passage in merged:
-        kept.append(text[byte : passage["start"]].decode(errors="ignore"))
-        start, byte = character + len(kept[-1]), passage["end"]
-        character = start + len(text[passage["start"] : byte].decode(errors="ignore"))
-        passage.update(start=start, end=character, source_ids=sorted(passage["source_ids"]))
-    kept.append(text[byte:].decode(errors="ignore"))
-    return sum(passage["end"] - passage["start"] for passage in merged), merged, "".join(kept)
-
-
 def _cut(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
-    pairs = zip(texts.to_pylist(), repeats.to_pylist())
-    results = [_cut_one(text.encode(), found) if found else (0, [], text) for text, found in pairs]
-    removed, passages, kept = zip(*results)
-    fields = {"start": pa.int32(), "end": pa.int32(), "source_ids": pa.list_(pa.int64())}
-    passages = pa.array(passages, pa.list_(pa.struct(fields | {"similarity": pa.float64()})))
-    return structs(n_removed_chars=removed, passages=passages, text=pa.array(kept, pa.string()))
+    """Merge each text's sorted byte ranges where they touch, and cut those passages out.
+
+    The new ``text`` is null where there is nothing to cut.
+    """
+    counts = pc.list_value_length(repeats).fill_null(0).to_numpy()
+    rows, flat = np.repeat(np.arange(len(texts)), counts), repeats.flatten()
+    start, end, source, similarity = (column.to_numpy() for column in flat.flatten())
+    opens = np.ones(len(rows), bool)
+    opens[1:] = (rows << 32 | start)[1:] > np.maximum.accumulate(rows << 32 | end)[:-1]
+    firsts = np.flatnonzero(opens)
+    edges = np.column_stack([start[firsts], np.maximum.reduceat(end, firsts)])
+    bounds = rows[firsts].searchsorted(np.arange(len(texts) + 1))
+
+    kept, removed = [None] * len(texts), np.zeros(len(texts), np.int64)
+    for row in np.flatnonzero(counts):
+        raw, own = texts[row].as_buffer().to_pybytes(), slice(bounds[row], bounds[row + 1])
+        cuts = pairwise([0, *edges[own].ravel().tolist(), len(raw)])
+        pieces = [raw[left:right].decode(errors="ignore") for left, right in cuts]
+        kept[row], removed[row] = "".join(pieces[::2]), sum(map(len, pieces[1::2]))
+        # From here on, the edges count characters.
+        edges[own] = np.cumsum([*map(len, pieces[:-1])]).reshape(-1, 2)
+    sources = [sorted(set(source[a:b].tolist())) for a, b in pairwise([*firsts, len(rows)])]
+    passages = structs(
+        start=edges[:, 0],
+        end=edges[:, 1],
+        source_ids=pa.array(sources, pa.list_(pa.int64())),
+        similarity=np.minimum.reduceat(similarity, firsts),
+    )
+    text = pa.array(kept, pa.string())
+    return structs(n_removed_chars=removed, passages=lists(bounds, passages), text=text)
 
 
 def cut_repeated_passages(docs: DataFrame, match: PassageMatch = PassageMatch()) -> DataFrame:
@@ -338,11 +350,18 @@ def cut_repeated_passages(docs: DataFrame, match: PassageMatch = PassageMatch())
     sources = repeats.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source"))
     marks = texts.select("doc_id", "key").join(stored(sources.distinct()), "doc_id")
     marks = marks.drop("doc_id").distinct().join(per_row, "key", "full")
-    shares = F.col("is_source").isNotNull() | F.col("repeats").isNotNull()
+    has_repeats = F.col("repeats").isNotNull()
+    cleaned = per_text(_cut, _CLEANED)(F.when(has_repeats, F.col("text")), "repeats")
     return (
         texts.join(stored(marks).hint("shuffle_hash"), "key", "left")
-        .withColumn("cleaned", per_text(_cut, _CLEANED)("text", "repeats"))
-        .select("doc_id", shares.alias("shares_passage"), "cleaned.*")
+        .withColumn("cleaned", cleaned)
+        .select(
+            "doc_id",
+            (F.col("is_source").isNotNull() | has_repeats).alias("shares_passage"),
+            "cleaned.n_removed_chars",
+            "cleaned.passages",
+            F.coalesce("cleaned.text", "text").alias("text"),
+        )
     )
 
 

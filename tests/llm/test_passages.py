@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,8 @@ from parcelworks.llm.texts import bounds_of, scramble
 from tests.llm import corpus
 from tests.llm.corpus import by_id, edited, in_order, prose, runs_of, table, text, words_of
 
+EXCERPTS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=30).map(b" ".join)
+
 
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), max_size=4), st.integers(1, 8))
 @settings(deadline=None)
@@ -22,6 +25,15 @@ def test_compact_windows_give_every_window_its_minimum_once(texts, width):
     assert found == [(start, hashes[start : start + width].min()) for start in starts]
 
 
+@given(st.lists(st.tuples(EXCERPTS, st.none() | EXCERPTS), min_size=1, max_size=5))
+@settings(deadline=None)
+def test_a_pair_gets_the_same_verdict_alone_and_in_a_batch(pairs):
+    match = PassageMatch(min_words=5, shingle_words=2)
+    excerpts, sources = (pa.array(side, pa.binary()) for side in zip(*pairs))
+    alone = [match.verify(excerpts[i : i + 1], sources[i : i + 1])[0] for i in range(len(pairs))]
+    assert match.verify(excerpts, sources).to_pylist() == [verdict.as_py() for verdict in alone]
+
+
 def test_exact_and_near_repeats_are_cut_and_the_rest_is_left(spark):
     shared, longer, huge = prose("shared", 50), prose("longer", 300), prose("huge", 40_000)
     texts = [
