@@ -231,7 +231,7 @@ def _unpacked(span: str) -> tuple[Column, Column]:
 
 def _candidates(texts: DataFrame, match: PassageMatch) -> DataFrame:
     """Give byte ranges ``doc_id, start, end`` that may repeat ``source_id, source_start, ...``."""
-    runs = flat_map_texts(texts.select("doc_id", "text"), match.signatures, SIGNATURES)
+    runs = stored(flat_map_texts(texts.select("doc_id", "text"), match.signatures, SIGNATURES))
     earliest = (
         runs.where(F.col("leading"))
         .groupBy("signature")
