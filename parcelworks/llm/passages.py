@@ -7,6 +7,9 @@
    these excerpts are fetched, and exact Jaccard similarity verifies them.
 4. The earliest run may share no more than its minima with a window that another document has word
    for word. Such windows are matched by their digests, so no exact repeat is lost.
+5. It may hide a near repeat in the same way. So each excerpt is also verified against the earliest
+   holder of every shingle that its first partner lacks. Two windows with one signature stay apart
+   only if each shingle that they share is found in a third, older document.
 """
 
 import sys
@@ -35,9 +38,14 @@ from parcelworks.workspace import SETTINGS, stored
 SIGNATURES = "signature long, doc_id long, span long, leading boolean"
 VERDICT = (
     "passages array<struct<start: int, end: int, similarity: double>>, "
-    "loose array<struct<digest: long, start: int, end: int, covered: boolean>>"
+    "loose array<struct<digest: long, start: int, end: int, covered: boolean>>, "
+    "novel array<struct<shingle: long, covered: boolean>>"
 )
 
+# The two excerpts of a candidate, each a range of bytes in a document.
+_OWN = ["doc_id", "start", "end"]
+_SOURCE = ["source_id", "source_start", "source_end"]
+
 # Equal tokens are ordered by a shuffled position, which keeps a repetitive text's tree shallow.
 _LOW_HALF = np.uint64(2**32 - 1)
 _SHUFFLE = np.uint64(0x9E3779B1)
@@ -148,8 +156,9 @@ class PassageMatch:
     def verify(self, excerpts: pa.Array, sources: pa.Array) -> pa.StructArray:
         """Find the ``passages`` of each excerpt that repeat its source, which may be null.
 
-        Windows that the source lacks word for word are ``loose``: another document may have them.
-        All offsets are bytes of the excerpt.
+        Windows that the source lacks word for word are ``loose``, and shingles that it lacks are
+        ``novel``: another document may have them. Either is ``covered`` if it lies in one of the
+        passages. All offsets are bytes of the excerpt.
         """
         n_pairs, width = len(excerpts), self.width
         words = split_words(pa.concat_arrays([excerpts, sources]))
@@ -166,11 +175,16 @@ class PassageMatch:
         own = np.flatnonzero(matches >= 0)
         shared = np.column_stack([own, middle + matches[own]])
         aligned = list(self._alignments(ids, bounds, owners, shared))
-        is_covered = np.zeros(middle, bool)
+        is_covered, in_passage = np.zeros((2, middle), bool)
         for first, last, _ in aligned:
             is_covered[first : last - width + 2] = True
+            in_passage[first : last + 1] = True
+
+        hashes = words.shingle_hashes(self.shingle_words)
+        lacking = np.flatnonzero(matches < 0)
+        novel = structs(shingle=hashes[lacking].view(np.int64), covered=in_passage[lacking])
 
-        sums = np.append(np.uint64(0), words.shingle_hashes(self.shingle_words).cumsum())
+        sums = np.append(np.uint64(0), hashes.cumsum())
         digests = (sums[width:] - sums[:-width]).view(np.int64)
         windows = np.flatnonzero(np.arange(len(ids)) + width <= bounds[owners + 1])
         tagged = digests[windows] + pairs[windows]
@@ -191,6 +205,7 @@ class PassageMatch:
         return structs(
             passages=lists(first.searchsorted(bounds[: n_pairs + 1]), passages),
             loose=lists(loose.searchsorted(bounds[: n_pairs + 1]), unmatched),
+            novel=lists(lacking.searchsorted(bounds[: n_pairs + 1]), novel),
         )
 
     def _alignments(
@@ -258,32 +273,64 @@ def _candidates(texts: DataFrame, match: PassageMatch) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, match: PassageMatch) -> DataFrame:
-    """Fetch each distinct excerpt once, and compare the two of each candidate."""
-    own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
+def _excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each distinct excerpt once, however many candidates name it."""
     length = F.col("end") - F.col("start")
     excerpt = F.substring(F.col("text").cast("binary"), F.col("start") + 1, length)
-    wanted = candidates.select(own).union(candidates.select(source)).distinct()
+    wanted = candidates.select(_OWN).union(candidates.select(_SOURCE)).distinct()
     # Hashing the narrow side spares the texts a sort.
-    excerpts = stored(
+    return stored(
         texts.join(stored(wanted).hint("shuffle_hash"), "doc_id")
-        .select(*own, "key", excerpt.alias("excerpt"))
+        .select(*_OWN, "key", excerpt.alias("excerpt"))
         .distinct()
     )
-    sources = excerpts.drop("key").toDF(*source, "source")
+
+
+def _verified(candidates: DataFrame, excerpts: DataFrame, match: PassageMatch) -> DataFrame:
+    """Compare each candidate's own excerpt, from ``origin`` to ``stop``, with its source's."""
+    sources = excerpts.drop("key").toDF(*_SOURCE, "source")
     other = F.when(F.col("doc_id") != F.col("source_id"), F.col("source"))
-    return stored(
-        candidates.join(sources, source)
-        .join(excerpts, own)
+    return (
+        candidates.join(sources, _SOURCE)
+        .join(excerpts, _OWN)
         .withColumn("verdict", per_text(match.verify, VERDICT)("excerpt", other))
-        .select("doc_id", "key", "source_id", F.col("start").alias("origin"), "verdict.*")
+        .withColumnsRenamed({"start": "origin", "end": "stop"})
+        .select("doc_id", "key", "source_id", "origin", "stop", "verdict.*")
+    )
+
+
+def _hidden_candidates(verified: DataFrame) -> DataFrame:
+    """Pair excerpts by the shingles that their sources lack, each with its earliest holder."""
+    start, end = F.col("origin").alias("start"), F.col("stop").alias("end")
+    novel = verified.select("doc_id", start, end, F.inline("novel"))
+    longest_first = F.struct(
+        F.col("doc_id").alias("source_id"),
+        (F.col("start") - F.col("end")).alias("minus_length"),
+        F.col("start").alias("source_start"),
+        F.col("end").alias("source_end"),
+    )
+    earliest = (
+        novel.groupBy("shingle")
+        .agg(F.min(longest_first).alias("holder"), F.max("doc_id").alias("last_id"))
+        .where(F.col("holder.source_id") < F.col("last_id"))
+        .select("shingle", "holder.*")
+    )
+    return stored(
+        novel.where(~F.col("covered"))
+        .join(stored(earliest), "shingle")
+        .where(F.col("source_id") < F.col("doc_id"))
+        .select(*_OWN, *_SOURCE)
+        .distinct()
     )
 
 
 def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
     """Give the byte ranges that repeat an earlier document. They may overlap."""
-    verified = _verified(_candidates(texts, match), texts, match)
-    passages = verified.select("key", "source_id", "origin", F.inline("passages"))
+    candidates = _candidates(texts, match)
+    excerpts = _excerpts(candidates, texts)
+    verified = stored(_verified(candidates, excerpts, match))
+    hidden = _verified(_hidden_candidates(verified), excerpts, match)
+    passages = verified.union(hidden).select("key", "source_id", "origin", F.inline("passages"))
     loose = verified.select("doc_id", "key", "origin", F.inline("loose"))
     holders = loose.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")

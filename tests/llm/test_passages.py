@@ -78,6 +78,21 @@ def test_no_exact_repeat_is_lost_behind_common_phrases(spark, match):
     assert n_repeats > 500
 
 
+def test_near_repeats_are_found_behind_an_older_phrase(spark):
+    texts = []
+    for i in range(200):
+        phrase = prose(f"phrase {i}", 48)
+        passage = phrase + prose(f"ending {i}", 4)
+        for body in (phrase, passage, edited(passage, 25)):
+            texts.append(text(prose(len(texts), 30), body, prose(f"after {len(texts)}", 30)))
+    found = by_id(cut_repeated_passages(table(spark, enumerate(texts))))
+    cut = {doc_id: row.passages for doc_id, row in found.items() if row.passages}
+    for doc_id, (passage,) in cut.items():
+        assert doc_id % 3 == 2 and passage.source_ids == [doc_id - 1]
+        assert 0.8 <= passage.similarity < 1
+    assert len(cut) >= 0.9 * 200
+
+
 def test_nulls_repeated_rows_and_no_documents(spark):
     body = text(prose(1, 70))
     rows = [(None, body), (1, body), (1, body), (2, body), (2, body), (3, None), (4, "")]
