@@ -4,9 +4,10 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelworks.functions import is_finite, strip
-from parcelworks.operators.frames import conform, null_nans, split_into_batches
+from parcelworks.operators.frames import null_nans, split_into_batches
 from parcelworks.operators.ordering import in_order
 from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales, require_layout
 from parcelworks.sales.prices import PEER_GROUP
@@ -89,7 +90,7 @@ def status_history(changes: DataFrame) -> DataFrame:
 
 
 def _valid_rows(changes: DataFrame) -> DataFrame:
-    return conform(changes.where(is_valid_change()), _STORED)
+    return changes.where(is_valid_change()).to(StructType.fromDDL(_STORED))
 
 
 def _live(winners: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ class ValuationRegister:
         """Start from each procedure's last exported row, unless that has been done."""
         numbered = valuations.where(F.col("procedure_number").isNotNull())
         upserts = numbered.withColumn("change_type", F.lit("upsert"))
-        self._table.upsert(EXPORT_BATCH, conform(upserts, _STORED))
+        self._table.upsert(EXPORT_BATCH, upserts.to(StructType.fromDDL(_STORED)))
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Merge a batch, numbered upwards from 1; one that comes again changes nothing."""
@@ -221,7 +222,7 @@ class SalesByYear:
     @staticmethod
     def _by_year(sales: DataFrame) -> DataFrame:
         # Rebalancing gives each year few files, yet spreads a large year over many tasks.
-        return conform(sales, _SALES).hint("rebalance", "year")
+        return sales.to(StructType.fromDDL(_SALES)).hint("rebalance", "year")
 
     def create(self, sales: DataFrame) -> None:
         """Write the table for the first time."""

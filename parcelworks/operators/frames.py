@@ -6,7 +6,6 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from parcelworks.functions import (
     DATE_LAYOUTS,
@@ -56,20 +55,6 @@ def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(names))
 
 
-def conform(df: DataFrame, schema: str) -> DataFrame:
-    """Give exactly the columns of a DDL list, in its order and types; absent ones are null."""
-    present = {field.name.lower(): field for field in df.schema}
-    columns = []
-    for wanted in StructType.fromDDL(schema):
-        given = present.get(wanted.name.lower())
-        if given and (given.name, given.dataType) == (wanted.name, wanted.dataType):
-            columns.append(quoted(given.name))
-        else:
-            value = as_column(given.name) if given else F.lit(None)
-            columns.append(value.cast(wanted.dataType).alias(wanted.name))
-    return df.select(columns)
-
-
 def detect_date_layout(
     df: DataFrame, name: str, order_by: Sequence[str], layouts: Sequence[str] = DATE_LAYOUTS
 ) -> str:
@@ -149,18 +134,6 @@ def bottom_k(df: DataFrame, order_by: Sequence[str], k: int) -> DataFrame:
     return df.orderBy(*(F.asc_nulls_first(name) for name in order_by)).limit(k)
 
 
-# Joins on keys that may be null.
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Equi-join on ``keys``, matching null with null and keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 # Dividing a stored feed into the batches in which it arrived.
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from parcelworks.functions import ColumnOrName, as_column, constant_array
-from parcelworks.operators.frames import join_null_safe
 from parcelworks.workspace import materialize
 
 SLICES_PER_TASK = 16
@@ -126,8 +125,14 @@ def in_order(
     }
     if neighbours:
         corrected |= {end: F.coalesce(end, f"_context.{end}") for end in ("previous", "following")}
-    joined = join_null_safe(local, F.broadcast(context), slice_key, "left")
-    return joined.withColumns(corrected).drop("_context", _GROUP, _SLICE)
+    same_slice = [F.col(f"own.{key}").eqNullSafe(F.col(f"rest.{key}")) for key in slice_key]
+    return (
+        local.alias("own")
+        .join(F.broadcast(context.alias("rest")), same_slice, "left")
+        .select("own.*", "_context")
+        .withColumns(corrected)
+        .drop("_context", _GROUP, _SLICE)
+    )
 
 
 def _window_columns(

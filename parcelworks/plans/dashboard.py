@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions import parse_date
 from parcelworks.fx.exchange_rates import REPORT_DATE, dollar_rates
-from parcelworks.operators.frames import conform, join_null_safe
 from parcelworks.operators.ordering import number_rows
 from parcelworks.rentals.cleaning import RentalRules, market_listings
 from parcelworks.sales.cleaning import SalesRules, dated_sales
@@ -67,8 +66,9 @@ class DashboardModel:
 
         write(AREAS, _area_dimension(cells, self._known_areas()))
         write(MONTHS, _month_dimension(cells, rates))
+        areas = written[AREAS]
         for name, rows in facts.items():
-            keyed = join_null_safe(rows, written[AREAS], ["area_name"], "left")
+            keyed = rows.join(areas, rows["area_name"].eqNullSafe(areas["area_name"]), "left")
             write(name, keyed.select("*", _month_key()).drop("area_name", "month_start"))
         check_references(written)
         filesystem.write_note(self.spark, f"{folder}/{_PUBLISHED}", "")
@@ -114,8 +114,10 @@ class DashboardModel:
     def _known_areas(self) -> DataFrame:
         if folder := self.published_folder():
             return self.spark.read.parquet(f"{folder}/{AREAS}")
-        unnamed = self.spark.range(1).select(F.lit(UNKNOWN_KEY).alias("area_key"))
-        return conform(unnamed, "area_key bigint, area_name string")
+        return self.spark.range(1).select(
+            F.lit(UNKNOWN_KEY).cast("long").alias("area_key"),
+            F.lit(None).cast("string").alias("area_name"),
+        )
 
 
 def check_references(tables: Mapping[str, DataFrame]) -> None:

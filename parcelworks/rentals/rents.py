@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions import is_finite, is_positive_finite, tidy
-from parcelworks.operators.frames import bottom_k, first_per_key, join_null_safe
+from parcelworks.operators.frames import bottom_k, first_per_key
 from parcelworks.operators.ordering import exact_quantiles, in_order, value_ranks
 from parcelworks.rentals.cleaning import city_rentals, market_listings, run_city_rentals
 from parcelworks.workspace import materialize
@@ -55,7 +55,9 @@ def rent_percentile_ranks(listings: DataFrame) -> DataFrame:
     among_peers = value_ranks(rents, peer_group, "rent").withColumns(
         {"peers": F.col("group_size"), "peer_share_below": share_below}
     )
-    ranked = join_null_safe(rents, among_peers.join(in_market, "rent"), [*peer_group, "rent"])
+    ranks = among_peers.join(in_market, "rent").alias("ranks")
+    same = [F.col(f"own.{key}").eqNullSafe(F.col(f"ranks.{key}")) for key in [*peer_group, "rent"]]
+    ranked = rents.alias("own").join(ranks, same)
     return ranked.select(
         "row_id", "market_share_below", "market_decile", "peers", "peer_share_below"
     )
@@ -188,6 +190,7 @@ def sigma_clip(
         F.lit(None).cast("long").alias("total"),
         F.lit(0).alias("steps"),
     )
+    same_group = [F.col(f"own.{key}").eqNullSafe(F.col(f"limits.{key}")) for key in keys]
     settled = []
     while True:
         rows = materialize(rows)
@@ -196,9 +199,13 @@ def sigma_clip(
         unsettled = outcome.where(~F.col("settled"))
         if unsettled.isEmpty():
             break
-        limited = join_null_safe(rows.drop("total", "steps"), unsettled, keys)
-        inside = F.col("value").between(F.col("low"), F.col("high"))
-        rows = limited.where(inside).select(*rows.columns)
+        rows = (
+            rows.drop("total", "steps")
+            .alias("own")
+            .join(unsettled.alias("limits"), same_group)
+            .where(F.col("value").between(F.col("low"), F.col("high")))
+            .select("own.*", "total", "steps")
+        )
     discarded = (F.col("total") - F.col("kept")).alias("discarded")
     groups = reduce(DataFrame.union, settled)
     return groups.select(*keys, "kept", discarded, "steps", "mean", "low", "high")
@@ -233,7 +240,8 @@ def lowest_rent_levels(
     The levels are found from the rent column alone, so only their listings are ever grouped whole.
     """
     lowest = bottom_k(rentals.select("rent").distinct(), ["rent"], levels)
-    cheap = join_null_safe(rentals, F.broadcast(lowest), ["rent"], "left_semi")
+    at_level = F.col("rent").eqNullSafe(F.col("_level"))
+    cheap = rentals.join(F.broadcast(lowest.toDF("_level")), at_level, "left_semi")
     return bottom_k(first_per_key(cheap, ["rent"], order_by, count_as="count"), ["rent"], levels)
 
 

@@ -10,8 +10,9 @@ from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from parcelworks.operators.frames import conform, join_null_safe, last_per_key
+from parcelworks.operators.frames import last_per_key
 from parcelworks.operators.ordering import slices_of
 from parcelworks.sources import filesystem
 
@@ -65,7 +66,7 @@ class BatchLog:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return conform(self.spark.range(0), self.schema).limit(0)
+            return self.spark.range(0).drop("id").to(StructType.fromDDL(self.schema)).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -95,7 +96,7 @@ class KeyedTable:
         self.version = list(version)
         self.compact_every = compact_every
         self.indexed = indexed
-        lead = conform(spark.range(0), schema).schema[self.key[0]].dataType.simpleString()
+        lead = StructType.fromDDL(schema)[self.key[0]].dataType.simpleString()
         self._ranges = BatchLog(spark, f"{path}/ranges", f"file string, low {lead}, high {lead}")
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._upserts = BatchLog(spark, f"{path}/upserts", schema)
@@ -156,7 +157,8 @@ class KeyedTable:
         if self.indexed and snapshot:
             settled = self._snapshots.read_files(snapshot[0], self._files_for(snapshot[0], keys))
             rows = settled.union(self._upserts.read(upserts))
-        return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+        same = [F.col(f"held.{name}").eqNullSafe(F.col(f"asked.{name}")) for name in keys.columns]
+        return rows.alias("held").join(keys.distinct().alias("asked"), same, "left_semi")
 
     def _versions(self, snapshot: list[int], upserts: list[int]) -> DataFrame:
         rows = self._snapshots.read(snapshot)
@@ -172,10 +174,9 @@ class KeyedTable:
         if not upserts:
             return settled
         newer = self._upserts.read(upserts)
-        untouched, contested = (
-            join_null_safe(settled, newer.select(*self.key), self.key, how)
-            for how in ("left_anti", "left_semi")
-        )
+        same_key = [settled[name].eqNullSafe(newer[name]) for name in self.key]
+        untouched = settled.join(newer.select(*self.key), same_key, "left_anti")
+        contested = settled.join(newer.select(*self.key), same_key, "left_semi")
         return untouched.union(last_per_key(contested.union(newer), self.key, self.version))
 
     def effect_of(self, rows: DataFrame, upto: int) -> DataFrame:

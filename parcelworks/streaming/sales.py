@@ -6,9 +6,10 @@ A stream has no first row to take a date layout from, so the rules must name one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from parcelworks.changes.register import is_upsert
-from parcelworks.operators.frames import conform, first_per_key, split_into_batches
+from parcelworks.operators.frames import first_per_key, split_into_batches
 from parcelworks.sales.cleaning import (
     CLEAN_SALE_TYPES,
     ISO_DATE_RULES,
@@ -111,7 +112,7 @@ class ValuationFileIntake(StreamJob):
         records, malformed = split_malformed(self._parse(files, self._accept(files, batch_id)))
         sales = with_date_text(standardise(built_properties(records, self._rules), self._rules))
         self.malformed_records.append(batch_id, malformed)
-        self._sales.append(batch_id, conform(sales, self._sales.schema))
+        self._sales.append(batch_id, sales.to(StructType.fromDDL(self._sales.schema)))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._take)
