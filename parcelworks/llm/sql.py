@@ -1,5 +1,7 @@
 """What the text queries return, stated by brute force in DuckDB SQL to test them against."""
 
+from parcelworks.llm.quality import STOP_WORDS
+
 _LOWERED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LOWERED_TEXT = _LOWERED.format("coalesce(text, '')")
 
@@ -64,3 +66,44 @@ SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items,
     coalesce(20 * n_hit >= len(w), false) AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+QUALITY_VERDICTS = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w,
+        [l FOR l IN string_split(t, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(w) - 3)) AS start,
+        unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS run
+    FROM texts),
+repeats AS (
+    SELECT doc_id, count(DISTINCT word) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 5)) AS word
+        FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1))
+    GROUP BY doc_id),
+counts AS (
+    SELECT doc_id, len(w) AS n_words, len(lines) AS n_lines,
+        length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words,
+        len([x FOR x IN regexp_extract_all(lower(t), '[\pL\pN]+') IF x IN {STOP_WORDS}]) AS n_stops,
+        len([l FOR l IN lines IF regexp_matches(l, '^[\s\v]*[-*•·][\s\v]')]) AS n_bullets,
+        len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)[\s\v]*$')]) AS n_ellipses
+    FROM texts LEFT JOIN repeats USING (doc_id)),
+judged AS (
+    SELECT *, concat_ws(',',
+        CASE WHEN n_words < 10 THEN 'n_words' END,
+        CASE WHEN word_chars NOT BETWEEN 2 * n_words AND 12 * n_words THEN 'mean_word_length' END,
+        CASE WHEN 10 * n_symbols > n_words THEN 'symbol_ratio' END,
+        CASE WHEN n_words >= 50 AND 100 * n_stops < 3 * n_words THEN 'stop_word_ratio' END,
+        CASE WHEN 5 * n_repeat_words > n_words THEN 'repeat_word_ratio' END,
+        CASE WHEN 10 * n_dup_lines > 4 * n_lines THEN 'dup_line_ratio' END,
+        CASE WHEN n_words >= 50 AND 10 * n_bullets > 9 * n_lines THEN 'bullet_line_ratio' END,
+        CASE WHEN n_words >= 50 AND 10 * n_ellipses > 3 * n_lines THEN 'ellipsis_line_ratio' END
+    ) AS failed_rules FROM counts)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 10 OR 5 * n_repeat_words > n_words AS base_failed,
+    failed_rules = '' AS kept, failed_rules
+FROM judged
+"""

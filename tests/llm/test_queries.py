@@ -6,6 +6,7 @@ from parcelworks.llm import (
     mixing,
     near_duplicates,
     passages,
+    quality,
     sql,
     token_counts,
     url_rules,
@@ -23,6 +24,7 @@ from tests.comparison import assert_matches_sql
         pytest.param(
             decontamination.benchmark_contamination, sql.BENCHMARK_CONTAMINATION, id="benchmark"
         ),
+        pytest.param(quality.quality_verdicts, sql.QUALITY_VERDICTS, id="quality"),
     ],
 )
 def test_query_matches_its_sql(spark, typical_market, query, statement):
@@ -41,6 +43,4 @@ def test_query_matches_its_sql(spark, typical_market, query, statement):
 def test_query_gives_one_row_per_document(spark, data_root, query):
     folder = str(data_root / "sf0.001")
     found, given = query(spark, folder), spark.read.parquet(f"{folder}/documents.parquet")
-    assert sorted(
-        row.doc_id for row in found.collect()
-    ) == sorted(r.doc_id for r in given.collect())
+    assert sorted(found.select("doc_id").collect()) == sorted(given.select("doc_id").collect())
