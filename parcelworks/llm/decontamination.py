@@ -128,6 +128,7 @@ def _scan(docs: DataFrame, windows: DataFrame, rule: Contamination) -> DataFrame
         starts, shingles = starts[order], shingles[order]
         owners = words.bounds.searchsorted(starts, "right") - 1
 
+        # Only the words that a window around some probe could cover leave the task.
         is_near = np.zeros(len(words.ids), bool)
         first_word, last_word = words.bounds[owners], words.bounds[owners + 1] - 1
         for step in range(-reach, rule.window_words):
@@ -151,6 +152,7 @@ def _scan(docs: DataFrame, windows: DataFrame, rule: Contamination) -> DataFrame
 
 
 def _needed(n_shingles: Column, rule: Contamination) -> Column:
+    """Give how many of a window's shingles must be in place for it to occur."""
     return F.ceil(rule.containment * n_shingles - 1e-9)
 
 
@@ -202,6 +204,7 @@ def _occurrences(windows: DataFrame, scans: DataFrame, rule: Contamination) -> D
 
 
 def _report(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
+    """Sum the occurrences up to each row's hit words and items."""
     windows = _item_windows(benchmark, rule)
     scans = _scan(docs, windows, rule)
     found = _occurrences(windows, scans, rule)

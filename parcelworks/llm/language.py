@@ -37,6 +37,7 @@ def _letters(text: str) -> np.ndarray:
 
 
 def _slab_counts(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Count the n-grams slab by slab, which bounds the memory that a long text needs."""
     for start in range(0, max(len(codes), 1), _SLAB_CHARACTERS):
         ones = codes[start : start + _SLAB_CHARACTERS + 2].astype(np.int64)
         twos = ones[:-1] << _CODE_POINT_BITS | ones[1:]
@@ -46,6 +47,7 @@ def _slab_counts(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge tables of ascending n-grams and their counts into one."""
     if len(parts) == 1:
         return parts[0]
     grams, counts = map(np.concatenate, zip(*parts))
@@ -91,6 +93,7 @@ class LanguageProfiles:
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0, 0.0
         top = grams[np.argsort(-counts, kind="stable")[: min(text_grams, self.size)]]
+        # List the profile entries of these n-grams; each saves part of the cost of a missing one.
         first = self.grams.searchsorted(top)
         holders = self.grams.searchsorted(top, "right") - first
         own_ranks = np.repeat(np.arange(len(top)), holders)
@@ -103,6 +106,7 @@ class LanguageProfiles:
 
 
 def _count_by_language(batch: pa.RecordBatch) -> dict:
+    """Sum a slice's n-gram counts per language, so that little is left to shuffle."""
     parts = {}
     for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
         parts.setdefault(language, []).append(_gram_counts(text))

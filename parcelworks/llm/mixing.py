@@ -128,7 +128,7 @@ def fit_domain_classifier(
     return DomainClassifier(tuple(domains), tuple(vocabulary), weights, intercepts)
 
 
-# Mixing a corpus to target weights, when documents belong to domains only with some probability.
+# Fitting each document's rate to the targets, and drawing the mix.
 
 
 @dataclass(frozen=True)
@@ -234,6 +234,7 @@ def _plan(
     tokens: Column | None,
     seed: int,
 ) -> DataFrame:
+    """Score each text once, fit the rates on that narrow table, and round them to copies."""
     tokens = per_text(count_words, "long")("text") if tokens is None else tokens.cast("long")
     members = docs.select(
         "doc_id",

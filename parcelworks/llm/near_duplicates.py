@@ -125,6 +125,7 @@ class Similarity:
         common = _overlaps(ids, owners, len(tile))
         linked = _reaches(common, sizes + sizes[:, None] - common, self)
 
+        # Each document follows its links to the lowest one that it can reach.
         root = np.arange(len(tile))
         while ((lowest := np.where(linked, root, root[:, None]).min(axis=1)) < root).any():
             root = np.minimum(root, lowest)
@@ -140,6 +141,7 @@ def _reaches(part: np.ndarray, whole: np.ndarray, similarity: Similarity) -> np.
 
 
 def _list_overlaps(sets: pa.ListArray) -> np.ndarray:
+    """Count the values that each two different lists share."""
     values = sets.flatten().to_numpy()
     order = values.argsort()
     owners = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
@@ -163,7 +165,7 @@ def _overlaps(values: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     return common
 
 
-# Groups of near copies, found with bottom-k sketches from one hash function.
+# From sketches to groups: classes, inverted lists, tiles and connected components.
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -194,6 +196,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sketch every row, connect the classes, and name each component after its first row."""
     texts = keyed_texts(docs)
     sketched = texts.withColumn("set", per_text(similarity.sketch, SKETCH)("text"))
     rows = stored(sketched.select("doc_id", "key", "set.*"))
@@ -240,6 +243,7 @@ def _connect(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> li
         likely = map_groups(members, "tile", similarity.shortlist, schema)
         return map_groups(likely.join(texts, "key"), "tile", similarity.verify, "a long, b long")
 
+    # First pass: each document is in one block of a list, and the typical one is in all of them.
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.array(F.pmod(F.xxhash64("key", "list"), "blocks"))
     blocks = F.when(F.col("key") == F.col("typical"), every_block).otherwise(own_block)
@@ -250,6 +254,7 @@ def _connect(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> li
     if crowded.isEmpty():
         return [components]
 
+    # Second pass: in lists of several blocks, those not yet connected meet all the others.
     crowded = stored(rename_nodes(crowded, "component", components))
     texts = stored(texts.join(crowded.select("key").hint("shuffle_hash"), "key", "left_semi"))
     late_links = stored(links(_outsider_tiles(_hopeful(crowded, texts, similarity)), texts))

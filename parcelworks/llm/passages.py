@@ -141,6 +141,7 @@ class PassageMatch:
         }
 
     def _band_runs(self, tokens: np.ndarray, bounds: np.ndarray, band: int) -> tuple:
+        """Intersect the trees' intervals; give each run's signature and first and last start."""
         seeds = range(band * self.band_hashes, (band + 1) * self.band_hashes)
         trees = [compact_windows(scramble(tokens, seed), bounds, self.width) for seed in seeds]
         first = distinct(np.concatenate([firsts for _, firsts, _ in trees]))
@@ -240,6 +241,7 @@ class PassageMatch:
 
 
 def _unpacked(span: str) -> tuple[Column, Column]:
+    """Give the first byte of a run and the byte after its last."""
     start = F.shiftright(span, 32)
     return start.cast("int"), (start + F.col(span).bitwiseAND(2**32 - 1)).cast("int")
 
