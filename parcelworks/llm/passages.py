@@ -7,9 +7,9 @@
    these excerpts are fetched, and exact Jaccard similarity verifies them.
 4. The earliest run may share no more than its minima with a window that another document has word
    for word. Such windows are matched by their digests, so no exact repeat is lost.
-5. It may hide a near repeat in the same way. So each excerpt is also verified against the earliest
-   holder of every shingle that its first partner lacks. Two windows with one signature stay apart
-   only if each shingle that they share is found in a third, older document.
+5. It may hide a near repeat in the same way. So an excerpt goes on to meet the other earlier
+   excerpts, block by block, until nothing more of it can be cut or none is left. Only those are
+   passed over that provably cannot add to its cuts; see ``PassageMatch.count_probes``.
 """
 
 import sys
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.llm.texts import (
+    bounds_of,
     distinct,
     flat_map_texts,
     keyed_texts,
@@ -36,10 +37,10 @@ from parcelworks.llm.texts import (
 from parcelworks.workspace import SETTINGS, stored
 
 SIGNATURES = "signature long, doc_id long, span long, leading boolean"
+SHINGLES = "shingle long, doc_id long, excerpt_id long, min_shared int"
 VERDICT = (
     "passages array<struct<start: int, end: int, similarity: double>>, "
-    "loose array<struct<digest: long, start: int, end: int, covered: boolean>>, "
-    "novel array<struct<shingle: long, covered: boolean>>"
+    "loose array<struct<digest: long, start: int, end: int, covered: boolean>>"
 )
 
 # The two excerpts of a candidate, each a range of bytes in a document.
@@ -54,6 +55,9 @@ _UNSHUFFLE = np.uint64(pow(0x9E3779B1, -1, 2**32))
 # Runs are joined if they start in one page of the text, on diagonals in one lane. Both are bytes.
 _PAGE, _LANE = 4096, 1024
 
+# An excerpt first meets about this many holders of a shingle, and each time this many times more.
+_BLOCK = 8
+
 _ALIGNMENT = np.dtype([("first", np.int64), ("last", np.int64), ("similarity", np.float64)])
 _CLEANED = (
     "n_removed_chars long, "
@@ -117,6 +121,11 @@ class PassageMatch:
         """The number of shingles in a window of ``min_words`` words."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def longest_gap(self) -> float:
+        """How far apart two consecutive shared shingles of one passage may lie."""
+        return (1 - self.threshold) * self.width + 1
+
     def signatures(self, batch: pa.RecordBatch) -> dict:
         """Join the start intervals of each band's compact windows into runs with one signature.
 
@@ -157,9 +166,8 @@ class PassageMatch:
     def verify(self, excerpts: pa.Array, sources: pa.Array) -> pa.StructArray:
         """Find the ``passages`` of each excerpt that repeat its source, which may be null.
 
-        Windows that the source lacks word for word are ``loose``, and shingles that it lacks are
-        ``novel``: another document may have them. Either is ``covered`` if it lies in one of the
-        passages. All offsets are bytes of the excerpt.
+        Windows that the source lacks word for word are ``loose``: another document may have them.
+        They are ``covered`` if they lie in one of the passages. Offsets are bytes of the excerpt.
         """
         n_pairs, width = len(excerpts), self.width
         words = split_words(pa.concat_arrays([excerpts, sources]))
@@ -176,15 +184,11 @@ class PassageMatch:
         own = np.flatnonzero(matches >= 0)
         shared = np.column_stack([own, middle + matches[own]])
         aligned = list(self._alignments(ids, bounds, owners, shared))
-        is_covered, in_passage = np.zeros((2, middle), bool)
+        is_covered = np.zeros(middle, bool)
         for first, last, _ in aligned:
             is_covered[first : last - width + 2] = True
-            in_passage[first : last + 1] = True
 
         hashes = words.shingle_hashes(self.shingle_words)
-        lacking = np.flatnonzero(matches < 0)
-        novel = structs(shingle=hashes[lacking].view(np.int64), covered=in_passage[lacking])
-
         sums = np.append(np.uint64(0), hashes.cumsum())
         digests = (sums[width:] - sums[:-width]).view(np.int64)
         windows = np.flatnonzero(np.arange(len(ids)) + width <= bounds[owners + 1])
@@ -206,7 +210,6 @@ class PassageMatch:
         return structs(
             passages=lists(first.searchsorted(bounds[: n_pairs + 1]), passages),
             loose=lists(loose.searchsorted(bounds[: n_pairs + 1]), unmatched),
-            novel=lists(lacking.searchsorted(bounds[: n_pairs + 1]), novel),
         )
 
     def _alignments(
@@ -218,8 +221,7 @@ class PassageMatch:
         ends where more are missing than a window could spare. One that is not similar enough is
         cut at its widest gap, and both parts are tried.
         """
-        longest_gap = (1 - self.threshold) * self.width + 1
-        breaks = (np.diff(shared[:, 0]) > longest_gap) | (np.diff(owners[shared[:, 0]]) > 0)
+        breaks = (np.diff(shared[:, 0]) > self.longest_gap) | (np.diff(owners[shared[:, 0]]) > 0)
         chains = np.split(shared, np.flatnonzero(breaks) + 1)
         while chains:
             chain = chains.pop()
@@ -239,6 +241,81 @@ class PassageMatch:
             elif len(chain) > 1:
                 chains += np.split(chain, [np.abs(np.diff(chain, axis=0)).sum(axis=1).argmax() + 1])
 
+    def shingles(self, batch: pa.RecordBatch) -> dict:
+        """Give each excerpt's distinct shingles. Any match shares ``min_shared`` of them."""
+        words = split_words(batch["text"])
+        hashes = words.shingle_hashes(self.shingle_words).view(np.int64)
+        sizes = np.diff(words.shingle_bounds(self.shingle_words))
+        owners = np.repeat(np.arange(len(batch)), sizes)
+        firsts = np.sort(np.unique(hashes + owners, return_index=True)[1])
+        owners = owners[firsts]
+        n_repeated = sizes - np.bincount(owners, minlength=len(batch))
+        min_shared = np.ceil(self.threshold * (self.width - n_repeated) - 1e-9).astype(np.int32)
+        return {
+            "shingle": hashes[firsts],
+            "doc_id": batch["doc_id"].take(owners),
+            "excerpt_id": batch["excerpt_id"].take(owners),
+            "min_shared": min_shared[owners],
+        }
+
+    def count_probes(self, excerpts: pa.Array, known: pa.ListArray, cuts: pa.ListArray) -> pa.Array:
+        """Count how many of each excerpt's first ``known`` shingles must be looked up.
+
+        ``known`` lists all its shingles that a source may have, and ``cuts`` the sorted byte ranges
+        that are cut already. This is a prefix filter: a source that lacks all the counted shingles
+        cannot cut another byte, even if it has all the others. With 0, the excerpt is settled.
+        """
+        words, rows = split_words(excerpts), np.arange(len(excerpts))
+        owners = np.repeat(rows, np.diff(words.shingle_bounds(self.shingle_words)))
+        first_words = words.shingle_starts(self.shingle_words)
+        starts = owners << 32 | words.starts[first_words]
+        ends = owners << 32 | words.ends[first_words + self.shingle_words - 1]
+
+        # Each shingle's place in its excerpt's list, negative if it is not known.
+        tagged = words.shingle_hashes(self.shingle_words).view(np.int64) + owners
+        n_known = pc.list_value_length(known).to_numpy()
+        listed = pa.array(known.flatten().to_numpy() + np.repeat(rows, n_known))
+        places = pc.index_in(tagged, listed).fill_null(-1).to_numpy() - bounds_of(n_known)[owners]
+        is_first = np.zeros(len(tagged), bool)
+        is_first[np.unique(tagged, return_index=True)[1]] = True
+
+        # From each shingle, a new passage must reach a window's length and past what is cut.
+        cut_rows = np.repeat(rows, pc.list_value_length(cuts).to_numpy())
+        cut_starts, cut_ends = (
+            np.append(-1, cut_rows << 32 | edge.to_numpy()) for edge in cuts.flatten().flatten()
+        )
+        cut_ends = np.maximum.accumulate(cut_ends)
+        closes = np.append(cut_starts[1:] > cut_ends[:-1], True)
+        merged_ends = cut_ends[closes][closes.cumsum() - closes]
+        cut_until = merged_ends[cut_starts.searchsorted(starts, "right") - 1]
+        window_lasts = np.arange(len(tagged)) + self.width - 1
+        min_last = np.maximum(window_lasts, ends.searchsorted(cut_until, "right"))
+
+        low, high = np.zeros_like(n_known), n_known
+        while (low < high).any():
+            middle = (low + high) // 2
+            firsts = self._possible_starts(places >= middle[owners], is_first, owners, min_last)
+            too_few = np.bincount(owners[firsts], minlength=len(rows)) > 0
+            low, high = np.where(too_few, middle + 1, low), np.where(too_few, high, middle)
+        return pa.array(low)
+
+    def _possible_starts(
+        self, is_shared: np.ndarray, is_first: np.ndarray, owners: np.ndarray, min_last: np.ndarray
+    ) -> np.ndarray:
+        """Give the shingles from which a passage could extend to their ``min_last`` or further.
+
+        Its ends lie in one chain of shared shingles. Every shingle earns it ``1 - threshold`` and
+        every distinct missing one costs 1; with a negative balance, it cannot be similar enough.
+        """
+        shared = np.flatnonzero(is_shared)
+        breaks = np.ones(len(shared), bool)
+        breaks[1:] = (np.diff(shared) > self.longest_gap) | (np.diff(owners[shared]) > 0)
+        missing = np.cumsum(is_first & ~is_shared)[shared]
+        # A break costs more than any chain can earn.
+        balance = (1 - self.threshold) * shared - missing - breaks.cumsum() * len(owners)
+        best_ahead = np.append(np.maximum.accumulate(balance[::-1])[::-1], -np.inf)
+        return shared[best_ahead[shared.searchsorted(min_last[shared])] >= balance - 1e-3]
+
 
 def _unpacked(span: str) -> tuple[Column, Column]:
     """Give the first byte of a run and the byte after its last."""
@@ -301,38 +378,104 @@ def _verified(candidates: DataFrame, excerpts: DataFrame, match: PassageMatch) -
     )
 
 
-def _hidden_candidates(verified: DataFrame) -> DataFrame:
-    """Pair excerpts by the shingles that their sources lack, each with its earliest holder."""
-    start, end = F.col("origin").alias("start"), F.col("stop").alias("end")
-    novel = verified.select("doc_id", start, end, F.inline("novel"))
-    longest_first = F.struct(
-        F.col("doc_id").alias("source_id"),
-        (F.col("start") - F.col("end")).alias("minus_length"),
-        F.col("start").alias("source_start"),
-        F.col("end").alias("source_end"),
+def _matchable(excerpts: DataFrame, match: PassageMatch) -> DataFrame:
+    """Keep the excerpts that share enough with the others, and list that ``shared``, rarest first.
+
+    Of identical excerpts, those of the earliest document stay. The others are exact repeats.
+    """
+    excerpts = excerpts.withColumns(
+        {"excerpt_id": F.xxhash64("key", "start", "end"), "digest": F.xxhash64("excerpt")}
     )
-    earliest = (
-        novel.groupBy("shingle")
-        .agg(F.min(longest_first).alias("holder"), F.max("doc_id").alias("last_id"))
-        .where(F.col("holder.source_id") < F.col("last_id"))
-        .select("shingle", "holder.*")
+    earliest = stored(excerpts.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    originals = stored(excerpts.join(earliest, ["digest", "doc_id"], "left_semi").drop("digest"))
+    texts = originals.select("doc_id", "excerpt_id", F.col("excerpt").alias("text"))
+    shingles = flat_map_texts(texts, match.shingles, SHINGLES)
+    recurring = stored(
+        shingles.groupBy("shingle")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+        )
+        .where(F.col("first_id") < F.col("last_id"))
+        .drop("last_id")
     )
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "first_id")))
     return stored(
-        novel.where(~F.col("covered"))
-        .join(stored(earliest), "shingle")
-        .where(F.col("source_id") < F.col("doc_id"))
-        .select(*_OWN, *_SOURCE)
-        .distinct()
+        shingles.join(recurring, "shingle")
+        .groupBy("excerpt_id", "min_shared")
+        .agg(rarest_first.alias("shared"))
+        .where(F.size("shared") >= F.col("min_shared"))
+        .join(originals, "excerpt_id")
+        .drop("min_shared")
     )
 
 
+def _with_hidden_repeats(repeats: DataFrame, pool: DataFrame, match: PassageMatch) -> DataFrame:
+    """Add to ``repeats`` all that the excerpts of ``pool`` can still cut from one another.
+
+    A hash gives each holder of a shingle its turn. Every round takes a larger block of turns and
+    drops the excerpts that are settled, so a much repeated passage does not pair all its holders.
+    """
+    excerpts = pool.select(*_OWN, "key", "excerpt")
+    turn = F.shiftrightunsigned("excerpt_id", 32) / 2**32 * F.col("holders")
+    sources = (
+        pool.select(*_OWN, "excerpt_id", F.inline("shared"))
+        .select(*_OWN, "shingle", turn)
+        .toDF(*_SOURCE, "shingle", "turn")
+    )
+    no_cuts = F.array().cast("array<struct<start: int, end: int>>")
+    known = F.filter("shared", lambda shingle: shingle["first_id"] < F.col("doc_id"))
+    pending = pool.withColumns({"known": known, "cuts": no_cuts}).drop("shared")
+
+    in_excerpt = F.struct(
+        F.greatest(F.col("cut_start") - F.col("start"), F.lit(0)).alias("start"),
+        (F.col("cut_end") - F.col("start")).alias("end"),
+    )
+    in_text = {edge: F.col("origin") + F.col(edge) for edge in ("start", "end")}
+    n_probes = per_text(match.count_probes, "int")("excerpt", "known.shingle", "cuts")
+    found, tried = repeats, 0
+    while True:
+        new_cuts = (
+            found.select("key", F.col("start").alias("cut_start"), F.col("end").alias("cut_end"))
+            .join(pending, "key")
+            .where((F.col("cut_start") < F.col("end")) & (F.col("cut_end") > F.col("start")))
+            .groupBy("excerpt_id")
+            .agg(F.collect_set(in_excerpt).alias("new_cuts"))
+        )
+        pending = stored(
+            pending.join(new_cuts, "excerpt_id", "left")
+            .withColumn("cuts", F.sort_array(F.concat("cuts", F.coalesce("new_cuts", no_cuts))))
+            .withColumn("probes", F.slice("known", 1, n_probes))
+            .where(F.array_max("probes.holders") > tried)
+            .drop("new_cuts")
+        )
+        if pending.isEmpty():
+            return repeats
+
+        until = max(tried, 1) * _BLOCK
+        block = sources.where((F.col("turn") >= tried) & (F.col("turn") < until))
+        candidates = stored(
+            pending.select(*_OWN, F.explode("probes.shingle").alias("shingle"))
+            .join(block, "shingle")
+            .where(F.col("source_id") < F.col("doc_id"))
+            .select(*_OWN, *_SOURCE)
+            .distinct()
+        )
+        found = stored(
+            _verified(candidates, excerpts, match)
+            .select("key", "source_id", "origin", F.inline("passages"))
+            .withColumns(in_text)
+        )
+        repeats, tried = repeats.union(found), until
+
+
 def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
     """Give the byte ranges that repeat an earlier document. They may overlap."""
     candidates = _candidates(texts, match)
     excerpts = _excerpts(candidates, texts)
     verified = stored(_verified(candidates, excerpts, match))
-    hidden = _verified(_hidden_candidates(verified), excerpts, match)
-    passages = verified.union(hidden).select("key", "source_id", "origin", F.inline("passages"))
+    passages = verified.select("key", "source_id", "origin", F.inline("passages"))
     loose = verified.select("doc_id", "key", "origin", F.inline("loose"))
     holders = loose.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
@@ -344,7 +487,10 @@ def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
         .withColumn("similarity", F.lit(1.0))
     )
     in_text = {edge: F.col("origin") + F.col(edge) for edge in ("start", "end")}
-    return stored(passages.union(copies.select(passages.columns)).withColumns(in_text))
+    repeats = stored(passages.union(copies.select(passages.columns)).withColumns(in_text))
+    # Every run but the earliest of its signature lies in the own excerpt of a candidate.
+    pool = _matchable(excerpts.join(candidates, _OWN, "left_semi"), match)
+    return _with_hidden_repeats(repeats, pool, match)
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelworks.llm.passages import PassageMatch, compact_windows, cut_repeated_passages
-from parcelworks.llm.texts import bounds_of, scramble
+from parcelworks.llm.texts import bounds_of, scramble, split_words
 from tests.llm import corpus
 from tests.llm.corpus import by_id, edited, in_order, prose, runs_of, table, text, words_of
 
@@ -93,6 +93,52 @@ def test_near_repeats_are_found_behind_an_older_phrase(spark):
     assert len(cut) >= 0.9 * 200
 
 
+def test_near_repeats_are_found_when_older_documents_hold_all_their_pieces(spark):
+    texts = []
+    for i in range(100):
+        passage = prose(f"passage {i}", 52)
+        for body in (passage[:48], passage[4:], passage, edited(passage, 25)):
+            texts.append(text(prose(len(texts), 30), body, prose(f"after {len(texts)}", 30)))
+    rows = list(enumerate(texts))
+    found = by_id(cut_repeated_passages(table(spark, rows)))
+    cut = {doc_id: row.passages for doc_id, row in found.items() if row.passages}
+    for doc_id, (passage,) in cut.items():
+        assert doc_id % 4 == 3 and passage.source_ids == [doc_id - 1]
+        assert 0.8 <= passage.similarity < 1
+    assert len(cut) >= 0.9 * 100
+    no_pieces = cut_repeated_passages(table(spark, rows[2::4] + rows[3::4])).collect()
+    assert {row.doc_id for row in no_pieces if row.passages} <= set(cut)
+
+
+def test_a_near_repeat_is_found_behind_hundreds_of_dissimilar_holders(spark):
+    passage = prose("passage", 52)
+    bodies = [passage[:48], passage[4:]] * 150 + [passage, edited(passage, 25)]
+    texts = [text(prose(i, 30), body, prose(f"after {i}", 30)) for i, body in enumerate(bodies)]
+    found = cut_repeated_passages(table(spark, enumerate(texts))).collect()
+    assert [(row.doc_id, p.source_ids) for row in found for p in row.passages] == [(301, [300])]
+
+
+@given(EXCERPTS, EXCERPTS, st.lists(st.tuples(st.integers(0, 60), st.integers(1, 30)), max_size=3))
+@settings(deadline=None, max_examples=300)
+def test_a_source_that_cuts_more_has_one_of_the_probes(excerpt, source, pieces):
+    match = PassageMatch(min_words=6, shingle_words=3, threshold=0.6)
+    excerpts, sources = pa.array([excerpt]), pa.array([source])
+    own, theirs = (
+        split_words(side).shingle_hashes(3).view(np.int64).tolist() for side in (excerpts, sources)
+    )
+    # The source's shingles come last, which is the hardest order for the filter.
+    known = sorted(set(own), key=lambda shingle: shingle in theirs)
+    cuts = sorted((start, start + length) for start, length in pieces)
+    ranges = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+    (n_probes,) = match.count_probes(
+        excerpts, pa.array([known], pa.list_(pa.int64())), pa.array([cuts], ranges)
+    ).to_pylist()
+    passages = match.verify(excerpts, sources)[0].as_py()["passages"]
+    repeated = {byte for p in passages for byte in range(p["start"], p["end"])}
+    if repeated - {byte for start, end in cuts for byte in range(start, end)}:
+        assert set(known[:n_probes]) & set(theirs)
+
+
 def test_nulls_repeated_rows_and_no_documents(spark):
     body = text(prose(1, 70))
     rows = [(None, body), (1, body), (1, body), (2, body), (2, body), (3, None), (4, "")]
