@@ -9,6 +9,7 @@ its own tokens. As posteriors add up to 1, a step size of 1 is then always stabl
 common rate, the fit moves no further from it than the targets require.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Iterator, Mapping
@@ -37,12 +38,16 @@ from parcelworks.llm.texts import (
 )
 from parcelworks.workspace import SETTINGS, stored
 
+logger = logging.getLogger(__name__)
+
 _NOT_PUNCTUATION = bytes(code for code in range(256) if chr(code) not in punctuation)
 _LONGEST_TERM = 100
 _RIDGE = 0.05
 _FITTING_TASKS = 4
 # The ridge makes the problem strictly convex, so it is the tolerance that ends the fit.
 _UNLIMITED = 2**31 - 1
+# A domain is reported if it lacks more than this share of its target.
+_NOTABLE_SHORTFALL = 0.02
 
 
 # A classifier that gives each text a posterior probability of belonging to each domain.
@@ -207,16 +212,22 @@ def _fit(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> _Des
         *expected, moved = sums.agg(*totals).first()
         taken = len(descent.steps)
         if taken and math.sqrt(moved / corpus) <= mixture.tolerance * descent.start:
-            return descent
+            break
         gradient = (np.array(expected) - targets) / np.maximum(supply, 1e-12 * corpus)
         steps = (*descent.steps, (gradient, taken / (taken + 3)))
         descent = _Descent(descent.start, descent.max_rate, steps)
 
+    for domain, target, shortfall in zip(domains, targets, targets - expected):
+        if shortfall > _NOTABLE_SHORTFALL * target > 0:
+            logger.warning("%s lacks about %.0f of its %.0f tokens", domain, shortfall, target)
+    return descent
+
 
 def fit_rates(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> DataFrame:
     """Add ``rate`` to rows with ``n_tokens`` and ``posteriors``, neither null; they are read often.
 
-    Rows without tokens get rate 0. Targets out of reach are met as closely as the bounds allow.
+    Rows without tokens get rate 0. Targets out of reach are met as closely as the bounds allow,
+    and a warning names each domain that stays short.
     """
     descent = _fit(members, domains, mixture)
 
@@ -302,7 +313,10 @@ def mix(
 # The job on the tables of a data folder.
 
 
-TRAINING_MIXTURE = Mixture({"english": 0.5, "other_languages": 0.44, "junk": 0.02, "toxic": 0.04})
+# A scarce domain is repeated as often as its target needs.
+TRAINING_MIXTURE = Mixture(
+    {"english": 0.5, "other_languages": 0.44, "junk": 0.02, "toxic": 0.04}, max_rate=math.inf
+)
 
 
 def training_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:

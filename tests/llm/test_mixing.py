@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from parcelworks.llm.mixing import (
+    TRAINING_MIXTURE,
     Mixture,
     domain_totals,
     fit_domain_classifier,
@@ -55,6 +56,20 @@ def test_a_scarce_domain_stops_at_the_highest_rate_and_an_unnamed_one_gets_nothi
     assert rates == pytest.approx([3, 0.25, 0, 0], abs=1e-9)
 
 
+def test_the_training_mixture_repeats_a_scarce_domain_up_to_its_target(spark, caplog):
+    domains, tokens = tuple(TRAINING_MIXTURE.weights), [920, 20, 20, 40]
+    members = spark.createDataFrame(pa.table({"n_tokens": tokens, "posteriors": list(np.eye(4))}))
+    rated = fit_rates(members, domains, TRAINING_MIXTURE).collect()
+    assert [row.n_tokens * row.rate for row in rated] == pytest.approx([500, 440, 20, 40])
+    assert "lacks" not in caplog.text
+
+
+def test_a_domain_that_stays_short_is_reported(spark, caplog):
+    mixture = Mixture({"code": 1, "news": 1}, total_tokens=200, max_rate=3)
+    fitted(spark, [10, 400, 90], np.eye(3), mixture)
+    assert caplog.messages == ["code lacks about 70 of its 100 tokens"]
+
+
 def test_the_drawn_mix_has_the_wanted_shares_of_the_true_domains(spark):
     rng = random.Random(8)
     truth = rng.choices(DOMAINS, [1, 2, 7], k=900)
