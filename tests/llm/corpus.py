@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "key KEY_ digest count verdict score margin lang_pred kept gone n_dropped_lines n_words start "
-    "end sections counts features terms probability posteriors draw spans host path rule a.b"
+    "end sections counts features terms probability posteriors draw spans host path rule a.b "
+    "frames output form n choice has_sentinel dimensions shard node rank query_id point "
+    "cluster distance lot"
 ).split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -23,6 +25,12 @@ def table(spark, rows, schema="doc_id long, text string"):
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
+def embeddings(spark, rows, kind=pa.float32()):
+    ids = pa.array([vec_id for vec_id, _ in rows], pa.int64())
+    vectors = pa.array([None if v is None else list(v) for _, v in rows], pa.list_(kind))
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors}))
+
+
 def with_clashes(df):
     return df.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))
 
