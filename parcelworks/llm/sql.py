@@ -107,3 +107,72 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     failed_rules = '' AS kept, failed_rules
 FROM judged
 """
+
+INFILLING_MANIFEST = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256('7:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(lines[1:low], ''), '') AS head,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(lines[high + 1:], ''), '') AS tail,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN whole
+        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        ELSE '<S>' || tail || '<P>' || head || '<M>' || middle END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+
+def _assignment(number: int) -> str:
+    return f"""
+    assigned_{number} AS MATERIALIZED (
+        SELECT vec_id, cluster, sum((value - centre) * (value - centre))::BIGINT AS distance
+        FROM cells JOIN centroids_{number} USING (axis) GROUP BY vec_id, cluster
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)
+    """
+
+
+def _move(number: int) -> str:
+    return f"""
+    centroids_{number + 1} AS MATERIALIZED (
+        SELECT cluster, axis,
+            coalesce((total - (total % size + size) % size) // size, centre) AS centre
+        FROM centroids_{number} LEFT JOIN (
+            SELECT cluster, axis, sum(value) AS total, count(*) AS size
+            FROM cells JOIN assigned_{number} USING (vec_id) GROUP BY ALL) USING (cluster, axis))
+    """
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (
+    SELECT * FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), cells AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+        floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS value
+    FROM kept
+), centroids_0 AS (
+    SELECT cluster, axis, value AS centre
+    FROM cells JOIN (
+        SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster
+        FROM kept QUALIFY cluster < 16) USING (vec_id)
+), {", ".join(f"{_assignment(number)}, {_move(number)}" for number in range(3))}, {_assignment(3)}
+SELECT vec_id, cluster, distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN (
+    SELECT cluster, sha256(string_agg(centre, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_3 GROUP BY cluster) USING (cluster)
+"""

@@ -1,7 +1,9 @@
 import pytest
 
 from parcelworks.llm import (
+    clustering,
     decontamination,
+    fill_in_middle,
     line_templates,
     mixing,
     near_duplicates,
@@ -25,6 +27,8 @@ from tests.comparison import assert_matches_sql
             decontamination.benchmark_contamination, sql.BENCHMARK_CONTAMINATION, id="benchmark"
         ),
         pytest.param(quality.quality_verdicts, sql.QUALITY_VERDICTS, id="quality"),
+        pytest.param(fill_in_middle.infilling_manifest, sql.INFILLING_MANIFEST, id="infilling"),
+        pytest.param(clustering.embedding_clusters, sql.EMBEDDING_CLUSTERS, id="clusters"),
     ],
 )
 def test_query_matches_its_sql(spark, typical_market, query, statement):
