@@ -11,7 +11,7 @@ from parcelworks.operators.frames import null_nans, split_into_batches
 from parcelworks.operators.ordering import in_order
 from parcelworks.sales.cleaning import ISO_DATE_RULES, SalesRules, dated_sales, require_layout
 from parcelworks.sales.prices import PEER_GROUP
-from parcelworks.sources.batch_tables import BatchLog, KeyedTable
+from parcelworks.sources.batch_tables import RANGE_WIDTH, BatchLog, KeyedTable
 from parcelworks.sources.outputs import replace_table
 from parcelworks.sources.tables import SCHEMAS
 from parcelworks.workspace import materialize, new_folder
@@ -103,17 +103,17 @@ class ValuationRegister:
 
     A delete stays stored as the winning row of its procedure, so that an older upsert that
     arrives late cannot revive it. Exported rows have no time of change and lose to any change.
-    ``indexed`` makes ``effect_of`` read only the parts that a batch touches.
+    With a ``range_width``, ``effect_of`` reads only the ranges of numbers that a batch touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, indexed: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, *, range_width: int | None = None):
         self._table = KeyedTable(
             spark,
             f"{folder}/valuations",
             _STORED,
             key=["procedure_number"],
             version=[*CHANGE_ORDER, "row_id"],
-            indexed=indexed,
+            range_width=range_width,
         )
         self.invalid_changes = BatchLog(
             spark, f"{folder}/invalid_changes", SCHEMAS["valuation_changes"]
@@ -159,7 +159,7 @@ class PriceSummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: SalesRules = ISO_DATE_RULES):
-        self.register = ValuationRegister(spark, folder, indexed=True)
+        self.register = ValuationRegister(spark, folder, range_width=RANGE_WIDTH)
         self._rules = require_layout(rules)
         self._versions = BatchLog(spark, f"{folder}/price_summary", _TOTALS)
 

@@ -62,3 +62,15 @@ FROM (
     SELECT * FROM ({_CURRENT_SALES}) WHERE year IN (2024, 2025))
 GROUP BY ALL
 """
+
+VALUATION_EXPORT_DIFF = f"""
+SELECT *, if(new_copies > old_copies, 'added', 'removed') AS change
+FROM (
+    SELECT * EXCLUDE (is_new), count(*) FILTER (NOT is_new) AS old_copies,
+        count(*) FILTER (is_new) AS new_copies
+    FROM (
+        SELECT {_RECORD}, false AS is_new FROM valuations
+        UNION ALL SELECT {_RECORD}, true FROM ({VALUATION_UPSERT}))
+    GROUP BY ALL)
+WHERE old_copies <> new_copies
+"""

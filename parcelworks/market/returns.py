@@ -65,15 +65,20 @@ def gross_rental_yield(
     )
 
 
-def price_to_rent_by_month(
-    sales: DataFrame, rent_index: DataFrame, aed_per_usd: float = AED_PER_USD
-) -> DataFrame:
-    """Tell how many years of the same month's index rent an average flat or villa costs."""
-    prices = (
+def monthly_segment_prices(sales: DataFrame) -> DataFrame:
+    """Count the sales of flats and of villas in each month, and average their price."""
+    return (
         segment_sales(sales)
         .groupBy("segment", F.trunc("sale_date", "month").alias("month_start"))
         .agg(F.count("*").alias("sales"), F.avg("actual_worth").alias("average_sales_price"))
     )
+
+
+def price_to_rent_by_month(
+    sales: DataFrame, rent_index: DataFrame, aed_per_usd: float = AED_PER_USD
+) -> DataFrame:
+    """Tell how many years of the same month's index rent an average flat or villa costs."""
+    prices = monthly_segment_prices(sales)
     rents = rent_index.where(F.col("annual_rent_aed") > 0).select(
         "segment", "month_start", (F.col("annual_rent_aed") / aed_per_usd).alias("annual_rent")
     )

@@ -4,8 +4,11 @@ import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from parcelworks.functions import (
     DATE_LAYOUTS,
@@ -18,6 +21,13 @@ from parcelworks.functions import (
 )
 
 
+def small_table(spark: SparkSession, ddl: str, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """Make one partition of a few rows, by way of Arrow so that no Python task has to read it."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table, ddl).coalesce(1)
+
+
 # Row-by-row changes to several columns at once. Columns that are not named pass through.
 
 
@@ -145,7 +155,7 @@ def split_into_batches(df: DataFrame, order_by: str, batches: int) -> list[DataF
     """
     low, high = df.agg(F.min(order_by), F.max(order_by)).first()
     if low is None:
-        return [df]
+        return [df] * batches
     parts, rest = [], df
     for number in range(1, batches):
         end = F.lit(low + (high - low) * number // batches).cast(df.schema[order_by].dataType)

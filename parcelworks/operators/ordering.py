@@ -56,11 +56,6 @@ def _cut(df: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> DataFram
     return df.drop(_POINT)
 
 
-def slices_of(df: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> list[int]:
-    """List the slices with rows; slice n lies after n of the ascending JSON points ``cuts``."""
-    return sorted(row[0] for row in _cut(df, columns, cuts).select(_SLICE).distinct().collect())
-
-
 def with_slices(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add a slice number that rises with ``order_by`` and divides the rows about evenly."""
     cuts = [text for _, text in _sample(df, order_by)]

@@ -8,6 +8,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from parcelworks.fx.exchange_rates import (
     unusable_downloads,
     with_calendar_labels,
 )
-from parcelworks.operators.frames import null_counts
+from parcelworks.market.holdings import RENTS_TABLE, register_cash_flows
+from parcelworks.operators.metrics import RunMetrics
 from parcelworks.rentals import cleaning
 from parcelworks.rentals.cleaning import (
     RENTALS_TABLE,
@@ -40,24 +42,18 @@ from parcelworks.sales.cleaning import (
     CLEAN_SALE_TYPES,
     DEFAULT_RULES,
     SALES_TABLE,
+    MeteredSales,
     SalesRules,
-    clean_sales,
     incomplete_sales,
     load_clean_sales,
-    report_misfit_dates,
     save_clean_sales,
     settle_layout,
     yearly_average_price,
 )
 from parcelworks.sales.quality import category_counts
-from parcelworks.sources import filesystem
 from parcelworks.sources.archive import restore_files
-from parcelworks.sources.deliveries import (
-    DELIVERY_ORDER,
-    folder_value,
-    hidden_files,
-    read_deliveries,
-)
+from parcelworks.sources.deliveries import DELIVERY_ORDER, folder_value, quarantine, read_deliveries
+from parcelworks.sources.extra_fields import register_extra_field
 from parcelworks.sources.outputs import (
     read_csv,
     replace_csv,
@@ -65,58 +61,60 @@ from parcelworks.sources.outputs import (
     set_aside,
     write_single_csv,
 )
+from parcelworks.sources.saved_tables import SavedTables
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
-from parcelworks.workspace import materialize, new_folder
+from parcelworks.workspace import concurrently, materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
 
-def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> None:
-    for name, report in reports.items():
-        replace_csv(report, f"{output_dir}/reports", name)
-
-
-def _take_deliveries(
-    spark: SparkSession, input_dir: str, types: str, output_dir: str, kind: str
-) -> DataFrame:
-    """Read delivered files, setting aside malformed records and a list of unread files."""
-    records, malformed, unread = read_deliveries(spark, input_dir, types)
-    set_aside(malformed, output_dir, f"malformed_{kind}")
-    set_aside(unread.union(hidden_files(spark, input_dir)), output_dir, f"unread_files_of_{kind}")
-    return records
+def _save_reports(reports: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    folder = f"{output_dir}/reports"
+    concurrently(*(partial(replace_csv, report, folder, name) for name, report in reports.items()))
+    return reports
 
 
-def export_sales_file(
-    valuations: DataFrame, path: str, rules: SalesRules = DEFAULT_RULES
-) -> int:
+def export_sales_file(valuations: DataFrame, path: str, rules: SalesRules = DEFAULT_RULES) -> int:
     """Write the clean sales as one ordered CSV file; return how many dates fit no layout."""
-    rules = settle_layout(valuations, rules)
-    clean = clean_sales(valuations, rules)
-    write_single_csv(clean.drop(*rules.order_by), path, label="row_label")
-    return report_misfit_dates(valuations, rules)
+    sales = MeteredSales(valuations, rules)
+    write_single_csv(sales.rows.drop(*rules.order_by), path, label="row_label")
+    return sales.report_misfit_dates()
 
 
 def publish_sales(
     valuations: DataFrame, output_dir: str, rules: SalesRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Turn raw valuations into the clean CSV, ``sales_data`` and four reports.
+    """Turn raw valuations into the clean CSV, ``sales_data`` and five reports.
 
-    These are the two yearly prices, the category counts and the valuations still in progress.
-    Returns the table and the reports by name.
+    These are the two yearly prices, the category counts, the valuations still in progress and the
+    run's metrics, which are counted while the CSV is written. Returns the table and the reports by
+    name.
     """
-    rules = settle_layout(valuations, rules)
-    report_misfit_dates(valuations, rules)
-    saved = save_clean_sales(clean_sales(valuations, rules), output_dir, rules.order_by)
-    table = replace_table(load_clean_sales(valuations.sparkSession, saved), SALES_TABLE, output_dir)
-    reports = {
-        "avg_price_by_year_subtype": yearly_average_price(table, "property_sub_type_en"),
-        "avg_price_by_year_area": yearly_average_price(table, "area_name_en"),
-        "sales_category_counts": category_counts(valuations, rules),
-    }
-    _save_reports(reports, output_dir)
-    incomplete = incomplete_sales(valuations, rules).drop(*rules.order_by)
-    replace_csv(incomplete, f"{output_dir}/reports", "incomplete_sales", label="row_label")
-    return {SALES_TABLE: table, **reports, "incomplete_sales": incomplete}
+    spark, rules = valuations.sparkSession, settle_layout(valuations, rules)
+
+    def publish_clean() -> dict[str, DataFrame]:
+        sales = MeteredSales(valuations, rules)
+        saved = save_clean_sales(sales.rows, output_dir, rules.order_by)
+        sales.report_misfit_dates()
+        table = replace_table(load_clean_sales(spark, saved), SALES_TABLE, output_dir)
+        reports = {
+            "avg_price_by_year_subtype": yearly_average_price(table, "property_sub_type_en"),
+            "avg_price_by_year_area": yearly_average_price(table, "area_name_en"),
+            "sales_run_metrics": sales.metrics.report(),
+        }
+        return {SALES_TABLE: table, **_save_reports(reports, output_dir)}
+
+    def publish_incomplete() -> dict[str, DataFrame]:
+        incomplete = incomplete_sales(valuations, rules).drop(*rules.order_by)
+        replace_csv(incomplete, f"{output_dir}/reports", "incomplete_sales", label="row_label")
+        return {"incomplete_sales": incomplete}
+
+    def publish_counts() -> dict[str, DataFrame]:
+        counts = category_counts(valuations, rules)
+        return _save_reports({"sales_category_counts": counts}, output_dir)
+
+    clean, incomplete, counts = concurrently(publish_clean, publish_incomplete, publish_counts)
+    return clean | incomplete | counts
 
 
 def run_sales_job(
@@ -132,32 +130,52 @@ def run_sales_job(
 
     With ``single_file``, the clean sales are also written as ``clean_sales.csv``.
     """
-    records = _take_deliveries(spark, input_dir, types, output_dir, "valuations")
+    deliveries = read_deliveries(spark, input_dir, types)
     rules = replace(rules, order_by=DELIVERY_ORDER)
     if single_file:
-        export_sales_file(records, f"{output_dir}/clean_sales.csv", rules)
-    return publish_sales(records, output_dir, rules)
+        export_sales_file(deliveries.records, f"{output_dir}/clean_sales.csv", rules)
+    outputs, _ = concurrently(
+        partial(publish_sales, deliveries.records, output_dir, rules),
+        partial(quarantine, deliveries, input_dir, output_dir, "valuations"),
+    )
+    return outputs
 
 
 def publish_rentals(
     listings: DataFrame, output_dir: str, rules: RentalRules = cleaning.DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Turn raw listings into ``rental_data``, four reports and the clean CSV for dashboards.
+    """Turn raw listings into ``rental_data``, five reports and the clean CSV for dashboards.
 
-    Returns the table, the reports and ``clean_rentals``, with each listing's origin, by name.
+    The null counts and the run's metrics are counted while the listings are written. Returns the
+    table, the reports and ``clean_rentals``, with each listing's origin, by name.
     """
-    table = replace_table(city_rentals(listings, rules), RENTALS_TABLE, output_dir)
-    distinct = materialize(distinct_rentals(table, rules))
-    reports = {
-        "rent_summary_by_city": rent_summary_by_city(table),
-        "lowest_rent_levels": lowest_rent_levels(table, order_by=rules.order_by),
-        "average_rent": average_rent(table),
-        "rental_null_counts": null_counts(distinct.drop(*rules.order_by)),
-    }
-    _save_reports(reports, output_dir)
-    clean = label_by_rent(tidy_rentals(distinct), rules)
-    replace_csv(clean.drop(*rules.order_by), output_dir, "clean_rentals_csv", label="row_label")
-    return {RENTALS_TABLE: table, "clean_rentals": clean, **reports}
+    metrics = RunMetrics(listings.sparkSession)
+    watch = partial(metrics.watch, ignore=rules.order_by)
+    in_city = watch("city_rentals", city_rentals(listings, rules))
+    table = replace_table(in_city, RENTALS_TABLE, output_dir)
+
+    def publish_clean() -> dict[str, DataFrame]:
+        distinct = watch("distinct_rentals", distinct_rentals(table, rules))
+        clean = label_by_rent(materialize(watch("clean_rentals", tidy_rentals(distinct))), rules)
+        replace_csv(clean.drop(*rules.order_by), output_dir, "clean_rentals_csv", label="row_label")
+        measured = metrics.report()
+        of_distinct = measured.where(F.col("stage") == "distinct_rentals")
+        reports = {
+            "rental_null_counts": of_distinct.select("column_name", "null_count"),
+            "rental_run_metrics": measured,
+        }
+        return {"clean_rentals": clean, **_save_reports(reports, output_dir)}
+
+    def publish_overview() -> dict[str, DataFrame]:
+        reports = {
+            "rent_summary_by_city": rent_summary_by_city(table),
+            "lowest_rent_levels": lowest_rent_levels(table, order_by=rules.order_by),
+            "average_rent": average_rent(table),
+        }
+        return _save_reports(reports, output_dir)
+
+    clean, overview = concurrently(publish_clean, publish_overview)
+    return {RENTALS_TABLE: table} | clean | overview
 
 
 def run_rental_job(
@@ -168,8 +186,13 @@ def run_rental_job(
     types: str = LISTING_RECORD,
 ) -> dict[str, DataFrame]:
     """Run ``publish_rentals`` on a folder of delivered files, setting malformed records aside."""
-    records = _take_deliveries(spark, input_dir, types, output_dir, "listings")
-    return publish_rentals(records, output_dir, replace(rules, order_by=DELIVERY_ORDER))
+    deliveries = read_deliveries(spark, input_dir, types)
+    rules = replace(rules, order_by=DELIVERY_ORDER)
+    outputs, _ = concurrently(
+        partial(publish_rentals, deliveries.records, output_dir, rules),
+        partial(quarantine, deliveries, input_dir, output_dir, "listings"),
+    )
+    return outputs
 
 
 def run_fx_job(
@@ -213,19 +236,19 @@ def run_fx_download_job(
 def query_saved_tables(
     spark: SparkSession, output_dir: str, statement: str, values: Sequence[object] = ()
 ) -> DataFrame:
-    """Run SQL on ``sales_data`` and ``rental_data``, as far as earlier jobs saved them in a folder.
+    """Run SQL on the tables that earlier jobs saved in a folder, such as ``sales_data``.
 
     They are opened as read-only views in a session of their own, so no catalog is needed or
-    changed. ``values`` are bound to the statement's ``?`` markers.
+    changed. ``values`` are bound to the statement's ``?`` markers. The statement may call
+    ``extra_field``, and the table function ``cash_flows`` if the folder has holdings.
     """
-    names = (SALES_TABLE, RENTALS_TABLE)
-    saved = [name for name in names if filesystem.exists(spark, f"{output_dir}/{name}")]
-    if not saved:
-        raise FileNotFoundError(f"{output_dir} holds neither {' nor '.join(names)}")
-    session = spark.newSession()
-    for name in saved:
-        # A view of the bare files would accept an INSERT.
-        session.read.parquet(f"{output_dir}/{name}").where(F.lit(True)).createTempView(name)
+    tables = SavedTables(spark, output_dir)
+    if not tables.names():
+        raise FileNotFoundError(f"{output_dir} holds no saved table")
+    session = tables.session()
+    register_extra_field(session)
+    if RENTS_TABLE in tables:
+        register_cash_flows(session, tables.read(RENTS_TABLE))
     return session.sql(statement, args=list(values))
 
 
@@ -275,6 +298,15 @@ def run_rental_files_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs["clean_rentals"].drop("file_path")
 
 
+def run_cleaning_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and missing values at each stage of the sales and rental jobs, counted as they write."""
+    valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    folder = new_folder(spark, "market")
+    of_sales = publish_sales(valuations, folder)["sales_run_metrics"]
+    return of_sales.union(publish_rentals(listings, folder)["rental_run_metrics"])
+
+
 def run_monthly_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange-rate job: one row per month with nine currencies per dollar, saved as CSV."""
     observations = spark.read.parquet(f"{data_dir}/fx_observations.parquet")

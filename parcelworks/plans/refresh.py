@@ -1,13 +1,11 @@
 """One restartable refresh of everything that the market's dashboards read.
 
-Each output is written to a staging folder together with a receipt, and published by renaming that
-folder, so readers never see part of one. This needs a file system with atomic folder renames.
-The version that it replaces is kept under ``_previous``.
+Each output is published whole, together with a receipt that names the refresh, so a restart knows
+what is left to do. See ``sources.publishing`` for what becomes of the version that it replaces.
 """
 
 import datetime as dt
 import json
-import uuid
 from collections.abc import Callable, Collection
 from functools import reduce
 
@@ -25,12 +23,12 @@ from parcelworks.rentals.cleaning import RENTALS_TABLE, city_rentals, clean_rent
 from parcelworks.sales.cleaning import SALES_TABLE, clean_sales, load_clean_sales
 from parcelworks.sources import filesystem
 from parcelworks.sources.outputs import read_csv, register_table, write_csv
+from parcelworks.sources.publishing import RECEIPT, new_version
 from parcelworks.workspace import new_folder
 
 SALES_OUTPUTS = ("clean_sales_csv", SALES_TABLE)
 OUTPUTS = (*SALES_OUTPUTS, RENTALS_TABLE, "clean_rentals_csv", "monthly_fx_csv")
 _TABLES = (SALES_TABLE, RENTALS_TABLE)
-_RECEIPT = "_receipt.json"
 
 AREA_COMPARISON = """
 SELECT area_name, count_if(is_sale) AS sales, avg(worth) AS average_sales_price,
@@ -86,7 +84,7 @@ class MarketRefresh:
 
     def published_by(self, name: str) -> int | None:
         """Tell which run of this refresh published an output, if one has."""
-        note = filesystem.read_note(self.spark, f"{self.output_dir}/{name}/{_RECEIPT}")
+        note = filesystem.read_note(self.spark, f"{self.output_dir}/{name}/{RECEIPT}")
         receipt = json.loads(note or "{}")
         return receipt["run"] if receipt.get("refresh_id") == self.refresh_id else None
 
@@ -110,17 +108,10 @@ class MarketRefresh:
         return f"{self.output_dir}/{name}"
 
     def _publish(self, name: str, write: Callable[[str], None], run_no: int) -> None:
-        attempt = f"{name}-{uuid.uuid4().hex}"
-        staged, target = f"{self.output_dir}/_staging/{attempt}", f"{self.output_dir}/{name}"
-        replaces = filesystem.exists(self.spark, target)
-        if replaces and not filesystem.exists(self.spark, f"{target}/{_RECEIPT}"):
-            raise FileExistsError(f"{target} was not published by a refresh")
-        write(staged)
-        receipt = json.dumps({"refresh_id": self.refresh_id, "run": run_no})
-        filesystem.write_note(self.spark, f"{staged}/{_RECEIPT}", receipt)
-        if replaces:
-            filesystem.rename(self.spark, target, f"{self.output_dir}/_previous/{attempt}")
-        filesystem.rename(self.spark, staged, target)
+        with new_version(self.spark, self.output_dir, name) as staged:
+            write(staged)
+            receipt = json.dumps({"refresh_id": self.refresh_id, "run": run_no})
+            filesystem.write_note(self.spark, f"{staged}/{RECEIPT}", receipt)
 
     def _write_clean_sales(self, path: str) -> None:
         valuations = self.spark.read.parquet(f"{self.data_dir}/valuations.parquet")

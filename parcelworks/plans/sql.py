@@ -5,13 +5,22 @@ from parcelworks.rentals import sql
 from parcelworks.rentals.sql import CITY_RENTALS, CLEAN_RENTALS, in_city
 from parcelworks.sales.sql import SALES, built, cleaned
 from parcelworks.sources.sql import LISTING_CSV_SCAN, VALUATION_CSV_SCAN
-from parcelworks.sql_snippets import date, present
+from parcelworks.sql_snippets import LISTINGS, VALUATIONS, date, null_counts, present, usd
 
 
 def _in_delivery_order(records: str) -> str:
     return f"SELECT [file_id, record_no] AS row_id, * EXCLUDE (file_id, record_no) FROM ({records})"
 
 
+def _metrics(stage: str, rows: str) -> str:
+    return f"""
+        SELECT '{stage}' AS stage, column_name, (SELECT count(*) FROM ({rows})) AS row_count,
+            null_count
+        FROM ({null_counts(rows)})
+        WHERE column_name NOT IN ('row_id', 'row_label', 'parsed_date', 'year')
+    """
+
+
 SALES_FILES_TO_REPORTS = f"""
 WITH sales AS ({cleaned(built(_in_delivery_order(VALUATION_CSV_SCAN)))})
 SELECT 'subtype' AS report, year, property_sub_type_en AS group_name,
@@ -59,3 +68,27 @@ SELECT if(area_name IS NULL, 0, dense_rank() OVER (ORDER BY area_name NULLS LAST
     cells.*, usd_eur
 FROM cells LEFT JOIN ({DOLLAR_RATES}) ON obs_date = month_start
 """
+
+_DATED = f"SELECT * REPLACE (parsed_date AS instance_date) FROM ({built(VALUATIONS)})"
+CLEANING_RUN_METRICS = f"""
+{_metrics("built_properties", _DATED)}
+UNION ALL {_metrics("clean_sales", SALES)}
+UNION ALL {_metrics("city_rentals", CITY_RENTALS)}
+UNION ALL {_metrics("distinct_rentals", sql.distinct(CITY_RENTALS))}
+UNION ALL {_metrics("clean_rentals", CLEAN_RENTALS)}
+"""
+
+STORED_TABLE_MAINTENANCE = f"""
+WITH homes AS (SELECT city, {usd("rent")} AS rent FROM ({LISTINGS}))
+SELECT unnest(stages) AS stage_no, * EXCLUDE (stages)
+FROM (
+    SELECT [1] AS stages, 'rental_data' AS table_name, true AS present, count(*) AS row_count,
+        avg(rent) AS avg_rent
+    FROM homes
+    UNION ALL SELECT [2, 3], 'rental_data', true, count(*), avg(rent) FROM ({CITY_RENTALS})
+    UNION ALL SELECT [4, 5], 'rental_data', true, count(*), avg(rent) FROM ({CITY_RENTALS})
+        WHERE rent >= 25000
+    UNION ALL SELECT [2, 3, 4], 'removed_rentals', true, count(*), avg(rent) FROM homes
+        WHERE city <> 'Dubai'
+    UNION ALL SELECT [1, 5], 'removed_rentals', false, NULL, NULL)
+"""

@@ -17,7 +17,7 @@ def in_city(listings: str) -> str:
     """
 
 
-def _distinct(rentals: str) -> str:
+def distinct(rentals: str) -> str:
     return f"""
         SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM ({rentals})
         WHERE rent >= 25000 GROUP BY ALL
@@ -31,7 +31,7 @@ def cleaned(rentals: str) -> str:
             * REPLACE ({", ".join(f"{tidy(name)} AS {name}" for name in _TIDIED)}),
             rent / if(beds = 0, 1, beds) AS rent_per_bed,
             rent / if(baths = 0, 1, baths) AS rent_per_bath
-        FROM ({_distinct(rentals)}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+        FROM ({distinct(rentals)}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
     """
 
 
@@ -39,7 +39,7 @@ CITY_RENTALS = in_city(LISTINGS)
 CLEAN_RENTALS = f"{cleaned(CITY_RENTALS)} ORDER BY row_label"
 RENTALS_ABOVE_FLOOR = f"SELECT * FROM ({CITY_RENTALS}) WHERE rent >= 25000 ORDER BY rent, row_id"
 AVERAGE_RENT = f"SELECT avg(rent) AS average_rent_per_year FROM ({CITY_RENTALS})"
-RENTAL_NULL_COUNTS = null_counts(f"SELECT * EXCLUDE (row_id) FROM ({_distinct(CITY_RENTALS)})")
+RENTAL_NULL_COUNTS = null_counts(f"SELECT * EXCLUDE (row_id) FROM ({distinct(CITY_RENTALS)})")
 
 RENT_SUMMARY_BY_CITY = f"""
 SELECT city, count(*) AS num_listings, round(avg(rent)) AS avg_rent,
@@ -64,7 +64,7 @@ FROM (
     SELECT 1 AS stage_no, 'raw' AS stage, count(*) AS rows_left FROM rental_listings
     UNION ALL SELECT 2, 'city', count(*) FROM ({CITY_RENTALS})
     UNION ALL SELECT 3, 'floor', count(*) FROM ({RENTALS_ABOVE_FLOOR})
-    UNION ALL SELECT 4, 'distinct', count(*) FROM ({_distinct(CITY_RENTALS)})
+    UNION ALL SELECT 4, 'distinct', count(*) FROM ({distinct(CITY_RENTALS)})
     UNION ALL SELECT 5, 'located', count(*) FROM ({CLEAN_RENTALS}))
 """
 

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 Report = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
+    "changes.reconciliation",
     "changes.register",
     "fx.exchange_rates",
+    "market.holdings",
     "market.places",
     "market.returns",
     "market.screening",
     "models.price_indices",
     "models.rent_models",
     "models.valuation",
+    "moderation.takedown",
     "plans.dashboard",
     "plans.jobs",
+    "plans.maintenance",
     "plans.refresh",
     "rentals.cleaning",
     "rentals.maps",
@@ -29,9 +33,12 @@ MODULES = (
     "sales.quality",
     "sales.trends",
     "sources.archive",
+    "sources.extra_fields",
+    "sources.inference",
     "sources.rent_index",
     "steps.queries",
     "streaming.feeds",
+    "streaming.reviews",
     "streaming.sales",
 )
 

@@ -7,7 +7,7 @@ given before unusable rows are dropped, so a gap in them shows where a row went.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ from parcelworks.operators.frames import (
     move_column,
     null_nans,
 )
+from parcelworks.operators.metrics import RunMetrics, Tally
 from parcelworks.operators.ordering import number_rows
 from parcelworks.sources.outputs import UNNAMED_LABEL_COLUMNS, read_csv, replace_csv, replace_table
 from parcelworks.sources.tables import VALUATION_RECORD
@@ -112,16 +113,6 @@ def settle_layout(valuations: DataFrame, rules: SalesRules) -> SalesRules:
     return replace(rules, date_layout=layout)
 
 
-def report_misfit_dates(valuations: DataFrame, rules: SalesRules) -> int:
-    """Warn of, and return, the number of homes and offices that are lost to an unreadable date."""
-    rules = settle_layout(valuations, rules)
-    is_misfit = F.col("instance_date").isNotNull() & rules.sale_date().isNull()
-    misfits = valuations.where(rules.keeps_type() & rules.keeps_subtype() & is_misfit).count()
-    if misfits:
-        logger.warning("%d dates do not fit the layout %r", misfits, rules.date_layout)
-    return misfits
-
-
 def built_properties(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Keep the homes and offices, with ``instance_date`` as a date; misfit dates become null."""
     date = settle_layout(valuations, rules).sale_date()
@@ -149,6 +140,32 @@ def clean_sales(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Dat
     return with_date_text(standardise(labelled, rules))
 
 
+class MeteredSales:
+    """The ``rows`` of ``clean_sales``, which count what cleaning does to them as they are written.
+
+    Afterwards, ``metrics`` describes the stages ``built_properties`` and ``clean_sales``.
+    """
+
+    def __init__(self, valuations: DataFrame, rules: SalesRules = DEFAULT_RULES):
+        self._rules = rules = settle_layout(valuations, rules)
+        self.metrics = RunMetrics(valuations.sparkSession)
+        watch = partial(self.metrics.watch, ignore=["row_label", *rules.order_by])
+        kept = valuations.where(rules.keeps_type() & rules.keeps_subtype())
+        # Numbering comes first, so that all counting follows its shuffle.
+        labelled = number_rows(kept, rules.order_by)
+        self._undated = Tally(labelled, F.col("instance_date").isNull())
+        built = watch("built_properties", built_properties(self._undated.rows, rules))
+        self.rows = watch("clean_sales", with_date_text(standardise(built, rules)))
+
+    def report_misfit_dates(self) -> int:
+        """Once ``rows`` are written, warn of and return the number of unreadable dates."""
+        _, undated = self._undated.counts()
+        misfits = self.metrics.null_counts("built_properties")["instance_date"] - undated
+        if misfits:
+            logger.warning("%d dates do not fit the layout %r", misfits, self._rules.date_layout)
+        return misfits
+
+
 def incomplete_sales(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """List the valuations still in progress, numbered and dated but otherwise raw and in AED."""
     in_progress = built_properties(valuations, rules).where(rules.is_incomplete())

@@ -4,6 +4,8 @@ Sales are reduced to one row per key and day, month, quarter or year before any
 calendar bounds the windows however many sales a key has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,32 +57,36 @@ def rolling_area_price(sales: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def repeat_sale_pairs(sales: DataFrame) -> DataFrame:
-    """Pair successive valuations of each property; of several on one day, the last counts.
+def successive_sales(sales: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Give each priced sale of a property, but for its first, the struct of the ``previous`` one.
 
-    Gains over less than a year are not annualised, which would magnify noise.
+    Of several on one day the last counts, so the calendar bounds a property's window.
     """
-    sale = ["row_id", "sale_date", "actual_worth"]
+    sale = ["row_id", "sale_date", "actual_worth", *carry]
     identified = sales.where(F.col("property_id").isNotNull() & is_positive_finite("actual_worth"))
     daily = last_per_key(
         identified.select("property_id", *sale), ["property_id", "sale_date"], ["row_id"]
     )
     previous = F.lag(F.struct(*sale)).over(Window.partitionBy("property_id").orderBy("sale_date"))
+    return daily.withColumn("previous", previous).where(F.col("previous").isNotNull())
+
+
+def repeat_sale_pairs(sales: DataFrame) -> DataFrame:
+    """Give the holding period and the gain between ``successive_sales``.
+
+    Gains over less than a year are not annualised, which would magnify noise.
+    """
     days_held = F.datediff("sale_date", "previous.sale_date")
     gain = F.col("actual_worth") / F.col("previous.actual_worth")
-    return (
-        daily.withColumn("previous", previous)
-        .where(F.col("previous").isNotNull())
-        .select(
-            "row_id",
-            F.col("previous.row_id").alias("previous_row_id"),
-            "property_id",
-            F.col("previous.sale_date").alias("previous_date"),
-            "sale_date",
-            days_held.alias("days_held"),
-            gain.alias("price_ratio"),
-            F.when(days_held >= 365, F.pow(gain, DAYS_PER_YEAR / days_held)).alias("annual_factor"),
-        )
+    return successive_sales(sales).select(
+        "row_id",
+        F.col("previous.row_id").alias("previous_row_id"),
+        "property_id",
+        F.col("previous.sale_date").alias("previous_date"),
+        "sale_date",
+        days_held.alias("days_held"),
+        gain.alias("price_ratio"),
+        F.when(days_held >= 365, F.pow(gain, DAYS_PER_YEAR / days_held)).alias("annual_factor"),
     )
 
 

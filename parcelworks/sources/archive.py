@@ -11,6 +11,9 @@ from parcelworks.sources.outputs import WRITE_OPTIONS, set_aside
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
 from parcelworks.workspace import new_folder
 
+# The archives of delivered files, each with the columns that its records are known to have.
+DELIVERED_RECORDS = {"valuation_files": VALUATION_RECORD, "listing_files": LISTING_RECORD}
+
 
 def aliased(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace each ``file_name``, which may be too long for a path, by its digest.

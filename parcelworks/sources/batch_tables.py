@@ -6,16 +6,21 @@ a table at a time, with rising batch numbers.
 """
 
 from collections.abc import Sequence
-from itertools import islice, pairwise
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks.operators.frames import last_per_key
-from parcelworks.operators.ordering import slices_of
 from parcelworks.sources import filesystem
 
+# A range of this many consecutive numbers makes a partition of a few hundred megabytes.
+RANGE_WIDTH = 2**22
+# Ranges this far apart share a partition, which bounds the folders and what a lookup collects.
+MAX_RANGES = 1024
+
+_RANGE = "key_range"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PREFIX = "batch-"
 
@@ -48,26 +53,19 @@ class BatchLog:
         """List just the newest complete batch, if any, without looking into the older ones."""
         return list(islice(filter(self.has, reversed(self._started(-1, upto))), 1))
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, batch_id: int, rows: DataFrame, *partition_by: str) -> None:
         """Store a batch, unless it is stored already."""
         if not self.has(batch_id):
             writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
-            writer.parquet(self._folder(batch_id))
+            writer.parquet(self._folder(batch_id), partitionBy=list(partition_by))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """Read the given batches, or all complete ones."""
         if batch_ids is None:
             batch_ids = self.batch_ids()
-        return self._scan([self._folder(batch_id) for batch_id in batch_ids])
-
-    def read_files(self, batch_id: int, names: Sequence[str]) -> DataFrame:
-        """Read some of the files of one batch."""
-        return self._scan([f"{self._folder(batch_id)}/{name}" for name in names])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+        if not batch_ids:
             return self.spark.range(0).drop("id").to(StructType.fromDDL(self.schema)).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
 
 
 class KeyedTable:
@@ -77,8 +75,8 @@ class KeyedTable:
     readers settle which row wins. Every ``compact_every`` upserts are folded into a new snapshot
     to keep that cheap. Older snapshots stay, so earlier states remain readable.
 
-    An ``indexed`` table lays its snapshots out by key range and notes each file's range, so that
-    looking up a batch's keys opens only the files that can hold them.
+    With a ``range_width``, the first key column must be a number that is never null. Snapshots are
+    then partitioned by its ranges, and Spark prunes those that a lookup's keys do not fall in.
     """
 
     def __init__(
@@ -90,15 +88,13 @@ class KeyedTable:
         key: Sequence[str],
         version: Sequence[str],
         compact_every: int = 16,
-        indexed: bool = False,
+        range_width: int | None = None,
     ):
         self.key = list(key)
         self.version = list(version)
         self.compact_every = compact_every
-        self.indexed = indexed
-        lead = StructType.fromDDL(schema)[self.key[0]].dataType.simpleString()
-        self._ranges = BatchLog(spark, f"{path}/ranges", f"file string, low {lead}, high {lead}")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self.range_width = range_width
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", f"{schema}, {_RANGE} bigint")
         self._upserts = BatchLog(spark, f"{path}/upserts", schema)
 
     def _parts(self, upto: int | None) -> tuple[list[int], list[int]]:
@@ -125,43 +121,31 @@ class KeyedTable:
         if snapshot and len(upserts) + 1 < self.compact_every:
             self._upserts.append(batch_id, last_per_key(rows, self.key, self.version))
             return
-        merged = self._versions(snapshot, upserts).unionByName(rows)
+        merged = self._versions(self._snapshots.read(snapshot), upserts).unionByName(rows)
         winners = last_per_key(merged, self.key, self.version)
-        self._snapshots.append(batch_id, winners.orderBy(*self.key) if self.indexed else winners)
+        if self.range_width:
+            # Rebalancing gives each range few files, yet spreads a crowded one over many tasks.
+            ranged = winners.withColumn(_RANGE, self._key_range()).hint("rebalance", _RANGE)
+            self._snapshots.append(batch_id, ranged, _RANGE)
+        else:
+            self._snapshots.append(batch_id, winners)
 
-    def _files_for(self, snapshot: int, keys: DataFrame) -> list[str]:
-        """Name the snapshot's files whose range of first key values may hold one of ``keys``."""
-        lead = self.key[0]
-        by_file = self._snapshots.read([snapshot]).groupBy(
-            F.col("_metadata.file_name").alias("file")
-        )
-        self._ranges.append(
-            snapshot, by_file.agg(F.min(lead).alias("low"), F.max(lead).alias("high"))
-        )
-        ranges = self._ranges.read([snapshot]).orderBy("low", "high")
-        files = ranges.withColumn("cut", F.to_json(F.struct(F.col("low").alias(lead)))).collect()
-        if any(earlier.high > later.low for earlier, later in pairwise(files)):
-            return [file.file for file in files]  # written without an index
-        touched = [files[n - 1] for n in slices_of(keys, [lead], [file.cut for file in files]) if n]
-        # A value that begins one file may also end those before it.
-        names, lows = {file.file for file in touched}, {file.low for file in touched}
-        return [file.file for file in files if file.file in names or file.high in lows]
+    def _key_range(self) -> Column:
+        return F.pmod(F.floor(F.col(self.key[0]) / self.range_width), MAX_RANGES)
 
     def lookup(self, keys: DataFrame, upto: int | None = None) -> DataFrame:
-        """Read all stored versions that match ``keys``, which has the first key columns or all.
-
-        In an ``indexed`` table, the first key column must not be null.
-        """
+        """Read all stored versions that match ``keys``, which has the first key columns or all."""
         snapshot, upserts = self._parts(upto)
-        rows = self._versions(snapshot, upserts)
-        if self.indexed and snapshot:
-            settled = self._snapshots.read_files(snapshot[0], self._files_for(snapshot[0], keys))
-            rows = settled.union(self._upserts.read(upserts))
+        settled = self._snapshots.read(snapshot)
+        if self.range_width and snapshot:
+            (touched,) = keys.agg(F.collect_set(self._key_range())).first()
+            settled = settled.where(F.col(_RANGE).isin(touched))
+        rows = self._versions(settled, upserts)
         same = [F.col(f"held.{name}").eqNullSafe(F.col(f"asked.{name}")) for name in keys.columns]
         return rows.alias("held").join(keys.distinct().alias("asked"), same, "left_semi")
 
-    def _versions(self, snapshot: list[int], upserts: list[int]) -> DataFrame:
-        rows = self._snapshots.read(snapshot)
+    def _versions(self, settled: DataFrame, upserts: list[int]) -> DataFrame:
+        rows = settled.drop(_RANGE)
         return rows.union(self._upserts.read(upserts)) if upserts else rows
 
     def read(self, upto: int | None = None) -> DataFrame:
@@ -170,7 +154,7 @@ class KeyedTable:
         While the upserts' keys are few enough to broadcast, the snapshot is not shuffled.
         """
         snapshot, upserts = self._parts(upto)
-        settled = self._snapshots.read(snapshot)
+        settled = self._snapshots.read(snapshot).drop(_RANGE)
         if not upserts:
             return settled
         newer = self._upserts.read(upserts)

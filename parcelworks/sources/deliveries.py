@@ -3,11 +3,12 @@
 Spark's CSV reader binds one header to a whole folder, and it can neither number records nor
 tell a surplus empty field from a missing one. Deliveries are therefore read as text and cut into
 records and fields by JVM expressions. A small file is read as one row, which needs no shuffle; a
-large one is split among tasks by ``large_csv``. Both give the same rows.
+large one is split among tasks by ``assemble_records``. Both give the same rows.
 
-A stray quote can swallow the lines after it. So a record is a *runaway* if its quote is never
-closed, or if it spans lines that hold more than ``max_record_bytes``. Its lines are set aside one
-by one as malformed, and the other records and files are read as usual.
+A well-formed record is read whole, however long it is. But a stray quote can swallow the lines
+after it. So a record is a *runaway* if its quote is never closed, or if it has broken quoting or
+too many fields and spans lines that hold more than ``runaway_bytes``. Its lines are set aside one
+by one as malformed, without being joined, and the other records and files are read as usual.
 
 A file may lie anywhere below the folder. A ``file_id=<n>`` folder on its path gives its order of
 arrival, and a ``file_name=<URL-encoded name>`` folder the name that it was sent under.
@@ -15,6 +16,7 @@ arrival, and a ``file_name=<URL-encoded name>`` folder the name that it was sent
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -23,18 +25,21 @@ from pyspark.sql.types import StructType
 
 from parcelworks.functions import missing_to_null, quoted
 from parcelworks.sources import filesystem
-from parcelworks.sources.outputs import read_csv, typed_field
-from parcelworks.workspace import listing_settings, materialize, stored, unless_set
+from parcelworks.sources.outputs import read_csv, set_aside, typed_field
+from parcelworks.workspace import concurrently, listing_settings, materialize, stored, unless_set
 
 LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 # The columns that say where a record came from, in the order that records are taken.
 DELIVERY_ORDER = ("file_id", "file_path", "record_no")
 LARGE_FILE_BYTES = 16 * 2**20
-MAX_RECORD_BYTES = 64 * 2**20
+RUNAWAY_BYTES = 64 * 2**20
+UNKNOWN_FIELDS = "unknown_fields"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_SOUND_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 
 # Finding the records of CSV files that are too large for one task.
@@ -109,7 +114,28 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def assemble_records(text_lines: DataFrame, max_record_bytes: int) -> DataFrame:
+def _runaways(lines: DataFrame, runaway_bytes: int) -> DataFrame:
+    """Judge records by their lines, without joining them; ``lines`` must include the headers'."""
+    line = bare_line(F.col("line"))
+    # With the quotes that it starts and ends inside, a line reads like a record of its own.
+    opening, closing = (F.repeat(F.lit('"'), F.get(state, "case")) for state in ("before", "after"))
+    closed = F.concat(opening, line, closing)
+    measured = lines.groupBy("file_uri", "record_no").agg(
+        F.bool_or(F.col("record_no").eqNullSafe(F.col("unclosed_record"))).alias("is_unclosed"),
+        (F.sum(F.octet_length(line)) > runaway_bytes).alias("is_long"),
+        F.bool_and(closed.rlike(_SOUND_RECORD)).alias("is_sound"),
+        (1 + F.sum(_count_fields(closed) - 1)).alias("fields"),
+    )
+    is_header = F.col("record_no") == 0
+    is_unclosed, is_long = F.col("is_unclosed"), F.col("is_long")
+    notable = stored(measured.where(is_header | is_unclosed | is_long))
+    widths = notable.where(is_header).select("file_uri", F.col("fields").alias("width"))
+    is_invalid = ~F.col("is_sound") | (F.col("fields") > F.col("width"))
+    found = notable.join(widths, "file_uri").where(is_unclosed | (is_long & is_invalid))
+    return stored(found.select("file_uri", "record_no"))
+
+
+def assemble_records(text_lines: DataFrame, runaway_bytes: int) -> DataFrame:
     """Turn a text scan split at line feeds into ``file_uri, record_no, record, is_runaway``.
 
     Record 0 is the header. Only the lines of records that span several are grouped again, and only
@@ -123,9 +149,8 @@ def assemble_records(text_lines: DataFrame, max_record_bytes: int) -> DataFrame:
     single = placed.where(is_whole & F.col("has_text")).select(*record, "line")
 
     spanning = placed.where(~is_whole)
-    is_unclosed = F.bool_or(F.col("record_no").eqNullSafe(F.col("unclosed_record")))
-    is_runaway = is_unclosed | (F.sum(F.octet_length(line)) > max_record_bytes)
-    runaways = stored(spanning.groupBy(record).agg(is_runaway.alias("found")).where(F.col("found")))
+    is_header = (F.col("record_no") == 0) & F.col("has_text")
+    runaways = _runaways(placed.where(~is_whole | is_header), runaway_bytes)
     parts = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
     sound = spanning.join(runaways, record, "left_anti")
     records = single.union(sound.groupBy(record).agg(F.array_join(parts, "\n")))
@@ -203,16 +228,42 @@ def split_fields(record: Column) -> Column:
     return F.transform(as_written, unquote)
 
 
+def _count_fields(record: Column) -> Column:
+    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+
+
+def _schema(types: str) -> StructType:
+    return StructType.fromDDL(types) if types else StructType()
+
+
 def _with_layout(files: DataFrame, header: Column, schema: StructType) -> DataFrame:
-    """Add each header's ``width`` and the ``places`` in it of the wanted columns, -1 if absent."""
-    wanted = F.lit([name.lower() for name in schema.names])
-    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    labelled = F.regexp_replace(F.lower(header), r'\A(?:"")?,', "row_label,")
-    named = files.withColumn("names", split_fields(labelled))
-    return named.withColumns({"width": F.size("names"), "places": places})
+    """Add each header's ``names``, its ``width`` and the places in it of two kinds of columns.
+
+    ``places`` has those of the wanted ones, -1 if absent, and ``other_places`` those of the rest.
+    """
+    wanted = F.lit([name.lower() for name in schema.names]).cast("array<string>")
+
+    def spell(name: Column, place: Column) -> Column:
+        unnamed = F.when(place == 0, "row_label").otherwise(F.concat(F.lit("_c"), place))
+        return F.when(name == "", unnamed).otherwise(name)
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+    names = F.when(header == "", F.array()).otherwise(split_fields(F.lower(header)))
+    return files.withColumn("names", F.transform(names, spell)).withColumns(
+        {
+            "width": F.size("names"),
+            "places": places(wanted),
+            "other_places": places(F.array_except("names", wanted)),
+        }
+    )
 
 
 def _typed_records(records: DataFrame, origin: list[str], schema: StructType) -> DataFrame:
+    def others(values: str) -> Column:
+        return F.transform("other_places", lambda place: F.get(values, place))
+
     # Coming out of a generator, the fields are split once however many later filters read them.
     fields = F.explode(F.array(F.transform(split_fields(F.col("record")), missing_to_null)))
     is_malformed = F.col("is_runaway") | (F.size("fields") > F.col("width"))
@@ -223,6 +274,7 @@ def _typed_records(records: DataFrame, origin: list[str], schema: StructType) ->
             typed_field(F.get("fields", F.col("places")[i]), field.dataType).alias(field.name)
             for i, field in enumerate(schema)
         ),
+        F.map_from_arrays(others("names"), others("fields")).alias(UNKNOWN_FIELDS),
         F.when(is_malformed, F.col("record")).alias("malformed_record"),
         (F.array_max("places") >= 0).alias("has_known_column"),
     )
@@ -232,33 +284,34 @@ def _lines(record: Column) -> Column:
     return F.array_remove(F.transform(F.split(record, "\n"), bare_line), "")
 
 
-def _is_runaway(record: Column, is_last: Column, max_record_bytes: int) -> Column:
-    may_be_long = (F.octet_length(record) > max_record_bytes) & record.contains("\n")
-    is_long = may_be_long & (F.octet_length(F.array_join(_lines(record), "")) > max_record_bytes)
-    return is_long | (is_last & record.rlike(LEAVES_QUOTE_OPEN))
+def _is_runaway(record: Column, is_last: Column, width: Column, runaway_bytes: int) -> Column:
+    may_be_long = (F.octet_length(record) > runaway_bytes) & record.contains("\n")
+    is_long = may_be_long & (F.octet_length(F.array_join(_lines(record), "")) > runaway_bytes)
+    is_invalid = ~record.rlike(_SOUND_RECORD) | (_count_fields(record) > width)
+    return (is_long & is_invalid) | (is_last & record.rlike(LEAVES_QUOTE_OPEN))
 
 
-def parse_deliveries(
-    files: DataFrame, types: str, max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
+def parse_deliveries(files: DataFrame, types: str, runaway_bytes: int = RUNAWAY_BYTES) -> DataFrame:
     """Cut each file's ``content`` into typed records, keeping the file's other columns.
 
-    ``types`` is a DDL list matched to each header by name, ignoring case and order: absent
-    columns are null and unknown ones are left out. ``record_no`` counts a file's non-empty
-    records from 1. ``malformed_record`` holds the text of a record with more fields than the
-    header, or one line of a runaway, and is null for all others. A first column without a name
-    is taken to be ``row_label``.
+    ``types`` is a DDL list matched to each header by name, ignoring case and order. Absent columns
+    are null, and the map ``unknown_fields`` has the text under all other names, lower-cased. Of
+    equal names the first counts. A first column without a name is taken to be ``row_label``, and
+    a later one is called ``_c<place>``.
+
+    ``record_no`` counts a file's non-empty records, from 0 for the header. ``malformed_record``
+    holds the text of a record with more fields than the header, or one line of a runaway, and is
+    null for all others. ``divide`` tells these kinds of rows apart.
     """
-    schema = StructType.fromDDL(types)
+    schema = _schema(types)
     split = files.withColumn("records", split_records(F.col("content")))
     first, count, record = F.get("records", 0), F.size("records"), F.col("record")
-    header = F.when(_is_runaway(first, count == 1, max_record_bytes), "").otherwise(first)
-    is_runaway = _is_runaway(record, F.col("record_no") == F.col("last_no"), max_record_bytes)
-    pieces = F.when(F.col("is_runaway"), _lines(record)).when(
-        F.col("record_no") > 0, F.array(record)
-    )
+    is_lost = _is_runaway(first, count == 1, _count_fields(first), runaway_bytes)
+    is_last = F.col("record_no") == F.col("last_no")
+    is_runaway = _is_runaway(record, is_last, F.col("width"), runaway_bytes)
+    pieces = F.when(F.col("is_runaway"), _lines(record)).otherwise(F.array(record))
     records = (
-        _with_layout(split, header, schema)
+        _with_layout(split, F.when(is_lost, "").otherwise(first), schema)
         .withColumn("last_no", count - 1)
         .select("*", F.posexplode("records").alias("record_no", "record"))
         .withColumns({"is_runaway": is_runaway, "record_no": F.col("record_no").cast("long")})
@@ -268,15 +321,15 @@ def parse_deliveries(
 
 
 def _parse_large_deliveries(
-    text_lines: DataFrame, types: str, max_record_bytes: int = MAX_RECORD_BYTES
+    text_lines: DataFrame, types: str, runaway_bytes: int = RUNAWAY_BYTES
 ) -> DataFrame:
-    schema = StructType.fromDDL(types)
-    records = assemble_records(text_lines, max_record_bytes)
-    is_header, is_runaway = F.col("record_no") == 0, F.col("is_runaway")
-    header = F.when(is_runaway, "").otherwise(F.regexp_replace("record", r"\A\ufeff", ""))
-    headers = records.where(is_header).select("file_uri", header.alias("header")).distinct()
+    schema, records = _schema(types), assemble_records(text_lines, runaway_bytes)
+    header = F.when(F.col("is_runaway"), "").otherwise(F.col("record")).alias("header")
+    is_header, unmarked = F.col("record_no") == 0, F.regexp_replace("record", r"\A\ufeff", "")
+    records = records.withColumn("record", F.when(is_header, unmarked).otherwise(F.col("record")))
+    headers = records.where(is_header).select("file_uri", header).distinct()
     layouts = _with_layout(_with_origin(headers, "file_uri", "*"), F.col("header"), schema)
-    laid_out = records.where(~is_header | is_runaway).join(stored(layouts), "file_uri")
+    laid_out = records.join(stored(layouts), "file_uri")
     return _typed_records(laid_out, ["file_id", "file_path"], schema)
 
 
@@ -286,47 +339,62 @@ def read_large_deliveries(spark: SparkSession, paths: Sequence[str], types: str)
     return _parse_large_deliveries(_scan_text(spark, *patterns, lineSep="\n"), types)
 
 
-def split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide parsed records into the well-formed ones and the text and origin of the others."""
-    is_malformed = F.col("malformed_record").isNotNull()
-    return (
-        records.where(~is_malformed).drop("malformed_record", "has_known_column"),
-        records.where(is_malformed).select(*DELIVERY_ORDER, "malformed_record"),
-    )
-
-
-class Deliveries(NamedTuple):
-    """Well-formed and malformed records, and the ``file_path, reason`` of unread files."""
-
-    records: DataFrame
-    malformed: DataFrame
-    unread_files: DataFrame
-
-
-def read_deliveries(
+def scan_deliveries(
     spark: SparkSession,
     path: str,
     types: str,
     *,
+    keep_unknown: bool = False,
     large_file_bytes: int = LARGE_FILE_BYTES,
-    max_record_bytes: int = MAX_RECORD_BYTES,
-) -> Deliveries:
-    """Parse a file or a folder once, as ``parse_deliveries`` does, whatever the files' sizes.
+    runaway_bytes: int = RUNAWAY_BYTES,
+) -> DataFrame:
+    """Parse a file or a folder as ``parse_deliveries`` does, whatever the files' sizes.
 
-    A file with ``no_known_column`` gives rows of nulls and is listed as unread.
+    The rows are stored, so the files are read once. Only with ``keep_unknown`` do they have
+    ``unknown_fields``.
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
     whole_files = _scan_text(spark, path, wholetext=True)
     small_files = _describe_files(whole_files.where(~is_large))
-    records = parse_deliveries(small_files, types, max_record_bytes)
+    records = parse_deliveries(small_files, types, runaway_bytes)
     # A filter on file size is applied to the listing, so this test opens no file.
     if whole_files.where(is_large).rdd.getNumPartitions():
         text_lines = _scan_text(spark, path, lineSep="\n").where(is_large)
-        records = records.union(_parse_large_deliveries(text_lines, types, max_record_bytes))
-    records = stored(records)
-    unread = records.where(~F.col("has_known_column")).select("file_path").distinct()
+        records = records.union(_parse_large_deliveries(text_lines, types, runaway_bytes))
+    return stored(records if keep_unknown else records.drop(UNKNOWN_FIELDS))
+
+
+class Deliveries(NamedTuple):
+    """Well-formed and malformed records, and the ``file_path, reason`` of unread files."""
+
+    records: DataFrame
+    malformed: DataFrame
+    unread_files: DataFrame
+
+
+def divide(parsed: DataFrame) -> Deliveries:
+    """Sort out parsed rows. A file with ``no_known_column`` gives nulls and is listed as unread."""
+    is_header, is_malformed = F.col("record_no") == 0, F.col("malformed_record").isNotNull()
+    unread = parsed.where(is_header & ~F.col("has_known_column")).select("file_path").distinct()
     return Deliveries(
-        *split_malformed(records), unread.withColumn("reason", F.lit("no_known_column"))
+        parsed.where(~is_header & ~is_malformed).drop("malformed_record", "has_known_column"),
+        parsed.where(is_malformed).select(*DELIVERY_ORDER, "malformed_record"),
+        unread.withColumn("reason", F.lit("no_known_column")),
+    )
+
+
+def read_deliveries(spark: SparkSession, path: str, types: str, **options: int) -> Deliveries:
+    """Read and ``divide`` a file or a folder; for the ``options``, see ``scan_deliveries``."""
+    return divide(scan_deliveries(spark, path, types, **options))
+
+
+def quarantine(deliveries: Deliveries, input_dir: str, output_dir: str, kind: str) -> None:
+    """Set aside ``malformed_<kind>``, and ``unread_files_of_<kind>`` with the hidden files."""
+    _, malformed, unread = deliveries
+    unread = unread.union(hidden_files(unread.sparkSession, input_dir))
+    concurrently(
+        partial(set_aside, malformed, output_dir, f"malformed_{kind}"),
+        partial(set_aside, unread, output_dir, f"unread_files_of_{kind}"),
     )
 
 

@@ -31,6 +31,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def first_part(spark: SparkSession, folder: str) -> str:
+    """Name one of the part files in a folder or its partitions; the name is empty without any."""
+    system, located = _locate(spark, folder)
+    for status in system.listStatus(located):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            return name
+        if "=" in name and status.isDirectory() and (part := first_part(spark, f"{folder}/{name}")):
+            return part
+    return ""
+
+
+def fingerprint(spark: SparkSession, folder: str) -> tuple[int, int, int]:
+    """Give a folder's modification time, and the bytes and number of the files below it."""
+    system, located = _locate(spark, folder)
+    content = system.getContentSummary(located)
+    modified = system.getFileStatus(located).getModificationTime()
+    return modified, content.getLength(), content.getFileCount()
+
+
 def literal_pattern(path: str) -> str:
     """Escape a path so that, read as a pattern, it matches only itself."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -97,3 +117,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(located.getParent())
     if not system.rename(_locate(spark, source)[1], located):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that this run has made and named itself; never pass any other."""
+    system, located = _locate(spark, own_folder)
+    system.delete(located, True)

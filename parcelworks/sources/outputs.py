@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from parcelworks.functions import as_column, missing_to_null, other_columns, parse_number, quoted
+from parcelworks.operators.metrics import Tally
 from parcelworks.sources import filesystem
+from parcelworks.sources.publishing import new_version
 from parcelworks.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -28,8 +30,6 @@ WRITE_OPTIONS = {
 # A part is read back by one task, so none may be huge.
 PART_RECORDS = 1_000_000
 
-_WRITTEN_BY_SPARK = r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*"
-
 
 # Published CSV folders, whose parts share a header.
 
@@ -64,12 +64,9 @@ def _label_first(df: DataFrame, label: str | None) -> DataFrame:
     return df.select(as_column(label).alias(""), *map(quoted, other_columns(df, [label])))
 
 
-def write_csv(
-    df: DataFrame, path: str, *, label: str | None = None, mode: str = "errorifexists"
-) -> None:
-    """Write a folder of headed CSV parts; the ``label`` column goes first, without a name."""
-    writer = _label_first(df, label).write.mode(mode)
-    writer.options(**WRITE_OPTIONS, maxRecordsPerFile=PART_RECORDS).csv(path)
+def write_csv(df: DataFrame, path: str, *, label: str | None = None) -> None:
+    """Write a new folder of headed CSV parts; the ``label`` column goes first, without a name."""
+    _label_first(df, label).write.options(**WRITE_OPTIONS, maxRecordsPerFile=PART_RECORDS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, *, label: str | None = None) -> None:
@@ -88,39 +85,28 @@ def write_single_csv(df: DataFrame, path: str, *, label: str | None = None) -> N
     filesystem.concatenate(spark, header.getvalue(), (f"{folder}/{p[0]}" for p in in_order), path)
 
 
-# A job's named outputs, which a rerun overwrites.
-
-
-def replaceable_path(spark: SparkSession, output_dir: str, name: str) -> str:
-    """Give the path of an output, having checked that it holds nothing but an earlier result."""
-    if not re.fullmatch(r"\w[\w.]*", name):
-        raise ValueError(f"{name!r} is not a plain output name")
-    path = f"{output_dir}/{name}"
-    for entry in filesystem.list_names(spark, path):
-        if not re.fullmatch(_WRITTEN_BY_SPARK, entry):
-            raise FileExistsError(f"will not overwrite {path}: {entry} is no part of an output")
-    return path
+# A job's named outputs. One is replaced only once its successor is complete; see ``publishing``.
 
 
 def replace_csv(df: DataFrame, output_dir: str, name: str, *, label: str | None = None) -> str:
-    """Write or overwrite the CSV folder ``<output_dir>/<name>``, and return its path."""
-    path = replaceable_path(df.sparkSession, output_dir, name)
-    write_csv(df, path, label=label, mode="overwrite")
-    return path
+    """Create or replace the CSV folder ``<output_dir>/<name>``, and return its path."""
+    with new_version(df.sparkSession, output_dir, name) as staged:
+        write_csv(df, staged, label=label)
+    return f"{output_dir}/{name}"
 
 
 def replace_parquet(df: DataFrame, output_dir: str, name: str, *partition_by: str) -> str:
-    """Write or overwrite all of the Parquet folder ``<output_dir>/<name>``, and return its path."""
-    path = replaceable_path(df.sparkSession, output_dir, name)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
-    return path
+    """Create or replace all of the Parquet folder ``<output_dir>/<name>``, and return its path."""
+    with new_version(df.sparkSession, output_dir, name) as staged:
+        df.write.parquet(staged, partitionBy=list(partition_by))
+    return f"{output_dir}/{name}"
 
 
 def set_aside(rows: DataFrame, output_dir: str, name: str) -> int:
     """Keep what a job cannot use as a Parquet output; warn of and return its row count."""
-    path = replace_parquet(rows, output_dir, name)
-    count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+    tally = Tally(rows)
+    path = replace_parquet(tally.rows, output_dir, name)
+    (count,) = tally.counts()
     if count:
         logger.warning("%d %s set aside in %s", count, name.replace("_", " "), path)
     return count
@@ -146,6 +132,9 @@ def register_table(
 
 
 def replace_table(df: DataFrame, name: str, output_dir: str) -> DataFrame:
-    """Store ``df`` as table ``name``, with its files in ``<output_dir>/<name>``, and return it."""
+    """Store ``df`` as table ``name``, with its files in ``<output_dir>/<name>``, and return it.
+
+    ``df`` may be read from that very table, which stays as it was if the write fails.
+    """
     path = replace_parquet(df, output_dir, name)
     return register_table(df.sparkSession, name, path, df.schema)

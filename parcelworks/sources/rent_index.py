@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from parcelworks.operators.frames import last_per_key
 from parcelworks.sources.archive import aliased, restore_lines
-from parcelworks.sources.deliveries import parse_deliveries, read_files, with_file_name
+from parcelworks.sources.deliveries import (
+    UNKNOWN_FIELDS,
+    parse_deliveries,
+    read_files,
+    with_file_name,
+)
 from parcelworks.sources.outputs import set_aside
 from parcelworks.sources.tables import RENT_INDEX_RECORD
 from parcelworks.workspace import materialize, new_folder
@@ -53,8 +58,9 @@ def read_rent_index(
     """
     files = with_file_name(read_files(spark, folder), aliases).select("file_name", "content")
     lines = parse_deliveries(files, f"row_id bigint, {RENT_INDEX_RECORD}")
-    lines = materialize(lines.drop("has_known_column"))
     is_malformed = F.col("malformed_record").isNotNull()
+    lines = lines.where((F.col("record_no") > 0) | is_malformed)
+    lines = materialize(lines.drop("has_known_column", UNKNOWN_FIELDS))
     order = ["row_id", "file_name", "record_no"]
     index, rejected = check_index_lines(lines.where(~is_malformed), order)
     malformed = lines.where(is_malformed).withColumn("reason", F.lit("malformed"))

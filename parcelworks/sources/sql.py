@@ -1,7 +1,7 @@
 """The readers and writers restated in DuckDB SQL, working on the archived files' text."""
 
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
-from parcelworks.sql_snippets import number, present
+from parcelworks.sql_snippets import date, number, present
 
 
 def _columns(types: str) -> list[list[str]]:
@@ -56,6 +56,31 @@ def _audit(files: str, types: str) -> str:
     """
 
 
+def _cells(files: str, known: str = "") -> str:
+    """Each well-formed record's value under every header name that is not ``known``, or nulls."""
+    listed = str([name for name, _ in _columns(known)] if known else [])
+    return f"""
+        SELECT '{files}' AS source, file_id, record_no, name,
+            {present("fields[list_position(header, name)]")} AS value
+        FROM (
+            SELECT *, unnest(if(others = [], [NULL], others)) AS name
+            FROM (
+                SELECT file_id, header, unnest([{_fields("line")} FOR line IN lines]) AS fields,
+                    generate_subscripts(lines, 1) - 1 AS record_no,
+                    [name FOR name IN header IF NOT list_contains({listed}, name)] AS others
+                FROM ({_headed(files)}))
+            WHERE len(fields) <= len(header))
+    """
+
+
+def _inferred_type(tenths: int) -> str:
+    return f"""
+        CASE WHEN filled = 0 THEN 'string'
+            WHEN 10 * numbers >= {tenths} * filled THEN if(wholes = numbers, 'bigint', 'double')
+            WHEN 10 * dates >= {tenths} * filled THEN 'date' ELSE 'string' END
+    """
+
+
 def reloaded(types: str) -> str:
     """The columns as they come back from a CSV file."""
     change = {"string": present, "double": number, "bigint": str}
@@ -81,3 +106,34 @@ FROM (
 WHERE month_start IS NOT NULL
 QUALIFY row_id = max(row_id) OVER (PARTITION BY segment, month_start)
 """
+
+DELIVERY_EXTRA_FIELDS = f"""
+SELECT source, file_id, record_no, name AS field_name, value AS field_value
+FROM (
+    {_cells("valuation_files", VALUATION_RECORD)}
+    UNION ALL {_cells("listing_files", LISTING_RECORD)})
+WHERE record_no > 0
+"""
+
+UNDECLARED_CSV_TO_TABLE = rf"""
+WITH readings AS (
+    SELECT source, name AS column_name, if(record_no > 0, value, NULL) AS written,
+        CASE WHEN regexp_full_match(written, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            THEN TRY_CAST(written AS DOUBLE) END AS number,
+        CASE WHEN regexp_full_match(written, '[+-]?\d+')
+            THEN TRY_CAST(written AS BIGINT) END AS whole,
+        {date("written")} AS day
+    FROM ({_cells("valuation_files")} UNION ALL {_cells("listing_files")})
+), counts AS (
+    SELECT source, column_name, count(written) AS filled, count(number) AS numbers,
+        count(whole) AS wholes, count(day) AS dates, max(number) AS top, max(day) AS last_day
+    FROM readings GROUP BY ALL
+)
+SELECT source, column_name, filled, {_inferred_type(9)} AS column_type,
+    {_inferred_type(10)} AS strict_type,
+    filled - CASE column_type WHEN 'string' THEN filled WHEN 'date' THEN dates ELSE numbers END
+        AS misfits,
+    if(column_type IN ('bigint', 'double'), top, NULL) AS max_number,
+    if(column_type = 'date', last_day, NULL) AS max_date
+FROM counts
+"""

@@ -24,4 +24,5 @@ SCHEMAS = {
     ),
     "rental_listings": f"row_id bigint, {LISTING_RECORD}",
     "fx_observations": "series_id string, obs_date date, value double, fetched_at timestamp_ntz",
+    "listing_reviews": "review_id bigint, row_id bigint, reviewed_at timestamp_ntz, verdict string",
 }

@@ -28,13 +28,16 @@ from parcelworks.operators.frames import (
     null_counts,
     null_nans,
     rename_columns,
+    small_table,
     through_month_of,
     value_counts,
 )
 from parcelworks.operators.ordering import number_rows
 from parcelworks.rentals.cleaning import POSTING_COLUMNS, RentalRules
 from parcelworks.sales.cleaning import REQUIRED_COLUMNS, SalesRules
-from parcelworks.sources.outputs import drop_table, read_csv, replace_table, write_csv
+from parcelworks.sources import filesystem
+from parcelworks.sources.outputs import read_csv, replace_table, write_csv
+from parcelworks.sources.saved_tables import SavedTables
 from parcelworks.sources.tables import SCHEMAS, VALUATION_RECORD
 from parcelworks.workspace import new_folder
 
@@ -293,11 +296,14 @@ def run_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dropped_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table ``raw_listings`` staged and dropped: the rows left in its files, and if it exists."""
-    staged = run_listings_table(spark, data_dir)
-    drop_table(spark, "raw_listings")
-    exists = F.lit(spark.catalog.tableExists("raw_listings"))
-    return staged.agg(F.count("*").alias("row_count"), exists.alias("table_exists"))
+    """Table ``raw_listings`` staged and dropped: the rows it had, if it exists, the files left."""
+    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
+    tables = SavedTables(spark, new_folder(spark, "rentals"))
+    row_count = tables.replace("raw_listings", listings).count()
+    tables.drop("raw_listings")
+    *_, files_left = filesystem.fingerprint(spark, tables.folder)
+    outcome = row_count, spark.catalog.tableExists("raw_listings"), files_left
+    return small_table(spark, "row_count long, table_exists boolean, files_left long", [outcome])
 
 
 def run_listings_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,8 @@ FROM valuations
 """
 LISTINGS_CSV = f"SELECT row_id, {reloaded(LISTING_RECORD)} FROM rental_listings"
 LISTINGS_TABLE = "SELECT * FROM rental_listings"
-DROPPED_LISTINGS_TABLE = "SELECT count(*) AS row_count, false AS table_exists FROM rental_listings"
+DROPPED_LISTINGS_TABLE = """
+SELECT count(*) AS row_count, false AS table_exists, 0::BIGINT AS files_left FROM rental_listings
+"""
 LISTINGS_BY_SQL = "SELECT city, type, count(*) AS listings FROM rental_listings GROUP BY ALL"
 OTHER_CITIES_BY_SQL = "SELECT row_id, city FROM rental_listings WHERE city <> 'Dubai'"

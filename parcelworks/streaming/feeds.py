@@ -9,7 +9,7 @@ from parcelworks.currencies import AED_PER_USD
 from parcelworks.functions import if_positive_finite
 from parcelworks.operators.frames import map_columns, null_nans
 from parcelworks.rentals.cleaning import DEFAULT_RULES, RentalRules, city_rentals
-from parcelworks.sources.batch_tables import KeyedTable
+from parcelworks.sources.batch_tables import RANGE_WIDTH, KeyedTable
 from parcelworks.sources.tables import SCHEMAS
 from parcelworks.streaming.job import REPLAY_BATCHES, AggregateTable, StreamJob
 from parcelworks.workspace import materialize, new_folder
@@ -79,7 +79,7 @@ class CompletionTimes(StreamJob):
             "procedure_number bigint, status string, changed_at timestamp_ntz",
             key=["procedure_number", "status", "changed_at"],
             version=["changed_at"],
-            indexed=True,
+            range_width=RANGE_WIDTH,
         )
         self._times = KeyedTable(
             spark,

@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint, and ways to run.
 
-None of the jobs sets a watermark, because a row must count however late it comes. Their state
-therefore grows with the number of keys, and is kept in RocksDB rather than on the heap.
+A row must count however late it comes. So only the job in ``reviews`` sets a watermark, and makes
+up for the rows behind it. The others' state grows with the number of keys. State is kept in RocksDB
+rather than on the heap.
 """
 
 from abc import ABC, abstractmethod

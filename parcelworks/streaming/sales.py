@@ -3,6 +3,8 @@
 A stream has no first row to take a date layout from, so the rules must name one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from parcelworks.changes.register import is_upsert
 from parcelworks.operators.frames import first_per_key, split_into_batches
+from parcelworks.operators.metrics import Tally
 from parcelworks.sales.cleaning import (
     CLEAN_SALE_TYPES,
     ISO_DATE_RULES,
@@ -25,15 +28,23 @@ from parcelworks.sales.prices import PEER_GROUP, price_benchmarks
 from parcelworks.sources.archive import aliased, restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
+    UNKNOWN_FIELDS,
+    divide,
+    hidden_files,
     parse_deliveries,
     read_large_deliveries,
-    split_malformed,
     with_file_name,
 )
+from parcelworks.sources.outputs import set_aside
+from parcelworks.sources.publishing import current_path
 from parcelworks.sources.tables import SCHEMAS, VALUATION_RECORD
 from parcelworks.streaming.job import REPLAY_BATCHES, AggregateTable, StreamJob, stream_files
 from parcelworks.workspace import materialize, new_folder, stored
 
+logger = logging.getLogger(__name__)
+
+_HIDDEN_FILES = "hidden_files"
+
 # One peer group's changes are dealt among this many tasks. With a third of a full batch in that
 # group, each still gets under 200 MB.
 ALERT_SALTS = 32
@@ -45,6 +56,9 @@ class ValuationFileIntake(StreamJob):
     Of files with one name the first counts, by ``file_id``, modification time and path. Should it
     reach the job in a later batch than another, that other is withdrawn, so the result does not
     depend on where batches end. For ``aliases``, see ``with_file_name``.
+
+    No stream delivers a file whose name begins with ``_`` or ``.``. Name the stream's folder as
+    ``inbox`` to have those looked for at every start and batch, and listed in ``unread_files``.
     """
 
     def __init__(
@@ -53,10 +67,12 @@ class ValuationFileIntake(StreamJob):
         folder: str,
         rules: SalesRules = ISO_DATE_RULES,
         aliases: DataFrame | None = None,
+        inbox: str | None = None,
     ):
         super().__init__(spark, folder)
         self._rules = require_layout(rules)
         self._aliases = aliases
+        self._inbox = inbox
         origin = "file_id bigint, file_path string"
         self.accepted_files = KeyedTable(
             spark,
@@ -64,13 +80,13 @@ class ValuationFileIntake(StreamJob):
             f"file_name string, {origin}, modified_at timestamp, is_large boolean, batch_id bigint",
             key=["file_name"],
             version=["batch_id"],
-            indexed=True,
         )
         self.malformed_records = BatchLog(
             spark,
             f"{folder}/malformed_records",
             f"{origin}, record_no bigint, malformed_record string",
         )
+        self._unread = BatchLog(spark, f"{folder}/unread_files", "file_path string, reason string")
         self._withdrawn = BatchLog(spark, f"{folder}/withdrawn_files", "file_path string")
         self._sales = BatchLog(
             spark,
@@ -106,17 +122,34 @@ class ValuationFileIntake(StreamJob):
         if paths:
             large = read_large_deliveries(files.sparkSession, paths, VALUATION_RECORD)
             records = records.unionByName(large.join(names, "file_path"))
-        return materialize(records)
+        return records.drop(UNKNOWN_FIELDS)
+
+    def _note_hidden_files(self) -> None:
+        if self._inbox:
+            set_aside(hidden_files(self.spark, self._inbox), self.folder, _HIDDEN_FILES)
 
     def _take(self, files: DataFrame, batch_id: int) -> None:
-        records, malformed = split_malformed(self._parse(files, self._accept(files, batch_id)))
+        accepted = self._accept(files, batch_id)
+        parsed = Tally(self._parse(files, accepted), ~F.col("has_known_column"))
+        records, malformed, unread = divide(materialize(parsed.rows))
+        if parsed.counts()[1]:
+            self._unread.append(batch_id, unread)
+            logger.warning("files without a known column are listed in %s", self._unread.path)
+        self._note_hidden_files()
         sales = with_date_text(standardise(built_properties(records, self._rules), self._rules))
         self.malformed_records.append(batch_id, malformed)
         self._sales.append(batch_id, sales.to(StructType.fromDDL(self._sales.schema)))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._note_hidden_files()
         return stream.writeStream.foreachBatch(self._take)
 
+    def unread_files(self) -> DataFrame:
+        """List once, as ``file_path, reason``, each file with a hidden name or no known column."""
+        unread = self._unread.read()
+        hidden = current_path(self.spark, self.folder, _HIDDEN_FILES)
+        return unread.union(self.spark.read.parquet(hidden)) if hidden else unread
+
     def read(self) -> DataFrame:
         sales = self._sales.read().join(self._withdrawn.read(), "file_path", "left_anti")
         return sales.drop("file_path")
@@ -197,9 +230,11 @@ def run_stream_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales appended from valuation files as they arrive, each file name once."""
     valuation_files = spark.read.parquet(f"{data_dir}/valuation_files.parquet")
     archive, aliases = aliased(valuation_files)
-    job = ValuationFileIntake(spark, new_folder(spark, "file-intake"), aliases=aliases)
+    folder = new_folder(spark, "file-intake")
+    inbox = f"{folder}/inbox"
+    job = ValuationFileIntake(spark, folder, aliases=aliases, inbox=inbox)
     for arrived in split_into_batches(archive, "file_id", REPLAY_BATCHES):
-        inbox = restore_files(arrived, ["file_id", "file_name"], f"{job.folder}/inbox")
+        restore_files(arrived, ["file_id", "file_name"], inbox)
         job.catch_up(stream_files(spark, inbox))
     return job.read()
 

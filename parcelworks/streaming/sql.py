@@ -5,7 +5,7 @@ from parcelworks.fx.sql import CURRENT_QUOTES
 from parcelworks.rentals.sql import RENTALS_ABOVE_FLOOR
 from parcelworks.sales.sql import PRICED_SALES, built, cleaned
 from parcelworks.sources.sql import VALUATION_CSV_SCAN
-from parcelworks.sql_snippets import positive, usd
+from parcelworks.sql_snippets import date, positive, usd
 
 _FIRST_DELIVERIES = f"""
 SELECT file_name, * EXCLUDE (file_name, file_id) FROM ({VALUATION_CSV_SCAN})
@@ -55,3 +55,12 @@ JOIN (
 WHERE {positive("actual_worth")} AND {positive("actual_area")}
     AND (price_ratio > 1.3 OR price_ratio < 0.7)
 """
+
+STREAM_POSTING_REVIEWS = f"""
+SELECT posting.row_id, review_id, posted_at, reviewed_at, verdict,
+    (epoch_us(reviewed_at) - epoch_us(posted_at)) // 1000000 AS seconds_waited
+FROM (SELECT row_id, ({date("posted_date")})::TIMESTAMP AS posted_at FROM rental_listings) posting
+LEFT JOIN listing_reviews AS review ON review.row_id = posting.row_id
+    AND reviewed_at BETWEEN posted_at AND posted_at + INTERVAL 720 HOURS
+WHERE posted_at IS NOT NULL
+"""

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -53,6 +55,17 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
 
 
+def concurrently[T](*actions: Callable[[], T]) -> list[T]:
+    """Submit independent actions together, so that the last tasks of one leave no cores idle.
+
+    Gives their results in order. If one fails, the others finish before its error is raised.
+    """
+    in_this_job_group = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(in_this_job_group(action)) for action in actions]
+    return [future.result() for future in running]
+
+
 # Intermediate results in the cluster's shared folder, where they outlive any executor.
 
 
