@@ -12,18 +12,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions import (
-    earth_point,
-    great_circle_m,
     if_positive_finite,
     is_finite,
-    is_on_map,
     is_positive_finite,
-    nan_to_null,
     parse_date,
     tidy,
-    tidy_key,
 )
-from parcelworks.operators.frames import null_nans
 from parcelworks.operators.regression import fit_within_groups
 from parcelworks.rentals.cleaning import market_listings
 from parcelworks.workspace import materialize, new_folder, stored
@@ -34,17 +28,6 @@ LOCATION_PRIOR = 1.0
 # The columns that the classifier takes as categories.
 _KINDS = ("beds", "baths", "type", "furnishing", "city")
 
-MIN_PEERS = 5
-# Where each signal alone makes a score of one half.
-RENT_FACTOR = 2.5
-SIZE_FACTOR = 2.5
-STATED_RATE_FACTOR = 1.25
-ROOM_DIFFERENCE = 3
-DISTANCE_M = 10_000
-POSTINGS = 10
-# The strength of a rent, size or position that cannot be true at all.
-_IMPOSSIBLE = 2.0
-
 RENT_BAND_CUTOFF = dt.date(2025, 1, 1)
 
 
@@ -257,88 +240,6 @@ def market_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
     return rows.withColumns(scaled).select("row_id", segment.alias("segment"))
 
 
-# Scores for listings that look like bait or typing slips.
-#
-# There are no confirmed cases to learn from, so each signal measures how far a listing lies from
-# its peers, in units in which 1 is the edge of the plausible. The signals are combined as
-# independent doubts: one strong one is enough, and several weak ones add up.
-
-
-def _peer_medians(homes: DataFrame, key: str, names: list[str]) -> DataFrame:
-    medians = (
-        F.when(F.count(name) >= MIN_PEERS, F.percentile_approx(name, 0.5)).alias(f"{key}_{name}")
-        for name in names
-    )
-    return homes.groupBy(key).agg(*medians)
-
-
-def _signals() -> dict[str, Column]:
-    def off_by(value: str, usual: Column, factor: float) -> Column:
-        return F.abs(F.log(value) - F.log(usual)) / math.log(factor)
-
-    def unless(impossible: Column, strength: Column) -> Column:
-        return F.when(impossible, _IMPOSSIBLE).otherwise(strength)
-
-    distance = great_circle_m(
-        earth_point("latitude", "longitude"), earth_point("location_latitude", "location_longitude")
-    )
-    return {
-        "rent": unless(F.isnull("rent"), off_by("rate", F.col("location_rate"), RENT_FACTOR)),
-        "size": unless(F.isnull("size"), off_by("size", F.col("beds_size"), SIZE_FACTOR)),
-        "stated_rate": off_by("stated_rate", F.col("rent") / F.col("size"), STATED_RATE_FACTOR),
-        "rooms": F.abs(F.col("baths") - F.col("beds_baths")) / ROOM_DIFFERENCE,
-        "position": unless(F.col("off_map"), distance / DISTANCE_M),
-        "reposting": F.col("postings") / POSTINGS,
-    }
-
-
-def _doubt(strength: Column) -> Column:
-    """Turn a signal into a number from 0 to 1 that rises steeply around 1; unknown is 0."""
-    return 1 - 1 / (1 + F.pow(F.coalesce(nan_to_null(strength), F.lit(0)), 4))
-
-
-def suspicious_listing_scores(listings: DataFrame) -> DataFrame:
-    """Give each raw listing a ``score`` from 0 to 1, its ``main_signal`` and each signal's doubt.
-
-    The signals are the yearly rent per square foot against the location's, size and bathrooms
-    against homes with as many bedrooms, the portal's rate against rent over size, the distance
-    from the location's centre, and how often the home is posted.
-    """
-    home = ["address", "beds", "size"]
-    rent, size = if_positive_finite("rent"), if_positive_finite("area_in_sqft")
-    payments = F.when(tidy("frequency") == "Monthly", 12).otherwise(1)
-    homes = materialize(
-        null_nans(listings).select(
-            "row_id",
-            "beds",
-            F.col("baths").cast("double"),
-            rent.alias("rent"),
-            size.alias("size"),
-            (rent * payments / size).alias("rate"),
-            if_positive_finite("rent_per_sqft").alias("stated_rate"),
-            (~is_on_map()).alias("off_map"),
-            *(F.when(is_on_map(), F.col(axis)).alias(axis) for axis in ("latitude", "longitude")),
-            *(tidy_key(name).alias(name) for name in ("address", "location")),
-        )
-    )
-    by_beds = _peer_medians(homes, "beds", ["size", "baths"])
-    by_location = _peer_medians(homes, "location", ["rate", "latitude", "longitude"])
-    by_home = homes.groupBy(*home).agg(F.count("*").alias("postings"))
-    compared = homes
-    for summary, keys in ((by_beds, ["beds"]), (by_location, ["location"]), (by_home, home)):
-        compared = compared.join(stored(summary), keys, "left")
-    signals = _signals()
-    doubts = [f"{name}_doubt" for name in signals]
-    scored = compared.select("row_id", *map(_doubt, signals.values())).toDF("row_id", *doubts)
-    strongest = F.array_position(F.array(*doubts), F.greatest(*doubts)).cast("int")
-    return scored.select(
-        "row_id",
-        (1 - math.prod(1 - F.col(doubt) for doubt in doubts)).alias("score"),
-        F.element_at(F.lit(list(signals)), strongest).alias("main_signal"),
-        *doubts,
-    )
-
-
 # The jobs on the tables of a data folder.
 
 
@@ -358,9 +259,3 @@ def run_rental_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six market segments of the clean listings, by rent, size and bedrooms."""
     listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
     return market_segments(market_listings(listings))
-
-
-def run_suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each listing is bait or mistyped, and why."""
-    listings = spark.read.parquet(f"{data_dir}/rental_listings.parquet")
-    return suspicious_listing_scores(listings)

@@ -1,9 +1,11 @@
-"""Which of the moderators' reviews count, and which one decides when they disagree."""
+"""Which of the moderators' reviews count, which one decides, and for which postings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions import as_column, nan_to_null, other_columns
 from parcelworks.operators.frames import last_per_key
+from parcelworks.rentals.cleaning import POSTING_COLUMNS
 
 GENUINE = "genuine"
 # The verdicts for which an advert is taken down: a lure, and a wrong figure or map pin.
@@ -13,6 +15,16 @@ VERDICTS = (GENUINE, *OFFENCES)
 REVIEW_ORDER = ("reviewed_at", "review_id")
 
 
+def advert_of(listings: DataFrame) -> Column:
+    """Gather in a struct all that the postings of one advert have in common, with NaN as null."""
+    kinds = dict(listings.dtypes)
+    values = (
+        (nan_to_null(name) if kinds[name] in ("float", "double") else as_column(name)).alias(name)
+        for name in other_columns(listings, ["row_id", *POSTING_COLUMNS])
+    )
+    return F.struct(*values)
+
+
 def has_verdict() -> Column:
     """Test, never giving null, for a review whose raw verdict is exactly one of ``VERDICTS``."""
     return F.col("verdict").isin(*VERDICTS).eqNullSafe(True)

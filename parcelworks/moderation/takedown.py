@@ -10,15 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions import as_column, nan_to_null, other_columns, quoted
+from parcelworks.functions import quoted
 from parcelworks.moderation.reviews import (
     OFFENCES,
     REVIEW_ORDER,
+    advert_of,
     settled_reviews,
     unusable_reviews,
 )
 from parcelworks.operators.differences import table_diff
-from parcelworks.rentals.cleaning import POSTING_COLUMNS
 from parcelworks.sources.outputs import register_table, set_aside
 from parcelworks.sources.publishing import new_version
 from parcelworks.workspace import new_folder, stored
@@ -46,12 +46,7 @@ def with_decisions(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     An advert with very many postings is reduced inside each task, and joined back by a shuffle
     that can split it.
     """
-    kinds = dict(listings.dtypes)
-    values = (
-        (nan_to_null(name) if kinds[name] in ("float", "double") else as_column(name)).alias(name)
-        for name in other_columns(listings, ["row_id", *POSTING_COLUMNS])
-    )
-    postings = listings.withColumn("_advert", F.struct(*values))
+    postings = listings.withColumn("_advert", advert_of(listings))
     review = F.struct(*REVIEW_ORDER, "verdict").alias("_review")
     reviewed = postings.join(settled_reviews(reviews).select("row_id", review), "row_id", "left")
     adverts = reviewed.groupBy("_advert").agg(

@@ -19,6 +19,8 @@ MODULES = (
     "models.price_indices",
     "models.rent_models",
     "models.valuation",
+    "moderation.classifier",
+    "moderation.scores",
     "moderation.takedown",
     "plans.dashboard",
     "plans.jobs",

@@ -212,8 +212,24 @@ class AwkwardMarket(random.Random):
             for i, (series, content) in enumerate(files)
         ]
 
+    def reviews(self, listings, count):
+        def review(review_id):
+            listing = self.mostly(self.choice(listings), listings[:1], 0.3)
+            posted = "2024-12-15" if listing["posted_date"] in ODD_DATES else listing["posted_date"]
+            waited = dt.timedelta(self.mostly(self.uniform(0, 40), [0, 30, 400], 0.3))
+            nudge = dt.timedelta(microseconds=self.randint(-1, 1))
+            verdict = self.choice(["genuine", "genuine", "bait", "mistyped"])
+            return {
+                "review_id": review_id,
+                "row_id": self.mostly(listing["row_id"], [None, -99]),
+                "reviewed_at": dt.datetime.fromisoformat(posted) + waited + nudge,
+                "verdict": self.mostly(verdict, ["unclear", "Bait", "bait ", None], 0.15),
+            }
+
+        return [review(i) for i in self.sample(range(10 * count), count)]
+
     def tables(self):
-        return {
+        market = {
             "valuations": self.export(self.valuation, 2000),
             "valuation_changes": self.changes(900),
             "rental_listings": self.export(self.listing, 1500),
@@ -223,3 +239,4 @@ class AwkwardMarket(random.Random):
             "listing_files": self.deliveries(self.listing),
             "fx_files": self.downloads(),
         }
+        return market | {"listing_reviews": self.reviews(market["rental_listings"], 900)}

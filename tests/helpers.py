@@ -6,9 +6,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parcelworks import cli
+from parcelworks.sources.batch_tables import BatchLog
 from parcelworks.sources.tables import SCHEMAS
 
 VALUATION = {
@@ -73,6 +77,10 @@ def changes(spark, *rows):
     return table(spark, SCHEMAS["valuation_changes"], rows)
 
 
+def reviews(spark, *rows):
+    return table(spark, SCHEMAS["listing_reviews"], rows)
+
+
 def rows(df, *columns, by=()):
     """Collect the columns as tuples, or one column as bare values, optionally in an order."""
     ordered = df.orderBy(*by) if by else df
@@ -92,6 +100,16 @@ def write_files(folder, files):
     return str(folder)
 
 
+def files_below(folder):
+    found = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in found}
+
+
+def run_command(spark, *argv):
+    args = cli.build_parser().parse_args([str(word) for word in argv])
+    args.run(spark, args)
+
+
 def read_csv_parts(folder):
     """Read a written folder with Python's own CSV reader; return its header and its records."""
     headers, records = set(), []
@@ -119,5 +137,20 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def crash_after_writing(monkeypatch, folder_name):
+    """Fail a batch once it has written to a table, before the stream has recorded it as done."""
+    append = BatchLog.append
+
+    def append_and_fail(log, batch_id, batch):
+        append(log, batch_id, batch)
+        if log.path.endswith(folder_name):
+            raise OSError("made-up failure for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(BatchLog, "append", append_and_fail)
+        yield
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()

@@ -178,29 +178,6 @@ def test_segments_are_tight_stable_and_ordered_by_rent(spark, sample_market):
     assert by_id(rent_models.run_rental_market_segments(spark, sample_market)) == found
 
 
-def test_planted_oddities_score_high_for_the_right_reason(spark):
-    # Made-up bait and slips among ordinary listings.
-    planted = {
-        "rent": {"rent": 11_010.0, "rent_per_sqft": 11.01},
-        "size": {"area_in_sqft": 0.0},
-        "stated_rate": {"rent_per_sqft": 300.0},
-        "rooms": {"baths": 11},
-        "position": {"latitude": 55.0, "longitude": 25.0},
-        "reposting": {"address": "Bait Tower"},
-    }
-    monthly = {"rent": 9_175.0, "rent_per_sqft": 9.18, "frequency": "monthly", "address": None}
-    ordinary = [{"address": f"House {i}", "rent": 105_000.0 + 500 * i} for i in range(20)]
-    raw = listings(spark, *planted.values(), monthly, *ordinary, *[planted["reposting"]] * 25)
-    found = by_id(rent_models.suspicious_listing_scores(raw), "main_signal", "score")
-    assert [signal for signal, score in found[:6] if score > 0.9] == list(planted)
-    assert all(0 <= score < 0.05 for _, score in found[6:27])
-
-
-def test_a_nan_coordinate_is_missing_and_raises_no_doubt(spark):
-    raw = listings(spark, {"latitude": nan}, {"latitude": None})
-    assert by_id(rent_models.suspicious_listing_scores(raw), "position_doubt") == [0, 0]
-
-
 def test_the_band_model_is_fitted_until_its_gradient_vanishes(spark):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(600, 12)).cumsum(axis=1)
