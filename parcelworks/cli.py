@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 from parcelworks.changes.register import EXPORT_BATCH, PriceSummary
 from parcelworks.fx.exchange_rates import HISTORY_START, dollar_rates
+from parcelworks.market.holdings import publish_holdings
+from parcelworks.moderation.classifier import publish_ratings
+from parcelworks.moderation.takedown import take_down
+from parcelworks.operators.differences import table_diff
 from parcelworks.plans.dashboard import DashboardModel
 from parcelworks.plans.jobs import (
     query_saved_tables,
@@ -24,7 +28,10 @@ from parcelworks.reports import all_reports
 from parcelworks.sales.cleaning import SalesRules, dated_sales
 from parcelworks.sales.prices import price_benchmarks
 from parcelworks.sources.deliveries import with_unknown_columns
+from parcelworks.sources.extra_fields import save_with_extra_fields
+from parcelworks.sources.inference import load_csv_table
 from parcelworks.sources.outputs import write_csv
+from parcelworks.sources.saved_tables import SavedTables
 from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD
 from parcelworks.streaming.feeds import (
     CompletionTimes,
@@ -33,6 +40,7 @@ from parcelworks.streaming.feeds import (
     DistinctListings,
 )
 from parcelworks.streaming.job import FILE_OPTIONS, stream_files
+from parcelworks.streaming.reviews import PostingReviews
 from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFileIntake
 from parcelworks.workspace import SETTINGS, stored
 
@@ -54,7 +62,7 @@ def _columns(spark: SparkSession, args: argparse.Namespace, known: str) -> str:
 
 
 def _sales(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn valuation CSV files into clean sales, table sales_data and four reports."""
+    """Turn valuation CSV files into clean sales, table sales_data and five reports."""
     rules = SalesRules(
         date_layout=args.date_layout,
         date_layouts=tuple(args.date_layouts),
@@ -105,13 +113,13 @@ def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored table current from the files that arrive in a folder."""
-    job, table = STREAMS[args.job]
+    kind, table = STREAMS[args.job]
     if table is None:
-        arrivals = stream_files(spark, args.input)
+        job, arrivals = kind(spark, args.output, inbox=args.input), stream_files(spark, args.input)
     else:
         reader = spark.readStream.schema(SCHEMAS[table]).options(**FILE_OPTIONS)
-        arrivals = reader.parquet(args.input)
-    job(spark, args.output).start(arrivals, args.every).awaitTermination()
+        job, arrivals = kind(spark, args.output), reader.parquet(args.input)
+    job.start(arrivals, args.every).awaitTermination()
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,15 +144,69 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     write_csv(query_saved_tables(spark, args.input, args.statement, args.values), args.output)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save any CSV files as a table: with inferred types, or with declared and extra fields."""
+    if args.columns:
+        save_with_extra_fields(spark, args.input, args.columns, args.name, args.output)
+    else:
+        loaded = load_csv_table(spark, args.input, args.name, args.output, args.share)
+        loaded.describe().show(len(loaded.types), truncate=False)
+
+
+def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the rows of a saved table for which a condition is true."""
+    tables = SavedTables(spark, args.folder)
+    tables.delete(args.table, args.where, args.values, save_as=args.save_as)
+
+
+def _replace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create or replace a saved table by a query on the folder's tables, itself included."""
+    SavedTables(spark, args.folder).replace_with(args.table, args.statement, args.values)
+
+
+def _drop(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop a saved table, if it is there; print the folder in which its files are left."""
+    if kept := SavedTables(spark, args.folder).drop(args.table):
+        print(kept)
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write to a new folder the rows that two Parquet tables hold a different number of times."""
+    old, new = (spark.read.parquet(path).drop(*args.ignore) for path in (args.old, args.new))
+    table_diff(old, new, args.range_by).write.parquet(args.output)
+
+
+def _holdings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the resold homes of a folder of tables, for SQL to expand, and their rates of return."""
+    publish_holdings(spark, args.input, args.output)
+
+
+def _takedown(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Divide Parquet listings by their reviews into those that remain and those taken down."""
+    take_down(spark.read.parquet(args.listings), spark.read.parquet(args.reviews), args.output)
+
+
+def _rate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn from past reviews, rate all other listings, and measure that on later reviews."""
+    listings, reviews = map(spark.read.parquet, (args.listings, args.reviews))
+    publish_ratings(listings, reviews, args.output, args.cutoff)
+
+
+def _match_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Match the postings and the reviews that arrive in two folders, as they come."""
+    job = PostingReviews(spark, args.output, lateness=dt.timedelta(args.lateness))
+    job.start(job.from_folders(args.listings, args.reviews), args.every).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe the commands."""
     parser = argparse.ArgumentParser(prog="parcelworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Command) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *operands: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("input")
-        command.add_argument("output")
+        for operand in operands or ("input", "output"):
+            command.add_argument(operand)
         command.set_defaults(run=run)
         return command
 
@@ -178,12 +240,37 @@ def build_parser() -> argparse.ArgumentParser:
     stream, alerts = add("stream", _stream), add("alerts", _alerts)
     stream.add_argument("--job", required=True, choices=STREAMS)
     alerts.add_argument("--export", required=True, help="the Parquet table of valuations")
-    for command in (stream, alerts):
+    match = add("match-reviews", _match_reviews, "listings", "reviews", "output")
+    match.add_argument("--lateness", type=float, default=14, help="days to wait for late rows")
+    for command in (stream, alerts, match):
         command.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
 
-    sql = add("sql", _sql)
-    sql.add_argument("--statement", required=True, help="over sales_data and rental_data")
-    sql.add_argument("--values", type=json.loads, default=[], help="a JSON list for the ? markers")
+    add("takedown", _takedown, "listings", "reviews", "output")
+    rate = add("rate", _rate, "listings", "reviews", "output")
+    rate.add_argument(
+        "--cutoff", type=dt.datetime.fromisoformat, required=True, help="learn from reviews before"
+    )
+    add("holdings", _holdings)
+
+    load = add("load", _load)
+    load.add_argument("--name", required=True, help="of the table")
+    typing = load.add_mutually_exclusive_group()
+    typing.add_argument("--share", type=float, default=1.0, help="of values that must fit a type")
+    typing.add_argument("--columns", help="such as 'id int, note string'; the rest is kept as text")
+
+    sql, replace = add("sql", _sql), add("replace", _replace, "folder", "table")
+    delete = add("delete", _delete, "folder", "table")
+    delete.add_argument("--where", required=True, help="an SQL condition")
+    delete.add_argument("--save-as", help="a table to replace by the deleted rows")
+    add("drop", _drop, "folder", "table")
+    for command in (sql, replace):
+        command.add_argument("--statement", required=True, help="over the saved tables")
+    for command in (sql, replace, delete):
+        command.add_argument("--values", type=json.loads, default=[], help="a JSON list for the ?s")
+
+    diff = add("diff", _diff, "old", "new", "output")
+    diff.add_argument("--ignore", nargs="+", default=[], help="columns not to compare")
+    diff.add_argument("--range-by", nargs="*", help="columns in which differences lie close")
 
     report = add("report", _report)
     report.add_argument("--name", required=True, choices=all_reports(), metavar="REPORT")

@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOLDINGS_TABLE = "holdings"
 RENTS_TABLE = "segment_rents"
+RETURNS_TABLE = "holding_returns"
 # The columns of a holding that determine its cash flows, in the order that SQL passes them.
 TERMS = ("segment", "bought_on", "months", "purchase_price", "sale_price", "rent_share")
 
@@ -190,10 +191,16 @@ def save_holdings(
 # The jobs on the tables of a data folder.
 
 
-def run_holding_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rent and the monthly internal rate of return of every flat or villa that was resold."""
+def publish_holdings(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Replace the tables of ``save_holdings``, and ``holding_returns``, which is returned."""
     valuations = spark.read.parquet(f"{data_dir}/valuations.parquet")
     index, _ = check_index_lines(spark.read.parquet(f"{data_dir}/rent_index.parquet"))
-    tables = SavedTables(spark, new_folder(spark, "holdings"))
+    tables = SavedTables(spark, output_dir)
     returns = holding_returns(*save_holdings(tables, dated_sales(valuations), index))
-    return returns.select("row_id", "property_id", "months", "rent_income", "monthly_factor")
+    shown = "row_id", "property_id", "months", "rent_income", "monthly_factor"
+    return tables.replace(RETURNS_TABLE, returns.select(*shown))
+
+
+def run_holding_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rent and the monthly internal rate of return of every flat or villa that was resold."""
+    return publish_holdings(spark, data_dir, new_folder(spark, "holdings"))

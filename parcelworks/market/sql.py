@@ -2,7 +2,7 @@
 
 from parcelworks.fx.sql import DOLLAR_RATES
 from parcelworks.rentals.sql import CITY_RENTALS, CLEAN_RENTALS
-from parcelworks.sales.sql import MIX_ADJUSTED_PRICE_INDEX, PRICED_SALES, SALES
+from parcelworks.sales.sql import MIX_ADJUSTED_PRICE_INDEX, PRICED_SALES, REPEAT_SALE_PAIRS, SALES
 from parcelworks.sources.sql import RENT_INDEX_SCAN
 from parcelworks.sql_snippets import date, positive, tidy, usd
 
@@ -137,3 +137,26 @@ FROM homes LEFT JOIN offers ON place = area_name_en AND offers.kind = homes.kind
     AND size BETWEEN 0.8::DOUBLE * actual_area AND 1.2::DOUBLE * actual_area
 GROUP BY property_id, row_id, current_worth
 """
+
+HOLDING_CASH_FLOWS = f"""
+WITH holdings AS (
+    SELECT pair.row_id, bought.segment, month_start AS first_month, average_sales_price,
+        date_diff('month', previous_date, sale_date) AS months,
+        bought.actual_worth AS paid, sold.actual_worth AS received
+    FROM ({REPEAT_SALE_PAIRS}) AS pair
+    JOIN ({_HOMES}) AS bought ON bought.row_id = previous_row_id
+    JOIN ({SALES}) AS sold ON sold.row_id = pair.row_id
+    JOIN ({PRICE_TO_RENT_BY_MONTH}) AS prices
+        ON prices.segment = bought.segment AND month_start = date_trunc('month', previous_date)
+    WHERE months > 0
+), calendar AS (
+    SELECT *, (first_month + to_months(month_no::INT))::DATE AS due
+    FROM (SELECT *, unnest(range(months + 1)) AS month_no FROM holdings)
+)
+SELECT row_id, month_no,
+    if(month_no = 0, 0, coalesce(monthly_rent_aed, 0)) / 3.67::DOUBLE * paid / average_sales_price
+        AS rent,
+    rent + CASE month_no WHEN 0 THEN -paid WHEN months THEN received ELSE 0 END AS cash_flow
+FROM calendar ASOF LEFT JOIN (FROM ({RENT_INDEX_SCAN}) WHERE monthly_rent_aed > 0) AS levels
+    ON levels.segment = calendar.segment AND due >= month_start
+"""

@@ -9,17 +9,20 @@ from parcelworks.fx.exchange_rates import MissingSeriesError
 from parcelworks.plans.jobs import query_saved_tables, run_sales_job
 from parcelworks.plans.refresh import OUTPUTS, MarketRefresh
 from parcelworks.streaming.feeds import DailyStatusCounts
-from tests.helpers import change, changes, read_csv_parts, rows, valuations, write_files
+from tests.helpers import (
+    change,
+    changes,
+    read_csv_parts,
+    rows,
+    run_command,
+    valuations,
+    write_files,
+)
 
 AS_OF = dt.date(2025, 5, 15)
 SALES_HEADER = "instance_date,property_type_en,property_sub_type_en,area_name_en,actual_worth\n"
 
 
-def run_command(spark, *argv):
-    args = cli.build_parser().parse_args([str(word) for word in argv])
-    args.run(spark, args)
-
-
 def test_a_rerun_of_the_sales_job_replaces_its_outputs_and_nothing_else(spark, tmp_path):
     out = tmp_path / "out"
     write_files(out, {"notes.txt": "mine"})
