@@ -27,6 +27,8 @@ ON_A_TYPICAL_MARKET = [
     "fx_risk_measures",
     "buy_to_let_screen",
     "dashboard_star_schema",
+    "undeclared_csv_to_table",
+    "stream_posting_reviews",
 ]
 # Reports that promise rows, or take decisions from the data, even when there is none.
 ON_EMPTY_TABLES = [
@@ -49,6 +51,12 @@ ON_EMPTY_TABLES = [
     "stream_distinct_listings",
     "buy_to_let_screen",
     "dashboard_star_schema",
+    "stored_table_maintenance",
+    "undeclared_csv_to_table",
+    "delivery_extra_fields",
+    "cleaning_run_metrics",
+    "listing_takedown",
+    "stream_posting_reviews",
 ]
 
 

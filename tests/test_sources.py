@@ -3,6 +3,7 @@ import datetime as dt
 import io
 import os
 import random
+import re
 from math import inf
 from types import SimpleNamespace
 
@@ -21,7 +22,7 @@ from parcelworks.sources.deliveries import (
 from parcelworks.sources.outputs import drop_table, read_csv, replace_table, write_csv
 from parcelworks.sources.rent_index import read_rent_index
 from parcelworks.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
-from tests.helpers import read_csv_parts, rows, settings, table, write_files
+from tests.helpers import physical_plan, read_csv_parts, rows, settings, table, write_files
 
 AWKWARD_TEXT = [" padded ", 'a "b", c', '"', "line\nbreak", "crlf\r\nkept", "back\\", "Nan", "حي😀"]
 
@@ -102,9 +103,10 @@ def test_runaway_quotes_are_set_aside_line_by_line_at_any_file_size(spark, tmp_p
         "good.csv": 'a,b\n1,"two\nlines"',
         "header.csv": '\ufeff"a,b\n1,x',
         "last.csv": 'a,b\n1,"open',
-        "stray.csv": "\n".join(["a,b", '1,"stray', *swallowed, '30,5"', "31,found"]),
+        "stray.csv": "\n".join(["a,b", '1,"stray', *swallowed, '30,5" pipe', "31,found"]),
+        "wide.csv": "\n".join(["a,b", '1,"stray', *swallowed, '30",5']),
     }
-    limits = {"large_file_bytes": large_from, "max_record_bytes": 100}
+    limits = {"large_file_bytes": large_from, "runaway_bytes": 100}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
         found = read_deliveries(spark, write_files(tmp_path, files), "a int, b string", **limits)
     assert rows(found.records, delivery_name(), "record_no", "a", "b", by=DELIVERY_ORDER) == [
@@ -118,26 +120,45 @@ def test_runaway_quotes_are_set_aside_line_by_line_at_any_file_size(spark, tmp_p
         ("header.csv", 0, '"a,b'),
         ("header.csv", 0, "1,x"),
         ("last.csv", 1, '1,"open'),
-        *(("stray.csv", 1, line) for line in sorted(['1,"stray', *swallowed, '30,5"'])),
+        *(("stray.csv", 1, line) for line in sorted(['1,"stray', *swallowed, '30,5" pipe'])),
+        *(("wide.csv", 1, line) for line in sorted(['1,"stray', *swallowed, '30",5'])),
     ]
 
 
+@pytest.mark.parametrize("large_from", [10**9, 0], ids=["whole", "split"])
+def test_a_valid_record_is_never_set_aside_for_its_size(spark, tmp_path, large_from):
+    data = [("1", 'a "long",\r\n\n' * 50), ("2", "x" * 500), ("short\n" * 50,), ("4", "end")]
+    text = io.StringIO()
+    csv.writer(text).writerows([["a", "b"], *data])
+    folder = write_files(tmp_path, {"long.csv": text.getvalue()})
+    limits = {"large_file_bytes": large_from, "runaway_bytes": 100}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        records, malformed, _ = read_deliveries(spark, folder, "a string, b string", **limits)
+    assert rows(records, "a", "b", by=["record_no"]) == [(*row, None)[:2] for row in data]
+    assert malformed.isEmpty()
+
+
 def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
-    options = {"key": ["k", "n"], "version": ["n"], "compact_every": 3, "indexed": True}
+    options = {"key": ["k", "n"], "version": ["n"], "compact_every": 3, "range_width": 100}
     keyed = KeyedTable(spark, str(tmp_path), "k bigint, n bigint", **options)
     n = F.col("id")
     spread = spark.range(900).select(F.when(n % 3 == 0, 450).otherwise(n).alias("k"), n.alias("n"))
-    opened = []
-    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
-    with settings(spark, unmerged):
-        keyed.upsert(0, spread)
-        for batch_id in range(1, 7):
-            keyed.upsert(batch_id, table(spark, "k bigint, n bigint", [(1, -batch_id)]))
-            found = keyed.lookup(table(spark, "k bigint", [(1,), (-5,)]))
-            assert found.count() == batch_id + 1
-            opened.append(len(found.inputFiles()))
-    assert opened[2] == opened[5] == 1 and max(opened) <= 5 and len(keyed.read().inputFiles()) == 12
-    assert keyed.lookup(table(spark, "k bigint", [(450,)])).count() == 300
+    keyed.upsert(0, spread)
+    for batch_id in range(1, 7):
+        keyed.upsert(batch_id, table(spark, "k bigint, n bigint", [(1, -batch_id)]))
+        assert keyed.lookup(table(spark, "k bigint", [(1,), (-5,)])).count() == batch_id + 1
+
+    def spoil(ranges):
+        # Deliberately corrupted files, which would fail any lookup that opened them.
+        parts = list(tmp_path.glob(f"snapshots/batch-6/key_range={ranges}/*.parquet"))
+        assert parts and all(part.write_text("made-up damage") for part in parts)
+
+    spoil("[!4]")
+    found = keyed.lookup(table(spark, "k bigint", [(450,)]))
+    assert found.count() == 300
+    assert re.search(r"PartitionFilters: \[.*key_range#\w+ = 4", physical_plan(found))
+    spoil("4")
+    assert keyed.lookup(table(spark, "k bigint", [(-5,), (5000,)])).count() == 0
 
 
 def test_very_long_fields_are_read_whole(spark, tmp_path):

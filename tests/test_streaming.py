@@ -1,11 +1,8 @@
 import datetime as dt
 import os
-from contextlib import contextmanager
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from parcelworks.sources.batch_tables import BatchLog
 from parcelworks.sources.tables import SCHEMAS
 from parcelworks.streaming.feeds import (
     CompletionTimes,
@@ -18,9 +15,11 @@ from parcelworks.streaming.sales import LiveAreaPrices, PriceAlerts, ValuationFi
 from tests.helpers import (
     change,
     changes,
+    crash_after_writing,
     listings,
     on_day,
     rows,
+    run_command,
     settings,
     table,
     valuations,
@@ -37,21 +36,6 @@ def deliver(job, *batches):
         job.catch_up(reader.parquet(inbox))
 
 
-@contextmanager
-def crash_after_writing(monkeypatch, folder_name):
-    """Fail a batch once it has written to a table, before the stream has recorded it as done."""
-    append = BatchLog.append
-
-    def append_and_fail(log, batch_id, batch):
-        append(log, batch_id, batch)
-        if log.path.endswith(folder_name):
-            raise OSError("made-up failure for the test")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(BatchLog, "append", append_and_fail)
-        yield
-
-
 def test_file_intake_takes_each_name_once_even_across_a_crash(spark, tmp_path, monkeypatch):
     def arrive(files):
         header = "area_name_en,instance_date,property_type_en,property_sub_type_en,actual_worth\n"
@@ -91,6 +75,28 @@ def test_file_intake_splits_large_files_among_tasks(spark, tmp_path):
     assert rows(job.read(), *shown, by=shown) == expected
 
 
+def test_file_intake_lists_unread_files_once_across_restarts(spark, tmp_path, monkeypatch):
+    text = "area_name_en,instance_date,property_type_en,property_sub_type_en,actual_worth\n"
+    text += "Bay,2020-01-31,Unit,Flat,1"
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+
+    def arrive(files):
+        run_command(spark, "stream", write_files(inbox, files), folder, "--job", "valuation-files")
+
+    with crash_after_writing(monkeypatch, "unread_files"):
+        arrive({"a.csv": text, "_b.csv": text, "c.csv": text.replace(",", ";")})
+    arrive({"d.csv": text})
+    arrive({"may/.e.csv": text})
+    job = ValuationFileIntake(spark, str(folder))
+    unread = [(path.rpartition("/inbox/")[2], reason) for path, reason in rows(job.unread_files())]
+    assert sorted(unread) == [
+        ("_b.csv", "hidden_name"),
+        ("c.csv", "no_known_column"),
+        ("may/.e.csv", "hidden_name"),
+    ]
+    assert sorted(rows(job.read(), "file_name")) == ["a.csv", "d.csv"]
+
+
 def test_a_batch_repeated_after_a_crash_counts_once(spark, tmp_path, monkeypatch):
     job = LiveAreaPrices(spark, str(tmp_path))
     with crash_after_writing(monkeypatch, "snapshots"):
