@@ -3,18 +3,15 @@
 1. Each text becomes runs of windows that share their min-hashes; see ``compact_windows``.
 2. Every run is paired with the earliest run of its signature, so a passage that millions of
    documents have makes as many pairs, not their square.
-3. Paired intervals that lie along one diagonal are joined into candidates of a few kilobytes. Only
-   these excerpts are fetched, and exact Jaccard similarity verifies them.
-4. The earliest run may share no more than its minima with a window that another document has word
-   for word. Such windows are matched by their digests, so no exact repeat is lost.
-5. It may hide a near repeat in the same way. So an excerpt goes on to meet the other earlier
-   excerpts, block by block, until nothing more of it can be cut or none is left. Only those are
-   passed over that provably cannot add to its cuts; see ``PassageMatch.count_probes``.
+3. Paired intervals that lie along one diagonal, or overlap in both texts, are joined into
+   candidates. Only these excerpts are fetched, and ``passage_pairs`` verifies them exactly.
+4. Where more than two runs have a signature, the later ones have not met each other. What they can
+   still cut from one another is found by the longer keys of ``passage_crowds``.
 """
 
+import math
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,8 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.llm.passage_crowds import hidden_repeats
+from parcelworks.llm.passage_pairs import (
+    OWN,
+    SOURCE,
+    PassageMatch,
+    byte_ranges,
+    fetch_excerpts,
+    merged,
+    verified,
+    with_overlap_start,
+)
 from parcelworks.llm.texts import (
-    bounds_of,
     distinct,
     flat_map_texts,
     keyed_texts,
@@ -37,15 +44,6 @@ from parcelworks.llm.texts import (
 from parcelworks.workspace import SETTINGS, stored
 
 SIGNATURES = "signature long, doc_id long, span long, leading boolean"
-SHINGLES = "shingle long, doc_id long, excerpt_id long, min_shared int"
-VERDICT = (
-    "passages array<struct<start: int, end: int, similarity: double>>, "
-    "loose array<struct<digest: long, start: int, end: int, covered: boolean>>"
-)
-
-# The two excerpts of a candidate, each a range of bytes in a document.
-_OWN = ["doc_id", "start", "end"]
-_SOURCE = ["source_id", "source_start", "source_end"]
 
 # Equal tokens are ordered by a shuffled position, which keeps a repetitive text's tree shallow.
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -55,10 +53,6 @@ _UNSHUFFLE = np.uint64(pow(0x9E3779B1, -1, 2**32))
 # Runs are joined if they start in one page of the text, on diagonals in one lane. Both are bytes.
 _PAGE, _LANE = 4096, 1024
 
-# An excerpt first meets about this many holders of a shingle, and each time this many times more.
-_BLOCK = 8
-
-_ALIGNMENT = np.dtype([("first", np.int64), ("last", np.int64), ("similarity", np.float64)])
 _CLEANED = (
     "n_removed_chars long, "
     "passages array<struct<start: int, end: int, source_ids: array<long>, similarity: double>>, "
@@ -66,7 +60,7 @@ _CLEANED = (
 )
 
 
-# Min-hash signatures of all windows of a text, and the check of one candidate pair of passages.
+# Min-hash signatures of all windows of a text.
 #
 # The tokens are word shingles. In the Cartesian tree over their hash values, a node is the minimum
 # of its subtree, so all subsequences of that subtree which include it share one min-hash. That
@@ -96,50 +90,40 @@ def compact_windows(
     return root, np.maximum(left, root - width + 1), np.minimum(root, right - width)
 
 
-@dataclass(frozen=True)
-class PassageMatch:
-    """When a passage repeats another, and how closely the search looks.
-
-    It does if it has at least ``min_words`` words and their sets of ``shingle_words`` words have a
-    Jaccard similarity of ``threshold``. Two windows are candidates if they agree on all the
-    ``band_hashes`` min-hashes of one of the ``bands``: equal ones always, and with the defaults
-    95 % of those right at the threshold. A longer passage has a chance with each of its windows.
-    """
-
-    min_words: int = 50
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 3
-    band_hashes: int = 2
+def _band_runs(tokens: np.ndarray, bounds: np.ndarray, band: int, match: PassageMatch) -> tuple:
+    """Intersect the trees' intervals; give each run's signature and first and last start."""
+    seeds = range(band * match.band_hashes, (band + 1) * match.band_hashes)
+    trees = [compact_windows(scramble(tokens, seed), bounds, match.width) for seed in seeds]
+    first = distinct(np.concatenate([firsts for _, firsts, _ in trees]))
+    last = distinct(np.concatenate([lasts for _, _, lasts in trees]))
+    signature = np.zeros(len(first), np.uint64)
+    for roots, firsts, _ in trees:
+        minima = tokens[roots[firsts.searchsorted(first, "right") - 1]]
+        signature = scramble(signature ^ minima, band)
+    goes_on = np.zeros(len(first) + 1, bool)
+    goes_on[1:-1] = (signature[1:] == signature[:-1]) & (first[1:] == last[:-1] + 1)
+    return signature[~goes_on[:-1]], first[~goes_on[:-1]], last[~goes_on[1:]]
 
-    def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.min_words and 0 < self.threshold <= 1):
-            raise ValueError("a shingle must fit a passage, and threshold lie between 0 and 1")
 
-    @property
-    def width(self) -> int:
-        """The number of shingles in a window of ``min_words`` words."""
-        return self.min_words - self.shingle_words + 1
+def _signature_runs(texts: DataFrame, match: PassageMatch) -> DataFrame:
+    """Join the start intervals of each band's compact windows into runs with one signature.
 
-    @property
-    def longest_gap(self) -> float:
-        """How far apart two consecutive shared shingles of one passage may lie."""
-        return (1 - self.threshold) * self.width + 1
-
-    def signatures(self, batch: pa.RecordBatch) -> dict:
-        """Join the start intervals of each band's compact windows into runs with one signature.
+    ``span`` packs a run's first byte and its length into one long. It takes in as many more words
+    on each side as a window may lack, for the ends of a passage whose last windows did not match.
+    A run is ``leading`` if it is its text's first with that signature.
+    """
+    margin = math.ceil((1 - match.threshold) * match.width)
 
-        ``span`` packs a run's first byte and its length into one long. A run is ``leading`` if it
-        is its text's first with that signature.
-        """
+    def signatures(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"])
-        tokens = words.shingle_hashes(self.shingle_words)
-        bounds = words.shingle_bounds(self.shingle_words)
-        runs = [self._band_runs(tokens, bounds, band) for band in range(self.bands)]
+        tokens = words.shingle_hashes(match.shingle_words)
+        bounds = words.shingle_bounds(match.shingle_words)
+        runs = [_band_runs(tokens, bounds, band, match) for band in range(match.bands)]
         signature, first, last = map(np.concatenate, zip(*runs))
         owners = bounds.searchsorted(first, "right") - 1
         to_word = (words.bounds - bounds)[owners]
-        start, end = words.starts[first + to_word], words.ends[last + to_word + self.min_words - 1]
+        stops = last + to_word + match.min_words
+        start, end = byte_ranges(words, owners, first + to_word - margin, stops + margin)
         leading = np.zeros(len(first), bool)
         leading[np.unique(signature + owners.astype(np.uint64), return_index=True)[1]] = True
         return {
@@ -149,172 +133,7 @@ class PassageMatch:
             "leading": leading,
         }
 
-    def _band_runs(self, tokens: np.ndarray, bounds: np.ndarray, band: int) -> tuple:
-        """Intersect the trees' intervals; give each run's signature and first and last start."""
-        seeds = range(band * self.band_hashes, (band + 1) * self.band_hashes)
-        trees = [compact_windows(scramble(tokens, seed), bounds, self.width) for seed in seeds]
-        first = distinct(np.concatenate([firsts for _, firsts, _ in trees]))
-        last = distinct(np.concatenate([lasts for _, _, lasts in trees]))
-        signature = np.zeros(len(first), np.uint64)
-        for roots, firsts, _ in trees:
-            minima = tokens[roots[firsts.searchsorted(first, "right") - 1]]
-            signature = scramble(signature ^ minima, band)
-        goes_on = np.zeros(len(first) + 1, bool)
-        goes_on[1:-1] = (signature[1:] == signature[:-1]) & (first[1:] == last[:-1] + 1)
-        return signature[~goes_on[:-1]], first[~goes_on[:-1]], last[~goes_on[1:]]
-
-    def verify(self, excerpts: pa.Array, sources: pa.Array) -> pa.StructArray:
-        """Find the ``passages`` of each excerpt that repeat its source, which may be null.
-
-        Windows that the source lacks word for word are ``loose``: another document may have them.
-        They are ``covered`` if they lie in one of the passages. Offsets are bytes of the excerpt.
-        """
-        n_pairs, width = len(excerpts), self.width
-        words = split_words(pa.concat_arrays([excerpts, sources]))
-        ids = words.shingle_ids(self.shingle_words)
-        bounds = words.shingle_bounds(self.shingle_words)
-        first_words = words.shingle_starts(self.shingle_words)
-        starts, ends = words.starts[first_words], words.ends[first_words + self.shingle_words - 1]
-        owners = np.repeat(np.arange(2 * n_pairs), np.diff(bounds))
-        pairs, middle = owners % n_pairs, bounds[n_pairs]
-
-        # Tagged with its pair, each shingle finds its first occurrence in its own source.
-        tagged = pa.array(pairs << 32 | ids)
-        matches = pc.index_in(tagged[:middle], tagged[middle:]).fill_null(-1).to_numpy()
-        own = np.flatnonzero(matches >= 0)
-        shared = np.column_stack([own, middle + matches[own]])
-        aligned = list(self._alignments(ids, bounds, owners, shared))
-        is_covered = np.zeros(middle, bool)
-        for first, last, _ in aligned:
-            is_covered[first : last - width + 2] = True
-
-        hashes = words.shingle_hashes(self.shingle_words)
-        sums = np.append(np.uint64(0), hashes.cumsum())
-        digests = (sums[width:] - sums[:-width]).view(np.int64)
-        windows = np.flatnonzero(np.arange(len(ids)) + width <= bounds[owners + 1])
-        tagged = digests[windows] + pairs[windows]
-        windows = windows[windows < middle]
-        is_copy = pc.is_in(pa.array(tagged[: len(windows)]), pa.array(tagged[len(windows) :]))
-        is_copy = is_copy.to_numpy(zero_copy_only=False)
-        copies = [(at, at + width - 1, 1.0) for at in windows[is_copy & ~is_covered[windows]]]
-
-        found = np.array(sorted(aligned + copies), _ALIGNMENT)
-        first, last, loose = found["first"], found["last"], windows[~is_copy]
-        passages = structs(start=starts[first], end=ends[last], similarity=found["similarity"])
-        unmatched = structs(
-            digest=digests[loose],
-            start=starts[loose],
-            end=ends[loose + width - 1],
-            covered=is_covered[loose],
-        )
-        return structs(
-            passages=lists(first.searchsorted(bounds[: n_pairs + 1]), passages),
-            loose=lists(loose.searchsorted(bounds[: n_pairs + 1]), unmatched),
-        )
-
-    def _alignments(
-        self, ids: np.ndarray, bounds: np.ndarray, owners: np.ndarray, shared: np.ndarray
-    ) -> Iterator[tuple[int, int, float]]:
-        """Give the first and last shingle and the exact similarity of each repeated passage.
-
-        ``shared`` pairs shingles of the excerpts with equal ones of their sources. A chain of them
-        ends where more are missing than a window could spare. One that is not similar enough is
-        cut at its widest gap, and both parts are tried.
-        """
-        breaks = (np.diff(shared[:, 0]) > self.longest_gap) | (np.diff(owners[shared[:, 0]]) > 0)
-        chains = np.split(shared, np.flatnonzero(breaks) + 1)
-        while chains:
-            chain = chains.pop()
-            if not len(chain) or chain[-1, 0] - chain[0, 0] + 1 < self.width:
-                continue
-            (first, low), (last, high) = chain[0].tolist(), chain[-1].tolist()
-            if np.array_equal(ids[first : last + 1], ids[low : high + 1]):
-                yield first, last, 1.0
-                continue
-            source, low, high = owners[low], chain[:, 1].min(), chain[:, 1].max()
-            high = max(high, min(low + self.width, bounds[source + 1]) - 1)
-            low = min(low, max(high - self.width + 1, bounds[source]))
-            union = len(distinct(np.append(ids[first : last + 1], ids[low : high + 1])))
-            common = len(distinct(ids[chain[:, 0]]))
-            if common >= self.threshold * union - 1e-9:
-                yield first, last, common / union
-            elif len(chain) > 1:
-                chains += np.split(chain, [np.abs(np.diff(chain, axis=0)).sum(axis=1).argmax() + 1])
-
-    def shingles(self, batch: pa.RecordBatch) -> dict:
-        """Give each excerpt's distinct shingles. Any match shares ``min_shared`` of them."""
-        words = split_words(batch["text"])
-        hashes = words.shingle_hashes(self.shingle_words).view(np.int64)
-        sizes = np.diff(words.shingle_bounds(self.shingle_words))
-        owners = np.repeat(np.arange(len(batch)), sizes)
-        firsts = np.sort(np.unique(hashes + owners, return_index=True)[1])
-        owners = owners[firsts]
-        n_repeated = sizes - np.bincount(owners, minlength=len(batch))
-        min_shared = np.ceil(self.threshold * (self.width - n_repeated) - 1e-9).astype(np.int32)
-        return {
-            "shingle": hashes[firsts],
-            "doc_id": batch["doc_id"].take(owners),
-            "excerpt_id": batch["excerpt_id"].take(owners),
-            "min_shared": min_shared[owners],
-        }
-
-    def count_probes(self, excerpts: pa.Array, known: pa.ListArray, cuts: pa.ListArray) -> pa.Array:
-        """Count how many of each excerpt's first ``known`` shingles must be looked up.
-
-        ``known`` lists all its shingles that a source may have, and ``cuts`` the sorted byte ranges
-        that are cut already. This is a prefix filter: a source that lacks all the counted shingles
-        cannot cut another byte, even if it has all the others. With 0, the excerpt is settled.
-        """
-        words, rows = split_words(excerpts), np.arange(len(excerpts))
-        owners = np.repeat(rows, np.diff(words.shingle_bounds(self.shingle_words)))
-        first_words = words.shingle_starts(self.shingle_words)
-        starts = owners << 32 | words.starts[first_words]
-        ends = owners << 32 | words.ends[first_words + self.shingle_words - 1]
-
-        # Each shingle's place in its excerpt's list, negative if it is not known.
-        tagged = words.shingle_hashes(self.shingle_words).view(np.int64) + owners
-        n_known = pc.list_value_length(known).to_numpy()
-        listed = pa.array(known.flatten().to_numpy() + np.repeat(rows, n_known))
-        places = pc.index_in(tagged, listed).fill_null(-1).to_numpy() - bounds_of(n_known)[owners]
-        is_first = np.zeros(len(tagged), bool)
-        is_first[np.unique(tagged, return_index=True)[1]] = True
-
-        # From each shingle, a new passage must reach a window's length and past what is cut.
-        cut_rows = np.repeat(rows, pc.list_value_length(cuts).to_numpy())
-        cut_starts, cut_ends = (
-            np.append(-1, cut_rows << 32 | edge.to_numpy()) for edge in cuts.flatten().flatten()
-        )
-        cut_ends = np.maximum.accumulate(cut_ends)
-        closes = np.append(cut_starts[1:] > cut_ends[:-1], True)
-        merged_ends = cut_ends[closes][closes.cumsum() - closes]
-        cut_until = merged_ends[cut_starts.searchsorted(starts, "right") - 1]
-        window_lasts = np.arange(len(tagged)) + self.width - 1
-        min_last = np.maximum(window_lasts, ends.searchsorted(cut_until, "right"))
-
-        low, high = np.zeros_like(n_known), n_known
-        while (low < high).any():
-            middle = (low + high) // 2
-            firsts = self._possible_starts(places >= middle[owners], is_first, owners, min_last)
-            too_few = np.bincount(owners[firsts], minlength=len(rows)) > 0
-            low, high = np.where(too_few, middle + 1, low), np.where(too_few, high, middle)
-        return pa.array(low)
-
-    def _possible_starts(
-        self, is_shared: np.ndarray, is_first: np.ndarray, owners: np.ndarray, min_last: np.ndarray
-    ) -> np.ndarray:
-        """Give the shingles from which a passage could extend to their ``min_last`` or further.
-
-        Its ends lie in one chain of shared shingles. Every shingle earns it ``1 - threshold`` and
-        every distinct missing one costs 1; with a negative balance, it cannot be similar enough.
-        """
-        shared = np.flatnonzero(is_shared)
-        breaks = np.ones(len(shared), bool)
-        breaks[1:] = (np.diff(shared) > self.longest_gap) | (np.diff(owners[shared]) > 0)
-        missing = np.cumsum(is_first & ~is_shared)[shared]
-        # A break costs more than any chain can earn.
-        balance = (1 - self.threshold) * shared - missing - breaks.cumsum() * len(owners)
-        best_ahead = np.append(np.maximum.accumulate(balance[::-1])[::-1], -np.inf)
-        return shared[best_ahead[shared.searchsorted(min_last[shared])] >= balance - 1e-3]
+    return flat_map_texts(texts.select("doc_id", "text"), signatures, SIGNATURES)
 
 
 def _unpacked(span: str) -> tuple[Column, Column]:
@@ -324,173 +143,48 @@ def _unpacked(span: str) -> tuple[Column, Column]:
 
 
 def _candidates(texts: DataFrame, match: PassageMatch) -> DataFrame:
-    """Give byte ranges ``doc_id, start, end`` that may repeat ``source_id, source_start, ...``."""
-    runs = stored(flat_map_texts(texts.select("doc_id", "text"), match.signatures, SIGNATURES))
-    earliest = (
-        runs.where(F.col("leading"))
-        .groupBy("signature")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("span", "doc_id").alias("source_span"),
-            F.count("*").alias("holders"),
-        )
-        .where(F.col("holders") > 1)
-    )
-    (start, end), (source_start, source_end) = _unpacked("span"), _unpacked("source_span")
-    page, lane = F.floor(start / _PAGE), F.round((start - source_start) / _LANE)
-    return stored(
-        runs.join(stored(earliest.drop("holders")).hint("shuffle_hash"), "signature")
-        .where((F.col("doc_id") != F.col("source_id")) | (F.col("span") != F.col("source_span")))
-        .groupBy("doc_id", "source_id", page.alias("page"), lane.cast("int").alias("lane"))
-        .agg(
-            F.min(start).alias("start"),
-            F.max(end).alias("end"),
-            F.min(source_start).alias("source_start"),
-            F.max(source_end).alias("source_end"),
-        )
-        .drop("page", "lane")
-    )
-
+    """Give byte ranges ``doc_id, start, end`` that may repeat ``source_id, source_start, ...``.
 
-def _excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each distinct excerpt once, however many candidates name it."""
-    length = F.col("end") - F.col("start")
-    excerpt = F.substring(F.col("text").cast("binary"), F.col("start") + 1, length)
-    wanted = candidates.select(_OWN).union(candidates.select(_SOURCE)).distinct()
-    # Hashing the narrow side spares the texts a sort.
-    return stored(
-        texts.join(stored(wanted).hint("shuffle_hash"), "doc_id")
-        .select(*_OWN, "key", excerpt.alias("excerpt"))
-        .distinct()
-    )
-
-
-def _verified(candidates: DataFrame, excerpts: DataFrame, match: PassageMatch) -> DataFrame:
-    """Compare each candidate's own excerpt, from ``origin`` to ``stop``, with its source's."""
-    sources = excerpts.drop("key").toDF(*_SOURCE, "source")
-    other = F.when(F.col("doc_id") != F.col("source_id"), F.col("source"))
-    return (
-        candidates.join(sources, _SOURCE)
-        .join(excerpts, _OWN)
-        .withColumn("verdict", per_text(match.verify, VERDICT)("excerpt", other))
-        .withColumnsRenamed({"start": "origin", "end": "stop"})
-        .select("doc_id", "key", "source_id", "origin", "stop", "verdict.*")
-    )
-
-
-def _matchable(excerpts: DataFrame, match: PassageMatch) -> DataFrame:
-    """Keep the excerpts that share enough with the others, and list that ``shared``, rarest first.
-
-    Of identical excerpts, those of the earliest document stay. The others are exact repeats.
+    A candidate is ``crowded`` if one of its signatures has further runs.
     """
-    excerpts = excerpts.withColumns(
-        {"excerpt_id": F.xxhash64("key", "start", "end"), "digest": F.xxhash64("excerpt")}
-    )
-    earliest = stored(excerpts.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    originals = stored(excerpts.join(earliest, ["digest", "doc_id"], "left_semi").drop("digest"))
-    texts = originals.select("doc_id", "excerpt_id", F.col("excerpt").alias("text"))
-    shingles = flat_map_texts(texts, match.shingles, SHINGLES)
-    recurring = stored(
-        shingles.groupBy("shingle")
-        .agg(
-            F.count("*").alias("holders"),
-            F.min("doc_id").alias("first_id"),
-            F.max("doc_id").alias("last_id"),
-        )
-        .where(F.col("first_id") < F.col("last_id"))
-        .drop("last_id")
+    runs = stored(_signature_runs(texts, match))
+    holders = runs.groupBy("signature").agg(
+        F.min("doc_id").alias("source_id"),
+        F.max("doc_id").alias("last_id"),
+        F.min_by("span", F.when(F.col("leading"), F.col("doc_id"))).alias("source_span"),
+        (F.count("*") > 2).alias("crowded"),
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "first_id")))
-    return stored(
-        shingles.join(recurring, "shingle")
-        .groupBy("excerpt_id", "min_shared")
-        .agg(rarest_first.alias("shared"))
-        .where(F.size("shared") >= F.col("min_shared"))
-        .join(originals, "excerpt_id")
-        .drop("min_shared")
-    )
-
-
-def _with_hidden_repeats(repeats: DataFrame, pool: DataFrame, match: PassageMatch) -> DataFrame:
-    """Add to ``repeats`` all that the excerpts of ``pool`` can still cut from one another.
-
-    A hash gives each holder of a shingle its turn. Every round takes a larger block of turns and
-    drops the excerpts that are settled, so a much repeated passage does not pair all its holders.
-    """
-    excerpts = pool.select(*_OWN, "key", "excerpt")
-    turn = F.shiftrightunsigned("excerpt_id", 32) / 2**32 * F.col("holders")
-    sources = (
-        pool.select(*_OWN, "excerpt_id", F.inline("shared"))
-        .select(*_OWN, "shingle", turn)
-        .toDF(*_SOURCE, "shingle", "turn")
+    earliest = stored(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
+    (start, end), (source_start, source_end) = _unpacked("span"), _unpacked("source_span")
+    page, lane = F.floor(start / _PAGE), F.round((start - source_start) / _LANE)
+    documents = ["doc_id", "source_id"]
+    of_source = (
+        F.min("source_start").alias("source_start"),
+        F.max("source_end").alias("source_end"),
+        F.bool_or("crowded").alias("crowded"),
     )
-    no_cuts = F.array().cast("array<struct<start: int, end: int>>")
-    known = F.filter("shared", lambda shingle: shingle["first_id"] < F.col("doc_id"))
-    pending = pool.withColumns({"known": known, "cuts": no_cuts}).drop("shared")
-
-    in_excerpt = F.struct(
-        F.greatest(F.col("cut_start") - F.col("start"), F.lit(0)).alias("start"),
-        (F.col("cut_end") - F.col("start")).alias("end"),
+    cells = (
+        runs.join(earliest.hint("shuffle_hash"), "signature")
+        .where((F.col("doc_id") != F.col("source_id")) | (F.col("span") != F.col("source_span")))
+        .withColumns({"source_start": source_start, "source_end": source_end})
+        .groupBy(*documents, page.alias("page"), lane.cast("int").alias("lane"))
+        .agg(F.min(start).alias("start"), F.max(end).alias("end"), *of_source)
     )
-    in_text = {edge: F.col("origin") + F.col(edge) for edge in ("start", "end")}
-    n_probes = per_text(match.count_probes, "int")("excerpt", "known.shingle", "cuts")
-    found, tried = repeats, 0
-    while True:
-        new_cuts = (
-            found.select("key", F.col("start").alias("cut_start"), F.col("end").alias("cut_end"))
-            .join(pending, "key")
-            .where((F.col("cut_start") < F.col("end")) & (F.col("cut_end") > F.col("start")))
-            .groupBy("excerpt_id")
-            .agg(F.collect_set(in_excerpt).alias("new_cuts"))
-        )
-        pending = stored(
-            pending.join(new_cuts, "excerpt_id", "left")
-            .withColumn("cuts", F.sort_array(F.concat("cuts", F.coalesce("new_cuts", no_cuts))))
-            .withColumn("probes", F.slice("known", 1, n_probes))
-            .where(F.array_max("probes.holders") > tried)
-            .drop("new_cuts")
-        )
-        if pending.isEmpty():
-            return repeats
-
-        until = max(tried, 1) * _BLOCK
-        block = sources.where((F.col("turn") >= tried) & (F.col("turn") < until))
-        candidates = stored(
-            pending.select(*_OWN, F.explode("probes.shingle").alias("shingle"))
-            .join(block, "shingle")
-            .where(F.col("source_id") < F.col("doc_id"))
-            .select(*_OWN, *_SOURCE)
-            .distinct()
-        )
-        found = stored(
-            _verified(candidates, excerpts, match)
-            .select("key", "source_id", "origin", F.inline("passages"))
-            .withColumns(in_text)
-        )
-        repeats, tried = repeats.union(found), until
+    cells = with_overlap_start(cells, documents, "source_start", "source_end", "stretch")
+    return stored(merged(cells, [*documents, "stretch"], *of_source).drop("stretch"))
 
 
 def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
     """Give the byte ranges that repeat an earlier document. They may overlap."""
     candidates = _candidates(texts, match)
-    excerpts = _excerpts(candidates, texts)
-    verified = stored(_verified(candidates, excerpts, match))
-    passages = verified.select("key", "source_id", "origin", F.inline("passages"))
-    loose = verified.select("doc_id", "key", "origin", F.inline("loose"))
-    holders = loose.groupBy("digest").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    )
-    copies = (
-        loose.where(~F.col("covered"))
-        .join(stored(holders.where(F.col("source_id") < F.col("last_id"))), "digest")
-        .where(F.col("source_id") < F.col("doc_id"))
-        .withColumn("similarity", F.lit(1.0))
-    )
-    in_text = {edge: F.col("origin") + F.col(edge) for edge in ("start", "end")}
-    repeats = stored(passages.union(copies.select(passages.columns)).withColumns(in_text))
-    # Every run but the earliest of its signature lies in the own excerpt of a candidate.
-    pool = _matchable(excerpts.join(candidates, _OWN, "left_semi"), match)
-    return _with_hidden_repeats(repeats, pool, match)
+    sides = candidates.select(*OWN, "crowded").union(candidates.select(*SOURCE, "crowded"))
+    regions = merged(sides.distinct(), ["doc_id"], F.bool_or("crowded").alias("crowded"))
+    crowded = stored(regions.where(F.col("crowded")).select(OWN))
+    pairs = candidates.where(F.col("doc_id") != F.col("source_id"))
+    excerpts = fetch_excerpts(pairs.select(OWN).union(pairs.select(SOURCE)).union(crowded), texts)
+    found = verified(pairs, excerpts, match)
+    hidden = hidden_repeats(excerpts.join(crowded, OWN, "left_semi"), found, match)
+    return reduce(DataFrame.union, hidden, found)
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
@@ -536,7 +230,8 @@ def cut_repeated_passages(docs: DataFrame, match: PassageMatch = PassageMatch())
 
     Repeats within one document stay. Rows with the same id count as one document, so they never
     cut each other, and repeated rows get equal results. A row with a null id or text is left as it
-    is and is no source. No documents give no rows.
+    is and is no source. Other columns are ignored, whatever they are called, and no documents give
+    no rows.
     """
     texts = keyed_texts(docs)
     repeats = _repeats(texts.dropna(), match)

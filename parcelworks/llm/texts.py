@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from parcelworks.workspace import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Texts are worked on in slices of about this size. A longer text is a slice of its own.
 SLICE_BYTES = 2**21
 _OUTPUT_ROWS = 10_000
+_TEXT_TYPES = pa.string(), pa.binary(), pa.large_string(), pa.large_binary()
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -61,13 +64,32 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def hashed_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """Keep the ``size`` rows with the smallest ``lot``, a 64-bit hash; ties go by their values.
+
+    A plain top-k would send that many rows from every partition to one task. So a histogram of the
+    hashes' leading bits first finds the bound below which enough of them lie.
+    """
+    rows, level = stored(rows), F.floor(F.log2(lot.cast("double") + 2.0**63 + 1))
+    return first_rows(rows, level, [lot, *rows.columns], size)
+
+
+def first_rows(rows: DataFrame, level: Column, order: list[Column | str], size: int) -> DataFrame:
+    """Keep the first ``size`` rows in ``order``, with which the few values of ``level`` rise."""
+    histogram = sorted(rows.groupBy(level).count().collect())
+    reached = zip(histogram, accumulate(count for _, count in histogram))
+    last = next((value for (value, _), total in reached if total >= size), None)
+    return (rows if last is None else rows.where(level <= last)).orderBy(*order).limit(size)
+
+
 # Running NumPy code inside tasks on pieces of bounded size.
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+def _slices(*columns: pa.Array) -> Iterator[slice]:
+    texts = (column for column in columns if column.type in _TEXT_TYPES)
+    sizes = sum(pc.fill_null(pc.binary_length(text), 0).to_numpy() for text in texts)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
 def per_text(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
@@ -78,7 +100,7 @@ def per_text(function: Callable[..., pa.Array], returns: str) -> Callable[..., C
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[part] for column in columns)) for part in _slices(columns[0]))
+        parts = (function(*(column[part] for column in columns)) for part in _slices(*columns))
         return pa.concat_arrays([part.cast(kind) for part in parts])
 
     apply.__name__ = function.__name__

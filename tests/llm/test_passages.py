@@ -1,4 +1,6 @@
 import random
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -6,12 +8,48 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelworks.llm.passages import PassageMatch, compact_windows, cut_repeated_passages
-from parcelworks.llm.texts import bounds_of, scramble, split_words
+from parcelworks.llm import passage_crowds, passages
+from parcelworks.llm.passage_pairs import PassageMatch, verified
+from parcelworks.llm.passages import compact_windows, cut_repeated_passages
+from parcelworks.llm.texts import bounds_of, scramble
 from tests.llm import corpus
 from tests.llm.corpus import by_id, edited, in_order, prose, runs_of, table, text, words_of
 
 EXCERPTS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=30).map(b" ".join)
+# Each edit says where it is, how many words it takes out and how many it puts in.
+EDITS = st.lists(st.tuples(st.integers(0, 120), st.integers(0, 9), st.integers(0, 9)), max_size=3)
+
+
+def with_edits(words, edits):
+    for number, (place, n_out, n_in) in enumerate(edits):
+        words = words[:place] + [f"new{number}.{i}" for i in range(n_in)] + words[place + n_out :]
+    return words
+
+
+def amid_prose(bodies, n_words=30):
+    return [text(prose(i, n_words), body, prose(f"after {i}", 30)) for i, body in enumerate(bodies)]
+
+
+def repeated_places(words, source, max_runs=5):
+    """By brute force, the words of all repeats that join up to ``max_runs`` runs of shared text."""
+    own, theirs, places, found = runs_of(words, 5), runs_of(source, 5), defaultdict(list), set()
+    for place, shingle in enumerate(theirs):
+        places[shingle].append(place)
+    stretches = groupby(range(len(own)), lambda place: own[place] in places)
+    runs = [list(run) for is_shared, run in stretches if is_shared]
+    for number, (first, *_) in enumerate(runs):
+        for *_, last in runs[number : number + max_runs]:
+            mine = set(own[first : last + 1])
+            ends = [(a, b) for a in places[own[first]] for b in places[own[last]] if b - a >= 45]
+            others = (set(theirs[a : b + 1]) for a, b in ends)
+            if last - first >= 45 and any(5 * len(mine & o) >= 4 * len(mine | o) for o in others):
+                found.update(range(first, last + 5))
+    return found
+
+
+def cut_places(body, row):
+    edges = ([len(words_of(body[:edge])) for edge in (p.start, p.end)] for p in row.passages)
+    return {place for first, stop in edges for place in range(first, stop)}
 
 
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), max_size=4), st.integers(1, 8))
@@ -118,25 +156,114 @@ def test_a_near_repeat_is_found_behind_hundreds_of_dissimilar_holders(spark):
     assert [(row.doc_id, p.source_ids) for row in found for p in row.passages] == [(301, [300])]
 
 
-@given(EXCERPTS, EXCERPTS, st.lists(st.tuples(st.integers(0, 60), st.integers(1, 30)), max_size=3))
+@given(st.integers(50, 130), EDITS)
+@settings(deadline=None, max_examples=300)
+def test_a_pair_is_verified_as_by_brute_force(n_words, edits):
+    source = prose("source", n_words)
+    body = text(with_edits(source, edits))
+    (found,) = PassageMatch().verify(pa.array([body]), pa.array([text(source)])).to_pylist()
+    edges = ([len(body[: p[edge]].split()) for edge in ("start", "end")] for p in found)
+    cut = {place for first, stop in edges for place in range(first, stop)}
+    assert cut >= repeated_places(body.split(), source)
+    others = [set(runs_of(source[a:b], 5)) for b in range(n_words + 1) for a in range(b - 49)]
+    for passage in found:
+        mine = corpus.shingles_of(body[passage["start"] : passage["end"]])
+        best = max(len(mine & other) / len(mine | other) for other in others if mine & other)
+        assert 0.8 <= passage["similarity"] <= best
+
+
+@pytest.mark.parametrize("match", [PassageMatch(), PassageMatch(12, 0.6, shingle_words=3)])
+@given(st.integers(12, 130), EDITS, st.lists(st.integers(0, 900), max_size=2))
 @settings(deadline=None, max_examples=300)
-def test_a_source_that_cuts_more_has_one_of_the_probes(excerpt, source, pieces):
-    match = PassageMatch(min_words=6, shingle_words=3, threshold=0.6)
-    excerpts, sources = pa.array([excerpt]), pa.array([source])
+def test_a_source_that_cuts_more_has_one_of_the_probes(match, n_words, edits, cut_starts):
+    source = text(prose("source", n_words))
+    excerpt = text(with_edits(source.split(), edits))
+    cuts = [(start, start + 100) for start in cut_starts]
+    ranges = pa.array([cuts], pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
     own, theirs = (
-        split_words(side).shingle_hashes(3).view(np.int64).tolist() for side in (excerpts, sources)
+        passage_crowds._Excerpts(pa.array([side]), pa.array([0]), ranges, match)
+        for side in (excerpt, source)
+    )
+    seed_size, min_seeds = passage_crowds.seed_bounds(match)
+    (own_shingles, own_seeds), (shingles, seeds) = (
+        [set(side.runs(size)[1].tolist()) for size in (1, seed_size)] for side in (own, theirs)
     )
-    # The source's shingles come last, which is the hardest order for the filter.
-    known = sorted(set(own), key=lambda shingle: shingle in theirs)
-    cuts = sorted((start, start + length) for start, length in pieces)
-    ranges = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    (n_probes,) = match.count_probes(
-        excerpts, pa.array([known], pa.list_(pa.int64())), pa.array([cuts], ranges)
-    ).to_pylist()
-    passages = match.verify(excerpts, sources)[0].as_py()["passages"]
-    repeated = {byte for p in passages for byte in range(p["start"], p["end"])}
-    if repeated - {byte for start, end in cuts for byte in range(start, end)}:
-        assert set(known[:n_probes]) & set(theirs)
+    # The source's tokens come last, which is the hardest order for the filter.
+    known = sorted(own_shingles | own_seeds, key=(shingles | seeds).__contains__)
+    (probes,) = own.probes(pa.array([known], pa.list_(pa.int64()))).to_pylist()
+    for passage in match.verify(pa.array([excerpt]), pa.array([source]))[0].as_py():
+        assert len(own_seeds & seeds) >= min_seeds
+        if all(end <= passage["start"] or passage["end"] <= start for start, end in cuts):
+            assert {known[place] for place in probes} & (shingles | seeds)
+
+
+def test_repeats_are_found_across_insertions_deletions_and_clustered_edits(spark):
+    kinds = {
+        "six inserted": (90, [(45, 0, 6)]),
+        "twelve inserted": (98, [(49, 0, 12)]),
+        "eight deleted": (98, [(45, 8, 0)]),
+        "two changed": (96, [(45, 1, 1), (50, 1, 1)]),
+        "six replaced": (95, [(45, 6, 6)]),
+        "short tail": (100, [(80, 3, 3)]),
+    }
+    cases = [(kind, prose(f"{kind} {i}", kinds[kind][0])) for kind in kinds for i in range(60)]
+    # So many words come first that about every other passage crosses the end of a page.
+    bodies = (body for kind, old in cases for body in (old, with_edits(old, kinds[kind][1])))
+    texts, caught = amid_prose(bodies, 620), Counter()
+    found = by_id(cut_repeated_passages(table(spark, enumerate(texts))))
+    for (kind, _), later in zip(cases, range(1, len(texts), 2)):
+        expected = repeated_places(texts[later].split(), texts[later - 1].split())
+        cut = cut_places(texts[later], found[later])
+        assert len(expected) >= 90 and cut <= expected and not found[later - 1].passages
+        caught[kind] += cut == expected
+    assert all(caught[kind] >= 0.9 * 60 for kind in kinds), caught
+
+
+def test_a_passage_with_its_halves_swapped_is_a_repeat():
+    words = prose("halves", 56)
+    found = PassageMatch().verify(pa.array([text(words[28:], words[:28])]), pa.array([text(words)]))
+    assert found.to_pylist() == [[{"start": 0, "end": len(text(words)), "similarity": 48 / 56}]]
+
+
+def test_filled_in_forms_are_not_verified_pair_by_pair(spark, monkeypatch):
+    def counting(candidates, *arguments):
+        n_verified[-1] += candidates.count()
+        return verified(candidates, *arguments)
+
+    for module in (passages, passage_crowds):
+        monkeypatch.setattr(module, "verified", counting)
+    rng, form, n_verified = random.Random(4), prose("form", 72), []
+    forms = [
+        [word if place % 9 != 8 else f"value{rng.randrange(30)}" for place, word in enumerate(form)]
+        for _ in range(3200)
+    ]
+    for n_forms in (800, 3200):
+        n_verified.append(0)
+        bodies = forms[:n_forms] + [edited(words, 35) for words in forms[700:800]]
+        found = by_id(cut_repeated_passages(table(spark, enumerate(map(text, bodies)))))
+        assert all(found[doc_id].passages for doc_id in range(n_forms, n_forms + 100))
+    assert n_verified[1] < 5 * n_verified[0] < 5 * 20 * 800
+
+
+def test_recall_on_the_sample_documents(spark, typical_market):
+    docs = spark.read.parquet(f"{typical_market}/documents.parquet")
+    texts, found = dict(docs.select("doc_id", "text").collect()), by_id(cut_repeated_passages(docs))
+    holders, windows, near, exact, cut = defaultdict(list), set(), set(), set(), set()
+    for doc_id, body in sorted(texts.items()):
+        words = words_of(body)
+        shingles, own_windows = set(runs_of(words, 5)), runs_of(words, 50)
+        shared = Counter(holder for shingle in shingles for holder in holders[shingle])
+        for source in (holder for holder, count in shared.items() if count >= 10):
+            near.update((doc_id, at) for at in repeated_places(words, words_of(texts[source])))
+        for first in (at for at, window in enumerate(own_windows) if window in windows):
+            exact.update((doc_id, at) for at in range(first, first + 50))
+        cut.update((doc_id, at) for at in cut_places(body, found[doc_id]))
+        windows.update(own_windows)
+        for shingle in shingles:
+            holders[shingle].append(doc_id)
+    assert exact <= cut and len(near - exact) > 500
+    assert len((near - exact) & cut) >= 0.9 * len(near - exact)
+    assert len(cut - near - exact) <= 0.02 * len(cut)
 
 
 def test_nulls_repeated_rows_and_no_documents(spark):
