@@ -68,12 +68,28 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_label")
     ``order_by`` must identify a row. Once the slices are counted, consecutive ones are dealt to
     consecutive partitions in equal shares, so the result is sorted throughout like ``orderBy``'s.
     """
+    return number_subsets(df, order_by, [F.lit(True)], name)[0]
+
+
+def number_subsets(
+    df: DataFrame, order_by: Sequence[str], tests: Sequence[Column], name: str = "row_label"
+) -> list[DataFrame]:
+    """Apply ``number_rows`` to the rows passing each test, with one sample and count for all."""
     sliced = with_slices(df, order_by, _SLICE)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    counts = sliced.groupBy(_SLICE).agg(*map(F.count_if, tests)).collect()
+    return [
+        _numbered(sliced.where(test), order_by, {row[0]: row[place] for row in counts}, name)
+        for place, test in enumerate(tests, 1)
+    ]
+
+
+def _numbered(
+    sliced: DataFrame, order_by: Sequence[str], sizes: Mapping[int, int], name: str
+) -> DataFrame:
     offsets = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
     total = max(sum(sizes.values()), 1)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = sliced.sparkSession.sparkContext.defaultParallelism
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(cores, min(partitions, total // MIN_TASK_ROWS))
     before = F.get(constant_array(offsets), _SLICE).cast("long")
     dealt = sliced.withColumn(_TASK, (before / total * tasks).cast("int"))

@@ -44,10 +44,8 @@ from parcelworks.sales.cleaning import (
     SALES_TABLE,
     MeteredSales,
     SalesRules,
-    incomplete_sales,
     load_clean_sales,
     save_clean_sales,
-    settle_layout,
     yearly_average_price,
 )
 from parcelworks.sales.quality import category_counts
@@ -90,10 +88,9 @@ def publish_sales(
     run's metrics, which are counted while the CSV is written. Returns the table and the reports by
     name.
     """
-    spark, rules = valuations.sparkSession, settle_layout(valuations, rules)
+    spark, sales = valuations.sparkSession, MeteredSales(valuations, rules)
 
     def publish_clean() -> dict[str, DataFrame]:
-        sales = MeteredSales(valuations, rules)
         saved = save_clean_sales(sales.rows, output_dir, rules.order_by)
         sales.report_misfit_dates()
         table = replace_table(load_clean_sales(spark, saved), SALES_TABLE, output_dir)
@@ -105,7 +102,7 @@ def publish_sales(
         return {SALES_TABLE: table, **_save_reports(reports, output_dir)}
 
     def publish_incomplete() -> dict[str, DataFrame]:
-        incomplete = incomplete_sales(valuations, rules).drop(*rules.order_by)
+        incomplete = sales.incomplete.drop(*rules.order_by)
         replace_csv(incomplete, f"{output_dir}/reports", "incomplete_sales", label="row_label")
         return {"incomplete_sales": incomplete}
 

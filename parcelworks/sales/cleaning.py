@@ -35,7 +35,7 @@ from parcelworks.operators.frames import (
     null_nans,
 )
 from parcelworks.operators.metrics import RunMetrics, Tally
-from parcelworks.operators.ordering import number_rows
+from parcelworks.operators.ordering import number_rows, number_subsets
 from parcelworks.sources.outputs import UNNAMED_LABEL_COLUMNS, read_csv, replace_csv, replace_table
 from parcelworks.sources.tables import VALUATION_RECORD
 from parcelworks.workspace import materialize, new_folder
@@ -143,7 +143,8 @@ def clean_sales(valuations: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Dat
 class MeteredSales:
     """The ``rows`` of ``clean_sales``, which count what cleaning does to them as they are written.
 
-    Afterwards, ``metrics`` describes the stages ``built_properties`` and ``clean_sales``.
+    Afterwards, ``metrics`` describes the stages ``built_properties`` and ``clean_sales``. The
+    slices that number these rows also number ``incomplete``, the rows of ``incomplete_sales``.
     """
 
     def __init__(self, valuations: DataFrame, rules: SalesRules = DEFAULT_RULES):
@@ -152,7 +153,9 @@ class MeteredSales:
         watch = partial(self.metrics.watch, ignore=["row_label", *rules.order_by])
         kept = valuations.where(rules.keeps_type() & rules.keeps_subtype())
         # Numbering comes first, so that all counting follows its shuffle.
-        labelled = number_rows(kept, rules.order_by)
+        subsets = [F.lit(True), rules.is_incomplete()]
+        labelled, in_progress = number_subsets(kept, rules.order_by, subsets)
+        self.incomplete = with_date_text(built_properties(in_progress, rules))
         self._undated = Tally(labelled, F.col("instance_date").isNull())
         built = watch("built_properties", built_properties(self._undated.rows, rules))
         self.rows = watch("clean_sales", with_date_text(standardise(built, rules)))

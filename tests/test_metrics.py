@@ -7,7 +7,7 @@ from parcelworks.operators.frames import null_counts
 from parcelworks.operators.metrics import RunMetrics, Tally
 from parcelworks.plans.jobs import publish_rentals
 from parcelworks.rentals.cleaning import city_rentals, distinct_rentals
-from parcelworks.sales.cleaning import MeteredSales, clean_sales
+from parcelworks.sales.cleaning import MeteredSales, clean_sales, incomplete_sales
 from tests.helpers import physical_plan, read_csv_parts, rows, table, valuations
 
 
@@ -49,9 +49,10 @@ def test_rows_that_turn_out_to_be_none_count_as_zero(spark, condition):
 
 def test_metered_sales_are_the_clean_sales_and_are_counted_after_the_last_shuffle(spark):
     odd = [{"instance_date": "soon"}, {"instance_date": None}, {"property_type_en": "Land"}]
-    raw = valuations(spark, {}, *odd, {"actual_area": nan})
+    raw = valuations(spark, {}, *odd, {"actual_area": nan, "row_status_code": "ENTERED"})
     sales = MeteredSales(raw)
     assert rows(sales.rows) == rows(clean_sales(raw))
+    assert rows(sales.incomplete) == rows(incomplete_sales(raw)) != []
     assert sales.report_misfit_dates() == 1
     assert [sales.metrics.row_count(s) for s in ("built_properties", "clean_sales")] == [4, 2]
     assert sales.metrics.null_counts("clean_sales")["worth_per_sqft"] == 1
