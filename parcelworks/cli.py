@@ -29,7 +29,7 @@ from parcelworks.sales.cleaning import SalesRules, dated_sales
 from parcelworks.sales.prices import price_benchmarks
 from parcelworks.sources.deliveries import with_unknown_columns
 from parcelworks.sources.extra_fields import save_with_extra_fields
-from parcelworks.sources.inference import load_csv_table
+from parcelworks.sources.inference import load_csv_table, with_inferred_columns
 from parcelworks.sources.outputs import write_csv
 from parcelworks.sources.saved_tables import SavedTables
 from parcelworks.sources.tables import LISTING_RECORD, SCHEMAS, VALUATION_RECORD
@@ -58,6 +58,8 @@ STREAMS = {
 
 
 def _columns(spark: SparkSession, args: argparse.Namespace, known: str) -> str:
+    if args.infer_types:
+        return with_inferred_columns(spark, args.input, known)
     return with_unknown_columns(spark, args.input, known) if args.all_columns else known
 
 
@@ -220,11 +222,17 @@ def build_parser() -> argparse.ArgumentParser:
     rentals.add_argument("--cities", nargs="+", default=RentalRules.cities)
     rentals.add_argument("--min-rent", type=float, default=RentalRules.min_rent, help="USD a year")
     for command in (sales, rentals):
-        command.add_argument(
+        unknown = command.add_mutually_exclusive_group()
+        unknown.add_argument(
             "--all-columns",
             action="store_true",
             help="the input is one export with one header; pass its unknown columns through",
         )
+        unknown.add_argument(
+            "--infer-types",
+            action="store_true",
+            help="pass all files' unknown columns through, as numbers or dates where they are such",
+        )
 
     fx, refresh = add("fx", _fx), add("refresh", _refresh)
     fx.add_argument("--downloads", action="store_true", help="read series_id=<code> folders of CSV")

@@ -1,7 +1,6 @@
 """What makes a rent: a hedonic regression, a rent-band classifier and market segments."""
 
 import datetime as dt
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np

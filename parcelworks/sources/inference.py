@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions import as_column, parse_date
+from parcelworks.functions import as_column, parse_date, quoted
 from parcelworks.operators.frames import small_table
 from parcelworks.sources.archive import DELIVERED_RECORDS, restore_files
 from parcelworks.sources.deliveries import (
@@ -95,6 +95,19 @@ def gather_evidence(scanned: DataFrame) -> list[ColumnEvidence]:
     return [ColumnEvidence(*row) for row in found]
 
 
+def with_inferred_columns(spark: SparkSession, path: str, types: str) -> str:
+    """Extend the DDL list ``types`` by all other columns of the files, typed to fit every value.
+
+    A job that is given the result passes those columns through. This costs one more reading of the
+    files. An unnamed first column is an earlier row label, and is left out.
+    """
+    evidence = gather_evidence(scan_deliveries(spark, path, types, keep_unknown=True))
+    if taken := sorted({column.name for column in evidence}.intersection(DELIVERY_ORDER)):
+        raise ValueError(f"the names {', '.join(taken)} are needed for the records' origin")
+    others = (f"{quoted(c.name)} {c.type_at(1)}" for c in evidence if c.name != "row_label")
+    return ", ".join([types, *others])
+
+
 def typed_records(records: DataFrame, types: dict[str, str]) -> DataFrame:
     """Spread the records' fields over typed columns, and add a last one with their origin."""
     origin = "origin"

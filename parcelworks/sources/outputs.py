@@ -115,8 +115,11 @@ def set_aside(rows: DataFrame, output_dir: str, name: str) -> int:
 # Named tables.
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Take a table, and any temporary view hiding it, out of the catalog if it is there."""
+def unregister_table(spark: SparkSession, name: str) -> None:
+    """Take a table, and any temporary view hiding it, out of the catalog if it is there.
+
+    Its files stay. To be rid of those too, use ``saved_tables.SavedTables.drop``.
+    """
     spark.catalog.dropTempView(name)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", args=[name])
 
@@ -125,7 +128,7 @@ def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType | None = None
 ) -> DataFrame:
     """Point ``name`` at the Parquet files in ``path``, whatever it stood for before."""
-    drop_table(spark, name)
+    unregister_table(spark, name)
     # The catalog would take a relative path to lie in the warehouse folder.
     location = filesystem.qualified(spark, path)
     return spark.catalog.createTable(name, path=location, source="parquet", schema=schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions import quoted
 from parcelworks.operators.metrics import Tally
 from parcelworks.sources import filesystem
-from parcelworks.sources.outputs import drop_table, register_table, replace_parquet
+from parcelworks.sources.outputs import register_table, replace_parquet, unregister_table
 from parcelworks.sources.publishing import PLAIN_NAME, current_path, withdraw
 
 logger = logging.getLogger(__name__)
@@ -119,7 +119,7 @@ class SavedTables:
             return None
         kept = withdraw(self.spark, self.folder, name)
         if self._is_in_catalog(name):
-            drop_table(self.spark, name)
+            unregister_table(self.spark, name)
         return kept
 
     def _is_in_catalog(self, name: str) -> bool:

@@ -115,6 +115,12 @@ FROM (
 WHERE record_no > 0
 """
 
+EXTRA_FIELD_USAGE = f"""
+SELECT source, field_name, count(DISTINCT file_id) AS files, count(*) AS records,
+    count(field_value) AS filled, min(file_id) AS first_file_id, max(file_id) AS last_file_id
+FROM ({DELIVERY_EXTRA_FIELDS}) WHERE field_name IS NOT NULL GROUP BY ALL
+"""
+
 UNDECLARED_CSV_TO_TABLE = rf"""
 WITH readings AS (
     SELECT source, name AS column_name, if(record_no > 0, value, NULL) AS written,

@@ -69,7 +69,8 @@ def portal(spark):
 def test_the_last_review_of_any_posting_decides_for_the_whole_advert(spark, portal, tmp_path):
     remaining, taken_down = takedown.take_down(*portal, str(tmp_path))
     shown = "row_id", "advert_id", "review_id", "verdict"
-    assert by_id(taken_down, *shown) == [(1, 1, 1, "bait"), (2, 1, 1, "bait"), (6, 6, 6, "mistyped")]
+    offending = [(1, 1, 1, "bait"), (2, 1, 1, "bait"), (6, 6, 6, "mistyped")]
+    assert by_id(taken_down, *shown) == offending
     assert by_id(remaining, *shown[:3]) == [(3, 3, None), (4, 4, 3), (5, 4, 3)]
     assert str(by_id(taken_down, "latitude")) == "[nan, None, 25.0]"
     assert by_id(market_listings(remaining), "row_id") == [4]

@@ -18,7 +18,8 @@ def drop_off(job, posted, reviewed):
     inboxes = f"{job.folder}/listings", f"{job.folder}/reviews"
     postings = ({"row_id": i, "posted_date": f"{day(n):%Y-%m-%d}"} for i, n in posted.items())
     verdicts = ((*review, "genuine") for review in reviewed)
-    for batch, inbox in zip((listings(job.spark, *postings), reviews(job.spark, *verdicts)), inboxes):
+    batches = listings(job.spark, *postings), reviews(job.spark, *verdicts)
+    for batch, inbox in zip(batches, inboxes):
         batch.write.mode("append").parquet(inbox)
     return inboxes
 
@@ -41,7 +42,8 @@ def job(spark, tmp_path):
 
 def test_both_ends_of_the_window_count_whatever_the_sessions_clock(spark, tmp_path):
     # Summer time begins in this zone within the thirty days.
-    times = [day(70) - MICROSECOND, day(70), day(100) - MICROSECOND, day(100), day(100) + MICROSECOND]
+    first, last = day(70), day(100)
+    times = [first - MICROSECOND, first, last - MICROSECOND, last, last + MICROSECOND]
     job = PostingReviews(spark, str(tmp_path))
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
         log = [(9, None, day(71)), *((i, 1, time) for i, time in enumerate(times))]

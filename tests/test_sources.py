@@ -19,7 +19,7 @@ from parcelworks.sources.deliveries import (
     read_deliveries,
     read_files,
 )
-from parcelworks.sources.outputs import drop_table, read_csv, replace_table, write_csv
+from parcelworks.sources.outputs import read_csv, replace_table, unregister_table, write_csv
 from parcelworks.sources.rent_index import read_rent_index
 from parcelworks.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from tests.helpers import physical_plan, read_csv_parts, rows, settings, table, write_files
@@ -217,8 +217,8 @@ def test_tables_are_replaced_queried_with_bound_values_and_dropped(spark, tmp_pa
     replace_table(table(spark, "old int", [(1,)]), "notes", str(tmp_path))
     replace_table(table(spark, "note string", [("a",), (hostile,)]), "notes", str(tmp_path))
     assert rows(spark.sql("SELECT * FROM notes WHERE note = ?", args=[hostile])) == [(hostile,)]
-    drop_table(spark, "notes")
-    drop_table(spark, "notes")
+    unregister_table(spark, "notes")
+    unregister_table(spark, "notes")
     assert not spark.catalog.tableExists("notes")
 
 

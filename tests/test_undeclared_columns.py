@@ -16,7 +16,7 @@ from parcelworks.sources.extra_fields import (
 )
 from parcelworks.sources.inference import ColumnEvidence, load_csv_table, read_as
 from parcelworks.sources.saved_tables import SavedTables
-from tests.helpers import rows, run_command, table, write_files
+from tests.helpers import LISTING, rows, run_command, table, write_files
 
 
 def as_csv(header, records):
@@ -111,6 +111,21 @@ def test_files_without_records_give_an_empty_table(spark, tmp_path):
         load_csv_table(spark, inbox, "nothing", str(tmp_path), share=0)
 
 
+def test_a_job_passes_unknown_columns_through_with_their_inferred_types(spark, tmp_path):
+    homes = [LISTING | {"Floor no.": n, "built": f"20{n:02}-01-31", "agent": n} for n in (10, 9)]
+    files = {
+        "a.csv": as_csv(list(homes[0]), homes),
+        "b.csv": as_csv(["", "agent", *LISTING], [LISTING | {"": 1, "agent": "007b"}]),
+    }
+    run_command(spark, "rentals", write_files(tmp_path / "in", files), tmp_path, "--infer-types")
+    shown = ["`floor no.`", "built", "agent"]
+    assert rows(spark.table("rental_data"), *shown, by=shown) == [
+        (None, None, "007b"),
+        (9, dt.date(2009, 1, 31), "9"),
+        (10, dt.date(2010, 1, 31), "10"),
+    ]
+
+
 def test_fields_of_only_some_files_are_saved_and_readable_in_sql(spark, tmp_path):
     files = {
         "file_id=1/a.csv": "id\n1\n",
