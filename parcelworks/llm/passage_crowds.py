@@ -5,19 +5,18 @@ phrase with it and so hide its true source. Pairing all holders would take their
 join keys avoid that without dropping a partner that could match:
 
 1. Every edit spoils several shingles, so a repeat has few edits and a long run without any, a
-   *seed*: 22 words with the defaults. Only text near an uncut seed that an earlier document has is
-   kept, on both sides. The argument fails only for a passage that repeats parts of itself.
+   *seed*: 22 words with the defaults. Only the text around seeds that are uncut in one document
+   and may be found in an earlier one is kept. This can fail only for a self-repeating passage.
 2. Windows that an earlier document has word for word are found by their digests.
 3. In what is still left, a prefix filter picks the rarest seeds and shingles of which a source must
    have one. Their holders are met in growing blocks, until what is left of the excerpt cannot hold
-   a repeat or no holder remains. A pair is verified once, and only if it shares enough seeds.
+   a repeat or no holder remains. Only new pairs that share enough seeds are verified.
 
 The *pool* are excerpts that do not overlap, each with the ``cuts`` already made in it.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.llm.compact_windows import compact_windows
 from parcelworks.llm.passage_pairs import (
     OWN,
     REPEAT,
@@ -36,12 +36,23 @@ from parcelworks.llm.passage_pairs import (
     run_digests,
     verified,
 )
-from parcelworks.llm.texts import bounds_of, distinct, flat_map_texts, lists, per_text, split_words
+from parcelworks.llm.texts import (
+    bounds_of,
+    distinct,
+    flat_map_texts,
+    lists,
+    per_text,
+    scramble,
+    split_words,
+    structs,
+)
+from parcelworks.operators.frames import first_per_key
 from parcelworks.workspace import stored
 
 _EXCERPT = ["key", "start"]
-_RUNS = "digest long, doc_id long, key long, origin int, start int, end int, share_cut float"
-_TOKENS = "token long, doc_id long, key long, start int, is_seed boolean, uses int"
+_CUTS = "array<struct<start: int, end: int, source_id: long, similarity: double>>"
+_RUNS = "digest long, doc_id long, key long, origin int, start int, end int, is_open boolean"
+_TOKENS = "token long, doc_id long, key long, start int, end int"
 
 # A block has about this many holders, and each round meets this many times as many blocks.
 _BLOCK = 8
@@ -76,7 +87,7 @@ class _Excerpts:
         rows = np.repeat(np.arange(len(texts)), pc.list_value_length(cuts).to_numpy())
         firsts, stops = (
             2 * places.searchsorted(rows << 32 | (edges.to_numpy() - self.origins[rows]).clip(0))
-            for edges in cuts.flatten().flatten()
+            for edges in cuts.flatten().flatten()[:2]
         )
         opened, closed = (
             np.bincount(slots[firsts < stops], minlength=2 * len(places))
@@ -84,12 +95,28 @@ class _Excerpts:
         )
         self._cut_before = bounds_of(np.cumsum(opened - closed) > 0)
 
-    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Give the first shingle and the digest of each run of shingles, and how much is cut."""
-        firsts, digests = run_digests(self.hashes, self.owners, size)
-        slots, n_slots = 2 * self.first_words[firsts], 2 * (size + self.match.shingle_words) - 3
-        n_cut = self._cut_before[slots + n_slots] - self._cut_before[slots]
-        return firsts, digests, n_cut / n_slots
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Give the first shingle and the digest of each run of ``size`` shingles."""
+        return run_digests(self.hashes, self.owners, size)
+
+    def share_cut(self, firsts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """Tell how much is cut of runs of shingles."""
+        slots, n_slots = 2 * self.first_words[firsts], 2 * (sizes + self.match.shingle_words) - 3
+        return (self._cut_before[slots + n_slots] - self._cut_before[slots]) / n_slots
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+        """Give the first shingle, the digest and the size of every window."""
+        return *self.runs(self.match.width), self.match.width
+
+    def seed_groups(self) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+        """Give the same for the compact windows of seeds, in which equal seeds have one digest."""
+        seed_size, _ = seed_bounds(self.match)
+        part_size = math.ceil(2 * seed_size / 3)
+        firsts, parts = self.runs(part_size)
+        bounds = self.owners[firsts].searchsorted(np.arange(len(self.origins) + 1))
+        hashes = scramble(parts.view(np.uint64))
+        roots, first, last = compact_windows(hashes, bounds, seed_size - part_size + 1)
+        return firsts[first], parts[roots], last - first + seed_size
 
     def within_reach(
         self, is_shared: np.ndarray, begins_seed: np.ndarray, is_first: np.ndarray
@@ -128,9 +155,9 @@ class _Excerpts:
         listed = pa.array(known.flatten().to_numpy() + holders)
         shingles, seeds = np.full((2, len(self.owners)), -1)
         for places, size in ((shingles, 1), (seeds, seed_bounds(self.match)[0])):
-            firsts, digests, share_cut = self.runs(size)
+            firsts, digests = self.runs(size)
             found = pc.index_in(digests + self.owners[firsts], listed).fill_null(-1).to_numpy()
-            places[firsts] = np.where(share_cut > 0, -1, found)
+            places[firsts] = np.where(self.share_cut(firsts, size) > 0, -1, found)
         is_first = np.zeros(len(self.owners), bool)
         is_first[np.unique(self.hashes.view(np.int64) + self.owners, return_index=True)[1]] = True
 
@@ -149,14 +176,16 @@ class _Excerpts:
         return lists(chosen.searchsorted(bounds), chosen - bounds[holders[chosen]])
 
 
-def _runs(pool: DataFrame, size: int, margin: int, match: PassageMatch) -> DataFrame:
-    """List all runs of ``size`` shingles, each with its range and ``margin`` words around."""
+def _runs(
+    pool: DataFrame, kind: Callable[[_Excerpts], tuple], margin: int, match: PassageMatch
+) -> DataFrame:
+    """List runs with their range and ``margin`` words around; one ``is_open`` unless cut whole."""
 
     def runs(batch: pa.RecordBatch) -> dict:
         excerpts = _Excerpts(batch["text"], batch["start"], batch["cuts"], match)
-        firsts, digests, share_cut = excerpts.runs(size)
+        firsts, digests, sizes = kind(excerpts)
         rows, words = excerpts.owners[firsts], excerpts.first_words[firsts]
-        stops = words + size + match.shingle_words - 1
+        stops = words + sizes + match.shingle_words - 1
         start, end = byte_ranges(excerpts.words, rows, words - margin, stops + margin)
         return {
             "digest": digests,
@@ -165,139 +194,169 @@ def _runs(pool: DataFrame, size: int, margin: int, match: PassageMatch) -> DataF
             "origin": excerpts.origins[rows],
             "start": excerpts.origins[rows] + start,
             "end": excerpts.origins[rows] + end,
-            "share_cut": share_cut.astype(np.float32),
+            "is_open": excerpts.share_cut(firsts, sizes) < 1,
         }
 
     return flat_map_texts(pool, runs, _RUNS)
 
 
-def _sought(runs: DataFrame, is_seeking: Column) -> DataFrame:
-    """Store the digests that a seeking run shares with an earlier document, and the earliest."""
-    holders = runs.groupBy("digest").agg(
-        F.min("doc_id").alias("source_id"), F.max(F.when(is_seeking, F.col("doc_id"))).alias("last")
-    )
-    return stored(holders.where(F.col("source_id") < F.col("last")).drop("last"))
+def _sought(runs: DataFrame) -> DataFrame:
+    """Store the digests that an open run shares with an earlier document, and the earliest."""
+    last_open = F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open")
+    holders = runs.groupBy("digest").agg(F.min("doc_id").alias("source_id"), last_open)
+    return stored(holders.where(F.col("source_id") < F.col("last_open")).drop("last_open"))
 
 
 def _overlaps(cut: Column) -> Column:
     return (cut["start"] < F.col("end")) & (cut["end"] > F.col("start"))
 
 
+def _covers(cut: Column) -> Column:
+    return (cut["start"] <= F.col("start")) & (cut["end"] >= F.col("end"))
+
+
 def _with_cuts(pool: DataFrame, repeats: DataFrame) -> DataFrame:
-    cuts = merged(repeats, ["key"]).select("key", F.struct("start", "end").alias("cut"))
+    """Add repeats to the ``cuts`` of the excerpts that they lie in, and list them as ``added``."""
+    cuts = repeats.select("key", F.struct(*REPEAT[1:]).alias("cut"))
     placed = pool.select(*_EXCERPT, "end").join(cuts, "key").where(_overlaps(F.col("cut")))
     added = placed.groupBy(_EXCERPT).agg(F.collect_list("cut").alias("added"))
     together = F.coalesce(F.concat("cuts", "added"), "cuts")
-    return pool.join(added, _EXCERPT, "left").withColumn("cuts", together).drop("added")
+    return pool.drop("added").join(added, _EXCERPT, "left").withColumn("cuts", together)
+
 
+def _updated(pool: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add cuts. Excerpts that are cut whole serve only as sources, so of equal ones one will do."""
+    pool = _with_cuts(pool, repeats).drop("added")
+    own_place = F.concat_ws(" ", *_EXCERPT)
+    identity = F.when(F.exists("cuts", _covers), F.md5("text")).otherwise(own_place)
+    firsts = first_per_key(pool.withColumn("identity", identity), ["identity"], [*OWN, "key"])
+    return firsts.drop("identity")
 
-def _narrowed(pool: DataFrame, is_seeking: Column, match: PassageMatch) -> DataFrame:
+
+def _narrowed(pool: DataFrame, match: PassageMatch) -> DataFrame:
     """Keep the text within a window's length of every occurrence of a seed that is sought."""
-    seeds = _runs(pool, seed_bounds(match)[0], match.width, match)
-    held = seeds.join(_sought(seeds, is_seeking), "digest", "left_semi")
+    seeds = _runs(pool, _Excerpts.seed_groups, match.width, match)
+    held = seeds.join(_sought(seeds).hint("shuffle_hash"), "digest", "left_semi")
     wholes = pool.drop("end").withColumnRenamed("start", "origin")
     pieces = merged(held, ["key", "origin"]).join(wholes, ["key", "origin"])
     narrowed = {"text": excerpt_text(F.col("origin")), "cuts": F.filter("cuts", _overlaps)}
-    return stored(pieces.withColumns(narrowed).select(pool.columns))
+    return pieces.withColumns(narrowed).select(pool.columns)
 
 
 def _exact_repeats(pool: DataFrame, match: PassageMatch) -> DataFrame:
-    windows, is_open = _runs(pool, match.width, 0, match), F.col("share_cut") < 1
-    copies = windows.where(is_open).join(_sought(windows, is_open), "digest")
+    windows = _runs(pool, _Excerpts.windows, 0, match)
+    copies = windows.where(F.col("is_open")).join(_sought(windows), "digest")
     later = merged(copies.where(F.col("source_id") < F.col("doc_id")), ["key", "source_id"])
-    return stored(later.withColumn("similarity", F.lit(1.0)).select(REPEAT))
+    return later.withColumn("similarity", F.lit(1.0)).select(REPEAT)
 
 
-def _with_shared_tokens(pool: DataFrame, match: PassageMatch) -> DataFrame:
-    """List the shingles and seeds that each excerpt has ``shared`` with others, rarest first.
+def _tokens(pool: DataFrame, match: PassageMatch, *, uncut: bool = False) -> DataFrame:
+    """List each excerpt's distinct shingles and seeds, or only those in its ``uncut`` windows."""
 
-    Tokens with the very same holders are one ``crowd``, which is looked up once. A source of the
-    excerpt has ``min_seeds`` of its distinct ``seeds``.
-    """
+    def tokens(batch: pa.RecordBatch) -> dict:
+        excerpts = _Excerpts(batch["text"], batch["start"], batch["cuts"], match)
+        firsts, digests = map(np.append, excerpts.runs(1), excerpts.runs(seed_bounds(match)[0]))
+        if uncut:
+            windows, _ = excerpts.runs(match.width)
+            windows = windows[excerpts.share_cut(windows, match.width) == 0]
+            n_begun, n_ended = (windows.searchsorted(firsts - n, "right") for n in (0, match.width))
+            firsts, digests = firsts[n_begun > n_ended], digests[n_begun > n_ended]
+        _, chosen = np.unique(digests + excerpts.owners[firsts], return_index=True)
+        rows = batch.select(["doc_id", "key", "start", "end"]).take(excerpts.owners[firsts[chosen]])
+        return {"token": digests[chosen]} | dict(zip(rows.column_names, rows.columns))
+
+    return flat_map_texts(pool.select(*OWN, "key", "text", "cuts"), tokens, _TOKENS)
+
+
+def _with_seeds(pool: DataFrame, match: PassageMatch) -> DataFrame:
+    """Add short digests of each excerpt's ``seeds``, of which any source has ``min_seeds``."""
     seed_size, min_seeds = seed_bounds(match)
 
-    def distinct_tokens(batch: pa.RecordBatch) -> dict:
-        excerpts = _Excerpts(batch["text"], batch["start"], batch["cuts"], match)
-        firsts, digests, _ = map(np.append, excerpts.runs(seed_size), excerpts.runs(1))
-        tagged = digests + excerpts.owners[firsts]
-        _, chosen, uses = np.unique(tagged, return_index=True, return_counts=True)
-        rows = excerpts.owners[firsts[chosen]]
-        return {
-            "token": digests[chosen],
-            **{name: batch[name].take(rows) for name in ("doc_id", *_EXCERPT)},
-            "is_seed": chosen < len(firsts) - len(excerpts.owners),
-            "uses": uses,
-        }
+    def seeds(texts: pa.Array, origins: pa.Array, cuts: pa.Array) -> pa.StructArray:
+        excerpts = _Excerpts(texts, origins, cuts, match)
+        firsts, digests = excerpts.runs(seed_size)
+        tagged = distinct(excerpts.owners[firsts] << 32 | digests.astype(np.uint32))
+        bounds = tagged.searchsorted(np.arange(len(texts) + 1) << 32)
+        n_repeated = np.bincount(excerpts.owners[firsts], minlength=len(texts)) - np.diff(bounds)
+        needed = np.maximum(min_seeds - n_repeated, 1)
+        return structs(seeds=lists(bounds, tagged.astype(np.int32)), min_seeds=needed)
+
+    described = per_text(seeds, "seeds array<int>, min_seeds int")("text", "start", "cuts")
+    return pool.withColumn("described", described).select(*pool.columns, "described.*")
 
-    # Of identical excerpts, all but the earliest have been cut as exact repeats.
-    pool = pool.withColumn("digest", F.md5("text"))
-    earliest = stored(pool.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    pool = stored(pool.join(earliest, ["digest", "doc_id"], "left_semi").drop("digest"))
-    tokens = flat_map_texts(pool, distinct_tokens, _TOKENS)
-    recurring = tokens.groupBy("token").agg(
+
+def _with_known_tokens(pool: DataFrame, match: PassageMatch) -> DataFrame:
+    """Keep the excerpts whose uncut tokens earlier ones have; list those ``known``, rarest first.
+
+    Tokens with the very same ``holders`` are one ``crowd``, which is looked up once.
+    """
+    holders = _tokens(pool, match).groupBy("token")
+    counted = holders.agg(
         F.count("*").alias("holders"),
         F.bit_xor(F.xxhash64(*_EXCERPT)).alias("crowd"),
         F.min("doc_id").alias("first_id"),
-        F.max("doc_id").alias("last_id"),
     )
-    described = F.struct(F.struct("holders", "crowd").alias("lookup"), "token", "first_id")
-    seed_repeats = F.sum(F.when(F.col("is_seed"), F.col("uses") - 1))
-    return stored(
-        tokens.join(stored(recurring.where(F.col("first_id") < F.col("last_id"))), "token")
-        .groupBy(_EXCERPT)
-        .agg(
-            F.sort_array(F.collect_list(described)).alias("shared"),
-            F.collect_list(F.when(F.col("is_seed"), F.col("token"))).alias("seeds"),
-            F.greatest(min_seeds - seed_repeats, F.lit(1)).alias("min_seeds"),
-        )
-        .join(pool, _EXCERPT)
-    )
-
+    recurring = stored(counted.where(F.col("holders") > 1))
+    known = _tokens(pool, match, uncut=True).join(recurring, "token")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "crowd", "token")))
+    listed = known.where(F.col("first_id") < F.col("doc_id")).groupBy(_EXCERPT)
+    return listed.agg(rarest_first.alias("known")).join(pool, _EXCERPT)
 
-def _sharing_seeds(pairs: DataFrame, pool: DataFrame) -> DataFrame:
-    theirs = pool.select(*OWN, "seeds").toDF(*SOURCE, "source_seeds")
-    both = pairs.join(theirs, SOURCE).join(pool.select(*OWN, "seeds", "min_seeds"), OWN)
-    is_enough = F.size(F.array_intersect("seeds", "source_seeds")) >= F.col("min_seeds")
-    return both.where(is_enough).select(*OWN, *SOURCE)
-
-
-def _near_repeats(pool: DataFrame, match: PassageMatch) -> Iterator[DataFrame]:
-    """Give, round by round, the repeats in the uncut text of ``_with_shared_tokens``."""
 
+def _with_probes(pending: DataFrame, match: PassageMatch) -> DataFrame:
     def probes(texts: pa.Array, origins: pa.Array, cuts: pa.Array, known: pa.Array) -> pa.Array:
         return _Excerpts(texts, origins, cuts, match).probes(known)
 
-    def lookups(excerpts: DataFrame, listed: str) -> DataFrame:
-        return excerpts.select(*OWN, F.inline(listed)).distinct()
+    places = per_text(probes, "array<int>")("text", "start", "cuts", "known.token")
+    chosen = F.transform("probes", lambda place: F.col("known")[place])
+    return pending.withColumn("probes", places).withColumn("probes", chosen)
+
 
-    lot = F.shiftrightunsigned(F.xxhash64(*OWN), 32) / 2**32
+def _dealt_holders(pool: DataFrame, pending: DataFrame, match: PassageMatch) -> DataFrame:
+    """Deal the holders of every crowd that is probed into blocks, each by one lot for all."""
+    probed = pending.select(F.inline("probes")).groupBy("crowd", "holders")
+    holders = _tokens(pool, match).join(probed.agg(F.min("token").alias("token")), "token")
+    lot = F.shiftrightunsigned(F.xxhash64(*_EXCERPT), 32) / 2**32
     block = F.floor(lot * F.col("holders") / _BLOCK)
-    sources = lookups(pool, "shared.lookup").select(*OWN, "crowd", block)
-    sources = stored(sources.toDF(*SOURCE, "crowd", "block"))
-    known = F.filter("shared", lambda token: token["first_id"] < F.col("doc_id"))
-    pending = pool.select(*OWN, "key", "text", "cuts", known.alias("known"))
-    places = per_text(probes, "array<int>")("text", "start", "cuts", "known.token")
-    chosen = F.transform("probes", lambda place: F.col("known")[place]["lookup"])
-    met, tried = [], 0
-    while True:
-        pending = pending.withColumn("probes", places).withColumn("probes", chosen)
-        pending = stored(pending.where(F.array_max("probes.holders") > tried * _BLOCK))
-        if pending.isEmpty():
-            return
-        n_blocks, until = F.ceil(F.col("holders") / _BLOCK), max(tried * _BLOCK, 1)
-        blocks = F.sequence(F.lit(tried).cast("long"), F.least(n_blocks, F.lit(until)) - 1)
-        pairs = (
-            lookups(pending, "probes")
-            .where(n_blocks > tried)
-            .withColumn("block", F.explode(blocks))
-            .join(sources, ["crowd", "block"])
-            .where(F.col("source_id") < F.col("doc_id"))
-            .select(*OWN, *SOURCE)
-        )
-        met.append(stored(_sharing_seeds(reduce(DataFrame.subtract, met, pairs.distinct()), pool)))
-        found = verified(met[-1], pool, match)
-        yield found
-        pending, tried = _with_cuts(pending, found), until
+    return holders.select(*OWN, "crowd", block).toDF(*SOURCE, "crowd", "block")
+
+
+def _new_pairs(pending: DataFrame, holders: DataFrame, tried: int, until: int) -> DataFrame:
+    """Pair excerpts with the earlier holders whose first block with them lies in this range."""
+    last_block = F.least(F.ceil(F.col("holders") / _BLOCK), F.lit(until)) - 1
+    return (
+        pending.select(*OWN, F.inline("probes"))
+        .drop("token")
+        .distinct()
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
+        .join(holders.where(F.col("block") < until), ["crowd", "block"])
+        .where(F.col("source_id") < F.col("doc_id"))
+        .groupBy(*OWN, *SOURCE)
+        .agg(F.min("block").alias("block"))
+        .where(F.col("block") >= tried)
+    )
+
+
+def _near_repeats(pool: DataFrame, match: PassageMatch) -> Iterator[DataFrame]:
+    """Give, round by round, the repeats in the uncut text of a pool that has its seeds listed."""
+
+    def unsettled(excerpts: DataFrame, tried: int) -> DataFrame:
+        return excerpts.where(F.array_max("probes.holders") > tried * _BLOCK)
+
+    pending, tried = unsettled(stored(_with_probes(_with_known_tokens(pool, match), match)), 0), 0
+    if pending.isEmpty():
+        return
+    holders = stored(_dealt_holders(pool, pending, match))
+    their_seeds = pool.select(*OWN, "seeds").toDF(*SOURCE, "source_seeds")
+    is_enough = F.size(F.array_intersect("seeds", "source_seeds")) >= F.col("min_seeds")
+    while not pending.isEmpty():
+        until = max(tried * _BLOCK, 1)
+        pairs = _new_pairs(pending, holders, tried, until).join(their_seeds, SOURCE)
+        agreeing = pairs.join(pending.select(*OWN, "seeds", "min_seeds"), OWN).where(is_enough)
+        found = verified(agreeing.select(*OWN, *SOURCE), pool, match)
+        searched = stored(_with_probes(_with_cuts(pending, found), match))
+        yield searched.select("key", F.inline("added"))
+        pending, tried = unsettled(searched, until), until
 
 
 def hidden_repeats(crowded: DataFrame, found: DataFrame, match: PassageMatch) -> list[DataFrame]:
@@ -306,13 +365,9 @@ def hidden_repeats(crowded: DataFrame, found: DataFrame, match: PassageMatch) ->
     Afterwards every window that an earlier one of them has word for word is cut, and the text that
     is left of them holds no repeat of an earlier one.
     """
-    no_cuts = F.array().cast("array<struct<start: int, end: int>>")
-    pool = stored(_with_cuts(crowded.withColumn("cuts", no_cuts), found))
-    pool = _narrowed(pool, F.col("share_cut") < 1, match)
+    pool = stored(_updated(crowded.withColumn("cuts", F.array().cast(_CUTS)), found))
+    pool = stored(_narrowed(pool, match))
     if pool.isEmpty():
         return []
-    copies = _exact_repeats(pool, match)
-    pool = _narrowed(stored(_with_cuts(pool, copies)), F.col("share_cut") == 0, match)
-    if pool.isEmpty():
-        return [copies]
-    return [copies, *_near_repeats(_with_shared_tokens(pool, match), match)]
+    copies = stored(_exact_repeats(pool, match))
+    return [copies, *_near_repeats(stored(_with_seeds(_updated(pool, copies), match)), match)]

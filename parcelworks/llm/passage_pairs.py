@@ -26,7 +26,6 @@ from parcelworks.llm.texts import (
     split_words,
     structs,
 )
-from parcelworks.workspace import stored
 
 OWN = ["doc_id", "start", "end"]
 SOURCE = ["source_id", "source_start", "source_end"]
@@ -230,19 +229,18 @@ def excerpt_text(origin: Column | int = 0) -> Column:
 
 
 def fetch_excerpts(ranges: DataFrame, texts: DataFrame) -> DataFrame:
-    """Store each distinct range ``doc_id, start, end`` as an excerpt, reading the texts once."""
+    """Make distinct ranges ``doc_id, start, end`` excerpts, once even of a repeated row."""
     # Hashing the narrow side spares the texts a sort.
-    wanted = stored(ranges.distinct()).hint("shuffle_hash")
-    found = texts.join(wanted, "doc_id").select(*OWN, "key", excerpt_text().alias("text"))
-    return stored(found.distinct())
+    placed = texts.join(ranges.hint("shuffle_hash"), "doc_id")
+    return placed.withColumn("text", excerpt_text()).distinct()
 
 
 def verified(candidates: DataFrame, excerpts: DataFrame, match: PassageMatch) -> DataFrame:
-    """Store the repeats in the candidates' own excerpts, each with its earliest source."""
+    """Give the repeats in the candidates' own excerpts, each with its earliest source."""
     sources = excerpts.select(*OWN, "text").toDF(*SOURCE, "source")
     pairs = candidates.join(sources, SOURCE).join(excerpts.select(*OWN, "key", "text"), OWN)
     passages = per_text(match.verify, _PASSAGES)("text", "source")
     found = pairs.select("key", "source_id", F.col("start").alias("origin"), F.inline(passages))
     in_text = {edge: F.col("origin") + F.col(edge) for edge in ("start", "end")}
     ranges = found.withColumns(in_text).groupBy("key", "start", "end")
-    return stored(ranges.agg(F.min("source_id"), F.min("similarity")).toDF(*REPEAT))
+    return ranges.agg(F.min("source_id"), F.min("similarity")).toDF(*REPEAT)

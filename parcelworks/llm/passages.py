@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.llm.compact_windows import compact_windows
 from parcelworks.llm.passage_crowds import hidden_repeats
 from parcelworks.llm.passage_pairs import (
     OWN,
@@ -45,11 +46,6 @@ from parcelworks.workspace import SETTINGS, stored
 
 SIGNATURES = "signature long, doc_id long, span long, leading boolean"
 
-# Equal tokens are ordered by a shuffled position, which keeps a repetitive text's tree shallow.
-_LOW_HALF = np.uint64(2**32 - 1)
-_SHUFFLE = np.uint64(0x9E3779B1)
-_UNSHUFFLE = np.uint64(pow(0x9E3779B1, -1, 2**32))
-
 # Runs are joined if they start in one page of the text, on diagonals in one lane. Both are bytes.
 _PAGE, _LANE = 4096, 1024
 
@@ -60,36 +56,6 @@ _CLEANED = (
 )
 
 
-# Min-hash signatures of all windows of a text.
-#
-# The tokens are word shingles. In the Cartesian tree over their hash values, a node is the minimum
-# of its subtree, so all subsequences of that subtree which include it share one min-hash. That
-# group is a *compact window* (Peng, Wang and Deng, SIGMOD 2023). Only about 2n / w nodes of a text
-# of n tokens have room for a window of w, so few rows describe all its windows.
-
-
-def compact_windows(
-    hashes: np.ndarray, bounds: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Descend the Cartesian trees of all texts together, as far as subtrees hold ``width`` tokens.
-
-    Give the nodes in text order, with the first and last start of the windows that each is the
-    minimum of. Those intervals tile the window starts.
-    """
-    positions = np.arange(len(hashes), dtype=np.uint64) * _SHUFFLE & _LOW_HALF
-    ranks = np.append(hashes & ~_LOW_HALF | positions, np.uint64(0))
-    subtrees = np.column_stack([bounds[:-1], bounds[1:]])
-    nodes = [np.zeros((0, 3), np.int64)]
-    while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= width]):
-        minima = np.minimum.reduceat(ranks, subtrees.ravel())[::2]
-        (left, right), root = subtrees.T, (minima * _UNSHUFFLE & _LOW_HALF).astype(np.int64)
-        nodes.append(np.column_stack([left, root, right]))
-        subtrees = np.column_stack([left, root, root + 1, right]).reshape(-1, 2)
-    nodes = np.concatenate(nodes)
-    left, root, right = nodes[nodes[:, 1].argsort()].T
-    return root, np.maximum(left, root - width + 1), np.minimum(root, right - width)
-
-
 def _band_runs(tokens: np.ndarray, bounds: np.ndarray, band: int, match: PassageMatch) -> tuple:
     """Intersect the trees' intervals; give each run's signature and first and last start."""
     seeds = range(band * match.band_hashes, (band + 1) * match.band_hashes)
@@ -178,12 +144,14 @@ def _repeats(texts: DataFrame, match: PassageMatch) -> DataFrame:
     """Give the byte ranges that repeat an earlier document. They may overlap."""
     candidates = _candidates(texts, match)
     sides = candidates.select(*OWN, "crowded").union(candidates.select(*SOURCE, "crowded"))
-    regions = merged(sides.distinct(), ["doc_id"], F.bool_or("crowded").alias("crowded"))
-    crowded = stored(regions.where(F.col("crowded")).select(OWN))
-    pairs = candidates.where(F.col("doc_id") != F.col("source_id"))
-    excerpts = fetch_excerpts(pairs.select(OWN).union(pairs.select(SOURCE)).union(crowded), texts)
-    found = verified(pairs, excerpts, match)
-    hidden = hidden_repeats(excerpts.join(crowded, OWN, "left_semi"), found, match)
+    is_crowded = F.bool_or("crowded").alias("crowded")
+    regions = merged(sides.distinct(), ["doc_id"], is_crowded)
+    pairs = candidates.where(F.col("doc_id") != F.col("source_id")).drop("crowded")
+    compared = pairs.select(OWN).union(pairs.select(SOURCE)).withColumn("crowded", F.lit(False))
+    wanted = compared.union(regions.where(F.col("crowded"))).groupBy(OWN).agg(is_crowded)
+    excerpts = stored(fetch_excerpts(wanted, texts))
+    found = stored(verified(pairs, excerpts, match))
+    hidden = hidden_repeats(excerpts.where(F.col("crowded")).drop("crowded"), found, match)
     return reduce(DataFrame.union, hidden, found)
 
 

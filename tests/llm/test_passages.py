@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelworks.llm import passage_crowds, passages
+from parcelworks.llm.compact_windows import compact_windows
 from parcelworks.llm.passage_pairs import PassageMatch, verified
-from parcelworks.llm.passages import compact_windows, cut_repeated_passages
+from parcelworks.llm.passages import cut_repeated_passages
 from parcelworks.llm.texts import bounds_of, scramble
 from tests.llm import corpus
 from tests.llm.corpus import by_id, edited, in_order, prose, runs_of, table, text, words_of
