@@ -2,7 +2,8 @@
 
 The operators take *documents*, a DataFrame with a long ``doc_id`` and a string ``text``. Those that
 report give one row per input row and ignore other columns. Those that clean (``drop_*``,
-``keep_*``) return the input's own columns, whatever they are called.
+``keep_*``) return the input's own columns, whatever they are called. The neighbour search and the
+clustering take *embeddings* instead, with a long ``vec_id`` and an array ``embedding``.
 """
 
 import sys

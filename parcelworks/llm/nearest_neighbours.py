@@ -11,7 +11,7 @@ follows the edges. Its finds are scored exactly, and Spark merges the shards' be
 
 import math
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -194,13 +194,14 @@ class Search:
     """How many neighbours to find, and how wide a ``beam`` looks for them in every shard.
 
     A task takes about ``block_rows`` queries. With ``skip_own_id``, a query never finds the
-    vector that has its id.
+    vector that has its id. An ``exhaustive`` search enters a graph at every node, so it is exact.
     """
 
     k: int = 20
     beam: int = 128
     block_rows: int = 65_536
     skip_own_id: bool = True
+    exhaustive: bool = False
 
     def in_shard(self, nodes: pa.Table, queries: pa.Table) -> pa.Table:
         """Give the ``k`` best ``query_id, vec_id, score`` that each query finds in one graph."""
@@ -210,7 +211,7 @@ class Search:
         nodes = nodes.sort_by("node")
         vectors, edges = as_matrix(nodes["embedding"]), as_matrix(nodes["edges"])
         points, members = np.multiply(*_polar(vectors)), nodes["vec_ids"].combine_chunks()
-        entries = np.flatnonzero(nodes["is_entry"].to_numpy())
+        entries = np.flatnonzero(nodes["is_entry"].to_numpy() | self.exhaustive)
         query_ids, asked = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
         directions, width, found = _polar(asked)[0], max(self.beam, 2 * self.k), []
         for lanes in _in_lanes(np.arange(len(queries))):
@@ -312,6 +313,19 @@ def search_index(index: DataFrame, queries: DataFrame, search: Search = Search()
     return ranked.where(F.col("rank") <= search.k).select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(index: DataFrame, queries: DataFrame, search: Search = Search()) -> float | None:
+    """Give the share of the queries' true neighbours that a search finds; null if they have none.
+
+    The truth takes a pass over all vectors for each query, so use this on a few to choose ``beam``.
+    """
+    found, true = (
+        search_index(index, queries, how).select("query_id", "vec_id")
+        for how in (search, replace(search, exhaustive=True))
+    )
+    compared = true.join(found.withColumn("is_found", F.lit(1)), true.columns, "left")
+    return compared.agg(F.avg(F.zeroifnull("is_found"))).first()[0]
+
+
 # The job on the tables of a data folder.
 
 

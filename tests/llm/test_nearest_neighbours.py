@@ -10,6 +10,7 @@ from parcelworks.llm.nearest_neighbours import (
     Search,
     beam_search,
     build_index,
+    measure_recall,
     nearest_embeddings,
     robust_prune,
     search_index,
@@ -84,6 +85,15 @@ def test_recall_on_the_sample(spark, typical_market):
     assert "WindowGroupLimit" in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
+def test_the_measured_recall_of_a_poor_index_is_that_against_brute_force(spark):
+    rows = list(enumerate(cloud("unit")))
+    df, narrow = embeddings(spark, rows), Search(k=5, beam=1)
+    index, queries = stored(build_index(df, GraphShape(degree=6))), df.where("vec_id % 20 = 0")
+    found = by_query(search_index(index, queries, narrow))
+    expected = recall(found, brute_force(rows, range(0, 3000, 20), 5))
+    assert measure_recall(index, queries, narrow) == pytest.approx(expected) and expected < 0.9
+
+
 def test_pruning_equals_the_published_rule():
     points = cloud("any length", 60, 3)
     everyone = np.arange(60)
