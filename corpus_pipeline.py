@@ -27,9 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, but for the first of each, and the documents that this empties."""
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return drop_recurring_lines(docs).withColumn("n_chars", n_chars)
+    """Drop recurring lines, but for the first of each, and the documents that this empties.
+
+    If there is a column ``n_chars``, it gets the new lengths.
+    """
+    kept = drop_recurring_lines(docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +49,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each document as often as the mixture needs it, adding ``rate`` and ``copy``."""
+    """Draw each document as often as the mixture needs it, adding ``rate`` and ``copy``.
+
+    Documents that have such a column already keep it, and the new one's name ends in ``_``.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return mix(docs, fit_domain_classifier(docs, training_domains(docs, labels)), TRAINING_MIXTURE)
 
