@@ -46,7 +46,7 @@ class TemplateTree:
     """
 
     leading_tokens: int = 2
-    constant_share: float = 0.7
+    constant_share: float = 2 / 3
     min_documents: int = 5
 
     def route(self, batch: pa.RecordBatch) -> dict:
@@ -69,12 +69,15 @@ class TemplateTree:
 
 
 def _tokens(lines: pa.Array) -> tuple[Words, np.ndarray]:
-    """Split lines and mark the tokens with a digit, unless those are most of a line: it is data."""
+    """Split lines and mark the tokens with a digit, but not in a row of data.
+
+    That is a line which begins with such a token and mostly consists of them.
+    """
     words = split_words(lines, lower=False)
     has_digit = pc.match_substring_regex(words.vocabulary, "[0-9]")
     has_digit, owners = has_digit.to_numpy(zero_copy_only=False)[words.ids], words.owners()
-    is_prose = 2 * np.bincount(owners[has_digit], minlength=len(lines)) <= words.counts()
-    return words, has_digit & is_prose[owners]
+    is_numeric = 2 * np.bincount(owners[has_digit], minlength=len(lines)) > words.counts()
+    return words, has_digit & ~(is_numeric[owners] & has_digit[words.bounds[owners]])
 
 
 def _masked_tokens(lines: pa.Array) -> pa.ListArray:
@@ -171,7 +174,8 @@ def strip_recurring_lines(
     Lines end at ``\\n`` and tokens at ASCII white space. With ``keep_first``, a template's first
     line in the document with the smallest id stays, so that a much copied text is not lost
     altogether. A null id comes last. Repeated rows count as one document and get equal results.
-    Blank lines, null texts and empty texts stay as they are; long lines are compared whole.
+    Blank lines, null texts and empty texts stay as they are; long lines are compared whole. Other
+    columns are ignored, whatever they are called, and no documents give no rows.
     """
     return _stripped(docs.select("doc_id", "text"), tree, keep_first, "n_dropped_lines")
 

@@ -1,8 +1,15 @@
+import random
+import re
+from collections import Counter, defaultdict
+
+import pytest
+
 from parcelworks.llm.line_templates import (
     TemplateTree,
     drop_recurring_lines,
     recurring_templates,
     strip_recurring_lines,
+    texts_without_boilerplate,
 )
 from tests.llm import corpus
 from tests.llm.corpus import by_id, in_order, prose, table, text
@@ -26,6 +33,74 @@ def pages(spark):
     return table(spark, [(number, "\n".join(page(number))) for number in range(6)])
 
 
+def masked(line):
+    tokens = re.findall(r"[^ \t-\r]+", line)
+    is_field = [bool(re.search("[0-9]", token)) for token in tokens]
+    if 2 * sum(is_field) > len(tokens) and is_field[0]:
+        return tokens
+    return ["<*>" if field else token for token, field in zip(tokens, is_field)]
+
+
+def stripped_by_brute_force(texts):
+    """Parse all lines in one in-memory tree, with the default settings."""
+    lines = {doc_id: body.split("\n") for doc_id, body in sorted(texts.items())}
+    leaves, templates = defaultdict(list), defaultdict(list)
+    for doc_id, own in lines.items():
+        for number, tokens in enumerate(map(masked, own)):
+            if tokens:
+                leaves[len(tokens), *tokens[:2]].append((doc_id, number, tokens))
+    for members in leaves.values():
+        support = Counter(cell for *_, tokens in members for cell in enumerate(tokens))
+        for doc_id, number, tokens in members:
+            counts = [support[cell] for cell in enumerate(tokens)]
+            least = sorted(counts)[len(tokens) // 3]
+            template = tuple(t if count >= least else "<*>" for t, count in zip(tokens, counts))
+            templates[template].append((doc_id, number))
+    recurring = (uses for uses in templates.values() if len({doc_id for doc_id, _ in uses}) >= 5)
+    gone = {line for uses in recurring for line in sorted(uses)[1:]}
+    for doc_id, own in lines.items():
+        kept = [line for number, line in enumerate(own) if (doc_id, number) not in gone]
+        yield doc_id, "\n".join(kept), len(own) - len(kept)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_corpora_are_stripped_as_by_brute_force(spark, seed):
+    rng, tokens = random.Random(seed), ["a", "b", "A", "é", "7", "x9", *prose(seed, 4 + 30 * seed)]
+
+    def line():
+        weights = [len(tokens)] * 2 + [1] * (len(tokens) - 2)
+        chosen = rng.choices(tokens, weights, k=rng.randrange(9))
+        return rng.choice([" ", "\t", " \r"]).join(chosen)
+
+    texts = {i: "\n".join(line() for _ in range(rng.randrange(12))) for i in range(300)}
+    expected = list(stripped_by_brute_force(texts))
+    assert 300 < sum(n_dropped for *_, n_dropped in expected) < 1200
+    assert sorted(strip_recurring_lines(table(spark, texts.items())).collect()) == expected
+
+
+def test_the_sample_documents_are_stripped_as_by_brute_force(spark, typical_market):
+    docs = spark.read.parquet(f"{typical_market}/documents.parquet")
+    expected = stripped_by_brute_force(dict(docs.select("doc_id", "text").dropna().collect()))
+    found = texts_without_boilerplate(spark, typical_market).dropna()
+    assert sorted(found.collect()) == list(expected)
+
+
+def test_short_templates_with_names_or_mostly_digits_are_found(spark):
+    def lines(number):
+        name, first, last = prose(number, 3)
+        yield f"Written by {name}"
+        yield f"Posted by {first} {last} in News"
+        yield f"Updated 2024-03-{number} 10:{number}"
+        yield text(prose(f"own {number}", 3))
+
+    docs = table(spark, [(number, "\n".join(lines(number))) for number in range(40)])
+    assert in_order(recurring_templates(docs).select("template", "n_lines").collect()) == [
+        ("Posted by <*> <*> in News", 40),
+        ("Updated <*> <*>", 40),
+        ("Written by <*>", 40),
+    ]
+
+
 def test_variable_fields_are_generalised(spark):
     assert in_order(recurring_templates(pages(spark)).collect()) == [
         ("Page <*> of <*>", 6, 6, 0),
