@@ -29,6 +29,7 @@ from parcelworks.llm.texts import (
     NOT_ALPHANUMERIC,
     count_words,
     distinct,
+    hashed_sample,
     keyed_texts,
     lists,
     per_text,
@@ -105,7 +106,7 @@ def fit_domain_classifier(
     """
     known = labels.select("doc_id", "domain").dropna().distinct()
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
+    sample = hashed_sample(known, F.xxhash64("doc_id"), max_examples)
     examples = stored(
         keyed_texts(docs)
         .join(F.broadcast(sample), "doc_id")
@@ -142,13 +143,14 @@ class Mixture:
 
     A domain that is not named gets none. Domains that the classifier does not know are left out,
     and the other weights scaled up; if none is left, all documents get one rate. The mix has
-    ``total_tokens``, by default as many as the corpus, and repeats no document more than
-    ``max_rate`` times. The fit ends when a step changes the rates by less than ``tolerance``.
+    ``total_tokens``, by default as many as the corpus. A scarce domain is repeated as often as its
+    target needs, unless ``max_rate`` forbids it. The fit ends when a step changes the rates by less
+    than ``tolerance``.
     """
 
     weights: Mapping[str, float]
     total_tokens: float | None = None
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-3
 
     def __post_init__(self) -> None:
@@ -272,7 +274,8 @@ def mixing_plan(
     ``tokens`` is a document's size, by default the words of its whole text. ``posteriors`` maps
     domains to probabilities. ``copies`` is the rate, rounded up or down by a hash of id, text and
     ``seed`` so that its mean is the rate. Null or empty texts, and null or negative sizes, get no
-    copy. Ids may be null, and repeated rows each count and get equal results.
+    copy. Ids may be null, and repeated rows each count and get equal results. Other columns are
+    ignored, whatever they are called, and no documents give no rows.
     """
     return _plan(docs, classifier, mixture, tokens, seed).drop("key")
 
@@ -297,7 +300,7 @@ def mix(
 ) -> DataFrame:
     """Give each row as often as ``mixing_plan`` says, with ``rate`` and ``copy``, counted from 1.
 
-    These two replace any input columns of the same names.
+    All input columns stay. If one has such a name already, the new column's name ends in ``_``.
     """
     key, draw = unused_name(docs, "key"), unused_name(docs, "draw")
     plan = _plan(docs, classifier, mixture, tokens, seed)
@@ -305,18 +308,15 @@ def mix(
     draws = stored(draws.where(F.col(draw)["copies"] > 0))
     # Hashing the narrow side spares the texts a sort.
     drawn = docs.join(draws.hint("shuffle_hash"), row_key(docs) == F.col(key))
-    copy = F.explode(F.sequence(F.lit(1), F.col(draw)["copies"])).alias("copy")
-    rate = F.col(draw)["rate"].alias("rate")
-    return drawn.drop("rate", "copy").select("*", rate, copy).drop(key, draw)
+    copy = F.explode(F.sequence(F.lit(1), F.col(draw)["copies"])).alias(unused_name(docs, "copy"))
+    rate = F.col(draw)["rate"].alias(unused_name(docs, "rate"))
+    return drawn.select("*", rate, copy).drop(key, draw)
 
 
 # The job on the tables of a data folder.
 
 
-# A scarce domain is repeated as often as its target needs.
-TRAINING_MIXTURE = Mixture(
-    {"english": 0.5, "other_languages": 0.44, "junk": 0.02, "toxic": 0.04}, max_rate=math.inf
-)
+TRAINING_MIXTURE = Mixture({"english": 0.5, "other_languages": 0.44, "junk": 0.02, "toxic": 0.04})
 
 
 def training_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:

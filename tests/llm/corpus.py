@@ -12,7 +12,7 @@ CLASHING = (
     "key KEY_ digest count verdict score margin lang_pred kept gone n_dropped_lines n_words start "
     "end sections counts features terms probability posteriors draw spans host path rule a.b "
     "frames output form n choice has_sentinel dimensions shard node rank query_id point "
-    "cluster distance lot"
+    "cluster distance lot rate copy"
 ).split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)

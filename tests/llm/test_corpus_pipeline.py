@@ -56,13 +56,20 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder):
     assert all(row.n_chars == len(row.text) for row in docs.collect())
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    drawn = corpus.in_order(mixed.select("doc_id", "copy").collect())
+    corpus.assert_clashes_survive(mixed.drop("rate_", "copy_"), given)
+    drawn = corpus.in_order(mixed.select("doc_id", "copy_").collect())
     assert drawn == corpus.in_order(
         corpus_pipeline.run(spark, folder)[["doc_id", "copy"]].collect()
     )
     assert (1, 2) in drawn and sum(doc_id in range(15, 20) for doc_id, _ in drawn) < 5
 
 
+def test_boilerplate_is_dropped_from_documents_that_do_not_state_their_length(spark, folder):
+    docs = table(spark, [(i, f"{text(prose(i, 9))}\nPage {i}") for i in range(5)])
+    kept = corpus_pipeline.drop_boilerplate(spark, docs, folder)
+    assert sorted(kept.collect())[1:] == [(i, text(prose(i, 9))) for i in range(1, 5)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, folder, name, stage):
     result = stage(spark, stored(table(spark, [], DOCUMENTS)), folder)

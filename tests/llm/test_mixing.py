@@ -1,11 +1,15 @@
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from parcelworks.llm.mixing import (
     TRAINING_MIXTURE,
+    DomainClassifier,
     Mixture,
     domain_totals,
     fit_domain_classifier,
@@ -13,6 +17,7 @@ from parcelworks.llm.mixing import (
     mix,
     mixing_plan,
 )
+from parcelworks.llm.texts import hashed_sample
 from tests.llm import corpus
 from tests.llm.corpus import by_id, prose, table, text
 
@@ -32,7 +37,8 @@ def soft_members():
 
 def test_expected_tokens_meet_the_targets_under_soft_membership(spark):
     tokens, posteriors = soft_members()
-    rates = fitted(spark, tokens, posteriors, Mixture({"code": 4, "news": 4, "web": 2}, 50_000))
+    mixture = Mixture({"code": 4, "news": 4, "web": 2}, 50_000, max_rate=4)
+    rates = fitted(spark, tokens, posteriors, mixture)
     assert (tokens * rates) @ posteriors == pytest.approx([20_000, 20_000, 10_000], rel=0.02)
     assert rates.min() == 0 and rates.max() <= 4
 
@@ -45,7 +51,8 @@ def test_targets_out_of_reach_get_the_least_squared_error(spark):
         for i, own in enumerate(gives):
             rate = np.clip(best[i] + (own / supply) @ missing / ((own / supply) @ own), 0, 4)
             missing, best[i] = missing - (rate - best[i]) * own, rate
-    rates = fitted(spark, tokens, posteriors, Mixture(dict(zip(DOMAINS, targets)), 50_000))
+    mixture = Mixture(dict(zip(DOMAINS, targets)), 50_000, max_rate=4)
+    rates = fitted(spark, tokens, posteriors, mixture)
     assert abs(missing).max() > 1_000
     assert rates @ gives == pytest.approx(best @ gives, rel=0.02)
 
@@ -91,8 +98,8 @@ def test_the_drawn_mix_has_the_wanted_shares_of_the_true_domains(spark):
     assert all(planned[i].posteriors[truth[i]] > 0.5 for i in range(300, 900))
 
     drawn = mix(docs, classifier, mixture)
-    corpus.assert_clashes_survive(drawn.drop("rate", "copy"), docs)
-    copies = sorted(drawn.select("doc_id", "copy").collect())
+    corpus.assert_clashes_survive(drawn.drop("rate_", "copy_"), docs)
+    copies = sorted(drawn.select("doc_id", "copy_").collect())
     assert copies == [(i, copy + 1) for i in range(902) for copy in range(planned[i].copies)]
     shares = {d: np.mean([truth[doc_id] == d for doc_id, _ in copies]) for d in DOMAINS}
     assert shares == pytest.approx(mixture.weights, abs=0.05)
@@ -107,6 +114,27 @@ def test_with_nothing_to_tell_apart_all_texts_get_one_rate(spark, labels):
     assert mixing_plan(table(spark, []), classifier, Mixture({"web": 1})).collect() == []
 
 
+def test_posteriors_equal_a_softmax_worked_out_term_by_term(spark):
+    rng, vocabulary = np.random.default_rng(2), ("def", "the", "é", "():", "!", "42")
+    weights, intercepts = rng.normal(size=(3, 6)), rng.normal(size=3)
+    pieces = ["Def", "the", "THE", "é", "É", "():", "!", "42", "rare", " ", " ", "\n"]
+    texts = [None, "", *("".join(rng.choice(pieces, size)) for size in range(1, 60))]
+    classifier = DomainClassifier(DOMAINS, vocabulary, weights, intercepts)
+    posteriors = classifier.posteriors(F.col("text"))
+    for body, found in table(spark, enumerate(texts)).select("text", posteriors).collect():
+        terms = corpus.words_of(body, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+        terms += re.findall(r"[!-/:-@\[-`{-~]+", body or "")
+        present = [place for place, term in enumerate(vocabulary) if term in terms]
+        odds = np.exp(intercepts + sum(weights[:, i] / math.sqrt(len(present)) for i in present))
+        assert found == pytest.approx(odds / odds.sum())
+
+
+@pytest.mark.parametrize("size", [1, 300, 5_000])
+def test_a_hashed_sample_is_the_rows_with_the_smallest_hashes(spark, size):
+    rows, lot = spark.range(3_000), F.xxhash64(F.floor(F.col("id") / 7))
+    assert hashed_sample(rows, lot, size).collect() == rows.orderBy(lot, "id").take(size)
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError):
         Mixture({"web": -1})
