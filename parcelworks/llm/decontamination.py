@@ -235,7 +235,8 @@ def contamination_report(
     inside occurrences. ``item_ids`` are the distinct ids of the items found, sorted as strings.
 
     Texts are used whole, and a null text has no words. An item without an id hits words but is not
-    listed. Document ids may be null or repeated. An empty benchmark contaminates nothing.
+    listed. Document ids may be null or repeated. An empty benchmark contaminates nothing. Other
+    columns are ignored, whatever they are called, and no documents give no rows.
     """
     return _report(docs, benchmark, rule).drop("key")
 

@@ -142,7 +142,8 @@ def fit_profiles(labelled: DataFrame, size: int = 1_000) -> LanguageProfiles:
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Give ``doc_id, lang_pred, score, margin`` for each row, from its whole text alone.
 
-    Ids are only carried along, so they may be null or repeated.
+    Ids are only carried along, so they may be null or repeated. Other columns are ignored, whatever
+    they are called, and no documents give no rows.
     """
     verdict = profiles.identify(docs["text"]).alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*")

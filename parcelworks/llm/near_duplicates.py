@@ -177,7 +177,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null or wordless text is a group of its own. A null id comes after all others. Repeated rows
     get equal results, and rows that share only their id are separate documents, a tie between
-    which is decided by a hash of the text. No documents give no rows.
+    which is decided by a hash of the text. Other columns are ignored, whatever they are called,
+    and no documents give no rows.
     """
     return _groups(docs, similarity).drop("key")
 

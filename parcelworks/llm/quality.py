@@ -154,7 +154,10 @@ def judge_quality(
     thresholds: Sequence[Threshold] = THRESHOLDS,
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
-    """Give each row's ``doc_id``, even if null or repeated, and what ``compile_rules`` gives."""
+    """Give each row's ``doc_id``, even if null or repeated, and what ``compile_rules`` gives.
+
+    Other columns are ignored, whatever they are called, and no documents give no rows.
+    """
     verdict = compile_rules(docs["text"], thresholds, stop_words)
     return docs.select("doc_id", F.inline(F.array(verdict)))
 

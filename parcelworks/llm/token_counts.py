@@ -139,6 +139,7 @@ def count_tokens(
     is empty if its length is null or negative.
 
     A null or empty text has no tokens; a long one is encoded whole. Ids may be null or repeated.
+    Other columns are ignored, whatever they are called, and no documents give no rows.
     """
     if allocation not in ALLOCATIONS:
         raise ValueError(f"allocation must be one of {ALLOCATIONS}")

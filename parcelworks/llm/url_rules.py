@@ -100,7 +100,8 @@ def judge_urls(
     its own. The longest rule wins, then the longer host, then ``block``. If none fits, ``rule`` is
     null and the verdict is ``default``. A rule's null path is empty; one that lacks a host or a
     verdict is ignored. Only the depths and lengths that rules have are expanded, so a very long
-    URL has no more expressions than a short one. Ids may be null or repeated.
+    URL has no more expressions than a short one. Ids may be null or repeated. Other columns are
+    ignored, whatever they are called, and no pages give no rows.
     """
     urls = pages.select("page_id", *_host_and_path(pages["url"]))
     winners = _winning_rules(urls.drop("page_id"), rules, prefix_bytes)
