@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from parcelworks.models import price_indices, rent_models, valuation
+from parcelworks.moderation.scores import run_suspicious_listing_scores
 from parcelworks.rentals.sql import CLEAN_RENTALS
 from parcelworks.sales.cleaning import dated_sales
 from parcelworks.sales.sql import PRICED_SALES, REPEAT_SALE_PAIRS
@@ -157,7 +158,7 @@ def test_one_example_is_enough_to_predict_from(spark):
         valuation.run_area_price_forecast,
         rent_models.run_rent_category_classifier,
         rent_models.run_rental_market_segments,
-        rent_models.run_suspicious_listing_scores,
+        run_suspicious_listing_scores,
     ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_market, query):
