@@ -145,19 +145,31 @@ class _Excerpts:
         return shared[best_ahead[:-1] >= lowest_before]
 
     def probes(self, known: pa.ListArray) -> pa.ListArray:
-        """Choose, by their places, the first ``known`` tokens of which a source must have one.
+        """Choose, by their places, some rare ``known`` tokens of which a source must have one.
 
-        ``known`` lists all shingles and seeds of each excerpt that a source may have. One that has
-        none of those chosen shares no repeat with the uncut text, even if it has all the others.
+        ``known`` lists all shingles and seeds of each excerpt that a source may have, rarest first.
+        One that has none of those chosen shares no repeat with the uncut text, even if it has all
+        the others. Seeds are rarer, but it may take all of them, where a shingle or two will do for
+        a passage that can barely reach the threshold. The choice with fewer holders wins.
         """
-        sizes = pc.list_value_length(known).to_numpy()
-        bounds, holders = bounds_of(sizes), np.repeat(np.arange(len(known)), sizes)
-        listed = pa.array(known.flatten().to_numpy() + holders)
+        sizes, tokens = pc.list_value_length(known).to_numpy(), known.flatten()
+        bounds, rows = bounds_of(sizes), np.repeat(np.arange(len(known)), sizes)
+        listed = pa.array(tokens.field("token").to_numpy() + rows)
         shingles, seeds = np.full((2, len(self.owners)), -1)
         for places, size in ((shingles, 1), (seeds, seed_bounds(self.match)[0])):
             firsts, digests = self.runs(size)
             found = pc.index_in(digests + self.owners[firsts], listed).fill_null(-1).to_numpy()
             places[firsts] = np.where(self.share_cut(firsts, size) > 0, -1, found)
+
+        seeds_last = np.where(seeds < 0, -1, len(rows))
+        choices = [self._prefix(shingles, order, bounds) for order in (seeds, seeds_last)]
+        holders = tokens.field("holders").to_numpy()
+        loads = [np.bincount(rows, holders * chosen, len(known)) for chosen in choices]
+        chosen = np.flatnonzero(np.where((loads[0] <= loads[1])[rows], *choices))
+        return lists(chosen.searchsorted(bounds), chosen - bounds[rows[chosen]])
+
+    def _prefix(self, shingles: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Mark the tokens that matter in the shortest prefixes that leave nothing within reach."""
         is_first = np.zeros(len(self.owners), bool)
         is_first[np.unique(self.hashes.view(np.int64) + self.owners, return_index=True)[1]] = True
 
@@ -169,11 +181,12 @@ class _Excerpts:
         useful = reach_from(low)
         while (low < high).any():
             middle = (low + high) // 2
-            too_few = np.bincount(self.owners[reach_from(middle)], minlength=len(known)) > 0
+            too_few = np.bincount(self.owners[reach_from(middle)], minlength=len(low)) > 0
             low, high = np.where(too_few, middle + 1, low), np.where(too_few, high, middle)
-        chosen = distinct(np.concatenate([[-1], shingles[useful], seeds[useful]]))[1:]
-        chosen = chosen[chosen < low[holders[chosen]]]
-        return lists(chosen.searchsorted(bounds), chosen - bounds[holders[chosen]])
+        is_chosen = np.zeros(bounds[-1], bool)
+        for places in (shingles[useful], seeds[useful]):
+            is_chosen[places[(places >= 0) & (places < low[self.owners[useful]])]] = True
+        return is_chosen
 
 
 def _runs(
@@ -307,7 +320,7 @@ def _with_probes(pending: DataFrame, match: PassageMatch) -> DataFrame:
     def probes(texts: pa.Array, origins: pa.Array, cuts: pa.Array, known: pa.Array) -> pa.Array:
         return _Excerpts(texts, origins, cuts, match).probes(known)
 
-    places = per_text(probes, "array<int>")("text", "start", "cuts", "known.token")
+    places = per_text(probes, "array<int>")("text", "start", "cuts", "known")
     chosen = F.transform("probes", lambda place: F.col("known")[place])
     return pending.withColumn("probes", places).withColumn("probes", chosen)
 

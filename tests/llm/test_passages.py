@@ -174,9 +174,9 @@ def test_a_pair_is_verified_as_by_brute_force(n_words, edits):
 
 
 @pytest.mark.parametrize("match", [PassageMatch(), PassageMatch(12, 0.6, shingle_words=3)])
-@given(st.integers(12, 130), EDITS, st.lists(st.integers(0, 900), max_size=2))
+@given(st.integers(12, 130), EDITS, st.lists(st.integers(0, 900), max_size=2), st.integers(0, 5))
 @settings(deadline=None, max_examples=300)
-def test_a_source_that_cuts_more_has_one_of_the_probes(match, n_words, edits, cut_starts):
+def test_a_source_that_cuts_more_has_one_of_the_probes(match, n_words, edits, cut_starts, steepness):
     source = text(prose("source", n_words))
     excerpt = text(with_edits(source.split(), edits))
     cuts = [(start, start + 100) for start in cut_starts]
@@ -191,7 +191,9 @@ def test_a_source_that_cuts_more_has_one_of_the_probes(match, n_words, edits, cu
     )
     # The source's tokens come last, which is the hardest order for the filter.
     known = sorted(own_shingles | own_seeds, key=(shingles | seeds).__contains__)
-    (probes,) = own.probes(pa.array([known], pa.list_(pa.int64()))).to_pylist()
+    counted = [(place**steepness, token) for place, token in enumerate(known, 2)]
+    listed = pa.array([counted], pa.list_(pa.struct({"holders": pa.int64(), "token": pa.int64()})))
+    (probes,) = own.probes(listed).to_pylist()
     for passage in match.verify(pa.array([excerpt]), pa.array([source]))[0].as_py():
         assert len(own_seeds & seeds) >= min_seeds
         if all(end <= passage["start"] or passage["end"] <= start for start, end in cuts):
