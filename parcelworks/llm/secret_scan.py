@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.texts import (
     NOT_ALPHANUMERIC,
+    first_rows,
     flat_map_texts,
+    hashed_sample,
     per_text,
     row_key,
     split_words,
@@ -40,7 +42,7 @@ HARMLESS_HINTS = ("sha", "md5", "hash", "commit", "checksum", "digest", "uuid",
 PATH_HINTS = ("test", "example", "sample", "doc", "lock", "vendor", "env", "conf", "secret")
 
 _LONG_TOKEN = re.compile(r"(?<![\w+/-])[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?", re.ASCII)
-_ASSIGNED = re.compile(r"[=:](?=[ \t]{0,8}[\"']?([^\s\"'=:][^\s\"']{5}))")
+_ASSIGNED = re.compile(r"[=:](?=[ \t]{0,8}[\"']?(?:Bearer |Basic )?+([^\s\"'=:][^\s\"']{5}))")
 _VALUE = re.compile(r"[^\s\"']+")
 _SECRET_NAME = re.compile(rf"(?:{'|'.join(SECRET_HINTS)})\w*[\"']?[ \t]*\Z", re.IGNORECASE)
 _NEIGHBOUR = re.compile(r"[^\W_]+")
@@ -105,8 +107,10 @@ def common_words(docs: DataFrame, size: int = 20_000) -> tuple[str, ...]:
     counts = flat_map_texts(
         docs.select("text").toDF("text"), _word_counts, "word string, uses long"
     )
-    counts = counts.where(F.col("word").rlike("^[a-z]{3,20}$")).groupBy("word").sum("uses")
-    return tuple(row.word for row in counts.orderBy(F.desc("sum(uses)"), "word").take(size))
+    words = counts.where(F.col("word").rlike("^[a-z]{3,20}$")).groupBy("word")
+    totals, rarity = stored(words.agg(F.sum("uses").alias("uses"))), -F.floor(F.log2("uses"))
+    common = first_rows(totals, rarity, [F.desc("uses"), "word"], size)
+    return tuple(row.word for row in common.collect())
 
 
 def _shape(candidate: str) -> list[float]:
@@ -196,7 +200,7 @@ def fit_secret_filter(
     """
     columns = [*_FINDING, "is_secret"]
     labelled = findings.select(columns).dropna(subset="is_secret").distinct()
-    sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_examples)
+    sample = hashed_sample(labelled, F.xxhash64(*columns), max_examples)
     label = F.col("is_secret").cast("int").alias("label")
     examples = stored(sample.select(_features(dictionary).alias("features"), label))
     if examples.select("label").distinct().count() < 2:
@@ -211,7 +215,8 @@ def scan_for_secrets(
     """Give ``doc_id, start, end, sha256, score, is_secret`` for every candidate, never its text.
 
     Whole texts are scanned. A null or empty text gives no rows, a null path is an empty one, and a
-    score of exactly ``min_score`` is a secret. Ids may be null, and each repeat is reported.
+    score of exactly ``min_score`` is a secret. Ids may be null, and each repeat is reported. Other
+    columns are ignored, whatever they are called, and no documents give no rows.
     """
     return model.score(find_candidates(docs, path)).select(
         "doc_id",

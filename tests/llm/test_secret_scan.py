@@ -1,11 +1,18 @@
 """Every credential here is made up for the tests, by a seeded random generator."""
 
+import base64
 import hashlib
+import math
 import random
+import uuid
+from collections import Counter
+from itertools import groupby, pairwise, takewhile
 from string import ascii_letters, digits
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 
+from parcelworks.llm import secret_scan
 from parcelworks.llm.secret_scan import (
     common_words,
     find_candidates,
@@ -49,6 +56,98 @@ def test_held_out_findings_are_told_apart(spark, model):
     assert sum((row.score >= 0.5) == row.is_secret for row in scored) >= 0.97 * len(scored)
 
 
+def test_forms_of_secret_that_were_never_labelled_are_still_caught(spark, model):
+    rng, rows = random.Random(4), []
+    for _ in range(40):
+        encoded, camel = base64.b64encode(rng.randbytes(30)).decode(), rng.sample(WORDS, 5)
+        secrets = [
+            f"Authorization: Bearer {encoded}",
+            f'"client_secret": "{made_up_key(rng)}"',
+            f"export SERVICE_KEY=live_{made_up_key(rng)}",
+            f"aws_credential = {rng.randbytes(20).hex()}",
+        ]
+        harmless = [
+            f"checksum {rng.randbytes(16).hex()}",
+            f"uuid {uuid.UUID(bytes=rng.randbytes(16))}",
+            f"see {'_'.join(camel)}",
+            f"call {''.join(camel)}",
+        ]
+        rows += [(int(body in secrets), body) for body in secrets + harmless]
+    found = scan_for_secrets(table(spark, rows), model).collect()
+    flagged = [row.doc_id for row in found if row.is_secret]
+    precision, recall = sum(flagged) / len(flagged), sum(flagged) / 160
+    assert len(found) == 320 and precision >= 0.9 and recall >= 0.9, (precision, recall)
+
+
+def candidates_by_brute_force(body):
+    """Mark the characters of all candidates, walking over the text without patterns."""
+    marked, at = set(), 0
+    for is_token, run in groupby(body, (ascii_letters + digits + "_+/-").__contains__):
+        start, at = at, at + len([*run])
+        if is_token and at - start >= 16:
+            ends = (at + size for size in (2, 1) if body.startswith("=" * size, at))
+            free = (e for e in ends if (body + " ")[e] not in ascii_letters + digits + "_\"'")
+            marked.update(range(start, next(free, at)))
+    reached = 0
+    for sign in (at for at, character in enumerate(body) if character in "=:"):
+        head = body[max(sign - 48, 0) : sign].rstrip(" ").removesuffix('"')
+        name = "".join(takewhile(lambda c: c.isalnum() or c == "_", head[::-1]))[::-1].lower()
+        rest = body[sign + 1 :].lstrip(" ").removeprefix('"')
+        value = "".join(takewhile(lambda c: c not in ' \n"', rest))
+        is_named = any(hint in name for hint in secret_scan.SECRET_HINTS)
+        if sign >= reached and is_named and len(value) >= 6 and value[0] not in "=:":
+            reached = len(body) - len(rest) + len(value)
+            marked.update(range(len(body) - len(rest), reached))
+    return marked
+
+
+def test_candidates_equal_those_of_a_walk_over_the_characters(spark):
+    rng = random.Random(5)
+    pieces = ["Key", "pwd_2", "abcdefgh", "0123/+-", "é", "=", "=", ":", " ", '"', "\n", "!"]
+    texts = ["".join(rng.choices(pieces, k=30)) for _ in range(400)]
+    found = find_candidates(table(spark, enumerate(texts))).collect()
+    expected = [(i, at) for i, body in enumerate(texts) for at in candidates_by_brute_force(body)]
+    places = [(row.doc_id, at) for row in found for at in range(row.start, row.end)]
+    assert sorted(places) == sorted(expected) and len(found) > 200
+
+
+def test_features_equal_their_definitions(spark):
+    def kind(character):
+        return [character.islower(), character.isupper(), character.isdigit(), True].index(True)
+
+    features = vector_to_array(secret_scan._features(tuple(WORDS)))
+    found = table(spark, findings(6, 10), FINDINGS).select("candidate", "before", "path", features)
+    for candidate, before, path, values in found.collect():
+        n, kinds = len(candidate), [*map(kind, candidate)]
+        steps = Counter(pairwise(kinds))
+        spans = [range(a, b) for b in range(n + 1) for a in range(b)]
+        words = [span for span in spans if candidate[span.start : span.stop].lower() in WORDS]
+        counts = [
+            sum(character in "0123456789abcdef" for character in candidate.lower()),
+            sum(0 <= ord(b) - ord(a) <= 1 for a, b in pairwise(candidate)),
+            len([*groupby(kinds)]) - 1,
+            *map(kinds.count, range(4)),
+            *(steps[a, b] for a in range(4) for b in range(4)),
+            len({place for span in words for place in span}),
+            max(map(len, words), default=0),
+        ]
+        entropy = sum(math.log2(n / candidate.count(character)) for character in candidate) / n
+        hints = ["password=" in before or "token:" in before, "commit:" in before]
+        assert values[:27] == pytest.approx([n, entropy, *(count / n for count in counts)])
+        assert values[27:29] == hints
+        in_path = [hint in (path or "") for hint in secret_scan.PATH_HINTS]
+        assert values[-len(in_path) :] == in_path
+
+
+def test_a_score_right_at_the_minimum_is_a_secret(spark, model):
+    docs = table(spark, [(1, f"token: {made_up_key(random.Random(7))}")])
+    score = scan_for_secrets(docs, model).first().score
+    for min_score, is_secret in [(score, True), (math.nextafter(score, 2), False)]:
+        assert scan_for_secrets(docs, model, min_score=min_score).first().is_secret == is_secret
+        redacted = redact_secrets(docs, model, min_score=min_score).first().text
+        assert (redacted == "token: [SECRET]") == is_secret
+
+
 def test_candidates_are_long_tokens_and_assigned_values(spark):
     body = 'é "Db_Pass": "p@ss!w0rd" size=1234567 abcdefghijklmnopqrs== key=abcdefghijklmnop.q end'
     found = find_candidates(table(spark, [(1, body)])).collect()
