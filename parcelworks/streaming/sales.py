@@ -181,10 +181,14 @@ class LiveAreaPrices(StreamJob):
 
 
 def with_benchmarks(changes: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Add the peer group's benchmark by a salted join, as a stream cannot split hot keys."""
+    """Add the peer group's benchmark by a salted join, as a stream cannot split hot keys.
+
+    Spark takes the salted copies to be as small as the benchmarks' files, and would gather them
+    all on the driver to broadcast them. A merge join leaves them on the executors, and can spill.
+    """
     copies = benchmarks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ALERT_SALTS - 1))))
     salted = changes.withColumn("salt", F.pmod(F.hash("change_id"), ALERT_SALTS))
-    return salted.join(copies, [*PEER_GROUP, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*PEER_GROUP, "salt"]).drop("salt")
 
 
 class PriceAlerts(StreamJob):

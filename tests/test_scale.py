@@ -84,3 +84,15 @@ def test_a_hot_peer_group_is_spread_without_broadcast_or_adaptive_execution(spar
         joined = with_benchmarks(changes, changes.drop("change_id").distinct())
         sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 12
+
+
+def test_the_salted_copies_of_stored_benchmarks_are_never_broadcast(spark, hot):
+    changes = hot.select(
+        F.col("id").alias("change_id"),
+        F.col("key").alias("year"),
+        F.concat(F.lit("Area "), "key").alias("area_name_en"),
+        F.lit("Flat").alias("property_sub_type_en"),
+    )
+    joined = with_benchmarks(changes, stored(changes.drop("change_id").distinct()))
+    assert joined.toArrow().num_rows == 60_000
+    assert "Broadcast" not in physical_plan(joined)
