@@ -1,12 +1,18 @@
 """Restore archived inputs as the folders of files that the jobs read."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from urllib.parse import quote
+
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelworks.sources.deliveries import read_deliveries, split_fields, split_records
+from parcelworks.sources import filesystem
+from parcelworks.sources.deliveries import NO_VALUE, read_deliveries, split_fields, split_records
 from parcelworks.sources.outputs import WRITE_OPTIONS, set_aside
 from parcelworks.sources.tables import LISTING_RECORD, VALUATION_RECORD
 from parcelworks.workspace import new_folder
@@ -25,6 +31,31 @@ def aliased(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     return archive.withColumn("file_name", alias), aliases
 
 
+def _write_to_mount(files: DataFrame, folders: Sequence[str], root: str) -> None:
+    """Lay out the folder values and ``content`` of each row as ``partitionBy(...).text`` does.
+
+    On a mounted disk, that writer starts a ``chmod`` process for every folder, file and checksum,
+    unless Hadoop's native library is installed, and the driver then moves the folders one by one.
+    Here each task puts its own complete files in place, and a repeated task replaces them.
+    """
+    write_id = uuid.uuid4().hex
+
+    def write(rows: Iterator[Row]) -> None:
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}-{write_id}.txt"
+        for values, same_folder in groupby(rows, lambda row: row[:-1]):
+            escaped = (quote(value or NO_VALUE, safe="+") for value in values)
+            folder = os.path.join(root, *map("=".join, zip(folders, escaped)))
+            os.makedirs(folder, exist_ok=True)
+            with open(f"{folder}/.{name}.{task.taskAttemptId()}", "wb") as draft:
+                draft.writelines(row[-1] + b"\n" for row in same_folder)
+            os.replace(draft.name, f"{folder}/{name}")
+
+    os.makedirs(root, exist_ok=True)
+    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
+    as_bytes.sortWithinPartitions(*folders).foreachPartition(write)
+
+
 def restore_files(
     archive: DataFrame, folders: Sequence[str] = ("file_id",), target: str | None = None
 ) -> str:
@@ -36,14 +67,17 @@ def restore_files(
     spark = archive.sparkSession
     files = archive.select(
         *(F.url_encode(F.col(name).cast("string")).alias(name) for name in folders),
-        F.coalesce("content", F.lit("")),
+        F.coalesce("content", F.lit("")).alias("content"),
     )
     # The cost is per file, not per byte, so even a compact archive is worth spreading.
     cores = spark.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, *folders)
     target = target or new_folder(spark, "restored")
-    files.write.mode("append").partitionBy(*folders).text(target)
+    if root := filesystem.mounted_path(spark, target):
+        _write_to_mount(files, folders, root)
+    else:
+        files.write.mode("append").partitionBy(*folders).text(target)
     return target
 
 

@@ -35,6 +35,10 @@ DELIVERY_ORDER = ("file_id", "file_path", "record_no")
 LARGE_FILE_BYTES = 16 * 2**20
 RUNAWAY_BYTES = 64 * 2**20
 UNKNOWN_FIELDS = "unknown_fields"
+# What Spark's writer puts in a folder's name for a null or empty value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Spark counts 4 MB for opening a file, which makes a task of every few small deliveries.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
@@ -174,7 +178,7 @@ def folder_value(key: str) -> Column:
 def delivery_name() -> Column:
     """Give the name that the file at ``file_path`` was sent under."""
     # Spark's writer escapes a folder value once more, and has a stand-in for the empty one.
-    sent_as = F.replace(folder_value("file_name"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    sent_as = F.replace(folder_value("file_name"), F.lit(NO_VALUE))
     own_name = F.substring_index("file_path", "/", -1)
     return F.coalesce(F.try_url_decode(F.try_url_decode(sent_as)), own_name)
 

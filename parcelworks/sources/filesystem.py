@@ -1,10 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import math
+import os
 import re
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
+# More folders than this are searched by tasks, as in Spark's own listing.
+_FEW_FOLDERS = 32
+_MARKER = r"/(_SUCCESS|\.[^/]*\.crc)\Z"
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,6 +24,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Give the operating system's name for a path, unless it is in a store such as HDFS or S3."""
+    system, located = _locate(spark, path)
+    uri = system.makeQualified(located).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     system, located = _locate(spark, path)
@@ -56,18 +70,45 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def _hidden_on_mount(spark: SparkSession, roots: list[str]) -> list[str]:
+    def search(folders: list[str], most_waiting: float) -> tuple[list[str], list[str]]:
+        found = []
+        while 0 < len(folders) <= most_waiting:
+            with suppress(FileNotFoundError), os.scandir(folders.pop()) as entries:
+                for entry in entries:
+                    if entry.name.startswith(("_", ".")):
+                        if not re.search(_MARKER, entry.path):
+                            found.append(f"file:{entry.path}")
+                    elif entry.is_dir():
+                        folders.append(entry.path)
+        return found, folders
+
+    found, waiting = search(roots, _FEW_FOLDERS)
+    if waiting:
+        dealt = spark.sparkContext.parallelize(waiting)
+        found += dealt.flatMap(lambda folder: search([folder], math.inf)[0]).collect()
+    return sorted(found)
+
+
 def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
-    """List, level by level, the names that begin with ``_`` or ``.``, but for Spark's markers."""
+    """List the names below a folder that begin with ``_`` or ``.``, but for Spark's markers.
+
+    On a mounted disk, tasks share the search and open each folder once. Other stores are searched
+    level by level from the driver, since none of Spark's readers shows such names.
+    """
 
     def matching(pattern: str):
         system, located = _locate(spark, pattern)
         return system.globStatus(located) or []
 
+    if mounted_path(spark, folder):
+        roots = (status.getPath() for status in matching(folder) if status.isDirectory())
+        return _hidden_on_mount(spark, [root.toUri().getPath() for root in roots])
     found = []
     while matching(f"{folder}/*"):
         found += [status.getPath().toString() for status in matching(f"{folder}/[_.]*")]
         folder += "/[^_.]*"
-    return [path for path in found if not re.search(r"/(_SUCCESS|\.[^/]*\.crc)\Z", path)]
+    return [path for path in found if not re.search(_MARKER, path)]
 
 
 def concatenate(spark: SparkSession, head: str, sources: Iterable[str], target: str) -> None:

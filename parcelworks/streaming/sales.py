@@ -28,6 +28,7 @@ from parcelworks.sales.prices import PEER_GROUP, price_benchmarks
 from parcelworks.sources.archive import aliased, restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
+    SMALL_FILE_SETTINGS,
     UNKNOWN_FIELDS,
     divide,
     hidden_files,
@@ -39,7 +40,7 @@ from parcelworks.sources.outputs import set_aside
 from parcelworks.sources.publishing import current_path
 from parcelworks.sources.tables import SCHEMAS, VALUATION_RECORD
 from parcelworks.streaming.job import REPLAY_BATCHES, AggregateTable, StreamJob, stream_files
-from parcelworks.workspace import materialize, new_folder, stored
+from parcelworks.workspace import materialize, new_folder, stored, unless_set
 
 logger = logging.getLogger(__name__)
 
@@ -113,7 +114,8 @@ class ValuationFileIntake(StreamJob):
         return accepted
 
     def _parse(self, files: DataFrame, accepted: DataFrame) -> DataFrame:
-        names = accepted.select("file_path", "file_name")
+        # Left to choose, Spark may broadcast the contents and parse them all in one task.
+        names = accepted.select("file_path", "file_name").hint("shuffle_hash")
         records = parse_deliveries(
             files.drop("modified_at").join(names, "file_path"), VALUATION_RECORD
         )
@@ -144,6 +146,10 @@ class ValuationFileIntake(StreamJob):
         self._note_hidden_files()
         return stream.writeStream.foreachBatch(self._take)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        with unless_set(self.spark, SMALL_FILE_SETTINGS):
+            super().catch_up(stream)
+
     def unread_files(self) -> DataFrame:
         """List once, as ``file_path, reason``, each file with a hidden name or no known column."""
         unread = self._unread.read()

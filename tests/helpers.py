@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -154,3 +155,19 @@ def crash_after_writing(monkeypatch, folder_name):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def task_counts(spark):
+    """Give a list that gets the number of tasks of each stage that the block submits."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in sorted(tracker.getJobIdsForGroup(group)):
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        counts += [stage.numTasks for stage in stages if stage]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelworks.fx import exchange_rates
+from parcelworks.sources import filesystem
 from parcelworks.sources.archive import restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
@@ -22,7 +23,15 @@ from parcelworks.sources.deliveries import (
 from parcelworks.sources.outputs import read_csv, replace_table, unregister_table, write_csv
 from parcelworks.sources.rent_index import read_rent_index
 from parcelworks.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
-from tests.helpers import physical_plan, read_csv_parts, rows, settings, table, write_files
+from tests.helpers import (
+    physical_plan,
+    read_csv_parts,
+    rows,
+    settings,
+    table,
+    task_counts,
+    write_files,
+)
 
 AWKWARD_TEXT = [" padded ", 'a "b", c', '"', "line\nbreak", "crlf\r\nkept", "back\\", "Nan", "حي😀"]
 
@@ -177,6 +186,39 @@ def test_restored_files_keep_their_ids_and_names(spark):
     assert rows(files, "file_id", delivery_name(), by=["file_id"]) == [row[:2] for row in archive]
 
 
+def test_tasks_restore_the_same_files_as_sparks_writer_without_its_commit(
+    spark, tmp_path, monkeypatch
+):
+    names = ["a b+c%20*~.csv", "../up/é=1.csv", "", None, "_hidden"]
+    archive = list(zip(range(-1, 4), names, ["a\r\nحي😀", "", None, '"open', "\ufeffb\n"]))
+    df = table(spark, "file_id bigint, file_name string, content string", archive + archive[:1])
+
+    def restore(folder):
+        restore_files(df.coalesce(1), ["file_id", "file_name"], str(folder))
+        parts = folder.rglob("part-*")
+        return sorted((part.parent.relative_to(folder), part.read_bytes()) for part in parts)
+
+    direct = restore(tmp_path / "on a mount")
+    assert len(direct) == 5 and not list(tmp_path.rglob("[_.]*"))
+    monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+    assert direct == restore(tmp_path / "in a store")
+
+
+def test_tasks_search_many_folders_for_hidden_names(spark, tmp_path, monkeypatch):
+    hidden = ["_top.csv", "7/deep/.a b.csv", "8/_drafts"]
+    others = ["8/_drafts/_inner.csv", "9/_SUCCESS", "9/.a.csv.crc"]
+    names = [*hidden[:2], *others, *(f"{number}/a.csv" for number in range(50))]
+    folder = write_files(tmp_path, dict.fromkeys(names, ""))
+    with task_counts(spark) as tasks:
+        found = filesystem.hidden_paths(spark, folder)
+    assert tasks == [spark.sparkContext.defaultParallelism]
+    assert found == sorted(f"file:{folder}/{name}" for name in hidden)
+    assert filesystem.hidden_paths(spark, f"{folder}/[78]") == found[:2]
+    assert filesystem.hidden_paths(spark, f"{folder}/absent") == []
+    monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+    assert sorted(filesystem.hidden_paths(spark, folder)) == found
+
+
 def test_failed_downloads_are_reported_and_skipped(spark, tmp_path):
     # Made-up downloads, one cut off and one an error page.
     files = {

@@ -4,6 +4,7 @@ import os
 import pytest
 
 from parcelworks.sources.tables import SCHEMAS
+from parcelworks.streaming import sales
 from parcelworks.streaming.feeds import (
     CompletionTimes,
     CurrentRates,
@@ -18,6 +19,7 @@ from tests.helpers import (
     crash_after_writing,
     listings,
     on_day,
+    physical_plan,
     rows,
     run_command,
     settings,
@@ -75,6 +77,26 @@ def test_file_intake_splits_large_files_among_tasks(spark, tmp_path):
     assert rows(job.read(), *shown, by=shown) == expected
 
 
+def test_file_intake_packs_small_files_and_never_broadcasts_them(spark, tmp_path, monkeypatch):
+    text = "area_name_en,instance_date,property_type_en,property_sub_type_en,actual_worth\n"
+    text += "Bay,2020-01-31,Unit,Flat,1"
+    inbox = write_files(tmp_path / "inbox", {f"{number}.csv": text for number in range(400)})
+    materialize, tasks, plans = sales.materialize, [], []
+
+    def watched(df):
+        kept = materialize(df)
+        tasks.append(kept.rdd.getNumPartitions())
+        plans.append(physical_plan(df))
+        return kept
+
+    monkeypatch.setattr(sales, "materialize", watched)
+    job = ValuationFileIntake(spark, str(tmp_path / "job"))
+    job.catch_up(stream_files(spark, inbox))
+    assert job.read().count() == 400
+    assert max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    assert "content" in plans[-1] and "Broadcast" not in plans[-1]
+
+
 def test_file_intake_lists_unread_files_once_across_restarts(spark, tmp_path, monkeypatch):
     text = "area_name_en,instance_date,property_type_en,property_sub_type_en,actual_worth\n"
     text += "Bay,2020-01-31,Unit,Flat,1"
