@@ -365,7 +365,8 @@ def scan_deliveries(
     if whole_files.where(is_large).rdd.getNumPartitions():
         text_lines = _scan_text(spark, path, lineSep="\n").where(is_large)
         records = records.union(_parse_large_deliveries(text_lines, types, runaway_bytes))
-    return stored(records if keep_unknown else records.drop(UNKNOWN_FIELDS))
+    with unless_set(spark, SMALL_FILE_SETTINGS):
+        return stored(records if keep_unknown else records.drop(UNKNOWN_FIELDS))
 
 
 class Deliveries(NamedTuple):

@@ -178,6 +178,13 @@ def test_very_long_fields_are_read_whole(spark, tmp_path):
     assert rows(read_deliveries(spark, folder, "a string, b string")[0], "a", "b") == [(*record,)]
 
 
+def test_small_deliveries_share_tasks_and_stored_parts(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{number}.csv": f"a\n{number}" for number in range(400)})
+    records = read_deliveries(spark, folder, "a int").records
+    assert rows(records, "a", by=["a"]) == list(range(400))
+    assert len(records.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_restored_files_keep_their_ids_and_names(spark):
     names = ["plain.csv", "a b+c%20.csv", "../up/é=1.csv", "", "_hidden"]
     archive = [(i - 1, name, None) for i, name in enumerate(names)]
