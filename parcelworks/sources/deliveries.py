@@ -37,8 +37,9 @@ RUNAWAY_BYTES = 64 * 2**20
 UNKNOWN_FIELDS = "unknown_fields"
 # What Spark's writer puts in a folder's name for a null or empty value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-# Spark counts 4 MB for opening a file, which makes a task of every few small deliveries.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+# Opening a delivery costs about as much as parsing a few kilobytes. Spark counts 4 MB for it, which
+# makes a task of every few small files, and gives one task all the longer ones.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "4k"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
@@ -229,7 +230,8 @@ def split_fields(record: Column) -> Column:
         return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.transform(as_written, unquote)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(plain)
 
 
 def _count_fields(record: Column) -> Column:

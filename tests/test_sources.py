@@ -185,6 +185,14 @@ def test_small_deliveries_share_tasks_and_stored_parts(spark, tmp_path):
     assert len(records.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
+def test_the_longer_deliveries_are_shared_among_tasks(spark, tmp_path):
+    record = "x" * 400 + ",,\n"
+    files = {f"{n}.csv": "a,b,c\n" + record * (100 if n < 16 else 1) for n in range(100)}
+    records = read_deliveries(spark, write_files(tmp_path, files), "a string").records
+    sizes = rows(records.groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == 1684 and max(sizes) < 1684 / 2
+
+
 def test_restored_files_keep_their_ids_and_names(spark):
     names = ["plain.csv", "a b+c%20.csv", "../up/é=1.csv", "", "_hidden"]
     archive = [(i - 1, name, None) for i, name in enumerate(names)]
