@@ -16,7 +16,7 @@ from parcelworks.sources.extra_fields import (
 )
 from parcelworks.sources.inference import ColumnEvidence, load_csv_table, read_as
 from parcelworks.sources.saved_tables import SavedTables
-from tests.helpers import LISTING, rows, run_command, table, write_files
+from tests.helpers import LISTING, rows, run_command, table, task_counts, write_files
 
 
 def as_csv(header, records):
@@ -103,6 +103,14 @@ def test_misfits_and_malformed_records_are_reported_and_a_rerun_replaces_all(spa
     assert tables.read("misfit_values_of_rents").isEmpty()
 
 
+def test_loading_many_small_files_takes_about_one_task_per_core(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"file_id={n}/a.csv": f"n\n{n}" for n in range(600)})
+    with task_counts(spark) as tasks:
+        loaded = load_csv_table(spark, folder, "many_files", str(tmp_path / "out"))
+    assert rows(loaded.table, "n", "origin.file_id", by=["n"]) == [(n, n) for n in range(600)]
+    assert max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_files_without_records_give_an_empty_table(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"a.csv": "", "b.csv": "\n"})
     loaded = load_csv_table(spark, inbox, "nothing", str(tmp_path))
