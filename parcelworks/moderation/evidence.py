@@ -38,13 +38,28 @@ _HOME = ["address", "beds", "log_size"]
 _MAX_ROOMS = 100
 
 
+def by_partition(facts: DataFrame) -> DataFrame:
+    """Have a narrow table that grows with the listings looked up by hash, partition by partition.
+
+    Then it never passes through the driver, and the wider side is not sorted, so it cannot spill.
+    """
+    return facts.hint("shuffle_hash")
+
+
+def _building(name: Column) -> Column:
+    return F.xxhash64("location", name)
+
+
 def _homes(listings: DataFrame) -> DataFrame:
-    """Take logarithms of the figures that can be true, and mark those that cannot."""
+    """Take logarithms of the figures that can be true, and mark those that cannot.
+
+    The ``advert``, ``home`` and ``building`` are 64-bit digests, so that no address is shuffled.
+    """
     log_rent, log_size, log_stated = (
         F.log(if_positive_finite(name)) for name in ("rent", "area_in_sqft", "rent_per_sqft")
     )
     payments = F.when(tidy("frequency") == "Monthly", 12).otherwise(1)
-    return null_nans(listings).select(
+    figures = null_nans(listings).select(
         "row_id",
         F.xxhash64(F.to_json(advert_of(listings))).alias("advert"),
         "beds",
@@ -60,6 +75,10 @@ def _homes(listings: DataFrame) -> DataFrame:
         *(F.when(is_on_map(), F.col(axis)).alias(axis) for axis in ("latitude", "longitude")),
         *(tidy_key(name).alias(name) for name in ("address", "location", "type", "furnishing")),
     )
+    is_unknown = F.isnull("address") | F.isnull("beds") | F.isnull("log_size")
+    home = F.when(~is_unknown, F.xxhash64(*_HOME))
+    digests = {"home": home, "building": _building(F.col("building"))}
+    return figures.withColumns(digests).drop("address")
 
 
 def _medians(homes: DataFrame, key: str, values: Mapping[str, Column]) -> DataFrame:
@@ -74,14 +93,12 @@ def _medians(homes: DataFrame, key: str, values: Mapping[str, Column]) -> DataFr
 def _against_peers(homes: DataFrame) -> DataFrame:
     baths = F.when(F.col("baths").between(0, _MAX_ROOMS), F.col("baths"))
     of_location = {name: F.col(name) for name in ("log_rate", "latitude", "longitude")}
-    summaries = [
-        (["beds"], _medians(homes, "beds", {"log_size": F.col("log_size"), "baths": baths})),
-        (["location"], _medians(homes, "location", of_location)),
-        (_HOME, homes.groupBy(_HOME).agg(F.count("*").alias("home_postings"))),
-        (["advert"], homes.groupBy("advert").agg(F.count("*").alias("advert_postings"))),
-    ]
-    for keys, summary in summaries:
-        homes = homes.join(stored(summary), keys, "left")
+    summaries = {
+        "beds": _medians(homes, "beds", {"log_size": F.col("log_size"), "baths": baths}),
+        "location": _medians(homes, "location", of_location),
+    }
+    for key, summary in summaries.items():
+        homes = homes.join(stored(summary), key, "left")
     centre = earth_point("usual_latitude", "usual_longitude")
     return homes.withColumns(
         {
@@ -108,24 +125,47 @@ def _effect_of_kind(priced: DataFrame, weight: Column) -> Column:
     return sum(term * slope for term, slope in zip(terms, fit.coefficients.round(4).tolist()))
 
 
-def _with_discount(homes: DataFrame) -> DataFrame:
-    is_priced = F.abs("rent_gap") < math.log(SLIP_FACTOR)
-    # An advert has one vote, however often it is posted.
-    priced, weight = homes.where(is_priced), 1 / F.col("advert_postings")
-    level = F.col("log_rate") - _effect_of_kind(priced, weight)
+def _adverts(homes: DataFrame) -> DataFrame:
+    """Give each advert its ``building``, its ``advert_postings`` and its ``home_postings``."""
+    shared = (F.min(name).alias(name) for name in ("home", "building"))
+    adverts = stored(homes.groupBy("advert").agg(F.count("*").alias("advert_postings"), *shared))
+    of_home = adverts.groupBy("home").agg(F.sum("advert_postings").alias("home_postings"))
+    return adverts.join(by_partition(stored(of_home)), "home", "left").drop("home")
+
+
+def _priced(homes: DataFrame, adverts: DataFrame) -> DataFrame:
+    """Keep what fair rents are fitted on. An advert has one vote, however often it is posted."""
+    repeated = adverts.where(F.col("advert_postings") > 1).select("advert", "advert_postings")
+    weight = 1 / F.coalesce("advert_postings", F.lit(1))
+    return homes.join(by_partition(repeated), "advert", "left").select(
+        *("location", "building", "log_rate", "log_size", "beds", "years", "type", "furnishing"),
+        weight.alias("weight"),
+    )
+
+
+def _fair_levels(priced: DataFrame, level: Column) -> DataFrame:
+    """Give each ``building`` its ``fair`` level, drawn towards that of its location."""
     buildings = stored(
         priced.groupBy("location", "building").agg(
-            F.sum(weight * level).alias("total"), F.sum(weight).alias("adverts")
+            F.sum(F.col("weight") * level).alias("total"), F.sum("weight").alias("adverts")
         )
     )
     around = (F.sum("total") / F.sum("adverts")).alias("around")
     own = (F.col("total") + BUILDING_PRIOR * F.col("around")) / (F.col("adverts") + BUILDING_PRIOR)
-    fair = F.when(F.col("building") == "", F.col("around")).otherwise(own).alias("fair")
+    fair = F.when(F.col("building") == _building(F.lit("")), F.col("around")).otherwise(own)
     placed = buildings.join(stored(buildings.groupBy("location").agg(around)), "location")
-    levels = stored(placed.select("location", "building", fair))
+    return placed.select("building", fair.alias("fair"))
+
+
+def _with_postings_and_discount(homes: DataFrame, adverts: DataFrame) -> DataFrame:
+    is_priced = F.abs("rent_gap") < math.log(SLIP_FACTOR)
+    priced = stored(_priced(homes.where(is_priced), adverts))
+    level = F.col("log_rate") - _effect_of_kind(priced, F.col("weight"))
+    facts = adverts.join(by_partition(stored(_fair_levels(priced, level))), "building", "left")
+    levelled = homes.withColumn("level", F.when(is_priced, level))
+    joined = levelled.join(by_partition(facts.drop("building")), "advert", "left")
     # Rounding hides the order in which Spark happened to add.
-    discount = F.when(is_priced, F.round(F.col("fair") - level, 4))
-    return homes.join(levels, ["location", "building"], "left").withColumn("discount", discount)
+    return joined.withColumn("discount", F.round(F.col("fair") - F.col("level"), 4))
 
 
 def listing_evidence(listings: DataFrame) -> DataFrame:
@@ -142,8 +182,10 @@ def listing_evidence(listings: DataFrame) -> DataFrame:
       posted.
 
     Groups are summed up inside tasks and joined back as stored tables, so any may be very large.
+    All that holds for a whole advert is gathered first, so the measures are shuffled only once.
     """
-    return _with_discount(stored(_against_peers(stored(_homes(listings))))).select(
+    homes = stored(_homes(listings))
+    return _with_postings_and_discount(_against_peers(homes), stored(_adverts(homes))).select(
         *("row_id", "advert", "discount", "rent_gap", "size_gap", "stated_rate_gap"),
         *("baths", "bath_gap", "distance_m", "impossible_rent", "impossible_size", "off_map"),
         *("home_postings", "advert_postings"),

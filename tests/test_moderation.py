@@ -7,7 +7,7 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworks.moderation import classifier, takedown
+from parcelworks.moderation import classifier, evidence, takedown
 from parcelworks.moderation.evidence import listing_evidence
 from parcelworks.moderation.scores import run_suspicious_listing_scores, suspicious_listing_scores
 from parcelworks.rentals.cleaning import market_listings
@@ -112,6 +112,28 @@ def test_the_fair_rent_allows_for_the_kind_of_home_and_its_building(spark):
     assert found[0] == pytest.approx(0.22, abs=0.02) and max(map(abs, found[1:])) < 0.02
 
 
+def tables_stored_by(module, monkeypatch):
+    store, tables = module.stored, []
+
+    def watched(df):
+        tables.append(kept := store(df))
+        return kept
+
+    monkeypatch.setattr(module, "stored", watched)
+    return tables
+
+
+def test_the_evidence_stores_each_listing_once_and_no_address(spark, monkeypatch):
+    tables = tables_stored_by(evidence, monkeypatch)
+    same_home = [{}, {"posted_date": "2024-02-01"}, {"address": " tower 1"}]
+    others = [{"beds": 3}, {"beds": None}, {"address": " "}, {"area_in_sqft": 0.0}]
+    found = listing_evidence(listings(spark, *same_home, *others))
+    counts = by_id(found, "home_postings", "advert_postings")
+    assert counts == [(3, 2), (3, 2), (3, 1), (1, 1), (None, 1), (None, 1), (None, 1)]
+    columns = [name for kept in tables for name in kept.columns]
+    assert columns.count("row_id") == 1 and "address" not in columns
+
+
 def test_planted_oddities_score_high_for_the_right_reason(spark):
     planted = {
         "rent": {"rent": 11_010.0, "rent_per_sqft": 11.01},
