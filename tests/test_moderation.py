@@ -18,6 +18,7 @@ from tests.helpers import (
     files_below,
     listings,
     on_day,
+    physical_plan,
     read_csv_parts,
     reviews,
     rows,
@@ -204,6 +205,16 @@ def test_one_review_is_enough_to_rate_anything_and_none_gives_no_rows(spark):
     assert classifier.rate_listings(raw, log, on_day(0)).isEmpty()
 
 
+def test_rating_stores_only_the_examples_again_and_sorts_for_no_join(spark, monkeypatch):
+    tables = tables_stored_by(classifier, monkeypatch)
+    raw, log = listings(spark, {}, {}, {"beds": 3}), reviews(spark, (1, 1, on_day(0), "bait"))
+    rated = classifier.rate_listings(raw, log, on_day(1))
+    twin, stranger = by_id(rated, "bait_probability")
+    assert twin > stranger
+    assert [kept.count() for kept in tables if "row_id" in kept.columns] == [3, 1]
+    assert physical_plan(rated).count("ShuffledHashJoin") == 2
+
+
 def test_the_auc_counts_ties_as_half_and_needs_both_labels(spark):
     draw = random.Random(5)
     labels = ["genuine", "genuine", "bait", None]
