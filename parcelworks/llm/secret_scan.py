@@ -32,7 +32,7 @@ from parcelworks.llm.texts import (
     split_words,
     unused_name,
 )
-from parcelworks.workspace import SETTINGS, stored
+from parcelworks.workspace import SETTINGS, new_folder, stored
 
 CONTEXT_CHARACTERS = 48
 
@@ -205,8 +205,10 @@ def fit_secret_filter(
     examples = stored(sample.select(_features(dictionary).alias("features"), label))
     if examples.select("label").distinct().count() < 2:
         raise ValueError("the labelled findings must include secrets and false positives")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=10, seed=0).fit(examples)
-    return SecretFilter(forest, dictionary)
+    # Reloading sheds the training summary, which would send the whole session to every task.
+    model_path = new_folder(findings.sparkSession, "secret-filter")
+    RandomForestClassifier(numTrees=trees, maxDepth=10, seed=0).fit(examples).save(model_path)
+    return SecretFilter(RandomForestClassificationModel.load(model_path), dictionary)
 
 
 def scan_for_secrets(
