@@ -40,6 +40,10 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Opening a delivery costs about as much as parsing a few kilobytes. Spark counts 4 MB for it, which
 # makes a task of every few small files, and gives one task all the longer ones.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "4k"}
+# Stored records can be shared out among their readers only in whole row groups.
+_ROW_GROUP_BYTES = 4 * 2**20
+# A file with any other ending may be compressed.
+_UNCOMPRESSED_NAME = r"(?i)\.(?:csv|txt)\z"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
@@ -202,19 +206,39 @@ def _with_origin(df: DataFrame, uri: str, *columns: Column | str) -> DataFrame:
     return with_file_id(df.select(path.alias("file_path"), *columns))
 
 
-def _describe_files(whole_files: DataFrame) -> DataFrame:
-    return _with_origin(whole_files, "_metadata.file_path", F.col("value").alias("content"))
+def _describe_files(whole_files: DataFrame, content: str) -> DataFrame:
+    text = F.col(content).cast("string").alias("content")
+    return _with_origin(whole_files, "_metadata.file_path", text)
 
 
-def _scan_text(spark: SparkSession, *folders: str, **options: object) -> DataFrame:
-    reader = spark.read.format("text").options(recursiveFileLookup=True, **options)
+def _scan(spark: SparkSession, source: str, *folders: str, **options: object) -> DataFrame:
+    reader = spark.read.format(source).options(recursiveFileLookup=True, **options)
     with unless_set(spark, listing_settings(spark)):
         return reader.load(list(folders))
 
 
+def _has_files(scan: DataFrame, condition: Column) -> bool:
+    # A filter on file name or size is applied to the listing, so this test opens no file.
+    return scan.where(condition).rdd.getNumPartitions() > 0
+
+
+def _read_whole(binary_files: DataFrame, folders: Sequence[str], is_wanted: Column) -> DataFrame:
+    """Give ``file_id, file_path, content`` for the wanted files of a binary scan of ``folders``.
+
+    Spark's whole-text reader copies the Hadoop configuration for every file, under a lock that an
+    executor's tasks share. So it gets only the files that it may have to decompress.
+    """
+    is_plain = F.col("_metadata.file_name").rlike(_UNCOMPRESSED_NAME)
+    files = _describe_files(binary_files.where(is_wanted & is_plain), "content")
+    if _has_files(binary_files, is_wanted & ~is_plain):
+        texts = _scan(binary_files.sparkSession, "text", *folders, wholetext=True)
+        files = files.union(_describe_files(texts.where(is_wanted & ~is_plain), "value"))
+    return files
+
+
 def read_files(spark: SparkSession, *folders: str) -> DataFrame:
     """Read every file below the folders as one row of ``file_id, file_path, content``."""
-    return _describe_files(_scan_text(spark, *folders, wholetext=True))
+    return _read_whole(_scan(spark, "binaryFile", *folders), folders, F.lit(True))
 
 
 def split_records(content: Column) -> Column:
@@ -245,7 +269,8 @@ def _schema(types: str) -> StructType:
 def _with_layout(files: DataFrame, header: Column, schema: StructType) -> DataFrame:
     """Add each header's ``names``, its ``width`` and the places in it of two kinds of columns.
 
-    ``places`` has those of the wanted ones, -1 if absent, and ``other_places`` those of the rest.
+    ``places`` has those of the wanted ones, -1 if absent, and ``other_places`` those of the rest,
+    which are called ``other_names``.
     """
     wanted = F.lit([name.lower() for name in schema.names]).cast("array<string>")
 
@@ -257,22 +282,25 @@ def _with_layout(files: DataFrame, header: Column, schema: StructType) -> DataFr
         return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
 
     names = F.when(header == "", F.array()).otherwise(split_fields(F.lower(header)))
+    other_names = F.array_except("names", wanted)
     return files.withColumn("names", F.transform(names, spell)).withColumns(
         {
             "width": F.size("names"),
             "places": places(wanted),
-            "other_places": places(F.array_except("names", wanted)),
+            "other_names": other_names,
+            "other_places": places(other_names),
         }
     )
 
 
 def _typed_records(records: DataFrame, origin: list[str], schema: StructType) -> DataFrame:
-    def others(values: str) -> Column:
-        return F.transform("other_places", lambda place: F.get(values, place))
-
     # Coming out of a generator, the fields are split once however many later filters read them.
     fields = F.explode(F.array(F.transform(split_fields(F.col("record")), missing_to_null)))
-    is_malformed = F.col("is_runaway") | (F.size("fields") > F.col("width"))
+    width = F.col("width")
+    is_malformed = F.col("is_runaway") | (F.size("fields") > width)
+    are_all_others = (F.size("other_places") == width) & (F.size("fields") == width)
+    picked = F.transform("other_places", lambda place: F.get("fields", place))
+    others = F.when(are_all_others, F.col("fields")).otherwise(picked)
     return records.withColumn("fields", fields).select(
         *origin,
         "record_no",
@@ -280,7 +308,7 @@ def _typed_records(records: DataFrame, origin: list[str], schema: StructType) ->
             typed_field(F.get("fields", F.col("places")[i]), field.dataType).alias(field.name)
             for i, field in enumerate(schema)
         ),
-        F.map_from_arrays(others("names"), others("fields")).alias(UNKNOWN_FIELDS),
+        F.map_from_arrays("other_names", others).alias(UNKNOWN_FIELDS),
         F.when(is_malformed, F.col("record")).alias("malformed_record"),
         (F.array_max("places") >= 0).alias("has_known_column"),
     )
@@ -319,7 +347,9 @@ def parse_deliveries(files: DataFrame, types: str, runaway_bytes: int = RUNAWAY_
     records = (
         _with_layout(split, F.when(is_lost, "").otherwise(first), schema)
         .withColumn("last_no", count - 1)
-        .select("*", F.posexplode("records").alias("record_no", "record"))
+        # Before an inner explode, Spark would cut each file twice more to see if it has records.
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .where(record.isNotNull())
         .withColumns({"is_runaway": is_runaway, "record_no": F.col("record_no").cast("long")})
         .withColumn("record", F.explode(pieces))
     )
@@ -342,7 +372,7 @@ def _parse_large_deliveries(
 def read_large_deliveries(spark: SparkSession, paths: Sequence[str], types: str) -> DataFrame:
     """Parse the files at exactly these paths as ``parse_deliveries`` does, each in many tasks."""
     patterns = map(filesystem.literal_pattern, paths)
-    return _parse_large_deliveries(_scan_text(spark, *patterns, lineSep="\n"), types)
+    return _parse_large_deliveries(_scan(spark, "text", *patterns, lineSep="\n"), types)
 
 
 def scan_deliveries(
@@ -360,15 +390,13 @@ def scan_deliveries(
     ``unknown_fields``.
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
-    whole_files = _scan_text(spark, path, wholetext=True)
-    small_files = _describe_files(whole_files.where(~is_large))
-    records = parse_deliveries(small_files, types, runaway_bytes)
-    # A filter on file size is applied to the listing, so this test opens no file.
-    if whole_files.where(is_large).rdd.getNumPartitions():
-        text_lines = _scan_text(spark, path, lineSep="\n").where(is_large)
+    files = _scan(spark, "binaryFile", path)
+    records = parse_deliveries(_read_whole(files, [path], ~is_large), types, runaway_bytes)
+    if _has_files(files, is_large):
+        text_lines = _scan(spark, "text", path, lineSep="\n").where(is_large)
         records = records.union(_parse_large_deliveries(text_lines, types, runaway_bytes))
     with unless_set(spark, SMALL_FILE_SETTINGS):
-        return stored(records if keep_unknown else records.drop(UNKNOWN_FIELDS))
+        return stored(records if keep_unknown else records.drop(UNKNOWN_FIELDS), _ROW_GROUP_BYTES)
 
 
 class Deliveries(NamedTuple):

@@ -17,16 +17,19 @@ from parcelworks.operators.frames import small_table
 from parcelworks.sources.archive import DELIVERED_RECORDS, restore_files
 from parcelworks.sources.deliveries import (
     DELIVERY_ORDER,
+    SMALL_FILE_SETTINGS,
     UNKNOWN_FIELDS,
     divide,
     quarantine,
     scan_deliveries,
 )
 from parcelworks.sources.outputs import replace_table, set_aside
-from parcelworks.workspace import concurrently, new_folder
+from parcelworks.workspace import concurrently, new_folder, unless_set
 
 # More names than this mean that records are being taken for headers.
 MAX_COLUMNS = 10_000
+# Stored records are compact but costly to go through, and their parts differ in size.
+_EVEN_SPLITS = SMALL_FILE_SETTINGS | {"spark.sql.files.maxPartitionBytes": "16m"}
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -87,8 +90,11 @@ def gather_evidence(scanned: DataFrame) -> list[ColumnEvidence]:
         "record_no", F.posexplode(UNKNOWN_FIELDS).alias("place", "name", "text")
     )
     value = F.when(F.col("record_no") > 0, F.col("text"))
-    counts = (F.count(read_as(value, kind)) for kind in ("string", "bigint", "double", "date"))
-    columns = cells.groupBy("name").agg(*counts, F.min("place").alias("place"))
+    # Numbers and dates begin with a sign, a point or a digit; other text is spared the patterns.
+    figure = F.when((value >= "+") & (value < ":"), value)
+    cells = cells.withColumns({"value": value, "figure": figure})
+    counts = (F.count(read_as(F.col("figure"), kind)) for kind in ("bigint", "double", "date"))
+    columns = cells.groupBy("name").agg(F.count("value"), *counts, F.min("place").alias("place"))
     found = columns.orderBy("place", "name").drop("place").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the headers have over {MAX_COLUMNS} names; do some files lack one?")
@@ -164,15 +170,16 @@ def load_csv_table(
     if not 0 < share <= 1:
         raise ValueError("the share of fitting values must be above 0 and at most 1")
     scanned = scan_deliveries(spark, input_dir, "", keep_unknown=True)
-    evidence, deliveries = gather_evidence(scanned), divide(scanned)
-    types = {column.name: column.type_at(share) for column in evidence}
-    lossy = {c.name: types[c.name] for c in evidence if c.misfits(types[c.name])}
-    misfits = misfit_values(deliveries.records, lossy)
-    concurrently(
-        partial(quarantine, deliveries, input_dir, output_dir, name),
-        partial(set_aside, misfits, output_dir, f"misfit_values_of_{name}"),
-    )
-    table = replace_table(typed_records(deliveries.records, types), name, output_dir)
+    with unless_set(spark, _EVEN_SPLITS):
+        evidence, deliveries = gather_evidence(scanned), divide(scanned)
+        types = {column.name: column.type_at(share) for column in evidence}
+        lossy = {c.name: types[c.name] for c in evidence if c.misfits(types[c.name])}
+        misfits = misfit_values(deliveries.records, lossy)
+        concurrently(
+            partial(quarantine, deliveries, input_dir, output_dir, name),
+            partial(set_aside, misfits, output_dir, f"misfit_values_of_{name}"),
+        )
+        table = replace_table(typed_records(deliveries.records, types), name, output_dir)
     return InferredTable(table, types, evidence)
 
 

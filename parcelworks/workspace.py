@@ -97,7 +97,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size Spark knows when it plans.
 
     Jobs store an aggregate before they join it back to their rows. Joined directly, it would bring
@@ -105,6 +105,7 @@ def stored(df: DataFrame) -> DataFrame:
     it is broadcast if its measured size allows, and otherwise shuffled with hot keys split.
     """
     path = new_folder(df.sparkSession, "table")
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
     with unless_set(df.sparkSession, _WHILE_STORING):
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

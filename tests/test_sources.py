@@ -1,5 +1,6 @@
 import csv
 import datetime as dt
+import gzip
 import io
 import os
 import random
@@ -7,6 +8,7 @@ import re
 from math import inf
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
     DELIVERY_ORDER,
     delivery_name,
+    parse_deliveries,
     read_deliveries,
     read_files,
 )
@@ -193,6 +196,44 @@ def test_the_longer_deliveries_are_shared_among_tasks(spark, tmp_path):
     assert sum(sizes) == 1684 and max(sizes) < 1684 / 2
 
 
+def test_plain_files_do_not_queue_for_the_whole_text_reader(spark, tmp_path):
+    files = read_files(spark, write_files(tmp_path, {"a.CSV": "a\n1", "b.txt": "a\n2"}))
+    assert rows(files, "content", by=["file_path"]) == ["a\n1", "a\n2"]
+    assert re.findall(r"FileScan (\w+)", physical_plan(files)) == ["binaryFile"]
+
+
+def test_compressed_and_oddly_named_files_are_read_once_like_plain_ones(spark, tmp_path):
+    # Made-up text with a deliberately invalid byte.
+    content = "\ufeffa,b\r\n1,حي\r\n".encode() + b"2,\xff\n"
+    files = dict.fromkeys(["a.csv", "b.dat", "c"], content) | {"d.csv.gz": gzip.compress(content)}
+    for name, written in files.items():
+        (tmp_path / name).write_bytes(written)
+    shown = delivery_name(), F.col("content").cast("binary")
+    found = rows(read_files(spark, str(tmp_path)), *shown, by=["file_path"])
+    assert found == [(name, content) for name in files]
+    records = read_deliveries(spark, str(tmp_path), "a int").records
+    found = rows(records, delivery_name(), "a", by=DELIVERY_ORDER)
+    assert found == [(name, a) for name in files for a in (1, 2)]
+    assert read_files(spark).isEmpty()
+
+
+def test_a_delivery_is_cut_into_records_only_once(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "a\n1", "blank.csv": "\n\r\n"})
+    parsed = parse_deliveries(read_files(spark, folder), "a int")
+    assert rows(parsed, "record_no", "a", by=["record_no"]) == [(0, None), (1, 1)]
+    cuts = re.findall(r"regexp_extract_all\((?:cast\()?(?:content|value)#", physical_plan(parsed))
+    assert len(cuts) == 1
+
+
+def test_the_records_that_one_task_stored_can_be_shared_among_readers(spark, tmp_path):
+    draw = random.Random(9)
+    text = "\n".join(["a", *(draw.randbytes(100).hex() for _ in range(50_000))])
+    records = read_deliveries(spark, write_files(tmp_path, {"a.csv": text}), "a string").records
+    parts = [pq.read_metadata(part) for part in records.inputFiles()]
+    assert sum(part.num_rows for part in parts) == len(text.splitlines())
+    assert max(part.num_row_groups for part in parts) >= 3
+
+
 def test_restored_files_keep_their_ids_and_names(spark):
     names = ["plain.csv", "a b+c%20.csv", "../up/é=1.csv", "", "_hidden"]
     archive = [(i - 1, name, None) for i, name in enumerate(names)]

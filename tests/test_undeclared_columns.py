@@ -75,6 +75,13 @@ def test_types_do_not_depend_on_how_records_are_divided_among_files(spark, tmp_p
     ]
 
 
+def test_numbers_and_dates_are_counted_whatever_they_begin_with(spark, tmp_path):
+    values = ["+1", "-2", "0", "9", ".5", "9e1", "9999-12-31", "/1", ":1", "*1", " 1", "e1"]
+    inbox = write_files(tmp_path / "in", {"a.csv": "\n".join(["7", *values])})
+    loaded = load_csv_table(spark, inbox, "beginnings", str(tmp_path))
+    assert loaded.evidence == [ColumnEvidence("7", filled=12, bigint=4, double=6, date=1)]
+
+
 def test_misfits_and_malformed_records_are_reported_and_a_rerun_replaces_all(spark, tmp_path):
     # Made-up files with deliberately damaged records.
     files = {
