stream_posting_reviews: open one state store per partition

Symptom: Matching postings with reviews had a large fixed cost for every state partition, even on a few thousand rows.
Evidence: The join opened four RocksDB stores per partition. The run was stopped at 0.31 GB of disk on the smallest input, so its CPU seconds a GB were not measured.
Fix: New checkpoints keep the join's state in one RocksDB store per partition. Existing checkpoints and other state stores keep their layout.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2003 -> 1048 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 20927 -> 4137 s, shuffle 5.29 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2066 -> 1264 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -11,14 +11,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelworks.functions import parse_date
 from parcelworks.operators.frames import split_into_batches
 from parcelworks.sources.batch_tables import BatchLog
 from parcelworks.sources.tables import SCHEMAS
 from parcelworks.streaming.job import FILE_OPTIONS, REPLAY_BATCHES, StreamJob
-from parcelworks.workspace import materialize, new_folder, stored
+from parcelworks.workspace import materialize, new_folder, stored, unless_set
 
 _POSTING = ["row_id", "posted_at"]
 _REVIEW = ["row_id", "review_id", "reviewed_at", "verdict"]
@@ -29,6 +29,10 @@ _PAIR_TYPES = (
 )
 _MICROSECOND = dt.timedelta(microseconds=1)
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# By default a join opens four stores for each partition. Only RocksDB can hold them all in one.
+_ONE_STORE = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
 
 def _micros(name: str) -> Column:
     """Count a naive time's microseconds from 1970, whatever the session's time zone."""
@@ -111,6 +115,13 @@ class PostingReviews(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._store)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job with one state store per partition, unless its checkpoint has four."""
+        provider = self.spark.conf.get(f"{_STATE_STORE}.providerClass", None)
+        in_rocksdb = provider is None or provider.endswith(".RocksDBStateStoreProvider")
+        with unless_set(self.spark, _ONE_STORE if in_rocksdb else {}):
+            return super().start(stream, every)
+
     def late_rows(self) -> DataFrame:
         """Read the postings and reviews that came after the stream had stopped waiting for them."""
         arrivals = self._arrivals.read(self._progress.batch_ids())

@@ -7,6 +7,12 @@ from tests.helpers import crash_after_writing, listings, reviews, rows, run_comm
 
 NEW_YEAR = dt.datetime(2024, 1, 1)
 MICROSECOND = dt.timedelta(microseconds=1)
+FOUR_STORES = {"spark.sql.streaming.join.stateFormatVersion": "2"}
+STATE_ON_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
 
 
 def day(number):
@@ -72,3 +78,18 @@ def test_a_crash_neither_loses_nor_repeats_a_row(job, monkeypatch, last_written)
     arrive(job, {3: 1}, [(12, 1, day(2))])
     assert pairs(job.matches.read()) == [(1, 10), (1, 12), (3, 11)]
     assert pairs(job.read()) == [(1, 10), (1, 12), (2, None), (3, 11)]
+
+
+@pytest.mark.parametrize(
+    ("at_first", "stores"),
+    [({}, 1), (FOUR_STORES, 4), (STATE_ON_THE_HEAP, 4)],
+    ids=["default", "older checkpoint", "other store"],
+)
+def test_a_partition_has_one_store_unless_the_checkpoint_began_with_four(job, at_first, stores):
+    with settings(job.spark, at_first):
+        arrive(job, {1: 0, 2: 0}, [])
+    query = job.start(job.from_folders(*drop_off(job, {}, [(10, 1, day(1))])))
+    query.awaitTermination()
+    join = query.lastProgress.stateOperators[0]
+    assert join.numStateStoreInstances == stores * join.numShufflePartitions
+    assert pairs(job.matches.read()) == [(1, 10)]
