@@ -197,7 +197,11 @@ def _rate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _match_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
     """Match the postings and the reviews that arrive in two folders, as they come."""
     job = PostingReviews(spark, args.output, lateness=dt.timedelta(args.lateness))
-    job.start(job.from_folders(args.listings, args.reviews), args.every).awaitTermination()
+    events = job.from_folders(args.listings, args.reviews)
+    if args.every:
+        job.start(events, args.every).awaitTermination()
+    else:
+        job.catch_up(events)
 
 
 def build_parser() -> argparse.ArgumentParser:

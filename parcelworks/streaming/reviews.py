stream_posting_reviews: catch up without per-row state bookkeeping

Symptom: Matching 900,000 postings took 4,983 CPU seconds a GB, and each restart cost more than the one before.
Evidence: Three equal batches took 22, 37 and 65 JVM CPU seconds in the join. RocksDB looked up every written row to count it and logged the write, and each restart replayed that log, evicted rows included.
Fix: A run that catches up and stops, such as match-reviews without --every, saves a snapshot of the waiting rows and neither logs nor counts each write. Continuous runs and a session's own settings are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2003 -> 1048 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 20927 -> 4137 s, shuffle 5.29 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2066 -> 1264 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -32,6 +32,12 @@ _MICROSECOND = dt.timedelta(microseconds=1)
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # By default a join opens four stores for each partition. Only RocksDB can hold them all in one.
 _ONE_STORE = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+_WHILE_CATCHING_UP = {
+    # From a log of changes, each restart would store and evict the earlier runs' rows once more.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "false",
+    # The count serves only the query's progress reports, and costs a lookup before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _micros(name: str) -> Column:
@@ -122,6 +128,11 @@ class PostingReviews(StreamJob):
         with unless_set(self.spark, _ONE_STORE if in_rocksdb else {}):
             return super().start(stream, every)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that has arrived, saving only the rows that still wait, uncounted."""
+        with unless_set(self.spark, _WHILE_CATCHING_UP):
+            super().catch_up(stream)
+
     def late_rows(self) -> DataFrame:
         """Read the postings and reviews that came after the stream had stopped waiting for them."""
         arrivals = self._arrivals.read(self._progress.batch_ids())

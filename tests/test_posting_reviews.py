@@ -93,3 +93,15 @@ def test_a_partition_has_one_store_unless_the_checkpoint_began_with_four(job, at
     join = query.lastProgress.stateOperators[0]
     assert join.numStateStoreInstances == stores * join.numShufflePartitions
     assert pairs(job.matches.read()) == [(1, 10)]
+
+
+def test_catching_up_leaves_no_log_to_replay_and_can_alternate_with_other_runs(job, tmp_path):
+    log = [(10, None, day(1)), (11, 3, day(1)), (11, 3, day(1))]
+    job.catch_up(job.from_folders(*drop_off(job, {1: 0, None: 0}, log)))
+    saved = {path.suffix for path in (tmp_path / "checkpoint/state").rglob("*")}
+    assert ".zip" in saved and ".changelog" not in saved
+
+    assert arrive(job, {2: 1}, []) == 2 * 2 + 2
+    job.catch_up(job.from_folders(*drop_off(job, {3: 1}, [(12, 2, day(2))])))
+    assert pairs(job.matches.read()) == [(2, 12), (3, 11), (3, 11)]
+    assert pairs(job.read()) == [(1, None), (2, 12), (3, 11), (3, 11)]
