listing_takedown: write both output tables in one pass

Symptom: A takedown over 900,000 listings read 10,238,119 rows.
Evidence: All decided listings were written to a scratch table, which was then read and written again, once for each of the two outputs.
Fix: The join's tasks write the remaining and the taken-down listings directly, without a sort. Both tables are still read back and compared with the input before they are published.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1081 -> 792 s, shuffle 5.07 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.92 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 4501 -> 2596 s, shuffle 30.48 -> 24.35 GB, spill 0.00 -> 0.00 GB, read 19.68 -> 11.91 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1172 -> 694 s, shuffle 5.12 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.93 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -19,7 +19,7 @@ from parcelworks.moderation.reviews import (
     unusable_reviews,
 )
 from parcelworks.operators.differences import table_diff
-from parcelworks.sources.outputs import register_table, set_aside
+from parcelworks.sources.outputs import register_table, set_aside, write_divided
 from parcelworks.sources.publishing import new_version
 from parcelworks.workspace import new_folder, stored
 
@@ -71,14 +71,13 @@ def take_down(listings: DataFrame, reviews: DataFrame, output_dir: str) -> Taked
     the input carries from an earlier run are made anew.
     """
     spark, listings = listings.sparkSession, listings.drop(*DECISION_COLUMNS)
-    decided = stored(with_decisions(listings, reviews))
-    is_offence = F.col("verdict").isin(*OFFENCES).eqNullSafe(True)
+    decided = with_decisions(listings, reviews)
+    is_offence = F.col("verdict").isin(*OFFENCES)
     with (
         new_version(spark, output_dir, REMAINING_TABLE) as remaining,
         new_version(spark, output_dir, QUARANTINE_TABLE) as taken_down,
     ):
-        decided.where(~is_offence).write.parquet(remaining)
-        decided.where(is_offence).write.parquet(taken_down)
+        write_divided(decided, is_offence, taken_down, remaining)
         reader = spark.read.schema(decided.schema)
         check_balance(listings, Takedown(reader.parquet(remaining), reader.parquet(taken_down)))
         set_aside(unusable_reviews(reviews, listings), output_dir, UNUSABLE_REVIEWS)

@@ -4,6 +4,7 @@ import csv
 import io
 import logging
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, NumericType, StructType
@@ -12,7 +13,7 @@ from parcelworks.functions import as_column, missing_to_null, other_columns, par
 from parcelworks.operators.metrics import Tally
 from parcelworks.sources import filesystem
 from parcelworks.sources.publishing import new_version
-from parcelworks.workspace import new_folder
+from parcelworks.workspace import new_folder, unless_set
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +31,13 @@ WRITE_OPTIONS = {
 # A part is read back by one task, so none may be huge.
 PART_RECORDS = 1_000_000
 
+_SIDE = "_side"
+_WHILE_DIVIDING = {
+    # Once a task has this many files open, Spark sorts its remaining rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 # Published CSV folders, whose parts share a header.
 
@@ -102,6 +110,25 @@ def replace_parquet(df: DataFrame, output_dir: str, name: str, *partition_by: st
     return f"{output_dir}/{name}"
 
 
+def write_divided(df: DataFrame, test: Column, passing: str, others: str) -> None:
+    """Write the rows that pass a test and all others as two new Parquet folders, in one pass.
+
+    The paths must be on one file system, as those from ``new_version`` for one output folder are.
+    """
+    spark, both = df.sparkSession, f"{passing}-{uuid.uuid4().hex}"
+    try:
+        with unless_set(spark, _WHILE_DIVIDING):
+            df.withColumn(_SIDE, test.eqNullSafe(True)).write.parquet(both, partitionBy=_SIDE)
+        for side, path in (("true", passing), ("false", others)):
+            if filesystem.exists(spark, written := f"{both}/{_SIDE}={side}"):
+                filesystem.rename(spark, written, path)
+                filesystem.write_note(spark, f"{path}/_SUCCESS", "")
+            else:
+                df.limit(0).write.parquet(path)
+    finally:
+        filesystem.remove(spark, both)
+
+
 def set_aside(rows: DataFrame, output_dir: str, name: str) -> int:
     """Keep what a job cannot use as a Parquet output; warn of and return its row count."""
     tally = Tally(rows)

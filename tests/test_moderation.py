@@ -102,6 +102,25 @@ def test_nothing_is_published_if_a_listing_would_get_lost(portal, tmp_path, monk
     assert files_below(tmp_path) == before
 
 
+def test_whole_listings_go_straight_to_the_two_tables(portal, tmp_path, monkeypatch):
+    scratch_tables = tables_stored_by(takedown, monkeypatch)
+    takedown.take_down(*portal, str(tmp_path))
+    assert not any("posted_date" in kept.columns for kept in scratch_tables)
+    assert not files_below(tmp_path / "_staging")
+
+
+@pytest.mark.parametrize("ids", [[], [None, 2, 2]], ids=["none", "null and repeated"])
+def test_a_table_without_listings_is_published_whole_too(spark, tmp_path, ids):
+    raw = listings(spark, *({"row_id": row_id} for row_id in ids))
+    log = reviews(spark, (1, 2, on_day(1), "bait"), (2, None, on_day(2), "genuine"))
+    takedown.take_down(raw, log, str(tmp_path))
+    folders = [tmp_path / name for name in (takedown.REMAINING_TABLE, takedown.QUARANTINE_TABLE)]
+    remaining, taken_down = (spark.read.parquet(str(folder)) for folder in folders)
+    assert remaining.columns == taken_down.columns == [*raw.columns, *takedown.DECISION_COLUMNS]
+    assert remaining.isEmpty() and by_id(taken_down, "row_id") == ids
+    assert all((folder / "_SUCCESS").exists() for folder in folders)
+
+
 def test_the_fair_rent_allows_for_the_kind_of_home_and_its_building(spark):
     def home(number, building, factor):
         kind, premium = [("Apartment", 1), ("Penthouse", 1.5)][number % 2]
