sales_single_file_export: read the file back in fewer passes

Symptom: Exporting 2,500,000 valuations and reading the file back read 11,027,091 rows.
Evidence: The reader went over all of the file's lines six times, four of them only to find the header and the multi-line records. It then stored the parsed records, which were read just once.
Fix: The header and multi-line records are picked out once, leaving three passes over the lines. A caller that needs the records once, like this export, gets them without the stored copy.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1083 -> 938 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.10 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 4446 -> 3527 s, shuffle 16.57 -> 16.57 GB, spill 6.19 -> 0.00 GB, read 22.78 -> 18.86 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 1107 -> 403 MB; with hot keys, at 1 GB of input CPU 1137 -> 922 s, shuffle 2.73 -> 2.73 GB, spill 0.32 -> 0.00 GB, read 3.75 -> 3.09 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -283,7 +283,7 @@ def run_sales_single_file_export(spark: SparkSession, data_dir: str) -> DataFram
     )
     path = f"{new_folder(spark, 'export')}/clean_sales.csv"
     export_sales_file(valuations, path, rules)
-    exported = read_deliveries(spark, path, f"row_label bigint, {CLEAN_SALE_TYPES}")
+    exported = read_deliveries(spark, path, f"row_label bigint, {CLEAN_SALE_TYPES}", store=False)
     return exported.records.drop("file_id", "file_path")
 
 

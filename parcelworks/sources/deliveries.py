@@ -144,31 +144,33 @@ def _runaways(lines: DataFrame, runaway_bytes: int) -> DataFrame:
     return stored(found.select("file_uri", "record_no"))
 
 
-def assemble_records(text_lines: DataFrame, runaway_bytes: int) -> DataFrame:
+def assemble_records(text_lines: DataFrame, runaway_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Turn a text scan split at line feeds into ``file_uri, record_no, record, is_runaway``.
 
-    Record 0 is the header. Only the lines of records that span several are grouped again, and only
-    after they have been measured: a runaway record comes back line by line instead.
+    Gives all records, and apart from that just the headers, which are the records 0. Only the lines
+    of records that span several are grouped again, and only after they have been measured: a
+    runaway record comes back line by line instead.
     """
     lines = materialize(_counted_lines(text_lines))
     placed = lines.join(stored(_split_starts(lines)), ["file_uri", "split"])
     placed = placed.withColumn("record_no", F.col("begun_before") + F.get("begun", "case") - 1)
     record, line = ["file_uri", "record_no"], bare_line(F.col("line"))
     is_whole = (F.get("before", "case") == 0) & (F.get("after", "case") == 0)
-    single = placed.where(is_whole & F.col("has_text")).select(*record, "line")
+    is_header, has_text = F.col("record_no") == 0, F.col("has_text")
+    ordinary = placed.where(is_whole & has_text & ~is_header)
+    # Several steps need just these lines, and would each search all lines for them.
+    special = stored(placed.where(~is_whole | (is_header & has_text)), _ROW_GROUP_BYTES)
 
-    spanning = placed.where(~is_whole)
-    is_header = (F.col("record_no") == 0) & F.col("has_text")
-    runaways = _runaways(placed.where(~is_whole | is_header), runaway_bytes)
+    single, spanning = special.where(is_whole).select(*record, "line"), special.where(~is_whole)
+    runaways = _runaways(special, runaway_bytes)
     parts = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
     sound = spanning.join(runaways, record, "left_anti")
     records = single.union(sound.groupBy(record).agg(F.array_join(parts, "\n")))
     loose = spanning.join(runaways, record, "left_semi").where(line != "")
-    return (
-        records.select(*record, F.regexp_replace("line", r"\r\z", ""), F.lit(False))
-        .union(loose.select(*record, line, F.lit(True)))
-        .toDF(*record, "record", "is_runaway")
-    )
+    text = F.regexp_replace("line", r"\r\z", "").alias("record")
+    intact = [*record, text, F.lit(False).alias("is_runaway")]
+    others = records.select(intact).union(loose.select(*record, line, F.lit(True)))
+    return ordinary.select(intact).union(others), others.where(is_header)
 
 
 # Delivered CSV files, each with a header of its own.
@@ -359,11 +361,11 @@ def parse_deliveries(files: DataFrame, types: str, runaway_bytes: int = RUNAWAY_
 def _parse_large_deliveries(
     text_lines: DataFrame, types: str, runaway_bytes: int = RUNAWAY_BYTES
 ) -> DataFrame:
-    schema, records = _schema(types), assemble_records(text_lines, runaway_bytes)
-    header = F.when(F.col("is_runaway"), "").otherwise(F.col("record")).alias("header")
+    schema, (records, headers) = _schema(types), assemble_records(text_lines, runaway_bytes)
     is_header, unmarked = F.col("record_no") == 0, F.regexp_replace("record", r"\A\ufeff", "")
+    header = F.when(F.col("is_runaway"), "").otherwise(unmarked).alias("header")
     records = records.withColumn("record", F.when(is_header, unmarked).otherwise(F.col("record")))
-    headers = records.where(is_header).select("file_uri", header).distinct()
+    headers = headers.select("file_uri", header).distinct()
     layouts = _with_layout(_with_origin(headers, "file_uri", "*"), F.col("header"), schema)
     laid_out = records.join(stored(layouts), "file_uri")
     return _typed_records(laid_out, ["file_id", "file_path"], schema)
@@ -381,13 +383,14 @@ def scan_deliveries(
     types: str,
     *,
     keep_unknown: bool = False,
+    store: bool = True,
     large_file_bytes: int = LARGE_FILE_BYTES,
     runaway_bytes: int = RUNAWAY_BYTES,
 ) -> DataFrame:
     """Parse a file or a folder as ``parse_deliveries`` does, whatever the files' sizes.
 
-    The rows are stored, so the files are read once. Only with ``keep_unknown`` do they have
-    ``unknown_fields``.
+    The rows are stored, so the files are read once. A caller that passes over them only once can
+    turn ``store`` off. Only with ``keep_unknown`` do they have ``unknown_fields``.
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
     files = _scan(spark, "binaryFile", path)
@@ -395,8 +398,12 @@ def scan_deliveries(
     if _has_files(files, is_large):
         text_lines = _scan(spark, "text", path, lineSep="\n").where(is_large)
         records = records.union(_parse_large_deliveries(text_lines, types, runaway_bytes))
+    if not keep_unknown:
+        records = records.drop(UNKNOWN_FIELDS)
+    if not store:
+        return records
     with unless_set(spark, SMALL_FILE_SETTINGS):
-        return stored(records if keep_unknown else records.drop(UNKNOWN_FIELDS), _ROW_GROUP_BYTES)
+        return stored(records, _ROW_GROUP_BYTES)
 
 
 class Deliveries(NamedTuple):

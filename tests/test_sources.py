@@ -18,6 +18,7 @@ from parcelworks.sources.archive import restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
     DELIVERY_ORDER,
+    assemble_records,
     delivery_name,
     parse_deliveries,
     read_deliveries,
@@ -150,6 +151,31 @@ def test_a_valid_record_is_never_set_aside_for_its_size(spark, tmp_path, large_f
     assert malformed.isEmpty()
 
 
+@whole_and_split
+def test_records_for_a_single_use_are_parsed_in_one_pass(spark, tmp_path, large_from):
+    # Made-up file with deliberately damaged records.
+    text = '\na,b,"long\nname"\n1,"two\nlines"\n\n,\n3,x\n3,x\n4,x,y,surplus\n5,"open'
+    folder = write_files(tmp_path, {"a.csv": text, "empty.csv": ""})
+    stored, direct = (
+        read_deliveries(spark, folder, "a int, b string", large_file_bytes=large_from, store=store)
+        for store in (True, False)
+    )
+    plan = physical_plan(direct.records)
+    assert plan.count("FileScan binaryFile") == 1
+    assert plan.count("Scan ExistingRDD") == (len(text) > large_from)
+    expected = [(1, 1, "two\nlines"), (2, None, None), (3, 3, "x"), (4, 3, "x")]
+    for found in (stored, direct):
+        assert rows(found.records, "record_no", "a", "b", by=["record_no"]) == expected
+    assert rows(stored.malformed, "record_no", by=["record_no"]) == [5, 6]
+
+
+def test_a_large_files_header_needs_no_pass_over_its_other_lines(spark, tmp_path):
+    lines = spark.read.text(write_files(tmp_path, {"a.csv": "a,b\r\n1,x\r\n"}), lineSep="\n")
+    _, headers = assemble_records(lines, runaway_bytes=100)
+    assert not re.search("ExistingRDD|FileScan text", physical_plan(headers))
+    assert rows(headers, "record") == ["a,b"]
+
+
 def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
     options = {"key": ["k", "n"], "version": ["n"], "compact_every": 3, "range_width": 100}
     keyed = KeyedTable(spark, str(tmp_path), "k bigint, n bigint", **options)
