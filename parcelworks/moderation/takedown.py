listing_takedown: make the join of listings and adverts lighter

Symptom: Finding each listing's advert was most of a takedown's 1,445 CPU seconds a GB.
Evidence: All 758,119 adverts were stored, read again and joined back, though most have one posting and no review. The join shuffled 263 MB, carried each listing's values twice and sorted by a struct of 15 columns.
Fix: Only reposted or reviewed adverts are joined back, on a key that is computed in the join and led by a hash. The full values are still compared, so equal hashes never merge adverts.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1081 -> 792 s, shuffle 5.07 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.92 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 4501 -> 2596 s, shuffle 30.48 -> 24.35 GB, spill 0.00 -> 0.00 GB, read 19.68 -> 11.91 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1172 -> 694 s, shuffle 5.12 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.93 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -44,16 +44,24 @@ def with_decisions(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add ``advert_id``, the advert's lowest ``row_id``, and its deciding review, null without one.
 
     An advert with very many postings is reduced inside each task, and joined back by a shuffle
-    that can split it.
+    that can split it. One with a single posting and no review has nothing to join back.
     """
-    postings = listings.withColumn("_advert", advert_of(listings))
+    advert = advert_of(listings)
+    # Rows sort fast by a leading number. The values still tell adverts of equal digests apart.
+    digest = F.hash(advert)
+    postings = listings.select("row_id", advert.alias("_advert"))
     review = F.struct(*REVIEW_ORDER, "verdict").alias("_review")
     reviewed = postings.join(settled_reviews(reviews).select("row_id", review), "row_id", "left")
-    adverts = reviewed.groupBy("_advert").agg(
-        F.min("row_id").alias("advert_id"), F.max("_review").alias("_review")
+    adverts = reviewed.groupBy(F.hash("_advert").alias("_digest"), "_advert").agg(
+        F.min("row_id").alias("advert_id"),
+        F.max("_review").alias("_review"),
+        (F.count("*") > 1).alias("_is_reposted"),
     )
-    decided = postings.join(stored(adverts), "_advert")
-    return decided.select(*map(quoted, listings.columns), "advert_id", "_review.*")
+    notable = stored(adverts.where(F.col("_is_reposted") | F.col("_review").isNotNull()))
+    same = [digest == F.col("_digest"), advert == F.col("_advert")]
+    decided = listings.join(notable, same, "left")
+    advert_id = F.coalesce("advert_id", "row_id").alias("advert_id")
+    return decided.select(*map(quoted, listings.columns), advert_id, "_review.*")
 
 
 def check_balance(listings: DataFrame, outputs: Takedown) -> None:

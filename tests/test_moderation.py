@@ -121,6 +121,26 @@ def test_a_table_without_listings_is_published_whole_too(spark, tmp_path, ids):
     assert all((folder / "_SUCCESS").exists() for folder in folders)
 
 
+@pytest.mark.parametrize("digests", [2**31, 1], ids=["distinct digests", "equal digests"])
+def test_only_reposted_or_reviewed_adverts_are_joined_back(spark, monkeypatch, digests):
+    raw = listings(
+        spark,
+        {"address": None, "rent": 0.0, "latitude": nan},
+        {"address": None, "rent": -0.0, "latitude": None},
+        {"address": "Reviewed"},
+        {"address": "Alone"},
+        {"address": "Without id", "row_id": None},
+        *[{"address": "Twice", "row_id": 6}] * 2,
+    )
+    scratch_tables = tables_stored_by(takedown, monkeypatch)
+    own_hash = F.hash
+    monkeypatch.setattr(F, "hash", lambda advert: own_hash(advert) % digests)
+    decided = takedown.with_decisions(raw, reviews(spark, (9, 3, on_day(1), "bait")))
+    assert by_id(decided, "advert_id") == [None, 1, 1, 3, 4, 6, 6]
+    assert rows(decided.dropna(subset="verdict"), "row_id", "review_id") == [(3, 9)]
+    assert [rows(kept, "advert_id", by=["advert_id"]) for kept in scratch_tables] == [[1, 3, 6]]
+
+
 def test_the_fair_rent_allows_for_the_kind_of_home_and_its_building(spark):
     def home(number, building, factor):
         kind, premium = [("Apartment", 1), ("Penthouse", 1.5)][number % 2]
