sales_single_file_export: share a large file's lines evenly among tasks

Symptom: Reading the exported file back sometimes left one task with nearly half of its lines.
Evidence: The file's 14 splits were hashed onto 12 partitions by path and offset. In one run the largest task took 285 MB and 36 MB were spilled; in a luckier one it took 92 MB.
Fix: Lines are numbered in the same even shares in which they were scanned, so the number of tasks grows with the file.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1083 -> 938 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.10 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 4446 -> 3527 s, shuffle 16.57 -> 16.57 GB, spill 6.19 -> 0.00 GB, read 22.78 -> 18.86 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 1107 -> 403 MB; with hot keys, at 1 GB of input CPU 1137 -> 922 s, shuffle 2.73 -> 2.73 GB, spill 0.32 -> 0.00 GB, read 3.75 -> 3.09 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -90,6 +90,7 @@ def _counted_lines(text_lines: DataFrame) -> DataFrame:
         lambda case: F.concat(F.lit('"' * case), line).rlike(LEAVES_QUOTE_OPEN).cast("int")
     )
     lines = text_lines.select(
+        F.spark_partition_id().alias("task"),
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_id"),
@@ -97,11 +98,13 @@ def _counted_lines(text_lines: DataFrame) -> DataFrame:
         F.when(line.contains('"'), ends).otherwise(_for_both_cases(F.lit)).alias("ends"),
         (~line.rlike(r"\A\ufeff?\r?\z")).alias("has_text"),
     )
-    in_split = Window.partitionBy("file_uri", "split").orderBy("line_id")
+    # The scan's shares are even. Hashing the splits would give some tasks several and others none.
+    lines = lines.repartitionById(max(text_lines.rdd.getNumPartitions(), 1), "task")
+    in_split = Window.partitionBy("task", "file_uri", "split").orderBy("line_id")
     begun = _for_both_cases(
         lambda case: F.count_if(F.col("has_text") & (F.col("before")[case] == 0)).over(in_split)
     )
-    return _chain(lines, in_split).withColumn("begun", begun)
+    return _chain(lines, in_split).withColumn("begun", begun).drop("task")
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelworks.fx import exchange_rates
-from parcelworks.sources import filesystem
+from parcelworks.sources import deliveries, filesystem
 from parcelworks.sources.archive import restore_files
 from parcelworks.sources.batch_tables import BatchLog, KeyedTable
 from parcelworks.sources.deliveries import (
@@ -176,6 +176,14 @@ def test_a_large_files_header_needs_no_pass_over_its_other_lines(spark, tmp_path
     assert rows(headers, "record") == ["a,b"]
 
 
+def test_no_task_gets_several_splits_of_a_large_file(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "a\n" + "123456789\n" * 100})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        lines = deliveries._counted_lines(spark.read.text(folder, lineSep="\n"))
+        sizes = rows(lines.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 101 and max(sizes) <= 11
+
+
 def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
     options = {"key": ["k", "n"], "version": ["n"], "compact_every": 3, "range_width": 100}
     keyed = KeyedTable(spark, str(tmp_path), "k bigint, n bigint", **options)
